@@ -1,0 +1,80 @@
+"""One speaker vector per clip, from a model that the caller supplies."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voxcohort.audio.blocks import Tile, map_tiles, signal_keys
+from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
+from voxcohort.matrices import to_lists
+from voxcohort.operators.voices import DIMENSIONS
+from voxcohort.sources.files import locate
+
+SpeakerModel = Callable[[np.ndarray], np.ndarray]
+"""Maps mono float32 samples at 16 kHz to a vector."""
+
+
+def spectrum_model() -> SpeakerModel:
+    """A model without weights: the shape of the clip's long-term spectrum from 60 Hz to 4 kHz.
+
+    It tells voices of different pitch and timbre apart, but is no match for a trained network.
+    """
+    width = 1024
+    corners = np.geomspace(60 + 100, 4000 + 100, DIMENSIONS + 2) - 100
+    frequencies = np.fft.rfftfreq(width, 1 / MODEL_RATE)
+    bands = np.array([np.interp(frequencies, corners[band : band + 3], [0, 1, 0]) for band in range(DIMENSIONS)])
+
+    def embed(samples: np.ndarray) -> np.ndarray:
+        windows = np.lib.stride_tricks.sliding_window_view(samples, width)[:: width // 2] * np.hanning(width)
+        loudness = np.sqrt(bands @ (np.abs(np.fft.rfft(windows)) ** 2).mean(axis=0))
+        shape = loudness - loudness.mean()
+        return shape / (np.linalg.norm(shape) or 1.0)
+
+    return embed
+
+
+def onnx_model(path: str) -> Callable[[], SpeakerModel]:
+    """A loader for an ONNX network on shared storage that maps a batch of waveforms to vectors."""
+
+    def load() -> SpeakerModel:
+        import onnxruntime
+
+        file_system, located = locate(path)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        with file_system.open_input_stream(located) as stream:
+            session = onnxruntime.InferenceSession(stream.read(), options)
+        return lambda samples: session.run(None, {session.get_inputs()[0].name: samples[None]})[0]
+
+    return load
+
+
+def embed_clips(clips: DataFrame, load_model: Callable[[], SpeakerModel] = spectrum_model) -> DataFrame:
+    """One ``embedding`` per signal in a block table. Each task loads the model once.
+
+    A long clip is embedded tile by tile, and its vector is the mean weighted by duration. The model
+    always gets at least a second of audio.
+    """
+    keys = signal_keys(clips)
+    loaded: list[SpeakerModel] = []
+
+    def embed(tile: Tile) -> dict:
+        if not loaded:
+            loaded.append(load_model())
+        samples = resample_tile(tile, MODEL_RATE).astype(np.float32)
+        vector = loaded[0](np.pad(samples, (0, max(0, MODEL_RATE - len(samples)))))
+        share = (tile.stop - tile.start) / tile.n_instants
+        return {"part": to_lists(share * np.asarray(vector, np.float64).reshape(1, -1))}
+
+    return (
+        map_tiles(resampling_tiles(clips, MODEL_RATE), embed, "part array<double>")
+        .select(*keys, F.posexplode("part").alias("dimension", "value"))
+        .groupBy(*keys, "dimension")
+        .agg(F.sum("value").cast("float").alias("value"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("embedding"))
+    )

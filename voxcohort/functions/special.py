@@ -1,0 +1,77 @@
+"""Special functions and distributions that Spark SQL lacks."""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Without ties, a rank-sum test is exact if a class has at most this many values.
+EXACT_CLASS_SIZE = 8
+_PERIOD = math.lcm(*range(1, EXACT_CLASS_SIZE + 1))
+
+
+def erfc(value: Column) -> Column:
+    """The complementary error function, from the Commons Math library that ships with Spark."""
+    return F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), value).cast("double")
+
+
+def digamma(value: Column) -> Column:
+    """The digamma function for arguments of at least 1: six steps of its recurrence, then its series."""
+    shifted = value + 6.0
+    inverse_square = 1.0 / (shifted * shifted)
+    series = inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square * (1 / 252 - inverse_square / 240)))
+    return F.log(shifted) - 0.5 / shifted - series - sum(1.0 / (value + step) for step in range(6))
+
+
+def exact_rank_sum_p(u: Column, smaller: Column, larger: Column) -> Column:
+    """The exact two-sided Mann-Whitney p for the lesser of the two U values; null where ``u`` is."""
+
+    @F.arrow_udf("double")
+    def p_values(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tables: dict[int, list[int]] = {}
+
+        def p_value(u: int, m: int, n: int) -> float:
+            if m not in tables:
+                tables[m] = _partition_totals(m)
+            return min(1.0, 2 * _rankings_up_to(u, m, n, tables[m]) / math.comb(m + n, m))
+
+        for columns in batches:
+            tests = zip(*[column.to_pylist() for column in columns], strict=True)
+            yield pa.array([None if test[0] is None else p_value(*test) for test in tests], pa.float64())
+
+    return p_values(u, smaller, larger)
+
+
+def _partition_totals(parts: int) -> list[int]:
+    """Entry k counts the partitions of all numbers up to k into at most ``parts`` parts."""
+    totals = [1] * (_PERIOD * (parts + 1))
+    for part in range(1, parts + 1):
+        for k in range(part, len(totals)):
+            totals[k] += totals[k - part]
+    return totals
+
+
+def _rankings_up_to(u: int, m: int, n: int, totals: list[int]) -> int:
+    """How many rankings of m against n values have a U of at most ``u``, by inclusion and exclusion."""
+
+    def total(k: int) -> int:
+        if k < len(totals):
+            return totals[k] if k >= 0 else 0
+        # Within a residue class the totals lie on a polynomial of degree m, so n may be of any size.
+        steps, residue = divmod(k, _PERIOD)
+        differences, value = totals[residue::_PERIOD], 0
+        for order in range(m + 1):
+            value += math.comb(steps, order) * differences[0]
+            differences = [later - earlier for earlier, later in itertools.pairwise(differences)]
+        return value
+
+    return sum(
+        (-1) ** size * total(u - size * n - sum(parts))
+        for size in range(min(m, u // n) + 1)
+        for parts in itertools.combinations(range(1, m + 1), size)
+    )

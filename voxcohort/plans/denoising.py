@@ -1,0 +1,64 @@
+"""Denoising the recordings that worklists name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voxcohort.audio.denoise import denoise
+from voxcohort.functions.names import file_name, subject_of
+from voxcohort.runtime import lookup_table, materialize
+from voxcohort.sources.wav import decode, describe, write_wavs
+from voxcohort.sources.worklists import listed_recordings, worklist_entries
+
+_LINE_KEY = ["list_name", "line_no"]
+
+
+def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) -> DataFrame:
+    """Write ``<wave>_<subject>_denoised.wav`` files to ``folder`` and report on every line that isn't blank.
+
+    A line is ``skipped`` if it has no subject, ``failed`` if its file is absent, unreadable or empty,
+    ``replaced`` if a later line has the same output name, and otherwise ``written``. Only written
+    lines are denoised, and they report the root mean square before and after.
+    """
+    line = F.struct(*_LINE_KEY)
+    lines = materialize(_match_lines(worklists, recordings))
+    winners = lookup_table(
+        lines.where(F.col("output_name").isNotNull())
+        .groupBy("output_name")
+        .agg(F.max(line).alias("last_line"), F.max_by("rec_id", line).alias("rec_id"))
+    )
+    denoised = materialize(denoise(decode(recordings.join(winners, "rec_id"), keys=["output_name"])))
+    write_wavs(denoised, folder)
+    levels = denoised.groupBy("output_name").agg(
+        *[F.sqrt(F.sum(f"energy_{side}") / F.max("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]
+    )
+    written = winners.join(levels, "output_name").select("last_line.*", "rms_in", "rms_out")
+    status = (
+        F.when(F.col("subject").isNull(), "skipped")
+        .when(F.col("output_name").isNull(), "failed")
+        .when(F.col("rms_in").isNull(), "replaced")
+        .otherwise("written")
+    )
+    return lines.join(written, _LINE_KEY, "left").select(
+        *_LINE_KEY, "subject", status.alias("status"), "output_name", "rate", "n_instants", "rms_in", "rms_out"
+    )
+
+
+def _match_lines(worklists: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Each line with its subject and, if it can be denoised, its recording and output name."""
+    usable = (
+        describe(listed_recordings(recordings, worklists))
+        .where(F.col("n_instants") > 0)
+        .groupBy("file_path")
+        .agg(F.min(F.struct("rec_id", "wave", "rate", "n_instants")).alias("source"))
+    )
+    output_name = F.when(F.col("rec_id").isNotNull(), file_name("%s_%s_denoised.wav", "wave", "subject"))
+    return (
+        worklist_entries(worklists)
+        .join(usable, "file_path", "left")
+        .withColumn("subject", subject_of("name"))
+        .withColumn("source", F.when(F.col("subject").isNotNull(), F.col("source")))
+        .select(*_LINE_KEY, "subject", "source.*")
+        .withColumn("output_name", output_name)
+    )

@@ -1,0 +1,66 @@
+"""Packing a corpus into encrypted chunks for transfer, and proving that it can be restored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voxcohort.operators.blobs import (
+    CHUNK_BYTES,
+    chunk_count,
+    decrypt_chunks,
+    digest_chunks,
+    encrypt_chunks,
+    file_manifest,
+    split_into_chunks,
+    with_encryption_parameters,
+)
+from voxcohort.runtime import largest_group, lookup_table
+from voxcohort.sources.store import publish
+
+
+def package_files(
+    files: DataFrame, key: bytes, folder: str, chunk_bytes: int = CHUNK_BYTES, max_files: int | None = None
+) -> DataFrame:
+    """Store the encrypted ``chunks`` and the ``manifest`` of files with ``rec_id``, ``file_path`` and ``content``.
+
+    Returns the manifest. Each run draws new nonce prefixes and fixes them before it encrypts. A
+    retried task reuses a prefix only for a file with the same digest, so no nonce serves two
+    different chunks. The key is stored nowhere.
+    """
+    files = files.withColumns({"size": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    listing = file_manifest(files.select("rec_id", "file_path", "size", "sha256"), max_files)
+    parameters = _draw_parameters(listing.select("rec_id", "rel_name", "size", "sha256"), chunk_bytes)
+    keyed = files.select("rec_id", "sha256", "content").join(parameters, ["rec_id", "sha256"])
+    sealed = encrypt_chunks(split_into_chunks(keyed, "content", chunk_bytes), key)
+    chunks = publish(folder, chunks=sealed.select("rec_id", "chunk_no", "sealed"))["chunks"]
+    return publish(folder, manifest=verify_package(parameters, chunks, key, chunk_bytes))["manifest"]
+
+
+def _draw_parameters(listing: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Fix the encryption parameters, drawing again in the rare case that two files get the same prefix."""
+    while True:
+        parameters = lookup_table(with_encryption_parameters(listing, chunk_bytes))
+        if largest_group(parameters, ["nonce_prefix"]) <= 1:
+            return parameters
+
+
+def verify_package(manifest: DataFrame, chunks: DataFrame, key: bytes, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Decrypt the stored chunks and give each file of the manifest a ``status``.
+
+    A file is ``complete`` only if all its chunks decrypt and together have its digest. An empty file
+    is ``rejected``, and any other is ``incomplete``.
+    """
+    opened = decrypt_chunks(chunks.join(manifest.select("rec_id", "associated_data"), "rec_id"), key)
+    restored = digest_chunks(opened).withColumnRenamed("sha256", "restored_sha256")
+    stored = chunks.groupBy("rec_id").agg(F.sum(F.length("sealed")).alias("stored_bytes"))
+    all_chunks = F.col("n_chunks") == chunk_count(F.col("size"), chunk_bytes)
+    whole = all_chunks & (F.col("restored_sha256") == F.col("sha256"))
+    status = F.when(F.col("size") == 0, "rejected").when(whole, "complete").otherwise("incomplete")
+    return (
+        manifest.select("rec_id", "rel_name", "size", "sha256", "nonce_prefix", "associated_data")
+        .join(restored, "rec_id", "left")
+        .join(stored, "rec_id", "left")
+        .fillna(0, ["n_chunks", "stored_bytes"])
+        .withColumn("status", status)
+    )

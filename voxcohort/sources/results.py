@@ -1,0 +1,64 @@
+"""Result tables as CSV files that load again with their types."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
+
+from voxcohort.functions.names import quoted
+from voxcohort.functions.numeric import finite
+from voxcohort.sources.store import StoredTable
+
+_NESTED = (ArrayType, MapType, StructType)
+
+# Standard CSV with doubled quotes. Spark's defaults would trim padding, treat backslashes as
+# escapes, rewrite line breaks inside a cell and cut timestamps to milliseconds.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
+
+def write_results(results: DataFrame, folder: str) -> str:
+    """Write CSV files with a header that replace the earlier ones, and return their path.
+
+    Lists and maps become JSON cells. Numbers that aren't finite become empty cells, as nulls do.
+    """
+    cells = []
+    for field in results.schema:
+        value = _without_non_finite(F.col(quoted(field.name)), field.dataType)
+        cells.append((F.to_json(value) if isinstance(field.dataType, _NESTED) else value).alias(field.name))
+    return StoredTable(results.sparkSession, folder).write(results.select(*cells), "csv", emptyValue="", **_DIALECT)
+
+
+def read_results(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The results that ``write_results`` last wrote to ``folder``. An empty text comes back as null."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    nested = {field.name: field.dataType for field in fields if isinstance(field.dataType, _NESTED)}
+    flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in fields])
+    rows = spark.read.schema(flat).options(multiLine=True, mode="FAILFAST", **_DIALECT)
+    parsed = {name: F.from_json(quoted(name), data_type) for name, data_type in nested.items()}
+    return rows.csv(StoredTable(spark, folder).latest_path()).withColumns(parsed)
+
+
+def save_results(results: DataFrame, folder: str) -> DataFrame:
+    """Write ``results`` and return them as read back, so that they are computed only once."""
+    write_results(results, folder)
+    return read_results(results.sparkSession, folder, results.schema)
+
+
+def _without_non_finite(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DoubleType):
+        return finite(value)
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _without_non_finite(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        fields = [_without_non_finite(value[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value

@@ -1,0 +1,64 @@
+"""A first check and summary of each recording as it arrives."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from voxcohort.audio.frames import measure_frames
+from voxcohort.audio.measures import TIME_DOMAIN
+from voxcohort.runtime import materialize, run_together
+from voxcohort.sources.store import StoredTable
+from voxcohort.sources.wav import decode
+from voxcohort.streaming.keyed_table import start_stream
+
+_SCHEMA = (
+    "rec_id bigint, wave string, subject string, status string, "
+    "n_frames bigint, zcr_mean double, energy_mean double, energy_max double"
+)
+
+
+def summarise_recordings(recordings: DataFrame) -> DataFrame:
+    """Each recording's ``status`` and, if that is ``ok``, its frame count, zero-crossing rate and energy.
+
+    It is ``skipped`` without a subject, and ``failed`` if unreadable or shorter than a frame.
+    """
+    frames = measure_frames(decode(recordings.where(F.col("subject").isNotNull())), [TIME_DOMAIN]).wide()
+    summaries = frames.groupBy("rec_id").agg(
+        F.count("*").alias("n_frames"),
+        F.avg("zcr").alias("zcr_mean"),
+        F.avg("energy").alias("energy_mean"),
+        F.max("energy").alias("energy_max"),
+    )
+    status = F.when(F.col("subject").isNull(), "skipped").when(F.col("n_frames").isNull(), "failed").otherwise("ok")
+    return recordings.join(summaries, "rec_id", "left").select(
+        "rec_id", "wave", "subject", status.alias("status"), *summaries.columns[1:]
+    )
+
+
+def take_in_recordings(recordings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append each arriving recording once, to the ``features`` table or to the ``rejects``."""
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        summaries = materialize(summarise_recordings(batch))
+        accepted = F.col("status") == "ok"
+        writes = [
+            partial(table.write, table.missing(summaries.where(condition), ["rec_id"]))
+            for table, condition in zip(_tables(batch.sparkSession, folder), (accepted, ~accepted), strict=True)
+        ]
+        run_together(batch.sparkSession, writes)
+
+    return start_stream(recordings, "append", append, folder, interval)
+
+
+def intake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recording that has been taken in, accepted or not."""
+    features, rejects = (table.appended(_SCHEMA) for table in _tables(spark, folder))
+    return features.unionByName(rejects)
+
+
+def _tables(spark: SparkSession, folder: str) -> list[StoredTable]:
+    return [StoredTable(spark, f"{folder}/{name}") for name in ("features", "rejects")]

@@ -1,0 +1,57 @@
+"""Aggregates that stay current while rows arrive late, repeated and in any order.
+
+No row may be dropped for being late, so these streams have no watermark and their state only
+grows. On a cluster, keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from voxcohort.operators.metrics import COUNTS, confusion, with_point_metrics
+from voxcohort.operators.summaries import statistics
+from voxcohort.operators.tracks import finite_readings
+from voxcohort.sources.store import StoredTable
+from voxcohort.streaming.keyed_table import KeyedTable, keep_current
+
+_SECONDS_PER_DAY = 86_400
+
+
+def functionals_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``track_functionals`` keeps, with one row per file and track."""
+    schema = (
+        "file_name string, track string, n bigint, last_frame bigint, mean double, std double, min double, max double"
+    )
+    return KeyedTable(StoredTable(spark, f"{folder}/functionals"), ("file_name", "track"), schema)
+
+
+def track_functionals(tracks: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep running statistics of each file's tracks. A repeated reading counts once, whenever it comes."""
+    table = functionals_table(tracks.sparkSession, folder)
+    aggregates = statistics()
+    running = (
+        finite_readings(tracks)
+        .groupBy(*table.key)
+        .agg(
+            F.count("*").alias("n"),
+            F.max("frame_no").alias("last_frame"),
+            *[aggregates[name] for name in ("mean", "std", "min", "max")],
+        )
+    )
+    return keep_current(running, "update", table, folder, interval)
+
+
+def confusion_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``track_confusion`` keeps, with one row per target, model and day."""
+    schema = "target string, model string, day date, tp bigint, tn bigint, fp bigint, fn bigint, f1 double"
+    return KeyedTable(StoredTable(spark, f"{folder}/confusion"), ("target", "model", "day"), schema)
+
+
+def track_confusion(scores: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep each model's confusion counts for every UTC day of ``scored_at``, to watch for drift."""
+    table = confusion_table(scores.sparkSession, folder)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
+    daily = with_point_metrics(confusion(scores.withColumn("day", day), table.key))
+    return keep_current(daily.select(*table.key, *COUNTS, "f1"), "update", table, folder, interval)

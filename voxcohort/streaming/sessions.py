@@ -1,0 +1,39 @@
+"""Talking sessions that stay current while diarized turns arrive.
+
+Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the stream
+only removes repeats, and each batch fuses its new turns with the stored sessions of the same speakers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from voxcohort.operators.turns import SPEAKER_KEY, merge_intervals, timed_turns
+from voxcohort.runtime import materialize
+from voxcohort.sources.store import StoredTable
+from voxcohort.streaming.keyed_table import KeyedTable, keep_current
+
+SESSION_GAP_MS = 20_000
+
+
+def session_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``track_sessions`` keeps. A speaker's sessions are replaced together."""
+    schema = "rec_id bigint, speaker string, start_ms bigint, end_ms bigint, n_turns bigint"
+    return KeyedTable(StoredTable(spark, f"{folder}/sessions"), SPEAKER_KEY, schema)
+
+
+def track_sessions(
+    turns: DataFrame, folder: str, interval: str | None = None, max_gap_ms: int = SESSION_GAP_MS
+) -> StreamingQuery:
+    """Merge each speaker's turns across gaps of up to ``max_gap_ms``. A late turn may fuse two sessions."""
+    table = session_table(turns.sparkSession, folder)
+
+    def fuse(batch: DataFrame) -> DataFrame:
+        new = materialize(batch.withColumn("n_turns", F.lit(1).cast("bigint")))
+        touched = table.read().join(new.select(*SPEAKER_KEY).distinct(), SPEAKER_KEY, "left_semi")
+        pieces = new.unionByName(touched).groupBy(*SPEAKER_KEY, "start_ms", "end_ms").agg(F.sum("n_turns").alias("n"))
+        return merge_intervals(pieces, SPEAKER_KEY, max_gap_ms, n_turns=(F.sum, "n"))
+
+    return keep_current(timed_turns(turns).dropDuplicates(), "append", table, folder, interval, fuse)
