@@ -16,7 +16,7 @@ WINDOW, HOP = 1024, 256
 GATE_DEVIATIONS = 0.2
 _FLOOR_DB = -100.0
 # Keeps a steady tone, whose level equals its own gate, from flickering with floating-point error.
-_GATE_SLACK_DB = 1e-4
+_GATE_SLACK_DB = 1e-6
 _TAPER = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(WINDOW) / WINDOW)
 _OVERLAP = WINDOW - HOP
 

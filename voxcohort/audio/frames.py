@@ -19,6 +19,8 @@ from voxcohort.runtime import materialize
 
 # A frame's length and the step between frames are the rate divided by these, rounded down.
 LENGTHS_PER_SECOND, STEPS_PER_SECOND = 20, 40
+# Flux compares a frame with the previous one, and the change in flux reaches one frame further back.
+_FRAMES_OF_CONTEXT = 2
 
 
 def frame_length() -> Column:
@@ -55,14 +57,13 @@ def measure_frames(blocks: DataFrame, measures: Sequence[Measure]) -> FeatureTab
         starts = np.arange(tile.start, min(tile.stop, tile.n_instants - length + 1), step)
         if not starts.size:
             return None
-        # The frame before the tile is measured too, for measures that compare a frame with the previous one.
-        borrowed = min(tile.start, 1)
+        borrowed = min(tile.start // step, _FRAMES_OF_CONTEXT)
         signal = tile.samples(tile.start - borrowed * step, starts[-1] + length)
         frames = Frames(np.lib.stride_tricks.sliding_window_view(signal, length)[::step], tile.rate)
         values = np.vstack([measure.compute(frames) for measure in measures]).T[borrowed:]
         return {"rate": pa.repeat(tile.rate, len(starts)), "frame_no": starts // step, "features": to_lists(values)}
 
-    tiles = to_tiles(blocks, frame_step(), before=frame_step(), after=frame_length())
+    tiles = to_tiles(blocks, frame_step(), before=_FRAMES_OF_CONTEXT * frame_step(), after=frame_length())
     rows = map_tiles(tiles, analyse, "rate int, frame_no bigint, features array<double>")
     return FeatureTable(rows, [name for measure in measures for name in measure.names])
 

@@ -88,19 +88,19 @@ class _Cells:
     def divide(cls, points: DataFrame, sizes: Mapping[int, int]) -> _Cells:
         firsts = points.groupBy("group").agg(F.min_by("vector", "row_id").alias("vector")).toArrow()
         # All centres together must fit a task. Cells that stay too large are searched in shards.
-        affordable = CELLS_PER_TASK.of(points) // to_matrix(firsts["vector"]).size
+        affordable = CELLS_PER_TASK.of(points) // max(1, sum(map(len, firsts["vector"])))
         wanted = {group: min(4 * size // VECTORS_PER_CELL.of(points), affordable, 2048) for group, size in sizes.items()}
         drawn = points.where(_sampled(wanted, sizes, SEED)).toArrow().sort_by("row_id").select(firsts.column_names)
         starts = pa.concat_tables([firsts, drawn.cast(firsts.schema)])
-        centres = {group: to_matrix(starts["vector"])[rows] for group, rows in group_rows(starts["group"])}
+        centres = {group: own for group, _, own in _by_group(starts["group"], starts["vector"])}
         for _ in range(_LLOYD_PASSES):
             centres = _move_to_means(points, centres)
 
         @F.arrow_udf("int")
         def home_cell(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            matrix, homes = to_matrix(vectors), np.zeros(len(groups), np.int32)
-            for group, rows in group_rows(groups):
-                homes[rows] = _remoteness(matrix[rows], centres[group]).argmin(axis=1)
+            homes = np.zeros(len(groups), np.int32)
+            for group, rows, matrix in _by_group(groups, vectors):
+                homes[rows] = _remoteness(matrix, centres[group]).argmin(axis=1)
             return pa.array(homes)
 
         return cls(materialize(points.withColumn("cell", home_cell("group", "vector"))), centres)
@@ -111,10 +111,10 @@ class _Cells:
 
         @F.arrow_udf("array<int>")
         def reachable(groups: pa.Array, vectors: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
-            matrix, visited = to_matrix(vectors), [None] * len(groups)
-            for group, rows in group_rows(groups):
+            visited = [None] * len(groups)
+            for group, rows, matrix in _by_group(groups, vectors):
                 own, home, reach = centres[group], homes.to_numpy()[rows], reaches.to_numpy()[rows]
-                remoteness = _remoteness(matrix[rows], own)
+                remoteness = _remoteness(matrix, own)
                 spacing = np.sqrt(np.maximum(_remoteness(own, own) + np.vecdot(own, own)[:, None], 1e-300))
                 # No point of a cell is nearer than the plane halfway between its centre and the home centre.
                 to_plane = (remoteness - remoteness[np.arange(len(rows)), home, None]) / (2 * spacing[home])
@@ -137,17 +137,28 @@ class _Cells:
         grids = lookup_table(shards[0].join(shards[1], cell))
         block = [*cell, "grid_row", "grid_column"]
 
-        def in_blocks(side: DataFrame, own_axis: str, other_axis: str):
+        def in_blocks(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
             return (
                 side.join(grids, cell)
                 .withColumn(own_axis, F.pmod(F.xxhash64("row_id"), f"{own_axis}s"))
                 .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(f"{other_axis}s") - 1)))
-                .repartition(task_count(side.sparkSession), *block)
-                .groupBy(*block)
             )
 
-        pairs = in_blocks(queries, "grid_row", "grid_column").cogroup(in_blocks(self.points, "grid_column", "grid_row"))
-        return pairs.applyInArrow(lambda asking, stored: _compare_blocks(asking, stored, k), _FOUND)
+        def compare(both: pa.Table) -> pa.Table:
+            return _compare_blocks(both.filter(both["probe"].is_valid()), both.filter(both["probe"].is_null()), k)
+
+        return (
+            in_blocks(queries, "grid_row", "grid_column")
+            .unionByName(in_blocks(self.points, "grid_column", "grid_row"), allowMissingColumns=True)
+            .repartition(task_count(queries.sparkSession), *block)
+            .groupBy(*block)
+            .applyInArrow(compare, _FOUND)
+        )
+
+
+def _by_group(groups: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each group's row indices and vectors. Groups may differ in their number of dimensions."""
+    return ((group, rows, to_matrix(vectors.take(rows))) for group, rows in group_rows(groups))
 
 
 def _remoteness(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -157,10 +168,9 @@ def _remoteness(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _move_to_means(points: DataFrame, centres: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
     def sums_per_cell(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        matrix = to_matrix(batch["vector"])
-        for group, rows in group_rows(batch["group"]):
-            home = _remoteness(matrix[rows], centres[group]).argmin(axis=1)
-            yield group, (home == np.arange(len(centres[group]))[:, None]) @ np.insert(matrix[rows], 0, 1, axis=1)
+        for group, _, matrix in _by_group(batch["group"], batch["vector"]):
+            home = _remoteness(matrix, centres[group]).argmin(axis=1)
+            yield group, (home == np.arange(len(centres[group]))[:, None]) @ np.insert(matrix, 0, 1, axis=1)
 
     totals = {group: flat.reshape(len(centres[group]), -1) for group, flat in sum_by_key((points, sums_per_cell)).items()}
     filled = {group: total[total[:, 0] > 0] for group, total in totals.items()}

@@ -118,46 +118,47 @@ def _fit_by_rows(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[in
 
 def _fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
     """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
-    cases, spark = oversampler.data.cases, oversampler.data.cases.sparkSession
-    tasks = min(len(fits), task_count(spark))
+    tasks = min(len(fits), task_count(oversampler.data.cases.sparkSession))
     # Dealing in order of model gives every task an equal mix of cheap and costly fits.
     by_model = sorted(range(len(fits)), key=lambda number: fits[number].model.name)
-    hands = [by_model[task::tasks] for task in range(tasks)]
+    hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
     fitters = [_FITTERS[type(fit.model.classifier)].fit_in_task for fit in fits]
     schema = StructType.fromDDL(f"number int, outcome struct<{_OUTCOME_SCHEMA}>, scores array<struct<{SCORE_SCHEMA}>>")
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_hand(own_cases: pa.Table, own_recipes: pa.Table) -> pa.Table:
-        block, in_order = CaseBlock.of(own_cases.sort_by("row_id")), own_recipes.sort_by("serial")
-        recipes = {group: in_order.take(rows) for group, rows in group_rows(in_order["group"])}
+    def fit_hand(key: tuple[pa.Scalar], inputs: pa.Table) -> pa.Table:
+        block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
+        all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
+        recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
         results = []
-        for number in hands[own_cases["task"][0].as_py()]:
-            fit = fits[number]
+        for number, fit in hands[key[0].as_py()].items():
             try:
                 scored = fit.projection(block.features[fit.scored(block)])
                 outcome, margins = fitters[number](fit, _whole_sample(fit, block, recipes), scored)
-                scores = pa.ListArray.from_arrays([0, len(margins)], fit.score_rows(number, block, margins).to_struct_array())
+                rows = fit.score_rows(number, block, margins).to_struct_array()
+                scores = pa.ListArray.from_arrays([0, len(rows)], rows)
             except (ArithmeticError, ValueError) as error:
                 outcome, scores = Outcome(error=f"the fit failed: {error}"), [[]]
-            results.append(pa.table({"number": [number], "outcome": [asdict(outcome)], "scores": scores}, arrow_schema))
+            results.append(pa.table([[number], [asdict(outcome)], scores], schema=arrow_schema))
         return pa.concat_tables(results)
 
-    if oversampler.minorities:
-        users = [set() for _ in oversampler.minorities]
-        for task, hand in enumerate(hands):
-            for group in {fits[number].minority for number in hand} - {None}:
-                users[group].add(task)
-        needed_by = constant([sorted(own) for own in users], "array<array<int>>")[F.col("group")]
-        recipes = oversampler.recipes().withColumn("task", F.explode(needed_by))
-    else:
-        recipes = literal_table(spark, [], "group int, serial bigint, task int")
-    copies = cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    left, right = (side.repartitionById(tasks, "task").groupBy("task") for side in (copies, recipes))
-    fitted = materialize(left.cogroup(right).applyInArrow(fit_hand, schema))
+    inputs = _task_inputs(oversampler, hands).repartitionById(tasks, "task")
+    fitted = materialize(inputs.groupBy("task").applyInArrow(fit_hand, schema))
     outcomes = {number: Outcome(*outcome) for number, outcome in fitted.select("number", "outcome").collect()}
     return outcomes, fitted.select(F.inline("scores"))
 
 
+def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
+    """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
+    copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
+    if not oversampler.minorities:
+        return copies.selectExpr("*", "int(NULL) AS group", "bigint(NULL) AS serial")
+    groups = [{fit.minority for fit in hand.values()} for hand in hands]
+    users = [[task for task, own in enumerate(groups) if group in own] for group in range(len(oversampler.minorities))]
+    recipes = oversampler.recipes().withColumn("task", F.explode(constant(users, "array<array<int>>")[F.col("group")]))
+    return copies.unionByName(recipes, allowMissingColumns=True)
+
+
 def _whole_sample(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Sample:
     sample = fit.real_sample(block)
     if fit.minority is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voxcohort.functions.numeric import finite
 from voxcohort.operators.features import melt
 from voxcohort.operators.quantiles import column_quantiles
-from voxcohort.study import BASELINE, FOLLOWUP, SCALES
+from voxcohort.study import BASELINE, CUTOFFS, FOLLOWUP, SCALES
 
 
 def combine_flags(rows: DataFrame, flags: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -50,7 +50,7 @@ def tail_groups(rows: DataFrame, labels: Mapping[str, str], low: float = 0.2, hi
 
 def with_baseline_flags(rows: DataFrame) -> DataFrame:
     """Add the clinical targets of the baseline wave, which has one flag for each of two cut-offs."""
-    flags = {f"ysr_93_98_{scale}": (f"ysr_93_{scale}", f"ysr_98_{scale}") for scale in SCALES}
+    flags = {f"ysr_93_98_{scale}": [f"ysr_{cutoff}_{scale}" for cutoff in CUTOFFS] for scale in SCALES}
     return combine_flags(rows, flags)
 
 

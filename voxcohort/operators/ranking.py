@@ -95,4 +95,5 @@ def annotate_results(results: DataFrame, confirmed: DataFrame) -> DataFrame:
         F.array_join(in_position_order("feature"), ", ").alias("top_features"),
         F.array_join(in_position_order(flag), ", ").alias("significant"),
     )
-    return results.join(lookup_table(lists), MODEL_KEY, "left").fillna("", ["top_features", "significant"])
+    annotated = results.join(lookup_table(lists), MODEL_KEY, "left")
+    return annotated.select(*results.columns, "top_features", "significant").fillna("", ["top_features", "significant"])

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.functions.names import distinct_names, quoted
+from voxcohort.functions.names import quoted
 from voxcohort.functions.numeric import is_null_token, whole_number
 from voxcohort.functions.vectors import values_by_name
 from voxcohort.operators.features import FeatureTable, count_present
@@ -20,7 +20,8 @@ from voxcohort.runtime import collect_at_most
 
 # The most columns that a spreadsheet can have.
 MAX_COLUMNS = 16_384
-_BOOKKEEPING = ("row_id", "file", "row_no", "n_missing", "features")
+# The columns that a subject table has besides the delivered ones.
+BOOKKEEPING_COLUMNS = ("row_id", "file", "row_no", "n_missing", "features")
 
 
 def column_places(sheets: DataFrame) -> dict[str, int]:
@@ -36,7 +37,7 @@ def subject_table(sheet_rows: DataFrame, questionnaire: Mapping[str, str], featu
     ``questionnaire`` maps delivered names to the names in the table, and must include ``subject_id``.
     Each row also gets a ``row_id`` and ``n_missing``, its count of cells without a number.
     """
-    names = distinct_names(questionnaire.values(), taken=_BOOKKEEPING)
+    names = list(questionnaire.values())
     aligned = sheet_rows.select(
         "file",
         "row_no",

@@ -32,8 +32,9 @@ def amplitude_audit(recordings: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum(F.col("length") * F.col("channels")) / greatest).alias("mean_amplitude"),
         )
     )
-    formats = describe(recordings.select("rec_id", "wav_bytes")).select(
+    formats = describe(recordings).select(
         "rec_id",
+        "file_path",
         file_status().alias("status"),
         "rate",
         "channels",

@@ -16,7 +16,7 @@ from voxcohort.audio.splice import plan_cuts, splice
 from voxcohort.functions.names import file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
 from voxcohort.operators.turns import INTERVIEWEE, SPEAKER_KEY, Conversations
-from voxcohort.operators.voices import Voices
+from voxcohort.operators.voices import DIMENSIONS, Voices
 from voxcohort.runtime import lookup_table, materialize, run_together
 from voxcohort.sources.store import StoredTable
 from voxcohort.sources.wav import decode, describe, write_wavs
@@ -30,9 +30,9 @@ def cuts_from_turns(turns: DataFrame, formats: DataFrame) -> DataFrame:
     return plan_cuts(runs, formats, SPEAKER_KEY, "start_ms", conversations.largest)
 
 
-def cuts_from_voices(segments: DataFrame, formats: DataFrame) -> DataFrame:
+def cuts_from_voices(segments: DataFrame, formats: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The cuts that join the patient's spans, for the recordings in ``formats``."""
-    voices = Voices.from_segments(segments.join(formats, "rec_id", "left_semi"))
+    voices = Voices.from_segments(segments.join(formats, "rec_id", "left_semi"), dimensions=dimensions)
     spans = voices.patient_spans().withColumns({f"{edge}_ms": to_ticks(f"{edge}_s", 1000) for edge in ("start", "end")})
     return plan_cuts(spans, formats, ["rec_id"], "span_no", voices.largest)
 
@@ -55,12 +55,14 @@ def isolate_by_turns(worklists: DataFrame, recordings: DataFrame, turns: DataFra
     )
 
 
-def isolate_by_embedding(worklists: DataFrame, recordings: DataFrame, segments: DataFrame, folder: str) -> DataFrame:
+def isolate_by_embedding(
+    worklists: DataFrame, recordings: DataFrame, segments: DataFrame, folder: str, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Write one file per listed recording with consistent interviewee segments. Returns all written so far."""
     return _isolate(
         recordings,
         listed_recordings(recordings, worklists),
-        partial(cuts_from_voices, segments),
+        partial(cuts_from_voices, segments, dimensions=dimensions),
         file_name("%s_separated_IB-%s_adolescent_%s.wav", "wave", F.coalesce("subject", F.lit("unknown")), "rec_id"),
         {"n_segments bigint": F.sum("n_segments"), "n_spans bigint": F.count("*")},
         "no consistent interviewee segments",

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.functions.names import distinct_names
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.labels import label_prevalence, with_baseline_labels, with_followup_labels
-from voxcohort.operators.sheets import column_places, drop_sparse_rows, subject_table
+from voxcohort.operators.sheets import BOOKKEEPING_COLUMNS, column_places, drop_sparse_rows, subject_table
 from voxcohort.operators.waves import change_cohort, repeated_subjects
 from voxcohort.runtime import materialize, run_together
 from voxcohort.sources.csv_exports import export_headers, export_rows, malformed_lines
 from voxcohort.sources.store import publish
 from voxcohort.sources.workbooks import damaged_workbooks, open_workbooks, workbook_rows
-from voxcohort.study import BASELINE, FOLLOWUP, SCALES
+from voxcohort.study import BASELINE, CUTOFFS, FOLLOWUP, SCALES
 
 # A baseline export starts with this many questionnaire columns; later ones without the feature prefix are strays.
 LEADING_COLUMNS = 60
@@ -24,13 +25,19 @@ MAX_MISSING = 500
 
 # The delivered names of the columns that the labels and the change table are made from.
 _SCORE_COLUMNS = [*[f"YSR_s{scale}" for scale in SCALES], "PQ16_sum", "PQ14_delusions", "PQ14_hallucinations"]
-_BASELINE_COLUMNS = _SCORE_COLUMNS + [f"YSR_{cutoff}_{scale}" for cutoff in (93, 98) for scale in SCALES]
+_BASELINE_COLUMNS = _SCORE_COLUMNS + [f"YSR_{cutoff}_{scale}" for cutoff in CUTOFFS for scale in SCALES]
 _FOLLOWUP_COLUMNS = [f"T1_{name}" for name in _SCORE_COLUMNS + [f"YSR_93_98_{scale}" for scale in SCALES]]
 
 
-def _questionnaire(required: Iterable[str], others: Iterable[str]) -> dict[str, str]:
-    """Delivered names with their lower-case names in the table, which is how the wave tables spell them."""
-    return {name: name.lower() for name in ("subject_id", *required, *others)}
+def _questionnaire(required: Sequence[str], delivered: Sequence[str]) -> dict[str, str]:
+    """Delivered names in their order, each with its lower-case name in the table, as the wave tables spell them.
+
+    The ``required`` columns are always there, and keep their name if another differs only in case.
+    """
+    by_precedence = list(dict.fromkeys(["subject_id", *required, *delivered]))
+    table_names = distinct_names(map(str.lower, by_precedence), taken=BOOKKEEPING_COLUMNS)
+    renamed = dict(zip(by_precedence, table_names, strict=True))
+    return {name: renamed[name] for name in (*delivered, *by_precedence)}
 
 
 def baseline_subjects(lines: DataFrame, max_missing: int = MAX_MISSING) -> FeatureTable:

@@ -1,0 +1,46 @@
+"""Segments, voice vectors and turns straight from the audio, for a corpus that no diarizer has seen."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voxcohort.audio.embedding import SpeakerModel, embed_clips, spectrum_model
+from voxcohort.audio.frames import detect_speech
+from voxcohort.audio.measures import ENERGY, Measure
+from voxcohort.audio.splice import cut_clips, plan_clips
+from voxcohort.operators.diarization import Linkage, diarize
+from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY
+from voxcohort.runtime import materialize
+from voxcohort.sources.store import publish
+from voxcohort.sources.wav import decode, describe
+
+
+def clips_of_segments(recordings: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The blocks of one padded clip per segment of a readable recording, with these columns of ``plan_clips``."""
+    formats = describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
+    return cut_clips(decode(recordings), plan_clips(segments, formats), keys)
+
+
+def find_speakers(
+    recordings: DataFrame,
+    folder: str,
+    scorer: Measure = ENERGY,
+    load_model: Callable[[], SpeakerModel] = spectrum_model,
+    dimensions: int = DIMENSIONS,
+    linkage: Linkage = Linkage(),
+) -> DataFrame:
+    """Detect speech, embed each interval and cluster the vectors. Returns the turns.
+
+    Stores ``segments`` and ``turns``, the inputs of the two isolation routes. Pass a voice-activity
+    ``scorer`` and a speaker network of ``dimensions`` outputs for results of study quality.
+    """
+    intervals = materialize(detect_speech(decode(recordings), scorer))
+    embedded = embed_clips(clips_of_segments(recordings, intervals, SEGMENT_KEY), load_model)
+    segments = publish(folder, segments=embedded)["segments"]
+    turns = diarize(segments, linkage, dimensions).select(
+        *SEGMENT_KEY, F.format_string("SPEAKER_%02d", "speaker").alias("speaker")
+    )
+    return publish(folder, turns=turns)["turns"]

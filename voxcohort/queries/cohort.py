@@ -11,11 +11,11 @@ from voxcohort.operators import labels, summaries, waves
 from voxcohort.operators.features import FeatureTable, count_present, melt
 from voxcohort.operators.quantiles import approximate_quantiles
 from voxcohort.operators.rank_tests import compare_classes
+from voxcohort.plans import screening
 from voxcohort.plans.preparation import prepare_changes
-from voxcohort.plans.screening import report_screening
 from voxcohort.runtime import run_together, scratch_folder, use_all_cores
 from voxcohort.sources.tables import read_wave
-from voxcohort.study import BASELINE, FOLLOWUP
+from voxcohort.study import BASELINE, BASELINE_FLAGS, FOLLOWUP
 
 _PERCENTS = (5, 20, 25, 50, 75, 80, 95)
 
@@ -83,6 +83,20 @@ def wave_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return waves.wave_overlap(*both_waves(spark, folder))
 
 
+def wave_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subject with the waves that they took part in, to follow up on drop-out."""
+    return waves.wave_membership(*[table.rows for table in both_waves(spark, folder)])
+
+
+def flag_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each raw code occurs in each cut-off flag, which shows what labelling hides: stray and missing codes."""
+    codes = [
+        melt(table.rows, [], flags, "flag", "value")
+        for table, flags in zip(both_waves(spark, folder), (BASELINE_FLAGS, FOLLOWUP.clinical_targets), strict=True)
+    ]
+    return summaries.value_counts(reduce(DataFrame.union, codes), ["flag"]).withColumnRenamed("value", "code")
+
+
 def change_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's changes in the screening scores, with labels for the extreme ones."""
     return change_report(prepare_changes(*both_waves(spark, folder), scratch_folder(spark, "changes")))
@@ -134,4 +148,10 @@ def rank_tests(spark: SparkSession, folder: str) -> DataFrame:
 def screen_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five features that differ most between the classes of each clinical flag, and whether that is significant."""
     table = flagged_followup(spark, folder)
-    return report_screening(table, FOLLOWUP.clinical_targets, scratch_folder(spark, "screening"))
+    return screening.report_screening(table, FOLLOWUP.clinical_targets, scratch_folder(spark, "screening"))
+
+
+def screening_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the findings of ``screen_features`` are significant, and their percentage."""
+    findings = screening.screen_features(flagged_followup(spark, folder), FOLLOWUP.clinical_targets)
+    return screening.significant_share(findings)

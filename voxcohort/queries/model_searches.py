@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxcohort.learning.models import GRIDS
-from voxcohort.operators.metrics import COUNTS, LIKELIER_CLASS
+from voxcohort.learning.models import GRIDS, BoostedTrees, Model, Reducer
+from voxcohort.operators.metrics import COUNTS, LIKELIER_CLASS, RECALL_FLOOR
 from voxcohort.operators.ranking import MODEL_KEY
 from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
 from voxcohort.plans import experiments
@@ -35,6 +35,12 @@ def select_and_test_followup(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.select_and_test(table, FOLLOWUP.median_targets, GRIDS["even"], _output(spark))
 
 
+def select_and_test_clinical(spark: SparkSession, folder: str) -> DataFrame:
+    """For each clinical target, the holdout results of the best of nine models, at a threshold from the folds."""
+    table, models = flagged_followup(spark, folder), GRIDS["imbalanced"]
+    return experiments.select_and_test(table, FOLLOWUP.clinical_targets, models, _output(spark), tune_on_folds=True)
+
+
 def explain_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The three strongest features of each follow-up winner once it is refitted on all cases, with rank tests."""
     table = labelled_followup(spark, folder)
@@ -82,6 +88,12 @@ def holdout_grid_undersampled(spark: SparkSession, folder: str) -> DataFrame:
     return report.drop("threshold", "balanced_accuracy")
 
 
+def boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """For each clinical target, the holdout results of weighted boosted trees on the 50 best features."""
+    table, model = flagged_followup(spark, folder), Model("Boosted", BoostedTrees("ratio"), Reducer("best", 50))
+    return experiments.compare_on_holdout(table, FOLLOWUP.clinical_targets, [model], _output(spark), RECALL_FLOOR)
+
+
 def boosted_k_search(spark: SparkSession, folder: str) -> DataFrame:
     """For all 22 follow-up targets, the holdout results of weighted boosted trees on the best number of features."""
     table = labelled_followup(spark, folder)

@@ -11,12 +11,12 @@ from voxcohort.audio.blocks import with_levels
 from voxcohort.audio.embedding import embed_clips
 from voxcohort.audio.measures import CHROMA, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, Measure
 from voxcohort.audio.resample import resample
-from voxcohort.audio.splice import cut_clips, plan_clips
 from voxcohort.functions.numeric import quotient
 from voxcohort.plans import corpus
+from voxcohort.plans.speakers import clips_of_segments, find_speakers
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import read_table
-from voxcohort.sources.wav import decode, describe
+from voxcohort.sources.wav import decode
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,14 +28,13 @@ def _frames(spark: SparkSession, folder: str, measure: Measure) -> DataFrame:
 
 
 def _clips(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
-    formats = describe(read_table(spark, folder, "recordings").select("rec_id", "wav_bytes"))
-    clips = plan_clips(read_table(spark, folder, "voice_segments"), formats.where(F.col("rate").isNotNull()))
-    return cut_clips(_blocks(spark, folder), clips, ["rec_id", "clip_no", *keys])
+    inputs = [read_table(spark, folder, name) for name in ("recordings", "voice_segments")]
+    return clips_of_segments(*inputs, ["rec_id", "clip_no", *keys])
 
 
 def amplitude_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording's damage, if any, and its format and amplitude range."""
-    return corpus.amplitude_audit(read_table(spark, folder, "recordings"))
+    return corpus.amplitude_audit(read_table(spark, folder, "recordings")).drop("file_path")
 
 
 def decode_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +116,8 @@ def segment_clips(spark: SparkSession, folder: str) -> DataFrame:
 def embed_segments(spark: SparkSession, folder: str) -> DataFrame:
     """One speaker vector per speech segment, from the built-in spectrum model."""
     return embed_clips(_clips(spark, folder, "start_s", "end_s"))
+
+
+def diarize_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Speaker turns found from the audio alone, by detecting speech, embedding it and clustering the vectors."""
+    return find_speakers(read_table(spark, folder, "recordings"), scratch_folder(spark, "speakers"))

@@ -66,18 +66,32 @@ def scanned_path() -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """``file_path`` and ``content`` of the files below ``folder`` that end in ``suffix``, empty ones included."""
-    filled = (
+def read_files(spark: SparkSession, folder: str, suffix: str = "", hidden: bool = False) -> DataFrame:
+    """``file_path`` and ``content`` of the files below ``folder`` that end in ``suffix``.
+
+    Spark reads the ordinary files. Those that it passes over are added from a listing: the empty
+    ones always, and the ``hidden`` ones, whose name or folder starts with a dot or underscore, on request.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            file_system, located = locate(path)
+            with file_system.open_input_stream(located, compression=None) as stream:
+                yield pa.record_batch({"file_path": [path], "content": [stream.read()]})
+
+    root = absolute(spark, folder)
+    is_hidden = F.substr("file_path", F.lit(len(root) + 1)).rlike(r"/[._]")
+    ordinary = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
         .load(folder)
         .where(F.col("length") > 0)
         .select(scanned_path().alias("file_path"), "content")
+        .where(~is_hidden)
     )
-    visible = ~F.col("file_path").rlike(r"/[._][^/]*\z")
-    empty = list_files(spark, folder).where((F.col("size") == 0) & F.col("file_path").endswith(suffix) & visible)
-    return filled.unionByName(empty.select("file_path", F.lit(b"").alias("content")))
+    passed_over = F.when(is_hidden, hidden).otherwise(F.col("size") == 0) & F.col("file_path").endswith(suffix)
+    others = list_files(spark, root).where(passed_over).mapInArrow(read, "file_path string, content binary")
+    return ordinary.unionByName(others)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -95,6 +95,12 @@ def publish(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The latest commit of a stored table, or the plain Parquet files at ``path`` if it isn't one."""
+    table = StoredTable(spark, path)
+    return table.latest() if table.commits() else spark.read.parquet(path)
+
+
 def _key_ranges(rows: DataFrame, key: str, ranges: int) -> list[Column]:
     """Conditions that cut ``rows`` into about equally large ranges of a numeric key."""
     if ranges <= 1:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxcohort.functions.names import subject_of
 from voxcohort.operators.features import FeatureTable
+from voxcohort.sources.store import read_parquet
 from voxcohort.study import BASELINE, FOLLOWUP, Wave
 
 # The wave tables aren't listed, because their columns depend on the features that were extracted.
@@ -57,7 +58,7 @@ def _for_operators(rows: DataFrame, name: str) -> DataFrame:
 
 def read_subject_table(spark: SparkSession, path: str, wave: Wave) -> FeatureTable:
     """A wide Parquet table with the questionnaire columns and the features of ``wave``."""
-    wide = spark.read.parquet(path)
+    wide = read_parquet(spark, path)
     return FeatureTable.from_wide(wide, wave.features(wide.columns))
 
 

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 # The Youth Self-Report scales: eight syndromes, then internalising, externalising and total problems.
 SCALES = ("ad", "wd", "sc", "sp", "tp", "ap", "rb", "ab", "ip", "ep", "ts")
 
+# At baseline, each scale has one flag for the 93rd and one for the 98th percentile of the norm group.
+CUTOFFS = (93, 98)
+BASELINE_FLAGS = tuple(f"ysr_{cutoff}_{scale}" for cutoff in CUTOFFS for scale in SCALES)
+
 # The prodromal screening scores, each with the name of the label that marks its extreme changes.
 CHANGE_GROUPS = {
     "pq16_sum": "group_pq16",
