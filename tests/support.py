@@ -15,7 +15,7 @@ from voxcohort.runtime import literal_table
 
 SMALL_LIMITS = {
     runtime.ROWS_PER_TASK: 4,
-    runtime.CELLS_PER_TASK: 64,
+    runtime.CELLS_PER_TASK: 32,
     runtime.INSTANTS_PER_TILE: 1500,
     runtime.BROADCAST_ROWS: 1,
 }

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, table
+from tests.support import INF, NAN, table, tuples
 from voxcohort.functions import names, numeric, special, vectors
 
 X = "x"
@@ -56,10 +56,10 @@ def test_names_that_differ_only_in_case_are_told_apart():
     assert names.distinct_names(["T1_a", "t1_a", "", "file"], taken=["File"]) == ["T1_a", "t1_a_", "_", "file_"]
 
 
-def test_zero_vectors_stay_zero_and_have_no_cosine(spark):
-    values = [[3.0, 4.0], [0.0, 0.0]]
-    assert apply(spark, vectors.unit_vector(X), "array<float>", values) == [[0.6, 0.8], [0.0, 0.0]]
-    assert apply(spark, vectors.cosine_similarity(X, F.lit([1.0, 0.0])), "array<float>", values) == [0.6, None]
+def test_vector_arithmetic_with_zero_and_incomplete_vectors(spark):
+    rows = table(spark, "a array<float>, b array<float>", ([3, 4, 0], [1, 2, 3]), ([0, 0, 0], [1, 2, 3]), ([2], [1, 2, 3]))
+    found = tuples(rows.select(vectors.norm("a", 3), vectors.dot("a", "b", 3), vectors.unit_vector("a")))
+    assert found == [(5, 11, [0.6, 0.8, 0]), (0, 0, [0, 0, 0]), (None, None, [1])]
 
 
 def test_map_values_come_in_the_order_of_the_names(spark):

@@ -12,7 +12,7 @@ from tests.support import NAN, assert_rows, cohort, limits, table, tuples
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.learning.sets import HOLDOUT, Design
-from voxcohort.learning.trees import BINS, boost
+from voxcohort.learning.trees import BINS, Problem, boost
 from voxcohort.operators.metrics import LIKELIER_CLASS
 from voxcohort.plans import experiments
 from voxcohort.plans.experiments import Experiment
@@ -119,8 +119,9 @@ def test_a_tree_equals_an_exhaustive_search_for_its_splits():
             return rows * -gradients[rows].sum() / (curvatures[rows].sum() + 1)
         return grow(best[0], depth - 1) + grow(best[1], depth - 1)
 
-    forest = boost(features, labels, weights, trees=1, depth=4, rate=1.0)
-    assert forest.margins(features) - forest.prior == pytest.approx(grow(np.ones(400, bool), 4))
+    neighbour = Problem(features[:50], 1 - labels[:50], weights[:50], features[:0])
+    _, (_, margins) = boost([neighbour, Problem(features, labels, weights, features)], trees=1, depth=4, rate=1.0)
+    assert margins - np.log(chance / (1 - chance)) == pytest.approx(grow(np.ones(400, bool), 4))
 
 
 @pytest.mark.parametrize("settings", [{}, BY_ROWS], ids=["in a task", "by MLlib"])

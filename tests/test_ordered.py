@@ -1,6 +1,5 @@
 """Windows give the same rows whether or not their groups are cut into tiles."""
 
-import itertools
 import random
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import SMALL_LIMITS, assert_rows, limits, table
 from voxcohort.operators import ordered
 from voxcohort.operators.ordered import TILE, Ordered
+from voxcohort.operators.skew import explode_range, hot_groups_apart
 from voxcohort.runtime import largest_group
 
 _draw = random.Random(1)
@@ -61,17 +61,17 @@ def test_scans_skip_rows_that_were_filtered_out(sequence):
     assert_rows(result.rows.select("name", "place", "before"), expected)
 
 
-def test_runs_are_stitched_across_tiles(sequence):
-    high = F.col("value") > 3
-    runs = sequence.scan(before=ordered.previous(high)).runs(
-        high != F.col("before"), start=(F.min, "place"), end=(F.max, "place"), length=(F.sum, F.lit(1))
-    )
-    expected = []
-    for name, entries in GROUPS.items():
-        for _, run in itertools.groupby(entries, lambda entry: entry[1] > 3):
-            places = [place for place, _ in run]
-            expected.append((name, places[0], places[-1], len(places)))
-    assert_rows(runs, expected)
+def test_dense_ranks_count_ties_once(rows, either_way):
+    ranked = Ordered.of(rows, ["name"], ["value"]).scan(rank=ordered.dense_rank())
+    distinct = {name: sorted({value for _, value in entries}) for name, entries in GROUPS.items()}
+    expected = [(name, *entry, distinct[name].index(entry[1]) + 1) for name, own in GROUPS.items() for entry in own]
+    assert_rows(ranked.rows, expected)
+
+
+def test_hot_groups_are_computed_apart_from_the_others(spark, rows):
+    with limits(spark, SMALL_LIMITS):
+        bounds = hot_groups_apart(rows, ["name"], lambda part, largest: part.withColumn("bound", F.lit(largest)))
+    assert_rows(bounds.groupBy("name", "bound").count(), [("hot", 60, 60), ("single", 3, 1), ("sparse", 3, 3)])
 
 
 def test_nearby_rows_are_seen_across_tiles(sequence):
@@ -92,4 +92,4 @@ def test_no_tile_holds_most_of_a_hot_group(spark, rows):
 def test_long_ranges_are_exploded_whole(spark, either_way):
     ranges = table(spark, "first bigint, last bigint", (3, 3), (10, 22))
     expected = [(3, 3, 3), *[(10, 22, n) for n in range(10, 23)]]
-    assert_rows(ordered.explode_range(ranges, "first", "last", "n"), expected)
+    assert_rows(explode_range(ranges, F.col("first"), F.col("last"), "n", longest=13), expected)

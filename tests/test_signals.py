@@ -12,7 +12,7 @@ from voxcohort.audio import measures
 from voxcohort.audio.acoustics import acoustic_features, articulation_summary
 from voxcohort.audio.denoise import denoise, noise_profile
 from voxcohort.audio.embedding import embed_clips
-from voxcohort.audio.frames import detect_speech, measure_frames, with_changes
+from voxcohort.audio.frames import changes_in, detect_speech, measure_frames
 from voxcohort.audio.resample import resample
 from voxcohort.plans.corpus import amplitude_audit, store_blocks
 from voxcohort.plans.speakers import clips_of_segments
@@ -108,13 +108,12 @@ def test_stored_blocks_hold_each_mono_instant_once(spark, tmp_path):
 
 
 def test_frame_measures_and_their_changes_equal_their_definitions(blocks, either_way):
-    names = [name for measure in SHORT_TERM for name in measure.names]
-    frames = measure_frames(blocks, [with_changes(measure) for measure in SHORT_TERM])
+    frames = measure_frames(blocks, [*SHORT_TERM, *map(changes_in, SHORT_TERM)])
     expected = []
     for rec_id, (rate, signal) in SIGNALS.items():
         matrix = short_term_matrix(signal, rate)
         expected += [(rec_id, rate, i, [*row, *(row - matrix[max(i - 1, 0)])]) for i, row in enumerate(matrix)]
-    assert_rows(frames.select(names + [f"delta_{name}" for name in names]).rows, expected, tolerance=1e-8)
+    assert_rows(frames.rows, expected, tolerance=1e-8)
 
 
 def test_pitch_of_known_voices_noise_and_silence(spark):

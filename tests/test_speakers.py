@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import INF, NAN, assert_rows, limits, table, tuples
 from voxcohort.operators.diarization import Linkage, diarize
-from voxcohort.operators.turns import Conversations
+from voxcohort.operators.turns import BRIDGED, EXACT, active_speakers, exclusive_runs, speaker_roles
 from voxcohort.operators.voices import Voices
 from voxcohort.runtime import SEGMENTS_PER_TASK
 from voxcohort.sources.tables import SCHEMAS
@@ -16,7 +16,7 @@ from voxcohort.sources.tables import SCHEMAS
 
 def conversations(spark, *turns_in_ms):
     rows = [(rec_id, (start + 0.5) / 1000, (end + 0.5) / 1000, speaker) for rec_id, start, end, speaker in turns_in_ms]
-    return Conversations.from_turns(table(spark, SCHEMAS["speaker_turns"], *rows))
+    return table(spark, SCHEMAS["speaker_turns"], *rows)
 
 
 def test_runs_bridge_silence_and_stop_at_overlap(spark, either_way):
@@ -24,28 +24,32 @@ def test_runs_bridge_silence_and_stop_at_overlap(spark, either_way):
     interrupted = [(2, 0, 100, "A"), (2, 40, 60, "B"), (2, 10, 30, "A"), (2, 200, 201, "B")]
     ending_together = [(3, 0, 50, "B"), (3, 20, 50, "A")]
     unusable = [(1, NAN, 9, "C"), (1, 5, INF, "C"), (1, 7, 7, "C"), (1, -20, 5, "C")]
-    runs = conversations(spark, *example, *example, *interrupted, *ending_together, *unusable).exclusive_runs()
+    turns = conversations(spark, *example, *example, *interrupted, *ending_together, *unusable)
+    runs = exclusive_runs(turns, [BRIDGED]).drop("mode")
     expected = [(1, 0, 800, "A"), (1, 1000, 3500, "B"), (1, 3500, 3999, "A")]
     assert_rows(runs.drop("role"), [*expected, (2, 0, 40, "A"), (2, 60, 200, "A"), (2, 200, 200, "B"), (3, 0, 20, "B")])
 
 
 def test_timeline_equals_a_sweep_over_every_millisecond(spark, either_way):
     draw = random.Random(4)
-    starts = [draw.randrange(0, 400, 5) for _ in range(70)]
+    starts = [draw.randrange(0, 8000, 5) for _ in range(1000)]
     turns = [(1, start, start + draw.choice([5, 5, 10, 25]), draw.choice("ABC")) for start in starts] + [(1, 90, 250, "D")]
 
     def speaking(ms):
         return sorted({speaker for _, start, end, speaker in turns if start <= ms < end})
 
-    stretches = [(speakers, list(own)) for speakers, own in itertools.groupby(range(500), speaking) if speakers]
+    stretches = [(speakers, list(own)) for speakers, own in itertools.groupby(range(8100), speaking) if speakers]
     found = conversations(spark, *turns)
-    assert_rows(found.active_speakers(), [(1, ms[0], ms[-1] + 1, len(who), who) for who, ms in stretches])
-    alone = [(1, ms[0], ms[-1] + 1, who[0]) for who, ms in stretches if len(who) == 1]
-    assert_rows(found.exclusive_runs(bridge_silence=False).drop("role"), alone)
+    assert_rows(active_speakers(found), [(1, ms[0], ms[-1] + 1, len(who), who) for who, ms in stretches])
+    exact = [(1, EXACT, ms[0], ms[-1] + 1, who[0]) for who, ms in stretches if len(who) == 1]
+    floors = [(who, next(own)[1][0]) for who, own in itertools.groupby(stretches, lambda stretch: stretch[0])]
+    ends = [start for _, start in floors[1:]] + [stretches[-1][1][-1]]
+    bridged = [(1, BRIDGED, start, end, who[0]) for (who, start), end in zip(floors, ends, strict=True) if len(who) == 1]
+    assert_rows(exclusive_runs(found).drop("role"), exact + bridged)
 
 
 def test_the_shorter_of_two_opening_turns_is_the_interviewers(spark):
-    roles = conversations(spark, (1, 0, 50, "A"), (1, 0, 20, "B"), (1, 10, 90, "B"), (1, 10, 90, "B")).roles()
+    roles = speaker_roles(conversations(spark, (1, 0, 50, "A"), (1, 0, 20, "B"), (1, 10, 90, "B"), (1, 10, 90, "B")))
     assert_rows(roles, [(1, "A", "adolescent", 1, 0, 50), (1, "B", "interviewer", 2, 0, 90)])
 
 
@@ -56,19 +60,19 @@ def segments(spark, vectors, times=None):
 
 def test_roles_follow_the_first_usable_voice(spark):
     vectors = [None, [NAN, 1], [1], [1, 0], [4, 3], [3, 4], [0, 0]]
-    roles = Voices.from_segments(segments(spark, vectors), dimensions=2).roles().select("segment_no", "cosine", "role")
+    roles = Voices(segments(spark, vectors), dimensions=2).roles().select("segment_no", "cosine", "role")
     assert_rows(roles, [(1, 1, "interviewer"), (2, 0.8, "interviewer"), (3, 0.6, "patient"), (4, None, "patient")])
 
 
 def test_a_stray_voice_is_dropped_from_the_patient(spark, either_way):
-    voices = Voices.from_segments(segments(spark, [[-1, 0], [0, 1], [0, 2], [1, 0], [0, 0]]), dimensions=2)
+    voices = Voices(segments(spark, [[-1, 0], [0, 1], [0, 2], [1, 0], [0, 0]]), dimensions=2)
     expected = [(1, 2, 0.894427, True), (1, 3, 0.894427, True), (1, 4, 0.447214, False), (1, 5, None, False)]
     assert_rows(voices.consistency(), expected, tolerance=1e-6)
 
 
 def test_spans_bridge_twenty_seconds_and_end_with_their_last_segment(spark):
     times = [(0, 0.5), (0, 5), (25, 30), (50.5, 150), (60, 70), (60, 70)]
-    spans = Voices.from_segments(segments(spark, [[1, 0]] + [[0, 1]] * 5, times), dimensions=2).patient_spans()
+    spans = Voices(segments(spark, [[1, 0]] + [[0, 1]] * 5, times), dimensions=2).patient_spans()
     assert_rows(spans, [(1, 1, 0, 30, 2), (1, 2, 50.5, 70, 2)])
 
 

@@ -9,36 +9,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import signal_keys
-from voxcohort.audio.frames import measure_frames, with_changes
-from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN
+from voxcohort.audio.frames import changes_in, measure_frames
+from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, VOICING
 from voxcohort.operators.features import FeatureTable
-from voxcohort.operators.ordered import around
-from voxcohort.operators.summaries import feature_names, functionals, statistics_as_features
-from voxcohort.operators.tracks import (
-    PHONATION_MEASURES,
-    PROSODY_MEASURES,
-    phonation_measures,
-    prosody_measures,
-    transition_kind,
-)
-from voxcohort.runtime import largest_group, materialize
-
-_SHORT_TERM = [with_changes(measure) for measure in (TIME_DOMAIN, SPECTRAL_SHAPE, MFCC, CHROMA)]
-SHORT_TERM_MEASURES = tuple(name for measure in _SHORT_TERM for name in measure.names)
+from voxcohort.operators.skew import colocate, hot_groups_apart
+from voxcohort.operators.summaries import feature_functionals, feature_names, functionals, statistics_as_features
+from voxcohort.operators.tracks import PHONATION_MEASURES, PROSODY_MEASURES, phonation_measures, prosody_measures
+from voxcohort.runtime import materialize
+
+_STATIC = (TIME_DOMAIN, SPECTRAL_SHAPE, MFCC, CHROMA)
+_SHORT_TERM = (*_STATIC, *map(changes_in, _STATIC))
+_SPECTRUM = (BARK, MFCC, changes_in(MFCC), changes_in(changes_in(MFCC)))
+_FORMANT_TRACKS = (FORMANTS, changes_in(FORMANTS), changes_in(changes_in(FORMANTS)))
+_ARTICULATION = (*_SPECTRUM, *_FORMANT_TRACKS, changes_in(VOICING))
 
+SHORT_TERM_MEASURES = tuple(name for measure in _SHORT_TERM for name in measure.names)
+_WHILE_VOICED = tuple(name for measure in _FORMANT_TRACKS for name in measure.names)
 # The first cepstral coefficient only says how loud a frame is, so articulation leaves it out.
-_CEPSTRA = MFCC.names[1:]
-_CEPSTRAL_CHANGES = tuple(f"delta_{name}" for name in _CEPSTRA)
-_AT_TRANSITION = (*BARK.names, *_CEPSTRA, *_CEPSTRAL_CHANGES, *[f"delta_{name}" for name in _CEPSTRAL_CHANGES])
-_FORMANT_TRACKS = ("f1", "df1", "ddf1", "f2", "df2", "ddf2")
-ARTICULATION_MEASURES = (
-    *_FORMANT_TRACKS,
-    *[f"{kind}_{name}" for kind in ("onset", "offset") for name in _AT_TRANSITION],
-)
+_AT_TRANSITION = tuple(name for measure in _SPECTRUM for name in measure.names if not name.endswith("mfcc_1"))
+ARTICULATION_MEASURES = (*_WHILE_VOICED, *[f"{kind}_{name}" for kind in ("onset", "offset") for name in _AT_TRANSITION])
 
 _FAMILIES = {
     "phon": PHONATION_MEASURES,
@@ -50,35 +43,21 @@ MEASURES = tuple(f"{family}_{name}" for family, names in _FAMILIES.items() for n
 FEATURES = tuple(feature_names(MEASURES))
 
 
-def articulation_measures(frames: FeatureTable, by: Sequence[str]) -> DataFrame:
-    """``measure`` and ``value`` rows: the spectrum where voicing starts or stops, and the formants while it lasts."""
+def articulation_summary(blocks: DataFrame) -> DataFrame:
+    """Per signal and ``measure``, statistics of the spectrum where voicing starts or stops, and of the formants."""
+    return _articulation(measure_frames(blocks, _ARTICULATION), signal_keys(blocks))
 
-    def derive(window: WindowSpec) -> dict[str, Column]:
-        changes = frames.values(_CEPSTRAL_CHANGES)
-        accelerations = F.zip_with(changes, F.lag(changes).over(window), lambda now, before: now - before)
-        tracks = []
-        for name in FORMANTS.names:
-            now = F.when(F.col("f0") > 0, frames.value(name))
-            last, before_last = F.lag(now, 1).over(window), F.lag(now, 2).over(window)
-            tracks += [now, now - last, now - 2 * last + before_last]
-        return {"kind": transition_kind(window), "accelerations": accelerations, "formants": F.array(*tracks)}
 
-    marked = around(frames.rows.withColumn("f0", frames.value("f0")), by, "frame_no", 2, derive)
-    spectrum = F.concat(frames.values([*BARK.names, *_CEPSTRA, *_CEPSTRAL_CHANGES]), "accelerations")
-    nothing = F.array_repeat(F.lit(None).cast("double"), len(_AT_TRANSITION))
+def _articulation(frames: FeatureTable, keys: Sequence[str]) -> DataFrame:
+    formants, spectrum = frames.values(_WHILE_VOICED), frames.values(_AT_TRANSITION)
+    no_onset = F.array_repeat(F.lit(None).cast("double"), len(_AT_TRANSITION))
+    # Most frames are no transition, and their arrays simply end after the formants.
     values = (
-        F.when(F.col("kind") == "onset", F.concat("formants", spectrum))
-        .when(F.col("kind") == "offset", F.concat("formants", nothing, spectrum))
-        .otherwise(F.col("formants"))
+        F.when(frames.value("delta_voiced") > 0, F.concat(formants, spectrum))
+        .when(frames.value("delta_voiced") < 0, F.concat(formants, no_onset, spectrum))
+        .otherwise(formants)
     )
-    return FeatureTable(marked.select(*by, values.alias("features")), ARTICULATION_MEASURES).measures(*by)
-
-
-def articulation_summary(blocks: DataFrame) -> DataFrame:
-    """Per signal and articulation ``measure``, the count and statistics of its values."""
-    keys = signal_keys(blocks)
-    frames = measure_frames(blocks, [PITCH, BARK, with_changes(MFCC), FORMANTS])
-    return functionals(articulation_measures(frames, keys), [*keys, "measure"])
+    return feature_functionals(FeatureTable(frames.rows.withColumn("features", values), ARTICULATION_MEASURES), keys)
 
 
 def acoustic_features(blocks: DataFrame) -> FeatureTable:
@@ -87,8 +66,7 @@ def acoustic_features(blocks: DataFrame) -> FeatureTable:
     The audio is analysed once, into a stored frame table from which all four families are derived.
     """
     keys = signal_keys(blocks)
-    frames = measure_frames(blocks, [*_SHORT_TERM, PITCH, BARK, FORMANTS]).transform(materialize)
-    largest = largest_group(frames.rows, keys)
+    frames = measure_frames(blocks, [*_SHORT_TERM, *_ARTICULATION, PITCH]).transform(materialize)
     contours = frames.rows.select(
         *keys,
         "frame_no",
@@ -96,15 +74,21 @@ def acoustic_features(blocks: DataFrame) -> FeatureTable:
         frames.value("amplitude").alias("amplitude"),
         (10 * F.log10(frames.value("energy"))).alias("energy_db"),
     )
-    families = {
-        "phon": phonation_measures(contours, keys, largest),
-        "art": articulation_measures(frames, keys),
-        "pros": prosody_measures(contours, keys, largest),
-        "paa": frames.select(SHORT_TERM_MEASURES).measures(*keys),
-    }
+
+    def along_contours(part: DataFrame, largest: int) -> DataFrame:
+        together = colocate(part, keys, largest)
+        phonation = _in_family("phon", functionals(phonation_measures(together, keys, largest), [*keys, "measure"]))
+        prosody = _in_family("pros", functionals(prosody_measures(together, keys, largest), [*keys, "measure"]))
+        return phonation.unionByName(prosody)
+
     summaries = [
-        functionals(values, [*keys, "measure"]).withColumn("measure", F.concat(F.lit(f"{family}_"), "measure"))
-        for family, values in families.items()
+        hot_groups_apart(materialize(contours), keys, along_contours),
+        _in_family("art", _articulation(frames, keys)),
+        _in_family("paa", feature_functionals(frames.select(SHORT_TERM_MEASURES), keys)),
     ]
     table = statistics_as_features(reduce(DataFrame.unionByName, summaries), keys, MEASURES)
     return table.transform(DataFrame.withColumnRenamed, "n", "n_frames")
+
+
+def _in_family(family: str, summary: DataFrame) -> DataFrame:
+    return summary.withColumn("measure", F.concat(F.lit(f"{family}_"), "measure"))

@@ -48,12 +48,12 @@ def to_mono(pcm: bytes | pa.Buffer, channels: int) -> np.ndarray:
 
 
 def mono_samples() -> Column:
-    """A block's mono signal as an array of doubles."""
+    """A block's mono signal as an array of floats."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def mono(pcm: pa.Array, channels: pa.Array) -> pa.Array:
-        blocks = zip(pcm, channels.to_pylist(), strict=True)
-        return pa.array([to_mono(block.as_buffer(), count) for block, count in blocks], pa.list_(pa.float64()))
+        signals = map(to_mono, (block.as_buffer() for block in pcm), channels.to_pylist())
+        return pa.array([signal.astype(np.float32) for signal in signals], pa.list_(pa.float32()))
 
     return mono("pcm", "channels")
 
@@ -123,7 +123,9 @@ def to_tiles(blocks: DataFrame, step: Column | int, before: Column | int, after:
     first = F.greatest(start, tile * span - before)
     piece = F.struct(first.alias("start"), cut_pcm(first, F.least(stop, (tile + 1) * span + after)).alias("pcm"))
     return (
-        blocks.where(F.length("pcm") > 0)
+        # A later join would add this filter on one side only, and the two sides could then not share the shuffle.
+        blocks.where(" AND ".join(f"{key} IS NOT NULL" for key in signal_keys(blocks)))
+        .where(F.length("pcm") > 0)
         .withColumn("span", tile_span(blocks, step))
         .withColumn("tile", F.explode(reached))
         .select(*keys, span, piece.alias("piece"))

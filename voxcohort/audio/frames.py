@@ -19,7 +19,7 @@ from voxcohort.runtime import materialize
 
 # A frame's length and the step between frames are the rate divided by these, rounded down.
 LENGTHS_PER_SECOND, STEPS_PER_SECOND = 20, 40
-# Flux compares a frame with the previous one, and the change in flux reaches one frame further back.
+# Flux compares a frame with the previous one, and a change in that or in a change reaches one frame further back.
 _FRAMES_OF_CONTEXT = 2
 
 
@@ -39,18 +39,19 @@ def frame_count() -> Column:
     return F.when(spare >= 0, quotient(spare, frame_step()) + 1).otherwise(0)
 
 
-def with_changes(measure: Measure) -> Measure:
-    """The measure and, as ``delta_<name>``, its change since the previous frame, which is 0 in the first."""
+def changes_in(measure: Measure) -> Measure:
+    """As ``delta_<name>``, the measure's change since the previous frame, which is 0 in the first."""
 
     def compute(frames: Frames) -> np.ndarray:
-        values = np.asarray(measure.compute(frames))
-        return np.vstack([values, np.diff(values, prepend=values[:, :1])])
+        values = frames.measure(measure)
+        return np.diff(values, prepend=values[:, :1])
 
-    return Measure((*measure.names, *[f"delta_{name}" for name in measure.names]), compute)
+    return Measure(tuple(f"delta_{name}" for name in measure.names), compute)
 
 
 def measure_frames(blocks: DataFrame, measures: Sequence[Measure]) -> FeatureTable:
     """The ``measures`` of every whole frame, with the signal's keys, its ``rate`` and the ``frame_no`` from 0."""
+    measures = list({measure.names: measure for measure in measures}.values())
 
     def analyse(tile: Tile) -> dict | None:
         length, step = tile.rate // LENGTHS_PER_SECOND, tile.rate // STEPS_PER_SECOND
@@ -60,7 +61,7 @@ def measure_frames(blocks: DataFrame, measures: Sequence[Measure]) -> FeatureTab
         borrowed = min(tile.start // step, _FRAMES_OF_CONTEXT)
         signal = tile.samples(tile.start - borrowed * step, starts[-1] + length)
         frames = Frames(np.lib.stride_tricks.sliding_window_view(signal, length)[::step], tile.rate)
-        values = np.vstack([measure.compute(frames) for measure in measures]).T[borrowed:]
+        values = np.vstack([frames.measure(measure) for measure in measures]).T[borrowed:]
         return {"rate": pa.repeat(tile.rate, len(starts)), "frame_no": starts // step, "features": to_lists(values)}
 
     tiles = to_tiles(blocks, frame_step(), before=_FRAMES_OF_CONTEXT * frame_step(), after=frame_length())

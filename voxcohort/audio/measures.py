@@ -1,6 +1,6 @@
 """The formulas for one short frame of speech, applied to all frames of a tile at once.
 
-Everything that relates frames to each other or summarises them is done by Spark SQL elsewhere.
+Runs of frames and their statistics are left to Spark SQL.
 """
 
 from __future__ import annotations
@@ -25,7 +25,13 @@ class Frames:
         self.values, self.rate = values, rate
         self.frequencies = np.arange(values.shape[1] // 2) * rate / values.shape[1]
         self.varies = values.min(axis=1) < values.max(axis=1)
-        self._magnitudes = None
+        self._magnitudes, self._measured = None, {}
+
+    def measure(self, measure: Measure) -> np.ndarray:
+        """The measure's numbers, one row per name; computed once, however many other measures build on it."""
+        if measure.names not in self._measured:
+            self._measured[measure.names] = np.asarray(measure.compute(self), float)
+        return self._measured[measure.names]
 
     def magnitudes(self) -> np.ndarray:
         """The untapered magnitude spectrum below half the rate, divided by its number of bins."""
@@ -105,14 +111,15 @@ def _bark_energies(frames: Frames) -> np.ndarray:
 
 def _pitch(frames: Frames) -> list[np.ndarray]:
     """Peak amplitude and fundamental, from the cosine between a frame and itself at each lag."""
-    centred = frames.values - frames.values.mean(axis=1, keepdims=True)
+    centred = (frames.values - frames.values.mean(axis=1, keepdims=True)).astype(np.float32)
     width = centred.shape[1]
     lags = np.arange(math.ceil(frames.rate / MAX_F0_HZ) - 1, frames.rate // MIN_F0_HZ + 2)
-    spectrum = np.fft.rfft(centred, 1 << int(width + lags[-1]).bit_length())
+    quick_lengths = [factor << int((width + lags[-1]) // factor).bit_length() for factor in (2, 3, 5)]
+    spectrum = np.fft.rfft(centred, min(quick_lengths))
     products = np.fft.irfft(spectrum.real**2 + spectrum.imag**2)[:, lags]
     energy = (centred**2).cumsum(axis=1)
     overlap = np.sqrt(energy[:, width - 1 - lags] * (energy[:, -1:] - energy[:, lags - 1]))
-    cosines = products / np.where(overlap > 1e-9 * energy[:, -1:], overlap, np.inf)
+    cosines = products / np.where(overlap > 1e-3 * energy[:, -1:], overlap, np.inf)
     heights = np.where(_peaks(cosines), cosines[:, 1:-1], 0)
     highest = heights.max(axis=1, keepdims=True)
     # Multiples of the period peak as well, so the first peak that is high enough wins.
@@ -123,17 +130,24 @@ def _pitch(frames: Frames) -> list[np.ndarray]:
     return [np.abs(frames.values).max(axis=1), voiced * np.clip(frames.rate / period, MIN_F0_HZ, MAX_F0_HZ)]
 
 
-def _formants(frames: Frames) -> list[np.ndarray]:
-    """The two lowest peaks of a linear predictor fitted to the band that holds them; NaN if absent."""
-    emphasised = frames.values - 0.97 * np.roll(frames.values, 1, axis=1)
-    band = frames.frequencies[frames.frequencies <= _FORMANT_CEILING_HZ]
-    power = np.abs(np.fft.rfft(emphasised * np.hanning(emphasised.shape[1]))[:, : len(band)]) ** 2
-    correlation = np.fft.irfft(power + 1e-9 * power.mean(axis=1, keepdims=True) + 1e-30)
-    taps = np.arange(_PREDICTOR_ORDER)
-    predictor = np.linalg.solve(correlation[:, np.abs(taps[:, None] - taps)], correlation[:, taps + 1, None])[..., 0]
-    grid = np.linspace(0, band[-1], 257)
-    nth_peak = _peaks(-np.abs(np.fft.rfft(np.insert(-predictor, 0, 1, axis=1), 512))).cumsum(axis=1)
-    return [np.where(nth_peak[:, -1] >= n, grid[(nth_peak >= n).argmax(axis=1) + 1], np.nan) for n in (1, 2)]
+def _voicing(frames: Frames) -> list[np.ndarray]:
+    return [frames.measure(PITCH)[1] > 0]
+
+
+def _formants(frames: Frames) -> np.ndarray:
+    """The two lowest peaks of a linear predictor fitted to the band that holds them; NaN if unvoiced or absent."""
+    voiced = frames.measure(VOICING)[0] > 0
+    values, band = frames.values[voiced], frames.frequencies[frames.frequencies <= _FORMANT_CEILING_HZ]
+    emphasised = (values - 0.97 * np.roll(values, 1, axis=1)) * np.hanning(values.shape[1])
+    power = np.abs(np.fft.rfft(emphasised)[:, : len(band)]) ** 2
+    taps, grid = np.arange(_PREDICTOR_ORDER + 1), np.linspace(0, band[-1], 257)
+    correlation = power @ np.cos(np.pi / band[-1] * np.outer(band, taps))
+    correlation[:, 0] = (1 + 1e-9) * correlation[:, 0] + 1e-30
+    predictor = np.linalg.solve(correlation[:, np.abs(taps[:, None] - taps)], 1.0 * (taps == 0))
+    nth_peak = _peaks(-np.abs(predictor @ np.exp(1j * np.pi / band[-1] * np.outer(taps, grid)))).cumsum(axis=1)
+    formants = np.full((2, len(voiced)), np.nan)
+    formants[:, voiced] = [np.where(nth_peak[:, -1] > n, grid[(nth_peak > n).argmax(axis=1) + 1], np.nan) for n in (0, 1)]
+    return formants
 
 
 def _numbered(stem: str, count: int) -> tuple[str, ...]:
@@ -149,4 +163,5 @@ MFCC = Measure(_numbered("mfcc", _CEPSTRA), _mel_cepstra)
 CHROMA = Measure((*_numbered("chroma", 12), "chroma_std"), _chroma)
 BARK = Measure(_numbered("bark", _BARK_BANDS), _bark_energies)
 PITCH = Measure(("amplitude", "f0"), _pitch)
+VOICING = Measure(("voiced",), _voicing)
 FORMANTS = Measure(("f1", "f2"), _formants)

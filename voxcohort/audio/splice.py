@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from voxcohort.audio.blocks import block_length, cut_pcm
 from voxcohort.functions.numeric import quotient
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
-from voxcohort.operators.voices import SEGMENT_KEY, has_duration, in_time_order
+from voxcohort.operators.voices import SEGMENT_KEY, along_segments
 from voxcohort.runtime import lookup_table, materialize
 
 
-def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: str, largest: int | None = None) -> DataFrame:
+def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Turn spans in milliseconds into cuts, so that those of one group ``by`` follow each other in ``order``.
 
     ``formats`` describes the recordings. A cut takes the instants from ``cut_from`` up to ``cut_to``,
@@ -24,11 +24,11 @@ def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: st
     def instant(milliseconds: str) -> Column:
         return F.least(quotient(F.try_multiply(milliseconds, "rate"), 1000), F.col("n_instants"))
 
-    cuts = spans.join(formats, "rec_id").withColumns(
+    cuts = materialize(spans).join(formats, "rec_id").withColumns(
         {"cut_from": instant("start_ms"), "cut_to": F.greatest(instant("start_ms"), instant("end_ms"))}
     )
     length = F.col("cut_to") - F.col("cut_from")
-    placed = Ordered.of(cuts, by, [order], largest).scan(
+    placed = Ordered.of(cuts, by, [order]).scan(
         paste_at=running_sum(length), n_instants=whole_group(F.sum, length)
     )
     return placed.rows.withColumn("paste_at", F.col("paste_at") - length)
@@ -74,9 +74,8 @@ def plan_clips(segments: DataFrame, formats: DataFrame, min_seconds: int = 1) ->
 
     audible = segments.select(*SEGMENT_KEY).join(lookup_table(formats), "rec_id")
     return (
-        in_time_order(audible, has_duration())
-        .scan(clip_no=row_number())
-        .rows.withColumns({"cut_from": instant("start_s"), "cut_to": instant("end_s"), "paste_at": F.lit(0)})
+        along_segments(audible, F.lit(True), lambda distinct: distinct.scan(clip_no=row_number()).rows)
+        .withColumns({"cut_from": instant("start_s"), "cut_to": instant("end_s"), "paste_at": F.lit(0)})
         .withColumn("n_cut", F.col("cut_to") - F.col("cut_from"))
         .withColumn("n_instants", F.greatest("n_cut", F.col("rate").cast("bigint") * min_seconds))
     )

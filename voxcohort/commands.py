@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -34,6 +33,7 @@ from voxcohort.plans import (
     study_tables,
     transfer,
 )
+from voxcohort.queries import all_reports
 from voxcohort.sources.csv_exports import read_exports
 from voxcohort.sources.files import absolute, list_files, read_files
 from voxcohort.sources.results import save_results
@@ -304,9 +304,11 @@ def stream(
 
 
 def report(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made report, named like cohort.screen_features, on a folder of study tables; optionally save it."""
-    module, _, function = name.partition(".")
-    result = getattr(importlib.import_module(f"voxcohort.queries.{module}"), function)(spark, tables)
+    """Run a ready-made report, such as screen_features, on a folder of study tables; optionally save it as CSV."""
+    reports = all_reports()
+    if name not in reports:
+        raise ValueError(f"no report is named {name}; choose from {', '.join(sorted(reports))}")
+    result = reports[name](spark, tables)
     return save_results(result, output) if output else result
 
 

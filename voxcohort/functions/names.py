@@ -28,8 +28,9 @@ def strip(text: ColumnOrName) -> Column:
 
 
 def file_name(template: str, *parts: ColumnOrName) -> Column:
-    """A file name from ``%s`` placeholders. Parts are escaped, so data can't point outside the folder."""
-    return F.format_string(template, *[F.url_encode(as_column(part).cast("string")) for part in parts])
+    """A file name from ``%s`` placeholders. Slashes are escaped, so data can't point outside the folder."""
+    escapable = F.replace(F.format_string(template, *parts), F.lit("%"), F.lit("%25"))
+    return F.replace(escapable, F.lit("/"), F.lit("%2F"))
 
 
 def short_name(feature: Column) -> Column:

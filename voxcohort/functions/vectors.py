@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxcohort.functions.numeric import ColumnOrName
+from voxcohort.functions.numeric import ColumnOrName, ratio_or_zero
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -21,25 +21,28 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The inner product in double precision; null if either vector has a missing entry."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+def dot(left: str, right: str, dimensions: int) -> Column:
+    """The inner product of two array columns in double precision; null if either lacks an entry."""
 
+    # Written out, the sum is compiled, whereas array lambdas are interpreted and ten times slower.
+    # Adding halves keeps the expression shallow, which keeps planning quick.
+    def total(terms: range) -> str:
+        if len(terms) == 1:
+            return f"double(get({left}, {terms[0]})) * get({right}, {terms[0]})"
+        return f"({total(terms[: len(terms) // 2])} + {total(terms[len(terms) // 2 :])})"
 
-def norm(vector: ColumnOrName) -> Column:
+    return F.expr(total(range(dimensions)))
+
+
+def norm(vector: str, dimensions: int) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    return F.sqrt(dot(vector, vector, dimensions))
 
 
 def unit_vector(vector: ColumnOrName) -> Column:
     """The vector scaled to length 1; a zero vector stays zero."""
-    lengths = F.array_repeat(norm(vector), F.size(vector))
-    return F.zip_with(vector, lengths, lambda value, length: F.when(length > 0, value / length).otherwise(0.0))
-
-
-def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The cosine of the angle between two vectors; null if either is zero."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), ratio_or_zero)
 
 
 def values_by_name(entries: Column, names: Sequence[str]) -> Column:

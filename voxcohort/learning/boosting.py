@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,23 +11,31 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome
 from voxcohort.learning.preprocessing import project
 from voxcohort.learning.sets import TrainingSets
-from voxcohort.learning.trees import BINS, boost
+from voxcohort.learning.trees import BINS, Problem, boost
 from voxcohort.operators.features import FeatureTable
 from voxcohort.runtime import run_together, scratch_folder
 
 
-def fit_in_task(fit: Fit, sample: Sample, scored: np.ndarray) -> tuple[Outcome, np.ndarray]:
-    """Fit on a sample in memory; returns the features' importances and the log odds of the ``scored`` rows."""
-    settings = fit.model.classifier
-    weights = fit.class_weights[sample.labels]
-    forest = boost(sample.features, sample.labels, weights, settings.trees, settings.depth, settings.rate)
-    return Outcome((forest.gains / (forest.gains.sum() or 1.0)).tolist()), forest.margins(scored)
+def trees_at_once(fit: Fit) -> int:
+    """How many fits like this one to grow side by side: small ones share their overhead, large ones spill the cache."""
+    return max(1, 300_000 // (fit.width * (2 * max(fit.training.trained) + 500)))
 
 
-def fit_in_cluster(
+def fit_trees_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray]]:
+    """For fits of one model and width, the features' importances and the log odds of the scored rows."""
+    settings = loaded[0].fit.model.classifier
+    problems = [
+        Problem(own.sample.features, own.sample.labels, own.fit.class_weights[own.sample.labels], own.scored)
+        for own in loaded
+    ]
+    results = boost(problems, settings.trees, settings.depth, settings.rate)
+    return [(Outcome((gains / (gains.sum() or 1.0)).tolist()), margins) for gains, margins in results]
+
+
+def fit_trees_in_cluster(
     data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
     """Fit on training sets of any size, several at a time; returns the importances and the scores."""

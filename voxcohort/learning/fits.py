@@ -45,6 +45,11 @@ class Fit:
         sizes = self.training.trained if self.minority is None else (max(self.training.trained),) * 2
         return np.array(weights_of_classes(self.model.classifier.weighting, *sizes))
 
+    @property
+    def width(self) -> int:
+        """The number of columns that the classifier gets."""
+        return len(self.projection.slots if self.projection.axes is None else self.projection.variances)
+
     def real_sample(self, block: CaseBlock) -> Sample:
         """The training cases within a block."""
         own = block.trained(self.set_id)
@@ -73,6 +78,15 @@ class Fit:
         )
 
 
+@dataclass(frozen=True)
+class LoadedFit:
+    """A fit with its whole training sample and the projected rows that it scores, in the memory of a task."""
+
+    fit: Fit
+    sample: Sample
+    scored: np.ndarray
+
+
 @dataclass(frozen=True)
 class Outcome:
     """A fitted model's coefficients, or each feature's share of the trees' gain; or why the fit failed."""

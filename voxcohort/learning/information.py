@@ -50,7 +50,7 @@ def mutual_information(values: DataFrame, by: Sequence[str], largest: int | None
     # then the difference of two running counts, and no pairs of cases are ever formed.
     reach = F.col("radius")
     marks = F.array(mark(1 - label, value + reach, 1), mark(label, value, 0), mark(1 - label, value - reach, -1))
-    with_radius = classes.scan(class_size=whole_group(F.sum, F.lit(1))).nearby(NEIGHBOURS, radius)
+    with_radius = classes.nearby(NEIGHBOURS, radius, class_size=whole_group(F.sum, F.lit(1)))
     lanes = with_radius.select(*by, "row_id", "class_size", F.inline(marks))
     counted = Ordered.of(lanes, [*by, "lane"], ["at", -F.col("sign"), "row_id"], largest and 2 * largest).scan(
         passed=running_sum((F.col("sign") == 0).cast("int"))

@@ -7,7 +7,7 @@ together, so the whole grid costs about as many passes as one regression does.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -17,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voxcohort.learning.descent import Descent
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome, Sample
 from voxcohort.learning.sets import CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_matrix
 from voxcohort.operators.metrics import evaluate
 
-# Descent ends once ten steps lower the objective by less than this share. Candidates only need to be ranked.
-_CANDIDATE_TOLERANCE, _FINAL_TOLERANCE = 1e-3, 1e-9
+# Descent ends once ten steps lower the objective by less than a share that suits the precision.
+# Candidates only need to be ranked, so they are fitted in single precision.
+_TOLERANCES = {np.float32: 1e-3, np.float64: 1e-9}
 _NO_FOLD = -1
-_CASES_AT_ONCE = 1024
+# Few enough to stay in the processor's cache.
+_MARGINS_AT_ONCE = 24_000
+# Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
+_CERTAIN = 50
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
             searches[number] = np.repeat(strengths, folds), np.tile(np.arange(folds), len(strengths))
     chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in fits.items()}
     if searches:
-        candidates = _descend(cases, fits, searches, curvatures, _CANDIDATE_TOLERANCE)
+        candidates = _descend(cases, fits, searches, curvatures, np.float32)
         for number, criteria in cases.validate(candidates).items():
             classifier = fits[number].model.classifier
             means = np.ma.masked_invalid(criteria.reshape(-1, classifier.inner_folds)).mean(axis=1).filled(0)
@@ -69,7 +73,7 @@ def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     finals = {number: (np.array([c]), np.array([_NO_FOLD])) for number, (c, _) in chosen.items()}
     return {
         number: Outcome(found.coefficients[0, :-1].tolist(), float(found.coefficients[0, -1]), *chosen[number])
-        for number, found in _descend(cases, fits, finals, curvatures, _FINAL_TOLERANCE).items()
+        for number, found in _descend(cases, fits, finals, curvatures, np.float64).items()
     }
 
 
@@ -78,7 +82,7 @@ def _descend(
     fits: Mapping[int, Fit],
     problems: Mapping[int, tuple[np.ndarray, np.ndarray]],
     curvatures: Mapping[int, np.ndarray],
-    tolerance: float,
+    precision: type,
 ) -> dict[int, Candidates]:
     """Solve each fit's ``problems``, given as their strengths and left-out folds, in shared passes."""
     descents = {}
@@ -86,8 +90,9 @@ def _descend(
         classifier, curvature = fits[number].model.classifier, curvatures[number]
         penalty = np.append(np.ones(len(curvature) - 1), 0) / strengths[:, None]
         l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        descents[number] = Descent(np.zeros_like(penalty), l1, l2, curvature, tolerance, classifier.max_steps)
-    while trials := {n: Candidates(own.trial, problems[n][1][own.open]) for n, own in descents.items() if own.open.size}:
+        descents[number] = Descent(np.zeros_like(penalty), l1, l2, curvature, _TOLERANCES[precision], classifier.max_steps)
+    while unfinished := {number: descent for number, descent in descents.items() if descent.open.size}:
+        trials = {n: Candidates(own.trial.astype(precision), problems[n][1][own.open]) for n, own in unfinished.items()}
         for number, total in cases.total(trials, _loss_and_gradient).items():
             sums = total.reshape(len(trials[number].left_out), -1)
             descents[number].advance(sums[:, 0], sums[:, 1:])
@@ -100,16 +105,21 @@ def _curvature(fit: Fit, sample: Sample, _request: None) -> np.ndarray:
 
 
 def _loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, the weighted log loss on the cases that it trains on, followed by its gradient."""
+    precision, inner_folds = candidates.coefficients.dtype, fit.model.classifier.inner_folds
     sums = np.zeros((len(candidates.left_out), sample.features.shape[1] + 2))
-    case_weights, folds = fit.class_weights[sample.labels], sample.places % fit.model.classifier.inner_folds
-    for start in range(0, len(folds), _CASES_AT_ONCE):
-        part = slice(start, start + _CASES_AT_ONCE)
-        weights, wrong_way = case_weights[part] * (folds[part] != candidates.left_out[:, None]), 1.0 - 2 * sample.labels[part]
-        errors = candidates.margins(sample.features[part]) * wrong_way
-        losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.abs(errors)))
-        residuals = weights * wrong_way * np.exp(errors - losses)
+    case_weights, signs = fit.class_weights.astype(precision)[sample.labels], (1 - 2 * sample.labels).astype(precision)
+    at_once = max(1, _MARGINS_AT_ONCE // len(sums))
+    for start in range(0, len(signs), at_once):
+        part = slice(start, start + at_once)
+        features, weights = sample.features[part].astype(precision, copy=False), case_weights[part]
+        if candidates.left_out[0] != _NO_FOLD:
+            weights = (weights * (sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]))[candidates.left_out]
+        errors = candidates.margins(features) * signs[part]
+        losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.minimum(np.abs(errors), _CERTAIN)))
+        residuals = weights * signs[part] * -np.expm1(-losses)
         sums[:, 0] += np.vecdot(weights, losses)
-        sums[:, 1:-1] += residuals @ sample.features[part]
+        sums[:, 1:-1] += residuals @ features
         sums[:, -1] += residuals.sum(axis=1)
     return sums
 
@@ -146,9 +156,9 @@ class CasesInTask:
 class CasesInCluster:
     """The stored cases and the synthetic ones. Every request is one Spark pass that serves all fits."""
 
-    data: TrainingSets
-    synthetic: DataFrame | None
+    tables: Sequence[DataFrame]
     fits: Mapping[int, Fit]
+    n_rows: int
 
     def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in requests}
@@ -156,7 +166,7 @@ class CasesInCluster:
         def summands(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             return ((n, summand(fits[n], sample, requests[n])) for n, sample in _samples(batch, fits))
 
-        return sum_by_key(*[(rows, summands) for rows in self._tables()])
+        return sum_by_key(*[(rows, summands) for rows in self.tables])
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in candidates}
@@ -170,16 +180,13 @@ class CasesInCluster:
                 yield pa.record_batch({**keys, "label": sample.labels[case], "score": score})
 
         schema = "fit bigint, candidate bigint, label tinyint, score double"
-        scores = reduce(DataFrame.union, [rows.mapInArrow(left_out_scores, schema) for rows in self._tables()])
-        areas = evaluate(scores, ["fit", "candidate"], largest=self.data.n_rows)
+        scores = reduce(DataFrame.union, [rows.mapInArrow(left_out_scores, schema) for rows in self.tables])
+        areas = evaluate(scores, ["fit", "candidate"], largest=self.n_rows)
         criteria = {number: np.full(len(own.left_out), np.nan) for number, own in candidates.items()}
         for row in areas.select("fit", "candidate", "roc_auc", "pr_auc").collect():
             criteria[row.fit][row.candidate] = row[fits[row.fit].model.classifier.criterion]
         return criteria
 
-    def _tables(self) -> list[DataFrame]:
-        return [self.data.cases] if self.synthetic is None else [self.data.cases, self.synthetic]
-
 
 def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[int, Sample]]:
     """Each fit's share of a batch of either stored or synthetic cases."""
@@ -193,17 +200,22 @@ def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[i
             yield number, fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy())
 
 
-def fit_in_task(fit: Fit, sample: Sample, scored: np.ndarray) -> tuple[Outcome, np.ndarray]:
-    """Fit on a sample in memory; returns the model and the log odds of the ``scored`` feature rows."""
-    outcome = fit_logistic(CasesInTask(fit, sample), {0: fit})[0]
-    return outcome, scored @ outcome.weights + outcome.intercept
+def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray]]:
+    """For each fit, the model and the log odds of the scored rows."""
+    outcomes = [fit_logistic(CasesInTask(own.fit, own.sample), {0: own.fit})[0] for own in loaded]
+    return [(found, own.scored @ found.weights + found.intercept) for found, own in zip(outcomes, loaded, strict=True)]
 
 
-def fit_in_cluster(
+def fit_logistic_in_cluster(
     data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
     """Fit on training sets of any size; returns the models and their scores."""
-    outcomes = fit_logistic(CasesInCluster(data, synthetic, fits), fits)
+    tables = [rows.persist() for rows in (data.cases, synthetic) if rows is not None]
+    try:
+        outcomes = fit_logistic(CasesInCluster(tables, fits, data.n_rows), fits)
+    finally:
+        for rows in tables:
+            rows.unpersist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(CaseBlock.of, batches):

@@ -15,9 +15,10 @@ from voxcohort.functions.vectors import constant
 from voxcohort.learning.information import mutual_information, mutual_information_of_columns, noise_keys, untie
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_lists, to_matrix
+from voxcohort.operators.columns import columns_per_task, map_columns
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.quantiles import QUARTILES, quantiles
-from voxcohort.runtime import CELLS_PER_TASK, lookup_table, task_count
+from voxcohort.runtime import CELLS_PER_TASK, lookup_table
 
 # A component with less than this share of the largest variance is numerical noise.
 _NEGLIGIBLE_VARIANCE = 1e-10
@@ -84,9 +85,8 @@ def feature_statistics(data: TrainingSets, set_ids: Sequence[int], with_informat
     As long as a few whole columns fit a task, the features are shared out between the tasks, and
     each serves all sets from one copy of its columns. Longer columns are ranked by Spark itself.
     """
-    affordable = CELLS_PER_TASK.of(data.cases) // max(data.n_rows, 1) - len(set_ids) // 8
-    if affordable >= 1:
-        return _statistics_by_columns(data, set_ids, with_information, affordable)
+    if per_task := columns_per_task(FeatureTable(data.cases, data.names), data.n_rows, len(set_ids)):
+        return _statistics_by_columns(data, set_ids, with_information, per_task)
     by = ["set_id", "slot"]
     values = FeatureTable(data.members(set_ids).where("trained"), data.names).long("set_id", "row_id", "label")
     scaling = robust_scaling(values, by, data.n_rows)
@@ -99,42 +99,29 @@ def feature_statistics(data: TrainingSets, set_ids: Sequence[int], with_informat
     return mutual_information(untied, by, data.n_rows).join(scaling, by).select(*by, "center", "spread", "mi")
 
 
-def _statistics_by_columns(data: TrainingSets, set_ids: Sequence[int], with_information: bool, affordable: int) -> DataFrame:
-    width = max(1, min(affordable, -(-len(data.names) // task_count(data.cases.sparkSession))))
-    shares = max(1, -(-len(data.names) // width))
+def _statistics_by_columns(data: TrainingSets, set_ids: Sequence[int], with_information: bool, per_task: int) -> DataFrame:
     n_rows = data.n_rows
 
-    def describe(columns: pa.Table) -> pa.Table:
-        features, labels = to_matrix(columns["features"]).T, to_matrix(columns["labels"])
-        slots = columns["share"][0].as_py() * width + np.arange(len(features), dtype=np.int32)
-        keys = np.array([columns["shift"], columns["stride"]])
-        parts = []
-        for set_id, own_labels in zip(set_ids, labels.T, strict=True):
-            trained = own_labels != ABSENT
-            values = features.compress(trained, axis=1)
+    def describe(slots: np.ndarray, columns: np.ndarray, rows: pa.Table) -> pa.Table:
+        keys, parts = np.array([rows["shift"], rows["stride"]]), []
+        for set_id, labels in zip(set_ids, to_matrix(rows["labels"]).T, strict=True):
+            trained = labels != ABSENT
+            values = columns.compress(trained, axis=1)
             least, q1, center, q3, greatest = np.quantile(np.sort(values), [0, *QUARTILES.values(), 1], axis=1)
             information = np.zeros(len(slots))
             if with_information:
                 centred, extent = values - center[:, None], np.where(q3 > q1, q3 - q1, greatest - least)
                 untied = untie(centred, np.abs(centred) + extent[:, None], *keys[:, trained], slots[:, None], n_rows)
-                information = mutual_information_of_columns(untied, own_labels[trained])
-            found = {"center": center, "spread": np.where(q3 > q1, q3 - q1, 1.0), "mi": information}
-            parts.append(pa.table({"set_id": np.full_like(slots, set_id), "slot": slots, **found}).filter(least < greatest))
+                information = mutual_information_of_columns(untied, labels[trained])
+            found = {"slot": slots, "center": center, "spread": np.where(q3 > q1, q3 - q1, 1.0), "mi": information}
+            parts.append(pa.table({"set_id": np.full_like(slots, set_id), **found}).filter(least < greatest))
         return pa.concat_tables(parts).combine_chunks()
 
-    training_labels = F.transform(
-        constant(list(set_ids), "array<int>"),
-        lambda i: F.when(F.col("places")[i] != ABSENT, F.col("labels")[i]).otherwise(F.lit(ABSENT).cast("tinyint")),
-    )
-    return (
-        data.cases.where(F.lit(bool(set_ids)))
-        .select("features", training_labels.alias("labels"), *noise_keys(data.seed))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        .withColumn("features", F.slice("features", F.col("share") * width + 1, width))
-        .repartitionById(shares, "share")
-        .groupBy("share")
-        .applyInArrow(describe, "set_id int, slot int, center double, spread double, mi double")
-    )
+    in_training = ", ".join(f"if(places[{i}] = {ABSENT}, {ABSENT}Y, labels[{i}])" for i in set_ids)
+    labels = F.expr(f"CAST(array({in_training}) AS array<tinyint>) AS labels")
+    cases = data.cases.where(F.lit(bool(set_ids))).select("features", labels, *noise_keys(data.seed))
+    schema = "set_id int, slot int, center double, spread double, mi double"
+    return map_columns(FeatureTable(cases, data.names), per_task, describe, schema)
 
 
 def fit_profiles(data: TrainingSets, set_ids: Sequence[int], with_information: bool = False) -> dict[int, Profile]:

@@ -140,7 +140,7 @@ def _with_roles(split: DataFrame, design: Design) -> DataFrame:
     held_out = holdout_sizes(design.test_share)
     minority = F.least(F.col("n0") - held_out[0], F.col("n1") - held_out[1])
     ranked = split.withColumn("rank", F.col("place") - F.col("class_test_rows")).withColumn(
-        "kept", rank < minority if design.undersample else F.lit(True)
+        "kept", (rank < minority) | (minority == 0) if design.undersample else F.lit(True)
     )
     roles = {HOLDOUT: _role(kept, label, F.greatest(rank, F.lit(ABSENT))), ALL_CASES: _role(kept, label, F.col("place"))}
     for fold in range(design.folds):

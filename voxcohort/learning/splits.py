@@ -16,6 +16,7 @@ from voxcohort.functions.numeric import quotient, uniform_draw
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.labels import label_prevalence, label_rows
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
+from voxcohort.operators.skew import colocate
 from voxcohort.runtime import largest_group
 from voxcohort.study import SEED
 
@@ -33,7 +34,7 @@ def labelled_cases(table: FeatureTable, targets: Sequence[str]) -> DataFrame:
 def shuffle_classes(cases: DataFrame, seed: int = SEED, largest: int | None = None) -> DataFrame:
     """Add each case's random ``place`` in its class, from 0, its ``class_rows`` and its target's ``n0`` and ``n1``."""
     largest = largest_group(cases, ["target"]) if largest is None else largest
-    drawn = cases.withColumn("_draw", uniform_draw(seed, "target", "row_id"))
+    drawn = colocate(cases, ["target"], largest).withColumn("_draw", uniform_draw(seed, "target", "row_id"))
     ranked = Ordered.of(drawn, ["target"], ["_draw", "row_id"], largest, F.col("_draw") * largest).scan(
         _cases=row_number(), _positives=running_sum("label"), n0=whole_group(F.sum, 1 - F.col("label")), n1=whole_group(F.sum, "label")
     )

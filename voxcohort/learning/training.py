@@ -7,8 +7,9 @@ one task, and by rows beyond that.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,17 +20,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning import boosting, logistic
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
+from voxcohort.learning.boosting import fit_trees_in_cluster, fit_trees_in_task, trees_at_once
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome
+from voxcohort.learning.logistic import fit_logistic_in_cluster, fit_logistic_in_task
 from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer
-from voxcohort.learning.preprocessing import Projection, fit_components, fit_profiles
+from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_components, fit_profiles
 from voxcohort.learning.sets import CaseBlock, TrainingSets
 from voxcohort.learning.smote import Minority, Oversampler, blend
 from voxcohort.matrices import group_rows
 from voxcohort.operators.ranking import INTERCEPT
 from voxcohort.runtime import CELLS_PER_TASK, literal_table, materialize, task_count
 
-_FITTERS = {Logistic: logistic, BoostedTrees: boosting}
 _OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
 _TERM_SCHEMA = (
     "target string, model string, term string, coefficient double, center double, spread double, "
@@ -78,7 +79,7 @@ class Trainer:
         fits, errors, minorities = [], {}, {}
         for set_id, model in requests:
             training = self.data.sets[set_id]
-            if set_id not in self._profiles:
+            if set_id not in self._profiles and isinstance(model.classifier, BoostedTrees):
                 errors[training.target, model.name] = "no feature varies in the training cases"
                 continue
             projection, group = self._projection(set_id, model.reducer), None
@@ -99,6 +100,8 @@ class Trainer:
         return Trained(self.data, [result for result in results if not result[1].error], errors, scores)
 
     def _projection(self, set_id: int, reducer: Reducer) -> Projection:
+        if set_id not in self._profiles:
+            return NO_FEATURES
         if reducer.kind == "components":
             return self._components[reducer][set_id]
         profile = self._profiles[set_id]
@@ -108,9 +111,9 @@ class Trainer:
 def _fit_by_rows(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
     synthetic = materialize(oversampler.synthetic_cases()) if oversampler.minorities else None
     outcomes, scores = {}, []
-    for kind, fitter in _FITTERS.items():
+    for kind, fitter in ((Logistic, fit_logistic_in_cluster), (BoostedTrees, fit_trees_in_cluster)):
         if own := {number: fit for number, fit in enumerate(fits) if isinstance(fit.model.classifier, kind)}:
-            own_outcomes, own_scores = fitter.fit_in_cluster(oversampler.data, synthetic, own)
+            own_outcomes, own_scores = fitter(oversampler.data, synthetic, own)
             outcomes |= own_outcomes
             scores.append(own_scores)
     return outcomes, reduce(DataFrame.unionByName, scores)
@@ -120,26 +123,20 @@ def _fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[i
     """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
     tasks = min(len(fits), task_count(oversampler.data.cases.sparkSession))
     # Dealing in order of model gives every task an equal mix of cheap and costly fits.
-    by_model = sorted(range(len(fits)), key=lambda number: fits[number].model.name)
+    by_model = sorted(range(len(fits)), key=lambda number: (fits[number].model.name, fits[number].width))
     hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
-    fitters = [_FITTERS[type(fit.model.classifier)].fit_in_task for fit in fits]
     schema = StructType.fromDDL(f"number int, outcome struct<{_OUTCOME_SCHEMA}>, scores array<struct<{SCORE_SCHEMA}>>")
     arrow_schema = to_arrow_schema(schema)
 
     def fit_hand(key: tuple[pa.Scalar], inputs: pa.Table) -> pa.Table:
+        hand, results = hands[key[0].as_py()], []
         block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
         all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
         recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
-        results = []
-        for number, fit in hands[key[0].as_py()].items():
-            try:
-                scored = fit.projection(block.features[fit.scored(block)])
-                outcome, margins = fitters[number](fit, _whole_sample(fit, block, recipes), scored)
-                rows = fit.score_rows(number, block, margins).to_struct_array()
-                scores = pa.ListArray.from_arrays([0, len(rows)], rows)
-            except (ArithmeticError, ValueError) as error:
-                outcome, scores = Outcome(error=f"the fit failed: {error}"), [[]]
-            results.append(pa.table([[number], [asdict(outcome)], scores], schema=arrow_schema))
+        for number, outcome, margins in _fit_in_batches(hand, lambda fit: _load(fit, block, recipes)):
+            rows = None if outcome.error else hand[number].score_rows(number, block, margins).to_struct_array()
+            scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows)
+            results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
         return pa.concat_tables(results)
 
     inputs = _task_inputs(oversampler, hands).repartitionById(tasks, "task")
@@ -148,6 +145,27 @@ def _fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[i
     return outcomes, fitted.select(F.inline("scores"))
 
 
+def _fit_in_batches(
+    hand: Mapping[int, Fit], load: Callable[[Fit], LoadedFit]
+) -> Iterator[tuple[int, Outcome, np.ndarray | None]]:
+    """Each fit's number, outcome and scored log odds. A batch that fails is repeated fit by fit."""
+
+    def attempt(fitter: Callable, numbers: Sequence[int]) -> list[tuple[int, Outcome, np.ndarray | None]]:
+        try:
+            results = fitter([load(hand[number]) for number in numbers])
+            return [(number, *result) for number, result in zip(numbers, results, strict=True)]
+        except (ArithmeticError, ValueError) as error:
+            if len(numbers) == 1:
+                return [(numbers[0], Outcome(error=f"the fit failed: {error}"), None)]
+            return [result for number in numbers for result in attempt(fitter, [number])]
+
+    for (model, _), alike in itertools.groupby(hand, lambda number: (hand[number].model, hand[number].width)):
+        numbers, trees = list(alike), isinstance(model.classifier, BoostedTrees)
+        fitter, size = (fit_trees_in_task, trees_at_once(hand[numbers[0]])) if trees else (fit_logistic_in_task, 1)
+        for start in range(0, len(numbers), size):
+            yield from attempt(fitter, numbers[start : start + size])
+
+
 def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
     """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
     copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
@@ -159,7 +177,7 @@ def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -
     return copies.unionByName(recipes, allowMissingColumns=True)
 
 
-def _whole_sample(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Sample:
+def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> LoadedFit:
     sample = fit.real_sample(block)
     if fit.minority is not None:
         own = recipes[fit.minority]
@@ -168,4 +186,4 @@ def _whole_sample(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -
         sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
     if not np.isfinite(np.vdot(sample.features, sample.features)):
         raise OverflowError("the scaled features are too large")
-    return sample
+    return LoadedFit(fit, sample, fit.projection(block.features[fit.scored(block)]))

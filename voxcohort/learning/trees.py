@@ -1,111 +1,120 @@
-"""Second-order boosting of histogram trees under log loss, for a training set that fits one task.
+"""Second-order boosting of histogram trees under log loss, for training sets that fit one task.
 
 A search fits hundreds of models of 300 trees each. MLlib runs a Spark job for every level of every
 tree, which only pays off when a training set needs more than one task; see ``boosting``.
+
+Several models on equally many features grow side by side. Their rows are stacked, model m starts
+at node m, and the children of node n are nodes 2n and 2n + 1 of the next level.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 BINS = 32
 # The L2 penalty on a leaf's value, and the least total curvature that a leaf may have.
 _LEAF_PENALTY, _MIN_CURVATURE = 1.0, 1.0
+# The last bin of the first feature is a cut that sends every row left.
+_NO_CUT = BINS - 1
+# Few enough to stay in the processor's cache.
+_CODES_AT_ONCE = 32_768
 # Multiplying interleaved gradient and curvature bins by these gives the running sums of each.
 _RUNNING_SUMS = np.stack([np.kron(np.tri(BINS).T, unit[:, None]) for unit in np.eye(2)]).astype(np.float32)
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Complete binary trees in heap order. A row goes right where its code exceeds the node's cut."""
-
-    edges: np.ndarray
-    cuts: np.ndarray
-    leaves: np.ndarray
-    prior: float
-    gains: np.ndarray
-
-    def margins(self, features: np.ndarray) -> np.ndarray:
-        """The log odds of class 1."""
-        codes = _encode(features, self.edges)
-        margins, row_starts = np.full(len(codes), self.prior), np.arange(0, codes.size, codes.shape[1])
-        for cuts, leaves in zip(self.cuts, self.leaves, strict=True):
-            node = np.ones(len(codes), np.intp)
-            for _ in range(len(cuts).bit_length() - 1):
-                node = _descend(codes, row_starts, cuts, node)
-            margins += leaves[node - len(cuts)]
-        return margins
-
-
-def boost(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, trees: int, depth: int, rate: float) -> Forest:
-    """Fit ``trees`` trees of at most ``depth`` levels, each to the errors of those before it."""
-    edges = np.quantile(features, np.arange(1, BINS) / BINS, axis=0).T
-    codes = _encode(features, edges)
-    prior = float(np.log(weights @ labels / (weights @ (1 - labels))))
-    margins, gains = np.full(len(labels), prior), np.zeros(features.shape[1])
-    # The last bin of the first feature is a cut that sends every row left.
-    cuts, leaves = np.full((trees, 1 << depth), BINS - 1), np.zeros((trees, 1 << depth))
-    for tree in range(trees):
+class Problem:
+    """The weighted training cases of one model, and the feature rows that it is to score."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    scored: np.ndarray
+
+
+class _Rows:
+    """Stacked rows, with each value as one code for both its feature and its bin."""
+
+    def __init__(self, matrices: Sequence[np.ndarray], edges: Sequence[np.ndarray]):
+        pairs = zip(edges, matrices, strict=True)
+        bins = [np.column_stack(list(map(np.searchsorted, own, matrix.T))) for own, matrix in pairs]
+        width = len(edges[0])
+        self.codes = (np.vstack(bins) + BINS * np.arange(width)).astype(np.min_scalar_type(BINS * width))
+        self.model = np.repeat(np.arange(len(matrices)), list(map(len, matrices)))
+        self._starts = np.arange(0, self.codes.size, self.codes.shape[1])
+
+    def descend(self, node: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Each row's node on the next level: it goes right where its code exceeds its node's cut."""
+        return 2 * node + (self.codes.take(self._starts + (cuts // BINS).take(node)) > cuts.take(node))
+
+
+def boost(problems: Sequence[Problem], trees: int, depth: int, rate: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per problem, each feature's total gain and the log odds of the scored rows."""
+    edges = [np.quantile(own.features, np.arange(1, BINS) / BINS, axis=0).T for own in problems]
+    training, scored = _Rows([own.features for own in problems], edges), _Rows([own.scored for own in problems], edges)
+    labels, weights = np.hstack([(own.labels, own.weights) for own in problems])
+    priors = np.log(np.bincount(training.model, weights * labels) / np.bincount(training.model, weights * (1 - labels)))
+    margins, scores = priors[training.model], priors[scored.model]
+    gains = np.zeros((len(problems), len(edges[0])))
+    for _ in range(trees):
         chances = (1 + np.tanh(margins / 2)) / 2
         gradients, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
-        leaf = _grow(codes, (gradients + 1j * curvatures).astype(np.complex64), cuts[tree], gains)
-        totals = [np.bincount(leaf, values, 1 << depth) for values in (gradients, curvatures)]
-        leaves[tree] = -rate * totals[0] / (totals[1] + _LEAF_PENALTY)
-        margins += leaves[tree].take(leaf)
-    return Forest(edges, cuts, leaves, prior, gains)
-
-
-def _encode(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each value as one code for both its feature and its bin."""
-    bins = [np.searchsorted(own_edges, values) for own_edges, values in zip(edges, features.T, strict=True)]
-    return np.column_stack(bins) + BINS * np.arange(len(bins))
-
-
-def _descend(codes: np.ndarray, row_starts: np.ndarray, cuts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return 2 * node + (codes.take(row_starts + (cuts // BINS).take(node)) > cuts.take(node))
-
-
-def _left_sums(codes: np.ndarray, slopes: np.ndarray, nodes: int) -> np.ndarray:
-    """For every node and cut, the gradient and the curvature of the rows that would go left."""
-    bins = np.zeros(nodes * codes.shape[1] * BINS, np.complex64)
-    np.add.at(bins, codes.ravel(), slopes.repeat(codes.shape[1]))
-    return (bins.view(np.float32).reshape(-1, 2 * BINS) @ _RUNNING_SUMS).reshape(2, nodes, -1)
-
-
-def _grow(codes: np.ndarray, slopes: np.ndarray, cuts: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """Fill in one tree's ``cuts`` level by level, add to the features' ``gains``, and return each row's leaf.
-
-    ``slopes`` holds each row's gradient and curvature as one complex number, so one pass adds up both.
+        levels, leaf = _grow(training, (gradients + 1j * curvatures).astype(np.complex64), depth, gains)
+        totals = [np.bincount(leaf, values, len(problems) << len(levels)) for values in (gradients, curvatures)]
+        steps = -rate * totals[0] / (totals[1] + _LEAF_PENALTY)
+        margins += steps.take(leaf)
+        scores += steps.take(reduce(scored.descend, levels, scored.model))
+    return [(own, scores[scored.model == model]) for model, own in enumerate(gains)]
+
+
+def _left_sums(codes: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes and every cut, the gradient and the curvature of the rows that would go left."""
+    width = codes.shape[1] * BINS
+    bins = np.zeros(count * width, np.complex64)
+    at_once = max(1, _CODES_AT_ONCE // codes.shape[1])
+    for start in range(0, len(codes), at_once):
+        part = slice(start, start + at_once)
+        places = (width * nodes[part]).repeat(codes.shape[1])
+        places += codes[part].ravel()
+        np.add.at(bins, places, slopes[part].repeat(codes.shape[1]))
+    return (bins.view(np.float32).reshape(-1, 2 * BINS) @ _RUNNING_SUMS).reshape(2, count, width)
+
+
+def _grow(rows: _Rows, slopes: np.ndarray, depth: int, gains: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Grow one tree per model and add to its features' ``gains``. Returns each level's cuts and each row's leaf.
+
+    ``slopes`` holds a row's gradient and curvature as one complex number, so that one pass adds up both.
     """
-    node, row_starts = np.ones(len(codes), np.intp), np.arange(0, codes.size, codes.shape[1])
-    growing, left = node[:1], _left_sums(codes, slopes, 1)
-    for levels_below in reversed(range(len(cuts).bit_length() - 1)):
-        whole = left[:, :, BINS - 1]
+    node, growing, levels = rows.model, np.arange(len(gains)), []
+    left = _left_sums(rows.codes, slopes, node, len(gains))
+    for level in range(depth):
+        whole = left[:, :, _NO_CUT]
         right = whole[:, :, None] - left
         merit = left[0] ** 2 / (left[1] + _LEAF_PENALTY) + right[0] ** 2 / (right[1] + _LEAF_PENALTY)
         merit *= np.minimum(left[1], right[1]) >= _MIN_CURVATURE
         best = merit.argmax(axis=1)
         gain = merit[np.arange(len(best)), best] - whole[0] ** 2 / (whole[1] + _LEAF_PENALTY)
         split = (gain > 1e-6).nonzero()[0]
-        best = best[split]
-        cuts[growing[split]] = best
-        np.add.at(gains, best // BINS, gain[split].astype(np.float64))
-        node = _descend(codes, row_starts, cuts, node)
+        parents, best = growing[split], best[split]
+        levels.append(np.full(len(gains) << level, _NO_CUT))
+        levels[-1][parents] = best
+        np.add.at(gains, (parents >> level, best // BINS), gain[split].astype(float))
+        node = rows.descend(node, levels[-1])
         sides = left[1, split, best], right[1, split, best]
         can_split = np.concatenate([np.minimum(*sides), np.maximum(*sides)]) >= 2 * _MIN_CURVATURE
-        if not levels_below or not can_split.any():
+        if level == depth - 1 or not can_split.any():
             break
         # Only the lighter child is counted; its sibling is the parent minus that.
-        lighter = 2 * growing[split] + (sides[1] < sides[0])
-        offsets = np.full(len(cuts), -1)
-        offsets[lighter] = np.arange(0, len(split) * left.shape[2], left.shape[2])
-        offsets = offsets.take(node)
-        rows = (offsets >= 0).nonzero()[0]
-        shifted = codes.take(rows, axis=0)
-        shifted += offsets.take(rows)[:, None]
-        counted = _left_sums(shifted, slopes.take(rows), len(split))
+        lighter = 2 * parents + (sides[1] < sides[0])
+        places = np.full(2 * len(levels[-1]), -1)
+        places[lighter] = np.arange(len(split))
+        places = places.take(node)
+        own = (places >= 0).nonzero()[0]
+        counted = _left_sums(rows.codes.take(own, axis=0), slopes.take(own), places.take(own), len(split))
         growing = np.concatenate([lighter, lighter ^ 1])[can_split]
         left = np.concatenate([counted, left.take(split, axis=1) - counted], axis=1).compress(can_split, axis=1)
-    return (node << levels_below) - len(cuts)
+    return levels, node

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from voxcohort.functions.numeric import quotient
-from voxcohort.functions.vectors import norm, unit_vector
+from voxcohort.functions.vectors import unit_vector
 from voxcohort.matrices import to_lists, to_matrix
 from voxcohort.operators.ordered import Ordered, row_number, running_sum
-from voxcohort.operators.voices import DIMENSIONS, usable_segments
+from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, along_segments, has_vector
 from voxcohort.runtime import SEGMENTS_PER_TASK, largest_group, materialize, task_count
 
+_POINTS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Linkage:
@@ -33,16 +37,19 @@ def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int =
     ``SEGMENTS_PER_TASK``, which is about three days of speech. A longer one is clustered in
     stretches of that size, whose weighted centroids are then clustered in turn.
     """
-    largest = largest_group(segments, ["rec_id"])
-    numbered = usable_segments(segments, dimensions, largest).scan(segment_no=row_number()).rows
-    points = numbered.where(norm("embedding") > 0).select(
-        "rec_id", "segment_no", "start_s", "end_s", F.lit(1.0).alias("size"), unit_vector("embedding").alias("centroid")
-    )
-    clustered = Ordered.of(_cluster(points, linkage, largest), ["rec_id"], ["cluster", "segment_no"], largest)
-    appears = (F.col("segment_no") == F.col("cluster")).cast("int")
-    return clustered.scan(speakers=running_sum(appears)).rows.select(
-        "rec_id", "segment_no", "start_s", "end_s", (F.col("speakers") - 1).cast("int").alias("speaker")
-    )
+
+    def speakers(usable: Ordered) -> DataFrame:
+        points = (
+            usable.scan(segment_no=row_number())
+            .rows.where("array_min(embedding) < 0 OR array_max(embedding) > 0")
+            .select(*SEGMENT_KEY, "segment_no", F.lit(1.0).alias("size"), unit_vector("embedding").alias("centroid"))
+        )
+        clustered = _cluster(points, linkage, usable.largest).drop("size", "centroid")
+        appears = F.expr("int(segment_no = cluster)")
+        counted = Ordered.of(clustered, ["rec_id"], ["cluster", "segment_no"], usable.largest).scan(n=running_sum(appears))
+        return counted.rows.selectExpr("rec_id", "segment_no", "start_s", "end_s", "int(n - 1) AS speaker")
+
+    return along_segments(segments, has_vector(dimensions), speakers)
 
 
 def _cluster(points: DataFrame, linkage: Linkage, largest: int) -> DataFrame:
@@ -82,34 +89,49 @@ def _cluster_stretches(points: DataFrame, linkage: Linkage, final: bool) -> Data
 
 
 def _agglomerate(centroids: np.ndarray, sizes: np.ndarray, max_distance: float) -> np.ndarray:
-    """Merge the nearest two clusters, in place, until none are near. Returns each point's earliest clustermate.
-
-    Every cluster remembers only its nearest later cluster, so memory stays linear. After a merge the
-    remembered distance may be just a lower bound, which is refreshed when it comes up as the least.
+    """Merge the nearest two clusters, in place, until none are near. Returns each point's earliest clustermate."""
+    head = np.arange(len(sizes))
+    while True:
+        # Starting afresh after a share of the merges keeps the merged-away points from slowing every search.
+        alive = np.unique(head)
+        own_centroids, own_sizes, planned = centroids[alive], sizes[alive], max(len(alive) // 4, _POINTS_AT_ONCE)
+        merges = list(itertools.islice(_merges(own_centroids, own_sizes, max_distance), planned))
+        centroids[alive], sizes[alive], successor = own_centroids, own_sizes, np.arange(len(head))
+        for first, second in reversed(merges):
+            successor[alive[second]] = successor[alive[first]]
+        head = successor[head]
+        if len(merges) < planned:
+            return head
+
+
+def _merges(centroids: np.ndarray, sizes: np.ndarray, max_distance: float) -> Iterator[tuple[int, int]]:
+    """Merge the nearest pair into its earlier member, again and again, and yield each pair.
+
+    A cluster remembers only its nearest among the clusters older than itself, so memory stays linear.
+    Once that partner has changed, the remembered distance is a lower bound, refreshed when it is the least.
     """
     count = len(sizes)
-    head, squares = np.arange(count), np.einsum("ij,ij->i", centroids, centroids)
-    partner, gap = np.full(count, -1), np.zeros(count)
-    gap[-1] = np.inf
-
-    def squared_distances(point: int, others: slice) -> np.ndarray:
-        return np.maximum(squares[others] - 2 * (centroids[others] @ centroids[point]) + squares[point], 0)
-
-    while gap[first := gap.argmin()] <= max_distance**2:
-        second = partner[first]
-        if second >= 0:
-            joint = sizes[first] + sizes[second]
-            centroids[first] = (sizes[first] * centroids[first] + sizes[second] * centroids[second]) / joint
-            sizes[first], squares[first] = joint, centroids[first] @ centroids[first]
-            head[head == second], squares[second], gap[second] = first, np.inf, np.inf
-            partner[(partner == first) | (partner == second)] = -1
-            to_earlier = squared_distances(first, slice(first))
-            closer = np.flatnonzero(to_earlier <= gap[:first])
-            gap[closer], partner[closer] = to_earlier[closer], -1
-        to_later = squared_distances(first, slice(first + 1, None))
-        partner[first] = first + 1 + to_later.argmin()
-        gap[first] = to_later.min()
-    return head
+    squares, born = np.vecdot(centroids, centroids), -np.arange(count)
+    partner, gap = np.zeros(count, np.intp), np.zeros(count)
+
+    def refresh(points: slice) -> None:
+        remoteness = np.where(born < born[points, None], squares - 2 * centroids[points] @ centroids.T, np.inf)
+        partner[points], gap[points] = remoteness.argmin(axis=1), remoteness.min(axis=1) + squares[points]
+
+    for start in range(0, count, _POINTS_AT_ONCE):
+        refresh(slice(start, start + _POINTS_AT_ONCE))
+    while (least := gap.min()) <= max_distance**2:
+        tied = (gap == least).nonzero()[0]
+        point = tied[(np.minimum(tied, partner[tied]) * count + np.maximum(tied, partner[tied])).argmin()]
+        if partner[point] >= 0:
+            point, second = sorted((point, partner[point]))
+            sizes[point] += sizes[second]
+            centroids[point] += (centroids[second] - centroids[point]) * (sizes[second] / sizes[point])
+            squares[point], born[point] = centroids[point] @ centroids[point], born.max() + 1
+            squares[second] = gap[second] = np.inf
+            partner[(partner == point) | (partner == second)] = -1
+            yield point, second
+        refresh(slice(point, point + 1))
 
 
 def _absorb_small(head: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, min_size: int) -> np.ndarray:

@@ -6,7 +6,7 @@ thousand features. So tables are wide only where they are read and written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,11 @@ class FeatureTable:
 
     @classmethod
     def from_wide(cls, wide: DataFrame, names: Sequence[str]) -> FeatureTable:
-        """Pack the columns ``names``; values that aren't finite numbers become null."""
+        """Pack the numeric columns ``names``; values that aren't finite become null."""
         packed = set(names)
         others = [quoted(name) for name in wide.columns if name not in packed]
-        values = ", ".join(f"try_cast({quoted(name)} AS double)" for name in names)
-        rows = wide.selectExpr(*others, f"CAST(array({values}) AS array<double>) AS features")
-        return cls(rows.withColumn("features", F.transform("features", finite)), list(names))
+        features = F.transform(_double_array(map(quoted, names)), finite)
+        return cls(wide.withColumn("features", features).selectExpr(*others, "features"), list(names))
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> FeatureTable:
         """Apply a DataFrame operator that leaves the ``features`` column as it is."""
@@ -48,8 +47,7 @@ class FeatureTable:
     def values(self, names: Sequence[str]) -> Column:
         """Some of the features as an array, in the order of ``names``."""
         slot_of = {name: slot for slot, name in enumerate(self.names)}
-        slots = constant([slot_of[name] for name in names], "array<int>")
-        return F.transform(slots, lambda slot: F.col("features")[slot])
+        return _double_array(f"features[{slot_of[name]}]" for name in names)
 
     def select(self, names: Sequence[str]) -> FeatureTable:
         """Keep only the features ``names``, in that order."""
@@ -57,17 +55,15 @@ class FeatureTable:
 
     def long(self, *keep: str) -> DataFrame:
         """One row per row and feature: the columns ``keep``, the feature's ``slot`` and its ``value``."""
-        return self.rows.select(*keep, F.posexplode("features").alias("slot", "value"))
+        # A plain explode makes Spark add a filter for empty arrays, which builds each array a second time.
+        explode = F.posexplode_outer if self.names else F.posexplode
+        return self.rows.select(*keep, explode("features").alias("slot", "value"))
 
     def named(self, by_slot: DataFrame, column: str = "feature") -> DataFrame:
         """Replace the ``slot`` of a result by a ``column`` with the feature's name."""
         name = constant(list(self.names), "array<string>")[F.col("slot")]
         return by_slot.withColumn("slot", name).withColumnRenamed("slot", column)
 
-    def measures(self, *keep: str) -> DataFrame:
-        """As ``long``, with each feature's name as ``measure``."""
-        return self.named(self.long(*keep), "measure")
-
     def wide(self, prefix: str = "") -> DataFrame:
         """The other columns, then one column per feature."""
         others = [name for name in self.rows.columns if name != "features"]
@@ -76,6 +72,11 @@ class FeatureTable:
         return self.rows.selectExpr(*map(quoted, others), *unpacked)
 
 
+def _double_array(values: Iterable[str]) -> Column:
+    """As SQL text, a long array takes one call into the JVM and not several for each element."""
+    return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+
+
 def count_present(features: str = "features") -> Column:
     """How many of a row's features have a value."""
     return F.size(F.array_compact(features))

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.functions.names import quoted
 from voxcohort.functions.numeric import finite
+from voxcohort.functions.vectors import constant
 from voxcohort.operators.features import melt
 from voxcohort.operators.quantiles import column_quantiles
 from voxcohort.study import BASELINE, CUTOFFS, FOLLOWUP, SCALES
@@ -16,24 +18,23 @@ from voxcohort.study import BASELINE, CUTOFFS, FOLLOWUP, SCALES
 def combine_flags(rows: DataFrame, flags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one label per entry: 1 if any of its flag columns equals 1, else 0, even if all are missing."""
     return rows.withColumns(
-        {
-            label: F.array_max(F.array(*[F.col(flag).eqNullSafe(1).cast("int") for flag in columns]))
-            for label, columns in flags.items()
-        }
+        {label: F.expr(f"if(1 IN ({', '.join(map(quoted, columns))}), 1, 0)") for label, columns in flags.items()}
     )
 
 
 def merge_borderline(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Recode three-level flags in place: normal is 0, borderline and clinical are 1, other codes null."""
-    return rows.withColumns({flag: F.when(F.col(flag) == 0, 0).when(F.col(flag).isin(1, 2), 1) for flag in flags})
+    return rows.withColumns(
+        {flag: F.expr(f"CASE {quoted(flag)} WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 1 END") for flag in flags}
+    )
 
 
 def median_split(rows: DataFrame, scores: Sequence[str], keep_nulls: bool = False) -> DataFrame:
     """Add ``<score>_binary``: 1 strictly above the median, else 0. A missing score gives 0 unless kept null."""
     labels = {}
     for score, (median,) in column_quantiles(rows, scores, [0.5]).items():
-        above = (finite(score) > F.lit(median)).cast("int")
-        labels[f"{score}_binary"] = above if keep_nulls else F.coalesce(above, F.lit(0))
+        value, missing = quoted(score), "NULL" if keep_nulls else "0"
+        labels[f"{score}_binary"] = F.expr(f"if(abs({value}) < double('inf'), int({value} > {median or 0}d), {missing})")
     return rows.withColumns(labels)
 
 
@@ -76,18 +77,14 @@ def label_rows(rows: DataFrame, targets: Sequence[str], keep: Sequence[str] = ()
 
 def label_prevalence(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per target, even for an empty table, with its class counts and the share of positives."""
-    counts = [
-        F.struct(
-            F.lit(target).alias("target"),
-            F.count_if(F.col(target) == 1).alias("positives"),
-            F.count_if(F.col(target) == 0).alias("negatives"),
-            F.count_if(F.col(target).isNull()).alias("missing"),
-        )
-        for target in targets
-    ]
+    counts = ", ".join(
+        f"struct(count_if({label} = 1) positives, count_if({label} = 0) negatives, count_if({label} IS NULL) missing)"
+        for label in map(quoted, targets)
+    )
     return (
-        rows.agg(F.array(*counts).alias("counts"))
-        .select(F.inline("counts"))
+        rows.agg(F.expr(f"array({counts}) AS counts"))
+        .select(F.posexplode("counts").alias("slot", "counts"))
+        .select(constant(list(targets), "array<string>")[F.col("slot")].alias("target"), "counts.*")
         .withColumn("non_null", F.col("positives") + F.col("negatives"))
         .withColumn("share", F.try_divide("positives", "non_null"))
     )

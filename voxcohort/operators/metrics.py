@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from voxcohort.functions.numeric import is_finite, ratio_or_zero
 from voxcohort.functions.vectors import count_below
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
-from voxcohort.runtime import largest_group, lookup_table
+from voxcohort.operators.skew import colocate, hot_groups_apart
+from voxcohort.runtime import lookup_table
 
 COUNTS = ("tp", "tn", "fp", "fn")
 POINT_METRICS = ("accuracy", "precision", "recall", "f1", "balanced_accuracy")
@@ -108,9 +109,10 @@ def score_steps(scores: DataFrame, by: Sequence[str], largest: int | None = None
     ``positives`` and ``negatives`` count the rows at that score, ``tp`` and ``fp`` those at or above
     it, and ``n_positives`` and ``n_negatives`` those of the whole group.
     """
-    largest = largest_group(scores, by) if largest is None else largest
+    if largest is None:
+        return hot_groups_apart(scores, by, lambda part, size: score_steps(part, by, size))
     counts = (
-        usable_scores(scores)
+        colocate(usable_scores(scores), by, largest)
         .groupBy(*by, "score")
         .agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import ColumnOrName, as_column, quotient
-from voxcohort.runtime import ROWS_PER_TASK, largest_group, materialize
+from voxcohort.runtime import ROWS_PER_TASK, largest_group, materialize, task_count
 
 TILE = "_tile"
 
@@ -59,9 +59,13 @@ def _neighbour(shift: Callable, edge: Callable, value: ColumnOrName) -> Scan:
     )
 
 
+def _add_carried(own: Column, carried: Column) -> Column:
+    return own + F.coalesce(carried, F.lit(0))
+
+
 def running_sum(value: ColumnOrName) -> Scan:
     """The sum of a non-null column over this row and all earlier ones."""
-    return _prefix(F.sum, value, _THROUGH, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+    return _prefix(F.sum, value, _THROUGH, _add_carried)
 
 
 def row_number() -> Scan:
@@ -69,6 +73,16 @@ def row_number() -> Scan:
     return running_sum(F.lit(1))
 
 
+def dense_rank() -> Scan:
+    """The place of the row's sort key among its group's distinct keys, from 1. This scan allows ties."""
+    return Scan(
+        within=lambda window: F.dense_rank().over(window).cast("bigint"),
+        summary=F.count_distinct,
+        across=lambda summary, window: F.sum(summary).over(window.rowsBetween(*_BEFORE)),
+        combine=_add_carried,
+    )
+
+
 def running_max(value: ColumnOrName) -> Scan:
     """The greatest value among this row and all earlier ones."""
     return _prefix(F.max, value, _THROUGH, F.greatest)
@@ -106,7 +120,10 @@ class Ordered:
     source: DataFrame
     by: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
+    largest: int
     tiled: bool
+    stored: bool = False
+    """Whether ``source`` is cheap to read again. A tiled scan reads it twice, so it stores it first if not."""
 
     @classmethod
     def of(
@@ -126,12 +143,13 @@ class Ordered:
         """
         by, order = tuple(by), tuple(order)
         limit = ROWS_PER_TASK.of(rows)
-        if (largest_group(rows, by) if largest is None else largest) <= limit:
-            return cls(rows, by, order, tiled=False)
+        largest = largest_group(rows, by) if largest is None else largest
+        if largest <= limit:
+            return cls(rows, by, order, largest, tiled=False)
         if approximate_place is not None:
-            return cls(rows.withColumn(TILE, F.floor(approximate_place / limit)), by, order, tiled=True)
-        ranges = rows.repartitionByRange(*by, *order).withColumn(TILE, F.spark_partition_id())
-        return cls(materialize(ranges), by, order, tiled=True)
+            return cls(rows.withColumn(TILE, F.floor(approximate_place / limit)), by, order, largest, tiled=True)
+        ranges = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
+        return cls(materialize(ranges.withColumn(TILE, F.spark_partition_id())), by, order, largest, tiled=True, stored=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,7 +162,11 @@ class Ordered:
 
     def with_columns(self, **columns: Column) -> Ordered:
         """Add columns that depend on their own row only."""
-        return replace(self, source=self.source.withColumns(columns))
+        return replace(self, source=self.source.withColumns(columns), stored=False)
+
+    def keep(self, *columns: str) -> Ordered:
+        """Drop all but these columns, which must include the keys and the order."""
+        return replace(self, source=self.source.select(*dict.fromkeys([*columns, *self._keys])))
 
     def scan(self, **scans: Scan) -> Ordered:
         """Add one column for each scan."""
@@ -152,51 +174,25 @@ class Ordered:
         columns = {name: scan.within(window) for name, scan in scans.items()}
         if not self.tiled:
             return self.with_columns(**columns)
+        source = self.source if self.stored else materialize(self.source)
         key = F.struct(*[as_column(part).alias(f"part_{i}") for i, part in enumerate(self.order)])
         carried = {name: f"_carried_{name}" for name in scans}
         over_tiles = Window.partitionBy(*self.by).orderBy(TILE)
         contributions = (
-            self.source.groupBy(*self._keys)
+            source.groupBy(*self._keys)
             .agg(*[scan.summary(key).alias(carried[name]) for name, scan in scans.items()])
             .withColumns({carried[name]: scan.across(F.col(carried[name]), over_tiles) for name, scan in scans.items()})
         )
-        corrected = self.source.join(contributions.hint("shuffle_hash"), self._keys).withColumns(
+        corrected = source.join(contributions.hint("shuffle_hash"), self._keys).withColumns(
             {name: scan.combine(columns[name], F.col(carried[name])) for name, scan in scans.items()}
         )
-        return replace(self, source=corrected.drop(*carried.values()))
-
-    def nearby(self, reach: int, columns: WindowColumns) -> DataFrame:
-        """Add window ``columns`` that look at most ``reach`` rows back and ahead."""
-        if not self.tiled:
-            return self.source.withColumns(columns(self._window()))
-        return around(self.scan(_place=row_number()).rows, self.by, "_place", reach, columns).drop("_place")
+        return replace(self, source=corrected.drop(*carried.values()), stored=False)
 
-    def runs(self, opens: Column, **aggregates: tuple[Aggregate, ColumnOrName]) -> DataFrame:
-        """One row per run of consecutive rows, with the ``F.sum``, ``F.min`` or ``F.max`` of some columns.
-
-        A run starts wherever ``opens`` isn't false, and that must include the first row of a group.
-        """
-        window = self._window()
-        opened = F.sum(F.coalesce(opens.cast("int"), F.lit(1))).over(window.rowsBetween(*_THROUGH))
-        pieces = (
-            self.source.withColumn("_run", opened)
-            .groupBy(*self._keys, "_run")
-            .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()])
-        )
+    def nearby(self, reach: int, columns: WindowColumns, **scans: Scan) -> DataFrame:
+        """Add the ``scans``, and then window ``columns`` that look at most ``reach`` rows back and ahead."""
         if not self.tiled:
-            return pieces.drop("_run")
-        # Run 0 of a tile continues the last run of the tile before. Only such border pieces meet in
-        # one lane per group; all others stay in the lane of their tile.
-        run = F.col("_run")
-        inner = (run > 0) & (run < F.max(run).over(Window.partitionBy(*self._keys)))
-        lane = Window.partitionBy(*self.by, "_lane").orderBy(TILE, "_run").rowsBetween(*_THROUGH)
-        return (
-            pieces.withColumn("_lane", F.when(inner, F.col(TILE)))
-            .withColumn("_whole_run", F.count_if(run > 0).over(lane))
-            .groupBy(*self.by, "_lane", "_whole_run")
-            .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items()])
-            .drop("_lane", "_whole_run")
-        )
+            return self.scan(**scans).source.withColumns(columns(self._window()))
+        return around(self.scan(_place=row_number(), **scans).rows, self.by, "_place", reach, columns).drop("_place")
 
     @property
     def _keys(self) -> list[str]:
@@ -214,20 +210,9 @@ def around(rows: DataFrame, by: Sequence[str], place: str, reach: int, columns:
     span = ROWS_PER_TASK.of(rows)
     reached = F.sequence(quotient(F.col(place) - reach, span), quotient(F.col(place) + reach, span))
     return (
-        rows.withColumn(TILE, F.explode(reached))
+        rows.withColumn(TILE, F.explode_outer(reached))
+        .repartition(task_count(rows.sparkSession), *by, TILE)
         .withColumns(columns(Window.partitionBy(*by, TILE).orderBy(place)))
         .where(F.col(TILE) == quotient(place, span))
         .drop(TILE)
     )
-
-
-def colocate(rows: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
-    """Shuffle once by ``by`` if every group fits a task, so that later steps within a group need not."""
-    return rows.repartition(*by) if largest <= ROWS_PER_TASK.of(rows) else rows
-
-
-def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """One row for each integer from ``first`` to ``last``; a long range is shared out between tasks."""
-    stride = ROWS_PER_TASK.of(rows)
-    pieces = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(stride)))).hint("rebalance")
-    return pieces.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + stride - 1, last))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from voxcohort.functions.names import short_name
 from voxcohort.functions.numeric import ColumnOrName, as_column, is_finite
 from voxcohort.operators.ordered import Ordered, row_number
+from voxcohort.operators.skew import colocate, hot_groups_apart
 from voxcohort.runtime import lookup_table
 
 INTERCEPT = "(intercept)"
@@ -30,12 +32,14 @@ def in_position_order(value: ColumnOrName) -> Column:
     return F.sort_array(F.collect_list(F.struct("position", as_column(value).alias("value"))))["value"]
 
 
-def leaderboard(
-    results: DataFrame, by: Sequence[str], metric: str, ties: Sequence[str], largest: int | None = None
-) -> DataFrame:
-    """Number all rows of each group as ``position``, by descending ``metric`` with nulls last."""
-    order = [F.col(metric).isNull(), -F.col(metric), *ties]
-    return Ordered.of(results, by, order, largest).scan(position=row_number()).rows
+def leaderboard(results: DataFrame, by: Sequence[str], metric: str, ties: Sequence[str]) -> DataFrame:
+    """Number the distinct rows of each group as ``position``, by descending ``metric`` with nulls last."""
+    order = [F.coalesce(-F.col(metric), F.lit(math.inf)), *ties]
+
+    def rank(part: DataFrame, largest: int) -> DataFrame:
+        return Ordered.of(colocate(part, by, largest).distinct(), by, order, largest).scan(position=row_number()).rows
+
+    return hot_groups_apart(results, by, rank)
 
 
 def best_models(

@@ -48,11 +48,12 @@ def phonation_measures(frames: DataFrame, by: Sequence[str], largest: int | None
     """How steady pitch and amplitude are from one voiced frame to the next; gaps between them are ignored."""
     f0, amplitude = F.col("f0"), F.col("amplitude")
     voiced = frames.where((f0 > 0) & (amplitude > 0)).select(*by, "frame_no", f0, amplitude, "energy_db")
-    sequence = Ordered.of(voiced, by, ["frame_no"], largest, approximate_place=F.col("frame_no")).scan(
-        n_voiced=whole_group(F.sum, F.lit(1)),
+    sequence = Ordered.of(voiced, by, ["frame_no"], largest, approximate_place=F.col("frame_no"))
+    totals = {
+        "n_voiced": whole_group(F.sum, F.lit(1)),
         **{f"{track}_max": whole_group(F.max, track) for track in ("f0", "amplitude")},
         **{f"{track}_sum": whole_group(F.sum, track) for track in ("f0", "amplitude")},
-    )
+    }
 
     def measures(window: WindowSpec) -> dict[str, Column]:
         def perturbation(track: str, width: int) -> Column:
@@ -72,7 +73,7 @@ def phonation_measures(frames: DataFrame, by: Sequence[str], largest: int | None
             "log_energy": F.col("energy_db"),
         }
 
-    return melt(sequence.nearby(APQ_FRAMES // 2, measures), by, PHONATION_MEASURES, "measure", "value")
+    return melt(sequence.nearby(APQ_FRAMES // 2, measures, **totals), by, PHONATION_MEASURES, "measure", "value")
 
 
 def prosody_measures(frames: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:

@@ -1,160 +1,155 @@
-"""Who speaks when, from diarized turns. Times are half-open intervals of whole milliseconds."""
+"""Who speaks when, from diarized turns with ``rec_id``, ``speaker``, ``start_s`` and ``end_s``.
+
+Results are half-open intervals of whole milliseconds. Repeated turns count once, and a speaker's
+overlap with their own turns isn't overlap. Whoever speaks first in a recording is its interviewer.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import to_ticks
-from voxcohort.operators.ordered import (
-    Aggregate,
-    Ordered,
-    colocate,
-    earlier_max,
-    explode_range,
-    following,
-    previous,
-    running_max,
-    running_sum,
-    whole_group,
-)
-from voxcohort.runtime import largest_group
+from voxcohort.operators.ordered import Ordered, dense_rank, earlier_max, following, running_max, whole_group
+from voxcohort.operators.skew import colocate, explode_range, hot_groups_apart
 
 SPEAKER_KEY = ["rec_id", "speaker"]
 INTERVIEWER, INTERVIEWEE = "interviewer", "adolescent"
+EXACT, BRIDGED = "exact", "bridged"
+_TURN_ORDER = ("start_ms", "end_ms", "speaker")
 
 
 def timed_turns(turns: DataFrame) -> DataFrame:
     """The turns that last at least a millisecond, with ``start_ms`` and ``end_ms``. Works on streams."""
     return turns.select(
         *SPEAKER_KEY, to_ticks("start_s", 1000).alias("start_ms"), to_ticks("end_s", 1000).alias("end_ms")
-    ).where((F.col("start_ms") >= 0) & (F.col("start_ms") < F.col("end_ms")))
+    ).where("0 <= start_ms AND start_ms < end_ms")
 
 
 def merge_intervals(
-    intervals: DataFrame,
-    by: Sequence[str],
-    max_gap_ms: int,
-    largest: int | None = None,
-    **aggregates: tuple[Aggregate, object],
+    intervals: DataFrame, by: Sequence[str], max_gap_ms: int, *aggregates: Column, largest: int | None = None
 ) -> DataFrame:
-    """Fuse the intervals of a group that start at most ``max_gap_ms`` after the greatest end so far."""
-    ordered = Ordered.of(intervals, by, ["start_ms", "end_ms"], largest).scan(_reached=earlier_max("end_ms"))
-    return ordered.runs(
-        F.col("start_ms") - F.col("_reached") > max_gap_ms,
-        start_ms=(F.min, "start_ms"),
-        end_ms=(F.max, "end_ms"),
-        **aggregates,
+    """Fuse the distinct intervals of a group that start at most ``max_gap_ms`` after the greatest end so far."""
+    opening = F.when(F.col("start_ms") - F.col("_reached") <= max_gap_ms, None).otherwise(F.col("start_ms"))
+    return (
+        Ordered.of(intervals, by, ["start_ms", "end_ms"], largest)
+        .scan(_reached=earlier_max("end_ms"))
+        .scan(_opened=running_max(opening))
+        .rows.groupBy(*by, F.col("_opened").alias("start_ms"))
+        .agg(F.max("end_ms").alias("end_ms"), *aggregates)
     )
 
 
-def _role(speaker: str) -> Column:
-    return F.when(F.col(speaker) == F.col("opening.speaker"), INTERVIEWER).otherwise(INTERVIEWEE).alias("role")
-
+def speaker_roles(turns: DataFrame) -> DataFrame:
+    """Each speaker's ``role``, number of turns, first start and total talking time."""
 
-@dataclass(frozen=True)
-class Conversations:
-    """Diarized recordings as ``spans``: each speaker's turns, with touching and overlapping ones fused."""
-
-    spans: DataFrame
-    largest: int
-    """A bound on the number of span starts and ends in one recording."""
-
-    @classmethod
-    def from_turns(cls, turns: DataFrame) -> Conversations:
-        """Read ``rec_id``, ``speaker``, ``start_s`` and ``end_s``; repeated turns count once."""
-        largest = 2 * largest_group(turns, ["rec_id"])
-        distinct = colocate(timed_turns(turns), ["rec_id"], largest).distinct()
-        spans = merge_intervals(
-            distinct,
-            SPEAKER_KEY,
-            max_gap_ms=0,
-            largest=largest,
-            n_turns=(F.sum, F.lit(1)),
-            first_turn=(F.min, F.struct("start_ms", "end_ms", "speaker")),
-        )
-        return cls(spans, largest)
-
-    def roles(self) -> DataFrame:
-        """Each speaker's ``role`` and talking time. Whoever speaks first is the interviewer."""
-        speakers = self.spans.groupBy(*SPEAKER_KEY).agg(
-            F.min("first_turn").alias("first_turn"),
-            F.sum("n_turns").alias("n_turns"),
-            F.min("start_ms").alias("first_ms"),
-            F.sum(F.col("end_ms") - F.col("start_ms")).alias("talk_ms"),
+    def roles(distinct: DataFrame, largest: int) -> DataFrame:
+        new_talk = F.greatest(F.col("end_ms") - F.greatest("start_ms", "reached"), F.lit(0))
+        speakers = (
+            Ordered.of(distinct, SPEAKER_KEY, ["start_ms", "end_ms"], largest)
+            .scan(reached=earlier_max("end_ms"))
+            .rows.groupBy(*SPEAKER_KEY)
+            .agg(
+                F.count("*").alias("n_turns"),
+                F.min("start_ms").alias("first_ms"),
+                F.max(F.when(F.col("reached").isNull(), F.col("end_ms"))).alias("first_end_ms"),
+                F.sum(new_talk).alias("talk_ms"),
+            )
         )
-        ordered = Ordered.of(speakers, ["rec_id"], ["speaker"], self.largest)
-        return ordered.scan(opening=whole_group(F.min, "first_turn")).rows.select(
-            *SPEAKER_KEY, _role("speaker"), "n_turns", "first_ms", "talk_ms"
+        opening = whole_group(F.min, F.struct("first_ms", "first_end_ms", "speaker"))
+        placed = Ordered.of(speakers, ["rec_id"], ["speaker"], largest).scan(opening=opening)
+        return placed.rows.select(*SPEAKER_KEY, _role("speaker"), "n_turns", "first_ms", "talk_ms")
+
+    return _per_recording(turns, roles)
+
+
+def active_speakers(turns: DataFrame) -> DataFrame:
+    """The maximal intervals in which the same non-empty set of ``speakers`` is active."""
+
+    def timeline(distinct: DataFrame, largest: int) -> DataFrame:
+        # Once each speaker's own turns are fused, every start and every end changes the set. Interval n
+        # begins at the n-th distinct such time, so a span covers a range of interval numbers.
+        spans = merge_intervals(distinct, SPEAKER_KEY, 0, largest=largest)
+        edges = spans.withColumn("at_ms", F.explode(F.array("start_ms", "end_ms")))
+        numbered = (
+            Ordered.of(edges, ["rec_id"], ["at_ms"], largest)
+            .scan(slice_no=dense_rank())
+            .rows.groupBy(*spans.columns)
+            .agg(F.min("slice_no").alias("first"), F.max("slice_no").alias("next"))
         )
-
-    def active_speakers(self) -> DataFrame:
-        """The maximal intervals in which the same non-empty set of ``speakers`` is active."""
-        # Interval n starts at the n-th distinct time, so a span covers a range of interval numbers.
-        moved_on = ~F.col("at_ms").eqNullSafe(F.col("earlier_ms"))
-        edges = self._edges.scan(earlier_ms=previous("at_ms"), until_ms=following("at_ms"))
-        numbered = edges.scan(interval=running_sum(moved_on.cast("int"))).rows
-        covered = numbered.groupBy(*SPEAKER_KEY, "span_end").agg(
-            F.min("interval").alias("first"), (F.max("interval") - 1).alias("last")
+        # A span joins the intervals that it covers, and tells the two around it where they end and begin.
+        members = explode_range(numbered, F.col("first") - 1, F.col("next"), "slice_no", largest).selectExpr(
+            "rec_id",
+            "slice_no",
+            "CASE slice_no WHEN first THEN start_ms WHEN next THEN end_ms END AS begins",
+            "CASE slice_no + 1 WHEN first THEN start_ms WHEN next THEN end_ms END AS ends",
+            "CASE WHEN first <= slice_no AND slice_no < next THEN speaker END AS speaker",
         )
-        members = explode_range(covered, "first", "last", "interval").select("rec_id", "interval", "speaker")
-        times = numbered.where(F.col("at_ms") < F.col("until_ms")).select("rec_id", "interval", "at_ms", "until_ms")
         return (
-            members.unionByName(times, allowMissingColumns=True)
-            .groupBy("rec_id", "interval")
+            members.groupBy("rec_id", "slice_no")
             .agg(
-                F.max("at_ms").alias("start_ms"),
-                F.max("until_ms").alias("end_ms"),
+                F.max("begins").alias("start_ms"),
+                F.max("ends").alias("end_ms"),
                 F.count("speaker").cast("int").alias("n_speakers"),
                 F.sort_array(F.collect_list("speaker")).alias("speakers"),
             )
-            .where(F.col("n_speakers") > 0)
-            .drop("interval")
+            .where("n_speakers > 0")
+            .drop("slice_no")
         )
 
-    def exclusive_runs(self, bridge_silence: bool = True) -> DataFrame:
-        """The stretches in which one speaker alone is active, with that speaker's ``role``.
-
-        With ``bridge_silence``, a run lasts through silence and the speaker's own further turns until
-        someone else is active, and a run still open ends on the recording's last millisecond.
-        """
-        alone = F.col("alone")
-        if not bridge_silence:
-            runs = self._intervals.rows.withColumnsRenamed({"at_ms": "start_ms", "until_ms": "end_ms"})
-        else:
-            linked = self._intervals.scan(before=previous(F.struct(alone)), resumes_ms=following("at_ms"))
-            runs = linked.runs(
-                alone != F.col("before.alone"),
-                start_ms=(F.min, "at_ms"),
-                end_ms=(F.max, F.coalesce("resumes_ms", F.col("until_ms") - 1)),
-                alone=(F.min, alone),
-                opening=(F.min, "opening"),
-            )
-        return runs.where(alone.isNotNull()).select(
-            "rec_id", "start_ms", "end_ms", alone.alias("speaker"), _role("alone")
-        )
+    return _per_recording(turns, timeline)
+
+
+def exclusive_runs(turns: DataFrame, modes: Sequence[str] = (EXACT, BRIDGED)) -> DataFrame:
+    """The stretches in which one speaker alone is active, with their ``role``, in each of the ``modes``.
 
-    @cached_property
-    def _edges(self) -> Ordered:
-        """The start and the end of every span in time order, each with its ``change`` in speakers."""
-        both = F.expr("array(struct(start_ms AS at_ms, 1 AS change), struct(end_ms AS at_ms, -1 AS change))")
-        edges = self.spans.select(*SPEAKER_KEY, "first_turn", F.col("end_ms").alias("span_end"), F.inline(both))
-        return Ordered.of(edges, ["rec_id"], ["at_ms", "speaker"], self.largest)
-
-    @cached_property
-    def _intervals(self) -> Ordered:
-        """The non-silent intervals between edges; ``alone`` names the speaker if there is only one."""
-        swept = self._edges.scan(
-            active=running_sum("change"),
-            # If one speaker is active, it is the one whose span so far reaches furthest.
-            furthest=running_max(F.struct("span_end", "speaker")),
-            until_ms=following("at_ms"),
-            opening=whole_group(F.min, "first_turn"),
+    An ``exact`` run ends where its speaker stops. A ``bridged`` one lasts through silence and their
+    own further turns until someone else is active, or else up to the recording's last millisecond.
+    """
+
+    def runs(distinct: DataFrame, largest: int) -> DataFrame:
+        # In order of start, only the turn that reaches furthest can be alone before the next one starts.
+        # A turn by another speaker contests the floor until the shorter of the two ends.
+        contest = F.expr(
+            "CASE WHEN NOT speaker <=> ahead.speaker THEN greatest(start_ms, least(end_ms, nvl(ahead.end_ms, 0))) END"
+        )
+        after_silence = F.expr("CASE WHEN start_ms > ahead.end_ms THEN start_ms END")
+        reach = F.struct("end_ms", "speaker")
+        pieces = (
+            Ordered.of(distinct, ["rec_id"], _TURN_ORDER, largest)
+            .scan(
+                ahead=earlier_max(reach),
+                next_ms=following("start_ms"),
+                opening=whole_group(F.min, F.struct(*_TURN_ORDER)),
+            )
+            .scan(contested_until=running_max(contest), alone_from=running_max(F.coalesce(contest, after_silence)))
+            .rows.withColumn("leader", F.greatest("ahead", reach))
+            .withColumn("alone_until", F.least("leader.end_ms", "next_ms"))
+            .where("alone_from < alone_until")
         )
-        return swept.where((F.col("at_ms") < F.col("until_ms")) & (F.col("active") > 0)).with_columns(
-            alone=F.when(F.col("active") == 1, F.col("furthest.speaker"))
+        readings = {
+            EXACT: "alone_from AS run, alone_until AS until_ms",
+            BRIDGED: "contested_until AS run, nvl(next_ms, leader.end_ms - 1) AS until_ms",
+        }
+        each_mode = F.inline(F.array(*[F.expr(f"struct('{mode}' AS mode, {readings[mode]})") for mode in modes]))
+        return (
+            pieces.select("rec_id", "leader.speaker", _role("leader.speaker"), "alone_from", each_mode)
+            .groupBy(*SPEAKER_KEY, "role", "mode", "run")
+            .agg(F.min("alone_from").alias("start_ms"), F.max("until_ms").alias("end_ms"))
+            .select("rec_id", "mode", "start_ms", "end_ms", "speaker", "role")
         )
+
+    return _per_recording(turns, runs)
+
+
+def _per_recording(turns: DataFrame, compute: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def on_distinct_turns(part: DataFrame, largest: int) -> DataFrame:
+        return compute(colocate(timed_turns(part), ["rec_id"], largest).distinct(), largest)
+
+    return hot_groups_apart(turns, ["rec_id"], on_distinct_turns)
+
+
+def _role(speaker: str) -> Column:
+    return F.when(F.col(speaker) == F.col("opening.speaker"), INTERVIEWER).otherwise(INTERVIEWEE).alias("role")

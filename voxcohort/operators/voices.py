@@ -1,112 +1,125 @@
-"""Finding the interviewee among speech segments by the likeness of their voice vectors."""
+"""Finding the interviewee among speech segments by the likeness of their voice vectors.
+
+Segments have a ``rec_id``, ``start_s``, ``end_s`` and an ``embedding``. The interviewer opens a
+recording, so what sounds like its first segment is theirs, and the rest is the patient's.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.functions.numeric import is_finite
-from voxcohort.functions.vectors import cosine_similarity, unit_vector
-from voxcohort.operators.ordered import Ordered, colocate, previous, row_number, running_sum, whole_group
-from voxcohort.runtime import largest_group
+from voxcohort.functions.numeric import is_finite, ratio_or_zero
+from voxcohort.functions.vectors import dot, norm, unit_vector
+from voxcohort.operators.ordered import Ordered, previous, row_number, running_sum, whole_group
+from voxcohort.operators.skew import colocate, hot_groups_apart
 
 SEGMENT_KEY = ["rec_id", "start_s", "end_s"]
 INTERVIEWER, PATIENT = "interviewer", "patient"
 
 DIMENSIONS = 32
-# Two vectors with a cosine around this value or higher are taken to be the same voice.
+# The cosine from which two vectors are taken to be the same voice.
 SAME_VOICE = 0.6
 MAX_GAP_S = 20.0
 
 
-def has_duration() -> Column:
-    """Whether a segment's times are finite and enclose some time within the recording."""
-    return (F.col("start_s") >= 0) & (F.col("start_s") < F.col("end_s")) & is_finite("end_s")
-
+def along_segments(segments: DataFrame, keep: Column, compute: Callable[[Ordered], DataFrame]) -> DataFrame:
+    """Apply ``compute`` to each recording's distinct segments that have a duration and meet ``keep``, in time order."""
+    has_duration = F.expr("0 <= start_s AND start_s < end_s") & is_finite("end_s")
 
-def in_time_order(segments: DataFrame, keep: Column, largest: int | None = None) -> Ordered:
-    """Each recording's distinct segments that meet ``keep``, by start and then end."""
-    largest = largest_group(segments, ["rec_id"]) if largest is None else largest
-    distinct = colocate(segments.where(keep), ["rec_id"], largest).dropDuplicates(SEGMENT_KEY)
-    return Ordered.of(distinct, ["rec_id"], ["start_s", "end_s"], largest)
+    def in_time_order(part: DataFrame, largest: int) -> DataFrame:
+        distinct = colocate(part.where(has_duration & keep), ["rec_id"], largest).dropDuplicates(SEGMENT_KEY)
+        return compute(Ordered.of(distinct, ["rec_id"], ["start_s", "end_s"], largest))
 
+    return hot_groups_apart(segments, ["rec_id"], in_time_order)
 
-def usable_segments(segments: DataFrame, dimensions: int = DIMENSIONS, largest: int | None = None) -> Ordered:
-    """The segments in time order that have a duration and an ``embedding`` of finite values."""
-    has_vector = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
-    return in_time_order(segments.select(*SEGMENT_KEY, "embedding"), has_duration() & has_vector, largest)
 
-
-def unit_centroids(rows: DataFrame, by: Sequence[str], dimensions: int = DIMENSIONS) -> DataFrame:
-    """Per group, ``n_segments`` and the ``centroid``: the mean direction of the embeddings at length 1."""
-    total = F.expr(f"array({', '.join(f'sum(unit[{i}])' for i in range(dimensions))})")
-    return (
-        rows.withColumn("unit", unit_vector("embedding"))
-        .groupBy(*by)
-        .agg(F.count("*").alias("n_segments"), total.alias("centroid"))
-        .withColumn("centroid", unit_vector("centroid"))
-    )
+def has_vector(dimensions: int) -> Column:
+    """Whether a segment's embedding consists of ``dimensions`` finite values."""
+    # Looking for a value that isn't there gives null if the array has a null. NaN is the greatest value.
+    no_nulls = F.array_contains("embedding", F.lit(math.inf).cast("float")).isNotNull()
+    extremes = is_finite(F.array_min("embedding")) & is_finite(F.array_max("embedding"))
+    return (F.size("embedding") == dimensions) & extremes & no_nulls
 
 
 @dataclass(frozen=True)
 class Voices:
-    """Usable segments with their ``segment_no``, their ``role`` and the ``cosine`` that decided it."""
-
-    segments: Ordered
-    dimensions: int
-    threshold: float
-    largest: int
-    """A bound on the number of segments in one recording."""
-
-    @classmethod
-    def from_segments(cls, segments: DataFrame, threshold: float = SAME_VOICE, dimensions: int = DIMENSIONS) -> Voices:
-        """Label the segments. The interviewer opens a recording, so what sounds like its first segment is theirs."""
-        largest = largest_group(segments, ["rec_id"])
-        numbered = usable_segments(segments, dimensions, largest).scan(
-            segment_no=row_number(), anchor=whole_group(F.min, F.struct("start_s", "end_s", "embedding"))
-        )
-        compared = numbered.with_columns(cosine=cosine_similarity("embedding", "anchor.embedding"))
-        role = F.when(F.col("cosine") > threshold, INTERVIEWER).otherwise(PATIENT)
-        return cls(compared.with_columns(role=role), dimensions, threshold, largest)
+    """Questions about the voices in a table of segments. Segments without a usable vector take no part."""
+
+    segments: DataFrame
+    dimensions: int = DIMENSIONS
+    threshold: float = SAME_VOICE
 
     def roles(self) -> DataFrame:
-        """Every segment with its likeness to the first and its role."""
-        return self.segments.rows.select("rec_id", "segment_no", "start_s", "end_s", "cosine", "role")
+        """Every segment with its ``segment_no``, its ``cosine`` to the first and the ``role`` that follows."""
+        return self._labelled(lambda own: own.rows).select("rec_id", "segment_no", "start_s", "end_s", "cosine", "role")
 
     def centroids(self) -> DataFrame:
-        """The average voice of each role in each recording."""
-        return unit_centroids(self.segments.rows, ["rec_id", "role"], self.dimensions)
+        """Per recording and role, ``n_segments`` and the ``centroid``: their mean direction, at length 1."""
+        total = F.expr(f"array({', '.join(f'sum(embedding[{i}] * shrink)' for i in range(self.dimensions))})")
+        return (
+            self._labelled(lambda own: own.rows)
+            .groupBy("rec_id", "role")
+            .agg(F.count("*").alias("n_segments"), total.alias("centroid"))
+            .withColumn("centroid", unit_vector("centroid"))
+        )
 
     def consistency(self) -> DataFrame:
         """Every patient segment with its ``cosine`` to the patient's average voice, and whether it is ``kept``."""
-        return self._patient().rows.select("rec_id", "segment_no", "cosine", "kept")
+        return self._labelled(lambda own: self._patient(own).rows).select("rec_id", "segment_no", "cosine", "kept")
 
     def patient_spans(self, max_gap_s: float = MAX_GAP_S) -> DataFrame:
         """The kept patient segments, merged across short gaps into spans numbered as ``span_no``.
 
         A span ends where its last segment ends, and a bridged gap includes whoever speaks in it.
         """
-        kept = self._patient().where(F.col("kept")).scan(previous_end=previous("end_s"))
-        opens = F.when(F.col("start_s") - F.col("previous_end") <= max_gap_s, 0).otherwise(1)
-        return (
-            kept.scan(span_no=running_sum(opens))
-            .rows.groupBy("rec_id", "span_no")
-            .agg(
-                F.min("start_s").alias("start_s"),
-                F.max_by("end_s", "segment_no").alias("end_s"),
-                F.count("*").alias("n_segments"),
+
+        def spans(labelled: Ordered) -> DataFrame:
+            opens = F.when(F.col("start_s") - F.col("previous_end") <= max_gap_s, 0).otherwise(1)
+            return (
+                self._patient(labelled)
+                .where(F.col("kept"))
+                .keep(*SEGMENT_KEY, "segment_no")
+                .scan(previous_end=previous("end_s"))
+                .scan(span_no=running_sum(opens))
+                .rows.groupBy("rec_id", "span_no")
+                .agg(
+                    F.min("start_s").alias("start_s"),
+                    F.max_by("end_s", "segment_no").alias("end_s"),
+                    F.count("*").alias("n_segments"),
+                )
             )
-        )
 
-    def _patient(self) -> Ordered:
-        totals = {f"total_{i}": whole_group(F.sum, F.col("unit")[i]) for i in range(self.dimensions)}
+        return self._labelled(spans)
+
+    def _labelled(self, compute: Callable[[Ordered], DataFrame]) -> DataFrame:
+        """Apply ``compute`` to the segments with their role. ``shrink`` is the factor that gives a vector length 1."""
+
+        def label(segments: Ordered) -> DataFrame:
+            first = whole_group(F.min, F.struct("start_s", "end_s", "embedding", "length"))
+            lengths = F.col("length") * F.col("first.length")
+            return compute(
+                segments.with_columns(length=norm("embedding", self.dimensions))
+                .scan(segment_no=row_number(), first=first)
+                .with_columns(shrink=ratio_or_zero(F.lit(1.0), "length"))
+                .with_columns(cosine=F.try_divide(dot("embedding", "first.embedding", self.dimensions), lengths))
+                .with_columns(role=F.when(F.col("cosine") > self.threshold, INTERVIEWER).otherwise(PATIENT))
+            )
+
+        return along_segments(self.segments.select(*SEGMENT_KEY, "embedding"), has_vector(self.dimensions), label)
+
+    def _patient(self, labelled: Ordered) -> Ordered:
+        totals = {f"total_{i}": whole_group(F.sum, F.expr(f"embedding[{i}] * shrink")) for i in range(self.dimensions)}
+        lengths = F.col("length") * norm("total", self.dimensions)
         return (
-            self.segments.where(F.col("role") == PATIENT)
-            .with_columns(unit=unit_vector("embedding"))
+            labelled.where(F.col("role") == PATIENT)
+            .keep(*SEGMENT_KEY, "segment_no", "embedding", "length", "shrink")
             .scan(**totals)
-            .with_columns(cosine=cosine_similarity("embedding", F.array(*totals)))
+            .with_columns(total=F.array(*totals))
+            .with_columns(cosine=F.try_divide(dot("embedding", "total", self.dimensions), lengths))
             .with_columns(kept=F.coalesce(F.col("cosine") >= self.threshold, F.lit(False)))
         )

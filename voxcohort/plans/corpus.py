@@ -45,7 +45,11 @@ def amplitude_audit(recordings: DataFrame) -> DataFrame:
 
 
 def store_blocks(recordings: DataFrame, folder: str) -> DataFrame:
-    """Store one-second blocks with their mono ``samples``, and the files that gave none. Returns the blocks."""
+    """Store the one-second ``blocks`` of all recordings and the ``rejected`` files that gave none.
+
+    Returns the blocks with their mono ``samples``. Those are derived on reading from the stored 16-bit
+    samples, which take half the space of floats and are what the signal operators work on.
+    """
     statuses = describe(recordings).select("rec_id", "file_path", file_status().alias("status"))
-    blocks = decode(recordings).withColumn("samples", mono_samples())
-    return publish(folder, blocks=blocks, rejected=statuses.where(F.col("status") != "ok"))["blocks"]
+    stored = publish(folder, blocks=decode(recordings), rejected=statuses.where(F.col("status") != "ok"))
+    return stored["blocks"].withColumn("samples", mono_samples())

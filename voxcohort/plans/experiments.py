@@ -182,7 +182,7 @@ def _test_winners(experiment: Experiment, folder: str, tune_on_folds: bool) -> t
     report = report.join(literal_table(report.sparkSession, details, schema), "target", "left").select(
         "target",
         *_SIZES,
-        "model",
+        F.when(F.col("error").isNull(), F.col("model")).alias("model"),
         "f1_mean",
         "threshold",
         *POINT_METRICS,

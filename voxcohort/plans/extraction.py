@@ -13,7 +13,7 @@ from voxcohort.functions.names import ISOLATED_SUBJECT, subject_of
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.summaries import functionals, statistics_as_features
 from voxcohort.operators.tracks import TRACKS, finite_readings
-from voxcohort.runtime import collect_at_most, lookup_table, run_together
+from voxcohort.runtime import collect_at_most, lookup_table, materialize, run_together
 from voxcohort.sources.store import StoredTable, publish
 from voxcohort.sources.wav import decode
 from voxcohort.study import BASELINE
@@ -64,17 +64,20 @@ def extract_features(recordings: DataFrame, folder: str) -> FeatureTable:
     return FeatureTable(report, FEATURES)
 
 
+def _track_files(tracks: DataFrame) -> DataFrame:
+    return tracks.select("file_name").distinct().withColumn("subject", subject_of("file_name", ISOLATED_SUBJECT))
+
+
 def append_track_functionals(tracks: DataFrame, folder: str) -> DataFrame:
     """Append six statistics per track for each file that isn't in the table yet, and return the whole table.
 
     Files whose name has no subject are reported and skipped.
     """
     table = StoredTable(tracks.sparkSession, f"{folder}/functionals")
-    subject = subject_of("file_name", ISOLATED_SUBJECT)
+    files = materialize(_track_files(tracks))
     summary = functionals(finite_readings(table.missing(tracks, ["file_name"])), ["file_name", "track"])
-    named = summary.select("file_name", "track", subject.alias("subject"), *summary.columns[2:])
-    new = named.where(F.col("subject").isNotNull())
-    malformed = tracks.where(subject.isNull()).select("file_name").distinct()
+    new = summary.join(files.dropna(), "file_name").select("file_name", "track", "subject", *summary.columns[2:])
+    malformed = files.where(F.col("subject").isNull()).select("file_name")
     run_together(tracks.sparkSession, [partial(table.write, new), partial(publish, folder, malformed_names=malformed)])
     return table.appended(new.schema)
 
@@ -84,11 +87,9 @@ def merge_tracks_with_questionnaires(tracks: DataFrame, questionnaires: DataFram
 
     ``n_files`` counts the subject's files. If there are several, the one with the lowest name is used.
     """
-    subject_id = subject_of("file_name", ISOLATED_SUBJECT).try_cast("bigint").alias("subject_id")
     files = (
-        tracks.select("file_name")
-        .distinct()
-        .groupBy(subject_id)
+        _track_files(tracks)
+        .groupBy(F.col("subject").try_cast("bigint").alias("subject_id"))
         .agg(F.count("*").alias("n_files"), F.min("file_name").alias("file_name"))
     )
     readings = finite_readings(tracks.where(F.col("track").isin(*TRACKS))).withColumnRenamed("track", "measure")

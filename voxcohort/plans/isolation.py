@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 from voxcohort.audio.splice import plan_cuts, splice
 from voxcohort.functions.names import file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
-from voxcohort.operators.turns import INTERVIEWEE, SPEAKER_KEY, Conversations
+from voxcohort.operators.turns import BRIDGED, INTERVIEWEE, SPEAKER_KEY, exclusive_runs
 from voxcohort.operators.voices import DIMENSIONS, Voices
-from voxcohort.runtime import lookup_table, materialize, run_together
-from voxcohort.sources.store import StoredTable
+from voxcohort.runtime import literal_table, lookup_table, materialize
+from voxcohort.sources.store import StoredTable, publish
 from voxcohort.sources.wav import decode, describe, write_wavs
 from voxcohort.sources.worklists import listed_recordings, worklist_entries, write_worklist
 
 
 def cuts_from_turns(turns: DataFrame, formats: DataFrame) -> DataFrame:
     """The cuts that join each interviewee's runs without overlap, for the recordings in ``formats``."""
-    conversations = Conversations.from_turns(turns.join(formats, "rec_id", "left_semi"))
-    runs = conversations.exclusive_runs().where(F.col("role") == INTERVIEWEE)
-    return plan_cuts(runs, formats, SPEAKER_KEY, "start_ms", conversations.largest)
+    runs = exclusive_runs(turns.join(formats, "rec_id", "left_semi"), [BRIDGED])
+    return plan_cuts(runs.where(F.col("role") == INTERVIEWEE), formats, SPEAKER_KEY, "start_ms")
 
 
 def cuts_from_voices(segments: DataFrame, formats: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The cuts that join the patient's spans, for the recordings in ``formats``."""
-    voices = Voices.from_segments(segments.join(formats, "rec_id", "left_semi"), dimensions=dimensions)
+    voices = Voices(segments.join(formats, "rec_id", "left_semi"), dimensions)
     spans = voices.patient_spans().withColumns({f"{edge}_ms": to_ticks(f"{edge}_s", 1000) for edge in ("start", "end")})
-    return plan_cuts(spans, formats, ["rec_id"], "span_no", voices.largest)
+    return plan_cuts(spans, formats, ["rec_id"], "span_no")
 
 
 def isolate_by_turns(worklists: DataFrame, recordings: DataFrame, turns: DataFrame, folder: str) -> DataFrame:
@@ -80,21 +79,18 @@ def _isolate(
     folder: str,
 ) -> DataFrame:
     """Run one route. ``summaries`` maps each report column's name and type to its aggregate over a file's cuts."""
-    spark = recordings.sparkSession
-    written, rejected = StoredTable(spark, f"{folder}/written"), StoredTable(spark, f"{folder}/rejected")
+    written = StoredTable(recordings.sparkSession, f"{folder}/written")
     aggregates = [aggregate.alias(field.split()[0]) for field, aggregate in summaries.items()]
     problem = F.when(F.col("rate").isNull(), "unreadable").otherwise(nothing_found)
-
-    def write_audio(batch: DataFrame, cuts: DataFrame) -> None:
-        digests = write_wavs(splice(decode(batch), cuts, ["output_name"]), f"{folder}/audio")
-        written.write(cuts.groupBy("output_name", "rec_id", "n_instants").agg(*aggregates).join(digests, "output_name"))
-
+    rejected = literal_table(recordings.sparkSession, [], "rec_id bigint, file_path string, problem string")
     for batch in written.pending_batches(recordings, wanted):
         described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", "wav_bytes")))
         cuts = materialize(find_cuts(described.where(F.col("rate").isNotNull())).withColumn("output_name", output_name))
+        digests = write_wavs(splice(decode(batch), cuts, ["output_name"]), f"{folder}/audio")
+        written.write(cuts.groupBy("output_name", "rec_id", "n_instants").agg(*aggregates).join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")
-        report = uncut.select("rec_id", "file_path", problem.alias("problem"))
-        run_together(spark, [partial(write_audio, batch, cuts), partial(rejected.write, report)])
+        rejected = rejected.union(uncut.select("rec_id", "file_path", problem))
+    publish(folder, rejected=rejected)
     return written.appended(
         f"rec_id bigint, {', '.join(summaries)}, n_instants bigint, pcm_sha256 string, output_name string"
     )

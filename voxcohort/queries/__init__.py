@@ -6,9 +6,26 @@ can state a report, ``sql/<name>.sql`` holds an independent version for DuckDB t
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report by name: the public functions of this package's public modules."""
+    names = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.name.startswith("_")]
+    return {
+        name: function
+        for module in names
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }
+
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB version of each report that has one, by name.

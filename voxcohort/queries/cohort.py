@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxcohort.operators import labels, summaries, waves
-from voxcohort.operators.features import FeatureTable, count_present, melt
+from voxcohort.operators.features import melt
 from voxcohort.operators.quantiles import approximate_quantiles
 from voxcohort.operators.rank_tests import compare_classes
 from voxcohort.plans import screening
 from voxcohort.plans.preparation import prepare_changes
+from voxcohort.queries._inputs import both_waves, change_report, flagged_followup, labelled_baseline, labelled_followup
 from voxcohort.runtime import run_together, scratch_folder, use_all_cores
 from voxcohort.sources.tables import read_wave
 from voxcohort.study import BASELINE, BASELINE_FLAGS, FOLLOWUP
@@ -20,31 +21,6 @@ from voxcohort.study import BASELINE, BASELINE_FLAGS, FOLLOWUP
 _PERCENTS = (5, 20, 25, 50, 75, 80, 95)
 
 
-def both_waves(spark: SparkSession, folder: str) -> list[FeatureTable]:
-    """The baseline and the follow-up table."""
-    return [read_wave(spark, folder, wave) for wave in (BASELINE, FOLLOWUP)]
-
-
-def labelled_baseline(spark: SparkSession, folder: str) -> FeatureTable:
-    """The baseline table with its 22 targets."""
-    return read_wave(spark, folder, BASELINE).transform(labels.with_baseline_labels)
-
-
-def labelled_followup(spark: SparkSession, folder: str) -> FeatureTable:
-    """The follow-up table with its 22 targets."""
-    return read_wave(spark, folder, FOLLOWUP).transform(labels.with_followup_labels)
-
-
-def flagged_followup(spark: SparkSession, folder: str) -> FeatureTable:
-    """The follow-up table with only its clinical targets, which need no pass over the data."""
-    return read_wave(spark, folder, FOLLOWUP).transform(labels.with_followup_flags)
-
-
-def change_report(changes: FeatureTable) -> DataFrame:
-    """A change table with the count of its feature changes in place of the changes themselves."""
-    return changes.rows.withColumn("n_deltas", count_present()).drop("features")
-
-
 def baseline_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The 22 binary baseline targets of every row: combined cut-off flags and median splits."""
     rows = labels.label_rows(labelled_baseline(spark, folder).rows, BASELINE.targets, ["row_id", "subject_id"])

@@ -9,7 +9,7 @@ from voxcohort.operators.metrics import COUNTS, LIKELIER_CLASS, RECALL_FLOOR
 from voxcohort.operators.ranking import MODEL_KEY
 from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
 from voxcohort.plans import experiments
-from voxcohort.queries.cohort import both_waves, flagged_followup, labelled_baseline, labelled_followup
+from voxcohort.queries._inputs import both_waves, flagged_followup, labelled_baseline, labelled_followup
 from voxcohort.runtime import scratch_folder
 from voxcohort.study import BASELINE, FOLLOWUP
 

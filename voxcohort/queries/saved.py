@@ -9,8 +9,8 @@ from voxcohort.functions.numeric import finite
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.operators import ranking
 from voxcohort.plans.screening import confirm_features, feature_boxes
-from voxcohort.queries.cohort import labelled_followup
-from voxcohort.runtime import largest_group, scratch_folder
+from voxcohort.queries._inputs import labelled_followup
+from voxcohort.runtime import scratch_folder
 from voxcohort.sources.results import save_results
 from voxcohort.sources.store import publish
 from voxcohort.sources.tables import read_table, read_wave
@@ -42,10 +42,7 @@ def best_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All results of each target across runs, ranked by ROC AUC with failed fits last."""
-    results = _results(spark, folder, "roc_auc", "f1")
-    ranked = ranking.leaderboard(
-        results.distinct(), ["target"], "roc_auc", ["run_id", "model"], largest_group(results, ["target"])
-    )
+    ranked = ranking.leaderboard(_results(spark, folder, "roc_auc", "f1"), ["target"], "roc_auc", ["run_id", "model"])
     family = F.when(F.col("target").contains("_binary"), "median").otherwise("clinical")
     return ranked.select(*_RESULT_KEY, family.alias("family"), "position", "roc_auc", "f1")
 

@@ -9,7 +9,7 @@ from voxcohort.functions.vectors import array_sum
 from voxcohort.operators.features import count_present
 from voxcohort.operators.sheets import column_audit
 from voxcohort.plans import preparation
-from voxcohort.queries.cohort import change_report
+from voxcohort.queries._inputs import change_report
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources import workbooks
 from voxcohort.sources.csv_exports import export_rows

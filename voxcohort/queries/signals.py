@@ -23,8 +23,8 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return decode(read_table(spark, folder, "recordings"))
 
 
-def _frames(spark: SparkSession, folder: str, measure: Measure) -> DataFrame:
-    return frames.measure_frames(_blocks(spark, folder), [measure]).wide().drop("rate")
+def _frames(spark: SparkSession, folder: str, *measures: Measure) -> DataFrame:
+    return frames.measure_frames(_blocks(spark, folder), measures).wide().drop("rate")
 
 
 def _clips(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
@@ -67,7 +67,7 @@ def noise_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def frame_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-crossing rate, energy and energy entropy of every frame, with their changes."""
-    return _frames(spark, folder, frames.with_changes(TIME_DOMAIN))
+    return _frames(spark, folder, TIME_DOMAIN, frames.changes_in(TIME_DOMAIN))
 
 
 def frame_spectral_features(spark: SparkSession, folder: str) -> DataFrame:

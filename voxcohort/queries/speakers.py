@@ -5,36 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxcohort.operators import turns
 from voxcohort.operators.diarization import diarize
-from voxcohort.operators.turns import Conversations
 from voxcohort.operators.voices import Voices
 from voxcohort.sources.tables import read_table
 
 
-def _conversations(spark: SparkSession, folder: str) -> Conversations:
-    return Conversations.from_turns(read_table(spark, folder, "speaker_turns"))
-
-
 def _voices(spark: SparkSession, folder: str) -> Voices:
-    return Voices.from_segments(read_table(spark, folder, "voice_segments"))
+    return Voices(read_table(spark, folder, "voice_segments"))
 
 
 def speaker_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The interviewer and the interviewees of every diarized recording, and how long each talks."""
-    return _conversations(spark, folder).roles()
+    return turns.speaker_roles(read_table(spark, folder, "speaker_turns"))
 
 
 def active_speakers(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline of who speaks when, which shows overlapped speech."""
-    return _conversations(spark, folder).active_speakers()
+    return turns.active_speakers(read_table(spark, folder, "speaker_turns"))
 
 
 def exclusive_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which one speaker holds the floor, both ``exact`` and ``bridged`` across silence."""
-    conversations = _conversations(spark, folder)
-    exact = conversations.exclusive_runs(bridge_silence=False).withColumn("mode", F.lit("exact"))
-    bridged = conversations.exclusive_runs().withColumn("mode", F.lit("bridged"))
-    return exact.union(bridged).select("rec_id", "mode", "start_ms", "end_ms", "speaker")
+    return turns.exclusive_runs(read_table(spark, folder, "speaker_turns")).drop("role")
 
 
 def roles_by_anchor(spark: SparkSession, folder: str) -> DataFrame:

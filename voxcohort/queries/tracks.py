@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import finite
 from voxcohort.operators import tracks
+from voxcohort.operators.skew import colocate, hot_groups_apart
 from voxcohort.operators.summaries import functionals
 from voxcohort.plans.extraction import append_track_functionals, merge_tracks_with_questionnaires
-from voxcohort.runtime import largest_group, scratch_folder
+from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import read_table, read_wave
 from voxcohort.study import BASELINE
 
 
 def _summarise(readings: DataFrame, names: Sequence[str], measures: Callable[..., DataFrame]) -> DataFrame:
-    longest = largest_group(readings.where(F.col("track") == "f0"), ["file_name"])
-    values = measures(tracks.frames_from_tracks(readings, names), ["file_name"], longest)
-    return functionals(values, ["file_name", "measure"]).drop("skew", "kurtosis")
+    def summarise(part: DataFrame, largest: int) -> DataFrame:
+        frames = colocate(tracks.frames_from_tracks(part, names), ["file_name"], largest)
+        return functionals(measures(frames, ["file_name"], largest), ["file_name", "measure"]).drop("skew", "kurtosis")
+
+    return hot_groups_apart(readings.where(F.col("track").isin(*names)), ["file_name"], summarise)
 
 
 def phonation_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,8 +106,8 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose cost is computation, which adaptive coalescing can't see."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *[int(spark.conf.get(key, None) or 0) for key in keys])
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

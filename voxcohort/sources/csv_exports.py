@@ -34,6 +34,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
     return (
         _clean_lines(lines)
         .where(F.col("row_no") == 1)
+        .repartition(task_count(lines.sparkSession), "file")
         .select("file", F.col("line").alias("header_line"), F.transform(_split("line"), _unquote).alias("header"))
         .withColumn("names", F.array_distinct(header))
         .select("file", "header_line", F.size(header).alias("width"), names, places.alias("places"))
@@ -42,9 +43,12 @@ def export_headers(lines: DataFrame) -> DataFrame:
 
 def export_rows(lines: DataFrame) -> DataFrame:
     """The well-formed data lines as sheet rows. Cells that a short line lacks are null."""
+    # As a plain filter, the check on the number of cells would split every line a second time.
+    fitting = F.filter(F.array(_split("line")), lambda cells: F.size(cells) <= F.col("width"))
     return (
         _data_lines(lines)
-        .where(F.col("problem").isNull())
+        .where(~_has_unclosed_quote())
+        .withColumn("cells", F.explode(fitting))
         .withColumn("texts", F.transform("places", lambda place: _unquote(F.get("cells", place))))
         .select("file", "row_no", "names", "texts", F.transform("texts", parse_number).alias("numbers"))
     )
@@ -52,21 +56,21 @@ def export_rows(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines that can't be matched to their header, each with its ``problem``."""
-    return _data_lines(lines).where(F.col("problem").isNotNull()).select("file", "row_no", "problem", "line")
+    too_long = F.size(_split("line")) > F.col("width")
+    problem = F.when(_has_unclosed_quote(), "unclosed quote").when(too_long, "too many cells")
+    return _data_lines(lines).select("file", "row_no", problem.alias("problem"), "line").dropna()
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     body = _clean_lines(lines).where(F.col("row_no") > 1).withColumn("stretch", quotient("row_no", _LINES_PER_KEY))
     headers = body.select("file", "stretch").distinct().join(export_headers(lines).hint("merge"), "file")
-    spread = body.where(strip("line") != "").repartition(task_count(lines.sparkSession), "file", "stretch")
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    problem = F.when(quotes % 2 == 1, "unclosed quote").when(F.size("cells") > F.col("width"), "too many cells")
-    return (
-        spread.join(headers.hint("merge"), ["file", "stretch"])
-        .where(F.col("line") != F.col("header_line"))
-        .withColumn("cells", _split("line"))
-        .withColumn("problem", problem)
-    )
+    spread = body.repartition(task_count(lines.sparkSession), "file", "stretch")
+    is_data = (F.col("line") != F.col("header_line")) & (strip("line") != "")
+    return spread.join(headers.hint("merge"), ["file", "stretch"]).where(is_data)
+
+
+def _has_unclosed_quote() -> Column:
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:

@@ -37,29 +37,32 @@ def read_recordings(
     )
 
 
-def parse_wav(content: memoryview) -> tuple[int, int, memoryview] | None:
-    """The rate, channel count and sample bytes of a whole 16-bit PCM WAV file; ``None`` for anything else."""
-    if content[:4] != b"RIFF" or content[8:12] != b"WAVE":
+def parse_wav(head: memoryview, size: int) -> tuple[int, int, int, int] | None:
+    """The rate, channels, instants and sample offset of a whole 16-bit PCM WAV file; ``None`` for anything else.
+
+    ``head`` is the file of ``size`` bytes, or as much of its start as holds the format and the data chunk's header.
+    """
+    if head[:4] != b"RIFF" or head[8:12] != b"WAVE":
         return None
     chunks, offset = {}, 12
-    while offset + 8 <= len(content) and len(chunks) < 2:
-        name, size = struct.unpack_from("<4sI", content, offset)
-        if name in (b"fmt ", b"data") and offset + 8 + size <= len(content):
-            chunks.setdefault(name, content[offset + 8 : offset + 8 + size])
-        offset += 8 + size + size % 2
-    if len(chunks) < 2 or len(chunks[b"fmt "]) < 16:
+    while offset + 8 <= len(head) and len(chunks) < 2:
+        name, length = struct.unpack_from("<4sI", head, offset)
+        if name in (b"fmt ", b"data") and offset + 8 + length <= size:
+            chunks.setdefault(name, (offset + 8, length))
+        offset += 8 + length + length % 2
+    if len(chunks) < 2 or chunks[b"fmt "][1] < 16:
         return None
-    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", chunks[b"fmt "])
+    (format_at, _), (samples_at, sample_bytes) = chunks[b"fmt "], chunks[b"data"]
+    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", head, format_at)
     if encoding == _EXTENSIBLE:
-        encoding = int.from_bytes(chunks[b"fmt "][24:26], "little")
+        encoding = int.from_bytes(head[format_at + 24 : format_at + 26], "little")
     if encoding != _PCM or bits != 16 or channels < 1 or not _MIN_RATE <= rate < 2**31:
         return None
-    samples = chunks[b"data"]
-    return rate, channels, samples[: len(samples) - len(samples) % (2 * channels)]
+    return rate, channels, sample_bytes // (2 * channels), samples_at
 
 
-def _parse_cell(cell: pa.Scalar) -> tuple[int, int, memoryview] | None:
-    return parse_wav(memoryview(cell.as_buffer()).cast("B")) if cell.is_valid and cell.as_buffer().size else None
+def _bytes_of(cell: pa.Scalar) -> memoryview:
+    return memoryview(cell.as_buffer() or b"").cast("B") if cell.is_valid else memoryview(b"")
 
 
 def describe(recordings: DataFrame) -> DataFrame:
@@ -67,13 +70,19 @@ def describe(recordings: DataFrame) -> DataFrame:
     described = pa.struct({"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()})
 
     @F.arrow_udf("rate int, channels int, n_instants bigint")
-    def audio_format(files: pa.Array) -> pa.Array:
-        parsed = map(_parse_cell, files)
-        return pa.array([wav and (wav[0], wav[1], len(wav[2]) // (2 * wav[1])) for wav in parsed], described)
-
-    # Marked as nondeterministic so that a filter on the format doesn't make Spark parse each file twice.
-    columns = {"size": F.length("wav_bytes").cast("bigint"), "_format": audio_format.asNondeterministic()("wav_bytes")}
-    return recordings.withColumns(columns).select("*", "_format.*").drop("wav_bytes", "_format")
+    def audio_format(heads: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([wav and wav[:3] for wav in map(parse_wav, map(_bytes_of, heads), sizes.to_pylist())], described)
+
+    # Most files have the plain 44-byte header, and then only that needs to reach Python.
+    plain = (F.substring("wav_bytes", 13, 8) == b"fmt \x10\0\0\0") & (F.substring("wav_bytes", 37, 4) == b"data")
+    head = F.when(plain, F.substring("wav_bytes", 1, 44)).otherwise(F.col("wav_bytes"))
+    return (
+        recordings.withColumns({"size": F.length("wav_bytes").cast("bigint"), "wav_bytes": head})
+        # Marked as nondeterministic so that a filter on the format doesn't make Spark parse each file twice.
+        .withColumn("_format", audio_format.asNondeterministic()("wav_bytes", "size"))
+        .select("*", "_format.*")
+        .drop("wav_bytes", "_format")
+    )
 
 
 def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFrame:
@@ -82,17 +91,21 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, cell in enumerate(batch["wav_bytes"]):
-                for blocks in _block_columns(*wav) if (wav := _parse_cell(cell)) else ():
-                    owner = np.full(len(blocks[0]), row)
-                    yield pa.record_batch([*[batch[key].take(owner) for key in keys], *blocks], [*keys, *BLOCK_COLUMNS])
+                for blocks in _block_columns(_bytes_of(cell)):
+                    owner = [pa.repeat(batch[key][row], len(blocks[0])) for key in keys]
+                    yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
 
     files = recordings.select(*keys, "wav_bytes")
     return files.mapInArrow(cut, f"{files.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}")
 
 
-def _block_columns(rate: int, channels: int, samples: memoryview) -> Iterator[list]:
+def _block_columns(content: memoryview) -> Iterator[list]:
+    """The ``BLOCK_COLUMNS`` of one file, in batches of bounded size and without copying its samples."""
+    if not (wav := parse_wav(content, len(content))):
+        return
+    rate, channels, n_instants, offset = wav
     step = 2 * channels
-    block_bytes = rate * step
+    samples, block_bytes = content[offset : offset + n_instants * step], rate * step
     batch_bytes = block_bytes * max(1, _BYTES_PER_BATCH // block_bytes)
     for first in range(0, len(samples), batch_bytes):
         piece = samples[first : first + batch_bytes]
@@ -101,7 +114,7 @@ def _block_columns(rate: int, channels: int, samples: memoryview) -> Iterator[li
         yield [
             np.full(len(starts), rate, np.int32),
             np.full(len(starts), channels, np.int32),
-            np.full(len(starts), len(samples) // step),
+            np.full(len(starts), n_instants),
             (first + starts) // step,
             pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(piece)]),
         ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voxcohort.operators.skew import colocate, hot_groups_apart
 from voxcohort.operators.turns import SPEAKER_KEY, merge_intervals, timed_turns
 from voxcohort.runtime import materialize
 from voxcohort.sources.store import StoredTable
@@ -30,10 +31,14 @@ def track_sessions(
     """Merge each speaker's turns across gaps of up to ``max_gap_ms``. A late turn may fuse two sessions."""
     table = session_table(turns.sparkSession, folder)
 
+    def merge(pieces: DataFrame, largest: int) -> DataFrame:
+        turn_count = F.sum("n_turns").alias("n_turns")
+        distinct = colocate(pieces, SPEAKER_KEY, largest).groupBy(*SPEAKER_KEY, "start_ms", "end_ms").agg(turn_count)
+        return merge_intervals(distinct, SPEAKER_KEY, max_gap_ms, turn_count, largest=largest)
+
     def fuse(batch: DataFrame) -> DataFrame:
         new = materialize(batch.withColumn("n_turns", F.lit(1).cast("bigint")))
         touched = table.read().join(new.select(*SPEAKER_KEY).distinct(), SPEAKER_KEY, "left_semi")
-        pieces = new.unionByName(touched).groupBy(*SPEAKER_KEY, "start_ms", "end_ms").agg(F.sum("n_turns").alias("n"))
-        return merge_intervals(pieces, SPEAKER_KEY, max_gap_ms, n_turns=(F.sum, "n"))
+        return hot_groups_apart(new.unionByName(touched), SPEAKER_KEY, merge)
 
     return keep_current(timed_turns(turns).dropDuplicates(), "append", table, folder, interval, fuse)
