@@ -41,12 +41,24 @@ def digest(samples):
 
 def test_denoising_reports_every_line_and_a_rerun_leaves_the_same_files(spark, tmp_path):
     retake = np.column_stack([voice(0.4, rate=16000)] * 2)
-    files = {"IB-00001.wav": wav_bytes(voice(0.3)), "site é+/IB-00001 again.WAV": wav_bytes(retake, 16000), "IB-00002.wav": b""}
+    files = {
+        "IB-00001.wav": wav_bytes(voice(0.3)),
+        "site é+/IB-00001 again.WAV": wav_bytes(retake, 16000),
+        "IB-00002.wav": b"",
+    }
     audio = write_files(tmp_path / "audio", files)
-    (tmp_path / "list.txt").write_text("IB-00001.wav\r\n \nnotes\nIB-00002.wav\n\tsite é+/IB-00001 again.WAV \nIB-00003.wav")
+    (tmp_path / "list.txt").write_text(
+        "IB-00001.wav\r\n \nnotes\nIB-00002.wav\n\tsite é+/IB-00001 again.WAV \nIB-00003.wav"
+    )
     for _ in range(2):
         report = commands.denoise(spark, [f"{tmp_path}/list.txt"], audio, "T2", f"{tmp_path}/out")
-        statuses = [(1, "replaced", 8000), (3, "skipped", None), (4, "failed", None), (5, "written", 16000), (6, "failed", None)]
+        statuses = [
+            (1, "replaced", 8000),
+            (3, "skipped", None),
+            (4, "failed", None),
+            (5, "written", 16000),
+            (6, "failed", None),
+        ]
         assert_rows(report.select("line_no", "status", "rate"), statuses)
         ((name, (rate, samples)),) = wavs_in(tmp_path / "out").items()
         assert (name, rate, samples.shape) == ("T2_00001_denoised.wav", 16000, (len(retake), 1))
@@ -66,7 +78,9 @@ def test_each_interviewee_gets_a_file_and_a_restart_skips_it(spark, tmp_path, ei
     written = wavs_in(tmp_path / "audio")
     assert len(written) == 2
     assert np.array_equal(written["T1_separated_IB-00001_adolescent_1_A.wav"][1], kept)
-    assert_rows(read_parquet(spark, f"{tmp_path}/rejected").drop("file_path"), [(2, "unreadable"), (3, "no interviewee turns")])
+    assert_rows(
+        read_parquet(spark, f"{tmp_path}/rejected").drop("file_path"), [(2, "unreadable"), (3, "no interviewee turns")]
+    )
 
     stamps = {path: path.stat().st_mtime_ns for path in (tmp_path / "audio").iterdir()}
     later = turns.union(table(spark, SCHEMAS["speaker_turns"], (3, 0, 1, "I"), (3, 1, 2, "A")))
@@ -76,18 +90,32 @@ def test_each_interviewee_gets_a_file_and_a_restart_skips_it(spark, tmp_path, ei
 
 def test_voice_route_includes_what_lies_in_a_bridged_gap(spark, tmp_path):
     files = {"no subject.wav": wav_bytes(RAMP), "IB-00002.wav": wav_bytes(RAMP)}
-    own = [(1, 0, 0.25, INTERVIEWER), (1, 0.5, 1, PATIENT), (1, 1, 2, INTERVIEWER), (1, 2, 9, PATIENT), (2, 0, 1, PATIENT)]
+    own = [
+        (1, 0, 0.25, INTERVIEWER),
+        (1, 0.5, 1, PATIENT),
+        (1, 1, 2, INTERVIEWER),
+        (1, 2, 9, PATIENT),
+        (2, 0, 1, PATIENT),
+    ]
     inputs = worklist(spark, *files), recordings(spark, files), table(spark, SCHEMAS["voice_segments"], *own)
     report = isolation.isolate_by_embedding(*inputs, str(tmp_path))
     assert_rows(report.drop("output_name"), [(1, 2, 1, 16000, digest(RAMP[4000:]))])
-    assert_rows(read_parquet(spark, f"{tmp_path}/rejected").drop("file_path"), [(2, "no consistent interviewee segments")])
+    assert_rows(
+        read_parquet(spark, f"{tmp_path}/rejected").drop("file_path"), [(2, "no consistent interviewee segments")]
+    )
 
 
 def test_both_routes_on_the_stored_recordings_equal_plain_slicing(spark, study_folder):
     listed = {f"{row['folder']}/{row['line_text'].strip()}" for row in stored_rows(study_folder, "worklists")}
-    audio = {r["rec_id"]: (r["file_path"], *wav) for r in stored_rows(study_folder, "recordings") if (wav := read_wav(r["wav_bytes"]))}
+    audio = {
+        r["rec_id"]: (r["file_path"], *wav)
+        for r in stored_rows(study_folder, "recordings")
+        if (wav := read_wav(r["wav_bytes"]))
+    }
     interviewees = speakers.speaker_roles(spark, study_folder).where("role = 'adolescent'")
-    runs = speakers.exclusive_runs(spark, study_folder).where("mode = 'bridged'").join(interviewees, ["rec_id", "speaker"])
+    runs = speakers.exclusive_runs(spark, study_folder).where("mode = 'bridged'").join(
+        interviewees, ["rec_id", "speaker"]
+    )
     spans = speakers.merge_patient_segments(spark, study_folder)
 
     def sliced(rows):
@@ -111,7 +139,9 @@ def test_pending_names_become_a_new_worklist(spark, tmp_path):
     turns = table(spark, SCHEMAS["speaker_turns"], (1, 0, 0, "A"))
     lines = worklist(spark, *files, " IB-00002.wav\r", "IB-00003.wav", "notes", "")
     paths = isolation.write_pending_worklist(lines, recordings(spark, files), turns, str(tmp_path))
-    assert_rows(paths.select("n_lines", "rec_id", "state"), [(2, 2, "pending"), (1, None, "absent"), (1, None, "bad_name")])
+    assert_rows(
+        paths.select("n_lines", "rec_id", "state"), [(2, 2, "pending"), (1, None, "absent"), (1, None, "bad_name")]
+    )
     assert [path.read_text() for path in tmp_path.rglob("*.txt")] == ["IB-00002.wav\n"]
 
 
@@ -130,7 +160,11 @@ def test_speakers_found_in_the_audio_lead_to_the_interviewee(spark, tmp_path):
 
 def test_feature_rows_survive_a_stop_and_are_never_repeated(spark, tmp_path, monkeypatch):
     files = {f"IB-0000{i}.wav": wav_bytes(voice(0.2, 100 + 20 * i)) for i in range(4)}
-    odd = {"IB-00009.wav": wav_bytes(voice(0.03)), "unnamed.wav": files["IB-00001.wav"], "IB-00008.WAV": files["IB-00001.wav"]}
+    odd = {
+        "IB-00009.wav": wav_bytes(voice(0.03)),
+        "unnamed.wav": files["IB-00001.wav"],
+        "IB-00008.WAV": files["IB-00001.wav"],
+    }
     catalogue, analyse, batches = recordings(spark, files | odd), extraction.acoustic_features, []
 
     def stop_in_the_second_batch(blocks):
@@ -164,7 +198,13 @@ def test_track_functionals_are_appended_once_per_file(spark, tmp_path):
 
 def test_study_table_takes_the_best_route_and_reports_each_stage(spark, tmp_path):
     sound = wav_bytes(np.concatenate([voice(1, 0), voice(1, 150), voice(1, 0)]))
-    files = {"IB-00001.wav": sound, "IB-00002.wav": sound, "IB-00003.wav": sound, "IB-00004.wav": b"", "unnamed.wav": sound}
+    files = {
+        "IB-00001.wav": sound,
+        "IB-00002.wav": sound,
+        "IB-00003.wav": sound,
+        "IB-00004.wav": b"",
+        "unnamed.wav": sound,
+    }
     own_turns = [(1, 0, 0.5, "I"), (1, 0.5, 1, "A"), (1, 1, 2, "B"), (1, 2, 3, "I"), (2, 0, 3, "I"), (2, 4, 5, "A")]
     own_segments = [(rec_id, *own) for rec_id in (1, 2) for own in ((0, 1, INTERVIEWER), (1, 1.03125, PATIENT))]
     inputs = table(spark, SCHEMAS["speaker_turns"], *own_turns), table(spark, SCHEMAS["voice_segments"], *own_segments)

@@ -20,7 +20,24 @@ def apply(spark, expression, kind, values):
 
 def test_only_plain_numbers_parse(spark):
     numbers = {"1,5": 1.5, " -2.25 ": -2.25, "+3": 3.0, "007": 7.0, "1,5e-3": 0.0015, "2E2": 200.0}
-    junk = ["", None, "#NULL!", "N/A", "abc", "1d", "inf", "NaN", "0x1F", "1,2,3", ".5", "5.", "1 2", "１２", "1e999", "1\n"]
+    junk = [
+        "",
+        None,
+        "#NULL!",
+        "N/A",
+        "abc",
+        "1d",
+        "inf",
+        "NaN",
+        "0x1F",
+        "1,2,3",
+        ".5",
+        "5.",
+        "1 2",
+        "１２",
+        "1e999",
+        "1\n",
+    ]
     parsed = apply(spark, numeric.parse_number(F.col(X)), "string", [*numbers, *junk])
     assert parsed == [*numbers.values(), *[None] * len(junk)]
 
@@ -57,13 +74,17 @@ def test_names_that_differ_only_in_case_are_told_apart():
 
 
 def test_vector_arithmetic_with_zero_and_incomplete_vectors(spark):
-    rows = table(spark, "a array<float>, b array<float>", ([3, 4, 0], [1, 2, 3]), ([0, 0, 0], [1, 2, 3]), ([2], [1, 2, 3]))
+    rows = table(
+        spark, "a array<float>, b array<float>", ([3, 4, 0], [1, 2, 3]), ([0, 0, 0], [1, 2, 3]), ([2], [1, 2, 3])
+    )
     found = tuples(rows.select(vectors.norm("a", 3), vectors.dot("a", "b", 3), vectors.unit_vector("a")))
     assert found == [(5, 11, [0.6, 0.8, 0]), (0, 0, [0, 0, 0]), (None, None, [1])]
 
 
 def test_map_values_come_in_the_order_of_the_names(spark):
-    found = apply(spark, vectors.values_by_name(F.col(X), ["c", "a", "d"]), "map<string,int>", [{"a": 1, "b": 2, "c": 3}])
+    found = apply(
+        spark, vectors.values_by_name(F.col(X), ["c", "a", "d"]), "map<string,int>", [{"a": 1, "b": 2, "c": 3}]
+    )
     assert found == [[3, 1, None]]
 
 
@@ -75,7 +96,9 @@ def test_bisection_counts_the_smaller_entries(spark):
 
 def test_erfc_and_digamma(spark):
     points = [0.0, 0.5, 3.0, 25.0]
-    assert apply(spark, special.erfc(F.col(X)), "double", points) == pytest.approx(list(map(math.erfc, points)), 1e-11, 0)
+    assert apply(spark, special.erfc(F.col(X)), "double", points) == pytest.approx(
+        list(map(math.erfc, points)), 1e-11, 0
+    )
     harmonic = [sum(1 / i for i in range(1, n)) - np.euler_gamma for n in (1, 2, 3, 50)]
     assert apply(spark, special.digamma(F.col(X)), "int", [1, 2, 3, 50]) == pytest.approx(harmonic, abs=1e-10)
 

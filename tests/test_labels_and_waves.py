@@ -30,7 +30,9 @@ def test_median_split_is_strict(spark, either_way):
 
 
 def test_median_split_can_keep_missing_scores_missing(spark):
-    assert column(labels.median_split(scores(spark, 1, 3, None), ["score"], keep_nulls=True), "score_binary") == [0, 1, None]
+    assert column(
+        labels.median_split(scores(spark, 1, 3, None), ["score"], keep_nulls=True), "score_binary"
+    ) == [0, 1, None]
     assert column(labels.median_split(scores(spark, None), ["score"]), "score_binary") == [0]
 
 

@@ -63,5 +63,7 @@ def test_bounds_enclose_the_true_area_however_the_scores_tie(spark):
 
 def test_a_winner_never_borrows_a_metric_from_another_model(spark):
     schema = "target string, model string, f1_mean double, roc_auc double"
-    results = table(spark, schema, ("y", "b", 0.8, None), ("y", "c", 0.8, 0.9), ("y", "a", NAN, 0.7), ("z", "a", None, 1))
+    results = table(
+        spark, schema, ("y", "b", 0.8, None), ("y", "c", 0.8, 0.9), ("y", "a", NAN, 0.7), ("z", "a", None, 1)
+    )
     assert_rows(ranking.best_models(results, ["target"], {"f1": ["f1_mean"]}), [("y", "f1", "b", 0.8, None)])

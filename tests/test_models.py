@@ -58,7 +58,9 @@ def test_logistic_regression_equals_mllib_and_can_be_applied_again(spark, study,
 @pytest.mark.parametrize("classifier", [ELASTIC_NET, LASSO, replace(LASSO, strengths=(0.03,))])
 def test_sparse_fits_meet_the_conditions_for_a_minimum(spark, study, tmp_path, classifier):
     features, labels = study
-    terms = experiments.fit_final_models(cohort(spark, features, y=labels), ["y"], Model("m", classifier), str(tmp_path))
+    terms = experiments.fit_final_models(
+        cohort(spark, features, y=labels), ["y"], Model("m", classifier), str(tmp_path)
+    )
     (intercept, weights), about, share = coefficients(terms), terms.first(), classifier.l1_ratio
     residuals = 150 / np.bincount(labels)[labels] * (1 / (1 + np.exp(-scaled(features) @ weights - intercept)) - labels)
     pull = residuals @ scaled(features) + (1 - share) * weights / about.c
@@ -146,7 +148,10 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
     assert good.error is None and good.roc_auc_mean > 0.85
     assert 5 * (good.tp_mean + good.fn_mean) == pytest.approx(labels.sum()) == good.n_positives
     assert good.tp_mean + good.tn_mean + good.fp_mean + good.fn_mean == pytest.approx(60)
-    assert (rows["y", "all"].f1_mean, rows["y", "all"].error) == (None, "the fit failed: the scaled features are too large")
+    assert (rows["y", "all"].f1_mean, rows["y", "all"].error) == (
+        None,
+        "the fit failed: the scaled features are too large",
+    )
     assert (rows["rare", "best"].n_train, rows["rare", "best"].f1_mean) == (300, None)
     assert "5 training cases" in rows["rare", "best"].error
 
@@ -154,7 +159,11 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
 def test_the_winner_is_tested_and_explained_under_true_feature_names(spark, study, tmp_path):
     features, labels = study
     subjects = cohort(spark, features, y=labels, unlabelled=[None] * 300)
-    models = [Model("twin b", Logistic()), Model("twin a", Logistic()), Model("PCA", Logistic(), Reducer("components", 1))]
+    models = [
+        Model("twin b", Logistic()),
+        Model("twin a", Logistic()),
+        Model("PCA", Logistic(), Reducer("components", 1)),
+    ]
     report = experiments.select_and_test(subjects, ["y", "unlabelled"], models, f"{tmp_path}/test", tune_on_folds=True)
     empty, tested = report.orderBy("target").collect()
     assert (empty.n_train, empty.model, empty.top_features) == (0, None, None) and empty.error

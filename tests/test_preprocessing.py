@@ -40,7 +40,9 @@ def study():
 
 
 def test_holdout_has_exact_class_shares_with_halves_down(spark):
-    rows = [(f"{n0}:{n1}", i, int(i >= n0)) for n0, n1 in ((40, 13), (6, 2), (2, 6), (1, 1), (4, 0)) for i in range(n0 + n1)]
+    rows = [
+        (f"{n0}:{n1}", i, int(i >= n0)) for n0, n1 in ((40, 13), (6, 2), (2, 6), (1, 1), (4, 0)) for i in range(n0 + n1)
+    ]
     split = splits.stratified_split(splits.shuffle_classes(table(spark, cases(spark).schema, *rows)))
     held_out = Counter(tuples(split.where("split = 'test'").select("target", "label")))
     expected = {"40:13": (8, 3), "6:2": (2, 0), "2:6": (1, 1), "1:1": (1, 0), "4:0": (1, 0)}
@@ -60,7 +62,9 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(spark):
 
 def test_folds_are_even_and_undersampling_keeps_the_true_minority(spark):
     rows = splits.undersample(splits.stratified_folds(splits.shuffle_classes(cases(spark)))).collect()
-    folds, kept = Counter((r.target, r.label, r.fold) for r in rows), Counter((r.target, r.label) for r in rows if r.kept)
+    folds, kept = Counter((r.target, r.label, r.fold) for r in rows), Counter(
+        (r.target, r.label) for r in rows if r.kept
+    )
     for name, sizes in CLASS_SIZES.items():
         for label in (0, 1):
             assert np.ptp([folds[name, label, fold] for fold in range(5)]) <= 1
@@ -179,11 +183,15 @@ def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes
 
     oversampler, points = oversample(1), scaled(features)
     rows = oversampler.synthetic_cases().select("*", oversampler.target()).collect()
-    assert sorted((r.target, r.serial) for r in rows) == [(t, i + 1) for t, n in (("two_zeros", 56), ("y", 36)) for i in range(n)]
+    assert sorted((r.target, r.serial) for r in rows) == [
+        (t, i + 1) for t, n in (("two_zeros", 56), ("y", 36)) for i in range(n)
+    ]
     for row in rows:
         minority, parent = np.flatnonzero(targets[row.target] == row.label), points[row.parent_row_id]
         by_distance = minority[np.linalg.norm(points[minority] - parent, axis=1).argsort()]
-        assert row.parent_row_id == by_distance[0] and row.neighbour_row_id in by_distance[1:4] and 0 <= row.fraction < 1
+        assert row.parent_row_id == by_distance[0]
+        assert row.neighbour_row_id in by_distance[1:4]
+        assert 0 <= row.fraction < 1
         assert row.features == pytest.approx(parent + row.fraction * (points[row.neighbour_row_id] - parent), abs=1e-9)
     sizes = oversampler.balanced_cases().groupBy("group", "label").count()
     assert_rows(sizes, [(0, 0, 48), (0, 1, 48), (1, 0, 58), (1, 1, 58), (2, 0, 59), (2, 1, 1)])

@@ -27,7 +27,9 @@ def lines(spark, **files):
 def workbook(sheet_xml, strings=()):
     """A workbook whose first sheet is stored second, behind a sheet of notes."""
     members = {
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": (
             '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
             '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>'
@@ -68,7 +70,9 @@ def test_lines_are_named_by_their_own_header_and_bad_ones_set_aside(spark):
     assert_rows(csv_exports.export_rows(exports), expected)
     problems = csv_exports.malformed_lines(exports).select("row_no", "problem")
     assert_rows(problems, [(6, "unclosed quote"), (7, "too many cells")])
-    assert_rows(column_audit(csv_exports.export_rows(exports)), [("a", 4, 2, 1, 1, 1, 7), ("b,c", 4, 1, 2, 1, 2.5, 2.5)])
+    assert_rows(
+        column_audit(csv_exports.export_rows(exports)), [("a", 4, 2, 1, 1, 1, 7), ("b,c", 4, 1, 2, 1, 2.5, 2.5)]
+    )
 
 
 def test_baseline_table_keeps_leading_and_prefixed_columns_and_drops_sparse_lines(spark, tmp_path):
@@ -94,7 +98,9 @@ def test_baseline_report_equals_a_reading_with_the_csv_module(spark, study_folde
     def number(cell):
         return float(cell.replace(",", ".")) if re.fullmatch(r"(?ai) *[+-]?\d+([.,]\d+)?(e[+-]?\d+)? *", cell) else None
 
-    texts = {(r["file_name"], r["line_no"]): r["line_text"].rstrip("\r") for r in stored_rows(study_folder, "baseline_csv")}
+    texts = {
+        (r["file_name"], r["line_no"]): r["line_text"].rstrip("\r") for r in stored_rows(study_folder, "baseline_csv")
+    }
     kept = {}
     for (file, line_no), text in texts.items():
         header, cells = csv.reader([texts[file, 1], text])
@@ -115,13 +121,18 @@ def test_baseline_report_equals_a_reading_with_the_csv_module(spark, study_folde
 def test_cells_keep_their_position_and_damaged_workbooks_give_none(spark):
     sheet = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="inlineStr"><is><t>far</t></is></c></row>'
-        '<row r="4"><c r="A4"><v>2.5</v></c><c r="C4" t="e"><v>#NULL!</v></c><c r="D4"/><c r="AB4" t="s"><v>1</v></c></row>'
+        '<row r="4"><c r="A4"><v>2.5</v></c><c r="C4" t="e"><v>#NULL!</v></c>'
+        '<c r="D4"/><c r="AB4" t="s"><v>1</v></c></row>'
     )
     good = workbook(sheet, ["<r><t>i</t></r><r><t>d</t></r>", '<t xml:space="preserve"> 3,5 </t>'])
     broken_late = workbook(sheet_rows(["id"], *[[1]] * 300) + "<row>")
     files = delivered(spark, good=good, cut=good[:200], empty=b"", late=broken_late, bare=workbook(sheet_rows(["id"])))
     opened = workbooks.open_workbooks(files)
-    expected = [("good", 4, 1, "id", None, 2.5), ("good", 4, 3, None, "#NULL!", None), ("good", 4, 28, "far", " 3,5 ", 3.5)]
+    expected = [
+        ("good", 4, 1, "id", None, 2.5),
+        ("good", 4, 3, None, "#NULL!", None),
+        ("good", 4, 28, "far", " 3,5 ", 3.5),
+    ]
     assert_rows(workbooks.workbook_cells(opened), expected)
     assert_rows(workbooks.damaged_workbooks(opened).select("file_path"), [("cut",), ("empty",), ("late",)])
 
@@ -143,11 +154,15 @@ def test_followup_table_aligns_workbooks_by_name(spark, tmp_path):
     assert stored.columns[-13:-2] == FOLLOWUP.median_targets
     shown = stored.select("row_no", "subject_id", "t1_ysr_93_98_ad", "t1_ysr_sad_binary", "t1_a", "t1_b")
     assert_rows(shown, [(2, 7, 1, 0, 1, None), (4, None, None, 1, None, 2.5), (2, 9, None, 0, None, 4)])
-    assert_rows(read_parquet(spark, f"{tmp_path}/out/damaged_workbooks").select("file_path"), [(f"{tmp_path}/empty.xlsx",)])
+    assert_rows(
+        read_parquet(spark, f"{tmp_path}/out/damaged_workbooks").select("file_path"), [(f"{tmp_path}/empty.xlsx",)]
+    )
 
 
 def test_change_table_from_both_kinds_of_sheet(spark, tmp_path):
-    exports = lines(spark, export=["subject_id,PQ16_sum,baseline_a,baseline_B", "01,1,10,0", "02,5,x,0", "3,0,0,0", "3,0,0,0"])
+    exports = lines(
+        spark, export=["subject_id,PQ16_sum,baseline_a,baseline_B", "01,1,10,0", "02,5,x,0", "3,0,0,0", "3,0,0,0"]
+    )
     sheet = sheet_rows(["subject_id", "T1_PQ16_sum", "t1_a", "t1_b"], [1, 4, 12, 1], [2, 3, 1, 1], [3, 0, 0, 0])
     preparation.prepare_changes_from_sheets(exports, delivered(spark, book=workbook(sheet)), str(tmp_path))
     stored = read_parquet(spark, f"{tmp_path}/changes")

@@ -67,7 +67,9 @@ def short_term_measures(frame, previous, rate):
         math.log10(1e-8 + x @ np.minimum((hertz - low) / (peak - low), (high - hertz) / (high - peak)).clip(0))
         for low, peak, high in zip(corners, corners[1:], corners[2:], strict=False)
     ]
-    mfcc = [math.sqrt((2 if n else 1) / 26) * np.cos(np.pi * n * (np.arange(26) + 0.5) / 26) @ levels for n in range(13)]
+    mfcc = [
+        math.sqrt((2 if n else 1) / 26) * np.cos(np.pi * n * (np.arange(26) + 0.5) / 26) @ levels for n in range(13)
+    ]
     classes = np.bincount(np.rint(12 * np.log2(hertz[1:] / 27.5)).astype(int) % 12, x[1:] ** 2, 12)
     chroma = classes / classes.sum() if np.ptp(frame) else np.zeros(12)
     return [*time_domain, *shape, *mfcc, *chroma, chroma.std()]
@@ -91,7 +93,10 @@ def test_audit_tells_the_kinds_of_damage_apart(spark):
         "empty": b"",
     }
     unreadable = [(i, "unreadable", *[None] * 7) for i in (2, 3, 4, 5)]
-    expected = [(1, "ok", 8000, 2, 2, 2 / 8000, -32768 / 32767, 1, 25 / 32767), (6, "no_samples", 8000, 1, 0, 0, *[None] * 3)]
+    expected = [
+        (1, "ok", 8000, 2, 2, 2 / 8000, -32768 / 32767, 1, 25 / 32767),
+        (6, "no_samples", 8000, 1, 0, 0, *[None] * 3),
+    ]
     audited = amplitude_audit(recordings(spark, files)).drop("file_path")
     assert_rows(audited, [*expected, *unreadable, (7, "zero_bytes", *[None] * 7)], tolerance=1e-12)
 
@@ -143,7 +148,9 @@ def test_pitch_of_the_stored_recordings_follows_their_self_correlation(spark, st
 def test_formants_of_a_synthetic_vowel(spark):
     time, resonances = np.arange(16000) / 16000, (650, 1750, 2900)
     # Harmonics that fall by 6 dB per octave, as a voice's do, through one resonator per formant.
-    gains = {hz: math.prod(f * f / abs(f * f - hz * hz + 100j * hz) for f in resonances) / hz for hz in range(100, 4000, 100)}
+    gains = {
+        hz: math.prod(f * f / abs(f * f - hz * hz + 100j * hz) for f in resonances) / hz for hz in range(100, 4000, 100)
+    }
     vowel = sum(2e5 * gain * np.cos(2 * np.pi * hz * time) for hz, gain in gains.items())
     sound = np.concatenate([voice(0.2, 0, 16000), vowel + voice(1, 0, 16000, noise=10), voice(0.2, 0, 16000)])
     summary = articulation_summary(decode(recordings(spark, {"vowel": wav_bytes(sound, 16000)})))
@@ -211,7 +218,11 @@ def test_resampling_keeps_low_tones_in_time_and_removes_high_ones(spark, either_
     for rec_id, (hertz, rate) in enumerate(cases, 1):
         own = [row for row in rows if row[0] == rec_id]
         count = math.ceil(int(2.3 * rate) * 16000 / rate)
-        assert [(row[1], row[2], len(row[3])) for row in own] == [(0, rate, 16000), (1, rate, 16000), (2, rate, count - 32000)]
+        assert [(row[1], row[2], len(row[3])) for row in own] == [
+            (0, rate, 16000),
+            (1, rate, 16000),
+            (2, rate, count - 32000),
+        ]
         ideal = tone(hertz, 16000, count) * (hertz < 8000)
         assert np.abs(np.concatenate([row[3] for row in own]) - ideal).max() < 1e-3
 

@@ -33,7 +33,9 @@ def test_runs_bridge_silence_and_stop_at_overlap(spark, either_way):
 def test_timeline_equals_a_sweep_over_every_millisecond(spark, either_way):
     draw = random.Random(4)
     starts = [draw.randrange(0, 8000, 5) for _ in range(1000)]
-    turns = [(1, start, start + draw.choice([5, 5, 10, 25]), draw.choice("ABC")) for start in starts] + [(1, 90, 250, "D")]
+    turns = [
+        (1, start, start + draw.choice([5, 5, 10, 25]), draw.choice("ABC")) for start in starts
+    ] + [(1, 90, 250, "D")]
 
     def speaking(ms):
         return sorted({speaker for _, start, end, speaker in turns if start <= ms < end})
@@ -44,7 +46,9 @@ def test_timeline_equals_a_sweep_over_every_millisecond(spark, either_way):
     exact = [(1, EXACT, ms[0], ms[-1] + 1, who[0]) for who, ms in stretches if len(who) == 1]
     floors = [(who, next(own)[1][0]) for who, own in itertools.groupby(stretches, lambda stretch: stretch[0])]
     ends = [start for _, start in floors[1:]] + [stretches[-1][1][-1]]
-    bridged = [(1, BRIDGED, start, end, who[0]) for (who, start), end in zip(floors, ends, strict=True) if len(who) == 1]
+    bridged = [
+        (1, BRIDGED, start, end, who[0]) for (who, start), end in zip(floors, ends, strict=True) if len(who) == 1
+    ]
     assert_rows(exclusive_runs(found).drop("role"), exact + bridged)
 
 

@@ -25,7 +25,9 @@ def test_an_unfinished_commit_is_ignored_and_left_alone(spark, tmp_path):
     assert stored.appended("id bigint").isEmpty()
     stored.write(spark.range(2))
     interrupted = tmp_path / "commit-00000002"
-    spark.range(100, 101).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(interrupted))
+    spark.range(100, 101).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    ).parquet(str(interrupted))
     assert_rows(stored.latest(), [(0,), (1,)])
     stored.write(stored.missing(spark.range(3), ["id"]))
     assert_rows(stored.appended("id bigint"), [(0,), (1,), (2,)])
@@ -34,7 +36,21 @@ def test_an_unfinished_commit_is_ignored_and_left_alone(spark, tmp_path):
 
 def test_results_come_back_unchanged_and_replace_earlier_ones(spark, tmp_path):
     # Made-up texts that trip up CSV dialects.
-    texts = ["NULL", " padded\t", 'a,"b"', '"', '""', "end\\", '\\"', "x\r\ny\nz\r", "\r", "#note", "Δ ≥ 😀", "nul\0", None]
+    texts = [
+        "NULL",
+        " padded\t",
+        'a,"b"',
+        '"',
+        '""',
+        "end\\",
+        '\\"',
+        "x\r\ny\nz\r",
+        "\r",
+        "#note",
+        "Δ ≥ 😀",
+        "nul\0",
+        None,
+    ]
     moment = datetime.datetime(2024, 3, 31, 1, 30, 0, 123456, datetime.UTC)
     lists = [None, [], [None, "", 'x"y']]
     rows = [(text, 0.1 + 0.2 * i, lists[i % 3], [{"gain": 5e-324}], moment) for i, text in enumerate(texts)]
@@ -73,7 +89,9 @@ def test_listing_includes_empty_and_hidden_files_and_honours_the_limit(spark, tm
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     files = list_files(spark, str(tmp_path))
-    assert_rows(file_manifest(files, 3).select("rel_name", "size", "sendable"), [(n, s, s > 0) for n, s in sizes.items()])
+    assert_rows(
+        file_manifest(files, 3).select("rel_name", "size", "sendable"), [(n, s, s > 0) for n, s in sizes.items()]
+    )
     with pytest.raises(ValueError, match="exceed the limit"):
         file_manifest(files, 2)
 

@@ -47,7 +47,10 @@ def test_approximate_quantiles_are_close_in_rank(spark, distributions):
 
 def test_functionals_of_varying_and_of_constant_values(spark):
     rows = grouped(spark, varying=[1, 2, 4, 10, NAN, None], constant=[0.1] * 7, missing=[INF])
-    expected = [("varying", 4, 4.25, 3.491060, 1, 10, 0.848321, -0.929231), ("constant", 7, 0.1, 0, 0.1, 0.1, None, None)]
+    expected = [
+        ("varying", 4, 4.25, 3.491060, 1, 10, 0.848321, -0.929231),
+        ("constant", 7, 0.1, 0, 0.1, 0.1, None, None),
+    ]
     assert_rows(summaries.functionals(rows, BY), expected, tolerance=1e-6)
 
 

@@ -38,7 +38,8 @@ def block_length() -> Column:
 def cut_pcm(start: Column, stop: Column) -> Column:
     """A block's bytes for the instants of its signal from ``start`` up to ``stop``, both within the block."""
     step = 2 * F.col("channels")
-    return F.substr("pcm", ((start - F.col("start_instant")) * step + 1).cast("int"), ((stop - start) * step).cast("int"))
+    offset, length = (start - F.col("start_instant")) * step, (stop - start) * step
+    return F.substr("pcm", offset.cast("int") + 1, length.cast("int"))
 
 
 def to_mono(pcm: bytes | pa.Buffer, channels: int) -> np.ndarray:

@@ -33,12 +33,6 @@ def frame_step() -> Column:
     return quotient("rate", STEPS_PER_SECOND)
 
 
-def frame_count() -> Column:
-    """The number of whole frames in ``n_instants`` at ``rate``."""
-    spare = F.col("n_instants") - frame_length()
-    return F.when(spare >= 0, quotient(spare, frame_step()) + 1).otherwise(0)
-
-
 def changes_in(measure: Measure) -> Measure:
     """As ``delta_<name>``, the measure's change since the previous frame, which is 0 in the first."""
 

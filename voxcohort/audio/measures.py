@@ -146,7 +146,9 @@ def _formants(frames: Frames) -> np.ndarray:
     predictor = np.linalg.solve(correlation[:, np.abs(taps[:, None] - taps)], 1.0 * (taps == 0))
     nth_peak = _peaks(-np.abs(predictor @ np.exp(1j * np.pi / band[-1] * np.outer(taps, grid)))).cumsum(axis=1)
     formants = np.full((2, len(voiced)), np.nan)
-    formants[:, voiced] = [np.where(nth_peak[:, -1] > n, grid[(nth_peak > n).argmax(axis=1) + 1], np.nan) for n in (0, 1)]
+    formants[:, voiced] = [
+        np.where(nth_peak[:, -1] > n, grid[(nth_peak > n).argmax(axis=1) + 1], np.nan) for n in (0, 1)
+    ]
     return formants
 
 

@@ -60,7 +60,9 @@ def splice(blocks: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame
         .hint("shuffle_hash")
         .join(by_second, ["rec_id", "second"])
         .where(first < last)
-        .select(*signal, (F.col("paste_at") + first - cut_from).alias("start_instant"), cut_pcm(first, last).alias("pcm"))
+        .select(
+            *signal, (F.col("paste_at") + first - cut_from).alias("start_instant"), cut_pcm(first, last).alias("pcm")
+        )
     )
     empty = cuts.where(F.col("n_instants") == 0).select(*signal).distinct()
     return pieces.unionByName(empty.withColumns({"start_instant": F.lit(0), "pcm": F.lit(b"")}))

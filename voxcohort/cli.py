@@ -7,6 +7,8 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from voxcohort.commands import COMMANDS
 from voxcohort.runtime import build_session
 
@@ -45,8 +47,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand and print the first rows of its result."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand, in the given session or a new one, and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     command, rows = options.pop("command"), options.pop("show")
-    command(build_session(f"voxcohort {command.__name__}"), **options).show(rows, truncate=60)
+    command(spark or build_session(f"voxcohort {command.__name__}"), **options).show(rows, truncate=60)

@@ -89,7 +89,13 @@ def find_speakers(
 
 
 def isolate_by_turns(
-    spark: SparkSession, worklists: Sequence[str], audio: str, wave: str, turns: str, output: str, denoised: bool = False
+    spark: SparkSession,
+    worklists: Sequence[str],
+    audio: str,
+    wave: str,
+    turns: str,
+    output: str,
+    denoised: bool = False,
 ) -> DataFrame:
     """Cut each interviewee's speech out of the listed raw or denoised recordings, using diarized turns."""
     listed = _listed_audio(spark, worklists, audio, wave, denoised)

@@ -41,12 +41,16 @@ def fit_trees_in_cluster(
     """Fit on training sets of any size, several at a time; returns the importances and the scores."""
     spark = data.cases.sparkSession
     folder = scratch_folder(spark, "tree-scores")
-    actions = [partial(_fit_with_mllib, data, synthetic, number, fit, f"{folder}/{number}") for number, fit in fits.items()]
+    actions = [
+        partial(_fit_with_mllib, data, synthetic, number, fit, f"{folder}/{number}") for number, fit in fits.items()
+    ]
     outcomes = dict(zip(fits, run_together(spark, actions), strict=True))
     return outcomes, spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/*")
 
 
-def _fit_with_mllib(data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit, scores_path: str) -> Outcome:
+def _fit_with_mllib(
+    data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit, scores_path: str
+) -> Outcome:
     settings, as_vector = fit.model.classifier, array_to_vector(F.col("features")).alias("vector")
     members = project(FeatureTable(data.members([fit.set_id]), data.names), fit.projection).rows
     training = members.where("trained").select("label", as_vector)

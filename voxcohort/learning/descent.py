@@ -43,15 +43,21 @@ class Descent:
         self._point, self._gradient = np.where(accepted, self.trial, self._point), gradient
         self._values = np.where(accepted, np.column_stack([self._values[:, 1:], value]), self._values)
         # At zero, the absolute value absorbs as much of the gradient as it can.
-        self._slope = gradient + np.where(self._point, self._l1 * np.sign(self._point), np.clip(-gradient, -self._l1, self._l1))
+        absorbed = np.clip(-gradient, -self._l1, self._l1)
+        self._slope = gradient + np.where(self._point == 0, absorbed, self._l1 * np.sign(self._point))
         self.trial = np.where(accepted, self._next_trial(), self._point + step / 2)
         self.solution[self.open] = self._point
         self._steps_left -= 1
-        margin = self._tolerance * self._values[:, -1]
-        promised = -np.vecdot(self._slope, self.trial - self._point)
-        self._keep((self._values[:, 0] - self._values[:, -1] > margin) & (promised > 1e-3 * margin) & (self._steps_left > 0))
+        self._keep(self._is_improving() & (self._steps_left > 0))
+
+    def _is_improving(self) -> np.ndarray:
+        """Whether the remembered steps gained more than the tolerance and the next one promises anything."""
+        negligible = self._tolerance * self._values[:, -1]
+        gained, promised = self._values[:, 0] - self._values[:, -1], np.vecdot(self._slope, self._point - self.trial)
+        return (gained > negligible) & (promised > negligible / 1000)
 
     def _remember(self, step: np.ndarray, change: np.ndarray) -> None:
+        """Note how the gradient changed along a step, in the coefficients that moved."""
         change = change * (step != 0)
         bend = _dots(step, change)
         useful = bend > 1e-300
@@ -59,6 +65,7 @@ class Descent:
         self._memory = [*self._memory[1 - _MEMORY :], (step, change, useful / np.where(useful, bend, 1))]
 
     def _next_trial(self) -> np.ndarray:
+        """A full quasi-Newton step by the two-loop recursion, in which no penalised coefficient crosses zero."""
         direction, shares = -self._slope, []
         for step, change, weight in reversed(self._memory):
             shares.append(weight * _dots(step, direction))
@@ -78,6 +85,7 @@ class Descent:
         return np.where(spoilt, project(-self._stretch * self._scale * self._slope), trial) if spoilt.any() else trial
 
     def _keep(self, unfinished: np.ndarray) -> None:
+        """Drop the rows of finished problems from all state, so that they cost nothing further."""
         if unfinished.all():
             return
         for name in ("open", "trial", "_l1", "_l2", "_scale", "_point", "_gradient", "_slope", "_values", "_stretch"):

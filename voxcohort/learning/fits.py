@@ -53,7 +53,9 @@ class Fit:
     def real_sample(self, block: CaseBlock) -> Sample:
         """The training cases within a block."""
         own = block.trained(self.set_id)
-        return Sample(self.projection(block.features[own]), block.labels[own, self.set_id], block.places[own, self.set_id])
+        return Sample(
+            self.projection(block.features[own]), block.labels[own, self.set_id], block.places[own, self.set_id]
+        )
 
     def synthetic_sample(self, projected: np.ndarray, serials: np.ndarray) -> Sample:
         """Synthetic cases, which take the places after the real minority."""

@@ -22,7 +22,9 @@ _MODULUS = 2**31 - 1
 
 def noise_keys(seed: int) -> list[Column]:
     """Two columns from which ``untie`` derives a case's noise in every feature, whatever its label."""
-    return [F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "row_id"), _MODULUS).alias(name) for name in ("shift", "stride")]
+    return [
+        F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "row_id"), _MODULUS).alias(name) for name in ("shift", "stride")
+    ]
 
 
 def untie(centred, magnitude, shift, stride, slot, n_cases: int):
@@ -76,9 +78,13 @@ def mutual_information_of_columns(columns: np.ndarray, labels: np.ndarray) -> np
         beyond = np.full((len(own), k), np.inf)
         padded = np.hstack([-beyond, own, beyond])
         # The k nearest classmates form one of the k + 1 windows of k + 1 sorted values around a case.
-        reaches = [np.maximum(own - padded[:, i : i + size], padded[:, i + k : i + k + size] - own) for i in range(k + 1)]
+        reaches = [
+            np.maximum(own - padded[:, i : i + size], padded[:, i + k : i + k + size] - own) for i in range(k + 1)
+        ]
         radii = np.minimum.reduce(reaches)
         ends = zip(other, own - radii, own + radii, strict=True)
-        intruders = np.array([values.searchsorted(high) - values.searchsorted(low, "right") for values, low, high in ends])
+        intruders = np.array(
+            [values.searchsorted(high) - values.searchsorted(low, "right") for values, low, high in ends]
+        )
         totals += size * (digammas[k] - digammas[size]) - digammas[k + np.maximum(intruders, 0)].sum(axis=1)
     return np.maximum(digammas[len(labels)] + totals / len(labels), 0)

@@ -90,7 +90,9 @@ def _descend(
         classifier, curvature = fits[number].model.classifier, curvatures[number]
         penalty = np.append(np.ones(len(curvature) - 1), 0) / strengths[:, None]
         l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        descents[number] = Descent(np.zeros_like(penalty), l1, l2, curvature, _TOLERANCES[precision], classifier.max_steps)
+        descents[number] = Descent(
+            np.zeros_like(penalty), l1, l2, curvature, _TOLERANCES[precision], classifier.max_steps
+        )
     while unfinished := {number: descent for number, descent in descents.items() if descent.open.size}:
         trials = {n: Candidates(own.trial.astype(precision), problems[n][1][own.open]) for n, own in unfinished.items()}
         for number, total in cases.total(trials, _loss_and_gradient).items():
@@ -114,7 +116,8 @@ def _loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.n
         part = slice(start, start + at_once)
         features, weights = sample.features[part].astype(precision, copy=False), case_weights[part]
         if candidates.left_out[0] != _NO_FOLD:
-            weights = (weights * (sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]))[candidates.left_out]
+            outside_fold = sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]
+            weights = (weights * outside_fold)[candidates.left_out]
         errors = candidates.margins(features) * signs[part]
         losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.minimum(np.abs(errors), _CERTAIN)))
         residuals = weights * signs[part] * -np.expm1(-losses)

@@ -81,7 +81,11 @@ def model_grid(*models: Model, reducers: Mapping[str, Reducer] = REDUCERS) -> li
     ]
 
 
-_LASSO_MODELS = (Model("{} - Balanced", BALANCED), Model("{} - SMOTE", Logistic(), smote_neighbours=5), Model("{} - L1", LASSO))
+_LASSO_MODELS = (
+    Model("{} - Balanced", BALANCED),
+    Model("{} - SMOTE", Logistic(), smote_neighbours=5),
+    Model("{} - L1", LASSO),
+)
 
 GRIDS: Mapping[str, Sequence[Model]] = {
     "imbalanced": model_grid(

@@ -89,7 +89,9 @@ class _Cells:
         firsts = points.groupBy("group").agg(F.min_by("vector", "row_id").alias("vector")).toArrow()
         # All centres together must fit a task. Cells that stay too large are searched in shards.
         affordable = CELLS_PER_TASK.of(points) // max(1, sum(map(len, firsts["vector"])))
-        wanted = {group: min(4 * size // VECTORS_PER_CELL.of(points), affordable, 2048) for group, size in sizes.items()}
+        wanted = {
+            group: min(4 * size // VECTORS_PER_CELL.of(points), affordable, 2048) for group, size in sizes.items()
+        }
         drawn = points.where(_sampled(wanted, sizes, SEED)).toArrow().sort_by("row_id").select(firsts.column_names)
         starts = pa.concat_tables([firsts, drawn.cast(firsts.schema)])
         centres = {group: own for group, _, own in _by_group(starts["group"], starts["vector"])}
@@ -172,7 +174,9 @@ def _move_to_means(points: DataFrame, centres: Mapping[int, np.ndarray]) -> dict
             home = _remoteness(matrix, centres[group]).argmin(axis=1)
             yield group, (home == np.arange(len(centres[group]))[:, None]) @ np.insert(matrix, 0, 1, axis=1)
 
-    totals = {group: flat.reshape(len(centres[group]), -1) for group, flat in sum_by_key((points, sums_per_cell)).items()}
+    totals = {
+        group: flat.reshape(len(centres[group]), -1) for group, flat in sum_by_key((points, sums_per_cell)).items()
+    }
     filled = {group: total[total[:, 0] > 0] for group, total in totals.items()}
     return {group: total[:, 1:] / total[:, :1] for group, total in filled.items()}
 

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.functions.vectors import constant
 from voxcohort.learning.information import mutual_information, mutual_information_of_columns, noise_keys, untie
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_lists, to_matrix
@@ -99,7 +98,9 @@ def feature_statistics(data: TrainingSets, set_ids: Sequence[int], with_informat
     return mutual_information(untied, by, data.n_rows).join(scaling, by).select(*by, "center", "spread", "mi")
 
 
-def _statistics_by_columns(data: TrainingSets, set_ids: Sequence[int], with_information: bool, per_task: int) -> DataFrame:
+def _statistics_by_columns(
+    data: TrainingSets, set_ids: Sequence[int], with_information: bool, per_task: int
+) -> DataFrame:
     n_rows = data.n_rows
 
     def describe(slots: np.ndarray, columns: np.ndarray, rows: pa.Table) -> pa.Table:
@@ -153,7 +154,9 @@ def fit_components(data: TrainingSets, scalings: Mapping[int, Projection], count
 
     # Wide features make large cross products, so a pass takes on only as many sets as a task can hold.
     set_ids, per_pass = list(scalings), max(1, CELLS_PER_TASK.of(data.cases) // (len(data.names) + 1) ** 2)
-    passes = [(data.cases, partial(cross_products, set_ids[i : i + per_pass])) for i in range(0, len(set_ids), per_pass)]
+    passes = [
+        (data.cases, partial(cross_products, set_ids[i : i + per_pass])) for i in range(0, len(set_ids), per_pass)
+    ]
     fitted = {}
     for set_id, flat in (sum_by_key(*passes, finish=decompose) if passes else {}).items():
         scaling = scalings[set_id]

@@ -34,10 +34,11 @@ def _models(terms: DataFrame, names: Sequence[str]) -> DataFrame:
         .when(~is_intercept & ~(is_finite("center") & is_finite("spread")), "has no finite scaling")
     )
     spread = F.when(F.col("spread") == 0, 1.0).otherwise(F.col("spread"))
+    feature = F.when(slot >= 0, F.array(slot, "center", spread, "coefficient"))
     return terms.groupBy(*MODEL_KEY).agg(
         F.min(F.concat("term", F.lit(" "), problem)).alias("problem"),
         F.coalesce(F.max(F.when(is_intercept, F.col("coefficient"))), F.lit(0.0)).alias("intercept"),
-        F.sort_array(F.collect_set(F.when(slot >= 0, F.array(slot, "center", spread, "coefficient")))).alias("features"),
+        F.sort_array(F.collect_set(feature)).alias("features"),
     )
 
 
@@ -65,7 +66,9 @@ def score_cohort(terms: DataFrame, table: FeatureTable) -> DataFrame:
                 rows = {"number": np.full(len(margin), number, np.int32), "row_id": batch["row_id"], "margin": margin}
                 yield pa.record_batch(rows).filter(~np.isnan(margin))
 
-    keys = [constant([model[key] for model in usable], "array<string>")[F.col("number")].alias(key) for key in MODEL_KEY]
+    keys = [
+        constant([model[key] for model in usable], "array<string>")[F.col("number")].alias(key) for key in MODEL_KEY
+    ]
     margin = F.col("margin")
     return (
         table.rows.select("row_id", "features")

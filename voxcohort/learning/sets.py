@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import quotient
 from voxcohort.functions.vectors import constant, values_by_name
-from voxcohort.learning.splits import FOLDS, TEST_SHARE, holdout_sizes, labelled_cases, shuffle_classes, stratified_split
+from voxcohort.learning.splits import (
+    FOLDS,
+    TEST_SHARE,
+    holdout_sizes,
+    labelled_cases,
+    shuffle_classes,
+    stratified_split,
+)
 from voxcohort.matrices import to_lists, to_matrix
 from voxcohort.operators.features import FeatureTable
 from voxcohort.runtime import materialize, task_count
@@ -82,7 +89,8 @@ class TrainingSets:
     def draw(cls, table: FeatureTable, targets: Sequence[str], design: Design = Design()) -> TrainingSets:
         """Split and fold the cases of every target. Only the narrow labels are ranked; features move once."""
         n_rows = table.rows.count()
-        split = stratified_split(shuffle_classes(labelled_cases(table, targets), design.seed, n_rows), design.test_share)
+        shuffled = shuffle_classes(labelled_cases(table, targets), design.seed, n_rows)
+        split = stratified_split(shuffled, design.test_share)
         by_target = F.map_from_entries(F.collect_list(F.struct("target", "roles")))
         no_roles = F.array_repeat(_role(F.lit(False), F.lit(ABSENT), F.lit(ABSENT)), len(design.parts))
         roles = F.flatten(F.transform(values_by_name(by_target, targets), lambda found: F.coalesce(found, no_roles)))
@@ -117,7 +125,7 @@ class TrainingSets:
         return cls(stored, table.names, [TrainingSet("", ALL_CASES, (n_rows, 0), (0, 0))], n_rows)
 
     def members(self, set_ids: Iterable[int]) -> DataFrame:
-        """One row per set and case: ``set_id``, ``row_id``, ``label``, whether it is ``trained`` on, and ``features``."""
+        """One row per set and case: ``set_id``, ``row_id``, ``label``, ``trained`` and ``features``."""
         set_id = F.col("set_id")
         return (
             self.cases.withColumn("set_id", F.explode(constant(list(set_ids), "array<int>")))
@@ -142,7 +150,10 @@ def _with_roles(split: DataFrame, design: Design) -> DataFrame:
     ranked = split.withColumn("rank", F.col("place") - F.col("class_test_rows")).withColumn(
         "kept", (rank < minority) | (minority == 0) if design.undersample else F.lit(True)
     )
-    roles = {HOLDOUT: _role(kept, label, F.greatest(rank, F.lit(ABSENT))), ALL_CASES: _role(kept, label, F.col("place"))}
+    roles = {
+        HOLDOUT: _role(kept, label, F.greatest(rank, F.lit(ABSENT))),
+        ALL_CASES: _role(kept, label, F.col("place")),
+    }
     for fold in range(design.folds):
         own_fold = rank % design.folds
         place = rank - quotient(rank, design.folds) - (own_fold > fold).cast("int")
@@ -208,5 +219,5 @@ def sum_by_key(
         return zip(batch["key"].to_pylist(), (total.values.to_numpy(False) for total in batch["total"]), strict=True)
 
     partial = reduce(DataFrame.union, [rows.mapInArrow(accumulate(summand, None), schema) for rows, summand in passes])
-    merged = partial.repartition(task_count(partial.sparkSession), "key").mapInArrow(accumulate(subtotals, finish), schema)
-    return dict(subtotals(merged.toArrow()))
+    by_key = partial.repartition(task_count(partial.sparkSession), "key")
+    return dict(subtotals(by_key.mapInArrow(accumulate(subtotals, finish), schema).toArrow()))

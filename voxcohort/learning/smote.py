@@ -113,7 +113,8 @@ class Oversampler:
         for side in ("parent", "neighbour"):
             features = self.data.cases.select(F.col("row_id").alias(f"{side}_row_id"), F.col("features").alias(side))
             rows = rows.join(features, f"{side}_row_id")
-        return rows.withColumn("features", interpolate("group", "parent", "neighbour", "fraction")).drop("parent", "neighbour")
+        between = interpolate("group", "parent", "neighbour", "fraction")
+        return rows.withColumn("features", between).drop("parent", "neighbour")
 
     def _projected_cases(self, minority_only: bool) -> DataFrame:
         classes = [(minority, self.data.sets[minority.set_id].minority_label) for minority in self.minorities]

@@ -36,7 +36,10 @@ def shuffle_classes(cases: DataFrame, seed: int = SEED, largest: int | None = No
     largest = largest_group(cases, ["target"]) if largest is None else largest
     drawn = colocate(cases, ["target"], largest).withColumn("_draw", uniform_draw(seed, "target", "row_id"))
     ranked = Ordered.of(drawn, ["target"], ["_draw", "row_id"], largest, F.col("_draw") * largest).scan(
-        _cases=row_number(), _positives=running_sum("label"), n0=whole_group(F.sum, 1 - F.col("label")), n1=whole_group(F.sum, "label")
+        _cases=row_number(),
+        _positives=running_sum("label"),
+        n0=whole_group(F.sum, 1 - F.col("label")),
+        n1=whole_group(F.sum, "label"),
     )
     place = _of_own_class(F.col("_cases") - F.col("_positives"), F.col("_positives")) - 1
     placed = ranked.rows.withColumns({"place": place, "class_rows": _of_own_class(F.col("n0"), F.col("n1"))})

@@ -65,13 +65,17 @@ class Trained:
 class Trainer:
     """Fits the preprocessing that ``reducers`` need on the sets ``set_ids`` once, and then any models on top."""
 
-    def __init__(self, data: TrainingSets, set_ids: Sequence[int], reducers: Iterable[Reducer], smote_slack: float = 0.0):
+    def __init__(
+        self, data: TrainingSets, set_ids: Sequence[int], reducers: Iterable[Reducer], smote_slack: float = 0.0
+    ):
         reducers = set(reducers)
         self.data, self.smote_slack = data, smote_slack
         self._profiles = fit_profiles(data, set_ids, any(reducer.kind == "best" for reducer in reducers))
         scalings = {set_id: profile.scaling for set_id, profile in self._profiles.items()}
         self._components = {
-            reducer: fit_components(data, scalings, reducer.size) for reducer in reducers if reducer.kind == "components"
+            reducer: fit_components(data, scalings, reducer.size)
+            for reducer in reducers
+            if reducer.kind == "components"
         }
 
     def train(self, requests: Iterable[tuple[int, Model]], score_trained: bool = False) -> Trained:

@@ -17,7 +17,8 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column, with nulls in place of NaN."""
     rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(matrix.ravel(), from_pandas=True))
+    offsets = np.arange(rows + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
 def group_rows(keys: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:

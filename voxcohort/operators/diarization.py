@@ -45,8 +45,8 @@ def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int =
             .select(*SEGMENT_KEY, "segment_no", F.lit(1.0).alias("size"), unit_vector("embedding").alias("centroid"))
         )
         clustered = _cluster(points, linkage, usable.largest).drop("size", "centroid")
-        appears = F.expr("int(segment_no = cluster)")
-        counted = Ordered.of(clustered, ["rec_id"], ["cluster", "segment_no"], usable.largest).scan(n=running_sum(appears))
+        by_cluster = Ordered.of(clustered, ["rec_id"], ["cluster", "segment_no"], usable.largest)
+        counted = by_cluster.scan(n=running_sum(F.expr("int(segment_no = cluster)")))
         return counted.rows.selectExpr("rec_id", "segment_no", "start_s", "end_s", "int(n - 1) AS speaker")
 
     return along_segments(segments, has_vector(dimensions), speakers)

@@ -34,7 +34,9 @@ def median_split(rows: DataFrame, scores: Sequence[str], keep_nulls: bool = Fals
     labels = {}
     for score, (median,) in column_quantiles(rows, scores, [0.5]).items():
         value, missing = quoted(score), "NULL" if keep_nulls else "0"
-        labels[f"{score}_binary"] = F.expr(f"if(abs({value}) < double('inf'), int({value} > {median or 0}d), {missing})")
+        labels[f"{score}_binary"] = F.expr(
+            f"if(abs({value}) < double('inf'), int({value} > {median or 0}d), {missing})"
+        )
     return rows.withColumns(labels)
 
 

@@ -244,7 +244,11 @@ def bounded_roc_auc(scores: DataFrame, by: Sequence[str], cuts: int = 255) -> Da
         rows.join(lookup_table(rows.groupBy(*by).agg(sketch.alias("_cuts"))), list(by))
         .withColumn("_below", below)
         .groupBy(*by, "_below", F.get("_cuts", "_below").eqNullSafe(score).alias("_on_cut"))
-        .agg(F.count_if(positive).alias("n1"), F.count_if(~positive).alias("n0"), (F.min(score) < F.max(score)).alias("mixed"))
+        .agg(
+            F.count_if(positive).alias("n1"),
+            F.count_if(~positive).alias("n0"),
+            (F.min(score) < F.max(score)).alias("mixed"),
+        )
     )
     # A group has at most 2 * cuts + 1 buckets.
     negatives_through = F.sum("n0").over(Window.partitionBy(*by).orderBy("_below", "_on_cut"))

@@ -149,7 +149,8 @@ class Ordered:
         if approximate_place is not None:
             return cls(rows.withColumn(TILE, F.floor(approximate_place / limit)), by, order, largest, tiled=True)
         ranges = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
-        return cls(materialize(ranges.withColumn(TILE, F.spark_partition_id())), by, order, largest, tiled=True, stored=True)
+        tiles = materialize(ranges.withColumn(TILE, F.spark_partition_id()))
+        return cls(tiles, by, order, largest, tiled=True, stored=True)
 
     @property
     def rows(self) -> DataFrame:

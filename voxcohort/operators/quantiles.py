@@ -35,7 +35,9 @@ def quantiles(
         columns = [found[i].alias(name) for i, name in enumerate(fractions)]
         return values.groupBy(*by).agg(F.count("*").alias("n"), *columns)
     counts = _pull_into_brackets(values, by, sorted(fractions.values())).groupBy(*by, "value").count()
-    ranked = Ordered.of(counts, by, ["value"], largest).scan(through=running_sum("count"), n=whole_group(F.sum, "count"))
+    ranked = Ordered.of(counts, by, ["value"], largest).scan(
+        through=running_sum("count"), n=whole_group(F.sum, "count")
+    )
     columns = [
         ranked_quantile(F.col("count"), F.col("through"), F.col("n"), fraction).alias(name)
         for name, fraction in fractions.items()

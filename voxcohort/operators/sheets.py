@@ -62,7 +62,9 @@ def drop_sparse_rows(rows: DataFrame, max_missing: int) -> DataFrame:
 
 def column_audit(sheet_rows: DataFrame) -> DataFrame:
     """Per ``column_name``, how many cells are numbers, say that they are missing, or are junk."""
-    cells = sheet_rows.select(F.inline(F.arrays_zip("names", "texts", "numbers")).alias("column_name", "text", "number"))
+    cells = sheet_rows.select(
+        F.inline(F.arrays_zip("names", "texts", "numbers")).alias("column_name", "text", "number")
+    )
     lost = F.col("number").isNull()
     return cells.groupBy("column_name").agg(
         F.count("*").alias("n_cells"),

@@ -262,7 +262,9 @@ def search_feature_count(
     The report lists the ``selected`` features with their ``importances``, and the five most important.
     """
     # Ties go to the lowest model name, which the padding makes the smallest count.
-    models = [Model(f"Boosted {k:05d}", search.trees, Reducer("best", k), search.smote_neighbours) for k in search.counts]
+    models = [
+        Model(f"Boosted {k:05d}", search.trees, Reducer("best", k), search.smote_neighbours) for k in search.counts
+    ]
     experiment = Experiment(table, targets, models, Design(seed=seed))
     winners = _choose_winners(experiment, search.fold_threshold, folder)
     refit_trees = replace(search.trees, weighting=search.refit_weighting)

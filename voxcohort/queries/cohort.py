@@ -65,7 +65,7 @@ def wave_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_code_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each raw code occurs in each cut-off flag, which shows what labelling hides: stray and missing codes."""
+    """How often each raw code occurs in each cut-off flag, including the stray and missing ones."""
     codes = [
         melt(table.rows, [], flags, "flag", "value")
         for table, flags in zip(both_waves(spark, folder), (BASELINE_FLAGS, FOLLOWUP.clinical_targets), strict=True)

@@ -71,7 +71,9 @@ def describe(recordings: DataFrame) -> DataFrame:
 
     @F.arrow_udf("rate int, channels int, n_instants bigint")
     def audio_format(heads: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array([wav and wav[:3] for wav in map(parse_wav, map(_bytes_of, heads), sizes.to_pylist())], described)
+        return pa.array(
+            [wav and wav[:3] for wav in map(parse_wav, map(_bytes_of, heads), sizes.to_pylist())], described
+        )
 
     # Most files have the plain 44-byte header, and then only that needs to reach Python.
     plain = (F.substring("wav_bytes", 13, 8) == b"fmt \x10\0\0\0") & (F.substring("wav_bytes", 37, 4) == b"data")

@@ -30,7 +30,16 @@ _SHEET_ROW = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 256
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError, OSError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+    EOFError,
+    RuntimeError,
+    OSError,
+)
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +75,9 @@ def damaged_workbooks(opened: DataFrame) -> DataFrame:
 
 def workbook_cells(opened: DataFrame) -> DataFrame:
     """One row per non-empty cell, with its column's ``header``, its ``cell_text`` and its ``number``."""
-    return opened.select("file_path", "row_no", "header", F.inline("cells")).select(
-        "file_path", "row_no", "column_no", F.get("header", F.col("column_no") - 1).alias("header"), "cell_text", "number"
-    )
+    cells = opened.select("file_path", "row_no", "header", F.inline("cells"))
+    header = F.get("header", F.col("column_no") - 1).alias("header")
+    return cells.select("file_path", "row_no", "column_no", header, "cell_text", "number")
 
 
 def workbook_rows(opened: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ class Wave:
     def features(self, columns: Iterable[str]) -> list[str]:
         """The acoustic features among ``columns``, found by name and never by position."""
         questionnaires = tuple(self.questionnaire_prefix + form for form in ("ysr_", "pq14_", "pq16_"))
-        return [name for name in columns if name.startswith(self.feature_prefix) and not name.startswith(questionnaires)]
+        return [
+            name for name in columns if name.startswith(self.feature_prefix) and not name.startswith(questionnaires)
+        ]
 
 
 BASELINE = Wave("baseline", questionnaire_prefix="", feature_prefix="baseline_")
