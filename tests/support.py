@@ -17,7 +17,7 @@ SMALL_LIMITS = {
     runtime.ROWS_PER_TASK: 4,
     runtime.CELLS_PER_TASK: 32,
     runtime.INSTANTS_PER_TILE: 1500,
-    runtime.BROADCAST_ROWS: 1,
+    runtime.BROADCAST_BYTES: 1,
 }
 NAN, INF = math.nan, math.inf
 

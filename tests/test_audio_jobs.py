@@ -197,7 +197,7 @@ def test_track_functionals_are_appended_once_per_file(spark, tmp_path):
 
 
 def test_study_table_takes_the_best_route_and_reports_each_stage(spark, tmp_path):
-    sound = wav_bytes(np.concatenate([voice(1, 0), voice(1, 150), voice(1, 0)]))
+    sound = wav_bytes(np.column_stack([np.concatenate([voice(1, 0), voice(1, 150), voice(1, 0)])] * 2))
     files = {
         "IB-00001.wav": sound,
         "IB-00002.wav": sound,

@@ -7,7 +7,19 @@ import struct
 import numpy as np
 import pytest
 
-from tests.support import NAN, assert_rows, mono, read_wav, recordings, stored_rows, table, tuples, voice, wav_bytes
+from tests.support import (
+    NAN,
+    assert_rows,
+    limits,
+    mono,
+    read_wav,
+    recordings,
+    stored_rows,
+    table,
+    tuples,
+    voice,
+    wav_bytes,
+)
 from voxcohort.audio import measures
 from voxcohort.audio.acoustics import acoustic_features, articulation_summary
 from voxcohort.audio.denoise import denoise, noise_profile
@@ -17,6 +29,7 @@ from voxcohort.audio.resample import resample
 from voxcohort.plans.corpus import amplitude_audit, store_blocks
 from voxcohort.plans.speakers import clips_of_segments
 from voxcohort.queries import signals
+from voxcohort.runtime import INSTANTS_PER_TILE, ROWS_PER_TASK
 from voxcohort.sources.store import read_parquet
 from voxcohort.sources.wav import decode
 
@@ -39,6 +52,14 @@ def blocks(spark):
     return decode(recordings(spark, CORPUS))
 
 
+@pytest.fixture(params=["blocks", "small tiles of blocks", "small tiles of files", "long files apart"])
+def audio(request, spark, blocks):
+    """The corpus in each of the ways in which it can reach an analysis."""
+    instants = {"blocks": 100_000, "long files apart": 300}.get(request.param, 1500)
+    with limits(spark, {INSTANTS_PER_TILE: instants, ROWS_PER_TASK: instants // 100}):
+        yield blocks if "blocks" in request.param else recordings(spark, CORPUS).select("rec_id", "wav_bytes")
+
+
 def frames_of(signal, rate):
     return [signal[start : start + rate // 20] for start in range(0, len(signal) - rate // 20 + 1, rate // 40)]
 
@@ -112,8 +133,8 @@ def test_stored_blocks_hold_each_mono_instant_once(spark, tmp_path):
     assert_rows(read_parquet(spark, f"{tmp_path}/rejected").drop("file_path"), [(6, "no_samples"), (7, "unreadable")])
 
 
-def test_frame_measures_and_their_changes_equal_their_definitions(blocks, either_way):
-    frames = measure_frames(blocks, [*SHORT_TERM, *map(changes_in, SHORT_TERM)])
+def test_frame_measures_and_their_changes_equal_their_definitions(audio):
+    frames = measure_frames(audio, [*SHORT_TERM, *map(changes_in, SHORT_TERM)])
     expected = []
     for rec_id, (rate, signal) in SIGNALS.items():
         matrix = short_term_matrix(signal, rate)
@@ -159,7 +180,7 @@ def test_formants_of_a_synthetic_vowel(spark):
     assert found["onset_bark_5"].n == found["offset_delta_delta_mfcc_2"].n == 1
 
 
-def test_speech_is_the_runs_of_loud_frames(blocks, either_way):
+def test_speech_is_the_runs_of_loud_frames(audio):
     expected = []
     for rec_id, (rate, signal) in SIGNALS.items():
         energies = [np.mean(frame**2) for frame in frames_of(signal, rate)]
@@ -168,7 +189,7 @@ def test_speech_is_the_runs_of_loud_frames(blocks, either_way):
         for number, run in enumerate(runs, 1):
             start, end = run[0] * (rate // 40), run[-1] * (rate // 40) + rate // 20
             expected.append((rec_id, number, len(run), start / rate, end / rate))
-    assert_rows(detect_speech(blocks), expected)
+    assert_rows(detect_speech(audio), expected)
 
 
 def test_speech_detection_takes_the_callers_scorer(blocks):
@@ -177,14 +198,14 @@ def test_speech_detection_takes_the_callers_scorer(blocks):
     assert (start, end) == pytest.approx((1.1, 1.3), abs=0.03)
 
 
-def test_noise_profile_pools_all_windows(blocks, either_way):
+def test_noise_profile_pools_all_windows(audio):
     taper, expected = np.hanning(1025)[:-1], []
     for rec_id, (rate, signal) in SIGNALS.items():
         if windows := [signal[start : start + 1024] * taper for start in range(0, len(signal) - 1023, 256)]:
             levels = 20 * np.log10(np.abs(np.fft.rfft(windows)).clip(1e-5))
             moments = enumerate(zip(levels.mean(axis=0), levels.std(axis=0), strict=True))
             expected += [(rec_id, k, len(windows), k * rate / 1024, m, s, m + 0.2 * s) for k, (m, s) in moments]
-    assert_rows(noise_profile(blocks), expected, tolerance=1e-6)
+    assert_rows(noise_profile(audio), expected, tolerance=1e-6)
 
 
 def test_denoising_spares_speech_and_leaves_no_trace_of_tiles(blocks, either_way):

@@ -57,7 +57,7 @@ def test_results_come_back_unchanged_and_replace_earlier_ones(spark, tmp_path):
     schema = "text string, number double, names array<string>, gains array<struct<gain: double>>, at timestamp"
     save_results(table(spark, schema, rows[0]), str(tmp_path))
     saved = save_results(table(spark, schema, *rows, ("", INF, None, [None, {"gain": NAN}], moment)), str(tmp_path))
-    assert_rows(saved, [*rows, (None, None, None, [None, {"gain": None}], moment)])
+    assert_rows(saved, [*rows, ("", None, None, [None, {"gain": None}], moment)])
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):

@@ -43,9 +43,9 @@ MEASURES = tuple(f"{family}_{name}" for family, names in _FAMILIES.items() for n
 FEATURES = tuple(feature_names(MEASURES))
 
 
-def articulation_summary(blocks: DataFrame) -> DataFrame:
+def articulation_summary(audio: DataFrame) -> DataFrame:
     """Per signal and ``measure``, statistics of the spectrum where voicing starts or stops, and of the formants."""
-    return _articulation(measure_frames(blocks, _ARTICULATION), signal_keys(blocks))
+    return _articulation(measure_frames(audio, _ARTICULATION), signal_keys(audio))
 
 
 def _articulation(frames: FeatureTable, keys: Sequence[str]) -> DataFrame:
@@ -60,13 +60,13 @@ def _articulation(frames: FeatureTable, keys: Sequence[str]) -> DataFrame:
     return feature_functionals(FeatureTable(frames.rows.withColumn("features", values), ARTICULATION_MEASURES), keys)
 
 
-def acoustic_features(blocks: DataFrame) -> FeatureTable:
+def acoustic_features(audio: DataFrame) -> FeatureTable:
     """One row with ``n_frames`` and the ``FEATURES`` per signal that has a frame. Undefined features are null.
 
     The audio is analysed once, into a stored frame table from which all four families are derived.
     """
-    keys = signal_keys(blocks)
-    frames = measure_frames(blocks, [*_SHORT_TERM, *_ARTICULATION, PITCH]).transform(materialize)
+    keys = signal_keys(audio)
+    frames = measure_frames(audio, [*_SHORT_TERM, *_ARTICULATION, PITCH]).transform(materialize)
     contours = frames.rows.select(
         *keys,
         "frame_no",

@@ -1,4 +1,4 @@
-"""The block table, in which all audio travels.
+"""The block table, in which audio is cut, shuffled and stored.
 
 A row is a bounded piece of one signal: the signal's key columns, its ``rate``, ``channels`` and
 total ``n_instants``, and the interleaved 16-bit samples ``pcm`` from ``start_instant`` on. An
@@ -7,27 +7,21 @@ instant is one sample of every channel. The blocks of a signal hold each instant
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from voxcohort.functions.numeric import quotient
-from voxcohort.runtime import INSTANTS_PER_TILE, task_count
 
 BLOCK_SCHEMA = "rate int, channels int, n_instants bigint, start_instant bigint, pcm binary"
 BLOCK_COLUMNS = ("rate", "channels", "n_instants", "start_instant", "pcm")
 FULL_SCALE = 32768
 
 
-def signal_keys(blocks: DataFrame) -> list[str]:
-    """The columns that say which signal a block belongs to."""
-    return [name for name in blocks.columns if name not in BLOCK_COLUMNS]
+def signal_keys(audio: DataFrame) -> list[str]:
+    """The columns that say which signal a block, or a whole file in ``wav_bytes``, belongs to."""
+    return [name for name in audio.columns if name not in (*BLOCK_COLUMNS, "wav_bytes")]
 
 
 def block_length() -> Column:
@@ -42,7 +36,7 @@ def cut_pcm(start: Column, stop: Column) -> Column:
     return F.substr("pcm", offset.cast("int") + 1, length.cast("int"))
 
 
-def to_mono(pcm: bytes | pa.Buffer, channels: int) -> np.ndarray:
+def to_mono(pcm: memoryview | pa.Buffer, channels: int) -> np.ndarray:
     """The mean over the channels of each instant, from -1 to 1."""
     samples = np.frombuffer(pcm, "<i2")
     return (samples if channels == 1 else samples.reshape(-1, channels) @ np.ones(channels)) / (channels * FULL_SCALE)
@@ -80,83 +74,3 @@ def with_levels(blocks: DataFrame) -> DataFrame:
 
     measured_blocks = blocks.withColumns({"length": block_length(), "_levels": levels("pcm", "channels")})
     return measured_blocks.select("*", "_levels.*").drop("pcm", "_levels")
-
-
-@dataclass(frozen=True)
-class Tile:
-    """The instants from ``start`` up to ``stop`` of one mono signal, with some context on either side."""
-
-    rate: int
-    n_instants: int
-    start: int
-    stop: int
-    origin: int
-    mono: np.ndarray
-    """The samples at hand, from instant ``origin`` on."""
-
-    def samples(self, start: int, stop: int) -> np.ndarray:
-        """The signal from ``start`` up to ``stop``, with zeros outside the recording."""
-        window = np.zeros(stop - start)
-        first, last = max(start, self.origin), min(stop, self.origin + len(self.mono))
-        window[first - start : last - start] = self.mono[first - self.origin : last - self.origin]
-        return window
-
-
-def tile_span(blocks: DataFrame, step: Column | int) -> Column:
-    """The instants in a tile: the greatest multiple of ``step`` within the session's limit, at least one."""
-    return F.greatest(quotient(F.lit(INSTANTS_PER_TILE.of(blocks)), step), F.lit(1)) * step
-
-
-def to_tiles(blocks: DataFrame, step: Column | int, before: Column | int, after: Column | int) -> DataFrame:
-    """Regroup blocks into numbered tiles whose length is a multiple of ``step``.
-
-    Each tile also gets copies of the ``before`` and ``after`` instants next to it, so tiles are
-    analysed independently and their borders leave no trace. This shuffle is what spreads a long
-    recording, or a task full of recordings, over the cluster.
-    """
-    keys = [*signal_keys(blocks), "rate", "channels", "n_instants", "tile"]
-    span, tile, start = F.col("span"), F.col("tile"), F.col("start_instant")
-    stop = start + block_length()
-    reached = F.sequence(
-        quotient(F.greatest(start - after, F.lit(0)), span),
-        quotient(F.least(stop + before, F.col("n_instants")) - 1, span),
-    )
-    first = F.greatest(start, tile * span - before)
-    piece = F.struct(first.alias("start"), cut_pcm(first, F.least(stop, (tile + 1) * span + after)).alias("pcm"))
-    return (
-        # A later join would add this filter on one side only, and the two sides could then not share the shuffle.
-        blocks.where(" AND ".join(f"{key} IS NOT NULL" for key in signal_keys(blocks)))
-        .where(F.length("pcm") > 0)
-        .withColumn("span", tile_span(blocks, step))
-        .withColumn("tile", F.explode(reached))
-        .select(*keys, span, piece.alias("piece"))
-        .repartition(task_count(blocks.sparkSession), *signal_keys(blocks), "tile")
-        .groupBy(*keys, span)
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    )
-
-
-def map_tiles(
-    tiles: DataFrame, analyse: Callable[..., dict | None], schema: str, extra: Sequence[str] = ()
-) -> DataFrame:
-    """Call ``analyse`` on each ``Tile`` and on its values of the ``extra`` columns.
-
-    It returns equally long columns for ``schema``, or ``None``. The signal's keys are added to them.
-    """
-    tile_columns = ("rate", "channels", "n_instants", "tile", "span")
-    keys = [name for name in tiles.columns if name not in (*tile_columns, "pieces", *extra)]
-    output = StructType([*tiles.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
-    arrow_output = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, row in enumerate(batch.select([*tile_columns, "pieces"]).to_pylist()):
-                mono = to_mono(b"".join(piece["pcm"] for piece in row["pieces"]), row["channels"])
-                start = row["tile"] * row["span"]
-                stop = min(start + row["span"], row["n_instants"])
-                tile = Tile(row["rate"], row["n_instants"], start, stop, row["pieces"][0]["start"], mono)
-                if columns := analyse(tile, *[batch[name][index] for name in extra]):
-                    owner = np.full(len(next(iter(columns.values()))), index)
-                    yield pa.record_batch({key: batch[key].take(owner) for key in keys} | columns, arrow_output)
-
-    return tiles.mapInArrow(run, output)

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import BLOCK_SCHEMA, FULL_SCALE, Tile, map_tiles, signal_keys, tile_span, to_tiles
+from voxcohort.audio.blocks import BLOCK_SCHEMA, FULL_SCALE, signal_keys
+from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles, map_tiles, tile_span, to_tiles
 from voxcohort.functions.numeric import quotient
 from voxcohort.matrices import to_lists
 
@@ -19,6 +20,8 @@ _FLOOR_DB = -100.0
 _GATE_SLACK_DB = 1e-6
 _TAPER = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(WINDOW) / WINDOW)
 _OVERLAP = WINDOW - HOP
+_TILING = Tiling(step=lambda _rate: HOP, context=lambda _rate: _OVERLAP)
+_MOMENTS = "rate int, n_instants bigint, windows bigint, means array<double>, variances array<double>"
 
 
 def _spectra(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,29 +30,24 @@ def _spectra(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return spectra, 10 * np.log10(np.maximum(spectra.real**2 + spectra.imag**2, 10 ** (_FLOOR_DB / 10)))
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
-    return to_tiles(blocks, HOP, before=_OVERLAP, after=_OVERLAP)
+def _level_moments(tile: Tile) -> dict | None:
+    """Each bin's mean and variance over the windows that start in a tile. A shorter signal is padded to one window."""
+    stop = min(tile.stop + _OVERLAP, tile.n_instants) if tile.n_instants >= WINDOW else WINDOW
+    if stop - tile.start < WINDOW:
+        return None
+    _, levels = _spectra(tile.samples(tile.start, stop))
+    moments = {"means": to_lists(levels.mean(axis=0)[None]), "variances": to_lists(levels.var(axis=0)[None])}
+    return {"rate": [tile.rate], "n_instants": [tile.n_instants], "windows": [len(levels)], **moments}
 
 
-def _profile(tiles: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    """Pool the level statistics of a signal's tiles. A signal shorter than a window is padded to one."""
-
-    def summarise(tile: Tile) -> dict | None:
-        stop = min(tile.stop + _OVERLAP, tile.n_instants) if tile.n_instants >= WINDOW else WINDOW
-        if stop - tile.start < WINDOW:
-            return None
-        _, levels = _spectra(tile.samples(tile.start, stop))
-        moments = {"means": to_lists(levels.mean(axis=0)[None]), "variances": to_lists(levels.var(axis=0)[None])}
-        return {"rate": [tile.rate], "n_instants": [tile.n_instants], "windows": [len(levels)], **moments}
-
-    schema = "rate int, n_instants bigint, windows bigint, means array<double>, variances array<double>"
+def _pool(moments: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    """Combine the ``_level_moments`` of a signal's tiles into one row per bin, with its gate."""
     windows, mean = F.col("windows"), F.col("mean")
     pooled_mean = F.sum(windows * mean) / F.sum(windows)
     between = F.when(F.min(mean) < F.max(mean), F.sum(windows * mean * mean) / F.sum(windows) - pooled_mean**2)
     within = F.sum(windows * F.col("variances")[F.col("bin")]) / F.sum(windows)
     return (
-        map_tiles(tiles, summarise, schema)
-        .select("*", F.posexplode("means").alias("bin", "mean"))
+        moments.select("*", F.posexplode("means").alias("bin", "mean"))
         .groupBy(*keys, "rate", "n_instants", "bin")
         .agg(
             F.sum(windows).alias("n_windows"),
@@ -61,10 +59,10 @@ def _profile(tiles: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     )
 
 
-def noise_profile(blocks: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
+def noise_profile(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
     """Per signal of at least one window and frequency ``bin``: the level's mean and spread, and the gate."""
-    tiles = _tiles(blocks.where(F.col("n_instants") >= WINDOW))
-    return _profile(tiles, signal_keys(blocks), deviations).drop("rate", "n_instants")
+    moments = analyse_tiles(audio, _TILING, _level_moments, _MOMENTS).where(F.col("n_instants") >= WINDOW)
+    return _pool(moments, signal_keys(audio), deviations).drop("rate", "n_instants")
 
 
 def denoise(blocks: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
@@ -73,10 +71,10 @@ def denoise(blocks: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame
     A first pass over the tiles finds each signal's gate; a second applies it.
     """
     keys = signal_keys(blocks)
-    tiles = _tiles(blocks)
-    last_tile = quotient(F.col("n_instants") - 1, tile_span(blocks, HOP))
+    tiles = to_tiles(blocks, _TILING)
+    last_tile = quotient(F.col("n_instants") - 1, tile_span(blocks, _TILING))
     gates = (
-        _profile(tiles, keys, deviations)
+        _pool(map_tiles(tiles, _level_moments, _MOMENTS), keys, deviations)
         .groupBy(*keys, "n_instants")
         .agg(F.sort_array(F.collect_list(F.struct("bin", "gate_db")))["gate_db"].alias("gate"))
         .select(*keys, F.explode(F.sequence(F.lit(0), last_tile)).alias("tile"), "gate")

@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import Tile, map_tiles, signal_keys
+from voxcohort.audio.blocks import signal_keys
 from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
+from voxcohort.audio.tiles import Tile, analyse_tiles
 from voxcohort.matrices import to_lists
 from voxcohort.operators.voices import DIMENSIONS
 from voxcohort.sources.files import locate
@@ -71,7 +72,7 @@ def embed_clips(clips: DataFrame, load_model: Callable[[], SpeakerModel] = spect
         return {"part": to_lists(share * np.asarray(vector, np.float64).reshape(1, -1))}
 
     return (
-        map_tiles(resampling_tiles(clips, MODEL_RATE), embed, "part array<double>")
+        analyse_tiles(clips, resampling_tiles(MODEL_RATE), embed, "part array<double>")
         .select(*keys, F.posexplode("part").alias("dimension", "value"))
         .groupBy(*keys, "dimension")
         .agg(F.sum("value").cast("float").alias("value"))

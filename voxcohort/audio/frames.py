@@ -9,28 +9,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import Tile, map_tiles, signal_keys, to_tiles
+from voxcohort.audio.blocks import signal_keys
 from voxcohort.audio.measures import ENERGY, Frames, Measure
-from voxcohort.functions.numeric import quotient
+from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
+from voxcohort.functions.numeric import ColumnOrName, quotient
 from voxcohort.matrices import to_lists
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.ordered import Ordered, previous, running_sum, whole_group
+from voxcohort.operators.skew import colocate, hot_groups_apart
 from voxcohort.runtime import materialize
 
-# A frame's length and the step between frames are the rate divided by these, rounded down.
-LENGTHS_PER_SECOND, STEPS_PER_SECOND = 20, 40
-# Flux compares a frame with the previous one, and a change in that or in a change reaches one frame further back.
+# Flux compares a frame with the previous one, and a change in that or in a change reaches one frame
+# further back. Two steps are at most a frame's length, so that much context is enough on both sides.
 _FRAMES_OF_CONTEXT = 2
 
 
-def frame_length() -> Column:
-    """The instants in a frame at the row's ``rate``."""
-    return quotient("rate", LENGTHS_PER_SECOND)
+def frame_length(rate: ColumnOrName | int) -> Column | int:
+    """The instants in a frame of 50 ms."""
+    return quotient(rate, 20)
 
 
-def frame_step() -> Column:
-    """The instants from one frame's start to the next at the row's ``rate``."""
-    return quotient("rate", STEPS_PER_SECOND)
+def frame_step(rate: ColumnOrName | int) -> Column | int:
+    """The instants in the 25 ms from one frame's start to the next."""
+    return quotient(rate, 40)
 
 
 def changes_in(measure: Measure) -> Measure:
@@ -43,12 +44,12 @@ def changes_in(measure: Measure) -> Measure:
     return Measure(tuple(f"delta_{name}" for name in measure.names), compute)
 
 
-def measure_frames(blocks: DataFrame, measures: Sequence[Measure]) -> FeatureTable:
+def measure_frames(audio: DataFrame, measures: Sequence[Measure]) -> FeatureTable:
     """The ``measures`` of every whole frame, with the signal's keys, its ``rate`` and the ``frame_no`` from 0."""
     measures = list({measure.names: measure for measure in measures}.values())
 
     def analyse(tile: Tile) -> dict | None:
-        length, step = tile.rate // LENGTHS_PER_SECOND, tile.rate // STEPS_PER_SECOND
+        length, step = frame_length(tile.rate), frame_step(tile.rate)
         starts = np.arange(tile.start, min(tile.stop, tile.n_instants - length + 1), step)
         if not starts.size:
             return None
@@ -58,33 +59,39 @@ def measure_frames(blocks: DataFrame, measures: Sequence[Measure]) -> FeatureTab
         values = np.vstack([frames.measure(measure) for measure in measures]).T[borrowed:]
         return {"rate": pa.repeat(tile.rate, len(starts)), "frame_no": starts // step, "features": to_lists(values)}
 
-    tiles = to_tiles(blocks, frame_step(), before=_FRAMES_OF_CONTEXT * frame_step(), after=frame_length())
-    rows = map_tiles(tiles, analyse, "rate int, frame_no bigint, features array<double>")
+    rows = analyse_tiles(
+        audio, Tiling(frame_step, frame_length), analyse, "rate int, frame_no bigint, features array<double>"
+    )
     return FeatureTable(rows, [name for measure in measures for name in measure.names])
 
 
-def detect_speech(blocks: DataFrame, scorer: Measure = ENERGY, share_of_mean: float = 0.1) -> DataFrame:
+def detect_speech(audio: DataFrame, scorer: Measure = ENERGY, share_of_mean: float = 0.1) -> DataFrame:
     """The runs of frames that score above ``share_of_mean`` times their signal's mean, as numbered intervals.
 
     The score is the first number of ``scorer``, so a voice-activity model can take the place of energy.
     """
-    keys = signal_keys(blocks)
-    frames = measure_frames(blocks, [scorer])
+    keys = signal_keys(audio)
+    frames = measure_frames(audio, [scorer])
     scores = materialize(frames.rows.select(*keys, "rate", "frame_no", frames.value(scorer.names[0]).alias("score")))
     frame_no = F.col("frame_no")
-    speech = (
-        Ordered.of(scores, keys, [frame_no], approximate_place=frame_no)
-        .scan(total=whole_group(F.sum, "score"), frames=whole_group(F.sum, F.lit(1)))
-        .where(F.col("score") > F.col("total") / F.col("frames") * share_of_mean)
-        .scan(previous_no=previous(frame_no))
-        .scan(interval_no=running_sum(F.when(F.col("previous_no") == frame_no - 1, 0).otherwise(1)))
-    )
+
+    def speech_frames(part: DataFrame, largest: int) -> DataFrame:
+        return (
+            Ordered.of(colocate(part, keys, largest), keys, [frame_no], largest, approximate_place=frame_no)
+            .scan(total=whole_group(F.sum, "score"), frames=whole_group(F.sum, F.lit(1)))
+            .where(F.col("score") > F.col("total") / F.col("frames") * share_of_mean)
+            .scan(previous_no=previous(frame_no))
+            .scan(interval_no=running_sum(F.when(F.col("previous_no") == frame_no - 1, 0).otherwise(1)))
+            .rows
+        )
+
     return (
-        speech.rows.groupBy(*keys, "interval_no", "rate")
+        hot_groups_apart(scores, keys, speech_frames)
+        .groupBy(*keys, "interval_no", "rate")
         .agg(
             F.count("*").alias("n_frames"),
-            (F.min(frame_no) * frame_step() / F.col("rate")).alias("start_s"),
-            ((F.max(frame_no) * frame_step() + frame_length()) / F.col("rate")).alias("end_s"),
+            (F.min(frame_no) * frame_step("rate") / F.col("rate")).alias("start_s"),
+            ((F.max(frame_no) * frame_step("rate") + frame_length("rate")) / F.col("rate")).alias("end_s"),
         )
         .drop("rate")
     )

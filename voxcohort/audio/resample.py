@@ -7,19 +7,18 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import Tile, map_tiles, to_tiles
+from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
+from voxcohort.functions.numeric import quotient
 
 # The rate that speaker models are trained at.
 MODEL_RATE = 16_000
 _ZERO_CROSSINGS, _KAISER_BETA = 16, 8.0
 
 
-def resampling_tiles(blocks: DataFrame, rate: int) -> DataFrame:
+def resampling_tiles(rate: int) -> Tiling:
     """Tiles of whole seconds, with the context that ``resample_tile`` needs to convert them to ``rate``."""
-    reach = F.ceil(_ZERO_CROSSINGS * F.greatest(F.col("rate") / rate, F.lit(1.0))) + 1
-    return to_tiles(blocks, F.col("rate"), before=reach, after=reach)
+    return Tiling(step=lambda source: source, context=lambda source: _ZERO_CROSSINGS * (quotient(source, rate) + 2))
 
 
 def resample_tile(tile: Tile, rate: int) -> np.ndarray:
@@ -41,7 +40,7 @@ def resample_tile(tile: Tile, rate: int) -> np.ndarray:
     return result
 
 
-def resample(blocks: DataFrame, rate: int = MODEL_RATE) -> DataFrame:
+def resample(audio: DataFrame, rate: int = MODEL_RATE) -> DataFrame:
     """The mono signals at ``rate``: one row per second, with its ``block_no``, ``source_rate`` and ``samples``."""
 
     def convert(tile: Tile) -> dict:
@@ -53,4 +52,5 @@ def resample(blocks: DataFrame, rate: int = MODEL_RATE) -> DataFrame:
             "samples": pa.ListArray.from_arrays(np.append(starts, len(samples)), samples),
         }
 
-    return map_tiles(resampling_tiles(blocks, rate), convert, "block_no bigint, source_rate int, samples array<float>")
+    schema = "block_no bigint, source_rate int, samples array<float>"
+    return analyse_tiles(audio, resampling_tiles(rate), convert, schema)

@@ -36,8 +36,10 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def quotient(numerator: ColumnOrName, denominator: Column | int) -> Column:
-    """Exact integer division that truncates towards zero."""
+def quotient(numerator: ColumnOrName | int, denominator: Column | int) -> Column | int:
+    """Exact integer division of a column, truncating towards zero, or of a plain count."""
+    if isinstance(numerator, int):
+        return numerator // denominator
     return F.call_function("div", as_column(numerator), F.lit(denominator))
 
 

@@ -19,20 +19,22 @@ def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class Descent:
     """Minimises ``loss(b) + l1 . |b| + l2 . b^2 / 2``, with one problem in each row of the arguments.
 
-    While problems are ``open``, evaluate the loss at their ``trial`` points and call ``advance``.
+    While problems are ``open``, evaluate the loss at their ``trial`` points and call ``advance``. Call
+    ``rescale`` before the first step and now and then after it.
     """
 
-    def __init__(
-        self, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, curvature: np.ndarray, tolerance: float, max_steps: int
-    ):
-        self.solution, self.trial, self.open = start.copy(), start, np.arange(len(start))
+    def __init__(self, l1: np.ndarray, l2: np.ndarray, tolerance: float, max_steps: int):
+        self.solution, self.trial, self.open = np.zeros_like(l1), np.zeros_like(l1), np.arange(len(l1))
         self._tolerance, self._steps_left = tolerance, max_steps
-        self._l1, self._l2, self._scale = l1, l2, 1 / np.maximum(curvature + l2, 1e-12)
-        self._point, self._gradient, self._slope = start, np.zeros_like(start), np.zeros_like(start)
-        self._values = np.full((len(start), _MEMORY), np.inf)
-        self._stretch = np.ones((len(start), 1))
+        self._l1, self._l2, self._scale, self._stretch = l1, l2, np.ones_like(l1), np.ones((len(l1), 1))
+        self._point, self._gradient, self._slope = np.zeros((3, *l1.shape))
+        self._values = np.full((len(l1), _MEMORY), np.inf)
         self._memory: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
+    def rescale(self, curvature: np.ndarray) -> None:
+        """Size each coefficient's steps by the loss's second derivative in it."""
+        self._scale = 1 / (curvature + self._l2 + self._l1 + 1e-12)
+
     def advance(self, loss: np.ndarray, gradient: np.ndarray) -> None:
         """Move to the trial points that are good enough, halve the other steps, and close finished problems."""
         value = loss + np.vecdot(self._l1, np.abs(self.trial)) + np.vecdot(self._l2, self.trial**2) / 2

@@ -7,6 +7,7 @@ together, so the whole grid costs about as many passes as one regression does.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,7 @@ from voxcohort.operators.metrics import evaluate
 # Candidates only need to be ranked, so they are fitted in single precision.
 _TOLERANCES = {np.float32: 1e-3, np.float64: 1e-9}
 _NO_FOLD = -1
+_STEPS_PER_RESCALE = 30
 # Few enough to stay in the processor's cache.
 _MARGINS_AT_ONCE = 24_000
 # Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
@@ -47,7 +49,7 @@ class Candidates:
 class Cases(Protocol):
     """The training cases of several numbered fits, wherever they are held."""
 
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
         """Per requested fit, the flat sum of ``summand(fit, sample, request)`` over all its samples."""
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
@@ -56,7 +58,6 @@ class Cases(Protocol):
 
 def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases."""
-    curvatures = cases.total(dict.fromkeys(fits), _curvature)
     searches = {}
     for number, fit in fits.items():
         strengths, folds = sorted(fit.model.classifier.strengths), fit.model.classifier.inner_folds
@@ -64,7 +65,7 @@ def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
             searches[number] = np.repeat(strengths, folds), np.tile(np.arange(folds), len(strengths))
     chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in fits.items()}
     if searches:
-        candidates = _descend(cases, fits, searches, curvatures, np.float32)
+        candidates = _descend(cases, fits, searches, np.float32)
         for number, criteria in cases.validate(candidates).items():
             classifier = fits[number].model.classifier
             means = np.ma.masked_invalid(criteria.reshape(-1, classifier.inner_folds)).mean(axis=1).filled(0)
@@ -73,37 +74,45 @@ def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     finals = {number: (np.array([c]), np.array([_NO_FOLD])) for number, (c, _) in chosen.items()}
     return {
         number: Outcome(found.coefficients[0, :-1].tolist(), float(found.coefficients[0, -1]), *chosen[number])
-        for number, found in _descend(cases, fits, finals, curvatures, np.float64).items()
+        for number, found in _descend(cases, fits, finals, np.float64).items()
     }
 
 
 def _descend(
-    cases: Cases,
-    fits: Mapping[int, Fit],
-    problems: Mapping[int, tuple[np.ndarray, np.ndarray]],
-    curvatures: Mapping[int, np.ndarray],
-    precision: type,
+    cases: Cases, fits: Mapping[int, Fit], problems: Mapping[int, tuple[np.ndarray, np.ndarray]], precision: type
 ) -> dict[int, Candidates]:
     """Solve each fit's ``problems``, given as their strengths and left-out folds, in shared passes."""
     descents = {}
     for number, (strengths, _) in problems.items():
-        classifier, curvature = fits[number].model.classifier, curvatures[number]
-        penalty = np.append(np.ones(len(curvature) - 1), 0) / strengths[:, None]
+        classifier = fits[number].model.classifier
+        penalty = np.append(np.ones(fits[number].width), 0) / strengths[:, None]
         l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        descents[number] = Descent(
-            np.zeros_like(penalty), l1, l2, curvature, _TOLERANCES[precision], classifier.max_steps
-        )
-    while unfinished := {number: descent for number, descent in descents.items() if descent.open.size}:
-        trials = {n: Candidates(own.trial.astype(precision), problems[n][1][own.open]) for n, own in unfinished.items()}
+        descents[number] = Descent(l1, l2, _TOLERANCES[precision], classifier.max_steps)
+    for step in itertools.count():
+        trials = {
+            number: Candidates(descent.trial.astype(precision), problems[number][1][descent.open])
+            for number, descent in descents.items()
+            if descent.open.size
+        }
+        if not trials:
+            break
+        # A wild outlier dominates its feature's curvature at first, and no longer once it is fitted.
+        if step % _STEPS_PER_RESCALE == 0:
+            for number, total in cases.total(trials, _curvature).items():
+                descents[number].rescale(total.reshape(trials[number].coefficients.shape))
         for number, total in cases.total(trials, _loss_and_gradient).items():
             sums = total.reshape(len(trials[number].left_out), -1)
             descents[number].advance(sums[:, 0], sums[:, 1:])
     return {number: Candidates(descent.solution, problems[number][1]) for number, descent in descents.items()}
 
 
-def _curvature(fit: Fit, sample: Sample, _request: None) -> np.ndarray:
-    weights = fit.class_weights[sample.labels] / 4
-    return np.append(weights @ sample.features**2, weights.sum())
+def _curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, the second derivative of its loss in each coefficient."""
+    trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
+    features = sample.features.astype(candidates.coefficients.dtype, copy=False)
+    variances = (1 - np.tanh(candidates.margins(features) / 2) ** 2) / 4
+    weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
+    return np.column_stack([weights @ features**2, weights.sum(axis=1)])
 
 
 def _loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
@@ -134,7 +143,7 @@ class CasesInTask:
     fit: Fit
     sample: Sample
 
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
         return {number: summand(self.fit, self.sample, request).ravel() for number, request in requests.items()}
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
@@ -163,7 +172,7 @@ class CasesInCluster:
     fits: Mapping[int, Fit]
     n_rows: int
 
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in requests}
 
         def summands(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:

@@ -188,6 +188,6 @@ def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Loaded
         parents, neighbours = (block.row_ids.searchsorted(own[f"{side}_row_id"]) for side in ("parent", "neighbour"))
         blended = blend(block.features[parents], block.features[neighbours], own["fraction"].to_numpy())
         sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
-    if not np.isfinite(np.vdot(sample.features, sample.features)):
+    if not np.vdot(sample.features, sample.features) < np.finfo(np.float32).max:
         raise OverflowError("the scaled features are too large")
     return LoadedFit(fit, sample, fit.projection(block.features[fit.scored(block)]))

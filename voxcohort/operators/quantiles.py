@@ -31,18 +31,29 @@ def quantiles(
     values = rows.select(*by, F.col("value").cast("double")).where(is_finite("value"))
     largest = largest_group(values, by) if largest is None else largest
     if largest <= ROWS_PER_TASK.of(rows):
-        found = F.percentile("value", list(fractions.values()))
-        columns = [found[i].alias(name) for i, name in enumerate(fractions)]
-        return values.groupBy(*by).agg(F.count("*").alias("n"), *columns)
+        return values.groupBy(*by).agg(F.count("*").alias("n"), *_percentiles(fractions, F.lit(1)))
     counts = _pull_into_brackets(values, by, sorted(fractions.values())).groupBy(*by, "value").count()
+    return quantiles_of_counts(counts, by, fractions, largest).drop("n_distinct")
+
+
+def quantiles_of_counts(
+    counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float], largest: int
+) -> DataFrame:
+    """As ``quantiles``, from each group's distinct ``value``s with their ``count``. Also gives ``n_distinct``."""
+    sizes = F.sum("count").alias("n"), F.count("*").alias("n_distinct")
+    if largest <= ROWS_PER_TASK.of(counts):
+        return counts.groupBy(*by).agg(*sizes, *_percentiles(fractions, F.col("count")))
     ranked = Ordered.of(counts, by, ["value"], largest).scan(
-        through=running_sum("count"), n=whole_group(F.sum, "count")
+        through=running_sum("count"), total=whole_group(F.sum, "count")
     )
-    columns = [
-        ranked_quantile(F.col("count"), F.col("through"), F.col("n"), fraction).alias(name)
-        for name, fraction in fractions.items()
-    ]
-    return ranked.rows.groupBy(*by).agg(F.max("n").alias("n"), *columns)
+    tallies = F.col("count"), F.col("through"), F.col("total")
+    found = [ranked_quantile(*tallies, fraction).alias(name) for name, fraction in fractions.items()]
+    return ranked.rows.groupBy(*by).agg(*sizes, *found)
+
+
+def _percentiles(fractions: Mapping[str, float], frequency: Column) -> list[Column]:
+    found = F.percentile("value", list(fractions.values()), frequency)
+    return [found[i].alias(name) for i, name in enumerate(fractions)]
 
 
 def ranked_quantile(count: Column, through: Column, total: Column, fraction: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voxcohort.functions.numeric import finite, is_finite
 from voxcohort.functions.vectors import values_by_name
 from voxcohort.operators.features import FeatureTable
-from voxcohort.operators.quantiles import QUARTILES, quantiles
+from voxcohort.operators.quantiles import QUARTILES, quantiles, quantiles_of_counts
 from voxcohort.runtime import literal_table, lookup_table, use_all_cores
 
 STATISTICS = ("mean", "std", "min", "max", "skew", "kurtosis")
@@ -64,11 +64,11 @@ def value_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def describe_features(table: FeatureTable, fractions: Mapping[str, float]) -> DataFrame:
     """One row per ``feature`` with its counts of present, missing and distinct values, and its exact quantiles."""
-    n_rows, values = table.rows.count(), table.transform(use_all_cores).long()
+    n_rows = table.rows.count()
+    counts = table.transform(use_all_cores).long().dropna().groupBy("slot", "value").count()
     slots = literal_table(table.rows.sparkSession, [(slot,) for slot in range(len(table.names))], "slot int")
     described = (
-        slots.join(quantiles(values, ["slot"], fractions, n_rows), "slot", "left")
-        .join(values.groupBy("slot").agg(F.count_distinct("value").alias("n_distinct")), "slot", "left")
+        slots.join(quantiles_of_counts(counts, ["slot"], fractions, n_rows), "slot", "left")
         .fillna(0, ["n", "n_distinct"])
         .select("slot", "n", (n_rows - F.col("n")).alias("n_missing"), "n_distinct", *fractions)
     )

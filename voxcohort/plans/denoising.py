@@ -28,20 +28,18 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
         .groupBy("output_name")
         .agg(F.max(line).alias("last_line"), F.max_by("rec_id", line).alias("rec_id"))
     )
-    denoised = materialize(denoise(decode(recordings.join(winners, "rec_id"), keys=["output_name"])))
-    write_wavs(denoised, folder)
-    levels = denoised.groupBy("output_name").agg(
-        *[F.sqrt(F.sum(f"energy_{side}") / F.max("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]
-    )
-    written = winners.join(levels, "output_name").select("last_line.*", "rms_in", "rms_out")
+    denoised = denoise(decode(recordings.join(winners, "rec_id"), keys=["output_name"]))
+    energies = write_wavs(denoised, folder, totals=["energy_in", "energy_out"])
+    written = winners.join(energies, "output_name").select("last_line.*", "energy_in", "energy_out")
+    levels = [F.sqrt(F.col(f"energy_{side}") / F.col("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]
     status = (
         F.when(F.col("subject").isNull(), "skipped")
         .when(F.col("output_name").isNull(), "failed")
-        .when(F.col("rms_in").isNull(), "replaced")
+        .when(F.col("energy_in").isNull(), "replaced")
         .otherwise("written")
     )
     return lines.join(written, _LINE_KEY, "left").select(
-        *_LINE_KEY, "subject", status.alias("status"), "output_name", "rate", "n_instants", "rms_in", "rms_out"
+        *_LINE_KEY, "subject", status.alias("status"), "output_name", "rate", "n_instants", *levels
     )
 
 

@@ -15,7 +15,6 @@ from voxcohort.operators.summaries import functionals, statistics_as_features
 from voxcohort.operators.tracks import TRACKS, finite_readings
 from voxcohort.runtime import collect_at_most, lookup_table, materialize, run_together
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import decode
 from voxcohort.study import BASELINE
 
 MAX_WAVES = 100
@@ -47,7 +46,7 @@ def extract_features(recordings: DataFrame, folder: str) -> FeatureTable:
     catalogue = recordings.where(F.col("file_path").endswith(".wav")).select("rec_id", "file_path", "wave", "subject")
     finished = StoredTable(spark, f"{folder}/extracted")
     for batch in finished.pending_batches(recordings, catalogue.where(F.col("subject").isNotNull())):
-        finished.write(acoustic_features(decode(batch)).rows)
+        finished.write(acoustic_features(batch.select("rec_id", "wav_bytes")).rows)
     status = F.when(F.col("subject").isNull(), "skipped").when(F.col("n_frames").isNull(), "failed").otherwise("ok")
     extracted = finished.appended("rec_id bigint, n_frames bigint, features array<double>")
     report = catalogue.join(extracted, "rec_id", "left").withColumn("status", status)

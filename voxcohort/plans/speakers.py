@@ -37,7 +37,7 @@ def find_speakers(
     Stores ``segments`` and ``turns``, the inputs of the two isolation routes. Pass a voice-activity
     ``scorer`` and a speaker network of ``dimensions`` outputs for results of study quality.
     """
-    intervals = materialize(detect_speech(decode(recordings), scorer))
+    intervals = materialize(detect_speech(recordings.select("rec_id", "wav_bytes"), scorer))
     embedded = embed_clips(clips_of_segments(recordings, intervals, SEGMENT_KEY), load_model)
     segments = publish(folder, segments=embedded)["segments"]
     turns = diarize(segments, linkage, dimensions).select(

@@ -73,7 +73,8 @@ def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: st
     spark = batch.sparkSession
     output_name = file_name("%s_IB-%s_%s.wav", "wave", "subject", "rec_id")
     named = batch.select("rec_id", "wave", "subject", output_name.alias("output_name"), "wav_bytes")
-    formats = lookup_table(describe(named).where(F.col("n_instants") > 0))
+    # The cuts are made in the denoised audio, which is mono.
+    formats = lookup_table(describe(named).where(F.col("n_instants") > 0).withColumn("channels", F.lit(1)))
     denoised, cuts = run_together(
         spark,
         [

@@ -30,9 +30,10 @@ def _top_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct saved results, written as CSV and loaded again with their types."""
+    """The distinct saved results, written as CSV and loaded again with their types. An empty error is none."""
     results = read_table(spark, folder, "model_results").dropDuplicates(_RESULT_KEY)
-    return save_results(results, scratch_folder(spark, "results"))
+    error_text = F.nullif("error_text", F.lit(""))
+    return save_results(results.withColumn("error_text", error_text), scratch_folder(spark, "results"))
 
 
 def best_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,15 +16,14 @@ from voxcohort.plans import corpus
 from voxcohort.plans.speakers import clips_of_segments, find_speakers
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import read_table
-from voxcohort.sources.wav import decode
 
 
-def _blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(read_table(spark, folder, "recordings"))
+def _audio(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "recordings").select("rec_id", "wav_bytes")
 
 
 def _frames(spark: SparkSession, folder: str, *measures: Measure) -> DataFrame:
-    return frames.measure_frames(_blocks(spark, folder), measures).wide().drop("rate")
+    return frames.measure_frames(_audio(spark, folder), measures).wide().drop("rate")
 
 
 def _clips(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
@@ -56,13 +55,13 @@ def decode_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording as 16 kHz mono samples, in blocks of one second."""
-    blocks = resample(_blocks(spark, folder))
+    blocks = resample(_audio(spark, folder))
     return blocks.select("rec_id", "block_no", "source_rate", F.size("samples").alias("n_samples"), "samples")
 
 
 def noise_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's stationary noise gate per frequency."""
-    return denoise.noise_profile(_blocks(spark, folder))
+    return denoise.noise_profile(_audio(spark, folder))
 
 
 def frame_time_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +92,12 @@ def track_pitch(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_speech(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals of every recording whose energy marks them as speech."""
-    return frames.detect_speech(_blocks(spark, folder))
+    return frames.detect_speech(_audio(spark, folder))
 
 
 def articulation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of Bark-band energies and cepstra at voicing onsets and offsets, and of two formants."""
-    return articulation_summary(_blocks(spark, folder))
+    return articulation_summary(_audio(spark, folder))
 
 
 def segment_clips(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,11 @@ VECTORS_PER_CELL = Limit("spark.voxcohort.vectorsPerCell", 16_384)
 SEGMENTS_PER_TASK = Limit("spark.voxcohort.segmentsPerTask", 50_000)
 # Recordings that a long job finishes and stores together; a stop loses at most that much work.
 RECORDINGS_PER_COMMIT = Limit("spark.voxcohort.recordingsPerCommit", 100_000)
-# Rows of a narrow lookup table that may be broadcast.
-BROADCAST_ROWS = Limit("spark.voxcohort.broadcastRows", 100_000)
+# Bytes of a lookup table, counted as JSON, that may be broadcast.
+BROADCAST_BYTES = Limit("spark.voxcohort.broadcastBytes", 128 << 20)
+
+_FILES_PER_CORE = 16
+_SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
 
 def build_session(name: str = "voxcohort", master: str | None = None, **settings: str) -> SparkSession:
@@ -88,7 +93,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Fix a per-group summary for joining back: broadcast if it proves small, else left to a shuffle."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS.of(rows) else stored.hint("merge")
+    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES.of(rows) else stored.hint("merge")
 
 
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
@@ -110,10 +116,26 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *[int(spark.conf.get(key, None) or 0) for key in keys])
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path that Spark's own readers and writers would use for ``path``."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def has_many_files(rows: DataFrame) -> bool:
+    """Whether a scan has so many files per core that even the largest can't hold up the rest for long."""
+    return len(rows.inputFiles()) >= _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of a few files ahead of expensive row-by-row work; a wide scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    """Spread a scan of a few small files ahead of expensive row-by-row work; anything else is left alone."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    located = [hadoop_path(spark, unquote(uri)) for uri in files]
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return rows.repartition(cores) if size <= cores * _SMALL_SCAN_BYTES_PER_CORE else rows
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -12,13 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxcohort.operators.ordered import Ordered, row_number
-from voxcohort.runtime import literal_table, materialize, task_count
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path that Spark's own readers and writers would use for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+from voxcohort.runtime import hadoop_path, literal_table, materialize, task_count
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
@@ -34,15 +36,17 @@ def write_results(results: DataFrame, folder: str) -> str:
     for field in results.schema:
         value = _without_non_finite(F.col(quoted(field.name)), field.dataType)
         cells.append((F.to_json(value) if isinstance(field.dataType, _NESTED) else value).alias(field.name))
-    return StoredTable(results.sparkSession, folder).write(results.select(*cells), "csv", emptyValue="", **_DIALECT)
+    return StoredTable(results.sparkSession, folder).write(results.select(*cells), "csv", **_DIALECT)
 
 
 def read_results(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The results that ``write_results`` last wrote to ``folder``. An empty text comes back as null."""
+    """The results that ``write_results`` last wrote to ``folder``."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     nested = {field.name: field.dataType for field in fields if isinstance(field.dataType, _NESTED)}
     flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in fields])
-    rows = spark.read.schema(flat).options(multiLine=True, mode="FAILFAST", **_DIALECT)
+    # An empty cell is read as this marker and so as null, while a quoted empty text stays a text.
+    no_value = uuid.uuid4().hex
+    rows = spark.read.schema(flat).options(multiLine=True, mode="FAILFAST", nullValue=no_value, **_DIALECT)
     parsed = {name: F.from_json(quoted(name), data_type) for name, data_type in nested.items()}
     return rows.csv(StoredTable(spark, folder).latest_path()).withColumns(parsed)
 

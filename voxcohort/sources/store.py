@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxcohort.runtime import RECORDINGS_PER_COMMIT, literal_table, materialize, run_together
-from voxcohort.sources.files import hadoop_path
+from voxcohort.runtime import RECORDINGS_PER_COMMIT, hadoop_path, literal_table, materialize, run_together
 
 _PREFIX = "commit-"
 

@@ -7,6 +7,7 @@ import itertools
 import posixpath
 import struct
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -65,6 +66,15 @@ def _bytes_of(cell: pa.Scalar) -> memoryview:
     return memoryview(cell.as_buffer() or b"").cast("B") if cell.is_valid else memoryview(b"")
 
 
+def read_samples(cell: pa.Scalar) -> tuple[int, int, int, memoryview] | None:
+    """The rate, channels, instants and sample bytes of the file in an Arrow cell; ``None`` if it isn't readable."""
+    content = _bytes_of(cell)
+    if not (wav := parse_wav(content, len(content))):
+        return None
+    rate, channels, n_instants, offset = wav
+    return rate, channels, n_instants, content[offset : offset + 2 * channels * n_instants]
+
+
 def describe(recordings: DataFrame) -> DataFrame:
     """Replace ``wav_bytes`` by its ``size`` and by ``rate``, ``channels`` and ``n_instants``, null if unreadable."""
     described = pa.struct({"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()})
@@ -92,8 +102,8 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, cell in enumerate(batch["wav_bytes"]):
-                for blocks in _block_columns(_bytes_of(cell)):
+            for row, wav in enumerate(map(read_samples, batch["wav_bytes"])):
+                for blocks in _block_columns(*wav) if wav else ():
                     owner = [pa.repeat(batch[key][row], len(blocks[0])) for key in keys]
                     yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
 
@@ -101,13 +111,10 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
     return files.mapInArrow(cut, f"{files.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}")
 
 
-def _block_columns(content: memoryview) -> Iterator[list]:
+def _block_columns(rate: int, channels: int, n_instants: int, samples: memoryview) -> Iterator[list]:
     """The ``BLOCK_COLUMNS`` of one file, in batches of bounded size and without copying its samples."""
-    if not (wav := parse_wav(content, len(content))):
-        return
-    rate, channels, n_instants, offset = wav
     step = 2 * channels
-    samples, block_bytes = content[offset : offset + n_instants * step], rate * step
+    block_bytes = rate * step
     batch_bytes = block_bytes * max(1, _BYTES_PER_BATCH // block_bytes)
     for first in range(0, len(samples), batch_bytes):
         piece = samples[first : first + batch_bytes]
@@ -130,9 +137,10 @@ def wav_header(rate: int, channels: int, n_instants: int) -> bytes:
     return riff + audio_format + struct.pack("<4sI", b"data", n_instants * step)
 
 
-def write_wavs(blocks: DataFrame, folder: str) -> DataFrame:
-    """Write one WAV file per ``output_name`` and return each name with the ``pcm_sha256`` of its samples.
+def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = ()) -> DataFrame:
+    """Write one WAV file per ``output_name``. Returns the names, each with the ``pcm_sha256`` of its samples.
 
+    The sums of the blocks' columns ``totals`` are returned too, so that the audio needn't be kept for them.
     Blocks stream to the file one by one, so no task holds a recording. A file gets its name only when
     it is whole, which makes retried and speculative tasks harmless.
     """
@@ -144,19 +152,21 @@ def write_wavs(blocks: DataFrame, folder: str) -> DataFrame:
         file_system.create_dir(root)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, own in itertools.groupby(rows, lambda row: row["output_name"]):
-            partial, digest = posixpath.join(root, f".{uuid.uuid4().hex}.partial"), hashlib.sha256()
+            partial, digest, sums = posixpath.join(root, f".{uuid.uuid4().hex}.partial"), hashlib.sha256(), Counter()
             with file_system.open_output_stream(partial, compression=None) as stream:
                 for place, block in enumerate(own):
                     if place == 0:
                         stream.write(wav_header(block["rate"], block["channels"], block["n_instants"]))
                     stream.write(block["pcm"])
                     digest.update(block["pcm"])
+                    sums.update({column: block[column] for column in totals})
             file_system.move(partial, posixpath.join(root, name))
-            yield pa.record_batch({"output_name": [name], "pcm_sha256": [digest.hexdigest()]})
+            yield pa.RecordBatch.from_pylist([{"output_name": name, "pcm_sha256": digest.hexdigest(), **sums}])
 
     in_order = (
-        blocks.select("output_name", *BLOCK_COLUMNS)
+        blocks.select("output_name", *BLOCK_COLUMNS, *totals)
         .repartition(task_count(spark), "output_name")
         .sortWithinPartitions("output_name", "start_instant")
     )
-    return materialize(in_order.mapInArrow(write, "output_name string, pcm_sha256 string"))
+    schema = ", ".join(["output_name string", "pcm_sha256 string", *[f"{column} double" for column in totals]])
+    return materialize(in_order.mapInArrow(write, schema))
