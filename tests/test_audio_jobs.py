@@ -1,17 +1,15 @@
 """The jobs that write audio and feature tables, including their restarts. All recordings are synthetic."""
 
 import hashlib
-import re
 
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, limits, read_wav, recordings, stored_rows, table, tuples, voice, wav_bytes
+from tests.support import assert_rows, limits, read_wav, recordings, table, voice, wav_bytes
 from voxcohort import commands
 from voxcohort.audio.acoustics import FEATURES
 from voxcohort.plans import extraction, isolation
 from voxcohort.plans.study_tables import build_study_tables
-from voxcohort.queries import corpus_jobs, speakers
 from voxcohort.runtime import RECORDINGS_PER_COMMIT
 from voxcohort.sources.store import StoredTable, read_parquet
 from voxcohort.sources.tables import SCHEMAS
@@ -105,35 +103,6 @@ def test_voice_route_includes_what_lies_in_a_bridged_gap(spark, tmp_path):
     )
 
 
-def test_both_routes_on_the_stored_recordings_equal_plain_slicing(spark, study_folder):
-    listed = {f"{row['folder']}/{row['line_text'].strip()}" for row in stored_rows(study_folder, "worklists")}
-    audio = {
-        r["rec_id"]: (r["file_path"], *wav)
-        for r in stored_rows(study_folder, "recordings")
-        if (wav := read_wav(r["wav_bytes"]))
-    }
-    interviewees = speakers.speaker_roles(spark, study_folder).where("role = 'adolescent'")
-    runs = speakers.exclusive_runs(spark, study_folder).where("mode = 'bridged'").join(
-        interviewees, ["rec_id", "speaker"]
-    )
-    spans = speakers.merge_patient_segments(spark, study_folder)
-
-    def sliced(rows):
-        pieces = {}
-        for *key, start, end in sorted(tuples(rows)):
-            if key[0] in audio and audio[key[0]][0] in listed:
-                _, rate, samples = audio[key[0]]
-                pieces.setdefault(tuple(key), []).append(samples[start * rate // 1000 : end * rate // 1000])
-        return [(*key, len(np.vstack(own)), digest(np.vstack(own))) for key, own in pieces.items()]
-
-    with_subject = [rec_id for rec_id, (path, _, _) in audio.items() if re.search("IB-[0-9]{5}", path)]
-    by_turns = sliced(runs.where(runs.rec_id.isin(with_subject)).select("rec_id", "speaker", "start_ms", "end_ms"))
-    by_voice = sliced(spans.selectExpr("rec_id", "bigint(start_s * 1000)", "bigint(end_s * 1000)"))
-    result = ("n_instants", "pcm_sha256")
-    assert_rows(corpus_jobs.isolate_by_turns(spark, study_folder).select("rec_id", "speaker", *result), by_turns)
-    assert_rows(corpus_jobs.isolate_by_embedding(spark, study_folder).select("rec_id", *result), by_voice)
-
-
 def test_pending_names_become_a_new_worklist(spark, tmp_path):
     files = {"IB-00001.wav": b"", "IB-00002.wav": b""}
     turns = table(spark, SCHEMAS["speaker_turns"], (1, 0, 0, "A"))

@@ -187,7 +187,8 @@ def test_the_search_keeps_the_fewest_features_that_carry_the_signal(spark, tmp_p
     assert row.top_importances == sorted(np.round(row.importances, 4), reverse=True)
 
 
-def test_only_models_that_fit_the_cohort_are_applied(spark):
+@pytest.mark.parametrize("cells", [10**6, 1], ids=["in place", "by a join"])
+def test_only_models_that_fit_the_cohort_are_applied(spark, cells):
     terms = table(
         spark,
         "target string, model string, term string, coefficient double, center double, spread double",
@@ -200,7 +201,8 @@ def test_only_models_that_fit_the_cohort_are_applied(spark):
     )
     subjects = cohort(spark, [[2, 0], [0, 0], [2, NAN]])
     expected = [("flat", i, 0.5, 0) for i in range(3)] + [("no spread", 0, 1, 1), ("no spread", 1, 0, 0)]
-    assert_rows(score_cohort(terms, subjects).drop("target"), expected)
+    with limits(spark, {CELLS_PER_TASK: cells}):
+        assert_rows(score_cohort(terms, subjects).drop("target"), expected)
     assert_rows(inapplicable_models(terms, subjects).select("model"), [("PCA",), ("broken",), ("unscaled",)])
 
 

@@ -5,24 +5,20 @@ import re
 import pytest
 
 from tests.support import limits, recordings, voice, wav_bytes
-from voxcohort.audio.denoise import denoise
 from voxcohort.audio.frames import measure_frames
 from voxcohort.audio.measures import MFCC
 from voxcohort.queries import all_reports
 from voxcohort.runtime import BROADCAST_BYTES, ROWS_PER_TASK, lookup_table
-from voxcohort.sources.wav import decode
 
 REPORTS = all_reports()
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows, executed=False):
-        if executed:
-            rows.collect()
+    def explain(rows):
         capsys.readouterr()
-        rows.explain("simple" if executed else "formatted")
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        rows.explain("formatted")
+        return capsys.readouterr().out
 
     return explain
 
@@ -66,11 +62,6 @@ def test_a_corpus_of_many_files_is_analysed_without_a_shuffle(spark, tmp_path, p
     assert frames.count() == 70
 
 
-def test_both_passes_of_denoising_share_one_decoding(spark, plan_of):
-    plan = plan_of(denoise(decode(recordings(spark, {"talk": wav_bytes(voice(0.3))}))), executed=True)
-    assert plan.count("MapInArrow cut") == 1
-
-
 def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, plan_of):
     rows, summary = spark.range(100), spark.range(10).selectExpr("id", "repeat('x', 100) AS text")
     assert "BroadcastHashJoin" in plan_of(rows.join(lookup_table(summary), "id"))

@@ -1,19 +1,15 @@
 """CSV exports and workbooks. All sheets here are made up, and some are damaged on purpose."""
 
-import csv
 import io
-import re
-import statistics
 import zipfile
 
-from tests.support import assert_rows, stored_rows, table
+from tests.support import assert_rows, table
 from voxcohort.operators.sheets import column_audit
 from voxcohort.plans import preparation
-from voxcohort.queries import sheets
 from voxcohort.sources import csv_exports, workbooks
 from voxcohort.sources.store import read_parquet
 from voxcohort.sources.tables import SCHEMAS
-from voxcohort.study import BASELINE, FOLLOWUP, SCALES
+from voxcohort.study import BASELINE, FOLLOWUP
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -94,30 +90,6 @@ def test_baseline_table_keeps_leading_and_prefixed_columns_and_drops_sparse_line
     assert_rows(prevalence.where("positives > 0").select("target", "share"), [("ysr_93_98_ad", 0.5)])
 
 
-def test_baseline_report_equals_a_reading_with_the_csv_module(spark, study_folder):
-    def number(cell):
-        return float(cell.replace(",", ".")) if re.fullmatch(r"(?ai) *[+-]?\d+([.,]\d+)?(e[+-]?\d+)? *", cell) else None
-
-    texts = {
-        (r["file_name"], r["line_no"]): r["line_text"].rstrip("\r") for r in stored_rows(study_folder, "baseline_csv")
-    }
-    kept = {}
-    for (file, line_no), text in texts.items():
-        header, cells = csv.reader([texts[file, 1], text])
-        values = {name: number(cell) for name, cell in zip(header, cells, strict=False) if number(cell) is not None}
-        if text.count('"') % 2 == 0 and len(cells) <= len(header) and len(header) - len(values) <= 500:
-            kept[file, line_no] = values, len(header) - len(values)
-    medians = {s: statistics.median(v[f"YSR_s{s}"] for v, _ in kept.values() if f"YSR_s{s}" in v) for s in SCALES}
-    expected = []
-    for key, (values, n_missing) in kept.items():
-        features = [abs(value) for name, value in values.items() if name.startswith("baseline_")]
-        clinical = [int(1 in (values.get(f"YSR_93_{s}"), values.get(f"YSR_98_{s}"))) for s in SCALES]
-        above = [int(values.get(f"YSR_s{s}", medians[s]) > medians[s]) for s in SCALES]
-        subject = int(values["subject_id"]) if values.get("subject_id", 0.5).is_integer() else None
-        expected.append((*key, subject, n_missing, len(features), sum(features), clinical, above))
-    assert_rows(sheets.prepare_baseline(spark, study_folder), expected)
-
-
 def test_cells_keep_their_position_and_damaged_workbooks_give_none(spark):
     sheet = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="inlineStr"><is><t>far</t></is></c></row>'

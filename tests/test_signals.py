@@ -6,6 +6,8 @@ import struct
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import (
     NAN,
@@ -23,15 +25,15 @@ from tests.support import (
 from voxcohort.audio import measures
 from voxcohort.audio.acoustics import acoustic_features, articulation_summary
 from voxcohort.audio.denoise import denoise, noise_profile
-from voxcohort.audio.embedding import embed_clips
+from voxcohort.audio.embedding import embed_clips, onnx_model
 from voxcohort.audio.frames import changes_in, detect_speech, measure_frames
 from voxcohort.audio.resample import resample
 from voxcohort.plans.corpus import amplitude_audit, store_blocks
 from voxcohort.plans.speakers import clips_of_segments
 from voxcohort.queries import signals
-from voxcohort.runtime import INSTANTS_PER_TILE, ROWS_PER_TASK
+from voxcohort.runtime import INSTANTS_PER_TILE, ROWS_PER_TASK, materialize
 from voxcohort.sources.store import read_parquet
-from voxcohort.sources.wav import decode
+from voxcohort.sources.wav import decode, parse_wav
 
 SHORT_TERM = (measures.TIME_DOMAIN, measures.SPECTRAL_SHAPE, measures.MFCC, measures.CHROMA)
 TALK = np.concatenate([voice(0.3, 0), voice(0.5, 120), voice(0.3, 0, seed=1), voice(0.2, 200), voice(0.1, 0, seed=2)])
@@ -122,6 +124,15 @@ def test_audit_tells_the_kinds_of_damage_apart(spark):
     assert_rows(audited, [*expected, *unreadable, (7, "zero_bytes", *[None] * 7)], tolerance=1e-12)
 
 
+@given(st.integers(0, 60), st.binary(max_size=8), st.integers(0, 70))
+def test_no_damage_to_a_file_makes_the_parser_fail_or_overrun(place, garbage, length):
+    whole = wav_bytes(np.arange(10))
+    damaged = (whole[:place] + garbage + whole[place + len(garbage) :])[:length]
+    if parsed := parse_wav(memoryview(damaged), len(damaged)):
+        _, channels, n_instants, offset = parsed
+        assert offset + 2 * channels * n_instants <= len(damaged)
+
+
 def test_stored_blocks_hold_each_mono_instant_once(spark, tmp_path):
     stored = store_blocks(recordings(spark, CORPUS), str(tmp_path))
     expected = [
@@ -208,8 +219,8 @@ def test_noise_profile_pools_all_windows(audio):
     assert_rows(noise_profile(audio), expected, tolerance=1e-6)
 
 
-def test_denoising_spares_speech_and_leaves_no_trace_of_tiles(blocks, either_way):
-    cleaned = denoise(blocks)
+def test_denoising_spares_speech_and_leaves_no_trace_of_tiles(audio):
+    cleaned = materialize(denoise(audio))
     after, before = joined(cleaned.where("rec_id = 1")).astype(float), TALK.astype(float)
     taper, padded = np.hanning(1025)[:-1], np.pad(before, (768, 1024))
     levels = np.log(np.abs(np.fft.rfft([before[i : i + 1024] * taper for i in range(0, len(before) - 1023, 256)])))
@@ -290,6 +301,21 @@ def test_a_long_clip_is_embedded_in_pieces_by_the_callers_model(spark, either_wa
     assert_rows(embedded, [(1, [3000, 1])], tolerance=1e-2)
 
 
+def test_an_onnx_network_can_serve_as_the_speaker_model(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+
+    def field(number, *parts):
+        return bytes([number << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
+
+    # A hand-encoded network whose only layer takes the greatest sample.
+    floats = field(2, field(1, b"\x08\x01"))
+    layer = field(1, field(1, b"x"), field(2, b"y"), field(4, b"ReduceMax"))
+    graph = field(7, layer, field(2, b"peak"), field(11, field(1, b"x"), floats), field(12, field(1, b"y"), floats))
+    (tmp_path / "peak.onnx").write_bytes(b"\x08\x08" + graph + field(8, b"\x10\x0d"))
+    clips = decode(recordings(spark, {"click": wav_bytes([0, 8192, 0], 16000)}))
+    assert_rows(embed_clips(clips, onnx_model(f"{tmp_path}/peak.onnx")), [(1, [0.25])])
+
+
 def test_feature_row_holds_the_statistics_of_the_frames(blocks, either_way):
     features = acoustic_features(blocks)
     rows = {row.rec_id: row for row in features.rows.collect()}

@@ -54,18 +54,17 @@ def mono_samples() -> Column:
 
 
 def with_levels(blocks: DataFrame) -> DataFrame:
-    """Replace ``pcm`` by the block's ``length`` and by levels that add up over any set of blocks.
+    """Replace ``pcm`` by the block's ``length`` and by levels of its mono signal.
 
-    ``first_sample``, ``last_sample``, ``peak`` and ``energy`` (the sum of squares) describe the mono
-    signal. ``lowest``, ``highest`` and ``total`` describe the raw samples of all channels.
+    These are ``first_sample``, ``last_sample``, ``peak`` and ``energy``, the sum of squares.
     """
-    names = ("first_sample", "last_sample", "peak", "energy", "lowest", "highest", "total")
+    names = ("first_sample", "last_sample", "peak", "energy")
 
     def measure(pcm: pa.Buffer, channels: int) -> tuple | None:
         if not pcm.size:
             return None
-        mono, raw = to_mono(pcm, channels), np.frombuffer(pcm, "<i2")
-        return mono[0], mono[-1], np.abs(mono).max(), mono @ mono, *map(float, (raw.min(), raw.max(), raw.sum()))
+        mono = to_mono(pcm, channels)
+        return mono[0], mono[-1], np.abs(mono).max(), mono @ mono
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def levels(pcm: pa.Array, channels: pa.Array) -> pa.Array:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import BLOCK_SCHEMA, FULL_SCALE, signal_keys
-from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles, map_tiles, tile_span, to_tiles
-from voxcohort.functions.numeric import quotient
+from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
 from voxcohort.matrices import to_lists
+from voxcohort.runtime import lookup_table, task_count
 
 WINDOW, HOP = 1024, 256
 # The gate lies this many standard deviations above a frequency's mean level.
@@ -47,7 +47,9 @@ def _pool(moments: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     between = F.when(F.min(mean) < F.max(mean), F.sum(windows * mean * mean) / F.sum(windows) - pooled_mean**2)
     within = F.sum(windows * F.col("variances")[F.col("bin")]) / F.sum(windows)
     return (
-        moments.select("*", F.posexplode("means").alias("bin", "mean"))
+        # The moments are a thirtieth of the audio's size, so even the longest file's fit one task.
+        moments.repartition(task_count(moments.sparkSession), *keys)
+        .select("*", F.posexplode_outer("means").alias("bin", "mean"))
         .groupBy(*keys, "rate", "n_instants", "bin")
         .agg(
             F.sum(windows).alias("n_windows"),
@@ -65,22 +67,19 @@ def noise_profile(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> Data
     return _pool(moments, signal_keys(audio), deviations).drop("rate", "n_instants")
 
 
-def denoise(blocks: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
+def denoise(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
     """Mono blocks without the time-frequency cells below the gate, each with ``energy_in`` and ``energy_out``.
 
-    A first pass over the tiles finds each signal's gate; a second applies it.
+    A first pass over the audio finds each signal's gate; a second applies it.
     """
-    keys = signal_keys(blocks)
-    tiles = to_tiles(blocks, _TILING)
-    last_tile = quotient(F.col("n_instants") - 1, tile_span(blocks, _TILING))
+    keys = signal_keys(audio)
     gates = (
-        _pool(map_tiles(tiles, _level_moments, _MOMENTS), keys, deviations)
-        .groupBy(*keys, "n_instants")
+        _pool(analyse_tiles(audio, _TILING, _level_moments, _MOMENTS), keys, deviations)
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("bin", "gate_db")))["gate_db"].alias("gate"))
-        .select(*keys, F.explode(F.sequence(F.lit(0), last_tile)).alias("tile"), "gate")
     )
-    gated = tiles.join(gates.hint("shuffle_hash"), [*keys, "tile"])
-    return map_tiles(gated, _apply_gate, f"{BLOCK_SCHEMA}, energy_in double, energy_out double", extra=["gate"])
+    schema = f"{BLOCK_SCHEMA}, energy_in double, energy_out double"
+    return analyse_tiles(audio.join(lookup_table(gates), keys), _TILING, _apply_gate, schema, extra=["gate"])
 
 
 def _apply_gate(tile: Tile, gate: pa.ListScalar) -> dict:

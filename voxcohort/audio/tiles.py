@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ class Tiling:
     context: Callable
     """The instants on either side of a tile that the analysis also reads."""
 
+    def span(self, rate: Column | int, limit: int) -> Column | int:
+        """The instants in a tile: the least multiple of the step that reaches ``limit``."""
+        return (quotient(limit - 1, self.step(rate)) + 1) * self.step(rate)
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -60,93 +65,71 @@ Analysis = Callable[..., dict | None]
 """Maps a ``Tile`` to equally long result columns, or to ``None`` if it gives no rows."""
 
 
-def analyse_tiles(audio: DataFrame, tiling: Tiling, analyse: Analysis, schema: str) -> DataFrame:
+def analyse_tiles(
+    audio: DataFrame, tiling: Tiling, analyse: Analysis, schema: str, extra: Sequence[str] = ()
+) -> DataFrame:
     """The signal's keys and the columns of ``schema`` that ``analyse`` derives from each tile.
 
+    The signal's values in the columns ``extra`` are no keys, but further arguments of ``analyse``.
     Files are analysed where they are read, without a shuffle. Only in a corpus of few files, where
     one long recording could keep a single task busy after all others are done, are long ones spread.
     """
-    if "wav_bytes" not in audio.columns:
-        return map_tiles(to_tiles(audio, tiling), analyse, schema)
-    keys, limit = signal_keys(audio), INSTANTS_PER_TILE.of(audio)
+    keys, limit = [name for name in signal_keys(audio) if name not in extra], INSTANTS_PER_TILE.of(audio)
+    output = StructType([*[audio.schema[key] for key in keys], *StructType.fromDDL(schema)]).toNullable()
+    arrow_output = to_arrow_schema(output)
 
-    def tiles_of_file(batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
-        if wav := read_samples(batch["wav_bytes"][row]):
-            rate, channels, n_instants, pcm = wav
-            span = max(limit // tiling.step(rate), 1) * tiling.step(rate)
-            for start in range(0, n_instants, span):
-                yield Tile(rate, channels, n_instants, start, min(start + span, n_instants), 0, pcm)
+    def analysed(rows: DataFrame, tiles_of: Callable[[pa.RecordBatch, int], Iterable[Tile]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+                for tile in tiles_of(batch, row):
+                    if columns := analyse(tile, *[batch[name][row] for name in extra]):
+                        count = len(next(iter(columns.values())))
+                        owner = {key: pa.repeat(batch[key][row], count) for key in keys}
+                        yield pa.record_batch(owner | columns, arrow_output)
 
+        return rows.mapInArrow(run, output)
+
+    if "wav_bytes" not in audio.columns:
+        return analysed(_regroup(audio, keys, extra, tiling), _assembled_tile)
+    tiles_of_file = partial(_tiles_of_file, tiling, limit)
     if has_many_files(audio):
-        return _map_rows(audio, keys, tiles_of_file, analyse, schema)
+        return analysed(audio, tiles_of_file)
     is_long = F.length("wav_bytes") > 2 * limit * _TILES_IN_PLACE
-    in_place = _map_rows(use_all_cores(audio.where(~is_long)), keys, tiles_of_file, analyse, schema)
-    long_tiles = to_tiles(decode(audio.where(is_long), keys), tiling, adaptive=True)
-    return in_place.unionByName(map_tiles(long_tiles, analyse, schema))
+    long_tiles = _regroup(decode(audio.where(is_long), [*keys, *extra]), keys, extra, tiling)
+    in_place = analysed(use_all_cores(audio.where(~is_long)), tiles_of_file)
+    return in_place.unionByName(analysed(long_tiles, _assembled_tile))
 
 
-def tile_span(blocks: DataFrame, tiling: Tiling) -> Column:
-    """The instants in a tile: the greatest multiple of the step within the session's limit, at least one."""
-    step = tiling.step(F.col("rate"))
-    return F.greatest(quotient(F.lit(INSTANTS_PER_TILE.of(blocks)), step), F.lit(1)) * step
+def _tiles_of_file(tiling: Tiling, limit: int, batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
+    if wav := read_samples(batch["wav_bytes"][row]):
+        rate, channels, n_instants, pcm = wav
+        span = tiling.span(rate, limit)
+        for start in range(0, n_instants, span):
+            yield Tile(rate, channels, n_instants, start, min(start + span, n_instants), 0, pcm)
 
 
-def to_tiles(blocks: DataFrame, tiling: Tiling, adaptive: bool = False) -> DataFrame:
-    """Shuffle blocks into one row per signal and ``tile`` number, with copies of the tile's context.
-
-    If ``adaptive``, Spark chooses the number of tasks, which suits a table that is often empty.
-    """
-    keys, context = signal_keys(blocks), tiling.context(F.col("rate"))
-    span, tile, start = F.col("span"), F.col("tile"), F.col("start_instant")
+def _regroup(blocks: DataFrame, keys: Sequence[str], extra: Sequence[str], tiling: Tiling) -> DataFrame:
+    """Shuffle blocks into one row per signal and ``tile`` number, whose ``pieces`` include the tile's context."""
+    context, span, tile, start = tiling.context(F.col("rate")), F.col("span"), F.col("tile"), F.col("start_instant")
     stop = start + block_length()
     reached = F.sequence(
         quotient(F.greatest(start - context, F.lit(0)), span),
         quotient(F.least(stop + context, F.col("n_instants")) - 1, span),
     )
     first, last = F.greatest(start, tile * span - context), F.least(stop, (tile + 1) * span + context)
-    tasks = [] if adaptive else [task_count(blocks.sparkSession)]
     return (
-        # A later join would add the null checks on one side only, and its sides could then not share the shuffle.
-        blocks.where(" AND ".join(["length(pcm) > 0", *[f"{key} IS NOT NULL" for key in keys]]))
-        .withColumn("span", tile_span(blocks, tiling))
+        blocks.where(F.length("pcm") > 0)
+        .withColumn("span", F.lit(tiling.span(F.col("rate"), INSTANTS_PER_TILE.of(blocks))))
         .withColumn("tile", F.explode_outer(reached))
-        .select(*keys, *_FORMAT, tile, span, F.struct(first, cut_pcm(first, last)).alias("piece"))
-        .repartition(*tasks, *keys, tile)
+        .withColumn("piece", F.struct(first.alias("start"), cut_pcm(first, last).alias("pcm")))
+        .repartition(task_count(blocks.sparkSession), *keys, tile)
         .groupBy(*keys, *_FORMAT, tile, span)
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"), *[F.first(name).alias(name) for name in extra])
     )
 
 
-def map_tiles(tiles: DataFrame, analyse: Analysis, schema: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Analyse the rows of ``to_tiles``. The values of their ``extra`` columns are passed on as further arguments."""
-    columns = (*_FORMAT, "tile", "span", "pieces")
-
-    def assemble(batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
-        rate, channels, n_instants, number, span, pieces = (batch[name][row].as_py() for name in columns)
-        starts, parts = zip(*[piece.values() for piece in pieces], strict=True)
-        stop = min((number + 1) * span, n_instants)
-        yield Tile(rate, channels, n_instants, number * span, stop, starts[0], memoryview(b"".join(parts)))
-
-    return _map_rows(tiles, tiles.drop(*columns, *extra).columns, assemble, analyse, schema, extra)
-
-
-def _map_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    tiles_of: Callable[[pa.RecordBatch, int], Iterable[Tile]],
-    analyse: Analysis,
-    schema: str,
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    output = StructType([*[rows.schema[key] for key in keys], *StructType.fromDDL(schema)]).toNullable()
-    arrow_output = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            for tile in tiles_of(batch, row):
-                if columns := analyse(tile, *[batch[name][row] for name in extra]):
-                    count = len(next(iter(columns.values())))
-                    owner = {key: pa.repeat(batch[key][row], count) for key in keys}
-                    yield pa.record_batch(owner | columns, arrow_output)
-
-    return rows.mapInArrow(run, output)
+def _assembled_tile(batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
+    rate, channels, n_instants, number, span = (batch[name][row].as_py() for name in (*_FORMAT, "tile", "span"))
+    pieces = batch["pieces"][row].as_py()
+    pcm, stop = b"".join(piece["pcm"] for piece in pieces), min((number + 1) * span, n_instants)
+    yield Tile(rate, channels, n_instants, number * span, stop, pieces[0]["start"], memoryview(pcm))

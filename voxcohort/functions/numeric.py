@@ -38,9 +38,9 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def quotient(numerator: ColumnOrName | int, denominator: Column | int) -> Column | int:
     """Exact integer division of a column, truncating towards zero, or of a plain count."""
-    if isinstance(numerator, int):
+    if isinstance(numerator, int) and isinstance(denominator, int):
         return numerator // denominator
-    return F.call_function("div", as_column(numerator), F.lit(denominator))
+    return F.call_function("div", F.lit(as_column(numerator)), F.lit(denominator))
 
 
 def parse_number(text: Column) -> Column:

@@ -59,8 +59,8 @@ class Descent:
         return (gained > negligible) & (promised > negligible / 1000)
 
     def _remember(self, step: np.ndarray, change: np.ndarray) -> None:
-        """Note how the gradient changed along a step, in the coefficients that moved."""
-        change = change * (step != 0)
+        """Note how the gradient changed along a step, in the coefficients that the penalty didn't hold at zero."""
+        change = change * ((step != 0) | (self._l1 == 0))
         bend = _dots(step, change)
         useful = bend > 1e-300
         self._stretch = np.divide(bend, _dots(change, self._scale * change), out=self._stretch, where=useful)

@@ -49,7 +49,7 @@ class Candidates:
 class Cases(Protocol):
     """The training cases of several numbered fits, wherever they are held."""
 
-    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
         """Per requested fit, the flat sum of ``summand(fit, sample, request)`` over all its samples."""
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
@@ -58,24 +58,33 @@ class Cases(Protocol):
 
 def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases."""
-    searches = {}
-    for number, fit in fits.items():
-        strengths, folds = sorted(fit.model.classifier.strengths), fit.model.classifier.inner_folds
-        if len(strengths) > 1:
-            searches[number] = np.repeat(strengths, folds), np.tile(np.arange(folds), len(strengths))
-    chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in fits.items()}
-    if searches:
-        candidates = _descend(cases, fits, searches, np.float32)
-        for number, criteria in cases.validate(candidates).items():
-            classifier = fits[number].model.classifier
-            means = np.ma.masked_invalid(criteria.reshape(-1, classifier.inner_folds)).mean(axis=1).filled(0)
-            best = means.round(12).argmax()
-            chosen[number] = sorted(classifier.strengths)[best], float(means[best])
+    squares = cases.total(dict.fromkeys(fits), lambda _fit, sample, _none: np.vdot(sample.features, sample.features))
+    sound = {number: fit for number, fit in fits.items() if squares[number][0] < np.finfo(np.float32).max}
+    chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in sound.items()}
+    if undecided := {number: fit for number, fit in sound.items() if len(fit.model.classifier.strengths) > 1}:
+        chosen |= _choose_strengths(cases, undecided)
     finals = {number: (np.array([c]), np.array([_NO_FOLD])) for number, (c, _) in chosen.items()}
-    return {
-        number: Outcome(found.coefficients[0, :-1].tolist(), float(found.coefficients[0, -1]), *chosen[number])
-        for number, found in _descend(cases, fits, finals, np.float64).items()
+    outcomes = dict.fromkeys(fits, Outcome(error="the fit failed: the scaled features are too large"))
+    for number, final in _descend(cases, sound, finals, np.float64).items():
+        *weights, intercept = final.coefficients[0].tolist()
+        outcomes[number] = Outcome(weights, intercept, *chosen[number])
+    return outcomes
+
+
+def _choose_strengths(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, tuple[float, float]]:
+    """Each fit's strength with the best mean criterion over the inner folds, ties to the least, and that mean."""
+    grids = {
+        number: (sorted(fit.model.classifier.strengths), fit.model.classifier.inner_folds)
+        for number, fit in fits.items()
     }
+    problems = {n: (np.repeat(grid, folds), np.tile(np.arange(folds), len(grid))) for n, (grid, folds) in grids.items()}
+    chosen = {}
+    for number, criteria in cases.validate(_descend(cases, fits, problems, np.float32)).items():
+        strengths, folds = grids[number]
+        means = np.ma.masked_invalid(criteria.reshape(-1, folds)).mean(axis=1).filled(0)
+        best = means.round(12).argmax()
+        chosen[number] = strengths[best], float(means[best])
+    return chosen
 
 
 def _descend(
@@ -143,7 +152,7 @@ class CasesInTask:
     fit: Fit
     sample: Sample
 
-    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
         return {number: summand(self.fit, self.sample, request).ravel() for number, request in requests.items()}
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
@@ -172,7 +181,7 @@ class CasesInCluster:
     fits: Mapping[int, Fit]
     n_rows: int
 
-    def total(self, requests: Mapping[int, Candidates], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in requests}
 
         def summands(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -212,10 +221,14 @@ def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[i
             yield number, fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy())
 
 
-def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray]]:
+def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray | None]]:
     """For each fit, the model and the log odds of the scored rows."""
     outcomes = [fit_logistic(CasesInTask(own.fit, own.sample), {0: own.fit})[0] for own in loaded]
-    return [(found, own.scored @ found.weights + found.intercept) for found, own in zip(outcomes, loaded, strict=True)]
+    return [(outcome, _margins(outcome, own.scored)) for outcome, own in zip(outcomes, loaded, strict=True)]
+
+
+def _margins(outcome: Outcome, features: np.ndarray) -> np.ndarray | None:
+    return None if outcome.error else features @ outcome.weights + outcome.intercept
 
 
 def fit_logistic_in_cluster(
@@ -232,7 +245,8 @@ def fit_logistic_in_cluster(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(CaseBlock.of, batches):
             for number, fit in fits.items():
-                scored = fit.projection(block.features[fit.scored(block)])
-                yield fit.score_rows(number, block, scored @ outcomes[number].weights + outcomes[number].intercept)
+                margins = _margins(outcomes[number], fit.projection(block.features[fit.scored(block)]))
+                if margins is not None:
+                    yield fit.score_rows(number, block, margins)
 
     return outcomes, data.cases.mapInArrow(score, SCORE_SCHEMA)

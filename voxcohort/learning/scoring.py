@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import is_finite, sigmoid
@@ -19,9 +19,10 @@ from voxcohort.learning.preprocessing import Projection
 from voxcohort.matrices import to_matrix
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.ranking import INTERCEPT, MODEL_KEY
-from voxcohort.runtime import collect_at_most
+from voxcohort.runtime import CELLS_PER_TASK
 
-MAX_MODELS = 5_000
+# A term is held as its slot, center, spread and coefficient.
+_NUMBERS_PER_TERM = 4
 
 
 def _models(terms: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -50,28 +51,48 @@ def inapplicable_models(terms: DataFrame, table: FeatureTable) -> DataFrame:
 def score_cohort(terms: DataFrame, table: FeatureTable) -> DataFrame:
     """The ``score`` and ``predicted`` class under every model, for each row that has all the model's features.
 
-    The models go to the rows, so the cohort is read once and never shuffled.
+    While the models fit a task they go to the rows, so the cohort is read once and never shuffled.
+    Beyond that, their terms are joined to the rows' values.
     """
-    usable = collect_at_most(_models(terms, table.names).where(F.col("problem").isNull()), MAX_MODELS, "models")
-    models = []
-    for model in usable:
-        slots, center, spread, coefficients = np.reshape(model.features, (-1, 4)).T
-        models.append((Projection(slots.astype(int), center, spread), coefficients, model.intercept))
+    usable = _models(terms, table.names).where(F.col("problem").isNull())
+    limit = CELLS_PER_TASK.of(terms) // (_NUMBERS_PER_TERM * (len(table.names) + 1))
+    first = usable.take(limit + 1)
+    margins = _margins_in_place(first, table) if len(first) <= limit else _margins_by_join(usable, table)
+    margin = F.col("margin")
+    return margins.select(
+        *MODEL_KEY, "row_id", sigmoid(margin).alias("score"), (margin > 0).cast("int").alias("predicted")
+    )
+
+
+def _margins_in_place(models: Sequence[Row], table: FeatureTable) -> DataFrame:
+    parameters = []
+    for model in models:
+        slots, center, spread, coefficients = np.reshape(model.features, (-1, _NUMBERS_PER_TERM)).T
+        parameters.append((Projection(slots.astype(int), center, spread), coefficients, model.intercept))
 
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = to_matrix(batch["features"])
-            for number, (scaling, coefficients, intercept) in enumerate(models):
+            for number, (scaling, coefficients, intercept) in enumerate(parameters):
                 margin = (scaling(features) * coefficients).sum(axis=1) + intercept
                 rows = {"number": np.full(len(margin), number, np.int32), "row_id": batch["row_id"], "margin": margin}
                 yield pa.record_batch(rows).filter(~np.isnan(margin))
 
-    keys = [
-        constant([model[key] for model in usable], "array<string>")[F.col("number")].alias(key) for key in MODEL_KEY
-    ]
-    margin = F.col("margin")
+    keys = {key: constant([model[key] for model in models], "array<string>")[F.col("number")] for key in MODEL_KEY}
+    cohort = table.rows.select("row_id", "features")
+    return cohort.mapInArrow(margins, "number int, row_id bigint, margin double").withColumns(keys)
+
+
+def _margins_by_join(models: DataFrame, table: FeatureTable) -> DataFrame:
+    # The intercept is treated as the coefficient of one more feature, which is always 1.
+    intercept = F.array(F.lit(len(table.names)), F.lit(0.0), F.lit(1.0), "intercept")
+    terms = models.select(*MODEL_KEY, F.explode(F.array_append("features", intercept)).alias("term"))
+    values = table.rows.select("row_id", F.posexplode(F.array_append("features", 1.0)).alias("slot", "value"))
+    slot, center, spread, coefficient = (F.col("term")[i] for i in range(_NUMBERS_PER_TERM))
+    part = coefficient * (F.col("value") - center) / spread
     return (
-        table.rows.select("row_id", "features")
-        .mapInArrow(margins, "number int, row_id bigint, margin double")
-        .select(*keys, "row_id", sigmoid(margin).alias("score"), (margin > 0).cast("int").alias("predicted"))
+        values.join(terms, F.col("slot") == slot.cast("int"))
+        .groupBy(*MODEL_KEY, "row_id")
+        .agg(F.when(F.count("value") == F.count("*"), F.sum(part)).alias("margin"))
+        .dropna()
     )

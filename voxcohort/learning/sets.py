@@ -208,7 +208,7 @@ def sum_by_key(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals: dict[int, np.ndarray] = {}
             for key, values in (entry for batch in batches for entry in summand(batch)):
-                totals[key] = totals.get(key, 0.0) + values.ravel()
+                totals[key] = totals.get(key, 0.0) + values.ravel().astype(float)
             for key, total in totals.items():
                 result = condense(key, total) if condense else total
                 yield pa.record_batch({"key": pa.array([key], pa.int32()), "total": to_lists(result.reshape(1, -1))})

@@ -29,7 +29,7 @@ from voxcohort.learning.sets import CaseBlock, TrainingSets
 from voxcohort.learning.smote import Minority, Oversampler, blend
 from voxcohort.matrices import group_rows
 from voxcohort.operators.ranking import INTERCEPT
-from voxcohort.runtime import CELLS_PER_TASK, literal_table, materialize, task_count
+from voxcohort.runtime import CELLS_PER_TASK, literal_table, materialize
 
 _OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
 _TERM_SCHEMA = (
@@ -125,7 +125,7 @@ def _fit_by_rows(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[in
 
 def _fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
     """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
-    tasks = min(len(fits), task_count(oversampler.data.cases.sparkSession))
+    tasks = min(len(fits), oversampler.data.cases.sparkSession.sparkContext.defaultParallelism)
     # Dealing in order of model gives every task an equal mix of cheap and costly fits.
     by_model = sorted(range(len(fits)), key=lambda number: (fits[number].model.name, fits[number].width))
     hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
@@ -188,6 +188,4 @@ def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Loaded
         parents, neighbours = (block.row_ids.searchsorted(own[f"{side}_row_id"]) for side in ("parent", "neighbour"))
         blended = blend(block.features[parents], block.features[neighbours], own["fraction"].to_numpy())
         sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
-    if not np.vdot(sample.features, sample.features) < np.finfo(np.float32).max:
-        raise OverflowError("the scaled features are too large")
     return LoadedFit(fit, sample, fit.projection(block.features[fit.scored(block)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import secrets
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -103,21 +104,24 @@ def _hidden(rows: DataFrame, key: bytes) -> Column:
     return literal_table(rows.sparkSession, [(key,)], "key binary").scalar()
 
 
-def digest_chunks(chunks: DataFrame) -> DataFrame:
-    """Per ``rec_id``, the ``n_chunks`` that aren't null and the ``sha256`` of them joined in order, as a stream."""
+def digest_chunks(decrypted: DataFrame) -> DataFrame:
+    """Per ``rec_id``: its ``stored_bytes``, the ``n_chunks`` that decrypted and the ``sha256`` of those in order.
+
+    A digest can't be computed in parts, so a file's chunks stream through one task, one at a time.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["rec_id"].to_pylist(), batch["chunk"], strict=True))
-        for rec_id, own in itertools.groupby(rows, lambda row: row[0]):
-            running, count = hashlib.sha256(), 0
-            for _, chunk in own:
-                running.update(chunk.as_py() or b"")
-                count += chunk.is_valid
-            yield pa.record_batch({"rec_id": [rec_id], "n_chunks": [count], "sha256": [running.hexdigest()]})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for rec_id, own in itertools.groupby(rows, lambda row: row["rec_id"]):
+            running, totals = hashlib.sha256(), Counter()
+            for row in own:
+                running.update(row["chunk"] or b"")
+                totals.update(stored_bytes=row["size"], n_chunks=int(row["chunk"] is not None))
+            yield pa.RecordBatch.from_pylist([{"rec_id": rec_id, **totals, "sha256": running.hexdigest()}])
 
     return (
-        chunks.select("rec_id", "chunk_no", "chunk")
-        .repartition(task_count(chunks.sparkSession), "rec_id")
+        decrypted.select("rec_id", "chunk_no", "chunk", F.length("sealed").alias("size"))
+        .repartition(task_count(decrypted.sparkSession), "rec_id")
         .sortWithinPartitions("rec_id", "chunk_no")
-        .mapInArrow(digest, "rec_id bigint, n_chunks bigint, sha256 string")
+        .mapInArrow(digest, "rec_id bigint, stored_bytes bigint, n_chunks bigint, sha256 string")
     )

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from voxcohort.audio.blocks import FULL_SCALE, mono_samples, with_levels
+from voxcohort.audio.blocks import FULL_SCALE, mono_samples
 from voxcohort.sources.store import publish
-from voxcohort.sources.wav import decode, describe
+from voxcohort.sources.wav import decode, describe, read_samples
+
+_AUDITED = pa.struct(
+    {"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()}
+    | dict.fromkeys(("seconds", "min_amplitude", "max_amplitude", "mean_amplitude"), pa.float64())
+)
 
 
 def file_status() -> Column:
@@ -21,27 +29,28 @@ def file_status() -> Column:
 
 
 def amplitude_audit(recordings: DataFrame) -> DataFrame:
-    """Each recording's status, format and the range of its raw samples, as shares of the greatest 16-bit value."""
-    greatest = FULL_SCALE - 1
-    amplitudes = (
-        with_levels(decode(recordings))
-        .groupBy("rec_id")
-        .agg(
-            (F.min("lowest") / greatest).alias("min_amplitude"),
-            (F.max("highest") / greatest).alias("max_amplitude"),
-            (F.sum("total") / F.sum(F.col("length") * F.col("channels")) / greatest).alias("mean_amplitude"),
-        )
-    )
-    formats = describe(recordings).select(
-        "rec_id",
-        "file_path",
-        file_status().alias("status"),
-        "rate",
-        "channels",
-        "n_instants",
-        (F.col("n_instants") / F.col("rate")).alias("seconds"),
+    """Each recording's status, format and the range of its raw samples, as shares of the greatest 16-bit value.
+
+    Finding extremes is quicker than reading the file, so this is a single scan without tiles or a shuffle.
+    """
+
+    def inspect(cell: pa.Scalar) -> tuple | None:
+        if not (wav := read_samples(cell)):
+            return None
+        rate, channels, n_instants, pcm = wav
+        samples = np.frombuffer(pcm, "<i2")
+        levels = [level(samples) / (FULL_SCALE - 1) if n_instants else None for level in (np.min, np.max, np.mean)]
+        return rate, channels, n_instants, n_instants / rate, *levels
+
+    @F.arrow_udf(from_arrow_type(_AUDITED))
+    def inspected(files: pa.Array) -> pa.Array:
+        return pa.array(map(inspect, files), _AUDITED)
+
+    return (
+        recordings.withColumns({"size": F.length("wav_bytes"), "found": inspected("wav_bytes")})
+        .select("*", "found.*")
+        .select("rec_id", "file_path", file_status().alias("status"), *[field.name for field in _AUDITED])
     )
-    return formats.join(amplitudes, "rec_id", "left")
 
 
 def store_blocks(recordings: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxcohort.audio.denoise import denoise
 from voxcohort.functions.names import file_name, subject_of
 from voxcohort.runtime import lookup_table, materialize
-from voxcohort.sources.wav import decode, describe, write_wavs
+from voxcohort.sources.wav import describe, write_wavs
 from voxcohort.sources.worklists import listed_recordings, worklist_entries
 
 _LINE_KEY = ["list_name", "line_no"]
@@ -28,7 +28,7 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
         .groupBy("output_name")
         .agg(F.max(line).alias("last_line"), F.max_by("rec_id", line).alias("rec_id"))
     )
-    denoised = denoise(decode(recordings.join(winners, "rec_id"), keys=["output_name"]))
+    denoised = denoise(recordings.join(winners, "rec_id").select("output_name", "wav_bytes"))
     energies = write_wavs(denoised, folder, totals=["energy_in", "energy_out"])
     written = winners.join(energies, "output_name").select("last_line.*", "energy_in", "energy_out")
     levels = [F.sqrt(F.col(f"energy_{side}") / F.col("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]

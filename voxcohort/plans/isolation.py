@@ -6,7 +6,8 @@ Both jobs keep three things in their output folder: the WAV files in ``audio``,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -36,64 +37,62 @@ def cuts_from_voices(segments: DataFrame, formats: DataFrame, dimensions: int =
     return plan_cuts(spans, formats, ["rec_id"], "span_no")
 
 
+@dataclass(frozen=True)
+class _Route:
+    """What differs between the two ways to isolate the interviewee."""
+
+    find_cuts: Callable[[DataFrame], DataFrame]
+    output_name: Column
+    summary: Sequence[str]
+    """SQL aggregates that describe a file's cuts."""
+    summary_schema: str
+    nothing_found: str
+
+
 def isolate_by_turns(worklists: DataFrame, recordings: DataFrame, turns: DataFrame, folder: str) -> DataFrame:
     """Write one file per listed recording with a subject and per interviewee in it. Returns all written so far."""
-    return _isolate(
-        recordings,
-        listed_recordings(recordings, worklists).where(F.col("subject").isNotNull()),
-        partial(cuts_from_turns, turns),
-        file_name("%s_separated_IB-%s_adolescent_%s_%s.wav", "wave", "subject", *SPEAKER_KEY),
-        {
-            "speaker string": F.first("speaker"),
-            "subject string": F.first("subject"),
-            "n_runs bigint": F.count("*"),
-            "kept_ms bigint": F.sum(F.col("end_ms") - F.col("start_ms")),
-        },
-        "no interviewee turns",
-        folder,
+    route = _Route(
+        find_cuts=partial(cuts_from_turns, turns),
+        output_name=file_name("%s_separated_IB-%s_adolescent_%s_%s.wav", "wave", "subject", *SPEAKER_KEY),
+        summary=("max(speaker) speaker", "max(subject) subject", "count(*) n_runs", "sum(end_ms - start_ms) kept_ms"),
+        summary_schema="speaker string, subject string, n_runs bigint, kept_ms bigint",
+        nothing_found="no interviewee turns",
     )
+    wanted = listed_recordings(recordings, worklists).where(F.col("subject").isNotNull())
+    return _isolate(recordings, wanted, route, folder)
 
 
 def isolate_by_embedding(
     worklists: DataFrame, recordings: DataFrame, segments: DataFrame, folder: str, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Write one file per listed recording with consistent interviewee segments. Returns all written so far."""
-    return _isolate(
-        recordings,
-        listed_recordings(recordings, worklists),
-        partial(cuts_from_voices, segments, dimensions=dimensions),
-        file_name("%s_separated_IB-%s_adolescent_%s.wav", "wave", F.coalesce("subject", F.lit("unknown")), "rec_id"),
-        {"n_segments bigint": F.sum("n_segments"), "n_spans bigint": F.count("*")},
-        "no consistent interviewee segments",
-        folder,
+    subject = F.coalesce("subject", F.lit("unknown"))
+    route = _Route(
+        find_cuts=partial(cuts_from_voices, segments, dimensions=dimensions),
+        output_name=file_name("%s_separated_IB-%s_adolescent_%s.wav", "wave", subject, "rec_id"),
+        summary=("sum(n_segments) n_segments", "count(*) n_spans"),
+        summary_schema="n_segments bigint, n_spans bigint",
+        nothing_found="no consistent interviewee segments",
     )
+    return _isolate(recordings, listed_recordings(recordings, worklists), route, folder)
 
 
-def _isolate(
-    recordings: DataFrame,
-    wanted: DataFrame,
-    find_cuts: Callable[[DataFrame], DataFrame],
-    output_name: Column,
-    summaries: dict[str, Column],
-    nothing_found: str,
-    folder: str,
-) -> DataFrame:
-    """Run one route. ``summaries`` maps each report column's name and type to its aggregate over a file's cuts."""
+def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: str) -> DataFrame:
     written = StoredTable(recordings.sparkSession, f"{folder}/written")
-    aggregates = [aggregate.alias(field.split()[0]) for field, aggregate in summaries.items()]
-    problem = F.when(F.col("rate").isNull(), "unreadable").otherwise(nothing_found)
+    problem = F.when(F.col("rate").isNull(), "unreadable").otherwise(route.nothing_found)
     rejected = literal_table(recordings.sparkSession, [], "rec_id bigint, file_path string, problem string")
     for batch in written.pending_batches(recordings, wanted):
         described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", "wav_bytes")))
-        cuts = materialize(find_cuts(described.where(F.col("rate").isNotNull())).withColumn("output_name", output_name))
+        found = route.find_cuts(described.where(F.col("rate").isNotNull()))
+        cuts = materialize(found.withColumn("output_name", route.output_name))
         digests = write_wavs(splice(decode(batch), cuts, ["output_name"]), f"{folder}/audio")
-        written.write(cuts.groupBy("output_name", "rec_id", "n_instants").agg(*aggregates).join(digests, "output_name"))
+        files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*map(F.expr, route.summary))
+        written.write(files.join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")
         rejected = rejected.union(uncut.select("rec_id", "file_path", problem))
     publish(folder, rejected=rejected)
-    return written.appended(
-        f"rec_id bigint, {', '.join(summaries)}, n_instants bigint, pcm_sha256 string, output_name string"
-    )
+    schema = f"rec_id bigint, {route.summary_schema}, n_instants bigint, pcm_sha256 string, output_name string"
+    return written.appended(schema)
 
 
 def pending_paths(worklists: DataFrame, recordings: DataFrame, turns: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from voxcohort.plans.extraction import wave_table, waves_in, wide_for_wave
 from voxcohort.plans.isolation import cuts_from_turns, cuts_from_voices
 from voxcohort.runtime import lookup_table, materialize, run_together
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import decode, describe, write_wavs
+from voxcohort.sources.wav import describe, write_wavs
 
 _FINISHED = (
     "rec_id bigint, wave string, subject string, route string, n_instants bigint, n_frames bigint, "
@@ -78,7 +78,7 @@ def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: st
     denoised, cuts = run_together(
         spark,
         [
-            lambda: materialize(denoise(decode(named, keys=["rec_id", "output_name"]))),
+            lambda: materialize(denoise(named.select("rec_id", "output_name", "wav_bytes"))),
             lambda: _choose_route(formats, turns, segments),
         ],
     )

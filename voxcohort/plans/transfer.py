@@ -15,8 +15,10 @@ from voxcohort.operators.blobs import (
     split_into_chunks,
     with_encryption_parameters,
 )
-from voxcohort.runtime import largest_group, lookup_table
-from voxcohort.sources.store import publish
+from voxcohort.runtime import largest_group, lookup_table, use_all_cores
+from voxcohort.sources.store import StoredTable, publish
+
+_INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": False}
 
 
 def package_files(
@@ -31,9 +33,10 @@ def package_files(
     files = files.withColumns({"size": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
     listing = file_manifest(files.select("rec_id", "file_path", "size", "sha256"), max_files)
     parameters = _draw_parameters(listing.select("rec_id", "rel_name", "size", "sha256"), chunk_bytes)
-    keyed = files.select("rec_id", "sha256", "content").join(parameters, ["rec_id", "sha256"])
+    keyed = use_all_cores(files.select("rec_id", "sha256", "content")).join(parameters, ["rec_id", "sha256"])
     sealed = encrypt_chunks(split_into_chunks(keyed, "content", chunk_bytes), key)
-    chunks = publish(folder, chunks=sealed.select("rec_id", "chunk_no", "sealed"))["chunks"]
+    store = StoredTable(files.sparkSession, f"{folder}/chunks")
+    chunks = store.replace(sealed.select("rec_id", "chunk_no", "sealed"), **_INCOMPRESSIBLE)
     return publish(folder, manifest=verify_package(parameters, chunks, key, chunk_bytes))["manifest"]
 
 
@@ -51,16 +54,14 @@ def verify_package(manifest: DataFrame, chunks: DataFrame, key: bytes, chunk_byt
     A file is ``complete`` only if all its chunks decrypt and together have its digest. An empty file
     is ``rejected``, and any other is ``incomplete``.
     """
-    opened = decrypt_chunks(chunks.join(manifest.select("rec_id", "associated_data"), "rec_id"), key)
+    opened = decrypt_chunks(chunks.join(lookup_table(manifest.select("rec_id", "associated_data")), "rec_id"), key)
     restored = digest_chunks(opened).withColumnRenamed("sha256", "restored_sha256")
-    stored = chunks.groupBy("rec_id").agg(F.sum(F.length("sealed")).alias("stored_bytes"))
     all_chunks = F.col("n_chunks") == chunk_count(F.col("size"), chunk_bytes)
     whole = all_chunks & (F.col("restored_sha256") == F.col("sha256"))
     status = F.when(F.col("size") == 0, "rejected").when(whole, "complete").otherwise("incomplete")
     return (
         manifest.select("rec_id", "rel_name", "size", "sha256", "nonce_prefix", "associated_data")
         .join(restored, "rec_id", "left")
-        .join(stored, "rec_id", "left")
         .fillna(0, ["n_chunks", "stored_bytes"])
         .withColumn("status", status)
     )

@@ -52,9 +52,9 @@ class StoredTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.latest_path())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **options: object) -> DataFrame:
         """Store ``rows`` in place of the earlier ones, and return them as they now are on disk."""
-        return self.spark.read.schema(rows.schema).parquet(self.write(rows))
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows, **options))
 
     def appended(self, schema: StructType | str) -> DataFrame:
         """The rows of all finished commits; none if there is no commit yet."""
