@@ -117,10 +117,13 @@ def isolate_by_embedding(
     return isolation.isolate_by_embedding(*listed, read_parquet(spark, segments), output, dimensions)
 
 
-def list_pending(spark: SparkSession, worklists: Sequence[str], audio: str, turns: str, output: str) -> DataFrame:
-    """Write a worklist of the listed recordings that have no turns yet."""
+def list_pending(
+    spark: SparkSession, worklists: Sequence[str], audio: str, turns: str, output: str, denoised: bool = False
+) -> DataFrame:
+    """Write a worklist of the listed raw or denoised recordings that have no turns yet."""
     listed = _listed_audio(spark, worklists, audio, wave="")
-    return isolation.write_pending_worklist(*listed, read_parquet(spark, turns), output)
+    pattern = DENOISED_SUBJECT if denoised else RECORDING_SUBJECT
+    return isolation.write_pending_worklist(*listed, read_parquet(spark, turns), output, pattern)
 
 
 def extract_features(spark: SparkSession, audio: str, wave: str, output: str) -> DataFrame:

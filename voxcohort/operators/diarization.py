@@ -15,11 +15,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from voxcohort.functions.numeric import quotient
 from voxcohort.functions.vectors import unit_vector
 from voxcohort.matrices import to_lists, to_matrix
-from voxcohort.operators.ordered import Ordered, row_number, running_sum
+from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, along_segments, has_vector
 from voxcohort.runtime import SEGMENTS_PER_TASK, largest_group, materialize, task_count
 
 _POINTS_AT_ONCE = 64
+# Clustering is quadratic, so a recording that must be split anyway is split finely.
+_STRETCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int =
 
     Each merge depends on the one before, so a recording is clustered in one task as long as it fits
     ``SEGMENTS_PER_TASK``, which is about three days of speech. A longer one is clustered in
-    stretches of that size, whose weighted centroids are then clustered in turn.
+    short stretches, whose weighted centroids are then clustered in turn.
     """
 
     def speakers(usable: Ordered) -> DataFrame:
@@ -69,8 +71,11 @@ def _cluster(points: DataFrame, linkage: Linkage, largest: int) -> DataFrame:
 
 
 def _in_stretches(points: DataFrame, limit: int, largest: int) -> DataFrame:
-    placed = Ordered.of(points, ["rec_id"], ["segment_no"], largest).scan(stretch=row_number()).rows
-    return placed.withColumn("stretch", quotient(F.col("stretch") - 1, limit))
+    """Add a ``stretch`` number, which is 0 throughout a recording that fits the limit."""
+    ordered = Ordered.of(points, ["rec_id"], ["segment_no"], largest)
+    placed = ordered.scan(place=row_number(), count=whole_group(F.sum, F.lit(1))).rows
+    stretch = F.when(F.col("count") > limit, quotient(F.col("place") - 1, min(limit, _STRETCH))).otherwise(0)
+    return placed.withColumn("stretch", stretch).drop("place", "count")
 
 
 def _cluster_stretches(points: DataFrame, linkage: Linkage, final: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voxcohort.audio.denoise import denoise
 from voxcohort.functions.names import file_name, subject_of
-from voxcohort.runtime import lookup_table, materialize
+from voxcohort.runtime import lookup_table
 from voxcohort.sources.wav import describe, write_wavs
 from voxcohort.sources.worklists import listed_recordings, worklist_entries
 
@@ -22,7 +22,7 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
     lines are denoised, and they report the root mean square before and after.
     """
     line = F.struct(*_LINE_KEY)
-    lines = materialize(_match_lines(worklists, recordings))
+    lines = _match_lines(worklists, recordings)
     winners = lookup_table(
         lines.where(F.col("output_name").isNotNull())
         .groupBy("output_name")
@@ -54,7 +54,7 @@ def _match_lines(worklists: DataFrame, recordings: DataFrame) -> DataFrame:
     output_name = F.when(F.col("rec_id").isNotNull(), file_name("%s_%s_denoised.wav", "wave", "subject"))
     return (
         worklist_entries(worklists)
-        .join(usable, "file_path", "left")
+        .join(lookup_table(usable), "file_path", "left")
         .withColumn("subject", subject_of("name"))
         .withColumn("source", F.when(F.col("subject").isNotNull(), F.col("source")))
         .select(*_LINE_KEY, "subject", "source.*")

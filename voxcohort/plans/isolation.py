@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.splice import plan_cuts, splice
-from voxcohort.functions.names import file_name, subject_of
+from voxcohort.functions.names import RECORDING_SUBJECT, file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
 from voxcohort.operators.turns import BRIDGED, INTERVIEWEE, SPEAKER_KEY, exclusive_runs
 from voxcohort.operators.voices import DIMENSIONS, Voices
@@ -95,7 +95,9 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
     return written.appended(schema)
 
 
-def pending_paths(worklists: DataFrame, recordings: DataFrame, turns: DataFrame) -> DataFrame:
+def pending_paths(
+    worklists: DataFrame, recordings: DataFrame, turns: DataFrame, subject_pattern: str = RECORDING_SUBJECT
+) -> DataFrame:
     """The listed paths that haven't been diarized, each with a ``state``: ``bad_name``, ``absent`` or ``pending``."""
     paths = (
         worklist_entries(worklists)
@@ -108,7 +110,7 @@ def pending_paths(worklists: DataFrame, recordings: DataFrame, turns: DataFrame)
         .groupBy("file_path")
         .agg(F.min("rec_id").alias("rec_id"), F.max("done").alias("done"))
     )
-    subject = subject_of("file_path")
+    subject = subject_of("file_path", subject_pattern)
     state = F.when(subject.isNull(), "bad_name").when(F.col("rec_id").isNull(), "absent").otherwise("pending")
     return (
         paths.join(known, "file_path", "left")
@@ -117,8 +119,10 @@ def pending_paths(worklists: DataFrame, recordings: DataFrame, turns: DataFrame)
     )
 
 
-def write_pending_worklist(worklists: DataFrame, recordings: DataFrame, turns: DataFrame, folder: str) -> DataFrame:
+def write_pending_worklist(
+    worklists: DataFrame, recordings: DataFrame, turns: DataFrame, folder: str, subject_pattern: str = RECORDING_SUBJECT
+) -> DataFrame:
     """Write the pending names as a new worklist, to resume from or for the fallback route. Returns all paths."""
-    paths = materialize(pending_paths(worklists, recordings, turns))
+    paths = materialize(pending_paths(worklists, recordings, turns, subject_pattern))
     write_worklist(paths.where(F.col("state") == "pending"), folder)
     return paths.drop("folder", "name")

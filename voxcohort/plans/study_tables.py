@@ -65,7 +65,7 @@ def build_study_tables(
 def attach_questionnaire(rows: DataFrame, questionnaire: DataFrame) -> DataFrame:
     """Add the questionnaire of each row's ``subject``; it is null unless the subject has exactly one."""
     numbered = rows.withColumn("subject_id", F.col("subject").try_cast("bigint"))
-    return numbered.join(single_row_subjects(questionnaire), "subject_id", "left")
+    return numbered.join(lookup_table(single_row_subjects(questionnaire)), "subject_id", "left")
 
 
 def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: str) -> DataFrame:
