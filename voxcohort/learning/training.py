@@ -178,7 +178,9 @@ def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -
     groups = [{fit.minority for fit in hand.values()} for hand in hands]
     users = [[task for task, own in enumerate(groups) if group in own] for group in range(len(oversampler.minorities))]
     recipes = oversampler.recipes().withColumn("task", F.explode(constant(users, "array<array<int>>")[F.col("group")]))
-    return copies.unionByName(recipes, allowMissingColumns=True)
+    # Empty arrays and not nulls, because Spark's Arrow writer takes quadratic time over a run of null arrays.
+    padded = recipes.withColumns(dict.fromkeys(("features", "labels", "places"), F.array()))
+    return copies.unionByName(padded, allowMissingColumns=True)
 
 
 def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> LoadedFit:
