@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, cohort, limits, table, tuples
+from voxcohort.learning import boosting
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.learning.sets import HOLDOUT, Design
@@ -142,7 +143,9 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
     overflowing = np.column_stack([features, np.append(np.full(8, 1e300), np.zeros(292))])
     subjects = cohort(spark, overflowing, y=labels, rare=(np.arange(300) < 4).astype(int))
     models = [Model("all", BALANCED), Model("best", BALANCED, Reducer("best", 2))]
-    report = experiments.cross_validate(subjects, ["y", "rare"], models, str(tmp_path), LIKELIER_CLASS, test_share=0)
+    report = experiments.cross_validate(
+        subjects, ["y", "rare"], models, str(tmp_path), LIKELIER_CLASS, Design(test_share=0)
+    )
     rows = {(row.target, row.model): row for row in report.collect()}
     good = rows["y", "best"]
     assert good.error is None and good.roc_auc_mean > 0.85
@@ -156,6 +159,20 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
     assert "5 training cases" in rows["rare", "best"].error
 
 
+def test_a_fit_that_raises_does_not_stop_those_growing_beside_it(spark, study, monkeypatch):
+    def fail_on_small_samples(problems, *settings):
+        if any(len(problem.labels) < 150 for problem in problems):
+            raise FloatingPointError("made up for the test")
+        return boost(problems, *settings)
+
+    monkeypatch.setattr(boosting, "boost", fail_on_small_samples)
+    features, labels = study
+    subjects = cohort(spark, features, y=labels, few=[*labels[:100].tolist(), *[None] * 200])
+    experiment = Experiment(subjects, ["y", "few"], [Model("trees", BoostedTrees(trees=3))], Design(refits=()))
+    report = experiment.cross_validate(LIKELIER_CLASS).select("target", "n_folds", "error")
+    assert_rows(report, [("y", 5, None), ("few", None, "the fit failed: made up for the test")])
+
+
 def test_the_winner_is_tested_and_explained_under_true_feature_names(spark, study, tmp_path):
     features, labels = study
     subjects = cohort(spark, features, y=labels, unlabelled=[None] * 300)

@@ -49,9 +49,11 @@ def test_all_steps_within_a_group_share_one_shuffle(spark, study_folder, plan_of
 
 
 def test_unwanted_tracks_and_hot_files_are_filtered_in_the_scan(spark, study_folder, plan_of):
-    with limits(spark, {ROWS_PER_TASK: 900}):
-        (filters,) = set(re.findall(r"PushedFilters: (.*)", plan_of(REPORTS["prosody_features"](spark, study_folder))))
-    assert "In(track, [energy_db,f0])" in filters and "Not(EqualNullSafe(file_name" in filters
+    with limits(spark, {ROWS_PER_TASK: 1400}):
+        scans = re.findall(r"PushedFilters: (.*)", plan_of(REPORTS["phonation_features"](spark, study_folder)))
+    assert scans
+    for filters in scans:
+        assert "In(track, [amplitude,energy_db,f0])" in filters and "Not(EqualNullSafe(file_name" in filters
 
 
 def test_a_corpus_of_many_files_is_analysed_without_a_shuffle(spark, tmp_path, plan_of):

@@ -16,7 +16,7 @@ from voxcohort.audio.blocks import signal_keys
 from voxcohort.audio.frames import changes_in, measure_frames
 from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, VOICING
 from voxcohort.operators.features import FeatureTable
-from voxcohort.operators.skew import colocate, hot_groups_apart
+from voxcohort.operators.skew import hot_groups_apart
 from voxcohort.operators.summaries import feature_functionals, feature_names, functionals, statistics_as_features
 from voxcohort.operators.tracks import PHONATION_MEASURES, PROSODY_MEASURES, phonation_measures, prosody_measures
 from voxcohort.runtime import materialize
@@ -76,9 +76,8 @@ def acoustic_features(audio: DataFrame) -> FeatureTable:
     )
 
     def along_contours(part: DataFrame, largest: int) -> DataFrame:
-        together = colocate(part, keys, largest)
-        phonation = _in_family("phon", functionals(phonation_measures(together, keys, largest), [*keys, "measure"]))
-        prosody = _in_family("pros", functionals(prosody_measures(together, keys, largest), [*keys, "measure"]))
+        phonation = _in_family("phon", functionals(phonation_measures(part, keys, largest), [*keys, "measure"]))
+        prosody = _in_family("pros", functionals(prosody_measures(part, keys, largest), [*keys, "measure"]))
         return phonation.unionByName(prosody)
 
     summaries = [

@@ -14,6 +14,7 @@ from voxcohort.audio.embedding import onnx_model, spectrum_model
 from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, Model
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
+from voxcohort.learning.sets import Design
 from voxcohort.learning.splits import TEST_SHARE
 from voxcohort.operators.blobs import CHUNK_BYTES, file_manifest
 from voxcohort.operators.features import FeatureTable
@@ -188,11 +189,13 @@ def cross_validate(
     grid: GridName = "imbalanced",
     tuned: bool = False,
     test_share: float = TEST_SHARE,
+    neighbour_slack: float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
     """Cross-validate a grid of logistic models per target, at 0.5 or at thresholds tuned in each fold."""
     cohort, threshold = _cohort(spark, table, wave, targets), BOTH_FLOORS if tuned else LIKELIER_CLASS
-    return experiments.cross_validate(*cohort, GRIDS[grid], output, threshold, test_share, seed)
+    design = Design(test_share, neighbour_slack=neighbour_slack, seed=seed)
+    return experiments.cross_validate(*cohort, GRIDS[grid], output, threshold, design)
 
 
 def holdout(
@@ -203,11 +206,13 @@ def holdout(
     targets: Sequence[str] = ("clinical",),
     grid: GridName = "lasso",
     tuned: bool = False,
+    neighbour_slack: float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
     """Compare a grid of logistic models per target on one holdout, at 0.5 or at tuned thresholds."""
     cohort, threshold = _cohort(spark, table, wave, targets), BOTH_FLOORS if tuned else LIKELIER_CLASS
-    return experiments.compare_on_holdout(*cohort, GRIDS[grid], output, threshold, grid == "undersampled", seed)
+    design = Design(undersample=grid == "undersampled", neighbour_slack=neighbour_slack, seed=seed)
+    return experiments.compare_on_holdout(*cohort, GRIDS[grid], output, threshold, design)
 
 
 def select_and_test(
@@ -218,10 +223,12 @@ def select_and_test(
     targets: Sequence[str] = ("median",),
     grid: GridName = "even",
     tune_on_folds: bool = False,
+    neighbour_slack: float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
     """Choose the best logistic model per target by cross-validation and test it on a holdout."""
-    return experiments.select_and_test(*_cohort(spark, table, wave, targets), GRIDS[grid], output, tune_on_folds, seed)
+    cohort, design = _cohort(spark, table, wave, targets), Design(neighbour_slack=neighbour_slack, seed=seed)
+    return experiments.select_and_test(*cohort, GRIDS[grid], output, tune_on_folds, design)
 
 
 def explain(
@@ -234,7 +241,7 @@ def explain(
     seed: int = SEED,
 ) -> DataFrame:
     """Name the strongest features of each target's winning model and confirm them with rank tests."""
-    return experiments.explain_winners(*_cohort(spark, table, wave, targets), GRIDS[grid], output, seed)
+    return experiments.explain_winners(*_cohort(spark, table, wave, targets), GRIDS[grid], output, Design(seed=seed))
 
 
 def boosted_search(
@@ -248,6 +255,7 @@ def boosted_search(
     trees: int = 300,
     depth: int = 6,
     rate: float = 0.05,
+    neighbour_slack: float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
     """Choose how many features boosted trees get per target, and test the refit on a holdout."""
@@ -258,7 +266,8 @@ def boosted_search(
     }[balance]
     settings = replace(preset.trees, trees=trees, depth=depth, rate=rate)
     search = replace(preset, counts=tuple(counts) or preset.counts, trees=settings)
-    return experiments.search_feature_count(*_cohort(spark, table, wave, targets), search, output, seed)
+    design = Design(neighbour_slack=neighbour_slack, seed=seed)
+    return experiments.search_feature_count(*_cohort(spark, table, wave, targets), search, output, design)
 
 
 def change_study(
@@ -267,8 +276,10 @@ def change_study(
     """Predict extreme changes in the screening scores from the changes in the features between two wave tables."""
     changes = change_cases(read_subject_table(spark, baseline, BASELINE), read_subject_table(spark, followup, FOLLOWUP))
     if boosted:
-        return experiments.search_feature_count(changes, CHANGE_TARGETS, experiments.PLAIN_SEARCH, output, seed)
-    return experiments.select_and_test(changes, CHANGE_TARGETS, GRIDS["even"], output, seed=seed)
+        return experiments.search_feature_count(
+            changes, CHANGE_TARGETS, experiments.PLAIN_SEARCH, output, Design(seed=seed)
+        )
+    return experiments.select_and_test(changes, CHANGE_TARGETS, GRIDS["even"], output, design=Design(seed=seed))
 
 
 def fit(
@@ -282,7 +293,9 @@ def fit(
 ) -> DataFrame:
     """Fit one logistic model on all cases of each target and store it for scoring."""
     classifier = {"Balanced": BALANCED, "ElasticNet": ELASTIC_NET, "L1": LASSO}[model]
-    return experiments.fit_final_models(*_cohort(spark, table, wave, targets), Model(model, classifier), output, seed)
+    return experiments.fit_final_models(
+        *_cohort(spark, table, wave, targets), Model(model, classifier), output, Design(seed=seed)
+    )
 
 
 def score(spark: SparkSession, models: str, table: str, wave: WaveName, output: str) -> DataFrame:

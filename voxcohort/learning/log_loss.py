@@ -1,0 +1,63 @@
+"""What one sample of cases contributes to a logistic regression. These sums add up over any split of the cases."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from voxcohort.learning.fits import Fit, Sample
+
+# In ``left_out``, a candidate that trains on all cases.
+NO_FOLD = -1
+# Few enough to stay in the processor's cache.
+_MARGINS_AT_ONCE = 24_000
+# Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
+_CERTAIN = 50
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Coefficient vectors of one fit, intercept last, each with the inner fold that it doesn't train on."""
+
+    coefficients: np.ndarray
+    left_out: np.ndarray
+
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """The log odds, with one row per candidate."""
+        return self.coefficients[:, :-1] @ features.T + self.coefficients[:, -1:]
+
+
+def squared_size(_fit: Fit, sample: Sample, _candidates: None) -> np.ndarray:
+    """The sum of the squared features, which shows whether the other sums can overflow."""
+    return np.vdot(sample.features, sample.features)
+
+
+def curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, the second derivative of its loss in each coefficient."""
+    trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
+    features = sample.features.astype(candidates.coefficients.dtype, copy=False)
+    variances = (1 - np.tanh(candidates.margins(features) / 2) ** 2) / 4
+    weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
+    return np.column_stack([weights @ features**2, weights.sum(axis=1)])
+
+
+def loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, the weighted log loss on the cases that it trains on, followed by its gradient."""
+    precision, inner_folds = candidates.coefficients.dtype, fit.model.classifier.inner_folds
+    sums = np.zeros((len(candidates.left_out), sample.features.shape[1] + 2))
+    case_weights, signs = fit.class_weights.astype(precision)[sample.labels], (1 - 2 * sample.labels).astype(precision)
+    at_once = max(1, _MARGINS_AT_ONCE // len(sums))
+    for start in range(0, len(signs), at_once):
+        part = slice(start, start + at_once)
+        features, weights = sample.features[part].astype(precision, copy=False), case_weights[part]
+        if candidates.left_out[0] != NO_FOLD:
+            outside_fold = sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]
+            weights = (weights * outside_fold)[candidates.left_out]
+        errors = candidates.margins(features) * signs[part]
+        losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.minimum(np.abs(errors), _CERTAIN)))
+        residuals = weights * signs[part] * -np.expm1(-losses)
+        sums[:, 0] += np.vecdot(weights, losses)
+        sums[:, 1:-1] += residuals @ features
+        sums[:, -1] += residuals.sum(axis=1)
+    return sums

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from voxcohort.learning.descent import Descent
 from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome, Sample
+from voxcohort.learning.log_loss import NO_FOLD, Candidates, curvature, loss_and_gradient, squared_size
 from voxcohort.learning.sets import CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_matrix
 from voxcohort.operators.metrics import evaluate
@@ -26,44 +27,27 @@ from voxcohort.operators.metrics import evaluate
 # Descent ends once ten steps lower the objective by less than a share that suits the precision.
 # Candidates only need to be ranked, so they are fitted in single precision.
 _TOLERANCES = {np.float32: 1e-3, np.float64: 1e-9}
-_NO_FOLD = -1
 _STEPS_PER_RESCALE = 30
-# Few enough to stay in the processor's cache.
-_MARGINS_AT_ONCE = 24_000
-# Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
-_CERTAIN = 50
-
-
-@dataclass(frozen=True)
-class Candidates:
-    """Coefficient vectors of one fit, intercept last, each with the inner fold that it doesn't train on."""
-
-    coefficients: np.ndarray
-    left_out: np.ndarray
-
-    def margins(self, features: np.ndarray) -> np.ndarray:
-        """The log odds, with one row per candidate."""
-        return self.coefficients[:, :-1] @ features.T + self.coefficients[:, -1:]
 
 
 class Cases(Protocol):
     """The training cases of several numbered fits, wherever they are held."""
 
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
         """Per requested fit, the flat sum of ``summand(fit, sample, request)`` over all its samples."""
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         """Each candidate's criterion on the fold that it left out; NaN where that is undefined."""
 
 
-def fit_logistic(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
+def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases."""
-    squares = cases.total(dict.fromkeys(fits), lambda _fit, sample, _none: np.vdot(sample.features, sample.features))
+    squares = cases.total(dict.fromkeys(fits), squared_size)
     sound = {number: fit for number, fit in fits.items() if squares[number][0] < np.finfo(np.float32).max}
     chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in sound.items()}
     if undecided := {number: fit for number, fit in sound.items() if len(fit.model.classifier.strengths) > 1}:
         chosen |= _choose_strengths(cases, undecided)
-    finals = {number: (np.array([c]), np.array([_NO_FOLD])) for number, (c, _) in chosen.items()}
+    finals = {number: (np.array([c]), np.array([NO_FOLD])) for number, (c, _) in chosen.items()}
     outcomes = dict.fromkeys(fits, Outcome(error="the fit failed: the scaled features are too large"))
     for number, final in _descend(cases, sound, finals, np.float64).items():
         *weights, intercept = final.coefficients[0].tolist()
@@ -107,72 +91,14 @@ def _descend(
             break
         # A wild outlier dominates its feature's curvature at first, and no longer once it is fitted.
         if step % _STEPS_PER_RESCALE == 0:
-            for number, total in cases.total(trials, _curvature).items():
+            for number, total in cases.total(trials, curvature).items():
                 descents[number].rescale(total.reshape(trials[number].coefficients.shape))
-        for number, total in cases.total(trials, _loss_and_gradient).items():
+        for number, total in cases.total(trials, loss_and_gradient).items():
             sums = total.reshape(len(trials[number].left_out), -1)
             descents[number].advance(sums[:, 0], sums[:, 1:])
     return {number: Candidates(descent.solution, problems[number][1]) for number, descent in descents.items()}
 
 
-def _curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
-    """Per candidate, the second derivative of its loss in each coefficient."""
-    trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
-    features = sample.features.astype(candidates.coefficients.dtype, copy=False)
-    variances = (1 - np.tanh(candidates.margins(features) / 2) ** 2) / 4
-    weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
-    return np.column_stack([weights @ features**2, weights.sum(axis=1)])
-
-
-def _loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
-    """Per candidate, the weighted log loss on the cases that it trains on, followed by its gradient."""
-    precision, inner_folds = candidates.coefficients.dtype, fit.model.classifier.inner_folds
-    sums = np.zeros((len(candidates.left_out), sample.features.shape[1] + 2))
-    case_weights, signs = fit.class_weights.astype(precision)[sample.labels], (1 - 2 * sample.labels).astype(precision)
-    at_once = max(1, _MARGINS_AT_ONCE // len(sums))
-    for start in range(0, len(signs), at_once):
-        part = slice(start, start + at_once)
-        features, weights = sample.features[part].astype(precision, copy=False), case_weights[part]
-        if candidates.left_out[0] != _NO_FOLD:
-            outside_fold = sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]
-            weights = (weights * outside_fold)[candidates.left_out]
-        errors = candidates.margins(features) * signs[part]
-        losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.minimum(np.abs(errors), _CERTAIN)))
-        residuals = weights * signs[part] * -np.expm1(-losses)
-        sums[:, 0] += np.vecdot(weights, losses)
-        sums[:, 1:-1] += residuals @ features
-        sums[:, -1] += residuals.sum(axis=1)
-    return sums
-
-
-@dataclass(frozen=True)
-class CasesInTask:
-    """The whole training sample of a single fit, in the memory of the task that fits it."""
-
-    fit: Fit
-    sample: Sample
-
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
-        return {number: summand(self.fit, self.sample, request).ravel() for number, request in requests.items()}
-
-    def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
-        folds = self.sample.places % self.fit.model.classifier.inner_folds
-        criteria = {}
-        for number, own in candidates.items():
-            scored = zip(own.margins(self.sample.features), folds == own.left_out[:, None], strict=True)
-            criteria[number] = np.array([self._area(margins[out], self.sample.labels[out]) for margins, out in scored])
-        return criteria
-
-    def _area(self, margins: np.ndarray, labels: np.ndarray) -> float:
-        negatives, positives = (np.sort(-margins[labels == label]) for label in (0, 1))
-        false_alarms = negatives.searchsorted(positives, "right")
-        if self.fit.model.classifier.criterion == "pr_auc":
-            hits = positives.searchsorted(positives, "right")
-            return (hits / (hits + false_alarms)).mean() if positives.size else np.nan
-        beaten_by = (false_alarms + negatives.searchsorted(positives)) / 2
-        return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
-
-
 @dataclass(frozen=True)
 class CasesInCluster:
     """The stored cases and the synthetic ones. Every request is one Spark pass that serves all fits."""
@@ -181,7 +107,7 @@ class CasesInCluster:
     fits: Mapping[int, Fit]
     n_rows: int
 
-    def total(self, requests: Mapping[int, object], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in requests}
 
         def summands(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -221,23 +147,13 @@ def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[i
             yield number, fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy())
 
 
-def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray | None]]:
-    """For each fit, the model and the log odds of the scored rows."""
-    outcomes = [fit_logistic(CasesInTask(own.fit, own.sample), {0: own.fit})[0] for own in loaded]
-    return [(outcome, _margins(outcome, own.scored)) for outcome, own in zip(outcomes, loaded, strict=True)]
-
-
-def _margins(outcome: Outcome, features: np.ndarray) -> np.ndarray | None:
-    return None if outcome.error else features @ outcome.weights + outcome.intercept
-
-
 def fit_logistic_in_cluster(
     data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
     """Fit on training sets of any size; returns the models and their scores."""
     tables = [rows.persist() for rows in (data.cases, synthetic) if rows is not None]
     try:
-        outcomes = fit_logistic(CasesInCluster(tables, fits, data.n_rows), fits)
+        outcomes = _fit(CasesInCluster(tables, fits, data.n_rows), fits)
     finally:
         for rows in tables:
             rows.unpersist()
@@ -250,3 +166,42 @@ def fit_logistic_in_cluster(
                     yield fit.score_rows(number, block, margins)
 
     return outcomes, data.cases.mapInArrow(score, SCORE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class CasesInTask:
+    """The whole training sample of a single fit, in the memory of the task that fits it."""
+
+    fit: Fit
+    sample: Sample
+
+    def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
+        return {number: summand(self.fit, self.sample, request).ravel() for number, request in requests.items()}
+
+    def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
+        folds = self.sample.places % self.fit.model.classifier.inner_folds
+        criteria = {}
+        for number, own in candidates.items():
+            scored = zip(own.margins(self.sample.features), folds == own.left_out[:, None], strict=True)
+            criteria[number] = np.array([self._area(margins[out], self.sample.labels[out]) for margins, out in scored])
+        return criteria
+
+    def _area(self, margins: np.ndarray, labels: np.ndarray) -> float:
+        """The fit's criterion as ``metrics.evaluate`` defines it."""
+        negatives, positives = (np.sort(-margins[labels == label]) for label in (0, 1))
+        false_alarms = negatives.searchsorted(positives, "right")
+        if self.fit.model.classifier.criterion == "pr_auc":
+            hits = positives.searchsorted(positives, "right")
+            return (hits / (hits + false_alarms)).mean() if positives.size else np.nan
+        beaten_by = (false_alarms + negatives.searchsorted(positives)) / 2
+        return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
+
+
+def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray | None]]:
+    """For each fit, the model and the log odds of the scored rows."""
+    outcomes = [_fit(CasesInTask(own.fit, own.sample), {0: own.fit})[0] for own in loaded]
+    return [(outcome, _margins(outcome, own.scored)) for outcome, own in zip(outcomes, loaded, strict=True)]
+
+
+def _margins(outcome: Outcome, features: np.ndarray) -> np.ndarray | None:
+    return None if outcome.error else features @ outcome.weights + outcome.intercept

@@ -7,31 +7,25 @@ one task, and by rows beyond that.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.boosting import fit_trees_in_cluster, fit_trees_in_task, trees_at_once
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome
-from voxcohort.learning.logistic import fit_logistic_in_cluster, fit_logistic_in_task
+from voxcohort.learning.boosting import fit_trees_in_cluster
+from voxcohort.learning.by_model import fit_by_model
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
+from voxcohort.learning.logistic import fit_logistic_in_cluster
 from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_components, fit_profiles
-from voxcohort.learning.sets import CaseBlock, TrainingSets
-from voxcohort.learning.smote import Minority, Oversampler, blend
-from voxcohort.matrices import group_rows
+from voxcohort.learning.sets import TrainingSets
+from voxcohort.learning.smote import Minority, Oversampler
 from voxcohort.operators.ranking import INTERCEPT
 from voxcohort.runtime import CELLS_PER_TASK, literal_table, materialize
 
-_OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
 _TERM_SCHEMA = (
     "target string, model string, term string, coefficient double, center double, spread double, "
     "n_cases bigint, c double, cv_score double"
@@ -80,28 +74,37 @@ class Trainer:
 
     def train(self, requests: Iterable[tuple[int, Model]], score_trained: bool = False) -> Trained:
         """Fit each model on its set and score the cases held out from it. A failed fit doesn't stop the others."""
-        fits, errors, minorities = [], {}, {}
+        feasible, errors = [], {}
         for set_id, model in requests:
-            training = self.data.sets[set_id]
             if set_id not in self._profiles and isinstance(model.classifier, BoostedTrees):
-                errors[training.target, model.name] = "no feature varies in the training cases"
-                continue
-            projection, group = self._projection(set_id, model.reducer), None
-            if model.smote_neighbours and 2 <= min(training.trained) < max(training.trained):
-                entry = len(minorities), Minority(set_id, projection, model.smote_neighbours)
-                group, _ = minorities.setdefault((set_id, model.reducer, model.smote_neighbours), entry)
-            fits.append(Fit(set_id, training, model, projection, group, score_trained))
-        oversampler = Oversampler(self.data, [minority for _, minority in minorities.values()], self.smote_slack)
-        cells = self.data.n_rows * (len(self.data.names) + len(self.data.sets))
-        spread = _fit_by_model if cells <= CELLS_PER_TASK.of(self.data.cases) else _fit_by_rows
-        spark = self.data.cases.sparkSession
-        outcomes, scores = spread(oversampler, fits) if fits else ({}, literal_table(spark, [], SCORE_SCHEMA))
+                errors[self.data.sets[set_id].target, model.name] = "no feature varies in the training cases"
+            else:
+                feasible.append((set_id, model))
+        fits, oversampler = self._plan(feasible, score_trained)
+        outcomes, scores = self._run(fits, oversampler)
         results = [(fit, outcomes[number]) for number, fit in enumerate(fits)]
         errors |= {(fit.training.target, fit.model.name): outcome.error for fit, outcome in results if outcome.error}
-        names = [{"target": fit.training.target, "model": fit.model.name, "fold": fit.training.fold} for fit in fits]
-        named = constant(names, "array<struct<target string, model string, fold int>>")[F.col("fit")]
-        scores = scores.withColumn("fit", named).select("fit.*", "row_id", "label", "trained", "score")
-        return Trained(self.data, [result for result in results if not result[1].error], errors, scores)
+        succeeded = [(fit, outcome) for fit, outcome in results if not outcome.error]
+        return Trained(self.data, succeeded, errors, _with_names(scores, fits))
+
+    def _plan(self, requests: Sequence[tuple[int, Model]], score_trained: bool) -> tuple[list[Fit], Oversampler]:
+        """The fits, and the minorities to oversample. Models that differ only in their classifier share one."""
+        fits, minorities, groups = [], [], {}
+        for set_id, model in requests:
+            training, projection = self.data.sets[set_id], self._projection(set_id, model.reducer)
+            key = set_id, model.reducer, model.smote_neighbours
+            if model.smote_neighbours and 2 <= min(training.trained) < max(training.trained) and key not in groups:
+                groups[key] = len(minorities)
+                minorities.append(Minority(set_id, projection, model.smote_neighbours))
+            fits.append(Fit(set_id, training, model, projection, groups.get(key), score_trained))
+        return fits, Oversampler(self.data, minorities, self.smote_slack)
+
+    def _run(self, fits: Sequence[Fit], oversampler: Oversampler) -> tuple[dict[int, Outcome], DataFrame]:
+        if not fits:
+            return {}, literal_table(self.data.cases.sparkSession, [], SCORE_SCHEMA)
+        if self.data.n_rows * (len(self.data.names) + len(self.data.sets)) > CELLS_PER_TASK.of(self.data.cases):
+            return _fit_by_rows(oversampler, fits)
+        return fit_by_model(oversampler, fits)
 
     def _projection(self, set_id: int, reducer: Reducer) -> Projection:
         if set_id not in self._profiles:
@@ -123,71 +126,7 @@ def _fit_by_rows(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[in
     return outcomes, reduce(DataFrame.unionByName, scores)
 
 
-def _fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
-    """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
-    tasks = min(len(fits), oversampler.data.cases.sparkSession.sparkContext.defaultParallelism)
-    # Dealing in order of model gives every task an equal mix of cheap and costly fits.
-    by_model = sorted(range(len(fits)), key=lambda number: (fits[number].model.name, fits[number].width))
-    hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
-    schema = StructType.fromDDL(f"number int, outcome struct<{_OUTCOME_SCHEMA}>, scores array<struct<{SCORE_SCHEMA}>>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_hand(key: tuple[pa.Scalar], inputs: pa.Table) -> pa.Table:
-        hand, results = hands[key[0].as_py()], []
-        block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
-        all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
-        recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
-        for number, outcome, margins in _fit_in_batches(hand, lambda fit: _load(fit, block, recipes)):
-            rows = None if outcome.error else hand[number].score_rows(number, block, margins).to_struct_array()
-            scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows)
-            results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
-        return pa.concat_tables(results)
-
-    inputs = _task_inputs(oversampler, hands).repartitionById(tasks, "task")
-    fitted = materialize(inputs.groupBy("task").applyInArrow(fit_hand, schema))
-    outcomes = {number: Outcome(*outcome) for number, outcome in fitted.select("number", "outcome").collect()}
-    return outcomes, fitted.select(F.inline("scores"))
-
-
-def _fit_in_batches(
-    hand: Mapping[int, Fit], load: Callable[[Fit], LoadedFit]
-) -> Iterator[tuple[int, Outcome, np.ndarray | None]]:
-    """Each fit's number, outcome and scored log odds. A batch that fails is repeated fit by fit."""
-
-    def attempt(fitter: Callable, numbers: Sequence[int]) -> list[tuple[int, Outcome, np.ndarray | None]]:
-        try:
-            results = fitter([load(hand[number]) for number in numbers])
-            return [(number, *result) for number, result in zip(numbers, results, strict=True)]
-        except (ArithmeticError, ValueError) as error:
-            if len(numbers) == 1:
-                return [(numbers[0], Outcome(error=f"the fit failed: {error}"), None)]
-            return [result for number in numbers for result in attempt(fitter, [number])]
-
-    for (model, _), alike in itertools.groupby(hand, lambda number: (hand[number].model, hand[number].width)):
-        numbers, trees = list(alike), isinstance(model.classifier, BoostedTrees)
-        fitter, size = (fit_trees_in_task, trees_at_once(hand[numbers[0]])) if trees else (fit_logistic_in_task, 1)
-        for start in range(0, len(numbers), size):
-            yield from attempt(fitter, numbers[start : start + size])
-
-
-def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
-    """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
-    copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
-    if not oversampler.minorities:
-        return copies.selectExpr("*", "int(NULL) AS group", "bigint(NULL) AS serial")
-    groups = [{fit.minority for fit in hand.values()} for hand in hands]
-    users = [[task for task, own in enumerate(groups) if group in own] for group in range(len(oversampler.minorities))]
-    recipes = oversampler.recipes().withColumn("task", F.explode(constant(users, "array<array<int>>")[F.col("group")]))
-    # Empty arrays and not nulls, because Spark's Arrow writer takes quadratic time over a run of null arrays.
-    padded = recipes.withColumns(dict.fromkeys(("features", "labels", "places"), F.array()))
-    return copies.unionByName(padded, allowMissingColumns=True)
-
-
-def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> LoadedFit:
-    sample = fit.real_sample(block)
-    if fit.minority is not None:
-        own = recipes[fit.minority]
-        parents, neighbours = (block.row_ids.searchsorted(own[f"{side}_row_id"]) for side in ("parent", "neighbour"))
-        blended = blend(block.features[parents], block.features[neighbours], own["fraction"].to_numpy())
-        sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
-    return LoadedFit(fit, sample, fit.projection(block.features[fit.scored(block)]))
+def _with_names(scores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    names = [{"target": fit.training.target, "model": fit.model.name, "fold": fit.training.fold} for fit in fits]
+    named = constant(names, "array<struct<target string, model string, fold int>>")[F.col("fit")]
+    return scores.withColumn("fit", named).select("fit.*", "row_id", "label", "trained", "score")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from voxcohort.functions.numeric import is_finite
 from voxcohort.operators.features import melt
 from voxcohort.operators.ordered import Ordered, around, row_number, whole_group
+from voxcohort.operators.skew import colocate
+from voxcohort.runtime import materialize
 
 READING_KEY = ["file_name", "track", "frame_no"]
 TRACKS = ("f0", "amplitude", "energy_db", "zcr", "f1", "f2")
@@ -48,7 +50,7 @@ def phonation_measures(frames: DataFrame, by: Sequence[str], largest: int | None
     """How steady pitch and amplitude are from one voiced frame to the next; gaps between them are ignored."""
     f0, amplitude = F.col("f0"), F.col("amplitude")
     voiced = frames.where((f0 > 0) & (amplitude > 0)).select(*by, "frame_no", f0, amplitude, "energy_db")
-    sequence = Ordered.of(voiced, by, ["frame_no"], largest, approximate_place=F.col("frame_no"))
+    sequence = Ordered.of(colocate(voiced, by, largest), by, ["frame_no"], largest, approximate_place=F.col("frame_no"))
     totals = {
         "n_voiced": whole_group(F.sum, F.lit(1)),
         **{f"{track}_max": whole_group(F.max, track) for track in ("f0", "amplitude")},
@@ -79,9 +81,10 @@ def phonation_measures(frames: DataFrame, by: Sequence[str], largest: int | None
 def prosody_measures(frames: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
     """Pitch and energy of the voiced frames, and the duration and pitch slope of each unbroken stretch."""
     voiced, frame_no = F.col("voiced"), F.col("frame_no")
-    states = frames.where(F.col("f0").isNotNull()).select(*by, frame_no, *_CONTOURS, (F.col("f0") > 0).alias("voiced"))
+    known = frames.where(F.col("f0").isNotNull())
+    states = materialize(known.select(*by, frame_no, *_CONTOURS, (F.col("f0") > 0).alias("voiced")))
     # Consecutive frames in one state keep the same distance between frame number and place.
-    placed = Ordered.of(states, [*by, "voiced"], [frame_no], largest, approximate_place=frame_no)
+    placed = Ordered.of(colocate(states, by, largest), [*by, "voiced"], [frame_no], largest, approximate_place=frame_no)
     length = F.count("*")
     stretches = (
         placed.scan(place=row_number())

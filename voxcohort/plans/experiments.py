@@ -1,7 +1,9 @@
 """Comparing classifiers per target: cross-validation, the choice of a winner and its test on a holdout.
 
 Every workflow takes a subject table with a unique ``row_id`` and its targets as columns of 0, 1 or
-null. No scored case takes part in scaling, selection, resampling or fitting. By the study's
+null, and a ``Design`` with the seed, the holdout's share and the number of folds.
+
+No scored case takes part in scaling, selection, resampling or fitting. By the study's
 convention, though, a tuned threshold is tuned on the scores that it is then judged on, which makes
 F1 optimistic; ``select_and_test`` can take it from the folds instead.
 """
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from voxcohort.functions.vectors import constant
 from voxcohort.learning.models import BoostedTrees, Model, Reducer, Weighting
 from voxcohort.learning.sets import ALL_CASES, HOLDOUT, Design, TrainingSets
-from voxcohort.learning.splits import TEST_SHARE
 from voxcohort.learning.training import Trained, Trainer
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.metrics import (
@@ -35,7 +36,6 @@ from voxcohort.plans.screening import confirm_features
 from voxcohort.runtime import literal_table
 from voxcohort.sources.results import save_results
 from voxcohort.sources.store import publish
-from voxcohort.study import SEED
 
 MIN_CLASS_SIZE = 5
 _SIZES = ("n_train", "n_test", "test_positives")
@@ -117,11 +117,10 @@ def cross_validate(
     models: Sequence[Model],
     folder: str,
     threshold: Threshold = BOTH_FLOORS,
-    test_share: float = TEST_SHARE,
-    seed: int = SEED,
+    design: Design = Design(),
 ) -> DataFrame:
-    """Cross-validate all models on the same folds of each target, leaving ``test_share`` of the cases untouched."""
-    experiment = Experiment(table, targets, models, Design(test_share, refits=(), seed=seed))
+    """Cross-validate all models on the same folds of each target, leaving the design's holdout untouched."""
+    experiment = Experiment(table, targets, models, replace(design, refits=()))
     return _save(experiment.cross_validate(threshold), folder, "cross_validation")
 
 
@@ -131,19 +130,18 @@ def compare_on_holdout(
     models: Sequence[Model],
     folder: str,
     threshold: Threshold = LIKELIER_CLASS,
-    undersample: bool = False,
-    seed: int = SEED,
+    design: Design = Design(),
 ) -> DataFrame:
     """Fit all models and test them on the same holdout of each target.
 
-    With ``undersample``, the larger training class is first cut to the size of the smaller, and a
+    If the design says to undersample, the larger training class is first cut to the size of the smaller, and a
     target that lacks a class is left out.
     """
-    experiment = Experiment(table, targets, models, Design(folds=0, undersample=undersample, seed=seed))
+    experiment = Experiment(table, targets, models, replace(design, folds=0))
     reported = [
         own.target
         for own in experiment.data.sets
-        if not undersample or all(own.trained[label] + own.scored[label] for label in (0, 1))
+        if not design.undersample or all(own.trained[label] + own.scored[label] for label in (0, 1))
     ]
     pairs = [(target, model.name) for target in reported for model in models]
     report = experiment.holdout_report(pairs, experiment.train([HOLDOUT]), threshold)
@@ -201,25 +199,25 @@ def select_and_test(
     models: Sequence[Model],
     folder: str,
     tune_on_folds: bool = False,
-    seed: int = SEED,
+    design: Design = Design(),
 ) -> DataFrame:
     """Per target, choose the logistic model with the best mean F1, refit it and test it on the holdout.
 
     The report names the winner's three strongest features, unless it works on principal components.
     With ``tune_on_folds``, the holdout is judged at the mean of the folds' thresholds.
     """
-    report, _ = _test_winners(Experiment(table, targets, models, Design(seed=seed)), folder, tune_on_folds)
+    report, _ = _test_winners(Experiment(table, targets, models, design), folder, tune_on_folds)
     return _save(report, folder, "holdout")
 
 
 def explain_winners(
-    table: FeatureTable, targets: Sequence[str], models: Sequence[Model], folder: str, seed: int = SEED
+    table: FeatureTable, targets: Sequence[str], models: Sequence[Model], folder: str, design: Design = Design()
 ) -> DataFrame:
     """Refit each winner of ``select_and_test`` on all cases and confirm its strongest features by rank tests.
 
     Returns those features. The holdout report is saved too, with them and their significance as lists.
     """
-    experiment = Experiment(table, targets, models, Design(refits=(HOLDOUT, ALL_CASES), seed=seed))
+    experiment = Experiment(table, targets, models, replace(design, refits=(HOLDOUT, ALL_CASES)))
     report, chosen = _test_winners(experiment, folder, tune_on_folds=False)
     on_features = {target: model for target, model in chosen.items() if model.reducer.kind != "components"}
     strongest = top_coefficients(experiment.train([ALL_CASES], on_features).terms())
@@ -255,7 +253,7 @@ WEIGHTED_SEARCH = FeatureCountSearch(
 
 
 def search_feature_count(
-    table: FeatureTable, targets: Sequence[str], search: FeatureCountSearch, folder: str, seed: int = SEED
+    table: FeatureTable, targets: Sequence[str], search: FeatureCountSearch, folder: str, design: Design = Design()
 ) -> DataFrame:
     """Per target, choose the feature count ``k`` with the best mean F1, refit and test on the holdout.
 
@@ -265,7 +263,7 @@ def search_feature_count(
     models = [
         Model(f"Boosted {k:05d}", search.trees, Reducer("best", k), search.smote_neighbours) for k in search.counts
     ]
-    experiment = Experiment(table, targets, models, Design(seed=seed))
+    experiment = Experiment(table, targets, models, design)
     winners = _choose_winners(experiment, search.fold_threshold, folder)
     refit_trees = replace(search.trees, weighting=search.refit_weighting)
     refits = {model.name: replace(model, classifier=refit_trees) for model in models}
@@ -300,7 +298,7 @@ def search_feature_count(
 
 
 def fit_final_models(
-    table: FeatureTable, targets: Sequence[str], model: Model, folder: str, seed: int = SEED
+    table: FeatureTable, targets: Sequence[str], model: Model, folder: str, design: Design = Design()
 ) -> DataFrame:
     """Fit one logistic model on all cases of each target and store its terms, ready for ``scoring``.
 
@@ -308,15 +306,15 @@ def fit_final_models(
     """
     classifier = model.classifier
     least = classifier.inner_folds if len(classifier.strengths) > 1 else 1
-    experiment = Experiment(table, targets, [model], Design(0, folds=0, refits=(ALL_CASES,), seed=seed), least)
+    experiment = Experiment(table, targets, [model], replace(design, test_share=0, folds=0, refits=(ALL_CASES,)), least)
     return publish(folder, models=experiment.train([ALL_CASES]).terms().hint("rebalance"))["models"]
 
 
 def fit_and_score(
-    table: FeatureTable, targets: Sequence[str], model: Model, folder: str, seed: int = SEED
+    table: FeatureTable, targets: Sequence[str], model: Model, folder: str, design: Design = Design()
 ) -> DataFrame:
     """Fit one model per target, save its holdout metrics, and return the scores of training and test cases."""
-    experiment = Experiment(table, targets, [model], Design(folds=0, seed=seed), min_class_size=1)
+    experiment = Experiment(table, targets, [model], replace(design, folds=0), min_class_size=1)
     trained = experiment.train([HOLDOUT], score_trained=True)
     report = experiment.holdout_report([(target, model.name) for target in targets], trained, LIKELIER_CLASS)
     _save(report.select(*MODEL_KEY, *_SIZES, "roc_auc", "pr_auc", *COUNTS, "error"), folder, "holdout")

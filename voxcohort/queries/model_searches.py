@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxcohort.learning.models import GRIDS, BoostedTrees, Model, Reducer
+from voxcohort.learning.sets import Design
 from voxcohort.operators.metrics import COUNTS, LIKELIER_CLASS, RECALL_FLOOR
 from voxcohort.operators.ranking import MODEL_KEY
 from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
@@ -60,7 +61,7 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve logistic models cross-validated on all cases of each median target, at the default threshold."""
     table = labelled_followup(spark, folder)
     report = experiments.cross_validate(
-        table, FOLLOWUP.median_targets, GRIDS["lasso_smote"], _output(spark), LIKELIER_CLASS, test_share=0
+        table, FOLLOWUP.median_targets, GRIDS["lasso_smote"], _output(spark), LIKELIER_CLASS, Design(test_share=0)
     )
     return report.withColumnRenamed("n_train", "n_cases").select(
         *MODEL_KEY,
@@ -83,7 +84,7 @@ def holdout_grid_undersampled(spark: SparkSession, folder: str) -> DataFrame:
     """Six logistic models per clinical target, compared on one holdout after undersampling the training cases."""
     table = flagged_followup(spark, folder)
     report = experiments.compare_on_holdout(
-        table, FOLLOWUP.clinical_targets, GRIDS["undersampled"], _output(spark), undersample=True
+        table, FOLLOWUP.clinical_targets, GRIDS["undersampled"], _output(spark), design=Design(undersample=True)
     )
     return report.drop("threshold", "balanced_accuracy")
 

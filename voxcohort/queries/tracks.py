@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import finite
 from voxcohort.operators import tracks
-from voxcohort.operators.skew import colocate, hot_groups_apart
+from voxcohort.operators.skew import hot_groups_apart
 from voxcohort.operators.summaries import functionals
 from voxcohort.plans.extraction import append_track_functionals, merge_tracks_with_questionnaires
 from voxcohort.runtime import scratch_folder
@@ -19,7 +19,7 @@ from voxcohort.study import BASELINE
 
 def _summarise(readings: DataFrame, names: Sequence[str], measures: Callable[..., DataFrame]) -> DataFrame:
     def summarise(part: DataFrame, largest: int) -> DataFrame:
-        frames = colocate(tracks.frames_from_tracks(part, names), ["file_name"], largest)
+        frames = tracks.frames_from_tracks(part, names)
         return functionals(measures(frames, ["file_name"], largest), ["file_name", "measure"]).drop("skew", "kurtosis")
 
     return hot_groups_apart(readings.where(F.col("track").isin(*names)), ["file_name"], summarise)
