@@ -90,8 +90,9 @@ def test_map_values_come_in_the_order_of_the_names(spark):
 
 def test_bisection_counts_the_smaller_entries(spark):
     cuts, probes = [1.0, 2.0, 2.0, 5.0, 9.0], [0.0, 1.0, 2.0, 2.5, 9.0, 10.0]
-    found = apply(spark, vectors.count_below(F.lit(cuts), len(cuts), F.col(X)), "double", probes)
-    assert found == np.searchsorted(cuts, probes).tolist()
+    rows = table(spark, "cuts array<double>, x double", *[(cuts, probe) for probe in probes])
+    found = vectors.with_count_below(rows, "below", "cuts", len(cuts), X).collect()
+    assert [row.below for row in found] == np.searchsorted(cuts, probes).tolist()
 
 
 def test_erfc_and_digamma(spark):

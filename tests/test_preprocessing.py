@@ -139,9 +139,9 @@ def test_ties_are_broken_without_regard_to_the_label(spark, either_way):
     assert_rows(ranking.select("feature", "mi"), [("x00", 0), ("x01", math.log(2))], tolerance=0.05)
 
 
-def neighbours_of(spark, groups, **options):
+def neighbours_of(spark, groups, asks="true", **options):
     rows = [(group, i, vector.tolist()) for group, own in enumerate(groups) for i, vector in enumerate(own)]
-    points = table(spark, "group int, row_id bigint, vector array<double>", *rows)
+    points = table(spark, "group int, row_id bigint, vector array<double>", *rows).selectExpr("*", f"{asks} AS asks")
     found = nearest_neighbours(points, dict(enumerate(map(len, groups))), 3, **options).collect()
     assert len({(r.group, r.row_id, r.neighbour_row_id) for r in found if r.row_id != r.neighbour_row_id}) == len(found)
     for row in found:
@@ -163,6 +163,7 @@ def test_neighbours_are_exact_with_or_without_cells(spark, cell_size):
     with limits(spark, {VECTORS_PER_CELL: cell_size}):
         for found, own in zip(neighbours_of(spark, groups), groups, strict=True):
             assert found == pytest.approx(exact_distances(own))
+        assert neighbours_of(spark, groups[:1], asks="row_id < 7") == [pytest.approx(exact_distances(groups[0])[:21])]
 
 
 def test_approximate_neighbours_stay_within_their_slack(spark):
@@ -175,7 +176,8 @@ def test_approximate_neighbours_stay_within_their_slack(spark):
 
 def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes(spark, study):
     features, labels = study
-    targets = {"y": labels, "two_zeros": (np.arange(60) >= 2).astype(int), "single": (np.arange(60) < 1).astype(int)}
+    zeros = {"two_zeros": 2, "single_one": 59, "nearly_even": 26}
+    targets = {"y": labels} | {name: (np.arange(60) >= count).astype(int) for name, count in zeros.items()}
 
     def oversample(partitions):
         subjects = cohort(spark, features, **targets).transform(DataFrame.repartition, partitions)
@@ -184,7 +186,7 @@ def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes
     oversampler, points = oversample(1), scaled(features)
     rows = oversampler.synthetic_cases().select("*", oversampler.target()).collect()
     assert sorted((r.target, r.serial) for r in rows) == [
-        (t, i + 1) for t, n in (("two_zeros", 56), ("y", 36)) for i in range(n)
+        (t, i + 1) for t, n in (("nearly_even", 8), ("two_zeros", 56), ("y", 36)) for i in range(n)
     ]
     for row in rows:
         minority, parent = np.flatnonzero(targets[row.target] == row.label), points[row.parent_row_id]
@@ -194,5 +196,5 @@ def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes
         assert 0 <= row.fraction < 1
         assert row.features == pytest.approx(parent + row.fraction * (points[row.neighbour_row_id] - parent), abs=1e-9)
     sizes = oversampler.balanced_cases().groupBy("group", "label").count()
-    assert_rows(sizes, [(0, 0, 48), (0, 1, 48), (1, 0, 58), (1, 1, 58), (2, 0, 59), (2, 1, 1)])
+    assert_rows(sizes, [(0, 0, 48), (0, 1, 48), (1, 0, 58), (1, 1, 58), (2, 0, 59), (2, 1, 1), (3, 0, 34), (3, 1, 34)])
     assert_rows(oversample(5).recipes(), tuples(oversampler.recipes()))

@@ -87,4 +87,4 @@ def test_snapshots_keep_untouched_keys_and_bound_what_is_read(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         keyed.update(table(spark, keyed.schema, *rows), batch_id)
     assert_rows(keyed.read(), [("a", 3), ("b", 1), ("c", 6)])
-    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"commit-00000003", "commit-00000004"}
+    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"commit-00000003-full", "commit-00000004"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import ColumnOrName, ratio_or_zero
@@ -55,11 +55,13 @@ def values_by_name(entries: Column, names: Sequence[str]) -> Column:
     return F.slice(F.map_values(F.map_zip_with(wanted, entries, lambda _name, _none, value: value)), 1, len(names))
 
 
-def count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` entries of a sorted array are less than ``value``, by bisection."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found),
-    )
+def with_count_below(rows: DataFrame, name: str, ascending: str, length: int, value: str) -> DataFrame:
+    """Add a column ``name``: how many of the ``length`` entries of a sorted array are less than ``value``.
+
+    Each step of the bisection is its own projection, which Spark compiles into straight-line code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(length.bit_length()))):
+        step = f"if(get({ascending}, {name} + {stride - 1}) < {value}, {stride}, 0)"
+        rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
+    return rows

@@ -31,20 +31,24 @@ _AUDITED_POINTS = 400
 
 
 def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, slack: float = 0.0) -> DataFrame:
-    """Up to ``k`` rows per point, with ``position``, ``neighbour_row_id`` and the true ``distance``.
+    """Up to ``k`` rows per point that ``asks``, with ``position``, ``neighbour_row_id`` and the true ``distance``.
 
-    ``points`` has an integer ``group``, a ``row_id`` and a ``vector``, and ``sizes`` counts each group.
+    ``points`` has an integer ``group``, a ``row_id``, a ``vector`` and that flag; ``sizes`` counts each group.
     The search is exact unless there is ``slack``: the share by which a group's total distance may
     exceed the exact one. Then an exact search for a sample shows how few cells a point needs to visit.
     """
     if max(sizes.values(), default=0) <= VECTORS_PER_CELL.of(points):
         groups = points.withColumn("probe", F.lit(0)).repartitionById(task_count(points.sparkSession), "group")
-        return groups.groupBy("group").applyInArrow(lambda own: _compare_blocks(own, own, k), _FOUND).drop("probe")
+        found = groups.groupBy("group").applyInArrow(
+            lambda own: _compare_blocks(own.filter(own["asks"]), own, k), _FOUND
+        )
+        return found.drop("probe")
     cells = _Cells.divide(materialize(points), sizes)
-    at_home = materialize(_nearest(cells.search(cells.points.withColumn("probe", F.lit(0)), k), k))
+    asking = cells.points.where("asks")
+    at_home = materialize(_nearest(cells.search(asking.withColumn("probe", F.lit(0)), k), k))
     reach = at_home.where(F.col("position") == k).select(*_POINT_KEY, F.col("distance").alias("reach"))
-    searchers = cells.points.join(reach, _POINT_KEY, "left").fillna(np.inf, ["reach"])
-    probes = _probes_needed(cells, searchers, at_home, sizes, k, slack) if slack else {}
+    searchers = asking.join(reach, _POINT_KEY, "left").fillna(np.inf, ["reach"])
+    probes = _probes_needed(cells, searchers, at_home, k, slack) if slack else {}
     return _nearest(at_home.unionByName(cells.search(cells.visits(searchers, probes), k)), k).drop("probe")
 
 
@@ -54,14 +58,13 @@ def _nearest(found: DataFrame, k: int, *also_by: str) -> DataFrame:
 
 def _sampled(expected: Mapping[int, float], sizes: Mapping[int, int], seed: int) -> Column:
     """Picks about the ``expected`` number of points from each group."""
-    shares = [expected.get(group, 0) / max(sizes.get(group, 0), 1) for group in range(max(sizes) + 1)]
+    shares = [expected.get(group, 0) / max(sizes.get(group, 0), 1) for group in range(max(sizes, default=0) + 1)]
     return uniform_draw(seed, *_POINT_KEY) < constant(shares, "array<double>")[F.col("group")]
 
 
-def _probes_needed(
-    cells: _Cells, searchers: DataFrame, at_home: DataFrame, sizes: Mapping[int, int], k: int, slack: float
-) -> dict[int, int]:
+def _probes_needed(cells: _Cells, searchers: DataFrame, at_home: DataFrame, k: int, slack: float) -> dict[int, int]:
     """Per group, the fewest other cells to visit that keep an audited sample within half the slack."""
+    sizes = dict(searchers.groupBy("group").count().collect())
     audited = _sampled(dict.fromkeys(sizes, _AUDITED_POINTS), sizes, SEED + 1)
     found = at_home.where(audited).unionByName(cells.search(cells.visits(searchers.where(audited), {}), k))
     most = max(map(len, cells.centres.values()))
@@ -190,9 +193,11 @@ def _compare_blocks(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     if nearest.size:
         origin = np.median(to_matrix(stored["vector"])[:_QUERIES_AT_ONCE], axis=0)
         queries, candidates = to_matrix(asking["vector"]) - origin, to_matrix(stored["vector"]) - origin
+        # With the squared lengths as one more dimension, a single product gives the ``_remoteness``.
+        extended = np.column_stack([-2 * candidates, np.vecdot(candidates, candidates)])
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            remoteness = _remoteness(queries[part], candidates)
+            remoteness = np.insert(queries[part], queries.shape[1], 1, axis=1) @ extended.T
             remoteness[asking_ids[part, None] == stored_ids] = np.inf
             for position in range(nearest.shape[1]):
                 taken = np.arange(len(remoteness)), remoteness.argmin(axis=1)

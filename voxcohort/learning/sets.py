@@ -35,6 +35,8 @@ from voxcohort.study import SEED
 HOLDOUT, ALL_CASES = -1, -2
 # In ``labels``, a case that isn't in the set. In ``places``, one that isn't trained on.
 ABSENT = -1
+# Bounds the subtotals that meet in one task by the size of the cluster, and not by that of the data.
+_SUBTOTALS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -218,6 +220,8 @@ def sum_by_key(
     def subtotals(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
         return zip(batch["key"].to_pylist(), (total.values.to_numpy(False) for total in batch["total"]), strict=True)
 
-    partial = reduce(DataFrame.union, [rows.mapInArrow(accumulate(summand, None), schema) for rows, summand in passes])
-    by_key = partial.repartition(task_count(partial.sparkSession), "key")
+    spark = passes[0][0].sparkSession
+    most_tasks = _SUBTOTALS_PER_CORE * spark.sparkContext.defaultParallelism
+    partial = [rows.coalesce(most_tasks).mapInArrow(accumulate(summand, None), schema) for rows, summand in passes]
+    by_key = reduce(DataFrame.union, partial).repartition(spark.sparkContext.defaultParallelism, "key")
     return dict(subtotals(by_key.mapInArrow(accumulate(subtotals, finish), schema).toArrow()))

@@ -51,12 +51,15 @@ class Oversampler:
     def balanced_cases(self) -> DataFrame:
         """All training cases of each group followed by the synthetic ones, which have no ``row_id``."""
         synthetic = self.synthetic_cases().select("group", "label", "features")
-        return self._projected_cases(minority_only=False).unionByName(synthetic, allowMissingColumns=True)
+        real = self._projected_cases(minority_only=False).drop("place")
+        return real.unionByName(synthetic, allowMissingColumns=True)
 
-    def neighbours(self) -> DataFrame:
-        """The nearest classmates of every minority case."""
+    def neighbours(self, wanted: Column | None = None) -> DataFrame:
+        """The nearest classmates of every minority case, or of those whose ``group`` and ``place`` are ``wanted``."""
+        asks = F.lit(True) if wanted is None else wanted
+        cases = self._projected_cases(minority_only=True)
         return nearest_neighbours(
-            self._projected_cases(minority_only=True).select("group", "row_id", F.col("features").alias("vector")),
+            cases.select("group", "row_id", F.col("features").alias("vector"), asks.alias("asks")),
             {plan["group"]: plan["size"] for plan in self._plans()},
             max((minority.neighbours for minority in self.minorities), default=1),
             self.slack,
@@ -74,6 +77,11 @@ class Oversampler:
         def draw(purpose: str) -> Column:
             return uniform_draw(self.data.seed, F.lit(purpose), "name", "serial")
 
+        # Places are in random order. If fewer parents are needed than there are cases, taking the first
+        # places draws them without replacement, and spares the search for everyone else's neighbours.
+        plenty = F.col("deficit") < F.col("size")
+        parent_place = F.when(plenty, F.col("serial") - 1).otherwise(F.floor(draw("parent") * F.col("size")))
+        deficit = constant([plan["deficit"] for plan in plans], "array<bigint>")[F.col("group")]
         draws = (
             spark.range(1, max((plan["deficit"] for plan in plans), default=0) + 1)
             .select(F.col("id").alias("serial"), each_plan)
@@ -82,7 +90,7 @@ class Oversampler:
                 "group",
                 "serial",
                 "label",
-                F.floor(draw("parent") * F.col("size")).alias("place"),
+                parent_place.alias("place"),
                 (F.floor(draw("neighbour") * F.col("choices")) + 1).cast("int").alias("position"),
                 draw("fraction").alias("fraction"),
             )
@@ -93,7 +101,7 @@ class Oversampler:
             .select("group", "row_id", F.col("places")[F.col("set_id")].alias("place"))
             .where(F.col("place") != ABSENT)
         )
-        edges = self.neighbours().join(parents.hint("merge"), ["group", "row_id"])
+        edges = self.neighbours(F.col("place") < deficit).join(parents.hint("merge"), ["group", "row_id"])
         return draws.join(edges.hint("merge"), ["group", "place", "position"]).select(
             "group", "serial", "label", F.col("row_id").alias("parent_row_id"), "neighbour_row_id", "fraction"
         )
@@ -126,9 +134,11 @@ class Oversampler:
                     own = block.trained(minority.set_id) & ((labels == minority_label) | (not minority_only))
                     features = to_lists(minority.projection(block.features[own]))
                     keys = {"group": np.full_like(labels[own], group), "row_id": block.row_ids[own]}
-                    yield pa.record_batch({**keys, "label": labels[own], "features": features})
+                    roles = {"label": labels[own], "place": block.places[own, minority.set_id]}
+                    yield pa.record_batch({**keys, **roles, "features": features})
 
-        return self.data.cases.mapInArrow(project, "group int, row_id bigint, label int, features array<double>")
+        schema = "group int, row_id bigint, label int, place bigint, features array<double>"
+        return self.data.cases.mapInArrow(project, schema)
 
     def _plans(self) -> list[dict]:
         plans = []

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import is_finite, ratio_or_zero
-from voxcohort.functions.vectors import count_below
+from voxcohort.functions.vectors import with_count_below
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.operators.skew import colocate, hot_groups_apart
 from voxcohort.runtime import lookup_table
@@ -195,9 +195,11 @@ def _operating_point(rule: Threshold) -> Column:
     if rule.floors is None:
         return default
     tp, divisor = F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_positives")
+    # From some thirty million rows on, two different F1 values can be the same double; 25 decimals tell them apart.
+    is_huge = F.col("n_positives") + F.col("n_negatives") >= 2**25
     candidate = F.struct(
-        # Twenty-five decimals tell apart any two F1 values of a trillion rows; a double would not.
-        (tp.cast("decimal(25,12)") / divisor.cast("decimal(13,0)")).alias("merit"),
+        (tp / divisor).alias("merit"),
+        F.when(is_huge, tp.cast("decimal(25,12)") / divisor.cast("decimal(13,0)")).alias("exact_merit"),
         F.col("point"),
         F.struct(F.col("score").alias("threshold"), (2 * tp / divisor).alias("tuned_f1"), "tp", "fp").alias("chosen"),
     )
@@ -239,10 +241,9 @@ def bounded_roc_auc(scores: DataFrame, by: Sequence[str], cuts: int = 255) -> Da
     score, positive = F.col("score"), F.col("label") == 1
     fractions = [(i + 1) / (cuts + 1) for i in range(cuts)]
     sketch = F.percentile_approx(F.when(positive, score), F.expr(f"array({'d, '.join(map(repr, fractions))}d)"))
-    below = count_below(F.col("_cuts"), cuts, score)
+    with_cuts = rows.join(lookup_table(rows.groupBy(*by).agg(sketch.alias("_cuts"))), list(by))
     buckets = (
-        rows.join(lookup_table(rows.groupBy(*by).agg(sketch.alias("_cuts"))), list(by))
-        .withColumn("_below", below)
+        with_count_below(with_cuts, "_below", "_cuts", cuts, "score")
         .groupBy(*by, "_below", F.get("_cuts", "_below").eqNullSafe(score).alias("_on_cut"))
         .agg(
             F.count_if(positive).alias("n1"),

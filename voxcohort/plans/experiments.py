@@ -3,9 +3,9 @@
 Every workflow takes a subject table with a unique ``row_id`` and its targets as columns of 0, 1 or
 null, and a ``Design`` with the seed, the holdout's share and the number of folds.
 
-No scored case takes part in scaling, selection, resampling or fitting. By the study's
-convention, though, a tuned threshold is tuned on the scores that it is then judged on, which makes
-F1 optimistic; ``select_and_test`` can take it from the folds instead.
+No scored case takes part in scaling, selection, resampling or fitting. By the study's convention,
+though, a tuned threshold is tuned on the scores that it is then judged on, which makes F1 optimistic;
+``select_and_test`` can take it from the folds instead.
 """
 
 from __future__ import annotations

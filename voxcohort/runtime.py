@@ -122,18 +122,22 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _file_count(rows: DataFrame) -> int:
+    # ``DataFrame.inputFiles`` would copy every one of possibly millions of names out of the JVM.
+    return len(rows._jdf.inputFiles())
+
+
 def has_many_files(rows: DataFrame) -> bool:
     """Whether a scan has so many files per core that even the largest can't hold up the rest for long."""
-    return len(rows.inputFiles()) >= _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return _file_count(rows) >= _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few small files ahead of expensive row-by-row work; anything else is left alone."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < _file_count(rows) < cores:
         return rows
-    located = [hadoop_path(spark, unquote(uri)) for uri in files]
+    located = [hadoop_path(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles()]
     size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
     return rows.repartition(cores) if size <= cores * _SMALL_SCAN_BYTES_PER_CORE else rows
 

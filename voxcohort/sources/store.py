@@ -26,11 +26,16 @@ class StoredTable:
     folder: str
 
     def write(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        suffix: str = "",
+        **options: object,
     ) -> str:
-        """Store ``rows`` as the next commit and return its path."""
-        numbers = [int(name.removeprefix(_PREFIX)) for name in self._commit_names()]
-        path = f"{self.folder}/{_PREFIX}{max(numbers, default=0) + 1:08d}"
+        """Store ``rows`` as the next commit and return its path. A ``suffix`` such as ``-full`` marks its name."""
+        numbers = [int(name.split("-")[1]) for name in self._commit_names()]
+        path = f"{self.folder}/{_PREFIX}{max(numbers, default=0) + 1:08d}{suffix}"
         writer = rows.write.format(file_format).partitionBy(*partition_by).options(**options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return path

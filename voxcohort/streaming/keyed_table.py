@@ -12,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from voxcohort.runtime import literal_table, materialize
 from voxcohort.sources.store import StoredTable
 
+_SNAPSHOT = "-full"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A batch commits only the rows of the keys that it changes, and those supersede the keys' earlier rows.
 
-    Every ``snapshot_every``-th commit holds the whole table, so reading never goes back further than that.
+    Every ``snapshot_every``-th commit is a snapshot of the whole table, whose name ends in ``-full``.
+    Reading never goes back further than the last one, so the commits before it may be cleared away.
     """
 
     store: StoredTable
@@ -27,29 +30,31 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.store.commits()).drop("batch_id")
+        live = self._live_commits()
+        rows = self._read(live)
+        return (self._newest(rows) if len(live) > 1 else rows).drop("batch_id")
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Replace all rows of the keys that occur in ``changed``."""
-        commits = self.store.commits()
-        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if commits and len(commits) % self.snapshot_every == 0:
-            rows = self._newest(materialize(rows).unionByName(self._current(commits)))
-        self.store.write(rows)
+        live, rows = self._live_commits(), changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if len(live) < self.snapshot_every:
+            self.store.write(rows)
+        else:
+            self.store.write(self._newest(materialize(rows).unionByName(self._read(live))), suffix=_SNAPSHOT)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is already in the table, as it is when Spark replays it after a stop."""
         last = self.store.commits()[-1:]
         return bool(last) and not self._read(last).where(F.col("batch_id") == batch_id).isEmpty()
 
+    def _live_commits(self) -> list[str]:
+        commits = self.store.commits()
+        return commits[max((i for i, path in enumerate(commits) if path.endswith(_SNAPSHOT)), default=0) :]
+
     def _read(self, commits: Sequence[str]) -> DataFrame:
         spark, schema = self.store.spark, f"{self.schema}, batch_id bigint"
         return spark.read.schema(schema).parquet(*commits) if commits else literal_table(spark, [], schema)
 
-    def _current(self, commits: Sequence[str]) -> DataFrame:
-        live = commits[max(len(commits) - 1, 0) // self.snapshot_every * self.snapshot_every :]
-        return self._newest(self._read(live)) if len(live) > 1 else self._read(live)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id"))
         return rows.join(newest, [*self.key, "batch_id"], "left_semi").select(*rows.columns)
