@@ -104,17 +104,29 @@ def _grow(rows: _Rows, slopes: np.ndarray, depth: int, gains: np.ndarray) -> tup
         levels[-1][parents] = best
         np.add.at(gains, (parents >> level, best // BINS), gain[split].astype(float))
         node = rows.descend(node, levels[-1])
-        sides = left[1, split, best], right[1, split, best]
-        can_split = np.concatenate([np.minimum(*sides), np.maximum(*sides)]) >= 2 * _MIN_CURVATURE
+        can_split = np.array([left[1, split, best], right[1, split, best]]) >= 2 * _MIN_CURVATURE
         if level == depth - 1 or not can_split.any():
             break
-        # Only the lighter child is counted; its sibling is the parent minus that.
-        lighter = 2 * parents + (sides[1] < sides[0])
-        places = np.full(2 * len(levels[-1]), -1)
-        places[lighter] = np.arange(len(split))
-        places = places.take(node)
-        own = (places >= 0).nonzero()[0]
-        counted = _left_sums(rows.codes.take(own, axis=0), slopes.take(own), places.take(own), len(split))
-        growing = np.concatenate([lighter, lighter ^ 1])[can_split]
-        left = np.concatenate([counted, left.take(split, axis=1) - counted], axis=1).compress(can_split, axis=1)
+        fertile = can_split.any(axis=0)
+        growing, left = _child_sums(rows, slopes, node, parents[fertile], left.take(split[fertile], axis=1))
     return levels, node
+
+
+def _child_sums(
+    rows: _Rows, slopes: np.ndarray, node: np.ndarray, parents: np.ndarray, parent_sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The children that are heavy enough to split, with their ``_left_sums``.
+
+    Only the child with fewer rows is counted; its sibling is the parent minus that.
+    """
+    sizes = np.bincount(node, minlength=2 * parents.max() + 2)
+    smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
+    places = np.full(len(sizes), -1)
+    places[smaller] = np.arange(len(parents))
+    places = places.take(node)
+    own = (places >= 0).nonzero()[0]
+    counted = _left_sums(rows.codes.take(own, axis=0), slopes.take(own), places.take(own), len(parents))
+    parent_sums -= counted
+    children, sums = np.concatenate([smaller, smaller ^ 1]), np.concatenate([counted, parent_sums], axis=1)
+    heavy = sums[1, :, _NO_CUT] >= 2 * _MIN_CURVATURE
+    return (children, sums) if heavy.all() else (children[heavy], sums.take(heavy.nonzero()[0], axis=1))
