@@ -4,11 +4,13 @@ At both orders, the probability of an expression in a class is
 
     (lift * (count - discount) + backoff * lower order) / total
 
-``count`` is pooled over the classes: occurrences for a bigram, distinct predecessors for a word. ``backoff``
-is the count that discounting and unlisted expressions set free in the context, also pooled. ``lift`` turns the
-pooled count into the class's own: it is the class's share of the expression over its share of all text.
-An expression keeps its observed share only as far as the evidence goes. Otherwise a bigram takes that of
-its last word, and a word that of all text, so rare expressions are about equally likely in both classes.
+``count`` is pooled over the classes: occurrences for a bigram, distinct predecessors for a word. ``backoff`` is the
+count that discounting and unlisted expressions set free in the context, also pooled. ``lift`` turns the pooled count
+into the class's own: it is the class's share of the expression over its share of the context.
+
+An expression keeps its observed share only as far as the evidence goes. Otherwise a bigram takes what its two words
+suggest, a word the share of its stem, and a stem that of all text. So most rare expressions are equally likely in
+both classes. Evidence is counted in distinct predecessors, to which copies and repetitions add nothing.
 """
 
 from __future__ import annotations
@@ -22,87 +24,112 @@ import pyarrow as pa
 from voxcohort.llm.examples import sigmoid
 from voxcohort.llm.text import Tokens
 
-# A word is 31 bits of its hash, so that a bigram is one positive bigint. Word 0 starts and ends every text.
-WORD_BITS = 31
+# A word is a hash of its stem followed by one of its form, short enough for a bigram to be one positive bigint.
+# Word 0 starts and ends every text.
+STEM_BITS, FORM_BITS = 20, 11
+WORD_BITS = STEM_BITS + FORM_BITS
 LAST_WORD = (1 << WORD_BITS) - 1
 
 # Topic and language alone move an expression's odds by up to this factor.
-_ORDINARY_ODDS = 3.0
+_ORDINARY_ODDS = 2.0
 # The log-likelihood that a larger move must gain to be believed half-way.
-_EVIDENCE = 3.0
+_EVIDENCE = 5.0
+# Keeps a share from rounding to 1.
+_GREATEST_ODDS = 1e6
 
 
-def bigram_codes(texts: Tokens) -> np.ndarray:
-    """The bigrams of all texts in order. Each text has one for every word and one for its end."""
-    words = np.maximum(texts.hashes >> (64 - WORD_BITS), 1).view(np.int64)
-    delimited = np.insert(words, np.append(texts.starts, len(words)), 0)
-    return delimited[:-1] << WORD_BITS | delimited[1:]
+def bigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams of all texts in order, and their number in each: one for every word and one for the end."""
+    tokens = Tokens.of(texts, stem_bits=STEM_BITS)
+    words = np.maximum(tokens.hashes >> (64 - WORD_BITS), 1).view(np.int64)
+    delimited = np.insert(words, np.append(tokens.starts, len(words)), 0)
+    return delimited[:-1] << WORD_BITS | delimited[1:], tokens.lengths + 1
 
 
-def _credible_share(marked: np.ndarray, count: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-    """Class 1's share of each expression, moved from ``prior`` towards what was seen as the evidence grows."""
-    seen = (marked + prior) / (count + 1)
-    odds = prior / (1 - prior)
-    usual = np.clip(seen, odds / (odds + _ORDINARY_ODDS), odds / (odds + 1 / _ORDINARY_ODDS))
-    gain = marked * np.log(seen / usual) + (count - marked) * np.log((1 - seen) / (1 - usual))
-    return prior + sigmoid(2 * (gain - _EVIDENCE)) * (seen - prior)
+@dataclass(frozen=True)
+class ClassCounts:
+    """What Spark has counted: three tables of listed expressions, and totals over all words.
+
+    A table has a ``code``, a ``count``, the number of distinct ``types`` that the expression occurs as, and class 1's
+    part of those, ``marked``. The types of a bigram or word are its predecessors, and those of a stem its words.
+    """
+
+    stems: pa.Table
+    words: pa.Table
+    bigrams: pa.Table
+    vocabulary: int
+    types: int
+    marked: float
 
 
 @dataclass(frozen=True)
 class ClassModels:
     """Both models as lookup tables. Matrices have a row per class, and all arrays a last entry for the unlisted."""
 
+    stems: pd.Index
     words: pd.Index
     bigrams: pd.Index
+    stem_probability: np.ndarray
     word_probability: np.ndarray
     bigram_count: np.ndarray
     context_backoff: np.ndarray
     context_total: np.ndarray
 
     @classmethod
-    def from_counts(
-        cls, words: pa.Table, bigrams: pa.Table, vocabulary: int, types: int, marked_types: float, discount: float
-    ) -> ClassModels:
-        """Build the models from the listed ``words`` and ``bigrams`` and three totals over all of them.
-
-        Both tables have a ``code`` and a ``count``. ``marked`` is class 1's part of a bigram's count, or of
-        a word's number of distinct ``predecessors``. ``types`` and ``marked_types`` sum the latter two.
-        """
-        share = (marked_types + 0.5) / (types + 1)
-
-        def class_counts(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-            lifts = np.array([(1 - shares) / (1 - share), shares / share])
-            return np.pad(lifts * (counts - discount), [(0, 0), (0, 1)])
-
-        index = pd.Index(words["code"].to_numpy())
-        predecessors = words["predecessors"].to_numpy()
-        word_share = _credible_share(words["marked"].to_numpy(), predecessors, share)
-        word_count = class_counts(predecessors, word_share)
-        freed = max(types, 1) - (predecessors - discount).sum()
-        word_probability = (word_count + freed / (vocabulary + 1)) / (word_count.sum(axis=1, keepdims=True) + freed)
-
-        codes = bigrams["code"].to_numpy()
-        context, last = index.get_indexer(codes >> WORD_BITS), index.get_indexer(codes & LAST_WORD)
+    def from_counts(cls, counted: ClassCounts, discount: float) -> ClassModels:
+        """Build the models. The lowest order has one outcome for each word of the vocabulary and one for new words."""
+        stems, words = (pd.Index(table["code"].to_numpy()) for table in (counted.stems, counted.words))
+        odds = (counted.marked + 0.5) / (counted.types - counted.marked + 0.5)
+        stem_odds = np.append(_credible_odds(counted.stems, odds), odds)
+        word_odds = _credible_odds(counted.words, stem_odds[stems.get_indexer(words.to_numpy() >> FORM_BITS)])
+
+        kept, forms = counted.words["types"].to_numpy() - discount, counted.stems["types"].to_numpy()
+        word_count = _with_unlisted(_lifts(word_odds, odds) * kept)
+        stem_count = _lifts(stem_odds, odds) * (max(counted.types, 1) - kept.sum()) / (counted.vocabulary + 1)
+        whole = (word_count.sum(axis=1) + stem_count @ np.append(forms, counted.vocabulary + 1 - forms.sum()))[:, None]
+
+        codes = counted.bigrams["code"].to_numpy()
+        context, last = words.get_indexer(codes >> WORD_BITS), words.get_indexer(codes & LAST_WORD)
         listed = (context >= 0) & (last >= 0)
-        counts, marked = bigrams["count"].to_numpy()[listed], bigrams["marked"].to_numpy()[listed]
-        bigram_count = class_counts(counts, _credible_share(marked, counts, word_share[last[listed]]))
-
-        def by_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context[listed], values, len(index) + 1)
-
-        backoff = np.append(words["count"].to_numpy(), 1) - by_context(counts - discount)
-        total = np.array([by_context(row[:-1]) + backoff for row in bigram_count])
-        return cls(index, pd.Index(codes[listed]), word_probability, bigram_count, backoff, total)
+        bigrams, context, last = counted.bigrams.filter(listed), context[listed], last[listed]
+        bigram_odds = _credible_odds(bigrams, word_odds[context] * word_odds[last] / odds)
+        kept = bigrams["count"].to_numpy() - discount
+        bigram_count = _lifts(bigram_odds, word_odds[context]) * kept
+        backoff = np.append(counted.words["count"].to_numpy(), 1) - np.bincount(context, kept, len(words) + 1)
+        total = np.array([np.bincount(context, row, len(words) + 1) + backoff for row in bigram_count])
+        tables = stem_count / whole, word_count / whole, _with_unlisted(bigram_count), backoff, total
+        return cls(stems, words, pd.Index(codes[listed]), *tables)
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """For each class and each of a text's consecutive bigrams, the probability of its last word after its first."""
-        words = self.words.get_indexer(np.append(codes[0] >> WORD_BITS, codes & LAST_WORD))
-        context, last = words[:-1], words[1:]
+        """For each class and each of some consecutive bigrams, the probability of its last word after its first."""
+        sequence = np.append(codes[0] >> WORD_BITS, codes & LAST_WORD)
+        words, stems = self.words.get_indexer(sequence), self.stems.get_indexer(sequence[1:] >> FORM_BITS)
         own = self.bigram_count.take(self.bigrams.get_indexer(codes), axis=1)
-        backed_off = self.context_backoff[context] * self.word_probability.take(last, axis=1)
-        return (own + backed_off) / self.context_total.take(context, axis=1)
+        lower = self.word_probability.take(words[1:], axis=1) + self.stem_probability.take(stems, axis=1)
+        return (own + self.context_backoff[words[:-1]] * lower) / self.context_total.take(words[:-1], axis=1)
+
+    def mean_log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """For each UTF-8 text: class 1's log-likelihood minus class 0's, per word or end."""
+        codes, lengths = bigram_codes(texts)
+        ordinary, marked = self.probabilities(codes)
+        return np.add.reduceat(np.log(marked / ordinary), np.cumsum(lengths) - lengths) / lengths
+
+
+def _credible_odds(expressions: pa.Table, prior: np.ndarray | float) -> np.ndarray:
+    """The odds of class 1 for each expression, moved from the ``prior`` towards what was seen as evidence grows."""
+    marked, count, odds = expressions["marked"].to_numpy(), expressions["types"].to_numpy(), np.minimum(prior, _GREATEST_ODDS)
+    expected = odds / (1 + odds)
+    seen = (marked + expected) / (count + 1)
+    usual = np.clip(seen, odds / (odds + _ORDINARY_ODDS), odds / (odds + 1 / _ORDINARY_ODDS))
+    gain = marked * np.log(seen / usual) + (count - marked) * np.log((1 - seen) / (1 - usual))
+    share = expected + sigmoid(2 * (gain - _EVIDENCE)) * (seen - expected)
+    return share / (1 - share)
+
+
+def _lifts(odds: np.ndarray, context_odds: np.ndarray | float) -> np.ndarray:
+    ordinary = (1 + context_odds) / (1 + odds)
+    return np.array([ordinary, ordinary * odds / context_odds])
+
 
-    def mean_log_ratios(self, texts: Tokens) -> np.ndarray:
-        """For each text: class 1's log-likelihood minus class 0's, per word or end."""
-        ordinary, marked = self.probabilities(bigram_codes(texts))
-        return np.add.reduceat(np.log(marked / ordinary), texts.starts + np.arange(len(texts))) / (texts.lengths + 1)
+def _with_unlisted(counts: np.ndarray) -> np.ndarray:
+    return np.pad(counts, [(0, 0), (0, 1)])

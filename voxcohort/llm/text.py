@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _SPACE, _MARK, _LETTER = 0, 1, 2
 _STRETCH_BYTES = 1 << 16
+_STEM_CHARACTERS = 5
 _REST_OF_WORD = re.compile(rb"\S*")
 # An odd 64-bit multiplier, from the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,14 +56,17 @@ class Tokens:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, marks: bool = False) -> Tokens:
-        """Split UTF-8 texts into case-folded runs of letters and digits, and with ``marks`` of other signs too."""
+    def of(cls, texts: pa.Array, marks: bool = False, stem_bits: int = 0) -> Tokens:
+        """Split UTF-8 texts into case-folded runs of letters and digits, and with ``marks`` of other signs too.
+
+        The highest ``stem_bits`` of a hash depend on the token's first five characters only.
+        """
         joined = b"".join(text.replace(b"\n", b" ") + b"\n" for text in texts.to_pylist())
         hashes, ends, count = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0
         for stretch in stretches(joined):
             folded = stretch.decode(errors="replace").casefold()
             characters = np.frombuffer(folded.encode("utf-32-le"), np.uint32)
-            places, found = _hash_runs(characters, _MARK if marks else _LETTER)
+            places, found = _hash_runs(characters, _MARK if marks else _LETTER, stem_bits)
             hashes.append(found)
             ends.append(count + np.searchsorted(places, np.flatnonzero(characters == ord("\n"))))
             count += len(found)
@@ -90,7 +94,7 @@ def gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _hash_runs(characters: np.ndarray, least_kind: int) -> tuple[np.ndarray, np.ndarray]:
+def _hash_runs(characters: np.ndarray, least_kind: int, stem_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the hashes of the runs of like characters: sums of scrambled pairs of place and character."""
     alphabet = np.arange(characters.max() + 1, dtype=np.uint32).view("U1")
     kinds = np.select([np.strings.isspace(alphabet), np.strings.isalnum(alphabet)], [_SPACE, _LETTER], _MARK)
@@ -104,6 +108,11 @@ def _hash_runs(characters: np.ndarray, least_kind: int) -> tuple[np.ndarray, np.
     for _ in range(2):
         pairs *= _MIXER
         pairs ^= pairs >> 29
-    wanted = np.flatnonzero(kind.take(starts) >= least_kind)
-    sums = np.cumsum(pairs, out=pairs).take(np.append(starts[1:], len(characters)) - 1)
-    return starts.take(wanted), np.diff(sums, prepend=np.uint64(0)).take(wanted)
+    wanted, sums = np.flatnonzero(kind.take(starts) >= least_kind), np.zeros(len(pairs) + 1, np.uint64)
+    np.cumsum(pairs, out=sums[1:])
+    starts, stops = starts.take(wanted), np.append(starts, len(characters)).take(wanted + 1)
+    hashes = sums.take(stops) - sums.take(starts)
+    if stem_bits:
+        stems = sums.take(np.minimum(starts + _STEM_CHARACTERS, stops)) - sums.take(starts)
+        hashes = stems << (64 - stem_bits) | hashes >> stem_bits
+    return starts, hashes

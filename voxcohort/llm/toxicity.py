@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.llm.examples import labelled_examples, sigmoid
-from voxcohort.llm.kneser_ney import LAST_WORD, ClassModels, bigram_codes
+from voxcohort.llm.kneser_ney import FORM_BITS, LAST_WORD, WORD_BITS, ClassCounts, ClassModels, bigram_codes
 from voxcohort.llm.tables import most_frequent, unused_name
-from voxcohort.llm.text import Tokens, gram_hashes, portions, text_bytes
+from voxcohort.llm.text import portions, text_bytes
 from voxcohort.runtime import materialize
 
 # The score from which a document counts as toxic.
@@ -50,49 +50,44 @@ def train_toxicity_model(
     """Fit both models to ``labels`` (``doc_id``, ``label``; 1 is toxic), on a sample of at most ``max_examples``.
 
     Spark counts every bigram of the sample. The models list those that occur more than once, up to the
-    ``table_size`` most frequent, and likewise the words; the counts of all others go to the shared backoff.
-    Copies of a text count once. Unless both classes have examples, every score is 0.5.
+    ``table_size`` most frequent, and likewise words and stems; the counts of all others go to the shared backoff.
+    Unless both classes have examples, every score is 0.5.
     """
-    examples = materialize(_without_copies(labelled_examples(docs, labels, max_examples, seed)[0]))
-    bigrams = materialize(
-        examples.mapInArrow(_count_bigrams, "code bigint, count bigint, marked bigint")
-        .groupBy("code")
-        .agg(F.sum("count").alias("count"), F.sum("marked").alias("marked"))
+    examples = materialize(labelled_examples(docs, labels, max_examples, seed)[0])
+    trigrams = (
+        examples.mapInArrow(_count_trigrams, "code bigint, before int, count bigint, marked bigint")
+        .repartition("code")
+        .groupBy("code", "before")
+        .agg(F.sum("count").alias("count"), F.sum("count").alias("types"), F.sum("marked").alias("marked"))
     )
-    words = materialize(
-        bigrams.groupBy(F.col("code").bitwiseAND(LAST_WORD).alias("code")).agg(
-            F.sum("count").alias("count"),
-            F.count("*").alias("predecessors"),
-            F.sum(F.col("marked") / F.col("count")).alias("marked"),
-        )
-    )
-    totals = [total or 0 for total in words.agg(F.count("*"), F.sum("predecessors"), F.sum("marked")).first()]
-    listed = [most_frequent(table.where(F.col("count") > 1), table_size).toArrow() for table in (words, bigrams)]
-    models = ClassModels.from_counts(*listed, *totals, discount)
+    bigrams = materialize(_generalise(trigrams, F.col("code")))
+    words = materialize(_generalise(bigrams, F.col("code").bitwiseAND(LAST_WORD)))
+    stems = _generalise(words, F.shiftright("code", FORM_BITS))
+    totals = [total or 0 for total in words.agg(F.count("*"), F.sum("types"), F.sum("marked")).first()]
+    listed = [most_frequent(rows.where(F.col("count") > 1), table_size).toArrow() for rows in (stems, words, bigrams)]
+    models = ClassModels.from_counts(ClassCounts(*listed, *totals), discount)
     contrasts, truths = examples.select(_contrast(models, F.col("text")), "label").toArrow().columns
     return ToxicityModel(models, *_calibrate(contrasts.to_numpy(), truths.to_numpy()))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example of each group of near copies, whose words would otherwise pass for typical of their class."""
-
-    @F.arrow_udf("binary")
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        tokens = (words for rows in portions(texts) for words in Tokens.of(texts[rows]))
-        return pa.array([np.sort(gram_hashes(words, min(len(words), 5)))[:3].tobytes() for words in tokens])
-
-    groups = examples.withColumn("sketch", least_shingles("text")).groupBy("sketch", "label")
-    return groups.agg(F.min(F.struct("draw", "text"))["text"].alias("text")).select("label", "text")
-
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bigram's ``code`` with the word ``before`` it, counted over all texts of a portion and the toxic ones."""
     for batch in batches:
-        for rows in portions(batch["text"], 8 << 20):
-            texts = Tokens.of(batch["text"][rows])
-            toxic = np.repeat(batch["label"][rows].to_numpy() == 1, texts.lengths + 1)
-            codes, place, counts = np.unique(bigram_codes(texts), return_inverse=True, return_counts=True)
-            marked = np.bincount(place[toxic], minlength=len(codes))
-            yield pa.record_batch([codes, counts, marked], ["code", "count", "marked"])
+        for rows in portions(batch["text"], 4 << 20):
+            codes, lengths = bigram_codes(batch["text"][rows])
+            first, toxic = (codes >> WORD_BITS).astype(np.int32), np.repeat(batch["label"][rows].to_numpy(), lengths)
+            trigrams = pa.table({"code": codes, "before": np.roll(first, 1) * (first != 0), "toxic": toxic})
+            counts = trigrams.group_by(["code", "before"], use_threads=False).aggregate([([], "count_all"), ("toxic", "sum")])
+            yield from counts.rename_columns(["code", "before", "count", "marked"]).to_batches(1 << 16)
+
+
+def _generalise(grams: DataFrame, code: Column) -> DataFrame:
+    """The counts of the next lower order, at which each of the ``grams`` is one type, split between the classes."""
+    return grams.groupBy(code.alias("code")).agg(
+        F.sum("count").alias("count"),
+        F.count("*").alias("types"),
+        F.sum(F.col("marked") / F.col("types")).alias("marked"),
+    )
 
 
 def _contrast(models: ClassModels, text: Column) -> Column:
@@ -100,7 +95,7 @@ def _contrast(models: ClassModels, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def contrast(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([models.mean_log_ratios(Tokens.of(texts[rows])) for rows in portions(texts)]))
+        return pa.array(np.concatenate([models.mean_log_ratios(texts[rows]) for rows in portions(texts)]))
 
     return contrast(text)
 
@@ -109,8 +104,10 @@ def _calibrate(contrasts: np.ndarray, truths: np.ndarray) -> tuple[float, float]
     """The slope and intercept of a lightly penalised logistic regression of the labels on the contrasts."""
     if len(np.unique(truths)) < 2:
         return 0.0, 0.0
-    unit = max(np.mean(contrasts[truths == 1]) - np.mean(contrasts[truths == 0]), 1e-3)
-    design = np.column_stack([contrasts / unit, np.ones(len(truths))])
+    ordinary, toxic = (np.median(contrasts[truths == label]) for label in (0, 1))
+    unit = max(toxic - ordinary, 1e-3)
+    # Extreme contrasts are clipped for the fit, so that a few odd texts can't flatten the line.
+    design = np.column_stack([np.clip((contrasts - ordinary) / unit, -1, 1), np.ones(len(truths))])
     penalty, line = 0.01, np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
@@ -124,4 +121,4 @@ def _calibrate(contrasts: np.ndarray, truths: np.ndarray) -> tuple[float, float]
             step /= 2
         gain, line = loss(line) - loss(line - step), line - step
         if gain < 1e-10:
-            return float(line[0] / unit), float(line[1])
+            return float(line[0] / unit), float(line[1] - line[0] * ordinary / unit)
