@@ -15,9 +15,9 @@ from voxcohort.llm.queries import quality_scores
 
 
 def test_vectors_hold_the_roots_of_each_texts_own_gram_shares():
-    texts = ["a b a b !!", "", "c"]
+    texts, tokens = ["a b c a B!! x x y x", "", "x"], ["a b c a b !! x ditto y ditto", "", "x"]
     ((borders, features, values),) = HashedGrams().vectors(pa.array([text.encode() for text in texts]))
-    for text, start, stop in zip(texts, borders, borders[1:], strict=False):
+    for text, start, stop in zip(tokens, borders, borders[1:], strict=False):
         words = text.split()
         grams = Counter([*words, *zip(words, words[1:], strict=False)])
         assert sorted(values[start : stop - 1]) == pytest.approx(sorted(math.sqrt(n / grams.total()) for n in grams.values()))

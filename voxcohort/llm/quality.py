@@ -19,12 +19,16 @@ from voxcohort.llm.examples import labelled_examples, sigmoid
 from voxcohort.llm.text import Tokens, gram_hashes, portions, text_bytes
 from voxcohort.runtime import materialize
 
+# An arbitrary hash that stands for a repeated token.
+_DITTO = 0xD1770D1770D1770D
+
 
 @dataclass(frozen=True)
 class HashedGrams:
     """Maps the n-grams of a text, up to ``longest`` tokens, to ``2 ** bits`` features and a constant one.
 
-    Runs of punctuation are tokens too, since they say much about quality.
+    Runs of punctuation are tokens too, and a token that repeats one of the two before it is read as a ditto mark.
+    Both say much about quality, whatever the words are.
     """
 
     bits: int = 18
@@ -43,9 +47,11 @@ class HashedGrams:
         for rows in portions(texts, 1 << 18):
             tokens = Tokens.of(texts[rows], marks=True)
             firsts, owners = np.arange(len(tokens) + 1) * self.size, tokens.owners * self.size
-            cells = [firsts[1:] - 1]
+            cells, hashes = [firsts[1:] - 1], tokens.hashes.copy()
+            for lag in (1, 2):
+                hashes[lag:][(tokens.hashes[lag:] == tokens.hashes[:-lag]) & (owners[lag:] == owners[:-lag])] = _DITTO
             for length in range(1, self.longest + 1):
-                grams = (gram_hashes(tokens.hashes, length) >> (64 - self.bits)).view(np.int64)
+                grams = (gram_hashes(hashes, length) >> (64 - self.bits)).view(np.int64)
                 cells.append((owners[: len(grams)] + grams)[owners[: len(grams)] == owners[length - 1 :]])
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             borders = np.searchsorted(cells, firsts)
