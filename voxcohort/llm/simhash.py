@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import repeat
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from voxcohort.functions.vectors import constant
 from voxcohort.llm.components import connected_components, local_roots
 from voxcohort.llm.tables import attach, join_skewed, row_key, unused_name
 from voxcohort.llm.text import stretches, text_bytes
-from voxcohort.runtime import Limit, largest_group, literal_table, materialize
+from voxcohort.runtime import Limit, largest_group, materialize
 
 # Distinct fingerprints of one bucket that a task compares; a fuller bucket is split by further masks.
 BUCKET_SIZE = Limit("spark.voxcohort.llm.bucketSize", 512)
@@ -56,10 +57,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """
     vectors = range(1, 2 << radius)
     free = [bit for bit in range(64) if not fixed >> bit & 1]
-    masks = (
-        fixed | sum(1 << bit for place, bit in enumerate(free) if (vectors[place % len(vectors)] & vector).bit_count() % 2)
-        for vector in vectors
-    )
+    labelled = list(zip(free, cycle(vectors)))
+    masks = (fixed | sum((label & vector).bit_count() % 2 << bit for bit, label in labelled) for vector in vectors)
     return sorted({(mask + (1 << 63)) % (1 << 64) - (1 << 63) for mask in masks})
 
 
@@ -69,7 +68,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Fingerprints link if they differ in at most ``radius`` bits. Texts without words link like any others.
     A null id is never the least, so ``component_id`` is null only if no row of the component has an id.
     """
-    return _components(docs, shingle_words, radius).select(F.col("key.id").alias("doc_id"), "fingerprint", "component_id")
+    rows = _components(docs, shingle_words, radius)
+    return rows.select(F.col("key.id").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -89,20 +89,20 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     The members of a crowded bucket differ only outside its mask, so a covering family of those bits splits it
     without losing a link. Every such step fixes more bits, until too few are left to crowd a bucket.
     """
-    # With fewer free bits than a family has masks, one mask might fix no more of them.
+    # With fewer free bits, a mask might fix no more of them; but then a bucket is small anyway.
     limit, fewest_free = BUCKET_SIZE.of(fingerprints), 1 << radius
     pending, masks, links = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("fixed")), [0], []
     while masks:
-        family = [(fixed, mask) for fixed in masks for mask in covering_masks(radius, fixed)]
+        families = constant({fixed: covering_masks(radius, fixed) for fixed in masks}, "map<string,array<bigint>>")
+        masked = pending.withColumn("mask", F.explode(families[F.col("fixed").cast("string")]))
         bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
-        tables = F.broadcast(literal_table(pending.sparkSession, family, "fixed bigint, mask bigint"))
-        entries = pending.join(tables, "fixed").select("fingerprint", bucket.alias("bucket"))
+        entries = masked.select("fingerprint", bucket.alias("bucket"))
         can_split = 64 - F.bit_count("bucket.mask") >= fewest_free
         crowded = materialize(entries.groupBy("bucket").count().where((F.col("count") > limit) & can_split))
         masks = [mask for (mask,) in crowded.select("bucket.mask").distinct().collect()]
         if masks:
             sized = join_skewed(entries, crowded, "bucket", spread_by="fingerprint", how="left")
-            deferred = sized.where(F.col("count").isNotNull()).select("fingerprint", F.col("bucket.mask").alias("fixed"))
+            deferred = sized.where(F.col("count").isNotNull()).selectExpr("fingerprint", "bucket.mask AS fixed")
             entries, pending = sized.where(F.col("count").isNull()), materialize(deferred.distinct())
         buckets = entries.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
         shared = buckets.where(F.size("members") > 1).select("members")
