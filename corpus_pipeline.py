@@ -6,14 +6,17 @@ benchmark. All but the last return the columns of the documents; the last adds e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voxcohort.llm.corpus import MIXTURE, read_corpus_table, read_labels, shard_documents
 from voxcohort.llm.decontamination import drop_contaminated
 from voxcohort.llm.mixing import mix
+from voxcohort.llm.sharding import write_shards
 from voxcohort.llm.simhash import drop_near_duplicates
 from voxcohort.llm.toxicity import train_toxicity_model
-from voxcohort.runtime import scratch_folder
+from voxcohort.runtime import build_session, scratch_folder
 from voxcohort.sources.store import StoredTable
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stored = StoredTable(spark, f"{output}/{name}")
         docs = stored.latest() if stored.commits() else stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write a folder of files for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result and for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.tables, options.output), f"{options.output}/shards")
+
+
+if __name__ == "__main__":
+    main()

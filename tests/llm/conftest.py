@@ -11,7 +11,14 @@ from voxcohort.llm.tables import LOOKUP_BYTES
 from voxcohort.llm.url_filter import BLOOM_BLOCKS
 from voxcohort.runtime import ROWS_PER_TASK
 
-LOW_LIMITS = {LOOKUP_BYTES: 0, LOOKUP_TOKENS: 5, BUCKET_SIZE: 3, BLOOM_BLOCKS: 1, BENCHMARK_BYTES: 200, ROWS_PER_TASK: 2}
+LOW_LIMITS = {
+    LOOKUP_BYTES: 0,
+    LOOKUP_TOKENS: 5,
+    BUCKET_SIZE: 3,
+    BLOOM_BLOCKS: 1,
+    BENCHMARK_BYTES: 200,
+    ROWS_PER_TASK: 2,
+}
 
 
 @pytest.fixture(params=["small", "large"])

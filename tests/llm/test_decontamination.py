@@ -42,16 +42,19 @@ def test_pieces_find_every_passage_within_the_budget(spark, any_size):
     texts = [edited(draw.choice(items)) for _ in range(150)]
     tables = {(i, j): plain_distances(item, text) for i, text in enumerate(texts) for j, item in enumerate(items)}
     expected = [
-        (i, j, min(found), found.index(min(found)) + 1) for (i, j), found in tables.items() if min(found) <= len(items[j]) // 5
+        (i, j, min(found), found.index(min(found)) + 1)
+        for (i, j), found in tables.items()
+        if min(found) <= len(items[j]) // 5
     ]
     assert 50 < len(expected) < 200
-    found = benchmark_matches(documents(spark, map(" ".join, texts)), benchmark(spark, *enumerate(map(" ".join, items))))
+    docs = documents(spark, map(" ".join, texts))
+    found = benchmark_matches(docs, benchmark(spark, *enumerate(map(" ".join, items))))
     assert_rows(found.select("doc_id", "item_id", "distance", "end_word"), expected)
 
 
 def test_match_ignores_case_and_punctuation_and_is_located(spark):
     item = "What is the capital of the country north of Spain?"
-    texts = ["Quiz: WHAT is the capital -- of that country north of spain? Paris.", "What is the capital of", "the country north of Spain"]
+    texts = ["Quiz: WHAT is the capital -- of that country north of spain? Paris.", item[:22], item[22:]]
     assert_rows(benchmark_matches(documents(spark, texts), benchmark(spark, (9, item))), [(0, 9, 10, 1, 1, 11)])
 
 

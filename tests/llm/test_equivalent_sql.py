@@ -1,13 +1,11 @@
 """The corpus reports, or the columns of them that SQL can state, against DuckDB on the same tables."""
 
-from importlib.resources import files
-
 import duckdb
 import pytest
 
 from tests.support import assert_rows, tuples
 from voxcohort.llm import queries
-from voxcohort.llm.corpus import SCHEMAS
+from voxcohort.llm.corpus import SCHEMAS, equivalent_sql
 
 
 @pytest.mark.parametrize(
@@ -22,5 +20,5 @@ def test_report_equals_its_sql(spark, study_folder, report, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{study_folder}/{table}.parquet").create_view(table)
-        expected = database.sql(files("voxcohort.llm").joinpath(f"sql/{name}.sql").read_text()).to_arrow_table()
+        expected = database.sql(equivalent_sql(name)).to_arrow_table()
     assert_rows(report(spark, study_folder).select(expected.column_names), tuples(expected))

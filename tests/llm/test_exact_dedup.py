@@ -20,10 +20,10 @@ def plain_groups(texts):
 def test_chunk_hashes_combine_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
     texts = [b"", b"\x00", b"exactly", random.Random(0).randbytes(100)]
     found = fingerprints(table(spark, "key int, bytes binary", *enumerate(texts), (3, texts[3])), chunk_bytes)
-    assert {row.key: tuple(row.fingerprint) for row in found.collect()} == {
-        key: (len(text), *[sum(byte * point**place for place, byte in enumerate(text)) % prime for prime, point in FIELDS])
-        for key, text in enumerate(texts)
-    }
+    found = {row.key: tuple(row.fingerprint) for row in found.collect()}
+    for key, text in enumerate(texts):
+        residues = [sum(byte * point**place for place, byte in enumerate(text)) % prime for prime, point in FIELDS]
+        assert found[key] == (len(text), *residues)
 
 
 def test_colliding_fingerprints_never_merge_different_texts(spark, any_size):

@@ -89,7 +89,8 @@ def test_training_over_partitions_equals_baum_welch_in_one_place_and_gains_likel
 def test_odd_rows_score_as_token_by_token(odd_docs, any_size):
     model = train_language_model(odd_docs.where("not doc_id <=> 6"), states=2, symbols=3, passes=1)
     training = [text for doc_id, text, *_ in ODD_ROWS if doc_id != 6]
-    assert_rows(model.score(odd_docs), [(doc_id, *plain_scores(model, training, text)) for doc_id, text, *_ in ODD_ROWS])
+    expected = [(doc_id, *plain_scores(model, training, text)) for doc_id, text, *_ in ODD_ROWS]
+    assert_rows(model.score(odd_docs), expected)
 
 
 def test_empty_tables(spark, no_docs):

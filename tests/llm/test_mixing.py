@@ -20,7 +20,7 @@ def plain_targets(sizes, weights, total, most):
     targets, open_sources = {}, [source for source in sizes if weights[source]]
     while open_sources:
         level = (total * sum(sizes.values()) - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        over = {source: most * sizes[source] for source in open_sources if level * weights[source] > most * sizes[source]}
+        over = {name: most * sizes[name] for name in open_sources if level * weights[name] > most * sizes[name]}
         targets |= over or {source: level * weights[source] for source in open_sources}
         open_sources = [source for source in open_sources if source not in targets]
     return [(source, size, float(targets.get(source, 0))) for source, size in sizes.items()]
@@ -58,7 +58,8 @@ def test_words_come_near_the_target_whatever_the_lengths_and_partitioning(spark,
     rows = plan_mix(docs, Mixture([2, 1, 1], total=1.2)).collect()
     for source in "abc":
         own = [row for row in rows if row.source == source]
-        assert abs(sum(row.taken for row in own) - own[0].target) <= own[0].target / 100 + max(row.size for row in own) / 2
+        target, longest = own[0].target, max(row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= target / 100 + longest / 2
     assert_rows(plan_mix(docs.repartition(7), Mixture([2, 1, 1], total=1.2)), rows)
 
 
@@ -67,7 +68,7 @@ def test_odd_rows(odd_docs, no_docs):
     copies = [0 if source is None else 2 for _, _, source, *_ in ODD_ROWS]
     expected = [(row[0], len(ascii_words(row[1])), count) for row, count in zip(ODD_ROWS, copies, strict=True)]
     assert_rows(plan_mix(odd_docs, mixture).select("doc_id", "size", "copies"), expected)
-    assert_rows(mix(odd_docs, mixture), [row for row, count in zip(ODD_ROWS, copies, strict=True) for _ in range(count)])
+    assert_rows(mix(odd_docs, mixture), [row for row in ODD_ROWS if row[2] is not None] * 2)
     assert mix(no_docs, mixture).collect() == []
 
 

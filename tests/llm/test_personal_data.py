@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from tests.llm.texts import ODD_ROWS, documents
 from tests.support import assert_rows, table
@@ -41,12 +42,13 @@ def discovered(result):
 
 
 def test_seed_spans_equal_the_plain_expressions(spark):
-    parts = ["a@b.c", "_x@", "1.2.3.", "0255", "256", ".", "4111 1111-1111 1111", "+49 (30) ", "123456", " ", "😀", "-", "\n"]
+    parts = ["a@b.c", "_x@", "1.2.3.", "0255", "256", "4111 1111-1111 1111", "+49 (30) ", "123456", *". 😀-\n"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(400)]
     rows = find_personal_data(documents(spark, texts), bootstrap=Bootstrap(rounds=0)).collect()
     for row in rows:
-        assert [(span.kind, span.start, span.end) for span in row.spans if span.kind in PLAIN_FORMS] == plain_spans(row.text)
+        seeds = [(span.kind, span.start, span.end) for span in row.spans if span.kind in PLAIN_FORMS]
+        assert seeds == plain_spans(row.text)
         assert all(row.text[span.start : span.end] == span.value for span in row.spans)
     assert {span.kind for row in rows for span in row.spans} >= set(PLAIN_FORMS)
 
@@ -70,12 +72,13 @@ def test_patterns_discover_identifiers_which_induce_further_patterns(spark, any_
 def test_own_seeds_lead_to_their_kind(spark):
     numbers = [f"KD-{i:05d}" for i in range(10)]
     docs = documents(spark, [*[f"customer number {number}." for number in numbers], "part number KD-99999."])
-    assert discovered(find_personal_data(docs, table(spark, "value string", *zip(numbers[:8])), Bootstrap(1))) == set(numbers)
+    seeds = table(spark, "value string", *zip(numbers[:8]))
+    assert discovered(find_personal_data(docs, seeds, Bootstrap(1))) == set(numbers)
 
 
 def test_long_runs_and_many_matches_take_linear_time(spark):
     texts = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " 1", "x@" + "a." * 100_000, "é ab@cd.ef" * 20_000]
-    spans = {row.doc_id: row.spans for row in find_personal_data(documents(spark, texts), bootstrap=Bootstrap(1)).collect()}
+    spans = dict(find_personal_data(documents(spark, texts), bootstrap=Bootstrap(1)).drop("text").collect())
     assert [len(spans[doc_id]) for doc_id in range(5)] == [0, 0, 0, 1, 20_000]
     assert spans[4][-1][:3] == (199_992, 200_000, "email")
 
@@ -96,6 +99,6 @@ def test_report_counts_and_digests_the_seed_spans(spark, study_folder, corpus):
         spans = plain_spans(corpus[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_FORMS] == [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS]
+        assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN_FORMS}) == Counter(span[0] for span in spans)
         assert set(listed) <= set(row.spans.split(","))
         assert re.search("[0-9]", corpus[row.doc_id]) or not row.spans

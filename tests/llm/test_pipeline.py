@@ -41,7 +41,8 @@ def test_toxic_documents_go_and_clean_ones_stay(stages, study_folder):
 
 
 def test_one_document_of_each_component_stays(stages):
-    assert ids(stages["simhash_near_dedup"]) == {row.component_id for row in near_duplicates(stages["toxicity"]).collect()}
+    components = near_duplicates(stages["toxicity"]).collect()
+    assert ids(stages["simhash_near_dedup"]) == {row.component_id for row in components}
 
 
 def test_exactly_the_leaks_go(stages, study_folder, corpus):

@@ -20,7 +20,8 @@ def test_vectors_hold_the_roots_of_each_texts_own_gram_shares():
     for text, start, stop in zip(tokens, borders, borders[1:], strict=False):
         words = text.split()
         grams = Counter([*words, *zip(words, words[1:], strict=False)])
-        assert sorted(values[start : stop - 1]) == pytest.approx(sorted(math.sqrt(n / grams.total()) for n in grams.values()))
+        roots = [math.sqrt(count / grams.total()) for count in grams.values()]
+        assert sorted(values[start : stop - 1]) == pytest.approx(sorted(roots))
         assert (features[stop - 1], values[stop - 1]) == (1 << 18, 1)
 
 
@@ -44,7 +45,8 @@ def test_update_follows_the_published_rule():
 
 
 def test_shards_learn_word_order_whatever_the_partitioning(spark):
-    texts = [" ".join([*prose(i, 12), "dog bites man" if i % 2 else "man bites dog", *prose(-i, 5)]) for i in range(400)]
+    news = ["man bites dog", "dog bites man"]
+    texts = [" ".join([*prose(i, 12), news[i % 2], *prose(-i, 5)]) for i in range(400)]
     docs, known = documents(spark, texts), labels(spark, [i % 2 for i in range(300)])
     model, again = (train_quality_model(rows, known, examples_per_shard=80) for rows in (docs, docs.repartition(7)))
     assert again.weights == pytest.approx(model.weights, abs=1e-9)

@@ -43,7 +43,7 @@ def test_written_shards_are_narrow_in_both_of_two_skewed_dimensions(spark, tmp_p
 
 def test_a_hot_cell_is_shared_out_and_the_layout_ignores_partitioning(spark):
     draw = random.Random(0)
-    others = [(i, draw.choice([None, "a", "é", "z"]), draw.choice([None, np.nan, draw.random()])) for i in range(300, 500)]
+    others = [(i, draw.choice([None, *"aéz"]), draw.choice([None, np.nan, draw.random()])) for i in range(300, 500)]
     docs = table(spark, "doc_id bigint, x string, y double", *[(i, "hot", 1.0) for i in range(300)], *others)
     rows = hilbert_shards(docs, ["x", "y"], 7).withColumn("task", F.spark_partition_id()).collect()
     assert_even_runs_of_the_curve(rows, 7)
@@ -57,7 +57,7 @@ def test_a_hot_cell_is_shared_out_and_the_layout_ignores_partitioning(spark):
 def test_odd_rows(odd_docs, shards):
     rows = hilbert_shards(odd_docs, ["source", F.length("text"), "doc_id"], shards).collect()
     assert_even_runs_of_the_curve(rows, shards)
-    assert Counter((row.doc_id, row.text, row.position) for row in rows) == Counter((*row[:2], "mine") for row in ODD_ROWS)
+    assert Counter((*row[:2], row.position) for row in rows) == Counter((*row[:2], "mine") for row in ODD_ROWS)
 
 
 def test_empty_table(no_docs):
@@ -67,4 +67,4 @@ def test_empty_table(no_docs):
 def test_report_places_every_document(spark, study_folder, corpus):
     rows = shard_layout(spark, study_folder).collect()
     assert_even_runs_of_the_curve(rows, 24)
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((i, len(text.encode()) + 8) for i, text in corpus.items())
+    assert sorted(row[:2] for row in rows) == sorted((i, len(text.encode()) + 8) for i, text in corpus.items())

@@ -36,7 +36,8 @@ def plain_roots(nodes, links):
 
 
 def near_pairs(prints, radius):
-    return [(a, b) for a, b in itertools.combinations(prints, 2) if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= radius]
+    pairs = itertools.combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= radius]
 
 
 @pytest.mark.parametrize("length", [1, 3, 5])
@@ -56,7 +57,7 @@ def test_some_mask_ignores_any_bits_within_the_radius(radius, fixed):
 def test_crowded_buckets_lose_no_link_and_emit_no_cliques(spark, any_size):
     draw = random.Random(4)
     centres = [0, ALL_BITS, draw.getrandbits(64)]
-    clouds = {centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), 4)) for centre in centres for _ in range(120)}
+    clouds = {centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), 4)) for centre in centres * 120}
     prints = {value: value for value in map(signed, clouds | {0xABC << 40 | low for low in range(128)})}
     links = hamming_links(table(spark, "fingerprint bigint", *zip(prints)), radius=2).distinct().collect()
     assert plain_roots(prints, links) == plain_roots(prints, near_pairs(prints, 2))

@@ -40,7 +40,7 @@ def test_words_and_phrases_are_caught_in_unlabelled_texts(trained):
 def test_a_new_form_of_an_insult_is_caught_by_its_stem(spark):
     texts = [text(i, f"blorf{i % 35}" if is_toxic(i) else None) for i in range(300)]
     model = train_toxicity_model(documents(spark, texts), labels(spark, [int(is_toxic(i)) for i in range(300)]))
-    assert [row.text for row in model.drop_toxic(documents(spark, ["wa blorfest", "wa bluest"])).collect()] == ["wa bluest"]
+    assert model.drop_toxic(documents(spark, ["wa blorfest", "wa bluest"])).collect() == [(1, "wa bluest")]
 
 
 def test_both_models_are_distributions_after_any_word(trained):
@@ -87,7 +87,8 @@ def test_odd_rows_are_all_scored_and_kept_unchanged(spark, trained, odd_docs, no
 
 @pytest.mark.parametrize("known", [[], [1] * 9])
 def test_without_both_classes_every_score_is_even(spark, odd_docs, known):
-    assert {row.score for row in train_toxicity_model(odd_docs, labels(spark, known)).score(odd_docs).collect()} == {0.5}
+    model = train_toxicity_model(odd_docs, labels(spark, known))
+    assert {row.score for row in model.score(odd_docs).collect()} == {0.5}
 
 
 def test_report_is_accurate_on_held_out_labels(spark, study_folder):

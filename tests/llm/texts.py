@@ -9,7 +9,7 @@ from tests.support import stored_rows, table
 
 LONG_TEXT = " ".join(f"Wort{place * place % 4999}é" for place in range(30_000))
 # Extra columns, named like the operators' working and result columns.
-CLASHING = ("key", "score", "root", "copies", "position", "count", "size", "shard", "kept", "spans", "distance", "label")
+CLASHING = "key score root copies position count size shard kept spans distance label".split()
 ODD_SCHEMA = ", ".join(["doc_id bigint, text string, source string", *[f"{name} string" for name in CLASHING]])
 ODD_ROWS = [
     (*row, *["mine"] * len(CLASHING))
@@ -53,7 +53,8 @@ def ascii_words(text):
 def held_out_scores(result, folder, kind):
     """The scores of the held-out documents with label 0, and of those with label 1."""
     truth = {row["doc_id"]: row[kind] for row in stored_rows(folder, "labels")}
-    return [np.array([row.score for row in result if row.held_out and truth.get(row.doc_id) == label]) for label in (0, 1)]
+    held_out = [row for row in result if row.held_out]
+    return [np.array([row.score for row in held_out if truth.get(row.doc_id) == label]) for label in (0, 1)]
 
 
 def area_under_roc(negatives, positives):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,8 @@ def stored_size() -> Column:
 def shard_documents(docs: DataFrame) -> DataFrame:
     """Lay the documents out so that readers can skip shards by source, language and length."""
     return hilbert_shards(docs, ["source", "lang", stored_size()], SHARDS)
+
+
+def equivalent_sql(name: str) -> str:
+    """The DuckDB query in ``sql/<name>.sql``, which states a report or some of its columns independently."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text("utf-8")

@@ -114,12 +114,14 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     """Add to every row whether it is ``contaminated``, by how many items (``n_items``) and their least ``distance``."""
     found = _matches(docs, benchmark, error_rate, min_words).groupBy("key")
     marked = attach(docs, row_key(), found.agg(F.count("*").alias("n_items"), F.min("distance").alias("distance")))
-    return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), "n_items": F.coalesce("n_items", F.lit(0))})
+    count = F.coalesce("n_items", F.lit(0))
+    return marked.withColumns({"contaminated": count > 0, "n_items": count})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
     """The rows that hold no benchmark item, unchanged."""
-    return attach(docs, row_key(), _matches(docs, benchmark, error_rate, min_words).select("key").distinct(), "left_anti")
+    leaks = _matches(docs, benchmark, error_rate, min_words).select("key").distinct()
+    return attach(docs, row_key(), leaks, "left_anti")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:

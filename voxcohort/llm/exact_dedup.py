@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.llm.tables import attach, join_skewed, row_key
@@ -43,10 +43,8 @@ def mark_exact_duplicates(
     members = _confirm(suspects, _chunks(attach(texts, F.col("key"), suspects, "inner"), chunk_bytes))
     groups = members.groupBy("group").agg(F.max("key.id").alias("keep_id"), F.count("*").alias("group_size"))
     marked = attach(docs, row_key(), join_skewed(members, groups, "group", spread_by="key").drop("group"))
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return marked.withColumns(
-        {"keep_id": keep_id, "group_size": F.coalesce("group_size", F.lit(1)), "kept": keep_id.eqNullSafe(F.col("doc_id"))}
-    )
+    keep_id, size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
+    return marked.withColumns({"keep_id": keep_id, "group_size": size, "kept": keep_id.eqNullSafe(F.col("doc_id"))})
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int, fields: Sequence[tuple[int, int]] = FIELDS) -> DataFrame:
@@ -85,12 +83,12 @@ def _powers(prime: int, point: int, count: int) -> np.ndarray:
 
 def _chunks(texts: DataFrame, size: int) -> DataFrame:
     """The ``bytes`` of each row in chunks, with their ``offset``. An empty text has one empty chunk."""
+
+    def chunk_at(offset: Column) -> Column:
+        return F.struct(offset.cast("bigint").alias("offset"), F.substring("bytes", offset + 1, size).alias("bytes"))
+
     offsets = F.sequence(F.lit(0), F.greatest(F.length("bytes") - 1, F.lit(0)), F.lit(size))
-    chunks = F.transform(
-        offsets,
-        lambda offset: F.struct(offset.cast("bigint").alias("offset"), F.substring("bytes", offset + 1, size).alias("bytes")),
-    )
-    return texts.select(*texts.drop("bytes").columns, F.inline_outer(chunks))
+    return texts.select(*texts.drop("bytes").columns, F.inline_outer(F.transform(offsets, chunk_at)))
 
 
 def _confirm(suspects: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -104,9 +102,8 @@ def _confirm(suspects: DataFrame, chunks: DataFrame) -> DataFrame:
     disputed = materialize(versions.where(F.col("count") > 1).select("place"))
     if disputed.isEmpty():
         return suspects.withColumnRenamed("fingerprint", "group")
-    differing = materialize(
-        join_skewed(placed, disputed, "place", spread_by="key").select("key", F.struct("place", "bytes").alias("version"))
-    )
+    in_dispute = join_skewed(placed, disputed, "place", spread_by="key")
+    differing = materialize(in_dispute.select("key", F.struct("place", "bytes").alias("version")))
     named = differing.groupBy("version").agg(F.max("key").alias("holder"))
     variants = (
         join_skewed(differing, named, "version", spread_by="key")

@@ -131,7 +131,7 @@ class HiddenMarkov:
             yield state, emitted, scale
 
     def _at_cuts(self, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """For each piece, its first state's distribution given all before, and how well each next state fits the rest."""
+        """Per piece: its first state's distribution given all before, and how well each next state fits the rest."""
         states, cuts = len(self.start), np.flatnonzero(pieces.continued)
         products = {}
         for group, steps in pieces.groups(np.union1d(cuts, cuts + 1)):

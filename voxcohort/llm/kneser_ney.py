@@ -117,7 +117,8 @@ class ClassModels:
 
 def _credible_odds(expressions: pa.Table, prior: np.ndarray | float) -> np.ndarray:
     """The odds of class 1 for each expression, moved from the ``prior`` towards what was seen as evidence grows."""
-    marked, count, odds = expressions["marked"].to_numpy(), expressions["types"].to_numpy(), np.minimum(prior, _GREATEST_ODDS)
+    marked, count = expressions["marked"].to_numpy(), expressions["types"].to_numpy()
+    odds = np.minimum(prior, _GREATEST_ODDS)
     expected = odds / (1 + odds)
     seen = (marked + expected) / (count + 1)
     usual = np.clip(seen, odds / (odds + _ORDINARY_ODDS), odds / (odds + 1 / _ORDINARY_ODDS))

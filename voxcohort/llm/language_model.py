@@ -84,9 +84,8 @@ def train_language_model(
     Without training texts, every token is the unseen one and has probability 1.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = materialize(
-        texts.mapInArrow(_count_tokens, "token string, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
-    )
+    partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
+    vocabulary = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     distinct, total = (value or 0 for value in vocabulary.agg(F.count("*"), F.sum("count")).first())
     # Tokens that occur once stay with the last symbol, and so show each state how often to expect new ones.
     own = _frequent_tokens(vocabulary.where(F.col("count") > 1), symbols)
@@ -99,7 +98,7 @@ def train_language_model(
 
 
 def _log_unseen(tokens: int, distinct: int) -> float:
-    """The log10 probability of the unseen token. A seen one's is higher by its gain, ``log10(1 + count / SMOOTHING)``."""
+    """The unseen token's log10 probability. A seen one's is higher by its gain, ``log10(1 + count / SMOOTHING)``."""
     return math.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
 
 

@@ -71,8 +71,8 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     A target is the source's weight times a common level, or its cap if that is less. Capping the first so many
     sources in the order of cap over weight gives a level for the rest, and the highest such level is the true one.
     """
-    weighted = _with_weights(sources, mixture.weights)
-    capped = weighted.withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * mixture.max_copies).otherwise(0))
+    cap = F.when(F.col("weight") > 0, F.col("source_size") * mixture.max_copies).otherwise(0)
+    capped = _with_weights(sources, mixture.weights).withColumn("cap", cap)
     filled = Ordered.of(capped, [], [F.try_divide("cap", "weight"), "source"]).scan(
         caps=running_sum("cap"),
         weights=running_sum("weight"),
@@ -80,7 +80,8 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         all_words=whole_group(F.sum, "source_size"),
     )
     words_left = mixture.total * F.col("all_words") - F.col("caps") + F.col("cap")
-    trial = filled.with_columns(trial=F.try_divide(words_left, F.col("all_weights") - F.col("weights") + F.col("weight")))
+    weights_left = F.col("all_weights") - F.col("weights") + F.col("weight")
+    trial = filled.with_columns(trial=F.try_divide(words_left, weights_left))
     levelled = trial.scan(level=whole_group(F.max, "trial")).rows
     return levelled.select(*sources.columns, F.least("cap", F.col("level") * F.col("weight")).alias("target"))
 
@@ -108,7 +109,8 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     fallback = F.col("size") / (F.col("size") + _MIDDLING_WORDS) if mixture.preference is None else F.lit(0.0)
     # Sources are wrapped in a struct, which joins and groups the null source like the others.
     units = materialize(
-        docs.select(draw_key().alias("key"), F.struct("source").alias("origin"), size.alias("size"), given.alias("given"))
+        docs.select(draw_key(), F.struct("source"), size, given)
+        .toDF("key", "origin", "size", "given")
         .groupBy("key", "origin", "size")
         .agg(F.count("*").alias("rows"), F.max("given").alias("given"))
         .withColumn("words", F.col("size") * F.col("rows"))

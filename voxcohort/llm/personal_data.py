@@ -48,7 +48,9 @@ class Bootstrap:
     """The least mean confidence of a pattern's distinct values, where one more is counted as unknown."""
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Add ``spans`` to every row: the ``start``, ``end``, ``kind``, ``value`` and ``confidence`` of each finding.
 
     Offsets count code points, and the end is excluded. Spans are sorted by start and then as in ``KINDS``. Those of
@@ -132,12 +134,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _patterns() -> Column:
     """A mention's patterns: the token before it, the two before it, and one on each side."""
 
-    def tokens(context: str) -> Column:
-        return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), 0)
+    def token(context: str, place: int) -> Column:
+        tokens = F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), 0)
+        return F.try_element_at(tokens, F.lit(place))
 
-    second, first, following = (
-        F.try_element_at(tokens(context), F.lit(place)) for context, place in (("before", -2), ("before", -1), ("after", 1))
-    )
+    second, first, following = token("before", -2), token("before", -1), token("after", 1)
     short = F.concat(first, F.lit(" _"))
     return F.array_compact(F.array(short, F.concat(second, F.lit(" "), short), F.concat(short, F.lit(" "), following)))
 
@@ -155,4 +156,5 @@ def _passes_check() -> Column:
         "card": F.length(digits).between(12, 19) & luhn,
         "phone": F.length(digits).between(9, 15),
     }
-    return F.coalesce(*[F.when(F.col("rank") == KINDS.index(kind), check) for kind, check in checks.items()], F.lit(True))
+    own_check = [F.when(F.col("rank") == KINDS.index(kind), check) for kind, check in checks.items()]
+    return F.coalesce(*own_check, F.lit(True))

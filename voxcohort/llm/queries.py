@@ -78,7 +78,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     model = train_language_model(docs.where(~held_out(10, 0)))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out(10, 0), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs)
+    return scores.select("doc_id", held_out(10, 0), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,4 +113,5 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    return scored.select("doc_id", held_out(3, 1), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(3, 1), "score", predicted)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import quotient
+from voxcohort.functions.vectors import constant
 from voxcohort.llm.tables import unused_name
 from voxcohort.operators.ordered import Ordered, running_sum
 from voxcohort.runtime import materialize, task_count
@@ -43,7 +44,7 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def hilbert_shards(docs: DataFrame, dimensions: Sequence[Column | str], shards: int, bits: int = 6) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and the gapless ``slot`` in it to every row; shard sizes differ by at most one row.
+    """Add ``curve_index``, ``shard`` and the gapless ``slot`` in it to every row. Shards differ by one row at most.
 
     Each dimension, numeric or not, is cut into ``2 ** bits`` cells at its exact quantiles, nulls first. Rows in one
     cell of all dimensions are ordered by a hash of their id, so even a cell with most of the rows is shared out among
@@ -109,7 +110,7 @@ def _in_order(rows: DataFrame, positions: DataFrame, column: str) -> tuple[DataF
     sees the same rows. The column becomes a struct whose ``value`` is the position.
     """
     positions, tasks = materialize(positions), task_count(rows.sparkSession)
-    shares = [task / tasks for task in range(tasks)]
+    shares = F.expr(f"array({', '.join(f'{task / tasks}D' for task in range(tasks))})")
     quantiles = positions.agg(F.percentile_approx(column, shares, max(10_000, 20 * tasks))).first()[0]
     borders = np.unique(np.array(quantiles or [], np.int64)[1:])
 
@@ -123,4 +124,5 @@ def _in_order(rows: DataFrame, positions: DataFrame, column: str) -> tuple[DataF
     located = rows.withColumn(column, F.struct(F.col(column).alias("value"), task_of(column).alias("task")))
     task, value = F.col(column)["task"], F.col(column)["value"]
     within = F.row_number().over(Window.partitionBy(task).orderBy(value, "doc_id"))
-    return located.repartitionById(len(sizes), task), F.lit(np.cumsum(sizes) - sizes)[task] + within - 1
+    first_ranks = constant((np.cumsum(sizes) - sizes).tolist(), "array<bigint>")
+    return located.repartitionById(len(sizes), task), first_ranks[task] + within - 1

@@ -77,7 +77,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             codes, lengths = bigram_codes(batch["text"][rows])
             first, toxic = (codes >> WORD_BITS).astype(np.int32), np.repeat(batch["label"][rows].to_numpy(), lengths)
             trigrams = pa.table({"code": codes, "before": np.roll(first, 1) * (first != 0), "toxic": toxic})
-            counts = trigrams.group_by(["code", "before"], use_threads=False).aggregate([([], "count_all"), ("toxic", "sum")])
+            groups = trigrams.group_by(["code", "before"], use_threads=False)
+            counts = groups.aggregate([([], "count_all"), ("toxic", "sum")])
             yield from counts.rename_columns(["code", "before", "count", "marked"]).to_batches(1 << 16)
 
 
