@@ -1,6 +1,6 @@
-"""Orthant-wise limited-memory descent (Andrew and Gao, 2007) for a batch of penalised problems.
+"""Orthant-wise limited-memory descent (Andrew and Gao, 2007) for a batch of penalised convex problems.
 
-The method only sees losses and gradients. So the same steps are taken whether those come from one
+The method only sees losses and their derivatives. So the same steps are taken whether those come from one
 task's rows or from a pass over the cluster, and all problems in a batch share each pass.
 """
 
@@ -10,6 +10,9 @@ import numpy as np
 
 _MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
+_STEPS_PER_RESCALE = 30
+# A coefficient is stiff if the loss bends this many times more in it than in the intercept.
+_STIFFNESS = 1e6
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -17,50 +20,67 @@ def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Descent:
-    """Minimises ``loss(b) + l1 . |b| + l2 . b^2 / 2``, with one problem in each row of the arguments.
+    """Minimises ``loss(b) + l1 . |b| + l2 . b^2 / 2``, with one problem in each row and the intercept last.
 
-    While problems are ``open``, evaluate the loss at their ``trial`` points and call ``advance``. Call
-    ``rescale`` before the first step and now and then after it.
+    While problems are ``open``, evaluate the loss at their ``trial`` points and call ``advance``, after ``rescale``
+    if it ``wants_curvature``. A problem has ``converged`` only once it meets the condition for a minimum: no slope
+    exceeds ``tolerance`` times the objective. Slow progress never counts as that. ``noise`` is the losses' relative
+    rounding error.
+
+    A wild outlier makes its feature's coefficient stiff, with a curvature that changes at every step until the
+    outlier is fitted. Such coefficients take plain Newton steps and stay out of the remembered ones.
     """
 
-    def __init__(self, l1: np.ndarray, l2: np.ndarray, tolerance: float, max_steps: int):
-        self.solution, self.trial, self.open = np.zeros_like(l1), np.zeros_like(l1), np.arange(len(l1))
-        self._tolerance, self._steps_left = tolerance, max_steps
+    def __init__(
+        self, l1: np.ndarray, l2: np.ndarray, start: np.ndarray, tolerance: float, noise: float, max_steps: int
+    ):
+        self.solution, self.trial, self.open = start.copy(), start, np.arange(len(l1))
+        self.converged = np.zeros(len(l1), bool)
+        self._tolerance, self._noise, self._steps, self._max_steps = tolerance, noise, 0, max_steps
         self._l1, self._l2, self._scale, self._stretch = l1, l2, np.ones_like(l1), np.ones((len(l1), 1))
-        self._point, self._gradient, self._slope = np.zeros((3, *l1.shape))
-        self._values = np.full((len(l1), _MEMORY), np.inf)
+        self._point, self._value, self._stiff = start, np.full((len(l1), 1), np.inf), np.zeros(l1.shape, bool)
+        self._gradient, self._slope = np.zeros((2, *l1.shape))
         self._memory: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
+    @property
+    def wants_curvature(self) -> bool:
+        """Whether ``rescale`` is due."""
+        return self._steps % _STEPS_PER_RESCALE == 0 or bool(self._stiff.any())
+
     def rescale(self, curvature: np.ndarray) -> None:
         """Size each coefficient's steps by the loss's second derivative in it."""
         self._scale = 1 / (curvature + self._l2 + self._l1 + 1e-12)
+        self._stiff = curvature > _STIFFNESS * curvature[:, -1:]
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray) -> None:
         """Move to the trial points that are good enough, halve the other steps, and close finished problems."""
-        value = loss + np.vecdot(self._l1, np.abs(self.trial)) + np.vecdot(self._l2, self.trial**2) / 2
-        step = self.trial - self._point
-        accepted = value[:, None] <= self._values[:, -1:] + _SUFFICIENT_DECREASE * _dots(self._slope, step)
-        gradient = np.where(accepted, gradient + self._l2 * self.trial, self._gradient)
+        value = loss[:, None] + _dots(self._l1, np.abs(self.trial)) + _dots(self._l2, self.trial**2) / 2
+        step, gradient = self.trial - self._point, gradient + self._l2 * self.trial
+        accepted = self._is_good(step, value, gradient)
+        gradient = np.where(accepted, gradient, self._gradient)
         self._remember(step * accepted, gradient - self._gradient)
         self._point, self._gradient = np.where(accepted, self.trial, self._point), gradient
-        self._values = np.where(accepted, np.column_stack([self._values[:, 1:], value]), self._values)
+        self._value = np.where(accepted, value, self._value)
         # At zero, the absolute value absorbs as much of the gradient as it can.
         absorbed = np.clip(-gradient, -self._l1, self._l1)
         self._slope = gradient + np.where(self._point == 0, absorbed, self._l1 * np.sign(self._point))
         self.trial = np.where(accepted, self._next_trial(), self._point + step / 2)
         self.solution[self.open] = self._point
-        self._steps_left -= 1
-        self._keep(self._is_improving() & (self._steps_left > 0))
+        self.converged[self.open] = (np.abs(self._slope) <= self._tolerance * self._value).all(axis=1) & accepted[:, 0]
+        self._steps += 1
+        self._keep(~self.converged[self.open] & (self._steps < self._max_steps))
 
-    def _is_improving(self) -> np.ndarray:
-        """Whether the remembered steps gained more than the tolerance and the next one promises anything."""
-        negligible = self._tolerance * self._values[:, -1]
-        gained, promised = self._values[:, 0] - self._values[:, -1], np.vecdot(self._slope, self._point - self.trial)
-        return (gained > negligible) & (promised > negligible / 1000)
+    def _is_good(self, step: np.ndarray, value: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """Whether a step lowers the objective. Where rounding hides that, the slopes tell (Hager and Zhang, 2005)."""
+        at_start = _dots(self._slope, step)
+        at_end = _dots(gradient + self._l1 * np.sign(self._point + self.trial), step)
+        unclear = np.abs(value - self._value) <= self._noise * value
+        return np.where(unclear, at_end <= -0.8 * at_start, value <= self._value + _SUFFICIENT_DECREASE * at_start)
 
     def _remember(self, step: np.ndarray, change: np.ndarray) -> None:
         """Note how the gradient changed along a step, in the coefficients that the penalty didn't hold at zero."""
-        change = change * ((step != 0) | (self._l1 == 0))
+        step = step * ~self._stiff
+        change = change * (step != 0)
         bend = _dots(step, change)
         useful = bend > 1e-300
         self._stretch = np.divide(bend, _dots(change, self._scale * change), out=self._stretch, where=useful)
@@ -68,13 +88,17 @@ class Descent:
 
     def _next_trial(self) -> np.ndarray:
         """A full quasi-Newton step by the two-loop recursion, in which no penalised coefficient crosses zero."""
-        direction, shares = -self._slope, []
+        direction, shares = -self._slope * ~self._stiff, []
         for step, change, weight in reversed(self._memory):
             shares.append(weight * _dots(step, direction))
             direction -= shares[-1] * change
-        direction *= self._stretch * self._scale
+        newton_share = 1 / np.maximum(self._stiff.sum(axis=1, keepdims=True), 1)
+        sizes = np.where(self._stiff, newton_share, self._stretch) * self._scale
+        direction *= sizes
         for step, change, weight in self._memory:
             direction += (shares.pop() - weight * _dots(change, direction)) * step
+        downhill = -sizes * self._slope
+        direction = np.where(self._stiff, downhill, direction)
         orthant = np.sign(np.where(self._point, self._point, -self._slope))
 
         def project(direction: np.ndarray) -> np.ndarray:
@@ -84,12 +108,12 @@ class Descent:
         trial = project(direction)
         # Stopping coefficients at zero can spoil the direction; the scaled gradient always leads down.
         spoilt = _dots(self._slope, trial - self._point) > 0.1 * _dots(self._slope, direction)
-        return np.where(spoilt, project(-self._stretch * self._scale * self._slope), trial) if spoilt.any() else trial
+        return np.where(spoilt, project(downhill), trial) if spoilt.any() else trial
 
     def _keep(self, unfinished: np.ndarray) -> None:
         """Drop the rows of finished problems from all state, so that they cost nothing further."""
         if unfinished.all():
             return
-        for name in ("open", "trial", "_l1", "_l2", "_scale", "_point", "_gradient", "_slope", "_values", "_stretch"):
+        for name in "open trial _l1 _l2 _scale _stretch _stiff _point _value _gradient _slope".split():
             setattr(self, name, getattr(self, name)[unfinished])
         self._memory = [tuple(part[unfinished] for part in entry) for entry in self._memory]

@@ -13,7 +13,7 @@ NO_FOLD = -1
 # Few enough to stay in the processor's cache.
 _MARGINS_AT_ONCE = 24_000
 # Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
-_CERTAIN = 50
+_CERTAIN = {np.dtype(np.float32): 50, np.dtype(np.float64): 500}
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,16 @@ def squared_size(_fit: Fit, sample: Sample, _candidates: None) -> np.ndarray:
     return np.vdot(sample.features, sample.features)
 
 
+def _lesser_odds(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.minimum(np.abs(margins), _CERTAIN[margins.dtype]))
+
+
 def curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
     """Per candidate, the second derivative of its loss in each coefficient."""
     trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
     features = sample.features.astype(candidates.coefficients.dtype, copy=False)
-    variances = (1 - np.tanh(candidates.margins(features) / 2) ** 2) / 4
+    odds = _lesser_odds(candidates.margins(features))
+    variances = odds / (1 + odds) ** 2
     weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
     return np.column_stack([weights @ features**2, weights.sum(axis=1)])
 
@@ -55,7 +60,7 @@ def loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.nd
             outside_fold = sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]
             weights = (weights * outside_fold)[candidates.left_out]
         errors = candidates.margins(features) * signs[part]
-        losses = np.maximum(errors, 0) + np.log1p(np.exp(-np.minimum(np.abs(errors), _CERTAIN)))
+        losses = np.maximum(errors, 0) + np.log1p(_lesser_odds(errors))
         residuals = weights * signs[part] * -np.expm1(-losses)
         sums[:, 0] += np.vecdot(weights, losses)
         sums[:, 1:-1] += residuals @ features

@@ -7,7 +7,6 @@ together, so the whole grid costs about as many passes as one regression does.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voxcohort.learning.descent import Descent
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome, Sample
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
 from voxcohort.learning.log_loss import NO_FOLD, Candidates, curvature, loss_and_gradient, squared_size
 from voxcohort.learning.sets import CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_matrix
 from voxcohort.operators.metrics import evaluate
 
-# Descent ends once ten steps lower the objective by less than a share that suits the precision.
-# Candidates only need to be ranked, so they are fitted in single precision.
-_TOLERANCES = {np.float32: 1e-3, np.float64: 1e-9}
-_STEPS_PER_RESCALE = 30
+# The steepest slope that a minimum may have, as a share of the objective: for an inner fold, and for a final fit.
+_FOLD_TOLERANCE, _FINAL_TOLERANCE = 1e-5, 1e-9
+# Sums of squared features up to which no sum overflows in double precision, and single precision is a good start.
+_LARGEST_SQUARES, _TAME_SQUARES = 1e200, 1e12
 
 
 class Cases(Protocol):
@@ -40,63 +39,85 @@ class Cases(Protocol):
         """Each candidate's criterion on the fold that it left out; NaN where that is undefined."""
 
 
+@dataclass(frozen=True)
+class _Problems:
+    """The regressions of one fit: each one's strength, the points reached so far and whether all are minima."""
+
+    strengths: np.ndarray
+    reached: Candidates
+    converged: bool = False
+
+    @classmethod
+    def of(cls, fit: Fit, strengths: Sequence[float], folds: Sequence[int]) -> _Problems:
+        start = np.zeros((len(strengths) * len(folds), fit.width + 1))
+        return cls(np.repeat(sorted(strengths), len(folds)), Candidates(start, np.tile(folds, len(strengths))))
+
+
 def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
-    """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases."""
-    squares = cases.total(dict.fromkeys(fits), squared_size)
-    sound = {number: fit for number, fit in fits.items() if squares[number][0] < np.finfo(np.float32).max}
-    chosen = {number: (fit.model.classifier.strengths[0], None) for number, fit in sound.items()}
-    if undecided := {number: fit for number, fit in sound.items() if len(fit.model.classifier.strengths) > 1}:
-        chosen |= _choose_strengths(cases, undecided)
-    finals = {number: (np.array([c]), np.array([NO_FOLD])) for number, (c, _) in chosen.items()}
-    outcomes = dict.fromkeys(fits, Outcome(error="the fit failed: the scaled features are too large"))
-    for number, final in _descend(cases, sound, finals, np.float64).items():
-        *weights, intercept = final.coefficients[0].tolist()
-        outcomes[number] = Outcome(weights, intercept, *chosen[number])
+    """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases.
+
+    A fit fails, and says so, unless every one of its regressions reaches its minimum.
+    """
+    squares = {number: total[0] for number, total in cases.total(dict.fromkeys(fits), squared_size).items()}
+    outcomes, chosen, inner = {}, {}, {}
+    for number, fit in fits.items():
+        classifier = fit.model.classifier
+        outcomes[number] = Outcome(error=f"the fit failed: it didn't converge in {classifier.max_steps} steps")
+        if not squares[number] < _LARGEST_SQUARES:
+            outcomes[number] = Outcome(error="the fit failed: the scaled features are too large")
+        elif len(classifier.strengths) == 1:
+            chosen[number] = classifier.strengths[0], None
+        else:
+            inner[number] = _Problems.of(fit, classifier.strengths, range(classifier.inner_folds))
+    # Single precision covers most of the way at half the cost; the minimum is always confirmed in double.
+    tame = {number: problems for number, problems in inner.items() if squares[number] < _TAME_SQUARES}
+    inner |= _descend(cases, fits, tame, np.float32, _FOLD_TOLERANCE)
+    inner = _descend(cases, fits, inner, np.float64, _FOLD_TOLERANCE)
+    chosen |= _choose_strengths(cases, {number: problems for number, problems in inner.items() if problems.converged})
+    finals = {number: _Problems.of(fits[number], [c], [NO_FOLD]) for number, (c, _) in chosen.items()}
+    for number, final in _descend(cases, fits, finals, np.float64, _FINAL_TOLERANCE).items():
+        if final.converged:
+            *weights, intercept = final.reached.coefficients[0].tolist()
+            outcomes[number] = Outcome(weights, intercept, *chosen[number])
     return outcomes
 
 
-def _choose_strengths(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, tuple[float, float]]:
+def _choose_strengths(cases: Cases, solved: Mapping[int, _Problems]) -> dict[int, tuple[float, float]]:
     """Each fit's strength with the best mean criterion over the inner folds, ties to the least, and that mean."""
-    grids = {
-        number: (sorted(fit.model.classifier.strengths), fit.model.classifier.inner_folds)
-        for number, fit in fits.items()
-    }
-    problems = {n: (np.repeat(grid, folds), np.tile(np.arange(folds), len(grid))) for n, (grid, folds) in grids.items()}
-    chosen = {}
-    for number, criteria in cases.validate(_descend(cases, fits, problems, np.float32)).items():
-        strengths, folds = grids[number]
+    chosen, candidates = {}, {number: problems.reached for number, problems in solved.items()}
+    for number, criteria in cases.validate(candidates).items() if candidates else ():
+        folds = candidates[number].left_out.max() + 1
         means = np.ma.masked_invalid(criteria.reshape(-1, folds)).mean(axis=1).filled(0)
         best = means.round(12).argmax()
-        chosen[number] = strengths[best], float(means[best])
+        chosen[number] = float(solved[number].strengths[best * folds]), float(means[best])
     return chosen
 
 
 def _descend(
-    cases: Cases, fits: Mapping[int, Fit], problems: Mapping[int, tuple[np.ndarray, np.ndarray]], precision: type
-) -> dict[int, Candidates]:
-    """Solve each fit's ``problems``, given as their strengths and left-out folds, in shared passes."""
-    descents = {}
-    for number, (strengths, _) in problems.items():
+    cases: Cases, fits: Mapping[int, Fit], problems: Mapping[int, _Problems], precision: type, tolerance: float
+) -> dict[int, _Problems]:
+    """Go on with the ``problems`` of each fit, in passes that all share."""
+    descents, noise = {}, 100 * np.finfo(precision).eps
+    for number, own in problems.items():
         classifier = fits[number].model.classifier
-        penalty = np.append(np.ones(fits[number].width), 0) / strengths[:, None]
+        penalty = np.append(np.ones(fits[number].width), 0) / own.strengths[:, None]
         l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        descents[number] = Descent(l1, l2, _TOLERANCES[precision], classifier.max_steps)
-    for step in itertools.count():
-        trials = {
-            number: Candidates(descent.trial.astype(precision), problems[number][1][descent.open])
-            for number, descent in descents.items()
-            if descent.open.size
-        }
-        if not trials:
-            break
-        # A wild outlier dominates its feature's curvature at first, and no longer once it is fitted.
-        if step % _STEPS_PER_RESCALE == 0:
-            for number, total in cases.total(trials, curvature).items():
-                descents[number].rescale(total.reshape(trials[number].coefficients.shape))
+        descents[number] = Descent(l1, l2, own.reached.coefficients, tolerance, noise, classifier.max_steps)
+    while trials := {
+        number: Candidates(descent.trial.astype(precision), problems[number].reached.left_out[descent.open])
+        for number, descent in descents.items()
+        if descent.open.size
+    }:
+        if due := {number: trial for number, trial in trials.items() if descents[number].wants_curvature}:
+            for number, total in cases.total(due, curvature).items():
+                descents[number].rescale(total.reshape(due[number].coefficients.shape))
         for number, total in cases.total(trials, loss_and_gradient).items():
             sums = total.reshape(len(trials[number].left_out), -1)
             descents[number].advance(sums[:, 0], sums[:, 1:])
-    return {number: Candidates(descent.solution, problems[number][1]) for number, descent in descents.items()}
+    return {
+        number: _Problems(own.strengths, Candidates(descent.solution, own.reached.left_out), descent.converged.all())
+        for (number, own), descent in zip(problems.items(), descents.values(), strict=True)
+    }
 
 
 @dataclass(frozen=True)
@@ -197,10 +218,10 @@ class CasesInTask:
         return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
 
 
-def fit_logistic_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray | None]]:
-    """For each fit, the model and the log odds of the scored rows."""
-    outcomes = [_fit(CasesInTask(own.fit, own.sample), {0: own.fit})[0] for own in loaded]
-    return [(outcome, _margins(outcome, own.scored)) for outcome, own in zip(outcomes, loaded, strict=True)]
+def fit_logistic_in_task(fit: Fit, sample: Sample, scored: np.ndarray) -> tuple[Outcome, np.ndarray | None]:
+    """The model for a whole training sample, and the log odds of the ``scored`` rows."""
+    outcome = _fit(CasesInTask(fit, sample), {0: fit})[0]
+    return outcome, _margins(outcome, scored)
 
 
 def _margins(outcome: Outcome, features: np.ndarray) -> np.ndarray | None:
