@@ -1,8 +1,9 @@
 """The nearest neighbours of every point within its group, by Euclidean distance.
 
 Pairs of points are never rows: a task compares two bounded blocks of vectors and emits only the
-nearest few. A group that is too large for one task is divided into cells around k-means centres.
-Each point first searches its own cell, and then those other cells that can still hold a nearer point.
+nearest few. The exact search compares all blocks of a group, since in a hundred dimensions no bound
+rules any out. The approximate one divides a large group into cells around k-means centres, and a
+point searches its own cell and the nearest few others.
 """
 
 from __future__ import annotations
@@ -43,7 +44,12 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, slac
             lambda own: _compare_blocks(own.filter(own["asks"]), own, k), _FOUND
         )
         return found.drop("probe")
-    cells = _Cells.divide(materialize(points), sizes)
+    points = materialize(points)
+    if not slack:
+        undivided = _Cells(points.withColumn("cell", F.lit(0)), centres={})
+        queries = undivided.points.where("asks").withColumn("probe", F.lit(0))
+        return _nearest(undivided.search(queries, k), k).drop("probe")
+    cells = _Cells.divide(points, sizes)
     asking = cells.points.where("asks")
     at_home = materialize(_nearest(cells.search(asking.withColumn("probe", F.lit(0)), k), k))
     reach = at_home.where(F.col("position") == k).select(*_POINT_KEY, F.col("distance").alias("reach"))

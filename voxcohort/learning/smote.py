@@ -16,6 +16,7 @@ from voxcohort.learning.neighbours import nearest_neighbours
 from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_profiles
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets
 from voxcohort.matrices import group_rows, to_lists, to_matrix
+from voxcohort.runtime import lookup_table
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,16 @@ class Oversampler:
         real = self._projected_cases(minority_only=False).drop("place")
         return real.unionByName(synthetic, allowMissingColumns=True)
 
-    def neighbours(self, wanted: Column | None = None) -> DataFrame:
+    def neighbours(self, wanted: DataFrame | None = None) -> DataFrame:
         """The nearest classmates of every minority case, or of those whose ``group`` and ``place`` are ``wanted``."""
-        asks = F.lit(True) if wanted is None else wanted
         cases = self._projected_cases(minority_only=True)
+        if wanted is None:
+            cases = cases.withColumn("asks", F.lit(True))
+        else:
+            asking = lookup_table(wanted.select("group", "place", F.lit(True).alias("asks")).distinct())
+            cases = cases.join(asking, ["group", "place"], "left").fillna(False, "asks")
         return nearest_neighbours(
-            cases.select("group", "row_id", F.col("features").alias("vector"), asks.alias("asks")),
+            cases.select("group", "row_id", F.col("features").alias("vector"), "asks"),
             {plan["group"]: plan["size"] for plan in self._plans()},
             max((minority.neighbours for minority in self.minorities), default=1),
             self.slack,
@@ -68,7 +73,8 @@ class Oversampler:
     def recipes(self) -> DataFrame:
         """One row per synthetic case: its ``serial`` and ``label``, its two parents and its ``fraction`` between them.
 
-        A minority of fewer than two cases gets none.
+        Parents are drawn with replacement, and only their neighbours are searched for. A minority of fewer than
+        two cases gets no synthetic ones.
         """
         plans, spark = self._plans(), self.data.cases.sparkSession
         fields = "group int, set_id int, name string, label int, size bigint, deficit bigint, choices int"
@@ -77,11 +83,6 @@ class Oversampler:
         def draw(purpose: str) -> Column:
             return uniform_draw(self.data.seed, F.lit(purpose), "name", "serial")
 
-        # Places are in random order. If fewer parents are needed than there are cases, taking the first
-        # places draws them without replacement, and spares the search for everyone else's neighbours.
-        plenty = F.col("deficit") < F.col("size")
-        parent_place = F.when(plenty, F.col("serial") - 1).otherwise(F.floor(draw("parent") * F.col("size")))
-        deficit = constant([plan["deficit"] for plan in plans], "array<bigint>")[F.col("group")]
         draws = (
             spark.range(1, max((plan["deficit"] for plan in plans), default=0) + 1)
             .select(F.col("id").alias("serial"), each_plan)
@@ -90,7 +91,7 @@ class Oversampler:
                 "group",
                 "serial",
                 "label",
-                parent_place.alias("place"),
+                F.floor(draw("parent") * F.col("size")).alias("place"),
                 (F.floor(draw("neighbour") * F.col("choices")) + 1).cast("int").alias("position"),
                 draw("fraction").alias("fraction"),
             )
@@ -101,7 +102,7 @@ class Oversampler:
             .select("group", "row_id", F.col("places")[F.col("set_id")].alias("place"))
             .where(F.col("place") != ABSENT)
         )
-        edges = self.neighbours(F.col("place") < deficit).join(parents.hint("merge"), ["group", "row_id"])
+        edges = self.neighbours(draws).join(parents.hint("merge"), ["group", "row_id"])
         return draws.join(edges.hint("merge"), ["group", "place", "position"]).select(
             "group", "serial", "label", F.col("row_id").alias("parent_row_id"), "neighbour_row_id", "fraction"
         )
