@@ -12,8 +12,8 @@ from tests.support import NAN, assert_rows, cohort, limits, table, tuples
 from voxcohort.learning import boosting
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
-from voxcohort.learning.sets import HOLDOUT, Design
-from voxcohort.learning.trees import BINS, Problem, boost
+from voxcohort.learning.sets import ALL_CASES, HOLDOUT, CaseBlock, Design
+from voxcohort.learning.trees import BINS, Problem, boost, predict
 from voxcohort.operators.metrics import LIKELIER_CLASS
 from voxcohort.plans import experiments
 from voxcohort.plans.experiments import Experiment
@@ -71,6 +71,51 @@ def test_sparse_fits_meet_the_conditions_for_a_minimum(spark, study, tmp_path, c
     assert about.cv_score > 0.75 if len(classifier.strengths) > 1 else np.flatnonzero(weights).tolist() == [1, 4]
 
 
+def newton(features, labels, weights, c=1.0):
+    """The intercept and coefficients of an L2-penalised regression, by full Newton steps."""
+    design, penalty = np.insert(features, 0, 1, axis=1), np.append(0, np.ones(features.shape[1])) / c
+    solution, signs = np.zeros(len(penalty)), 1 - 2 * labels
+    for _ in range(200):
+        wrong = np.exp(-np.logaddexp(0, -signs * (design @ solution)))
+        curvature = design.T * (weights * wrong * (1 - wrong)) @ design + np.diag(penalty)
+        units, gradient = np.diag(curvature) ** -0.5, design.T @ (weights * signs * wrong) + penalty * solution
+        solution -= units * np.linalg.solve(curvature * np.outer(units, units), units * gradient)
+    return solution
+
+
+@pytest.mark.parametrize("outlier", [1e12, 1e20, -1e20])
+def test_a_wild_outlier_doesnt_keep_a_fit_from_its_minimum(spark, study, tmp_path, outlier):
+    features, labels = study[0].copy(), study[1]
+    features[labels.argmax(), 2] = 1e5 * outlier
+    terms = experiments.fit_final_models(cohort(spark, features, y=labels), ["y"], Model("m", BALANCED), str(tmp_path))
+    intercept, weights = coefficients(terms)
+    expected = newton(scaled(features), labels, 150 / np.bincount(labels)[labels])
+    assert [intercept, *weights] == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_chosen_strength_and_its_score_equal_those_of_a_plain_search(spark, study):
+    features, labels = study
+    model = Model("m", replace(LASSO, l1_ratio=0.0))
+    experiment = Experiment(cohort(spark, features, y=labels), ["y"], [model], Design(0, folds=0, refits=(ALL_CASES,)))
+    ((_, outcome),) = experiment.train([ALL_CASES]).fitted
+    folds = CaseBlock.of(experiment.data.cases.toArrow().sort_by("row_id")).places[:, 0] % 5
+    points, weights = scaled(features), 150 / np.bincount(labels)[labels]
+
+    def area(c, out):
+        margins = points @ newton(points[~out], labels[~out], weights[~out], c)[1:]
+        return (margins[out & (labels == 1), None] > margins[out & (labels == 0)]).mean()
+
+    means = np.round([np.mean([area(c, folds == fold) for fold in range(5)]) for c in LASSO.strengths], 12)
+    assert (outcome.c, outcome.cv_score) == pytest.approx((LASSO.strengths[means.argmax()], means.max()))
+
+
+def test_a_fit_that_doesnt_converge_says_so_and_keeps_its_rows(spark, study, tmp_path):
+    subjects, model = cohort(spark, study[0], y=study[1]), Model("m", replace(BALANCED, max_steps=3))
+    terms = experiments.fit_final_models(subjects, ["y"], model, str(tmp_path))
+    assert_rows(terms.select("coefficient", "error"), [(None, "the fit failed: it didn't converge in 3 steps")] * 8)
+    assert inapplicable_models(terms, subjects).count() == 1
+
+
 def test_passes_over_the_cluster_give_the_models_that_single_tasks_give(spark, study):
     features, labels = study
     models = [
@@ -122,20 +167,41 @@ def test_a_tree_equals_an_exhaustive_search_for_its_splits():
             return rows * -gradients[rows].sum() / (curvatures[rows].sum() + 1)
         return grow(best[0], depth - 1) + grow(best[1], depth - 1)
 
-    neighbour = Problem(features[:50], 1 - labels[:50], weights[:50], features[:0])
-    _, (_, margins) = boost([neighbour, Problem(features, labels, weights, features)], trees=1, depth=4, rate=1.0)
-    assert margins - np.log(chance / (1 - chance)) == pytest.approx(grow(np.ones(400, bool), 4))
+    others = [Problem(features[:count], 1 - labels[:count], weights[:count], np.zeros(count)) for count in (0, 50)]
+    own = Problem(features, labels, weights, np.full(400, np.log(chance / (1 - chance))))
+    *_, (trees, _) = boost([*others, own], count=1, depth=4, rate=1.0)
+    assert predict(trees, features) == pytest.approx(grow(np.ones(400, bool), 4))
+
 
+def test_stored_trees_let_boosting_go_on_exactly_where_it_stopped(study):
+    features, labels = study
+    start = Problem(features, labels, np.ones(300), np.zeros(300))
+    ((at_once, _),), ((first, _),) = (boost([start], count, depth=8, rate=0.3) for count in (10, 4))
+    ((rest, _),) = boost([replace(start, margins=predict(first, features))], 6, depth=8, rate=0.3)
+    assert predict(np.concatenate([first, rest]), features) == pytest.approx(predict(at_once, features), abs=1e-5)
 
-@pytest.mark.parametrize("settings", [{}, BY_ROWS], ids=["in a task", "by MLlib"])
-def test_boosted_trees_learn_a_pattern_that_no_line_separates(spark, tmp_path, settings):
+
+@pytest.mark.parametrize("cases_per_tree", [20_000, 150, None], ids=["two shards", "four shards", "by MLlib"])
+def test_boosted_trees_learn_a_pattern_that_no_line_separates(spark, tmp_path, cases_per_tree):
     features = np.random.default_rng(13).normal(size=(600, 4))
     subjects = cohort(spark, features, y=(np.abs(features[:, 1]) > 1.1).astype(int))
-    model = Model("trees", BoostedTrees("ratio", trees=4, depth=3, rate=0.5), Reducer("best", 2), smote_neighbours=3)
-    with limits(spark, settings):
-        scores = experiments.fit_and_score(subjects, ["y"], model, str(tmp_path))
-        accuracy = scores.groupBy("split").agg(F.count("*"), F.avg((F.col("label") == F.col("predicted")).cast("int")))
-        assert_rows(accuracy, [("train", 480, 1), ("test", 120, 1)], tolerance=0.06)
+    model = Model("trees", BoostedTrees("ratio", 4, 3, 0.5, cases_per_tree), Reducer("best", 2), smote_neighbours=3)
+    scores = experiments.fit_and_score(subjects, ["y"], model, str(tmp_path))
+    accuracy = scores.groupBy("split").agg(F.count("*"), F.avg((F.col("label") == F.col("predicted")).cast("int")))
+    assert_rows(accuracy, [("train", 480, 1), ("test", 120, 1)], tolerance=0.06)
+
+
+def test_boosted_scores_depend_neither_on_the_size_bounds_nor_on_the_other_fits(spark, study):
+    features, labels = study
+    models = [Model(f"best {size}", BoostedTrees(trees=2), Reducer("best", size)) for size in (3, 4, 5)]
+
+    def scores(chosen):
+        experiment = Experiment(cohort(spark, features, y=labels), ["y"], chosen, Design(folds=0))
+        return experiment.train([HOLDOUT]).scores.where("model = 'best 3'")
+
+    among_others = tuples(scores(models))
+    with limits(spark, BY_ROWS):
+        assert_rows(scores(models[:1]), among_others, tolerance=0)
 
 
 def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit(spark, study, tmp_path):
@@ -161,7 +227,7 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
 
 def test_a_fit_that_raises_does_not_stop_those_growing_beside_it(spark, study, monkeypatch):
     def fail_on_small_samples(problems, *settings):
-        if any(len(problem.labels) < 150 for problem in problems):
+        if any(len(problem.labels) < 60 for problem in problems):
             raise FloatingPointError("made up for the test")
         return boost(problems, *settings)
 

@@ -1,71 +1,182 @@
-"""Gradient-boosted trees: within a task while a training set fits one, and by MLlib beyond that."""
+"""Stochastic gradient boosting (Friedman, 2002) of many models at once, over cases that are dealt into shards.
+
+A search fits hundreds of models of 300 trees each, and a Spark job for every level of every tree would make a
+million jobs. Here each tree learns from one random shard of the cases. In a pass, every model visits one shard and
+grows its next trees there, on the errors that all its earlier trees leave; different models are at different
+shards. The trees are stored after each pass. A last pass takes the finished models to all shards for scoring.
+
+Shards and visits follow from the row ids and the sets alone, so the models don't depend on the cluster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from voxcohort.functions.vectors import constant
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
+from voxcohort.learning.sets import CaseBlock, TrainingSets
+from voxcohort.learning.trees import Problem, boost, predict, tree_type
+from voxcohort.matrices import group_rows, to_matrix
+from voxcohort.runtime import literal_table, materialize
+
+_GROWN = "fit int, stage int, trees binary, gains array<double>, error string"
+# Passes at least, so that no shard has a model to itself for long.
+_FEWEST_PASSES = 6
+_FITS_PER_TASK = 40
+# Values of the fits that grow side by side: small fits share their overhead, but large ones would spill the cache.
+_VALUES_AT_ONCE = 200_000
+
+
+@dataclass(frozen=True)
+class _Visit:
+    """What one task works on: some fits at one shard."""
+
+    shard: int
+    fits: Mapping[int, Fit]
 
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome
-from voxcohort.learning.preprocessing import project
-from voxcohort.learning.sets import TrainingSets
-from voxcohort.learning.trees import BINS, Problem, boost
-from voxcohort.operators.features import FeatureTable
-from voxcohort.runtime import run_together, scratch_folder
 
+@dataclass(frozen=True)
+class _Shard:
+    """A visit's inputs inside its task: the shard's cases, its synthetic cases by group and the trees by fit."""
 
-def trees_at_once(fit: Fit) -> int:
-    """How many fits like this one to grow side by side: small ones share their overhead, large ones spill the cache."""
-    return max(1, 300_000 // (fit.width * (2 * max(fit.training.trained) + 500)))
+    cases: CaseBlock
+    synthetic: Mapping[int, pa.Table]
+    grown: Mapping[int, pa.Table]
 
+    @classmethod
+    def of(cls, cases: pa.Table, others: pa.Table) -> _Shard:
+        def by(key: str, order: str) -> dict[int, pa.Table]:
+            rows = others.filter(pc.field(key).is_valid()).sort_by(order)
+            return {value: rows.take(places) for value, places in group_rows(rows[key])}
 
-def fit_trees_in_task(loaded: Sequence[LoadedFit]) -> list[tuple[Outcome, np.ndarray]]:
-    """For fits of one model and width, the features' importances and the log odds of the scored rows."""
-    settings = loaded[0].fit.model.classifier
-    problems = [
-        Problem(own.sample.features, own.sample.labels, own.fit.class_weights[own.sample.labels], own.scored)
-        for own in loaded
-    ]
-    results = boost(problems, settings.trees, settings.depth, settings.rate)
-    return [(Outcome((gains / (gains.sum() or 1.0)).tolist()), margins) for gains, margins in results]
+        return cls(CaseBlock.of(cases.sort_by("row_id")), by("group", "serial"), by("fit", "stage"))
 
+    def margins(self, number: int, fit: Fit, features: np.ndarray) -> np.ndarray:
+        """The log odds under all the trees that the fit has so far."""
+        stored = b"".join(self.grown[number]["trees"].to_pylist()) if number in self.grown else b""
+        return fit.prior_log_odds + predict(np.frombuffer(stored, tree_type(fit.model.classifier.depth)), features)
 
-def fit_trees_in_cluster(
+    def problem(self, number: int, fit: Fit) -> Problem:
+        sample = fit.real_sample(self.cases)
+        if own := self.synthetic.get(fit.minority):
+            sample = sample.extended(fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy()))
+        margins = self.margins(number, fit, sample.features)
+        return Problem(sample.features, sample.labels, fit.class_weights[sample.labels], margins)
+
+
+def fit_trees_on_shards(
     data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
-    """Fit on training sets of any size, several at a time; returns the importances and the scores."""
-    spark = data.cases.sparkSession
-    folder = scratch_folder(spark, "tree-scores")
-    actions = [
-        partial(_fit_with_mllib, data, synthetic, number, fit, f"{folder}/{number}") for number, fit in fits.items()
-    ]
-    outcomes = dict(zip(fits, run_together(spark, actions), strict=True))
-    return outcomes, spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/*")
-
-
-def _fit_with_mllib(
-    data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit, scores_path: str
-) -> Outcome:
-    settings, as_vector = fit.model.classifier, array_to_vector(F.col("features")).alias("vector")
-    members = project(FeatureTable(data.members([fit.set_id]), data.names), fit.projection).rows
-    training = members.where("trained").select("label", as_vector)
-    if fit.minority is not None:
-        training = training.union(synthetic.where(F.col("group") == fit.minority).select("label", as_vector))
-    model = GBTClassifier(
-        featuresCol="vector",
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.rate,
-        maxBins=BINS,
-        seed=data.seed,
-    ).fit(training.withColumn("weight", F.lit(fit.class_weights.tolist())[F.col("label")]))
-    scored = model.transform(members.where(F.lit(fit.score_trained) | ~F.col("trained")).select("*", as_vector))
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    scored.select(F.lit(number).alias("fit"), "row_id", "label", "trained", score).write.parquet(scores_path)
-    return Outcome(model.featureImportances.toArray().tolist())
+    """Boost fits that have the same classifier. Returns their importances or errors, and the scores."""
+    spark, settings = data.cases.sparkSession, next(iter(fits.values())).model.classifier
+    shards = max(2, math.ceil(data.n_rows / settings.cases_per_tree))
+    passes = min(settings.trees, shards * math.ceil(_FEWEST_PASSES / shards))
+    cases = data.cases.withColumn("shard", F.pmod(F.xxhash64(F.lit(data.seed), "row_id"), F.lit(shards)))
+    no_synthetic = literal_table(spark, [], "group int, serial bigint, features array<double>, shard bigint")
+    if synthetic is not None:
+        synthetic = synthetic.select("group", "serial", "features", (F.col("serial") % shards).alias("shard"))
+    grown, cores = literal_table(spark, [], _GROWN), spark.sparkContext.defaultParallelism
+    for stage in range(passes):
+        count = (stage + 1) * settings.trees // passes - stage * settings.trees // passes
+        visits = _deal([((fit.set_id + stage) % shards, number) for number, fit in fits.items()], fits, cores)
+        inputs = cases, no_synthetic if synthetic is None else synthetic, grown
+        grown = grown.union(materialize(_visit(visits, *inputs, partial(_grow, stage, count), _GROWN)))
+    outcomes = _outcomes(grown, fits)
+    everywhere = itertools.product(range(shards), [number for number in fits if not outcomes[number].error])
+    visits = _deal(list(everywhere), fits, cores)
+    return outcomes, materialize(_visit(visits, cases, no_synthetic, grown, _score, SCORE_SCHEMA))
+
+
+def _deal(wanted: Sequence[tuple[int, int]], fits: Mapping[int, Fit], cores: int) -> list[_Visit]:
+    """Group pairs of a shard and a fit into enough visits for all cores, each with narrow and wide fits."""
+    by_shard: dict[int, list[int]] = {}
+    for shard, number in sorted(wanted, key=lambda pair: fits[pair[1]].width):
+        by_shard.setdefault(shard, []).append(number)
+    visits = []
+    for shard, numbers in by_shard.items():
+        wave = math.ceil(cores / len(by_shard))
+        hands = min(len(numbers), wave * math.ceil(len(numbers) / (wave * _FITS_PER_TASK)))
+        visits += [_Visit(shard, {number: fits[number] for number in numbers[hand::hands]}) for hand in range(hands)]
+    return visits
+
+
+def _visit(
+    visits: Sequence[_Visit], cases: DataFrame, synthetic: DataFrame, grown: DataFrame, work: Callable, schema: str
+) -> DataFrame:
+    """Bring each visit's cases, synthetic cases and trees together in a task, which yields the batches of ``work``."""
+    fields = StructType.fromDDL(schema)
+    arrow_fields = to_arrow_schema(fields)
+
+    def send(rows: DataFrame, key: Column, wanted: Callable[[_Visit], set[str]]) -> DataFrame:
+        routes: dict[str, list[int]] = {}
+        for task, visit in enumerate(visits):
+            for name in wanted(visit):
+                routes.setdefault(name, []).append(task)
+        return rows.withColumn("task", F.explode(constant(routes, "map<string,array<int>>")[key.cast("string")]))
+
+    def run(key: tuple[pa.Scalar], own_cases: pa.Table, others: pa.Table) -> pa.Table:
+        batches = work(visits[key[0].as_py()].fits, _Shard.of(own_cases, others)) if own_cases.num_rows else []
+        return pa.Table.from_batches([batch.cast(arrow_fields) for batch in batches], arrow_fields)
+
+    def minorities(visit: _Visit) -> set[str]:
+        return {f"{fit.minority}/{visit.shard}" for fit in visit.fits.values()}
+
+    trees = send(grown.select("fit", "stage", "trees"), F.col("fit"), lambda visit: set(map(str, visit.fits)))
+    # Empty arrays and not nulls, because Spark's Arrow writer takes quadratic time over a run of null arrays.
+    others = send(synthetic, F.concat_ws("/", "group", "shard"), minorities).unionByName(
+        trees.withColumn("features", F.array()), allowMissingColumns=True
+    )
+    sides = send(cases, F.col("shard"), lambda visit: {str(visit.shard)}), others
+    left, right = (side.repartitionById(max(len(visits), 1), "task").groupBy("task") for side in sides)
+    return left.cogroup(right).applyInArrow(run, fields)
+
+
+def _grow(stage: int, count: int, fits: Mapping[int, Fit], shard: _Shard) -> Iterator[pa.RecordBatch]:
+    """The next ``count`` trees of each fit. If a batch of fits fails, they are repeated one by one."""
+
+    def attempt(numbers: Sequence[int]) -> list[tuple]:
+        settings = fits[numbers[0]].model.classifier
+        try:
+            problems = [shard.problem(number, fits[number]) for number in numbers]
+            results = boost(problems, count, settings.depth, settings.rate)
+            return [(trees.tobytes(), gains, None) for trees, gains in results]
+        except (ArithmeticError, ValueError) as error:
+            if len(numbers) == 1:
+                return [(b"", np.zeros(fits[numbers[0]].width), f"the fit failed: {error}")]
+            return [result for number in numbers for result in attempt([number])]
+
+    for width, alike in itertools.groupby(fits, lambda number: fits[number].width):
+        numbers, at_once = list(alike), max(1, _VALUES_AT_ONCE // (width * (len(shard.cases.row_ids) + 300)))
+        for batch in (numbers[start : start + at_once] for start in range(0, len(numbers), at_once)):
+            trees, gains, errors = zip(*attempt(batch), strict=True)
+            columns = {"fit": batch, "stage": [stage] * len(batch), "trees": trees, "gains": gains, "error": errors}
+            yield pa.record_batch(columns)
+
+
+def _score(fits: Mapping[int, Fit], shard: _Shard) -> Iterator[pa.RecordBatch]:
+    for number, fit in fits.items():
+        features = fit.projection(shard.cases.features[fit.scored(shard.cases)])
+        yield fit.score_rows(number, shard.cases, shard.margins(number, fit, features))
+
+
+def _outcomes(grown: DataFrame, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
+    """Each feature's share of a fit's gain over all passes, or the error that one of them met."""
+    in_order = F.sort_array(F.collect_list(F.struct("stage", "gains")))["gains"]
+    zeros = F.array_repeat(F.lit(0.0), F.size(in_order[0]))
+    total = F.aggregate(in_order, zeros, lambda sums, gains: F.zip_with(sums, gains, lambda one, other: one + other))
+    outcomes = dict.fromkeys(fits, Outcome(error="the fit failed: it met no cases"))
+    for number, gains, error in grown.groupBy("fit").agg(total, F.min("error")).collect():
+        outcomes[number] = Outcome(error=error) if error else Outcome(np.divide(gains, sum(gains) or 1.0).tolist())
+    return outcomes

@@ -1,4 +1,4 @@
-"""Spreading a grid over the cluster by model, for a cohort whose cases have been counted and fit one task.
+"""Spreading a logistic grid by model, for a cohort whose cases have been counted and fit one task.
 
 Such a cohort gives hundreds of fits of a fraction of a second each. Passes over its rows would
 spend nearly all their time on scheduling, so each task fits some of the models instead.
@@ -6,10 +6,8 @@ spend nearly all their time on scheduling, so each task fits some of the models
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.boosting import fit_trees_in_task, trees_at_once
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, LoadedFit, Outcome
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
 from voxcohort.learning.logistic import fit_logistic_in_task
-from voxcohort.learning.models import BoostedTrees
 from voxcohort.learning.sets import CaseBlock
 from voxcohort.learning.smote import Oversampler, blend
 from voxcohort.matrices import group_rows
@@ -29,11 +25,11 @@ from voxcohort.runtime import materialize
 _OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
 
 
-def fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
+def fit_by_model(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dict[int, Outcome], DataFrame]:
     """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
     tasks = min(len(fits), oversampler.data.cases.sparkSession.sparkContext.defaultParallelism)
     # Dealing in order of model gives every task an equal mix of cheap and costly fits.
-    by_model = sorted(range(len(fits)), key=lambda number: (fits[number].model.name, fits[number].width))
+    by_model = sorted(fits, key=lambda number: (fits[number].model.name, fits[number].width))
     hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
     schema = StructType.fromDDL(f"number int, outcome struct<{_OUTCOME_SCHEMA}>, scores array<struct<{SCORE_SCHEMA}>>")
     arrow_schema = to_arrow_schema(schema)
@@ -43,8 +39,10 @@ def fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[in
         block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
         all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
         recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
-        for number, outcome, margins in _fit_in_batches(hand, lambda fit: _load(fit, block, recipes)):
-            rows = None if outcome.error else hand[number].score_rows(number, block, margins).to_struct_array()
+        for number, fit in hand.items():
+            scored = fit.projection(block.features[fit.scored(block)])
+            outcome, margins = fit_logistic_in_task(fit, _sample(fit, block, recipes), scored)
+            rows = None if outcome.error else fit.score_rows(number, block, margins).to_struct_array()
             scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows)
             results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
         return pa.concat_tables(results)
@@ -55,27 +53,6 @@ def fit_by_model(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[in
     return outcomes, fitted.select(F.inline("scores"))
 
 
-def _fit_in_batches(
-    hand: Mapping[int, Fit], load: Callable[[Fit], LoadedFit]
-) -> Iterator[tuple[int, Outcome, np.ndarray | None]]:
-    """Each fit's number, outcome and scored log odds. A batch that fails is repeated fit by fit."""
-
-    def attempt(fitter: Callable, numbers: Sequence[int]) -> list[tuple[int, Outcome, np.ndarray | None]]:
-        try:
-            results = fitter([load(hand[number]) for number in numbers])
-            return [(number, *result) for number, result in zip(numbers, results, strict=True)]
-        except (ArithmeticError, ValueError) as error:
-            if len(numbers) == 1:
-                return [(numbers[0], Outcome(error=f"the fit failed: {error}"), None)]
-            return [result for number in numbers for result in attempt(fitter, [number])]
-
-    for (model, _), alike in itertools.groupby(hand, lambda number: (hand[number].model, hand[number].width)):
-        numbers, trees = list(alike), isinstance(model.classifier, BoostedTrees)
-        fitter, size = (fit_trees_in_task, trees_at_once(hand[numbers[0]])) if trees else (fit_logistic_in_task, 1)
-        for start in range(0, len(numbers), size):
-            yield from attempt(fitter, numbers[start : start + size])
-
-
 def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
     """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
     copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
@@ -89,11 +66,11 @@ def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -
     return copies.unionByName(padded, allowMissingColumns=True)
 
 
-def _load(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> LoadedFit:
+def _sample(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Sample:
     sample = fit.real_sample(block)
     if fit.minority is not None:
         own = recipes[fit.minority]
         parents, neighbours = (block.row_ids.searchsorted(own[f"{side}_row_id"]) for side in ("parent", "neighbour"))
         blended = blend(block.features[parents], block.features[neighbours], own["fraction"].to_numpy())
         sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
-    return LoadedFit(fit, sample, fit.projection(block.features[fit.scored(block)]))
+    return sample

@@ -39,11 +39,21 @@ class Fit:
     """The group of its synthetic cases, if it is oversampled."""
     score_trained: bool = False
 
+    @property
+    def class_sizes(self) -> tuple[int, int]:
+        """The training cases of classes 0 and 1, which are equally many after oversampling."""
+        return self.training.trained if self.minority is None else (max(self.training.trained),) * 2
+
     @property
     def class_weights(self) -> np.ndarray:
-        """The weights of classes 0 and 1, which are equally large after oversampling."""
-        sizes = self.training.trained if self.minority is None else (max(self.training.trained),) * 2
-        return np.array(weights_of_classes(self.model.classifier.weighting, *sizes))
+        """The weight of a case of class 0 and of class 1."""
+        return np.array(weights_of_classes(self.model.classifier.weighting, *self.class_sizes))
+
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds of class 1 among the weighted training cases."""
+        negatives, positives = self.class_weights * self.class_sizes
+        return float(np.log(positives / negatives))
 
     @property
     def width(self) -> int:
@@ -80,15 +90,6 @@ class Fit:
         )
 
 
-@dataclass(frozen=True)
-class LoadedFit:
-    """A fit with its whole training sample and the projected rows that it scores, in the memory of a task."""
-
-    fit: Fit
-    sample: Sample
-    scored: np.ndarray
-
-
 @dataclass(frozen=True)
 class Outcome:
     """A fitted model's coefficients, or each feature's share of the trees' gain; or why the fit failed."""

@@ -1,0 +1,63 @@
+"""Gradient-boosted trees that each learn from all cases. MLlib runs a job per level, which suits a single model."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
+from voxcohort.learning.preprocessing import project
+from voxcohort.learning.sets import TrainingSets
+from voxcohort.learning.trees import BINS
+from voxcohort.operators.features import FeatureTable
+from voxcohort.runtime import literal_table, materialize, run_together
+
+_CASES_PER_TASK = 10_000
+
+
+def fit_trees_with_mllib(
+    data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
+) -> tuple[dict[int, Outcome], DataFrame]:
+    """Fit several models at a time. Returns their importances or errors, and the scores."""
+    spark = data.cases.sparkSession
+
+    def attempt(number: int) -> tuple[Outcome, DataFrame]:
+        try:
+            return _fit(data, synthetic, number, fits[number])
+        except (Py4JJavaError, PySparkException) as error:
+            reason = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+            return Outcome(error=f"the fit failed: {reason}"), literal_table(spark, [], SCORE_SCHEMA)
+
+    outcomes, scores = zip(*run_together(spark, [partial(attempt, number) for number in fits]), strict=True)
+    return dict(zip(fits, outcomes, strict=True)), reduce(DataFrame.union, scores)
+
+
+def _fit(data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit) -> tuple[Outcome, DataFrame]:
+    settings, as_vector = fit.model.classifier, array_to_vector(F.col("features")).alias("vector")
+    projected = project(FeatureTable(data.members([fit.set_id]), data.names), fit.projection).rows
+    members = materialize(projected.select("row_id", "label", "trained", as_vector))
+    training = members.where("trained").select("label", "vector")
+    if fit.minority is not None:
+        training = training.union(synthetic.where(F.col("group") == fit.minority).select("label", as_vector))
+    # A thousand jobs follow, so each of their tasks should have enough to do.
+    training = training.coalesce(max(2, data.n_rows // _CASES_PER_TASK))
+    model = GBTClassifier(
+        featuresCol="vector",
+        weightCol="weight",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.rate,
+        maxBins=BINS,
+        seed=data.seed,
+    ).fit(training.withColumn("weight", F.lit(fit.class_weights.tolist())[F.col("label")]))
+    scored = model.transform(members.where(F.lit(fit.score_trained) | ~F.col("trained")))
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    scores = materialize(scored.select(F.lit(number).alias("fit"), "row_id", "label", "trained", score))
+    return Outcome(model.featureImportances.toArray().tolist()), scores

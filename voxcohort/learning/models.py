@@ -43,17 +43,23 @@ class Logistic:
     strengths: tuple[float, ...] = (1.0,)
     criterion: Literal["pr_auc", "roc_auc"] = "pr_auc"
     inner_folds: int = 5
-    max_steps: int = 2000
+    max_steps: int = 20_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees under log loss."""
+    """Gradient-boosted trees under log loss.
+
+    Each tree learns from a random half of the cases, or from about ``cases_per_tree`` if that is less. So a model
+    sees every case of a cohort of up to ``trees`` times that many, and a random sample of a larger one; all cases are
+    scored. With ``None``, every tree learns from all cases, which takes a Spark job for each of its levels.
+    """
 
     weighting: Weighting = "none"
     trees: int = 300
     depth: int = 6
     rate: float = 0.05
+    cases_per_tree: int | None = 20_000
 
 
 @dataclass(frozen=True)
@@ -99,4 +105,6 @@ GRIDS: Mapping[str, Sequence[Model]] = {
     "undersampled": model_grid(Model("{} - Balanced (undersampled)", BALANCED), Model("{} - L1 (undersampled)", LASSO)),
 }
 
-QUICK_TREES = Model("Boosted", BoostedTrees("ratio", trees=200, depth=4, rate=0.1), REDUCERS["KBest"])
+QUICK_TREES = Model(
+    "Boosted", BoostedTrees("ratio", trees=200, depth=4, rate=0.1, cases_per_tree=None), REDUCERS["KBest"]
+)

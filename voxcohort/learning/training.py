@@ -1,24 +1,25 @@
 """Fitting a grid of models on many training sets.
 
-Scaling, selection, components and oversampling are Spark jobs over all sets at once. The classifiers
-are then spread in one of two ways, after a check of the cohort's size: by model while the cases fit
-one task, and by rows beyond that.
+Scaling, selection, components and oversampling are Spark jobs over all sets at once. Boosted trees
+always work on partitioned rows. Logistic regressions are spread by model while the cases fit one task,
+and by rows beyond that; both ways run the same solver and give the same models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.boosting import fit_trees_in_cluster
+from voxcohort.learning.boosting import fit_trees_on_shards
 from voxcohort.learning.by_model import fit_by_model
 from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
 from voxcohort.learning.logistic import fit_logistic_in_cluster
+from voxcohort.learning.mllib_boosting import fit_trees_with_mllib
 from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_components, fit_profiles
 from voxcohort.learning.sets import TrainingSets
@@ -28,31 +29,39 @@ from voxcohort.runtime import CELLS_PER_TASK, literal_table, materialize
 
 _TERM_SCHEMA = (
     "target string, model string, term string, coefficient double, center double, spread double, "
-    "n_cases bigint, c double, cv_score double"
+    "n_cases bigint, c double, cv_score double, error string"
 )
 
 
 @dataclass(frozen=True)
 class Trained:
-    """The results of fitting: the models that succeeded, why the others failed, and the cases' scores."""
+    """The results of fitting: every fit with its outcome, why some failed, and the cases' scores."""
 
     data: TrainingSets
-    fitted: Sequence[tuple[Fit, Outcome]]
+    results: Sequence[tuple[Fit, Outcome]]
     errors: Mapping[tuple[str, str], str]
     """By target and model name."""
     scores: DataFrame
     """``target``, ``model``, ``fold``, ``row_id``, ``label``, ``trained`` and ``score``."""
 
+    @property
+    def fitted(self) -> list[tuple[Fit, Outcome]]:
+        """The fits that succeeded."""
+        return [(fit, outcome) for fit, outcome in self.results if not outcome.error]
+
     def terms(self) -> DataFrame:
-        """The linear models, one row per term with its scaling, in the form that ``scoring`` applies."""
+        """The linear models, one row per term with its scaling, in the form that ``scoring`` applies.
+
+        A model whose fit failed keeps its rows, with an ``error`` in place of the coefficients.
+        """
         rows = []
-        for fit, outcome in self.fitted:
+        for fit, outcome in self.results:
             projection, key = fit.projection, (fit.training.target, fit.model.name)
-            about = (sum(fit.training.trained), outcome.c, outcome.cv_score)
+            about = (sum(fit.training.trained), outcome.c, outcome.cv_score, outcome.error)
             rows.append((*key, INTERCEPT, outcome.intercept, None, None, *about))
             for i, term in enumerate(projection.terms(self.data.names)):
                 scaling = (projection.center[i], projection.spread[i]) if projection.axes is None else (None, None)
-                rows.append((*key, term, outcome.weights[i], *scaling, *about))
+                rows.append((*key, term, None if outcome.error else outcome.weights[i], *scaling, *about))
         return literal_table(self.scores.sparkSession, rows, _TERM_SCHEMA)
 
 
@@ -81,11 +90,10 @@ class Trainer:
             else:
                 feasible.append((set_id, model))
         fits, oversampler = self._plan(feasible, score_trained)
-        outcomes, scores = self._run(fits, oversampler)
+        outcomes, scores = _run(oversampler, dict(enumerate(fits)))
         results = [(fit, outcomes[number]) for number, fit in enumerate(fits)]
         errors |= {(fit.training.target, fit.model.name): outcome.error for fit, outcome in results if outcome.error}
-        succeeded = [(fit, outcome) for fit, outcome in results if not outcome.error]
-        return Trained(self.data, succeeded, errors, _with_names(scores, fits))
+        return Trained(self.data, results, errors, _with_names(scores, fits))
 
     def _plan(self, requests: Sequence[tuple[int, Model]], score_trained: bool) -> tuple[list[Fit], Oversampler]:
         """The fits, and the minorities to oversample. Models that differ only in their classifier share one."""
@@ -99,13 +107,6 @@ class Trainer:
             fits.append(Fit(set_id, training, model, projection, groups.get(key), score_trained))
         return fits, Oversampler(self.data, minorities, self.smote_slack)
 
-    def _run(self, fits: Sequence[Fit], oversampler: Oversampler) -> tuple[dict[int, Outcome], DataFrame]:
-        if not fits:
-            return {}, literal_table(self.data.cases.sparkSession, [], SCORE_SCHEMA)
-        if self.data.n_rows * (len(self.data.names) + len(self.data.sets)) > CELLS_PER_TASK.of(self.data.cases):
-            return _fit_by_rows(oversampler, fits)
-        return fit_by_model(oversampler, fits)
-
     def _projection(self, set_id: int, reducer: Reducer) -> Projection:
         if set_id not in self._profiles:
             return NO_FEATURES
@@ -115,14 +116,24 @@ class Trainer:
         return profile.best(reducer.size, self.data.names) if reducer.kind == "best" else profile.scaling
 
 
-def _fit_by_rows(oversampler: Oversampler, fits: Sequence[Fit]) -> tuple[dict[int, Outcome], DataFrame]:
-    synthetic = materialize(oversampler.synthetic_cases()) if oversampler.minorities else None
-    outcomes, scores = {}, []
-    for kind, fitter in ((Logistic, fit_logistic_in_cluster), (BoostedTrees, fit_trees_in_cluster)):
-        if own := {number: fit for number, fit in enumerate(fits) if isinstance(fit.model.classifier, kind)}:
-            own_outcomes, own_scores = fitter(oversampler.data, synthetic, own)
-            outcomes |= own_outcomes
-            scores.append(own_scores)
+def _run(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dict[int, Outcome], DataFrame]:
+    """Fit all logistic regressions together, and the boosted trees of each setting together."""
+    data, synthetic = oversampler.data, cache(lambda: materialize(oversampler.synthetic_cases()))
+    fits_a_task = data.n_rows * (len(data.names) + len(data.sets)) <= CELLS_PER_TASK.of(data.cases)
+    families: dict[BoostedTrees | None, dict[int, Fit]] = {}
+    for number, fit in fits.items():
+        classifier = fit.model.classifier
+        families.setdefault(None if isinstance(classifier, Logistic) else classifier, {})[number] = fit
+    outcomes, scores = {}, [literal_table(data.cases.sparkSession, [], SCORE_SCHEMA)]
+    for trees, own in families.items():
+        if trees is None and fits_a_task:
+            own_outcomes, own_scores = fit_by_model(oversampler, own)
+        else:
+            booster = fit_trees_on_shards if trees and trees.cases_per_tree else fit_trees_with_mllib
+            fitter = booster if trees else fit_logistic_in_cluster
+            own_outcomes, own_scores = fitter(data, synthetic() if oversampler.minorities else None, own)
+        outcomes |= own_outcomes
+        scores.append(own_scores)
     return outcomes, reduce(DataFrame.unionByName, scores)
 
 

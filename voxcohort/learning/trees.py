@@ -1,7 +1,4 @@
-"""Second-order boosting of histogram trees under log loss, for training sets that fit one task.
-
-A search fits hundreds of models of 300 trees each. MLlib runs a Spark job for every level of every
-tree, which only pays off when a training set needs more than one task; see ``boosting``.
+"""Growing and applying histogram trees under log loss, on the rows of one shard; see ``boosting``.
 
 Several models on equally many features grow side by side. Their rows are stacked, model m starts
 at node m, and the children of node n are nodes 2n and 2n + 1 of the next level.
@@ -11,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
@@ -28,47 +24,78 @@ _RUNNING_SUMS = np.stack([np.kron(np.tri(BINS).T, unit[:, None]) for unit in np.
 
 @dataclass(frozen=True)
 class Problem:
-    """The weighted training cases of one model, and the feature rows that it is to score."""
+    """The weighted training cases of one model, with the log odds that its earlier trees give them."""
 
     features: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
-    scored: np.ndarray
+    margins: np.ndarray
 
 
 class _Rows:
-    """Stacked rows, with each value as one code for both its feature and its bin."""
+    """Stacked rows, with each value as one code for both its feature and its bin between quantiles."""
 
-    def __init__(self, matrices: Sequence[np.ndarray], edges: Sequence[np.ndarray]):
-        pairs = zip(edges, matrices, strict=True)
+    def __init__(self, matrices: Sequence[np.ndarray]):
+        self.edges = np.array(list(map(_upper_edges, matrices)))
+        pairs = zip(self.edges, matrices, strict=True)
         bins = [np.column_stack(list(map(np.searchsorted, own, matrix.T))) for own, matrix in pairs]
-        width = len(edges[0])
+        width = self.edges.shape[1]
         self.codes = (np.vstack(bins) + BINS * np.arange(width)).astype(np.min_scalar_type(BINS * width))
         self.model = np.repeat(np.arange(len(matrices)), list(map(len, matrices)))
-        self._starts = np.arange(0, self.codes.size, self.codes.shape[1])
+        self._starts = np.arange(0, self.codes.size, width)
 
     def descend(self, node: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Each row's node on the next level: it goes right where its code exceeds its node's cut."""
         return 2 * node + (self.codes.take(self._starts + (cuts // BINS).take(node)) > cuts.take(node))
 
 
-def boost(problems: Sequence[Problem], trees: int, depth: int, rate: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per problem, each feature's total gain and the log odds of the scored rows."""
-    edges = [np.quantile(own.features, np.arange(1, BINS) / BINS, axis=0).T for own in problems]
-    training, scored = _Rows([own.features for own in problems], edges), _Rows([own.scored for own in problems], edges)
-    labels, weights = np.hstack([(own.labels, own.weights) for own in problems])
-    priors = np.log(np.bincount(training.model, weights * labels) / np.bincount(training.model, weights * (1 - labels)))
-    margins, scores = priors[training.model], priors[scored.model]
-    gains = np.zeros((len(problems), len(edges[0])))
-    for _ in range(trees):
+def tree_type(depth: int) -> np.dtype:
+    """A whole tree as one record. Its forks come level by level; a row goes right if it exceeds the threshold."""
+    forks, leaves = ((1 << depth) - 1,), (1 << depth,)
+    return np.dtype([("feature", np.int32, forks), ("threshold", np.float32, forks), ("value", np.float32, leaves)])
+
+
+def boost(problems: Sequence[Problem], count: int, depth: int, rate: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per problem, its next ``count`` trees by second-order boosting, and each feature's total gain in them."""
+    rows = _Rows([own.features.astype(np.float32) for own in problems])
+    labels, weights, margins = np.hstack([(own.labels, own.weights, own.margins) for own in problems])
+    trees, gains = np.zeros((len(problems), count), tree_type(depth)), np.zeros(rows.edges.shape[:2])
+    cuts = np.full(trees["feature"].shape, _NO_CUT)
+    for tree in range(count):
         chances = (1 + np.tanh(margins / 2)) / 2
         gradients, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
-        levels, leaf = _grow(training, (gradients + 1j * curvatures).astype(np.complex64), depth, gains)
-        totals = [np.bincount(leaf, values, len(problems) << len(levels)) for values in (gradients, curvatures)]
-        steps = -rate * totals[0] / (totals[1] + _LEAF_PENALTY)
+        levels, leaf = _grow(rows, (gradients + 1j * curvatures).astype(np.complex64), depth, gains)
+        leaf = leaf << depth - len(levels)
+        totals = [np.bincount(leaf, values, len(problems) << depth) for values in (gradients, curvatures)]
+        steps = (-rate * totals[0] / (totals[1] + _LEAF_PENALTY)).astype(np.float32)
         margins += steps.take(leaf)
-        scores += steps.take(reduce(scored.descend, levels, scored.model))
-    return [(own, scores[scored.model == model]) for model, own in enumerate(gains)]
+        trees["value"][:, tree] = steps.reshape(len(problems), -1)
+        cuts[:, tree, : (1 << len(levels)) - 1] = np.hstack([level.reshape(len(problems), -1) for level in levels])
+    trees["feature"], trees["threshold"] = cuts // BINS, list(map(np.take, rows.edges, cuts))
+    return list(zip(trees, gains, strict=True))
+
+
+def predict(trees: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the leaves that it reaches."""
+    values, (count, forks) = features.astype(np.float32).ravel(), trees["feature"].shape
+    feature, threshold, leaves = (trees[name].ravel() for name in ("feature", "threshold", "value"))
+    starts, total = np.arange(len(features)) * features.shape[1], np.zeros(len(features))
+    at_once = max(1, _CODES_AT_ONCE // max(2 * len(features), 1))
+    for first in range(0, count, at_once):
+        tree = np.arange(first, min(first + at_once, count))[:, None]
+        node = roots = tree * forks
+        for _ in range(forks.bit_length()):
+            node = 2 * node + (1 - roots) + (values.take(starts + feature.take(node)) > threshold.take(node))
+        total += leaves.take(node + (tree - forks)).sum(axis=0, dtype=float)
+    return total
+
+
+def _upper_edges(matrix: np.ndarray) -> np.ndarray:
+    """For each feature, the greatest value of each bin. The last bin is open."""
+    edges = np.full((matrix.shape[1], BINS), np.inf, np.float32)
+    if len(matrix):
+        edges[:, :-1] = np.sort(matrix.T)[:, np.arange(1, BINS) * (len(matrix) - 1) // BINS]
+    return edges
 
 
 def _left_sums(codes: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
