@@ -152,11 +152,11 @@ def neighbours_of(spark, groups, asks="true", **options):
 
 
 def exact_distances(vectors):
-    return np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 1:4].ravel()
+    return np.sort([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])[:, 1:4].ravel()
 
 
 @pytest.mark.parametrize("cell_size", [1000, 16])
-def test_neighbours_are_exact_with_or_without_cells(spark, cell_size):
+def test_neighbours_are_exact_in_one_block_or_many(spark, cell_size):
     draw = np.random.default_rng(9)
     copies = np.vstack([np.ones((50, 3)), draw.normal(size=(40, 3)), [[1e3, 0, 0]]])
     groups = [draw.normal(size=(200, 2)), draw.normal(size=(120, 20)), copies, np.eye(2), np.ones((1, 2))]
@@ -166,8 +166,9 @@ def test_neighbours_are_exact_with_or_without_cells(spark, cell_size):
         assert neighbours_of(spark, groups[:1], asks="row_id < 7") == [pytest.approx(exact_distances(groups[0])[:21])]
 
 
-def test_approximate_neighbours_stay_within_their_slack(spark):
-    vectors = np.random.default_rng(10).normal(size=(1500, 40))
+@pytest.mark.parametrize("dimensions", [40, 120])
+def test_approximate_neighbours_stay_within_their_slack(spark, dimensions):
+    vectors = np.random.default_rng(10).normal(size=(1500, dimensions))
     with limits(spark, {VECTORS_PER_CELL: 100}):
         (found,) = neighbours_of(spark, [vectors], slack=0.05)
     assert len(found) == 4500
@@ -198,3 +199,15 @@ def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes
     sizes = oversampler.balanced_cases().groupBy("group", "label").count()
     assert_rows(sizes, [(0, 0, 48), (0, 1, 48), (1, 0, 58), (1, 1, 58), (2, 0, 59), (2, 1, 1), (3, 0, 34), (3, 1, 34)])
     assert_rows(oversample(5).recipes(), tuples(oversampler.recipes()))
+
+
+@pytest.mark.parametrize("first_label", [0, 1])
+def test_unshuffled_folds_are_blocks_as_large_as_dealing_would_make_them(spark, first_label, either_way):
+    labels = np.array([first_label, *np.random.default_rng(1).choice(2, 40, p=[0.7, 0.3])])
+    design = Design(test_share=0, refits=(), shuffle=False)
+    data = TrainingSets.draw(cohort(spark, np.ones((41, 1)), y=labels), ["y"], design)
+    block, dealt = CaseBlock.of(data.cases.toArrow().sort_by("row_id")), iter(np.arange(41) % 5)
+    for label in (first_label, 1 - first_label):
+        own = block.places[labels == label]
+        assert (own == ABSENT).argmax(axis=1).tolist() == sorted(next(dealt) for _ in own)
+        assert all(places[places != ABSENT].tolist() == list(range((places != ABSENT).sum())) for places in own.T)

@@ -21,8 +21,10 @@ from voxcohort.functions.vectors import constant, values_by_name
 from voxcohort.learning.splits import (
     FOLDS,
     TEST_SHARE,
+    block_starts,
     holdout_sizes,
     labelled_cases,
+    order_classes,
     shuffle_classes,
     stratified_split,
 )
@@ -51,6 +53,12 @@ class Design:
     neighbour_slack: float = 0.0
     """Above 0, oversampling may use approximate neighbours; see ``neighbours.nearest_neighbours``."""
     seed: int = SEED
+    shuffle: bool = True
+    """If not, each fold is a block of consecutive rows of each class, and there can be no holdout."""
+
+    def __post_init__(self) -> None:
+        if self.test_share and not self.shuffle:
+            raise ValueError("a holdout needs shuffled cases")
 
     @property
     def parts(self) -> tuple[int, ...]:
@@ -91,8 +99,9 @@ class TrainingSets:
     def draw(cls, table: FeatureTable, targets: Sequence[str], design: Design = Design()) -> TrainingSets:
         """Split and fold the cases of every target. Only the narrow labels are ranked; features move once."""
         n_rows = table.rows.count()
-        shuffled = shuffle_classes(labelled_cases(table, targets), design.seed, n_rows)
-        split = stratified_split(shuffled, design.test_share)
+        labelled = labelled_cases(table, targets)
+        placed = shuffle_classes(labelled, design.seed, n_rows) if design.shuffle else order_classes(labelled, n_rows)
+        split = stratified_split(placed, design.test_share)
         by_target = F.map_from_entries(F.collect_list(F.struct("target", "roles")))
         no_roles = F.array_repeat(_role(F.lit(False), F.lit(ABSENT), F.lit(ABSENT)), len(design.parts))
         roles = F.flatten(F.transform(values_by_name(by_target, targets), lambda found: F.coalesce(found, no_roles)))
@@ -156,10 +165,14 @@ def _with_roles(split: DataFrame, design: Design) -> DataFrame:
         HOLDOUT: _role(kept, label, F.greatest(rank, F.lit(ABSENT))),
         ALL_CASES: _role(kept, label, F.col("place")),
     }
+    starts = [] if design.shuffle else block_starts(design.folds)
     for fold in range(design.folds):
-        own_fold = rank % design.folds
-        place = rank - quotient(rank, design.folds) - (own_fold > fold).cast("int")
-        roles[fold] = _role(kept & (rank >= 0), label, F.when(own_fold == fold, ABSENT).otherwise(place))
+        if design.shuffle:
+            in_fold, passed = rank % design.folds == fold, quotient(rank + design.folds - 1 - fold, design.folds)
+        else:
+            start, stop = starts[fold : fold + 2]
+            in_fold, passed = (rank >= start) & (rank < stop), F.when(rank >= stop, stop - start).otherwise(0)
+        roles[fold] = _role(kept & (rank >= 0), label, F.when(in_fold, ABSENT).otherwise(rank - passed))
     return ranked.select("row_id", "target", F.array(*[roles[part] for part in design.parts]).alias("roles"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voxcohort.functions.numeric import quotient, uniform_draw
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.labels import label_prevalence, label_rows
-from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
+from voxcohort.operators.ordered import Ordered, Scan, row_number, running_sum, whole_group
 from voxcohort.operators.skew import colocate
 from voxcohort.runtime import largest_group
 from voxcohort.study import SEED
@@ -35,15 +35,29 @@ def shuffle_classes(cases: DataFrame, seed: int = SEED, largest: int | None = No
     """Add each case's random ``place`` in its class, from 0, its ``class_rows`` and its target's ``n0`` and ``n1``."""
     largest = largest_group(cases, ["target"]) if largest is None else largest
     drawn = colocate(cases, ["target"], largest).withColumn("_draw", uniform_draw(seed, "target", "row_id"))
-    ranked = Ordered.of(drawn, ["target"], ["_draw", "row_id"], largest, F.col("_draw") * largest).scan(
+    ordered = Ordered.of(drawn, ["target"], ["_draw", "row_id"], largest, F.col("_draw") * largest)
+    return _place_in_classes(ordered).drop("_draw")
+
+
+def order_classes(cases: DataFrame, largest: int | None = None) -> DataFrame:
+    """As ``shuffle_classes``, but in the order of ``row_id``, and with the ``first_label`` of each target."""
+    largest = largest_group(cases, ["target"]) if largest is None else largest
+    ordered = Ordered.of(colocate(cases, ["target"], largest), ["target"], ["row_id"], largest)
+    placed = _place_in_classes(ordered, first_label=whole_group(F.min, F.struct("row_id", "label")))
+    return placed.withColumn("first_label", F.col("first_label.label"))
+
+
+def _place_in_classes(ordered: Ordered, **scans: Scan) -> DataFrame:
+    ranked = ordered.scan(
         _cases=row_number(),
         _positives=running_sum("label"),
         n0=whole_group(F.sum, 1 - F.col("label")),
         n1=whole_group(F.sum, "label"),
+        **scans,
     )
     place = _of_own_class(F.col("_cases") - F.col("_positives"), F.col("_positives")) - 1
     placed = ranked.rows.withColumns({"place": place, "class_rows": _of_own_class(F.col("n0"), F.col("n1"))})
-    return placed.drop("_draw", "_cases", "_positives")
+    return placed.drop("_cases", "_positives")
 
 
 def _of_own_class(negative: Column, positive: Column) -> Column:
@@ -73,6 +87,20 @@ def stratified_folds(shuffled: DataFrame, folds: int = FOLDS) -> DataFrame:
     return shuffled.withColumn("fold", (F.col("place") % folds).cast("int"))
 
 
+def block_starts(folds: int = FOLDS) -> list[Column]:
+    """For ``order_classes`` rows, the place in the class at which each unshuffled fold starts, and the last one ends.
+
+    A block is as large as if the cases were dealt round the folds: the first case's class, and then the other.
+    """
+    other_class = F.col("n0") + F.col("n1") - F.col("class_rows")
+    before = F.when(F.col("label") == F.col("first_label"), 0).otherwise(other_class)
+
+    def dealt_below(fold: int, count: Column) -> Column:
+        return quotient(count, folds) * fold + F.least(count % folds, F.lit(fold))
+
+    return [dealt_below(fold, before + F.col("class_rows")) - dealt_below(fold, before) for fold in range(folds + 1)]
+
+
 def undersample(shuffled: DataFrame) -> DataFrame:
     """Mark as ``kept`` equally many ``shuffle_classes`` rows of each class, or all if there is only one class."""
     minority = F.least("n0", "n1")

@@ -226,7 +226,7 @@ def fold_summary(evaluated: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("*").cast("int").alias("n_folds"),
         *spread,
         F.avg("at_threshold").alias("precision_at_recall_mean"),
-        *[F.avg(name).alias(f"{name}_mean") for name in ("threshold", *COUNTS)],
+        *[F.avg(name).alias(f"{name}_mean") for name in ("threshold", *COUNTS, "accuracy", "precision", "recall")],
     )
 
 

@@ -10,10 +10,10 @@ though, a tuned threshold is tuned on the scores that it is then judged on, whic
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.vectors import constant
@@ -73,12 +73,12 @@ class Experiment:
         requests = [(self._set_ids[target, part], model) for target, model in pairs for part in parts]
         return self._trainer.train(requests, score_trained)
 
-    def cross_validate(self, threshold: Threshold) -> DataFrame:
-        """One row per target and model with ``n_train``, ``n_positives``, the ``fold_summary`` and any ``error``."""
+    def cross_validate(self, threshold: Threshold, summarise: Callable[..., DataFrame] = fold_summary) -> DataFrame:
+        """One row per target and model with ``n_train``, ``n_positives``, the folds' summary and any ``error``."""
         trained = self.train(range(self.design.folds))
         folds = evaluate(trained.scores, [*MODEL_KEY, "fold"], threshold, self.data.n_rows)
         pairs = [(target, model.name) for target in self.targets for model in self.models]
-        return self._report(pairs, trained, fold_summary(folds, MODEL_KEY)).drop("n_test", "test_positives")
+        return self._report(pairs, trained, summarise(folds, MODEL_KEY)).drop("n_test", "test_positives")
 
     def holdout_report(
         self, pairs: Sequence[tuple[str, str | None]], trained: Trained, threshold: Threshold
@@ -124,6 +124,53 @@ def cross_validate(
     return _save(experiment.cross_validate(threshold), folder, "cross_validation")
 
 
+def rank_by_cross_validation(
+    table: FeatureTable, targets: Sequence[str], models: Sequence[Model], folder: str, design: Design = Design()
+) -> DataFrame:
+    """Cross-validate all models on all cases of each target with both classes, at 0.5, and mark the ``best``.
+
+    That is the one with the highest mean average precision, then the highest mean F1, then the lowest name.
+    """
+    experiment = Experiment(table, targets, models, replace(design, test_share=0, refits=()))
+    report = experiment.cross_validate(LIKELIER_CLASS).withColumnRenamed("n_train", "n_cases")
+    # Equal means may differ in their last bit, depending on the order in which the folds were added up.
+    merits = [F.round(name, 12).desc() for name in ("pr_auc_mean", "f1_mean")]
+    by_merit = Window.partitionBy("target").orderBy(*merits, "model")
+    best = (F.row_number().over(by_merit) == 1) & F.col("error").isNull()
+    with_both = report.where(F.col("n_positives").between(1, F.col("n_cases") - 1))
+    return _save(with_both.withColumn("best", best), folder, "cross_validation")
+
+
+def areas_by_fold(
+    table: FeatureTable, targets: Sequence[str], models: Sequence[Model], folder: str, design: Design = Design()
+) -> DataFrame:
+    """Cross-validate all models on all cases of each target, and list every fold's size and ROC AUC.
+
+    With unshuffled folds, a fold that stands out points to a drift along the table's rows.
+    """
+    experiment = Experiment(table, targets, models, replace(design, test_share=0, refits=()))
+
+    def areas(folds: DataFrame, by: Sequence[str]) -> DataFrame:
+        return folds.groupBy(*by).agg(
+            F.sort_array(F.collect_list(F.struct("fold", "roc_auc")))["roc_auc"].alias("fold_auc"),
+            F.avg("roc_auc").alias("roc_auc_mean"),
+            F.stddev_pop("roc_auc").alias("roc_auc_std"),
+        )
+
+    scored = {target: [own.scored for own in experiment.data.sets if own.target == target] for target in targets}
+    sizes = constant(scored, "map<string,array<array<bigint>>>")[F.col("target")]
+    report = experiment.cross_validate(LIKELIER_CLASS, areas).select(
+        *MODEL_KEY,
+        F.transform(sizes, lambda classes: classes[0] + classes[1]).alias("fold_cases"),
+        F.transform(sizes, lambda classes: classes[1]).alias("fold_positives"),
+        "fold_auc",
+        "roc_auc_mean",
+        "roc_auc_std",
+        "error",
+    )
+    return _save(report, folder, "cross_validation")
+
+
 def compare_on_holdout(
     table: FeatureTable,
     targets: Sequence[str],
@@ -302,7 +349,8 @@ def fit_final_models(
 ) -> DataFrame:
     """Fit one logistic model on all cases of each target and store its terms, ready for ``scoring``.
 
-    A target is skipped if it lacks a class, or has too few cases of one for the inner folds.
+    A target is skipped if it lacks a class, or has too few cases of one for the inner folds. The terms of
+    a fit that failed have no coefficients, and say why in ``error``.
     """
     classifier = model.classifier
     least = classifier.inner_folds if len(classifier.strengths) > 1 else 1

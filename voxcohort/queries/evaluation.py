@@ -49,7 +49,8 @@ def precision_at_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One cross-validation row per target and model, with the threshold tuned in each fold."""
-    return metrics.fold_summary(metrics.evaluate(_scores(spark, folder), _FOLD_KEY), MODEL_KEY)
+    summary = metrics.fold_summary(metrics.evaluate(_scores(spark, folder), _FOLD_KEY), MODEL_KEY)
+    return summary.drop("accuracy_mean", "precision_mean", "recall_mean")
 
 
 def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:

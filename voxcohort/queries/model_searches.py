@@ -73,6 +73,12 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clinical_auc_unshuffled(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC AUC of nine logistic models per clinical target, in five folds that keep the order of the rows."""
+    table, design = flagged_followup(spark, folder), Design(test_share=0, shuffle=False)
+    return experiments.areas_by_fold(table, FOLLOWUP.clinical_targets, GRIDS["lasso"], _output(spark), design)
+
+
 def holdout_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Nine logistic models per clinical target, all compared on one holdout."""
     table = flagged_followup(spark, folder)
@@ -115,6 +121,14 @@ def change_study_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.select_and_test(changes, CHANGE_TARGETS, GRIDS["even"], _output(spark))
 
 
+def change_study_cross_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine logistic models cross-validated on all subjects with extreme score changes, with each target's best."""
+    changes = change_cases(*both_waves(spark, folder))
+    report = experiments.rank_by_cross_validation(changes, CHANGE_TARGETS, GRIDS["lasso"], _output(spark))
+    means = [f"{name}_mean" for name in ("roc_auc", "pr_auc", "accuracy", "precision", "recall", "f1", *COUNTS)]
+    return report.select(*MODEL_KEY, "n_cases", "n_positives", *means, "best", "error")
+
+
 def change_study_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """How well boosted trees predict extreme changes in the screening scores from changes in the features."""
     changes = change_cases(*both_waves(spark, folder))
