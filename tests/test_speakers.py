@@ -6,11 +6,10 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import INF, NAN, assert_rows, limits, table, tuples
+from tests.support import INF, NAN, assert_rows, table, tuples
 from voxcohort.operators.diarization import Linkage, diarize
 from voxcohort.operators.turns import BRIDGED, EXACT, active_speakers, exclusive_runs, speaker_roles
 from voxcohort.operators.voices import Voices
-from voxcohort.runtime import SEGMENTS_PER_TASK
 from voxcohort.sources.tables import SCHEMAS
 
 
@@ -120,9 +119,15 @@ def test_diarization_equals_naive_clustering(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("noise", [0.2, 0.3])
+def test_diarization_is_exact_whatever_the_size_bounds(spark, noise, either_way):
+    vectors = noisy_voices(7, 80, noise)
+    found = diarize(segments(spark, vectors.tolist()), dimensions=6).select("segment_no", "speaker")
+    assert sorted(tuples(found)) == list(enumerate(cluster_naively(vectors, Linkage()), 1))
+
+
 @pytest.mark.parametrize(("noise", "linkage"), [(0.05, Linkage()), (1.0, Linkage(max_distance=0.01))])
-def test_a_recording_too_long_for_a_task_is_clustered_in_stretches(spark, noise, linkage):
+def test_clustering_in_stretches_finds_the_same_distinct_voices(spark, noise, linkage):
     vectors = noisy_voices(7, 80, noise)[:80]
-    with limits(spark, {SEGMENTS_PER_TASK: 16}):
-        found = diarize(segments(spark, vectors.tolist()), linkage, dimensions=6).select("segment_no", "speaker")
-        assert sorted(tuples(found)) == list(enumerate(cluster_naively(vectors, linkage), 1))
+    found = diarize(segments(spark, vectors.tolist()), linkage, 6, stretch=16).select("segment_no", "speaker")
+    assert sorted(tuples(found)) == list(enumerate(cluster_naively(vectors, linkage), 1))

@@ -15,13 +15,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from voxcohort.functions.numeric import quotient
 from voxcohort.functions.vectors import unit_vector
 from voxcohort.matrices import to_lists, to_matrix
-from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
+from voxcohort.operators.ordered import Ordered, row_number, running_sum
 from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, along_segments, has_vector
-from voxcohort.runtime import SEGMENTS_PER_TASK, largest_group, materialize, task_count
+from voxcohort.runtime import materialize, task_count
 
 _POINTS_AT_ONCE = 64
-# Clustering is quadratic, so a recording that must be split anyway is split finely.
-_STRETCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -32,12 +30,14 @@ class Linkage:
     min_size: int = 12
 
 
-def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int = DIMENSIONS) -> DataFrame:
+def diarize(
+    segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int = DIMENSIONS, stretch: int | None = None
+) -> DataFrame:
     """Give each usable segment with a non-zero vector a ``speaker``, numbered from 0 by first appearance.
 
-    Each merge depends on the one before, so a recording is clustered in one task as long as it fits
-    ``SEGMENTS_PER_TASK``, which is about three days of speech. A longer one is clustered in
-    short stretches, whose weighted centroids are then clustered in turn.
+    Each merge depends on the one before, so a recording is clustered in one task, in linear memory and
+    quadratic time: about two minutes for 50,000 segments, or three days of speech. For longer ones, ``stretch``
+    asks for an approximation: that many segments at a time are clustered in parallel, and then their centroids.
     """
 
     def speakers(usable: Ordered) -> DataFrame:
@@ -46,7 +46,7 @@ def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int =
             .rows.where("array_min(embedding) < 0 OR array_max(embedding) > 0")
             .select(*SEGMENT_KEY, "segment_no", F.lit(1.0).alias("size"), unit_vector("embedding").alias("centroid"))
         )
-        clustered = _cluster(points, linkage, usable.largest).drop("size", "centroid")
+        clustered = _cluster(points, linkage, stretch).drop("size", "centroid")
         by_cluster = Ordered.of(clustered, ["rec_id"], ["cluster", "segment_no"], usable.largest)
         counted = by_cluster.scan(n=running_sum(F.expr("int(segment_no = cluster)")))
         return counted.rows.selectExpr("rec_id", "segment_no", "start_s", "end_s", "int(n - 1) AS speaker")
@@ -54,30 +54,17 @@ def diarize(segments: DataFrame, linkage: Linkage = Linkage(), dimensions: int =
     return along_segments(segments, has_vector(dimensions), speakers)
 
 
-def _cluster(points: DataFrame, linkage: Linkage, largest: int) -> DataFrame:
+def _cluster(points: DataFrame, linkage: Linkage, stretch: int | None) -> DataFrame:
     """Add ``cluster``: the lowest ``segment_no`` among the points that end up together."""
-    limit = SEGMENTS_PER_TASK.of(points)
-    if largest <= limit:
+    if stretch is None:
         return _cluster_stretches(points.withColumn("stretch", F.lit(0)), linkage, final=True)
-    merged = materialize(_cluster_stretches(_in_stretches(points, limit, largest), linkage, final=False))
+    in_stretches = points.withColumn("stretch", quotient(F.col("segment_no") - 1, stretch))
+    merged = materialize(_cluster_stretches(in_stretches, linkage, final=False))
     heads = merged.where(F.col("segment_no") == F.col("cluster")).select("rec_id", "segment_no", "size", "centroid")
-    remaining = largest_group(heads, ["rec_id"])
-    if remaining <= max(limit, largest // 2):
-        parents = _cluster(heads, linkage, remaining)
-    else:
-        parents = _cluster_stretches(_in_stretches(heads, limit, remaining), linkage, final=True)
-    parent_of = parents.select("rec_id", F.col("segment_no").alias("head"), "cluster")
+    parent_of = _cluster(heads, linkage, None).select("rec_id", F.col("segment_no").alias("head"), "cluster")
     return merged.withColumnRenamed("cluster", "head").join(parent_of, ["rec_id", "head"]).drop("head")
 
 
-def _in_stretches(points: DataFrame, limit: int, largest: int) -> DataFrame:
-    """Add a ``stretch`` number, which is 0 throughout a recording that fits the limit."""
-    ordered = Ordered.of(points, ["rec_id"], ["segment_no"], largest)
-    placed = ordered.scan(place=row_number(), count=whole_group(F.sum, F.lit(1))).rows
-    stretch = F.when(F.col("count") > limit, quotient(F.col("place") - 1, min(limit, _STRETCH))).otherwise(0)
-    return placed.withColumn("stretch", stretch).drop("place", "count")
-
-
 def _cluster_stretches(points: DataFrame, linkage: Linkage, final: bool) -> DataFrame:
     def cluster(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("segment_no")

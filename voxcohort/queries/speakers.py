@@ -54,3 +54,8 @@ def merge_patient_segments(spark: SparkSession, folder: str) -> DataFrame:
 def diarize_segments(spark: SparkSession, folder: str) -> DataFrame:
     """A speaker for every segment, found by clustering the voice vectors of its recording."""
     return diarize(read_table(spark, folder, "voice_segments"))
+
+
+def diarize_segments_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``diarize_segments``, for recordings too long for one task: 500 segments at a time are clustered first."""
+    return diarize(read_table(spark, folder, "voice_segments"), stretch=500)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -41,8 +43,6 @@ CELLS_PER_TASK = Limit("spark.voxcohort.cellsPerTask", 16_000_000)
 INSTANTS_PER_TILE = Limit("spark.voxcohort.instantsPerTile", 131_072)
 # Vectors that a single task compares with each other in a neighbour search.
 VECTORS_PER_CELL = Limit("spark.voxcohort.vectorsPerCell", 16_384)
-# Speech segments that a single task clusters into speakers.
-SEGMENTS_PER_TASK = Limit("spark.voxcohort.segmentsPerTask", 50_000)
 # Recordings that a long job finishes and stores together; a stop loses at most that much work.
 RECORDINGS_PER_COMMIT = Limit("spark.voxcohort.recordingsPerCommit", 100_000)
 # Bytes of a lookup table, counted as JSON, that may be broadcast.
@@ -69,13 +69,19 @@ def build_session(name: str = "voxcohort", master: str | None = None, **settings
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may lack that setting. It gets a temporary folder, which goes when the program ends.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="voxcohort-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="voxcohort-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
