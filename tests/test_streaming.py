@@ -41,11 +41,12 @@ def deliver_and_crash(deliver, monkeypatch):
     return run
 
 
-def test_repeated_readings_count_once_across_batches(deliver, deliver_and_crash):
+def test_repeated_readings_count_once_across_batches(deliver, deliver_and_crash, tmp_path):
     deliver("frame_tracks", ("a", 5, "f0", 100), ("b", 0, "f0", 1), ("b", 1, "f1", NAN))
     deliver_and_crash("frame_tracks", ("a", 5, "f0", 100), ("a", 2, "f0", 300))
     result = deliver("frame_tracks", ("a", 2, "f0", 300), ("a", 0, "f0", 200))
     assert_rows(result.drop("std"), [("a", "f0", 3, 5, 200, 100, 300), ("b", "f0", 1, 0, 1, 1, 1)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_a_late_turn_fuses_two_sessions(deliver, deliver_and_crash):
@@ -88,3 +89,12 @@ def test_snapshots_keep_untouched_keys_and_bound_what_is_read(spark, tmp_path):
         keyed.update(table(spark, keyed.schema, *rows), batch_id)
     assert_rows(keyed.read(), [("a", 3), ("b", 1), ("c", 6)])
     assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"commit-00000003-full", "commit-00000004"}
+
+
+def test_a_lookup_pushes_its_buckets_into_the_scan(spark, tmp_path, capsys):
+    keyed = KeyedTable(StoredTable(spark, str(tmp_path)), ["id"], "id bigint")
+    keyed.update(spark.range(100), batch_id=0)
+    near = keyed.read(near=spark.range(3))
+    near.explain("formatted")
+    assert "PushedFilters: [In(bucket" in capsys.readouterr().out
+    assert_rows(near, [(0,), (1,), (2,)])

@@ -42,15 +42,18 @@ class StoredTable:
 
     def commits(self) -> list[str]:
         """The paths of the finished commits, oldest first."""
-        markers = {f"{self.folder}/{name}": f"{self.folder}/{name}/_SUCCESS" for name in self._commit_names()}
-        return [path for path, marker in markers.items() if self._exists(marker)]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[str]:
+        """The paths of the finished commits, each checked only when it is asked for."""
+        paths = (f"{self.folder}/{name}" for name in reversed(self._commit_names()))
+        return (path for path in paths if self._exists(f"{path}/_SUCCESS"))
 
     def latest_path(self) -> str:
         """The path of the newest finished commit."""
-        commits = self.commits()
-        if not commits:
+        if not (path := next(self.newest_first(), None)):
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        return commits[-1]
+        return path
 
     def latest(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of the newest finished commit."""

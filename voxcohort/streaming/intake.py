@@ -12,8 +12,7 @@ from voxcohort.audio.frames import measure_frames
 from voxcohort.audio.measures import TIME_DOMAIN
 from voxcohort.runtime import materialize, run_together
 from voxcohort.sources.store import StoredTable
-from voxcohort.sources.wav import decode
-from voxcohort.streaming.keyed_table import start_stream
+from voxcohort.streaming.keyed_table import KeyedTable, start_stream
 
 _SCHEMA = (
     "rec_id bigint, wave string, subject string, status string, "
@@ -26,7 +25,8 @@ def summarise_recordings(recordings: DataFrame) -> DataFrame:
 
     It is ``skipped`` without a subject, and ``failed`` if unreadable or shorter than a frame.
     """
-    frames = measure_frames(decode(recordings.where(F.col("subject").isNotNull())), [TIME_DOMAIN]).wide()
+    files = recordings.where(F.col("subject").isNotNull()).select("rec_id", "wav_bytes")
+    frames = measure_frames(files, [TIME_DOMAIN]).wide()
     summaries = frames.groupBy("rec_id").agg(
         F.count("*").alias("n_frames"),
         F.avg("zcr").alias("zcr_mean"),
@@ -42,23 +42,23 @@ def summarise_recordings(recordings: DataFrame) -> DataFrame:
 def take_in_recordings(recordings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each arriving recording once, to the ``features`` table or to the ``rejects``."""
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        summaries = materialize(summarise_recordings(batch))
-        accepted = F.col("status") == "ok"
-        writes = [
-            partial(table.write, table.missing(summaries.where(condition), ["rec_id"]))
-            for table, condition in zip(_tables(batch.sparkSession, folder), (accepted, ~accepted), strict=True)
-        ]
-        run_together(batch.sparkSession, writes)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        summaries, accepted = materialize(summarise_recordings(batch)), F.col("status") == "ok"
+
+        def add_new(table: KeyedTable, rows: DataFrame) -> None:
+            table.update(rows.join(table.read(near=rows), "rec_id", "left_anti"), batch_id)
+
+        shares = zip(_tables(batch.sparkSession, folder), (accepted, ~accepted), strict=True)
+        run_together(batch.sparkSession, [partial(add_new, table, summaries.where(own)) for table, own in shares])
 
     return start_stream(recordings, "append", append, folder, interval)
 
 
 def intake_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording that has been taken in, accepted or not."""
-    features, rejects = (table.appended(_SCHEMA) for table in _tables(spark, folder))
+    features, rejects = (table.read() for table in _tables(spark, folder))
     return features.unionByName(rejects)
 
 
-def _tables(spark: SparkSession, folder: str) -> list[StoredTable]:
-    return [StoredTable(spark, f"{folder}/{name}") for name in ("features", "rejects")]
+def _tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
+    return [KeyedTable(StoredTable(spark, f"{folder}/{name}"), ["rec_id"], _SCHEMA) for name in ("features", "rejects")]

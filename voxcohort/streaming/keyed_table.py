@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,9 @@ from voxcohort.runtime import literal_table, materialize
 from voxcohort.sources.store import StoredTable
 
 _SNAPSHOT = "-full"
+_BUCKETS = 1 << 14
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,7 @@ class KeyedTable:
 
     Every ``snapshot_every``-th commit is a snapshot of the whole table, whose name ends in ``-full``.
     Reading never goes back further than the last one, so the commits before it may be cleared away.
+    Files are sorted by a hash bucket of the key, so a lookup skips the pages of all other buckets.
     """
 
     store: StoredTable
@@ -28,31 +32,45 @@ class KeyedTable:
     schema: str
     snapshot_every: int = 20
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the buckets of the keys that occur in ``near``."""
         live = self._live_commits()
         rows = self._read(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("batch_id")
+        if near is not None and live:
+            buckets = near.select(self._bucket()).distinct().toArrow().column(0).to_pylist()
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
+        return (self._newest(rows) if len(live) > 1 else rows).drop("batch_id", "bucket")
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Replace all rows of the keys that occur in ``changed``."""
-        live, rows = self._live_commits(), changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        live = self._live_commits()
+        rows = changed.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "bucket": self._bucket()})
         if len(live) < self.snapshot_every:
-            self.store.write(rows)
+            self.store.write(rows.sortWithinPartitions("bucket"))
         else:
-            self.store.write(self._newest(materialize(rows).unionByName(self._read(live))), suffix=_SNAPSHOT)
+            current = self._newest(materialize(rows).unionByName(self._read(live)))
+            # The whole row's hash lets the many rows of one hot key fill several files.
+            ranges = current.repartitionByRange("bucket", F.xxhash64(*current.columns))
+            self.store.write(ranges.sortWithinPartitions("bucket"), suffix=_SNAPSHOT)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is already in the table, as it is when Spark replays it after a stop."""
-        last = self.store.commits()[-1:]
-        return bool(last) and not self._read(last).where(F.col("batch_id") == batch_id).isEmpty()
+        last = next(self.store.newest_first(), None)
+        return bool(last) and not self._read([last]).where(F.col("batch_id") == batch_id).isEmpty()
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(_BUCKETS))
 
     def _live_commits(self) -> list[str]:
-        commits = self.store.commits()
-        return commits[max((i for i, path in enumerate(commits) if path.endswith(_SNAPSHOT)), default=0) :]
+        live = []
+        for path in self.store.newest_first():
+            live.append(path)
+            if path.endswith(_SNAPSHOT):
+                break
+        return live
 
     def _read(self, commits: Sequence[str]) -> DataFrame:
-        spark, schema = self.store.spark, f"{self.schema}, batch_id bigint"
+        spark, schema = self.store.spark, f"{self.schema}, batch_id bigint, bucket int"
         return spark.read.schema(schema).parquet(*commits) if commits else literal_table(spark, [], schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -63,10 +81,19 @@ class KeyedTable:
 def start_stream(
     stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream with its checkpoint in ``folder``. Without an ``interval`` it stops once it has caught up."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    """Start a stream with its checkpoint in ``folder``. Without an ``interval`` it stops once it has caught up.
+
+    Its state is kept in RocksDB, off the heap, unless the session names another state store.
+    """
+    writer, settings = stream.writeStream.outputMode(mode).foreachBatch(handle), stream.sparkSession.conf
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.start(checkpointLocation=f"{folder}/checkpoint")
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        return timed.start(checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)
 
 
 def keep_current(

@@ -1,7 +1,7 @@
 """Aggregates that stay current while rows arrive late, repeated and in any order.
 
 No row may be dropped for being late, so these streams have no watermark and their state only
-grows. On a cluster, keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+grows. It is kept on disk, so a batch pays only for the keys that it touches.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ def track_sessions(
 
     def fuse(batch: DataFrame) -> DataFrame:
         new = materialize(batch.withColumn("n_turns", F.lit(1).cast("bigint")))
-        touched = table.read().join(new.select(*SPEAKER_KEY).distinct(), SPEAKER_KEY, "left_semi")
+        touched = table.read(near=new).join(new.select(*SPEAKER_KEY).distinct(), SPEAKER_KEY, "left_semi")
         return hot_groups_apart(new.unionByName(touched), SPEAKER_KEY, merge)
 
     return keep_current(timed_turns(turns).dropDuplicates(), "append", table, folder, interval, fuse)
