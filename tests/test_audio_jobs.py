@@ -121,12 +121,25 @@ def test_speakers_found_in_the_audio_lead_to_the_interviewee(spark, tmp_path):
     turns = commands.find_speakers(spark, audio, f"{tmp_path}/found")
     assert [row.speaker for row in turns.orderBy("start_s").collect()] == ["SPEAKER_00", "SPEAKER_01"] * 2
     (tmp_path / "list.txt").write_text("T1_00001_denoised.wav")
+    elsewhere = write_files(tmp_path / "archive" / "2024", {"T1_00001_denoised.wav": wav_bytes(talk)})
     written = commands.isolate_by_turns(
-        spark, [f"{tmp_path}/list.txt"], audio, "T1", f"{tmp_path}/found/turns", f"{tmp_path}/out", denoised=True
+        spark, [f"{tmp_path}/list.txt"], elsewhere, "T1", f"{tmp_path}/found/turns", f"{tmp_path}/out", denoised=True
     )
     assert_rows(written.select("speaker", "subject", "n_runs"), [("SPEAKER_01", "00001", 2)])
 
 
+def test_turns_may_carry_the_ids_of_a_catalogue(spark, tmp_path):
+    names = ["IB-00001.wav", "site/IB-00002.wav", "IB-00003.wav"]
+    audio = write_files(tmp_path / "audio", dict.fromkeys(names, wav_bytes(RAMP)))
+    (tmp_path / "list.txt").write_text("\n".join(names))
+    catalogue = table(spark, "rec_id bigint, file_path string", (7, f"{audio}/{names[0]}"), (8, names[1]))
+    catalogue.write.parquet(f"{tmp_path}/catalogue")
+    table(spark, SCHEMAS["speaker_turns"], (7, 0, 1, "A"), (8, 0, 1, "A")).write.parquet(f"{tmp_path}/turns")
+    turns, output, stored = (f"{tmp_path}/{name}" for name in ("turns", "out", "catalogue"))
+    paths = commands.list_pending(spark, [f"{tmp_path}/list.txt"], audio, turns, output, catalogue=stored)
+    assert_rows(paths.select("subject"), [("00003",)])
+
+
 def test_feature_rows_survive_a_stop_and_are_never_repeated(spark, tmp_path, monkeypatch):
     files = {f"IB-0000{i}.wav": wav_bytes(voice(0.2, 100 + 20 * i)) for i in range(4)}
     odd = {

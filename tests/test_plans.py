@@ -8,7 +8,7 @@ from tests.support import limits, recordings, voice, wav_bytes
 from voxcohort.audio.frames import measure_frames
 from voxcohort.audio.measures import MFCC
 from voxcohort.queries import all_reports
-from voxcohort.runtime import BROADCAST_BYTES, ROWS_PER_TASK, lookup_table
+from voxcohort.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Limit, lookup_table
 
 REPORTS = all_reports()
 
@@ -69,3 +69,23 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, plan_of):
     assert "BroadcastHashJoin" in plan_of(rows.join(lookup_table(summary), "id"))
     with limits(spark, {BROADCAST_BYTES: 1000}):
         assert "Broadcast" not in plan_of(rows.join(lookup_table(summary), "id"))
+
+
+@pytest.mark.parametrize("name", ["denoise_corpus", "isolate_by_turns", "isolate_by_embedding", "segment_clips"])
+def test_audio_is_never_shuffled_even_if_no_lookup_table_may_be_broadcast_whole(
+    spark, study_folder, plan_of, monkeypatch, name
+):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", explain_and_store)
+    with limits(spark, {Limit("spark.sql.autoBroadcastJoinThreshold", 0): -1, BROADCAST_BYTES: 1500}):
+        last = plan_of(REPORTS[name](spark, study_folder))
+    everything = "".join([*plans, last])
+    exchanged = re.findall(r"\) Exchange\nInput.*", everything)
+    assert exchanged and not re.search(r"\b(wav_bytes|pcm)#", "".join(exchanged))
+    for filters in re.findall(r"(?:turns|segments)\.parquet\]\nPushedFilters: (.*)", everything):
+        assert name == "segment_clips" or "LessThanOrEqual(rec_id" in filters

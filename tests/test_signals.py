@@ -3,6 +3,7 @@
 import itertools
 import math
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,9 +26,11 @@ from tests.support import (
 from voxcohort.audio import measures
 from voxcohort.audio.acoustics import acoustic_features, articulation_summary
 from voxcohort.audio.denoise import denoise, noise_profile
-from voxcohort.audio.embedding import embed_clips, onnx_model
-from voxcohort.audio.frames import changes_in, detect_speech, measure_frames
+from voxcohort.audio.embedding import embed_clips
+from voxcohort.audio.frames import changes_in, measure_frames
+from voxcohort.audio.networks import onnx_model
 from voxcohort.audio.resample import resample
+from voxcohort.audio.speech import detect_speech, speech_probabilities, speech_runs
 from voxcohort.plans.corpus import amplitude_audit, store_blocks
 from voxcohort.plans.speakers import clips_of_segments
 from voxcohort.queries import signals
@@ -153,6 +156,41 @@ def test_frame_measures_and_their_changes_equal_their_definitions(audio):
     assert_rows(frames.rows, expected, tolerance=1e-8)
 
 
+def test_frame_reports_of_the_stored_recordings_equal_the_definitions(spark, study_folder):
+    reports = signals.frame_time_features, signals.frame_spectral_features, signals.frame_mfcc, signals.frame_chroma
+    time, *others = ({row[:2]: row[2:] for row in tuples(report(spark, study_folder))} for report in reports)
+    count = 0
+    for row in stored_rows(study_folder, "recordings"):
+        rate, samples = read_wav(row["wav_bytes"]) or (8000, np.zeros((0, 1)))
+        frames = frames_of(mono(samples), rate)
+        count += len(frames)
+        for number in range(1, len(frames), 25):
+            key = row["rec_id"], number
+            found = [*time[key][:3], *[value for report in others for value in report[key]]]
+            assert found == pytest.approx(short_term_measures(frames[number], frames[number - 1], rate), abs=1e-6)
+    assert {len(report) for report in (time, *others)} == {count}
+
+
+def test_resampled_recordings_pass_through_their_source_samples(spark, study_folder):
+    resampled = {}
+    for rec_id, *_, samples in sorted(tuples(signals.resample_recordings(spark, study_folder))):
+        resampled.setdefault(rec_id, []).extend(samples)
+    for row in stored_rows(study_folder, "recordings"):
+        rate, samples = read_wav(row["wav_bytes"]) or (8000, np.zeros((0, 1)))
+        found = resampled.get(row["rec_id"], [])
+        assert len(found) == math.ceil(len(samples) * 16000 / rate)
+        assert rate != 8000 or np.allclose(found[::2], mono(samples), atol=1e-6)
+
+
+def test_articulation_report_counts_the_transitions_of_the_pitch_track(spark, study_folder):
+    voiced, changes = {row[:2]: row[3] > 0 for row in tuples(signals.track_pitch(spark, study_folder))}, Counter()
+    for (rec_id, number), now in voiced.items():
+        if now != voiced.get((rec_id, number - 1), now):
+            changes[rec_id, "onset_bark_3" if now else "offset_bark_3"] += 1
+    report = signals.articulation_features(spark, study_folder).where("measure LIKE '%bark_3'")
+    assert_rows(report.select("rec_id", "measure", "n"), [(*key, count) for key, count in changes.items()])
+
+
 def test_pitch_of_known_voices_noise_and_silence(spark):
     cases = [(65, 8000), (140, 16000), (333, 8000), (210, 44100), (0, 8000)]
     files = {str(case): wav_bytes(voice(0.3, *case), case[1]) for case in cases} | {"flat": CORPUS["offset_only"]}
@@ -209,6 +247,28 @@ def test_speech_detection_takes_the_callers_scorer(blocks):
     assert (start, end) == pytest.approx((1.1, 1.3), abs=0.03)
 
 
+def test_a_network_scores_the_frames_of_the_resampled_signal_against_an_absolute_threshold(spark, audio):
+    def network(samples):
+        return 0.02 + np.lib.stride_tricks.sliding_window_view(samples, 800)[::400].std(axis=1)
+
+    resampled = {}
+    for rec_id, _, _, samples in sorted(tuples(resample(audio))):
+        resampled.setdefault(rec_id, []).extend(samples)
+    scores = speech_probabilities(audio, lambda: network)
+    frames = [(rec_id, *own) for rec_id, whole in resampled.items() for own in enumerate(frames_of(whole, 16000))]
+    assert_rows(scores.drop("rate"), [(*key, 0.02 + np.std(frame)) for *key, frame in frames], tolerance=1e-6)
+    runs = speech_runs(scores.where("rec_id IN (1, 3)"), threshold=0.05).select("rec_id", "start_s", "end_s")
+    assert_rows(runs, [(1, 0.275, 0.825), (1, 1.075, 1.325)])
+
+
+def test_a_tone_has_its_level_in_its_own_bark_band(spark):
+    tone = wav_bytes(np.rint(16384 * np.sin(2 * np.pi * 1000 * np.arange(400) / 8000)))
+    (row,) = measure_frames(decode(recordings(spark, {"tone": tone})), [measures.BARK]).wide().collect()
+    assert row.bark_9 == pytest.approx(20 * math.log10(0.5), abs=0.01)
+    assert max(row.bark_8, row.bark_10, row.bark_18) < -80
+    assert row.bark_19 is None
+
+
 def test_noise_profile_pools_all_windows(audio):
     taper, expected = np.hanning(1025)[:-1], []
     for rec_id, (rate, signal) in SIGNALS.items():
@@ -294,11 +354,11 @@ def test_embeddings_are_alike_for_one_voice_at_any_rate(spark):
     assert low @ high < 0.6
 
 
-def test_a_long_clip_is_embedded_in_pieces_by_the_callers_model(spark, either_way):
-    steps = np.repeat([1000, 2000, 6000], 16000)
-    clips = decode(recordings(spark, {"steps": wav_bytes(steps, 16000)}))
-    embedded = embed_clips(clips, lambda: lambda samples: [32768 * samples.mean(), 1])
-    assert_rows(embedded, [(1, [3000, 1])], tolerance=1e-2)
+def test_a_long_clip_reaches_the_callers_network_whole(spark, either_way):
+    ramp = np.rint(8000 * np.sin(np.linspace(0, np.pi, 8 * 44100)))
+    clips = decode(recordings(spark, {"ramp": wav_bytes(ramp, 44100)}))
+    embedded = embed_clips(clips, lambda: lambda samples: [len(samples), 32768 * samples.std()])
+    assert_rows(embedded, [(1, [8 * 16000, ramp.std()])], tolerance=0.5)
 
 
 def test_an_onnx_network_can_serve_as_the_speaker_model(spark, tmp_path):

@@ -7,17 +7,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import signal_keys
-from voxcohort.audio.frames import changes_in, measure_frames
-from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, VOICING
+from voxcohort.audio.frames import FRAME_TILES, changes_in, measure_tile
+from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, VOICING, Measure
+from voxcohort.audio.tiles import Tile, analyse_tiles
 from voxcohort.operators.features import FeatureTable
+from voxcohort.operators.moments import MOMENTS_TYPE, merge_moments, partial_moments
 from voxcohort.operators.skew import hot_groups_apart
-from voxcohort.operators.summaries import feature_functionals, feature_names, functionals, statistics_as_features
+from voxcohort.operators.summaries import feature_names, functionals, statistics_as_features
 from voxcohort.operators.tracks import PHONATION_MEASURES, PROSODY_MEASURES, phonation_measures, prosody_measures
 from voxcohort.runtime import materialize
 
@@ -26,6 +29,7 @@ _SHORT_TERM = (*_STATIC, *map(changes_in, _STATIC))
 _SPECTRUM = (BARK, MFCC, changes_in(MFCC), changes_in(changes_in(MFCC)))
 _FORMANT_TRACKS = (FORMANTS, changes_in(FORMANTS), changes_in(changes_in(FORMANTS)))
 _ARTICULATION = (*_SPECTRUM, *_FORMANT_TRACKS, changes_in(VOICING))
+_CONTOURS_TYPE = "array<struct<frame_no: bigint, f0: double, amplitude: double, energy: double>>"
 
 SHORT_TERM_MEASURES = tuple(name for measure in _SHORT_TERM for name in measure.names)
 _WHILE_VOICED = tuple(name for measure in _FORMANT_TRACKS for name in measure.names)
@@ -45,48 +49,62 @@ FEATURES = tuple(feature_names(MEASURES))
 
 def articulation_summary(audio: DataFrame) -> DataFrame:
     """Per signal and ``measure``, statistics of the spectrum where voicing starts or stops, and of the formants."""
-    return _articulation(measure_frames(audio, _ARTICULATION), signal_keys(audio))
 
+    def summarise(tile: Tile) -> dict | None:
+        frames = _by_name(tile, _ARTICULATION)
+        return frames and {"moments": partial_moments(_articulation(frames))}
 
-def _articulation(frames: FeatureTable, keys: Sequence[str]) -> DataFrame:
-    formants, spectrum = frames.values(_WHILE_VOICED), frames.values(_AT_TRANSITION)
-    no_onset = F.array_repeat(F.lit(None).cast("double"), len(_AT_TRANSITION))
-    # Most frames are no transition, and their arrays simply end after the formants.
-    values = (
-        F.when(frames.value("delta_voiced") > 0, F.concat(formants, spectrum))
-        .when(frames.value("delta_voiced") < 0, F.concat(formants, no_onset, spectrum))
-        .otherwise(formants)
-    )
-    return feature_functionals(FeatureTable(frames.rows.withColumn("features", values), ARTICULATION_MEASURES), keys)
+    tiles = analyse_tiles(audio, FRAME_TILES, summarise, f"moments {MOMENTS_TYPE}")
+    return _merged(tiles, signal_keys(audio), ARTICULATION_MEASURES)
 
 
 def acoustic_features(audio: DataFrame) -> FeatureTable:
     """One row with ``n_frames`` and the ``FEATURES`` per signal that has a frame. Undefined features are null.
 
-    The audio is analysed once, into a stored frame table from which all four families are derived.
+    The audio is analysed once. A tile leaves only mergeable moments of its frames, and the three contours
+    along which phonation and prosody are measured.
     """
-    keys = signal_keys(audio)
-    frames = measure_frames(audio, [*_SHORT_TERM, *_ARTICULATION, PITCH]).transform(materialize)
-    contours = frames.rows.select(
-        *keys,
-        "frame_no",
-        frames.value("f0").alias("f0"),
-        frames.value("amplitude").alias("amplitude"),
-        (10 * F.log10(frames.value("energy"))).alias("energy_db"),
-    )
+    keys, schema = signal_keys(audio), f"moments {MOMENTS_TYPE}, contours {_CONTOURS_TYPE}"
+    tiles = materialize(analyse_tiles(audio, FRAME_TILES, _summarise_tile, schema))
+    contours = tiles.select(*keys, F.inline_outer("contours")).withColumn("energy_db", 10 * F.log10("energy"))
 
     def along_contours(part: DataFrame, largest: int) -> DataFrame:
         phonation = _in_family("phon", functionals(phonation_measures(part, keys, largest), [*keys, "measure"]))
         prosody = _in_family("pros", functionals(prosody_measures(part, keys, largest), [*keys, "measure"]))
         return phonation.unionByName(prosody)
 
-    summaries = [
-        hot_groups_apart(materialize(contours), keys, along_contours),
-        _in_family("art", _articulation(frames, keys)),
-        _in_family("paa", feature_functionals(frames.select(SHORT_TERM_MEASURES), keys)),
-    ]
-    table = statistics_as_features(reduce(DataFrame.unionByName, summaries), keys, MEASURES)
-    return table.transform(DataFrame.withColumnRenamed, "n", "n_frames")
+    per_frame = [f"{family}_{name}" for family in ("art", "paa") for name in _FAMILIES[family]]
+    summary = hot_groups_apart(contours, keys, along_contours).unionByName(_merged(tiles, keys, per_frame))
+    return statistics_as_features(summary, keys, MEASURES).transform(DataFrame.withColumnRenamed, "n", "n_frames")
+
+
+def _by_name(tile: Tile, measures: Sequence[Measure]) -> dict[str, np.ndarray] | None:
+    """The ``frame_no`` and each measure of a tile's frames."""
+    if not (measured := measure_tile(tile, measures)):
+        return None
+    names = [name for measure in measures for name in measure.names]
+    return {"frame_no": measured[0], **dict(zip(names, measured[1].T, strict=True))}
+
+
+def _articulation(frames: dict[str, np.ndarray]) -> np.ndarray:
+    """A row of ``ARTICULATION_MEASURES`` for each frame, with NaN in those that it takes no part in."""
+    spectrum, change = np.column_stack([frames[name] for name in _AT_TRANSITION]), frames["delta_voiced"][:, None]
+    at_transitions = [np.where(happens, spectrum, np.nan) for happens in (change > 0, change < 0)]
+    return np.column_stack([*[frames[name] for name in _WHILE_VOICED], *at_transitions])
+
+
+def _summarise_tile(tile: Tile) -> dict | None:
+    if not (frames := _by_name(tile, [*_SHORT_TERM, *_ARTICULATION, PITCH])):
+        return None
+    values = np.column_stack([_articulation(frames), *[frames[name] for name in SHORT_TERM_MEASURES]])
+    contours = pa.record_batch({name: frames[name] for name in ("frame_no", "f0", "amplitude", "energy")})
+    listed = pa.ListArray.from_arrays([0, len(contours)], contours.to_struct_array())
+    return {"moments": partial_moments(values), "contours": listed}
+
+
+def _merged(tiles: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    parts = FeatureTable(tiles.select(*keys, F.inline("moments")), names)
+    return parts.named(merge_moments(parts.rows, [*keys, "slot"]), "measure")
 
 
 def _in_family(family: str, summary: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import BLOCK_SCHEMA, FULL_SCALE, signal_keys
-from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
+from voxcohort.audio.tiles import Tile, Tiling, analyse_files, analyse_tiles, split_long
 from voxcohort.matrices import to_lists
-from voxcohort.runtime import lookup_table, task_count
+from voxcohort.runtime import lookup_table
 
 WINDOW, HOP = 1024, 256
 # The gate lies this many standard deviations above a frequency's mean level.
@@ -22,6 +24,7 @@ _TAPER = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(WINDOW) / WINDOW)
 _OVERLAP = WINDOW - HOP
 _TILING = Tiling(step=lambda _rate: HOP, context=lambda _rate: _OVERLAP)
 _MOMENTS = "rate int, n_instants bigint, windows bigint, means array<double>, variances array<double>"
+_CLEANED = f"{BLOCK_SCHEMA}, energy_in double, energy_out double"
 
 
 def _spectra(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,14 +33,21 @@ def _spectra(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return spectra, 10 * np.log10(np.maximum(spectra.real**2 + spectra.imag**2, 10 ** (_FLOOR_DB / 10)))
 
 
-def _level_moments(tile: Tile) -> dict | None:
-    """Each bin's mean and variance over the windows that start in a tile. A shorter signal is padded to one window."""
+def _levels(tile: Tile) -> tuple[int, np.ndarray, np.ndarray] | None:
+    """The windows that start in a tile, and each bin's mean and variance in them. A short signal is padded to one."""
     stop = min(tile.stop + _OVERLAP, tile.n_instants) if tile.n_instants >= WINDOW else WINDOW
     if stop - tile.start < WINDOW:
         return None
     _, levels = _spectra(tile.samples(tile.start, stop))
-    moments = {"means": to_lists(levels.mean(axis=0)[None]), "variances": to_lists(levels.var(axis=0)[None])}
-    return {"rate": [tile.rate], "n_instants": [tile.n_instants], "windows": [len(levels)], **moments}
+    return len(levels), levels.mean(axis=0), levels.var(axis=0)
+
+
+def _level_moments(tile: Tile) -> dict | None:
+    if not (levels := _levels(tile)):
+        return None
+    windows, means, variances = levels
+    moments = {"windows": [windows], "means": to_lists(means[None]), "variances": to_lists(variances[None])}
+    return {"rate": [tile.rate], "n_instants": [tile.n_instants], **moments}
 
 
 def _pool(moments: DataFrame, keys: list[str], deviations: float) -> DataFrame:
@@ -47,9 +57,7 @@ def _pool(moments: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     between = F.when(F.min(mean) < F.max(mean), F.sum(windows * mean * mean) / F.sum(windows) - pooled_mean**2)
     within = F.sum(windows * F.col("variances")[F.col("bin")]) / F.sum(windows)
     return (
-        # The moments are a thirtieth of the audio's size, so even the longest file's fit one task.
-        moments.repartition(task_count(moments.sparkSession), *keys)
-        .select("*", F.posexplode_outer("means").alias("bin", "mean"))
+        moments.select("*", F.posexplode_outer("means").alias("bin", "mean"))
         .groupBy(*keys, "rate", "n_instants", "bin")
         .agg(
             F.sum(windows).alias("n_windows"),
@@ -68,25 +76,50 @@ def noise_profile(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> Data
 
 
 def denoise(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
-    """Mono blocks without the time-frequency cells below the gate, each with ``energy_in`` and ``energy_out``.
+    """Mono blocks without the time-frequency cells below the gate, each with ``energy_in`` and ``energy_out``."""
+    if "wav_bytes" not in audio.columns:
+        return _denoise_blocks(audio, deviations)
+    in_place, spread = denoise_files(audio, deviations)
+    return in_place if spread is None else in_place.unionByName(spread)
+
 
-    A first pass over the audio finds each signal's gate; a second applies it.
+def denoise_files(files: DataFrame, deviations: float = GATE_DEVIATIONS) -> tuple[DataFrame, DataFrame | None]:
+    """``denoise`` in two parts: the blocks that come in order from the task that reads their file, and any others.
+
+    Such a task finds the file's gate and applies it, so the audio is read once and never shuffled.
     """
-    keys = signal_keys(audio)
+
+    def clean(tiles: list[Tile]) -> Iterator[dict]:
+        windows, means, variances = map(np.array, zip(*filter(None, map(_levels, tiles)), strict=True))
+        mean = np.average(means, axis=0, weights=windows)
+        gate = mean + deviations * np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=windows))
+        return (_apply_gate(tile, gate) for tile in tiles)
+
+    whole, long = split_long(files)
+    spread = None if long is None or long.isEmpty() else _denoise_blocks(long, deviations)
+    return analyse_files(whole, _TILING, clean, _CLEANED), spread
+
+
+def _denoise_blocks(blocks: DataFrame, deviations: float) -> DataFrame:
+    """For signals that are spread over tasks: a first pass finds each one's gate, and a second applies it."""
+    keys = signal_keys(blocks)
     gates = (
-        _pool(analyse_tiles(audio, _TILING, _level_moments, _MOMENTS), keys, deviations)
+        _pool(analyse_tiles(blocks, _TILING, _level_moments, _MOMENTS), keys, deviations)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("bin", "gate_db")))["gate_db"].alias("gate"))
     )
-    schema = f"{BLOCK_SCHEMA}, energy_in double, energy_out double"
-    return analyse_tiles(audio.join(lookup_table(gates), keys), _TILING, _apply_gate, schema, extra=["gate"])
+
+    def clean(tile: Tile, gate: pa.ListScalar) -> dict:
+        return _apply_gate(tile, gate.values.to_numpy())
+
+    return analyse_tiles(blocks.join(lookup_table(gates), keys), _TILING, clean, _CLEANED, extra=["gate"])
 
 
-def _apply_gate(tile: Tile, gate: pa.ListScalar) -> dict:
+def _apply_gate(tile: Tile, gate: np.ndarray) -> dict:
     length = tile.stop - tile.start
     hops = -(-length // HOP)
     spectra, levels = _spectra(tile.samples(tile.start - _OVERLAP, tile.start + hops * HOP + _OVERLAP))
-    windows = np.fft.irfft(spectra * (levels >= gate.values.to_numpy() - _GATE_SLACK_DB)) * _TAPER
+    windows = np.fft.irfft(spectra * (levels >= gate - _GATE_SLACK_DB)) * _TAPER
     layers = WINDOW // HOP
     added = sum(windows[layers - 1 - layer :][:hops, layer * HOP : (layer + 1) * HOP] for layer in range(layers))
     cleaned = added.ravel()[:length] * (FULL_SCALE * HOP / (_TAPER @ _TAPER))

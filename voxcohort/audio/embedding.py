@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import signal_keys
+from voxcohort.audio.networks import Loader, Network, on_first_use
 from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
 from voxcohort.audio.tiles import Tile, analyse_tiles
 from voxcohort.matrices import to_lists
 from voxcohort.operators.voices import DIMENSIONS
-from voxcohort.sources.files import locate
 
-SpeakerModel = Callable[[np.ndarray], np.ndarray]
-"""Maps mono float32 samples at 16 kHz to a vector."""
+# One step is longer than any WAV file, so a signal is a single tile.
+_WHOLE_CLIPS = replace(resampling_tiles(MODEL_RATE), step=lambda _rate: 1 << 40)
 
 
-def spectrum_model() -> SpeakerModel:
+def spectrum_model() -> Network:
     """A model without weights: the shape of the clip's long-term spectrum from 60 Hz to 4 kHz.
 
     It tells voices of different pitch and timbre apart, but is no match for a trained network.
@@ -38,44 +36,16 @@ def spectrum_model() -> SpeakerModel:
     return embed
 
 
-def onnx_model(path: str) -> Callable[[], SpeakerModel]:
-    """A loader for an ONNX network on shared storage that maps a batch of waveforms to vectors."""
+def embed_clips(clips: DataFrame, load_network: Loader = spectrum_model) -> DataFrame:
+    """One ``embedding`` per signal in a block table. The clips are spread over all tasks, which each load the network.
 
-    def load() -> SpeakerModel:
-        import onnxruntime
-
-        file_system, located = locate(path)
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        with file_system.open_input_stream(located) as stream:
-            session = onnxruntime.InferenceSession(stream.read(), options)
-        return lambda samples: session.run(None, {session.get_inputs()[0].name: samples[None]})[0]
-
-    return load
-
-
-def embed_clips(clips: DataFrame, load_model: Callable[[], SpeakerModel] = spectrum_model) -> DataFrame:
-    """One ``embedding`` per signal in a block table. Each task loads the model once.
-
-    A long clip is embedded tile by tile, and its vector is the mean weighted by duration. The model
-    always gets at least a second of audio.
+    A speaker network pools over its input, so it gets each clip whole, at 16 kHz and padded to at least a second.
     """
-    keys = signal_keys(clips)
-    loaded: list[SpeakerModel] = []
+    network = on_first_use(load_network)
 
-    def embed(tile: Tile) -> dict:
-        if not loaded:
-            loaded.append(load_model())
-        samples = resample_tile(tile, MODEL_RATE).astype(np.float32)
-        vector = loaded[0](np.pad(samples, (0, max(0, MODEL_RATE - len(samples)))))
-        share = (tile.stop - tile.start) / tile.n_instants
-        return {"part": to_lists(share * np.asarray(vector, np.float64).reshape(1, -1))}
+    def embed(clip: Tile) -> dict:
+        samples = resample_tile(clip, MODEL_RATE)
+        vector = network(np.pad(samples, (0, max(0, MODEL_RATE - len(samples)))))
+        return {"embedding": to_lists(vector.astype(np.float32)[None])}
 
-    return (
-        analyse_tiles(clips, resampling_tiles(MODEL_RATE), embed, "part array<double>")
-        .select(*keys, F.posexplode("part").alias("dimension", "value"))
-        .groupBy(*keys, "dimension")
-        .agg(F.sum("value").cast("float").alias("value"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("embedding"))
-    )
+    return analyse_tiles(clips, _WHOLE_CLIPS, embed, "embedding array<float>")

@@ -7,17 +7,12 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import signal_keys
-from voxcohort.audio.measures import ENERGY, Frames, Measure
+from voxcohort.audio.measures import Frames, Measure
 from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
 from voxcohort.functions.numeric import ColumnOrName, quotient
 from voxcohort.matrices import to_lists
 from voxcohort.operators.features import FeatureTable
-from voxcohort.operators.ordered import Ordered, previous, running_sum, whole_group
-from voxcohort.operators.skew import colocate, hot_groups_apart
-from voxcohort.runtime import materialize
 
 # Flux compares a frame with the previous one, and a change in that or in a change reaches one frame
 # further back. Two steps are at most a frame's length, so that much context is enough on both sides.
@@ -44,54 +39,29 @@ def changes_in(measure: Measure) -> Measure:
     return Measure(tuple(f"delta_{name}" for name in measure.names), compute)
 
 
+FRAME_TILES = Tiling(frame_step, frame_length)
+
+
+def measure_tile(tile: Tile, measures: Sequence[Measure]) -> tuple[np.ndarray, np.ndarray] | None:
+    """The numbers of the whole frames that start in a tile and a row of ``measures`` for each; ``None`` without any."""
+    length, step = frame_length(tile.rate), frame_step(tile.rate)
+    starts = np.arange(tile.start, min(tile.stop, tile.n_instants - length + 1), step)
+    if not starts.size:
+        return None
+    borrowed = min(tile.start // step, _FRAMES_OF_CONTEXT)
+    signal = tile.samples(tile.start - borrowed * step, starts[-1] + length)
+    frames = Frames(np.lib.stride_tricks.sliding_window_view(signal, length)[::step], tile.rate)
+    return starts // step, np.vstack([frames.measure(measure) for measure in measures]).T[borrowed:]
+
+
 def measure_frames(audio: DataFrame, measures: Sequence[Measure]) -> FeatureTable:
     """The ``measures`` of every whole frame, with the signal's keys, its ``rate`` and the ``frame_no`` from 0."""
-    measures = list({measure.names: measure for measure in measures}.values())
 
     def analyse(tile: Tile) -> dict | None:
-        length, step = frame_length(tile.rate), frame_step(tile.rate)
-        starts = np.arange(tile.start, min(tile.stop, tile.n_instants - length + 1), step)
-        if not starts.size:
+        if not (measured := measure_tile(tile, measures)):
             return None
-        borrowed = min(tile.start // step, _FRAMES_OF_CONTEXT)
-        signal = tile.samples(tile.start - borrowed * step, starts[-1] + length)
-        frames = Frames(np.lib.stride_tricks.sliding_window_view(signal, length)[::step], tile.rate)
-        values = np.vstack([frames.measure(measure) for measure in measures]).T[borrowed:]
-        return {"rate": pa.repeat(tile.rate, len(starts)), "frame_no": starts // step, "features": to_lists(values)}
-
-    rows = analyse_tiles(
-        audio, Tiling(frame_step, frame_length), analyse, "rate int, frame_no bigint, features array<double>"
-    )
-    return FeatureTable(rows, [name for measure in measures for name in measure.names])
-
+        numbers, values = measured
+        return {"rate": pa.repeat(tile.rate, len(numbers)), "frame_no": numbers, "features": to_lists(values)}
 
-def detect_speech(audio: DataFrame, scorer: Measure = ENERGY, share_of_mean: float = 0.1) -> DataFrame:
-    """The runs of frames that score above ``share_of_mean`` times their signal's mean, as numbered intervals.
-
-    The score is the first number of ``scorer``, so a voice-activity model can take the place of energy.
-    """
-    keys = signal_keys(audio)
-    frames = measure_frames(audio, [scorer])
-    scores = materialize(frames.rows.select(*keys, "rate", "frame_no", frames.value(scorer.names[0]).alias("score")))
-    frame_no = F.col("frame_no")
-
-    def speech_frames(part: DataFrame, largest: int) -> DataFrame:
-        return (
-            Ordered.of(colocate(part, keys, largest), keys, [frame_no], largest, approximate_place=frame_no)
-            .scan(total=whole_group(F.sum, "score"), frames=whole_group(F.sum, F.lit(1)))
-            .where(F.col("score") > F.col("total") / F.col("frames") * share_of_mean)
-            .scan(previous_no=previous(frame_no))
-            .scan(interval_no=running_sum(F.when(F.col("previous_no") == frame_no - 1, 0).otherwise(1)))
-            .rows
-        )
-
-    return (
-        hot_groups_apart(scores, keys, speech_frames)
-        .groupBy(*keys, "interval_no", "rate")
-        .agg(
-            F.count("*").alias("n_frames"),
-            (F.min(frame_no) * frame_step("rate") / F.col("rate")).alias("start_s"),
-            ((F.max(frame_no) * frame_step("rate") + frame_length("rate")) / F.col("rate")).alias("end_s"),
-        )
-        .drop("rate")
-    )
+    rows = analyse_tiles(audio, FRAME_TILES, analyse, "rate int, frame_no bigint, features array<double>")
+    return FeatureTable(rows, [name for measure in measures for name in measure.names])

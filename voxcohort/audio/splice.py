@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.blocks import block_length, cut_pcm
+from voxcohort.audio.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA, block_length, cut_pcm
 from voxcohort.functions.numeric import quotient
+from voxcohort.operators.in_place import join_in_place
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.operators.voices import SEGMENT_KEY, along_segments
 from voxcohort.runtime import lookup_table, materialize
+from voxcohort.sources.wav import block_columns, read_samples
+
+Finish = Callable[[DataFrame], DataFrame]
+"""What becomes of the blocks of whole signals, such as writing or embedding them."""
 
 
 def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -34,8 +41,40 @@ def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: st
     return placed.rows.withColumn("paste_at", F.col("paste_at") - length)
 
 
+def splice_files(files: DataFrame, cuts: DataFrame, keys: Sequence[str], finish: Finish) -> DataFrame:
+    """``finish`` the signals that ``cuts`` describes, which are identified by its columns ``keys``.
+
+    The cut lists go to the files, and the task that reads a file slices it. So no audio is shuffled, and
+    a signal's blocks come out together and in order. Zeros follow the cuts up to ``n_instants``; a signal
+    without instants gets one empty block.
+    """
+    stretch = F.when(F.col("cut_from") < F.col("cut_to"), F.array("paste_at", "cut_from", "cut_to"))
+    lists = (
+        cuts.groupBy("rec_id", F.struct(*keys).alias("keys"), "n_instants")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("cuts"))
+        .groupBy("rec_id")
+        .agg(F.collect_list(F.struct("keys", "n_instants", "cuts")).alias("signals"))
+    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content, signals in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            rate, channels, _, samples = read_samples(content)
+            for signal in signals:
+                length, step = signal["n_instants"].as_py(), 2 * channels
+                pcm = b"".join(samples[start * step : stop * step] for _, start, stop in signal["cuts"].as_py())
+                padded, empty = pcm.ljust(length * step, b"\0"), [*np.int32([[rate], [channels]]), [0], [0], [b""]]
+                for blocks in block_columns(rate, channels, length, padded) if length else [empty]:
+                    owner = [pa.repeat(signal["keys"][key], len(blocks[0])) for key in keys]
+                    yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
+
+    schema = f"{cuts.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}"
+    return join_in_place(
+        files, lists, "rec_id", lambda listed: finish(listed.select("wav_bytes", "signals").mapInArrow(cut, schema))
+    )
+
+
 def splice(blocks: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The blocks of the signals that ``cuts`` describes, identified by its columns ``keys``.
+    """As ``splice_files``, for audio that is already a block table, and without padding.
 
     Cuts meet blocks in an equi-join on the recording and the second, so a long recording is spread
     over many tasks. A signal without instants gets one empty block.
@@ -81,14 +120,3 @@ def plan_clips(segments: DataFrame, formats: DataFrame, min_seconds: int = 1) ->
         .withColumn("n_cut", F.col("cut_to") - F.col("cut_from"))
         .withColumn("n_instants", F.greatest("n_cut", F.col("rate").cast("bigint") * min_seconds))
     )
-
-
-def cut_clips(blocks: DataFrame, clips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The blocks of the clips that ``plan_clips`` describes, with a block of zeros after each short one."""
-    clips = materialize(clips)
-    missing = F.col("n_instants") - F.col("n_cut")
-    zeros = F.rpad(F.lit(b""), (missing * 2 * F.col("channels")).cast("int"), F.lit(b"\0"))
-    padding = clips.where(missing > 0).select(
-        *keys, "rate", "channels", "n_instants", F.col("n_cut").alias("start_instant"), zeros.alias("pcm")
-    )
-    return splice(blocks, clips, keys).unionByName(padding)

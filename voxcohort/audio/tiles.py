@@ -70,34 +70,56 @@ def analyse_tiles(
 ) -> DataFrame:
     """The signal's keys and the columns of ``schema`` that ``analyse`` derives from each tile.
 
-    The signal's values in the columns ``extra`` are no keys, but further arguments of ``analyse``.
+    A block table's values in the columns ``extra`` are no keys, but further arguments of ``analyse``.
     Files are analysed where they are read, without a shuffle. Only in a corpus of few files, where
     one long recording could keep a single task busy after all others are done, are long ones spread.
     """
-    keys, limit = [name for name in signal_keys(audio) if name not in extra], INSTANTS_PER_TILE.of(audio)
-    output = StructType([*[audio.schema[key] for key in keys], *StructType.fromDDL(schema)]).toNullable()
-    arrow_output = to_arrow_schema(output)
-
-    def analysed(rows: DataFrame, tiles_of: Callable[[pa.RecordBatch, int], Iterable[Tile]]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-                for tile in tiles_of(batch, row):
-                    if columns := analyse(tile, *[batch[name][row] for name in extra]):
-                        count = len(next(iter(columns.values())))
-                        owner = {key: pa.repeat(batch[key][row], count) for key in keys}
-                        yield pa.record_batch(owner | columns, arrow_output)
+    keys = [name for name in signal_keys(audio) if name not in extra]
 
-        return rows.mapInArrow(run, output)
+    def of_assembled(batch: pa.RecordBatch, row: int) -> list[dict | None]:
+        return [analyse(_assembled_tile(batch, row), *[batch[name][row] for name in extra])]
 
     if "wav_bytes" not in audio.columns:
-        return analysed(_regroup(audio, keys, extra, tiling), _assembled_tile)
-    tiles_of_file = partial(_tiles_of_file, tiling, limit)
-    if has_many_files(audio):
-        return analysed(audio, tiles_of_file)
-    is_long = F.length("wav_bytes") > 2 * limit * _TILES_IN_PLACE
-    long_tiles = _regroup(decode(audio.where(is_long), [*keys, *extra]), keys, extra, tiling)
-    in_place = analysed(use_all_cores(audio.where(~is_long)), tiles_of_file)
-    return in_place.unionByName(analysed(long_tiles, _assembled_tile))
+        return _with_keys(_regroup(audio, keys, extra, tiling), keys, of_assembled, schema)
+    whole, long = split_long(audio)
+    in_place = analyse_files(use_all_cores(whole), tiling, partial(map, analyse), schema)
+    return in_place if long is None else in_place.unionByName(analyse_tiles(long, tiling, analyse, schema))
+
+
+def split_long(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files to analyse where they are read, and the blocks of any that could hold up a scan of few files."""
+    if has_many_files(files):
+        return files, None
+    is_long = F.length("wav_bytes") > 2 * INSTANTS_PER_TILE.of(files) * _TILES_IN_PLACE
+    return files.where(~is_long), decode(files.where(is_long), signal_keys(files))
+
+
+def analyse_files(
+    files: DataFrame, tiling: Tiling, analyse: Callable[[list[Tile]], Iterable[dict | None]], schema: str
+) -> DataFrame:
+    """As ``analyse_tiles``, but ``analyse`` gets all the tiles of a readable file, in the task that reads it."""
+    limit = INSTANTS_PER_TILE.of(files)
+
+    def of_file(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
+        tiles = list(_tiles_of_file(tiling, limit, batch, row))
+        return analyse(tiles) if tiles else []
+
+    return _with_keys(files, signal_keys(files), of_file, schema)
+
+
+def _with_keys(
+    rows: DataFrame, keys: Sequence[str], results: Callable[[pa.RecordBatch, int], Iterable[dict | None]], schema: str
+) -> DataFrame:
+    output = StructType([*[rows.schema[key] for key in keys], *StructType.fromDDL(schema)]).toNullable()
+    arrow_output = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            for columns in filter(None, results(batch, row)):
+                count = len(next(iter(columns.values())))
+                yield pa.record_batch({key: pa.repeat(batch[key][row], count) for key in keys} | columns, arrow_output)
+
+    return rows.mapInArrow(run, output)
 
 
 def _tiles_of_file(tiling: Tiling, limit: int, batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
@@ -128,8 +150,8 @@ def _regroup(blocks: DataFrame, keys: Sequence[str], extra: Sequence[str], tilin
     )
 
 
-def _assembled_tile(batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
+def _assembled_tile(batch: pa.RecordBatch, row: int) -> Tile:
     rate, channels, n_instants, number, span = (batch[name][row].as_py() for name in (*_FORMAT, "tile", "span"))
     pieces = batch["pieces"][row].as_py()
     pcm, stop = b"".join(piece["pcm"] for piece in pieces), min((number + 1) * span, n_instants)
-    yield Tile(rate, channels, n_instants, number * span, stop, pieces[0]["start"], memoryview(pcm))
+    return Tile(rate, channels, n_instants, number * span, stop, pieces[0]["start"], memoryview(pcm))

@@ -10,7 +10,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.audio.embedding import onnx_model, spectrum_model
+from voxcohort.audio.embedding import spectrum_model
+from voxcohort.audio.networks import onnx_model
+from voxcohort.audio.speech import SPEECH_PROBABILITY
 from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, Model
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
@@ -28,6 +30,7 @@ from voxcohort.plans import (
     experiments,
     extraction,
     isolation,
+    listening,
     preparation,
     screening,
     speakers,
@@ -40,7 +43,7 @@ from voxcohort.sources.files import absolute, list_files, read_files
 from voxcohort.sources.results import save_results
 from voxcohort.sources.store import publish, read_parquet
 from voxcohort.sources.tables import read_subject_table, read_table, read_wave, stream_table
-from voxcohort.sources.wav import read_recordings
+from voxcohort.sources.wav import read_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
 from voxcohort.sources.worklists import read_worklists
 from voxcohort.streaming import intake, running_totals, sessions
@@ -57,6 +60,12 @@ def _listed_audio(
     return read_worklists(spark, list(worklists), audio), read_recordings(spark, audio, wave, subject_pattern=pattern)
 
 
+def _by_recording(spark: SparkSession, table: str, audio: str, catalogue: str | None) -> DataFrame:
+    """Turns or segments of the files in ``audio``, whose ids are those of a ``catalogue`` if there is one."""
+    rows = read_parquet(spark, table)
+    return with_file_ids(rows, read_parquet(spark, catalogue), audio) if catalogue else rows
+
+
 def _cohort(spark: SparkSession, table: str, wave: WaveName, targets: Sequence[str]) -> tuple[FeatureTable, list[str]]:
     """A labelled subject table and its targets, where ``clinical`` and ``median`` each stand for eleven."""
     own, add_labels = (BASELINE, with_baseline_labels) if wave == BASELINE.name else (FOLLOWUP, with_followup_labels)
@@ -81,12 +90,19 @@ def denoise(spark: SparkSession, worklists: Sequence[str], audio: str, wave: str
 
 
 def find_speakers(
-    spark: SparkSession, audio: str, output: str, model: str | None = None, dimensions: int = DIMENSIONS
+    spark: SparkSession,
+    audio: str,
+    output: str,
+    speech_model: str | None = None,
+    speaker_model: str | None = None,
+    threshold: float = SPEECH_PROBABILITY,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
-    """Find the speech segments and speaker turns of the recordings in a folder, optionally with an ONNX model."""
-    load_model = onnx_model(absolute(spark, model)) if model else spectrum_model
+    """Find the speech segments and speaker turns of the recordings in a folder, optionally with ONNX networks."""
+    speech = onnx_model(absolute(spark, speech_model)) if speech_model else None
+    speaker = onnx_model(absolute(spark, speaker_model)) if speaker_model else spectrum_model
     recordings = read_recordings(spark, audio, wave="")
-    return speakers.find_speakers(recordings, output, load_model=load_model, dimensions=dimensions)
+    return speakers.find_speakers(recordings, output, speech, speaker, threshold, dimensions)
 
 
 def isolate_by_turns(
@@ -97,10 +113,11 @@ def isolate_by_turns(
     turns: str,
     output: str,
     denoised: bool = False,
+    catalogue: str | None = None,
 ) -> DataFrame:
     """Cut each interviewee's speech out of the listed raw or denoised recordings, using diarized turns."""
     listed = _listed_audio(spark, worklists, audio, wave, denoised)
-    return isolation.isolate_by_turns(*listed, read_parquet(spark, turns), output)
+    return isolation.isolate_by_turns(*listed, _by_recording(spark, turns, audio, catalogue), output)
 
 
 def isolate_by_embedding(
@@ -112,24 +129,51 @@ def isolate_by_embedding(
     output: str,
     denoised: bool = False,
     dimensions: int = DIMENSIONS,
+    catalogue: str | None = None,
 ) -> DataFrame:
     """Cut the interviewee's speech out of the listed raw or denoised recordings, finding it by voice similarity."""
     listed = _listed_audio(spark, worklists, audio, wave, denoised)
-    return isolation.isolate_by_embedding(*listed, read_parquet(spark, segments), output, dimensions)
+    return isolation.isolate_by_embedding(*listed, _by_recording(spark, segments, audio, catalogue), output, dimensions)
+
+
+def isolate_from_audio(
+    spark: SparkSession,
+    worklists: Sequence[str],
+    audio: str,
+    wave: str,
+    speech_model: str,
+    speaker_model: str,
+    output: str,
+    threshold: float = SPEECH_PROBABILITY,
+    denoised: bool = False,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Cut the interviewee's speech out of the listed recordings, with nothing but two ONNX networks to go by."""
+    networks = [onnx_model(absolute(spark, path)) for path in (speech_model, speaker_model)]
+    listener = listening.Listener(*networks, threshold, dimensions)
+    return listening.isolate_from_audio(*_listed_audio(spark, worklists, audio, wave, denoised), listener, output)
 
 
 def list_pending(
-    spark: SparkSession, worklists: Sequence[str], audio: str, turns: str, output: str, denoised: bool = False
+    spark: SparkSession,
+    worklists: Sequence[str],
+    audio: str,
+    turns: str,
+    output: str,
+    denoised: bool = False,
+    catalogue: str | None = None,
 ) -> DataFrame:
     """Write a worklist of the listed raw or denoised recordings that have no turns yet."""
     listed = _listed_audio(spark, worklists, audio, wave="")
     pattern = DENOISED_SUBJECT if denoised else RECORDING_SUBJECT
-    return isolation.write_pending_worklist(*listed, read_parquet(spark, turns), output, pattern)
+    return isolation.write_pending_worklist(*listed, _by_recording(spark, turns, audio, catalogue), output, pattern)
 
 
 def extract_features(spark: SparkSession, audio: str, wave: str, output: str) -> DataFrame:
     """Append an acoustic feature row for each new *.wav file in a folder."""
-    return extraction.extract_features(read_recordings(spark, audio, wave, ".wav"), output).rows.drop("features")
+    # The folders of several waves may share an output, and a file name.
+    recordings = read_recordings(spark, audio, wave, ".wav").withColumn("rec_id", F.xxhash64("wave", "rec_id"))
+    return extraction.extract_features(recordings, output).rows.drop("features")
 
 
 def build_study_tables(spark: SparkSession, tables: str, output: str) -> DataFrame:
@@ -198,6 +242,21 @@ def cross_validate(
     return experiments.cross_validate(*cohort, GRIDS[grid], output, threshold, design)
 
 
+def fold_areas(
+    spark: SparkSession,
+    table: str,
+    wave: WaveName,
+    output: str,
+    targets: Sequence[str] = ("clinical",),
+    grid: GridName = "lasso",
+    unshuffled: bool = False,
+    seed: int = SEED,
+) -> DataFrame:
+    """List the ROC AUC of a grid of logistic models in each fold of all cases, shuffled or in the rows' order."""
+    design = Design(test_share=0, seed=seed, shuffle=not unshuffled)
+    return experiments.areas_by_fold(*_cohort(spark, table, wave, targets), GRIDS[grid], output, design)
+
+
 def holdout(
     spark: SparkSession,
     table: str,
@@ -271,15 +330,21 @@ def boosted_search(
 
 
 def change_study(
-    spark: SparkSession, baseline: str, followup: str, output: str, boosted: bool = False, seed: int = SEED
+    spark: SparkSession,
+    baseline: str,
+    followup: str,
+    output: str,
+    method: Literal["logistic", "cross-validated", "boosted"] = "logistic",
+    seed: int = SEED,
 ) -> DataFrame:
     """Predict extreme changes in the screening scores from the changes in the features between two wave tables."""
     changes = change_cases(read_subject_table(spark, baseline, BASELINE), read_subject_table(spark, followup, FOLLOWUP))
-    if boosted:
-        return experiments.search_feature_count(
-            changes, CHANGE_TARGETS, experiments.PLAIN_SEARCH, output, Design(seed=seed)
-        )
-    return experiments.select_and_test(changes, CHANGE_TARGETS, GRIDS["even"], output, design=Design(seed=seed))
+    workflow, candidates = {
+        "logistic": (experiments.select_and_test, GRIDS["even"]),
+        "cross-validated": (experiments.rank_by_cross_validation, GRIDS["lasso"]),
+        "boosted": (experiments.search_feature_count, experiments.PLAIN_SEARCH),
+    }[method]
+    return workflow(changes, CHANGE_TARGETS, candidates, output, design=Design(seed=seed))
 
 
 def fit(
@@ -341,6 +406,7 @@ COMMANDS = (
     find_speakers,
     isolate_by_turns,
     isolate_by_embedding,
+    isolate_from_audio,
     list_pending,
     extract_features,
     build_study_tables,
@@ -351,6 +417,7 @@ COMMANDS = (
     prepare_changes,
     screen,
     cross_validate,
+    fold_areas,
     holdout,
     select_and_test,
     explain,

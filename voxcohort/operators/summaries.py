@@ -35,11 +35,6 @@ def functionals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.where(is_finite("value")).groupBy(*by).agg(F.count("*").alias("n"), *statistics().values())
 
 
-def feature_functionals(table: FeatureTable, by: Sequence[str]) -> DataFrame:
-    """The ``functionals`` of each feature of a table per group, with the feature's name as ``measure``."""
-    return table.named(functionals(table.long(*by), [*by, "slot"]), "measure")
-
-
 def feature_names(measures: Sequence[str]) -> list[str]:
     """The names ``<measure>_<statistic>`` of the features that ``statistics_as_features`` lays out."""
     return [f"{measure}_{statistic}" for measure in measures for statistic in STATISTICS]

@@ -16,7 +16,6 @@ from voxcohort.functions.numeric import is_finite
 from voxcohort.operators.features import melt
 from voxcohort.operators.ordered import Ordered, around, row_number, whole_group
 from voxcohort.operators.skew import colocate
-from voxcohort.runtime import materialize
 
 READING_KEY = ["file_name", "track", "frame_no"]
 TRACKS = ("f0", "amplitude", "energy_db", "zcr", "f1", "f2")
@@ -79,10 +78,13 @@ def phonation_measures(frames: DataFrame, by: Sequence[str], largest: int | None
 
 
 def prosody_measures(frames: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
-    """Pitch and energy of the voiced frames, and the duration and pitch slope of each unbroken stretch."""
+    """Pitch and energy of the voiced frames, and the duration and pitch slope of each unbroken stretch.
+
+    The frames are read twice, so they should be stored.
+    """
     voiced, frame_no = F.col("voiced"), F.col("frame_no")
     known = frames.where(F.col("f0").isNotNull())
-    states = materialize(known.select(*by, frame_no, *_CONTOURS, (F.col("f0") > 0).alias("voiced")))
+    states = known.select(*by, frame_no, *_CONTOURS, (F.col("f0") > 0).alias("voiced"))
     # Consecutive frames in one state keep the same distance between frame number and place.
     placed = Ordered.of(colocate(states, by, largest), [*by, "voiced"], [frame_no], largest, approximate_place=frame_no)
     length = F.count("*")

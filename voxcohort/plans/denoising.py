@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.denoise import denoise
+from voxcohort.audio.denoise import denoise_files
 from voxcohort.functions.names import file_name, subject_of
+from voxcohort.operators.in_place import join_in_place
 from voxcohort.runtime import lookup_table
 from voxcohort.sources.wav import describe, write_wavs
 from voxcohort.sources.worklists import listed_recordings, worklist_entries
@@ -28,8 +31,8 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
         .groupBy("output_name")
         .agg(F.max(line).alias("last_line"), F.max_by("rec_id", line).alias("rec_id"))
     )
-    denoised = denoise(recordings.join(winners, "rec_id").select("output_name", "wav_bytes"))
-    energies = write_wavs(denoised, folder, totals=["energy_in", "energy_out"])
+    names = winners.groupBy("rec_id").agg(F.collect_list("output_name").alias("names"))
+    energies = join_in_place(recordings, names, "rec_id", partial(_write_denoised, folder))
     written = winners.join(energies, "output_name").select("last_line.*", "energy_in", "energy_out")
     levels = [F.sqrt(F.col(f"energy_{side}") / F.col("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]
     status = (
@@ -43,10 +46,17 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
     )
 
 
+def _write_denoised(folder: str, named: DataFrame) -> DataFrame:
+    in_place, spread = denoise_files(named.select(F.explode("names").alias("output_name"), "wav_bytes"))
+    write = partial(write_wavs, folder=folder, totals=["energy_in", "energy_out"])
+    written = write(in_place, in_order=True)
+    return written if spread is None else written.unionByName(write(spread))
+
+
 def _match_lines(worklists: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each line with its subject and, if it can be denoised, its recording and output name."""
     usable = (
-        describe(listed_recordings(recordings, worklists))
+        listed_recordings(describe(recordings), worklists)
         .where(F.col("n_instants") > 0)
         .groupBy("file_path")
         .agg(F.min(F.struct("rec_id", "wave", "rate", "n_instants")).alias("source"))

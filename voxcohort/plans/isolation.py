@@ -13,28 +13,49 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.splice import plan_cuts, splice
+from voxcohort.audio.splice import plan_cuts, splice_files
 from voxcohort.functions.names import RECORDING_SUBJECT, file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
 from voxcohort.operators.turns import BRIDGED, INTERVIEWEE, SPEAKER_KEY, exclusive_runs
 from voxcohort.operators.voices import DIMENSIONS, Voices
 from voxcohort.runtime import literal_table, lookup_table, materialize
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import decode, describe, write_wavs
+from voxcohort.sources.wav import describe, write_wavs
 from voxcohort.sources.worklists import listed_recordings, worklist_entries, write_worklist
 
 
 def cuts_from_turns(turns: DataFrame, formats: DataFrame) -> DataFrame:
     """The cuts that join each interviewee's runs without overlap, for the recordings in ``formats``."""
-    runs = exclusive_runs(turns.join(formats, "rec_id", "left_semi"), [BRIDGED])
+    runs = exclusive_runs(of_recordings(turns, formats), [BRIDGED])
     return plan_cuts(runs.where(F.col("role") == INTERVIEWEE), formats, SPEAKER_KEY, "start_ms")
 
 
-def cuts_from_voices(segments: DataFrame, formats: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def cuts_from_voices(
+    segments: DataFrame,
+    formats: DataFrame,
+    dimensions: int = DIMENSIONS,
+    to_ms: Callable[[str], Column] = partial(to_ticks, per_second=1000),
+) -> DataFrame:
     """The cuts that join the patient's spans, for the recordings in ``formats``."""
-    voices = Voices(segments.join(formats, "rec_id", "left_semi"), dimensions)
-    spans = voices.patient_spans().withColumns({f"{edge}_ms": to_ticks(f"{edge}_s", 1000) for edge in ("start", "end")})
-    return plan_cuts(spans, formats, ["rec_id"], "span_no")
+    spans = Voices(of_recordings(segments, formats), dimensions).patient_spans()
+    timed = spans.withColumns({f"{edge}_ms": to_ms(f"{edge}_s") for edge in ("start", "end")})
+    return plan_cuts(timed, formats, ["rec_id"], "span_no")
+
+
+def of_recordings(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The turns or segments of a batch of recordings. Its range of ids is pushed into their scan."""
+    low, high = batch.agg(F.min("rec_id"), F.max("rec_id")).first()
+    return rows.where(F.col("rec_id").between(low, high)).join(batch, "rec_id", "left_semi")
+
+
+def write_cuts(recordings: DataFrame, cuts: DataFrame, folder: str) -> DataFrame:
+    """Write one file per ``output_name`` of the cuts, straight from the task that reads its recording."""
+    return splice_files(recordings, cuts, ["output_name"], partial(write_wavs, folder=folder, in_order=True))
+
+
+def voice_file_name() -> Column:
+    """The name of the file with the one interviewee that a recording's voices lead to."""
+    return file_name("%s_separated_IB-%s_adolescent_%s.wav", "wave", F.coalesce("subject", F.lit("unknown")), "rec_id")
 
 
 @dataclass(frozen=True)
@@ -66,10 +87,9 @@ def isolate_by_embedding(
     worklists: DataFrame, recordings: DataFrame, segments: DataFrame, folder: str, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Write one file per listed recording with consistent interviewee segments. Returns all written so far."""
-    subject = F.coalesce("subject", F.lit("unknown"))
     route = _Route(
         find_cuts=partial(cuts_from_voices, segments, dimensions=dimensions),
-        output_name=file_name("%s_separated_IB-%s_adolescent_%s.wav", "wave", subject, "rec_id"),
+        output_name=voice_file_name(),
         summary=("sum(n_segments) n_segments", "count(*) n_spans"),
         summary_schema="n_segments bigint, n_spans bigint",
         nothing_found="no consistent interviewee segments",
@@ -85,7 +105,7 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
         described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", "wav_bytes")))
         found = route.find_cuts(described.where(F.col("rate").isNotNull()))
         cuts = materialize(found.withColumn("output_name", route.output_name))
-        digests = write_wavs(splice(decode(batch), cuts, ["output_name"]), f"{folder}/audio")
+        digests = write_cuts(batch, cuts, f"{folder}/audio")
         files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*map(F.expr, route.summary))
         written.write(files.join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")

@@ -2,43 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.embedding import SpeakerModel, embed_clips, spectrum_model
-from voxcohort.audio.frames import detect_speech
-from voxcohort.audio.measures import ENERGY, Measure
-from voxcohort.audio.splice import cut_clips, plan_clips
+from voxcohort.audio.embedding import embed_clips, spectrum_model
+from voxcohort.audio.networks import Loader
+from voxcohort.audio.speech import SPEECH_PROBABILITY, detect_speech, speech_probabilities, speech_runs
+from voxcohort.audio.splice import Finish, plan_clips, splice_files
 from voxcohort.operators.diarization import Linkage, diarize
 from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY
 from voxcohort.runtime import materialize
 from voxcohort.sources.store import publish
-from voxcohort.sources.wav import decode, describe
+from voxcohort.sources.wav import describe
 
 
-def clips_of_segments(recordings: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clips_of_segments(
+    recordings: DataFrame, segments: DataFrame, keys: Sequence[str], finish: Finish = lambda blocks: blocks
+) -> DataFrame:
     """The blocks of one padded clip per segment of a readable recording, with these columns of ``plan_clips``."""
     formats = describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
-    return cut_clips(decode(recordings), plan_clips(segments, formats), keys)
+    return splice_files(recordings, plan_clips(segments, formats), keys, finish)
 
 
 def find_speakers(
     recordings: DataFrame,
     folder: str,
-    scorer: Measure = ENERGY,
-    load_model: Callable[[], SpeakerModel] = spectrum_model,
+    speech_network: Loader | None = None,
+    speaker_network: Loader = spectrum_model,
+    threshold: float = SPEECH_PROBABILITY,
     dimensions: int = DIMENSIONS,
     linkage: Linkage = Linkage(),
 ) -> DataFrame:
     """Detect speech, embed each interval and cluster the vectors. Returns the turns.
 
-    Stores ``segments`` and ``turns``, the inputs of the two isolation routes. Pass a voice-activity
-    ``scorer`` and a speaker network of ``dimensions`` outputs for results of study quality.
+    Stores ``segments`` and ``turns``, the inputs of two isolation routes. Speech is where a voice-activity
+    network scores above the ``threshold``, or without one where the energy is high. Pass both networks for
+    results of study quality; the speaker network must have ``dimensions`` outputs.
     """
-    intervals = materialize(detect_speech(recordings.select("rec_id", "wav_bytes"), scorer))
-    embedded = embed_clips(clips_of_segments(recordings, intervals, SEGMENT_KEY), load_model)
+    audio = recordings.select("rec_id", "wav_bytes")
+    if speech_network:
+        intervals = speech_runs(speech_probabilities(audio, speech_network), threshold)
+    else:
+        intervals = detect_speech(audio)
+    embed = partial(embed_clips, load_network=speaker_network)
+    embedded = clips_of_segments(recordings, materialize(intervals), SEGMENT_KEY, embed)
     segments = publish(folder, segments=embedded)["segments"]
     turns = diarize(segments, linkage, dimensions).select(
         *SEGMENT_KEY, F.format_string("SPEAKER_%02d", "speaker").alias("speaker")

@@ -1,12 +1,14 @@
-"""The subject tables that several reports start from."""
+"""The subject tables and networks that several reports start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voxcohort.audio.networks import Loader, onnx_model
 from voxcohort.operators import labels
 from voxcohort.operators.features import FeatureTable, count_present
-from voxcohort.sources.tables import read_wave
+from voxcohort.sources.tables import read_table, read_wave
 from voxcohort.study import BASELINE, FOLLOWUP
 
 
@@ -33,3 +35,11 @@ def flagged_followup(spark: SparkSession, folder: str) -> FeatureTable:
 def change_report(changes: FeatureTable) -> DataFrame:
     """A change table with the count of its feature changes in place of the changes themselves."""
     return changes.rows.withColumn("n_deltas", count_present()).drop("features")
+
+
+def stored_network(spark: SparkSession, folder: str, name: str) -> Loader:
+    """The study's ``speaker`` or ``voice_activity`` network."""
+    row = read_table(spark, folder, "audio_models").where(F.col("model_name") == name).first()
+    if row is None:
+        raise ValueError(f"audio_models has no network named {name}")
+    return onnx_model(bytes(row.onnx_bytes))

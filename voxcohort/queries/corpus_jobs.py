@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import finite
 from voxcohort.operators import blobs
-from voxcohort.plans import denoising, extraction, isolation
+from voxcohort.plans import denoising, extraction, isolation, listening
 from voxcohort.plans.study_tables import attach_questionnaire, build_study_tables
 from voxcohort.plans.transfer import package_files
+from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import read_table, read_wave
 from voxcohort.study import BASELINE, FOLLOWUP
@@ -39,6 +40,13 @@ def isolate_by_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return isolation.isolate_by_embedding(*inputs, scratch_folder(spark, "isolated")).drop("output_name")
 
 
+def isolate_from_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the interviewee's speech, found by the study's two networks, and report on each readable recording."""
+    listener = listening.Listener(*[stored_network(spark, folder, name) for name in ("voice_activity", "speaker")])
+    inputs = _tables(spark, folder, "worklists", "recordings")
+    return listening.isolate_from_audio(*inputs, listener, scratch_folder(spark, "isolated")).drop("output_name")
+
+
 def pending_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The listed paths that still have to be separated, which are also written as a new worklist."""
     inputs = _tables(spark, folder, "worklists", "recordings", "speaker_turns")

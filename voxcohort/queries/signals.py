@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.audio import denoise, frames
+from voxcohort.audio import denoise, frames, speech
 from voxcohort.audio.acoustics import articulation_summary
 from voxcohort.audio.blocks import with_levels
 from voxcohort.audio.embedding import embed_clips
 from voxcohort.audio.measures import CHROMA, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, Measure
 from voxcohort.audio.resample import resample
+from voxcohort.audio.splice import Finish
 from voxcohort.functions.numeric import quotient
 from voxcohort.plans import corpus
 from voxcohort.plans.speakers import clips_of_segments, find_speakers
+from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import read_table
 
@@ -26,9 +30,9 @@ def _frames(spark: SparkSession, folder: str, *measures: Measure) -> DataFrame:
     return frames.measure_frames(_audio(spark, folder), measures).wide().drop("rate")
 
 
-def _clips(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+def _clips(spark: SparkSession, folder: str, finish: Finish, *keys: str) -> DataFrame:
     inputs = [read_table(spark, folder, name) for name in ("recordings", "voice_segments")]
-    return clips_of_segments(*inputs, ["rec_id", "clip_no", *keys])
+    return clips_of_segments(*inputs, ["rec_id", "clip_no", *keys], finish)
 
 
 def amplitude_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +96,7 @@ def track_pitch(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_speech(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals of every recording whose energy marks them as speech."""
-    return frames.detect_speech(_audio(spark, folder))
+    return speech.detect_speech(_audio(spark, folder))
 
 
 def articulation_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,21 +106,22 @@ def articulation_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_clips(spark: SparkSession, folder: str) -> DataFrame:
     """Cut one clip per speech segment, padded to a second, and describe each clip."""
-    return (
-        with_levels(_clips(spark, folder, "n_cut"))
-        .groupBy("rec_id", "clip_no", "rate", "n_cut", "n_instants")
-        .agg(
-            F.sqrt(F.sum("energy") / F.col("n_instants")).alias("rms"),
-            F.max(F.when(F.col("start_instant") == 0, F.col("first_sample"))).alias("first_sample"),
-        )
-    )
+
+    def measure(clips: DataFrame) -> DataFrame:
+        first_sample = F.max(F.when(F.col("start_instant") == 0, F.col("first_sample"))).alias("first_sample")
+        by_clip = with_levels(clips).groupBy("rec_id", "clip_no", "rate", "n_cut", "n_instants")
+        return by_clip.agg(F.sqrt(F.sum("energy") / F.col("n_instants")).alias("rms"), first_sample)
+
+    return _clips(spark, folder, measure, "n_cut")
 
 
 def embed_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """One speaker vector per speech segment, from the built-in spectrum model."""
-    return embed_clips(_clips(spark, folder, "start_s", "end_s"))
+    """One speaker vector per speech segment, from the study's speaker network."""
+    embed = partial(embed_clips, load_network=stored_network(spark, folder, "speaker"))
+    return _clips(spark, folder, embed, "start_s", "end_s")
 
 
 def diarize_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Speaker turns found from the audio alone, by detecting speech, embedding it and clustering the vectors."""
-    return find_speakers(read_table(spark, folder, "recordings"), scratch_folder(spark, "speakers"))
+    networks = [stored_network(spark, folder, name) for name in ("voice_activity", "speaker")]
+    return find_speakers(read_table(spark, folder, "recordings"), scratch_folder(spark, "speakers"), *networks)

@@ -12,7 +12,7 @@ from voxcohort.operators import tracks
 from voxcohort.operators.skew import hot_groups_apart
 from voxcohort.operators.summaries import functionals
 from voxcohort.plans.extraction import append_track_functionals, merge_tracks_with_questionnaires
-from voxcohort.runtime import scratch_folder
+from voxcohort.runtime import materialize, scratch_folder
 from voxcohort.sources.tables import read_table, read_wave
 from voxcohort.study import BASELINE
 
@@ -33,7 +33,11 @@ def phonation_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def prosody_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each file's pitch and energy contours and of its voiced, unvoiced and paused stretches."""
-    return _summarise(read_table(spark, folder, "frame_tracks"), ["f0", "energy_db"], tracks.prosody_measures)
+
+    def measures(frames: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+        return tracks.prosody_measures(materialize(frames), by, largest)
+
+    return _summarise(read_table(spark, folder, "frame_tracks"), ["f0", "energy_db"], measures)
 
 
 def voicing_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ SCHEMAS = {
     "saved_models": (
         "target_name string, model_name string, term string, coefficient double, center double, spread double"
     ),
+    "audio_models": "model_name string, onnx_bytes binary",
 }
 
 _WAVE_TABLES = {BASELINE: "baseline_wave", FOLLOWUP: "followup_wave"}

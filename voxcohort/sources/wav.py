@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA
@@ -28,9 +28,9 @@ _BYTES_PER_BATCH = 1 << 24
 def read_recordings(
     spark: SparkSession, folder: str, wave: str, suffix: str = "", subject_pattern: str = RECORDING_SUBJECT
 ) -> DataFrame:
-    """The files below ``folder`` as a recordings table. A ``rec_id`` is a hash of the path, so it is stable."""
+    """The files below ``folder`` as a recordings table. Their ``rec_id`` survives a move of the folder."""
     return read_files(spark, folder, suffix).select(
-        F.xxhash64("file_path").alias("rec_id"),
+        _file_id(spark, folder).alias("rec_id"),
         "file_path",
         F.lit(wave).alias("wave"),
         subject_of("file_path", subject_pattern).alias("subject"),
@@ -38,6 +38,21 @@ def read_recordings(
     )
 
 
+def with_file_ids(rows: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
+    """Replace a catalogue's own ``rec_id`` in turns or segments by the one that ``read_recordings`` gives the file.
+
+    The catalogue's ``file_path`` lies below ``folder`` or is relative to it. Rows that it doesn't know are left out.
+    """
+    ids = catalogue.select("rec_id", _file_id(rows.sparkSession, folder).alias("file_id")).distinct()
+    return rows.join(ids, "rec_id").drop("rec_id").withColumnRenamed("file_id", "rec_id")
+
+
+def _file_id(spark: SparkSession, folder: str) -> Column:
+    """A hash of the ``file_path`` from the folder on."""
+    root, path = absolute(spark, folder).rstrip("/") + "/", F.col("file_path")
+    return F.xxhash64(F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path))
+
+
 def parse_wav(head: memoryview, size: int) -> tuple[int, int, int, int] | None:
     """The rate, channels, instants and sample offset of a whole 16-bit PCM WAV file; ``None`` for anything else.
 
@@ -103,7 +118,7 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, wav in enumerate(map(read_samples, batch["wav_bytes"])):
-                for blocks in _block_columns(*wav) if wav else ():
+                for blocks in block_columns(*wav) if wav else ():
                     owner = [pa.repeat(batch[key][row], len(blocks[0])) for key in keys]
                     yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
 
@@ -111,7 +126,7 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
     return files.mapInArrow(cut, f"{files.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}")
 
 
-def _block_columns(rate: int, channels: int, n_instants: int, samples: memoryview) -> Iterator[list]:
+def block_columns(rate: int, channels: int, n_instants: int, samples: bytes | memoryview) -> Iterator[list]:
     """The ``BLOCK_COLUMNS`` of one file, in batches of bounded size and without copying its samples."""
     step = 2 * channels
     block_bytes = rate * step
@@ -137,12 +152,13 @@ def wav_header(rate: int, channels: int, n_instants: int) -> bytes:
     return riff + audio_format + struct.pack("<4sI", b"data", n_instants * step)
 
 
-def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = ()) -> DataFrame:
+def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = (), in_order: bool = False) -> DataFrame:
     """Write one WAV file per ``output_name``. Returns the names, each with the ``pcm_sha256`` of its samples.
 
     The sums of the blocks' columns ``totals`` are returned too, so that the audio needn't be kept for them.
     Blocks stream to the file one by one, so no task holds a recording. A file gets its name only when
-    it is whole, which makes retried and speculative tasks harmless.
+    it is whole, which makes retried and speculative tasks harmless. Blocks that already come ``in_order``,
+    each file's together, are written without a shuffle.
     """
     spark = blocks.sparkSession
     target = absolute(spark, folder)
@@ -163,10 +179,9 @@ def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = ()) -> Da
             file_system.move(partial, posixpath.join(root, name))
             yield pa.RecordBatch.from_pylist([{"output_name": name, "pcm_sha256": digest.hexdigest(), **sums}])
 
-    in_order = (
-        blocks.select("output_name", *BLOCK_COLUMNS, *totals)
-        .repartition(task_count(spark), "output_name")
-        .sortWithinPartitions("output_name", "start_instant")
-    )
+    blocks = blocks.select("output_name", *BLOCK_COLUMNS, *totals)
+    if not in_order:
+        by_file = blocks.repartition(task_count(spark), "output_name")
+        blocks = by_file.sortWithinPartitions("output_name", "start_instant")
     schema = ", ".join(["output_name string", "pcm_sha256 string", *[f"{column} double" for column in totals]])
-    return materialize(in_order.mapInArrow(write, schema))
+    return materialize(blocks.mapInArrow(write, schema))
