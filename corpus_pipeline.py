@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what its predecessor kept, and the folder that holds the labels and the
 benchmark. All but the last return the columns of the documents; the last adds each row's place in the shards.
+
+Every stage reads texts whole, treats a null text as empty, accepts nulls in any other column and passes further
+columns through, whatever their names. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,27 +24,39 @@ from voxcohort.sources.store import StoredTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop every document that scores as such."""
+    """Learn from the labelled documents what is toxic, and drop every document that scores 0.7 or more.
+
+    Repeated rows stay or go together. Unless both toxic and clean documents are labelled, none goes.
+    """
     return train_toxicity_model(docs, read_labels(spark, sf_dir, "toxic")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose SimHashes are linked."""
+    """Keep the document with the least id of each group whose SimHashes are linked.
+
+    Repeated rows are one group, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item, even an edited one."""
+    """Drop every document that holds a benchmark item, even an edited one. Repeated rows stay or go together."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the words."""
+    """Repeat and leave out documents until each source has its share of the words.
+
+    A copy keeps its id. The null source is one of its own, and repeated rows are drawn together.
+    """
     return mix(docs, MIXTURE)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the mix along a Hilbert curve and cut it into shards."""
+    """Order the mix along a Hilbert curve and cut it into shards. Each copy of a row gets a slot of its own.
+
+    ``curve_index``, ``shard`` and ``slot`` replace any columns of those names.
+    """
     return shard_documents(docs)
 
 

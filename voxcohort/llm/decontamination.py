@@ -111,7 +111,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
-    """Add to every row whether it is ``contaminated``, by how many items (``n_items``) and their least ``distance``."""
+    """Add to every row whether it is ``contaminated``, by how many items (``n_items``) and their least ``distance``.
+
+    Texts are searched to their end, as in ``benchmark_matches``; null and empty ones are clean. Repeated rows and
+    rows without an id are judged by their text. Columns of those names are replaced, and an empty table stays empty.
+    """
     found = _matches(docs, benchmark, error_rate, min_words).groupBy("key")
     marked = attach(docs, row_key(), found.agg(F.count("*").alias("n_items"), F.min("distance").alias("distance")))
     count = F.coalesce("n_items", F.lit(0))
@@ -119,7 +123,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
-    """The rows that hold no benchmark item, unchanged."""
+    """The rows that ``mark_contaminated`` finds clean, with all their columns unchanged."""
     leaks = _matches(docs, benchmark, error_rate, min_words).select("key").distinct()
     return attach(docs, row_key(), leaks, "left_anti")
 

@@ -32,7 +32,8 @@ def mark_exact_duplicates(
 
     Texts are compared byte for byte, so a collision of fingerprints costs time but never merges different texts.
     Null and empty texts form one group. Rows that repeat both id and text count as one document and are all marked
-    alike. A row without an id is kept only if no copy has one. Only texts that share a fingerprint are compared.
+    alike. A row without an id is kept only if no copy has one. Only texts that share a fingerprint are compared,
+    in chunks however long they are. Columns with the results' names are replaced, and an empty table stays empty.
     """
     if not 0 < chunk_bytes <= _LONGEST_CHUNK:
         raise ValueError(f"chunk_bytes must lie between 1 and {_LONGEST_CHUNK}")

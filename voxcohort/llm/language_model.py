@@ -44,10 +44,11 @@ class LanguageModel:
     train_tokens: int
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row for each row of ``docs``, in which an empty text consists of its end token.
+        """One row for each row of ``docs``, even a repeated one or one without an id; other columns are ignored.
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a smoothed unigram
-        model, to compare it with. ``n_tokens`` counts its tokens and ``n_known`` those seen in training.
+        model, to compare it with. ``n_tokens`` counts its tokens and ``n_known`` those seen in training. A null
+        or empty text consists of its end token, and no text is too long. An empty table gives no rows.
         """
         frequent = _frequent_tokens(self.vocabulary, LOOKUP_TOKENS.of(docs))
         sent = max(frequent, self.symbols, key=len)

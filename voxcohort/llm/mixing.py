@@ -49,8 +49,9 @@ class Mixture:
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and the words ``taken``.
 
-    Repeated rows all count towards their source and are drawn together. An empty text is drawn like any other and
-    adds no words; a source without words gives no copies.
+    Repeated rows all count towards their source and are drawn together. A null or empty text is drawn like any other
+    and adds no words, and a very long one is taken whole or not at all. A source without words gives no copies. Null
+    ids are allowed, ties in the ranking go by id, other columns are ignored, and an empty table gives no rows.
     """
     rows = _draw(docs, mixture).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -58,7 +59,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as ``plan_mix`` takes it."""
+    """The mixed corpus: each row, with all its columns unchanged, as often as ``plan_mix`` takes it."""
     copies = unused_name(docs, "copies")
     drawn = _draw(docs, mixture).where(F.col("copies") > 0).select("key", F.col("copies").alias(copies))
     taken = attach(docs, draw_key(), drawn, "inner")

@@ -57,7 +57,9 @@ def find_personal_data(
     one seed kind are its leftmost matches that don't overlap, less those that fail its check: octets up to 255,
     12 to 19 digits with a Luhn sum, or 9 to 15 digits for a phone. They have confidence 1. A discovered span never
     overlaps them. ``seeds`` may list the ``value`` of more identifiers that are known, such as customer numbers.
-    Null and empty texts have no spans. A value counts once for a pattern, however often it is repeated.
+
+    Null and empty texts have no spans, and long ones take linear time. A value counts once for a pattern, however
+    often it or its row is repeated. Null ids are allowed, a ``spans`` column is replaced, and an empty table stays so.
     """
     mentions = materialize(_mentions(docs))
     is_seed = F.col("rank") < len(SEED_FORMS)

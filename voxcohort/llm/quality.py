@@ -97,7 +97,11 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """Add the probability of label 1 to every row, without a shuffle. An empty text scores by the intercept."""
+        """Add the probability of label 1 to every row, without a shuffle, replacing a column of that name.
+
+        It depends on the whole text alone, however long, so repeated rows and rows without an id score like any
+        others. A null or empty text scores by the intercept. An empty table stays empty.
+        """
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:

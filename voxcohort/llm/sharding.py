@@ -49,6 +49,8 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[Column | str], shards:
     Each dimension, numeric or not, is cut into ``2 ** bits`` cells at its exact quantiles, nulls first. Rows in one
     cell of all dimensions are ordered by a hash of their id, so even a cell with most of the rows is shared out among
     tasks and shards. Repeated rows get adjoining slots. The rows are shuffled once and come out in curve order.
+    Texts of any length, null ids and other columns pass through, except that the three new ones replace their
+    namesakes. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MOST_CURVE_BITS or bits > 10:
         raise ValueError(f"there must be a shard, and 1 to 10 bits per dimension but {_MOST_CURVE_BITS} at most in all")

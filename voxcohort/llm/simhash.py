@@ -65,15 +65,19 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """For each row: ``doc_id``, its ``fingerprint`` and ``component_id``, the least id that its links reach.
 
-    Fingerprints link if they differ in at most ``radius`` bits. Texts without words link like any others.
-    A null id is never the least, so ``component_id`` is null only if no row of the component has an id.
+    Fingerprints link if they differ in at most ``radius`` bits. All of a text counts, however long; null and empty
+    ones have fingerprint 0 and link like any others. A null id is never the least, so ``component_id`` is null only
+    if no row of the component has an id. Repeated rows stay, other columns are ignored, and an empty table gives none.
     """
     rows = _components(docs, shingle_words, radius)
     return rows.select(F.col("key.id").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One unchanged row of each component: that with the least id, and among several such any one of a fixed text."""
+    """One row of each component of ``near_duplicates``, with all its columns unchanged: that with the least id.
+
+    Among rows that share this id, the one with the least hash of its text stays, and of repeated rows only one.
+    """
     rows = _components(docs, shingle_words, radius)
     is_least = F.col("key.id").eqNullSafe(F.col("component_id"))
     if largest_group(docs, ["doc_id"]) <= 1:

@@ -29,12 +29,16 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """Add the probability of being toxic to every row, without a shuffle. An empty text is judged by its end."""
+        """Add the probability of being toxic to every row, without a shuffle, replacing a column of that name.
+
+        It depends on the whole text alone, however long, so repeated rows and rows without an id score like any
+        others. A null or empty text is judged by its end token. An empty table stays empty.
+        """
         log_odds = self.slope * _contrast(self.models, text_bytes()) + self.intercept
         return docs.withColumn(column, 1 / (1 + F.exp(-log_odds)))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = REJECT_FROM) -> DataFrame:
-        """The rows that score below the threshold, unchanged."""
+        """The rows that score below the threshold, with all their columns unchanged; one exactly on it goes."""
         column = unused_name(docs, "score")
         return self.score(docs, column).where(F.col(column) < threshold).drop(column)
 

@@ -83,7 +83,8 @@ def judge_urls(
     with its own. The longest rule wins, then the one with the longer host, then a block. Where none fits, a page is
     blocked if its canonical URL is that of a ``url`` in ``listed``, and else allowed. A null URL or one without ``://``
     has an empty host and is allowed. Entries without a host are ignored, a null path is empty, and any verdict but
-    block allows.
+    block allows. Repeated entries count once, and every row is judged by its own URL, however long, whatever its id.
+    Columns with the results' names are replaced. Without entries all pages are allowed; an empty table stays empty.
     """
     entries = materialize(_entries(rules, listed))
     count, labels, depth = (value or 0 for value in entries.agg(F.count("*"), F.max("labels"), F.max("depth")).first())
