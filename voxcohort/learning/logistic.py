@@ -7,7 +7,7 @@ together, so the whole grid costs about as many passes as one regression does.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -27,6 +27,9 @@ from voxcohort.operators.metrics import evaluate
 _FOLD_TOLERANCE, _FINAL_TOLERANCE = 1e-5, 1e-9
 # Sums of squared features up to which no sum overflows in double precision, and single precision is a good start.
 _LARGEST_SQUARES, _TAME_SQUARES = 1e200, 1e12
+_SINGLE_PRECISION_STEPS = 200
+# Coefficients that descend together in passes over the cluster; the state of each takes about 250 bytes.
+_COEFFICIENTS_AT_ONCE = 1_000_000
 
 
 class Cases(Protocol):
@@ -102,7 +105,8 @@ def _descend(
         classifier = fits[number].model.classifier
         penalty = np.append(np.ones(fits[number].width), 0) / own.strengths[:, None]
         l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        descents[number] = Descent(l1, l2, own.reached.coefficients, tolerance, noise, classifier.max_steps)
+        steps = classifier.max_steps if precision is np.float64 else _SINGLE_PRECISION_STEPS
+        descents[number] = Descent(l1, l2, own.reached.coefficients, tolerance, noise, steps)
     while trials := {
         number: Candidates(descent.trial.astype(precision), problems[number].reached.left_out[descent.open])
         for number, descent in descents.items()
@@ -168,13 +172,23 @@ def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[i
             yield number, fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy())
 
 
+def _in_batches(fits: Mapping[int, Fit]) -> Iterable[dict[int, Fit]]:
+    batches, coefficients = {}, 0
+    for number, fit in fits.items():
+        coefficients += fit.width * len(fit.model.classifier.strengths) * fit.model.classifier.inner_folds
+        batches.setdefault(coefficients // _COEFFICIENTS_AT_ONCE, {})[number] = fit
+    return batches.values()
+
+
 def fit_logistic_in_cluster(
     data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
     """Fit on training sets of any size; returns the models and their scores."""
     tables = [rows.persist() for rows in (data.cases, synthetic) if rows is not None]
+    cases, outcomes = CasesInCluster(tables, fits, data.n_rows), {}
     try:
-        outcomes = _fit(CasesInCluster(tables, fits, data.n_rows), fits)
+        for batch in _in_batches(fits):
+            outcomes |= _fit(cases, batch)
     finally:
         for rows in tables:
             rows.unpersist()

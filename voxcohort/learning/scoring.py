@@ -19,7 +19,7 @@ from voxcohort.learning.preprocessing import Projection
 from voxcohort.matrices import to_matrix
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.ranking import INTERCEPT, MODEL_KEY
-from voxcohort.runtime import CELLS_PER_TASK
+from voxcohort.runtime import CELLS_PER_TASK, task_count
 
 # A term is held as its slot, center, spread and coefficient.
 _NUMBERS_PER_TERM = 4
@@ -90,8 +90,12 @@ def _margins_by_join(models: DataFrame, table: FeatureTable) -> DataFrame:
     values = table.rows.select("row_id", F.posexplode(F.array_append("features", 1.0)).alias("slot", "value"))
     slot, center, spread, coefficient = (F.col("term")[i] for i in range(_NUMBERS_PER_TERM))
     part = coefficient * (F.col("value") - center) / spread
+    # There are few slots, so each is split among enough salts to give all tasks work.
+    salts = -(-task_count(terms.sparkSession) // (len(table.names) + 1))
+    salted_terms = terms.withColumn("slot", slot.cast("int")).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     return (
-        values.join(terms, F.col("slot") == slot.cast("int"))
+        values.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(salts)))
+        .join(salted_terms, ["slot", "salt"])
         .groupBy(*MODEL_KEY, "row_id")
         .agg(F.when(F.count("value") == F.count("*"), F.sum(part)).alias("margin"))
         .dropna()
