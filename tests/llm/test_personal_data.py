@@ -45,7 +45,7 @@ def test_seed_spans_equal_the_plain_expressions(spark):
     parts = ["a@b.c", "_x@", "1.2.3.", "0255", "256", "4111 1111-1111 1111", "+49 (30) ", "123456", *". 😀-\n"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(400)]
-    rows = find_personal_data(documents(spark, texts), bootstrap=Bootstrap(rounds=0)).collect()
+    rows = find_personal_data(documents(spark, texts), bootstrap=Bootstrap(iterations=0)).collect()
     for row in rows:
         seeds = [(span.kind, span.start, span.end) for span in row.spans if span.kind in PLAIN_FORMS]
         assert seeds == plain_spans(row.text)
@@ -65,8 +65,8 @@ def test_patterns_discover_identifiers_which_induce_further_patterns(spark, any_
         "One hot seed harmless_99 again",
     ]
     docs = documents(spark, texts)
-    assert discovered(find_personal_data(docs, bootstrap=Bootstrap(rounds=1))) == set(handles)
-    assert discovered(find_personal_data(docs, bootstrap=Bootstrap(rounds=2))) == {*handles, "quiet_fox77"}
+    assert discovered(find_personal_data(docs, bootstrap=Bootstrap(iterations=1))) == set(handles)
+    assert discovered(find_personal_data(docs, bootstrap=Bootstrap(iterations=2))) == {*handles, "quiet_fox77"}
 
 
 def test_own_seeds_lead_to_their_kind(spark):

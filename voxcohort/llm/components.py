@@ -13,7 +13,7 @@ from voxcohort.runtime import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For links from a ``high`` to a ``low`` node: each ``node`` but a component's least, with that ``root``.
 
-    The rounds needed grow with the logarithm of a component's size. Each is stored, so none is ever repeated.
+    The steps needed grow with the logarithm of a component's size. Each is stored, so none is ever repeated.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):

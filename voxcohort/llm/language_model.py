@@ -78,7 +78,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, states: int = 8, symbols: int = 20_000, passes: int = 4, seed: int = 42
 ) -> LanguageModel:
-    """Count every token of ``docs``, then run ``passes`` rounds of Baum-Welch over all of its texts.
+    """Count every token of ``docs``, then run ``passes`` of Baum-Welch over all of its texts.
 
     Up to ``symbols`` of the most frequent tokens get emission probabilities of their own. In a pass, each task sums
     the expected counts of its partition, and Spark sums those by symbol. Repeated rows count as often as they occur.

@@ -41,7 +41,7 @@ _SPAN_TYPE = "array<struct<start: bigint, end: bigint, kind: string, value: stri
 class Bootstrap:
     """How far the search goes beyond the seeds."""
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     """The known values that a pattern must surround."""
     min_confidence: float = 0.7
@@ -76,8 +76,8 @@ def find_personal_data(
 
 
 def _propagate(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The ``confidence`` of each ``value`` that is a seed or was discovered; it never falls from round to round."""
-    for _ in range(bootstrap.rounds):
+    """The ``confidence`` of each ``value`` that is a seed or was discovered; no iteration lowers it."""
+    for _ in range(bootstrap.iterations):
         known = materialize(known)
         patterns = (
             join_skewed(graph, known, "value", spread_by="pattern", how="left")
