@@ -54,7 +54,7 @@ def test_both_models_are_distributions_after_any_word(trained):
 
 def test_with_the_same_texts_in_both_classes_each_model_is_plain_kneser_ney(spark):
     texts = ["a b a c", "b c c a b", "c"]
-    model = train_toxicity_model(documents(spark, texts * 2), labels(spark, [0, 0, 0, 1, 1, 1]))
+    model = train_toxicity_model(documents(spark, texts * 2), labels(spark, [0, 0, 0, 1, 1, 1]), min_types=1)
     pairs = Counter(pair for one in texts * 2 for pair in pairwise(["", *one.split(), ""]))
     predecessors = Counter(word for _, word in pairs)
 

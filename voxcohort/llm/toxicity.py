@@ -48,30 +48,40 @@ def train_toxicity_model(
     labels: DataFrame,
     discount: float = 0.75,
     max_examples: int = 20_000,
+    min_types: int = 3,
     table_size: int = 1_000_000,
     seed: int = 42,
 ) -> ToxicityModel:
     """Fit both models to ``labels`` (``doc_id``, ``label``; 1 is toxic), on a sample of at most ``max_examples``.
 
-    Spark counts every bigram of the sample. The models list those that occur more than once, up to the
-    ``table_size`` most frequent, and likewise words and stems; the counts of all others go to the shared backoff.
-    Unless both classes have examples, every score is 0.5.
+    Spark counts every n-gram of the sample. The models list the bigrams, words and stems that occur in at least
+    ``min_types`` ways, up to the ``table_size`` most frequent of each; the counts of all others go to the shared
+    backoff. Unless both classes have examples, every score is 0.5.
     """
     examples = materialize(labelled_examples(docs, labels, max_examples, seed)[0])
+    models = ClassModels.from_counts(_count_expressions(examples, min_types, table_size), discount)
+    contrasts, truths = examples.select(_contrast(models, F.col("text")), "label").toArrow().columns
+    return ToxicityModel(models, *_calibrate(contrasts.to_numpy(), truths.to_numpy()))
+
+
+def _count_expressions(examples: DataFrame, min_types: int, table_size: int) -> ClassCounts:
     trigrams = (
         examples.mapInArrow(_count_trigrams, "code bigint, before int, count bigint, marked bigint")
         .repartition("code")
         .groupBy("code", "before")
         .agg(F.sum("count").alias("count"), F.sum("count").alias("types"), F.sum("marked").alias("marked"))
     )
-    bigrams = materialize(_generalise(trigrams, F.col("code")))
-    words = materialize(_generalise(bigrams, F.col("code").bitwiseAND(LAST_WORD)))
+    all_bigrams, varied = _generalise(trigrams, F.col("code")), F.col("types") >= min_types
+    all_words = _generalise(all_bigrams, F.col("code").bitwiseAND(LAST_WORD))
+    # Stored together, both come from one shuffle, and the millions of rare bigrams are never written.
+    stored = materialize(
+        all_words.withColumn("is_word", F.lit(True)).union(all_bigrams.where(varied).select("*", F.lit(False)))
+    )
+    words, bigrams = stored.where("is_word"), stored.where("NOT is_word")
     stems = _generalise(words, F.shiftright("code", FORM_BITS))
-    totals = [total or 0 for total in words.agg(F.count("*"), F.sum("types"), F.sum("marked")).first()]
-    listed = [most_frequent(rows.where(F.col("count") > 1), table_size).toArrow() for rows in (stems, words, bigrams)]
-    models = ClassModels.from_counts(ClassCounts(*listed, *totals), discount)
-    contrasts, truths = examples.select(_contrast(models, F.col("text")), "label").toArrow().columns
-    return ToxicityModel(models, *_calibrate(contrasts.to_numpy(), truths.to_numpy()))
+    listed = [most_frequent(rows.where(varied), table_size).toArrow() for rows in (stems, words, bigrams)]
+    totals = words.agg(F.count("*"), F.sum("types"), F.sum("marked")).first()
+    return ClassCounts(*listed, *[total or 0 for total in totals])
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
