@@ -8,7 +8,6 @@ probability, and as many are taken from the top as the probabilities sum to.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import uniform_draw
-from voxcohort.llm.tables import attach, join_skewed, row_key, unused_name
+from voxcohort.llm.tables import attach, in_tiles, join_skewed, row_key, unused_name
 from voxcohort.llm.text import whole_text
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.runtime import literal_table, materialize
@@ -133,8 +132,7 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
         .withColumn("chance", rest + tilt)
         .withColumn("odds_ratio", F.coalesce(F.try_divide(draw * (1 - chance), (1 - draw) * chance), F.lit(math.inf)))
     )
-    # Any source may be too large for a task, so all are ranked in tiles.
-    scanned = Ordered.of(ranked, ["origin"], ["odds_ratio", "key"], largest=sys.maxsize).scan(
+    scanned = in_tiles(ranked, ["origin"], ["odds_ratio", "key"]).scan(
         rows_so_far=running_sum("rows"),
         words_so_far=running_sum("words"),
         sample_size=whole_group(F.sum, chance * F.col("rows")),

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import quotient
 from voxcohort.functions.vectors import constant
-from voxcohort.llm.tables import unused_name
-from voxcohort.operators.ordered import Ordered, running_sum
+from voxcohort.llm.tables import in_tiles, unused_name
+from voxcohort.operators.ordered import running_sum
 from voxcohort.runtime import materialize, task_count
 
 # Bits of a sort position: the curve index comes first, and a hash of the id fills the rest.
@@ -93,7 +93,7 @@ def _quantile_scales(points: DataFrame, names: list[str], total: int, cells: int
             F.grouping_id().alias("dimension"), F.count("*").alias("rows")
         )
     )
-    ranked = Ordered.of(counts, ["dimension"], names).scan(through=running_sum("rows")).rows
+    ranked = in_tiles(counts, ["dimension"], names).scan(through=running_sum("rows")).rows
     cell = quotient((F.col("through") - F.col("rows")) * cells, max(total, 1)).alias("cell")
     least = ranked.groupBy("dimension", cell).agg(*[F.min(name).alias(name) for name in names])
     found = sorted(least.where(F.col("cell") > 0).collect(), key=lambda row: -row.cell)

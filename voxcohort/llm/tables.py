@@ -1,10 +1,14 @@
-"""Row identities, and joins that tolerate hot keys."""
+"""Row identities, and joins and orderings that tolerate hot keys."""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.operators.ordered import Ordered
 from voxcohort.runtime import Limit, materialize, task_count
 
 # Bytes of a lookup table, counted as JSON, up to which it is broadcast.
@@ -57,6 +61,11 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how:
     return salted.join(copies.hint("shuffle_hash"), [on, "salt"], how).drop("salt")
 
 
+def in_tiles(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
+    """Order groups of which any may be too large for a task, by cutting all of them into ranges."""
+    return Ordered.of(rows, by, order, largest=sys.maxsize)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``; rows that tie at the border are all left out."""
     # Counts that sum to N take fewer than sqrt(2N) distinct values, so this histogram is always small.
