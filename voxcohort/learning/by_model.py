@@ -6,7 +6,8 @@ spend nearly all their time on scheduling, so each task fits some of the models
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from voxcohort.matrices import group_rows
 from voxcohort.runtime import materialize
 
 _OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
+# Small fits share the overhead of each step, but large ones would spill the cache.
+_VALUES_AT_ONCE, _MOST_AT_ONCE = 400_000, 8
 
 
 def fit_by_model(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dict[int, Outcome], DataFrame]:
@@ -39,12 +42,11 @@ def fit_by_model(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dic
         block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
         all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
         recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
-        for number, fit in hand.items():
-            scored = fit.projection(block.features[fit.scored(block)])
-            outcome, margins = fit_logistic_in_task(fit, _sample(fit, block, recipes), scored)
-            rows = None if outcome.error else fit.score_rows(number, block, margins).to_struct_array()
-            scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows)
-            results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
+        for batch in _batches(hand, block.features.size):
+            samples = {number: _sample(fit, block, recipes) for number, fit in batch.items()}
+            for number, outcome, rows in fit_logistic_in_task(batch, samples, block):
+                scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
+                results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
         return pa.concat_tables(results)
 
     inputs = _task_inputs(oversampler, hands).repartitionById(tasks, "task")
@@ -53,6 +55,14 @@ def fit_by_model(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dic
     return outcomes, fitted.select(F.inline("scores"))
 
 
+def _batches(hand: Mapping[int, Fit], values: int) -> Iterator[dict[int, Fit]]:
+    """Fits of one model that descend together, given the number of feature values in the cohort."""
+    at_once = min(max(_VALUES_AT_ONCE // max(values, 1), 1), _MOST_AT_ONCE)
+    for _, alike in itertools.groupby(hand.items(), lambda entry: entry[1].model):
+        while batch := dict(itertools.islice(alike, at_once)):
+            yield batch
+
+
 def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
     """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
     copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))

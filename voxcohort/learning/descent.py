@@ -32,7 +32,7 @@ class Descent:
     """
 
     def __init__(
-        self, l1: np.ndarray, l2: np.ndarray, start: np.ndarray, tolerance: float, noise: float, max_steps: int
+        self, l1: np.ndarray, l2: np.ndarray, start: np.ndarray, tolerance: float, noise: float, max_steps: np.ndarray
     ):
         self.solution, self.trial, self.open = start.copy(), start, np.arange(len(l1))
         self.converged = np.zeros(len(l1), bool)
@@ -68,7 +68,7 @@ class Descent:
         self.solution[self.open] = self._point
         self.converged[self.open] = (np.abs(self._slope) <= self._tolerance * self._value).all(axis=1) & accepted[:, 0]
         self._steps += 1
-        self._keep(~self.converged[self.open] & (self._steps < self._max_steps))
+        self._keep(~self.converged[self.open] & (self._steps < self._max_steps[self.open]))
 
     def _is_good(self, step: np.ndarray, value: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Whether a step lowers the objective. Where rounding hides that, the slopes tell (Hager and Zhang, 2005)."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,18 @@ class Sample:
     features: np.ndarray
     labels: np.ndarray
     places: np.ndarray
+    _copies: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def features_as(self, precision: np.dtype) -> np.ndarray:
+        """The features in single or double precision, converted only once."""
+        if precision not in self._copies:
+            self._copies[precision] = self.features.astype(precision, copy=False)
+        return self._copies[precision]
 
     def extended(self, other: Sample) -> Sample:
         """These cases followed by the other's."""
-        return Sample(*[np.concatenate(pair) for pair in zip(vars(self).values(), vars(other).values(), strict=True)])
+        pairs = (self.features, other.features), (self.labels, other.labels), (self.places, other.places)
+        return Sample(*map(np.concatenate, pairs))
 
 
 @dataclass(frozen=True)

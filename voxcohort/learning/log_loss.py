@@ -40,7 +40,7 @@ def _lesser_odds(margins: np.ndarray) -> np.ndarray:
 def curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
     """Per candidate, the second derivative of its loss in each coefficient."""
     trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
-    features = sample.features.astype(candidates.coefficients.dtype, copy=False)
+    features = sample.features_as(candidates.coefficients.dtype)
     odds = _lesser_odds(candidates.margins(features))
     variances = odds / (1 + odds) ** 2
     weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
@@ -55,7 +55,7 @@ def loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.nd
     at_once = max(1, _MARGINS_AT_ONCE // len(sums))
     for start in range(0, len(signs), at_once):
         part = slice(start, start + at_once)
-        features, weights = sample.features[part].astype(precision, copy=False), case_weights[part]
+        features, weights = sample.features_as(precision)[part], case_weights[part]
         if candidates.left_out[0] != NO_FOLD:
             outside_fold = sample.places[part] % inner_folds != np.arange(inner_folds)[:, None]
             weights = (weights * outside_fold)[candidates.left_out]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -99,28 +100,41 @@ def _choose_strengths(cases: Cases, solved: Mapping[int, _Problems]) -> dict[int
 def _descend(
     cases: Cases, fits: Mapping[int, Fit], problems: Mapping[int, _Problems], precision: type, tolerance: float
 ) -> dict[int, _Problems]:
-    """Go on with the ``problems`` of each fit, in passes that all share."""
-    descents, noise = {}, 100 * np.finfo(precision).eps
-    for number, own in problems.items():
-        classifier = fits[number].model.classifier
-        penalty = np.append(np.ones(fits[number].width), 0) / own.strengths[:, None]
-        l1, l2 = classifier.l1_ratio * penalty, (1 - classifier.l1_ratio) * penalty
-        steps = classifier.max_steps if precision is np.float64 else _SINGLE_PRECISION_STEPS
-        descents[number] = Descent(l1, l2, own.reached.coefficients, tolerance, noise, steps)
-    while trials := {
-        number: Candidates(descent.trial.astype(precision), problems[number].reached.left_out[descent.open])
-        for number, descent in descents.items()
-        if descent.open.size
-    }:
-        if due := {number: trial for number, trial in trials.items() if descents[number].wants_curvature}:
-            for number, total in cases.total(due, curvature).items():
-                descents[number].rescale(total.reshape(due[number].coefficients.shape))
+    """Go on with the ``problems`` of all fits as one descent, in which narrow fits are padded at the front."""
+    if not problems:
+        return {}
+    numbers, width = list(problems), max(fits[number].width for number in problems) + 1
+    borders = np.cumsum([0, *[len(own.strengths) for own in problems.values()]])
+    (l1, l2, start), steps = np.zeros((3, borders[-1], width)), np.zeros(borders[-1])
+    for number, (first, stop) in zip(numbers, pairwise(borders), strict=True):
+        classifier, own, columns = fits[number].model.classifier, problems[number], fits[number].width + 1
+        l1[first:stop, -columns:-1] = classifier.l1_ratio / own.strengths[:, None]
+        l2[first:stop, -columns:-1] = (1 - classifier.l1_ratio) / own.strengths[:, None]
+        start[first:stop, -columns:] = own.reached.coefficients
+        steps[first:stop] = classifier.max_steps if precision is np.float64 else _SINGLE_PRECISION_STEPS
+    left_out = np.concatenate([own.reached.left_out for own in problems.values()])
+    descent = Descent(l1, l2, start, tolerance, 100 * np.finfo(precision).eps, steps)
+    while descent.open.size:
+        spans = zip(numbers, pairwise(np.searchsorted(descent.open, borders).tolist()), strict=True)
+        cells = {n: np.s_[first:stop, -fits[n].width - 1 :] for n, (first, stop) in spans if first < stop}
+        points, folds = descent.trial.astype(precision), left_out[descent.open]
+        trials = {number: Candidates(points[own], folds[own[0]]) for number, own in cells.items()}
+        losses, (gradients, curvatures) = np.zeros(len(points)), np.zeros((2, *points.shape))
+        if descent.wants_curvature:
+            for number, total in cases.total(trials, curvature).items():
+                curvatures[cells[number]] = total.reshape(trials[number].coefficients.shape)
+            descent.rescale(curvatures)
         for number, total in cases.total(trials, loss_and_gradient).items():
             sums = total.reshape(len(trials[number].left_out), -1)
-            descents[number].advance(sums[:, 0], sums[:, 1:])
+            losses[cells[number][0]], gradients[cells[number]] = sums[:, 0], sums[:, 1:]
+        descent.advance(losses, gradients)
     return {
-        number: _Problems(own.strengths, Candidates(descent.solution, own.reached.left_out), descent.converged.all())
-        for (number, own), descent in zip(problems.items(), descents.values(), strict=True)
+        number: _Problems(
+            problems[number].strengths,
+            Candidates(descent.solution[first:stop, -fits[number].width - 1 :], left_out[first:stop]),
+            descent.converged[first:stop].all(),
+        )
+        for number, (first, stop) in zip(numbers, pairwise(borders), strict=True)
     }
 
 
@@ -196,47 +210,52 @@ def fit_logistic_in_cluster(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(CaseBlock.of, batches):
             for number, fit in fits.items():
-                margins = _margins(outcomes[number], fit.projection(block.features[fit.scored(block)]))
-                if margins is not None:
-                    yield fit.score_rows(number, block, margins)
+                if not outcomes[number].error:
+                    yield _score_rows(number, fit, outcomes[number], block)
 
     return outcomes, data.cases.mapInArrow(score, SCORE_SCHEMA)
 
 
 @dataclass(frozen=True)
 class CasesInTask:
-    """The whole training sample of a single fit, in the memory of the task that fits it."""
+    """The whole training samples of a few fits, in the memory of the task that fits them."""
 
-    fit: Fit
-    sample: Sample
+    fits: Mapping[int, Fit]
+    samples: Mapping[int, Sample]
 
     def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
-        return {number: summand(self.fit, self.sample, request).ravel() for number, request in requests.items()}
+        return {n: summand(self.fits[n], self.samples[n], request).ravel() for n, request in requests.items()}
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
-        folds = self.sample.places % self.fit.model.classifier.inner_folds
         criteria = {}
         for number, own in candidates.items():
-            scored = zip(own.margins(self.sample.features), folds == own.left_out[:, None], strict=True)
-            criteria[number] = np.array([self._area(margins[out], self.sample.labels[out]) for margins, out in scored])
+            classifier, sample = self.fits[number].model.classifier, self.samples[number]
+            left_out = sample.places % classifier.inner_folds == own.left_out[:, None]
+            scored = zip(own.margins(sample.features), left_out, strict=True)
+            areas = [_area(classifier.criterion, margins[out], sample.labels[out]) for margins, out in scored]
+            criteria[number] = np.array(areas)
         return criteria
 
-    def _area(self, margins: np.ndarray, labels: np.ndarray) -> float:
-        """The fit's criterion as ``metrics.evaluate`` defines it."""
-        negatives, positives = (np.sort(-margins[labels == label]) for label in (0, 1))
-        false_alarms = negatives.searchsorted(positives, "right")
-        if self.fit.model.classifier.criterion == "pr_auc":
-            hits = positives.searchsorted(positives, "right")
-            return (hits / (hits + false_alarms)).mean() if positives.size else np.nan
-        beaten_by = (false_alarms + negatives.searchsorted(positives)) / 2
-        return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
+
+def _area(criterion: str, margins: np.ndarray, labels: np.ndarray) -> float:
+    """A criterion as ``metrics.evaluate`` defines it."""
+    negatives, positives = (np.sort(-margins[labels == label]) for label in (0, 1))
+    false_alarms = negatives.searchsorted(positives, "right")
+    if criterion == "pr_auc":
+        hits = positives.searchsorted(positives, "right")
+        return (hits / (hits + false_alarms)).mean() if positives.size else np.nan
+    beaten_by = (false_alarms + negatives.searchsorted(positives)) / 2
+    return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
 
 
-def fit_logistic_in_task(fit: Fit, sample: Sample, scored: np.ndarray) -> tuple[Outcome, np.ndarray | None]:
-    """The model for a whole training sample, and the log odds of the ``scored`` rows."""
-    outcome = _fit(CasesInTask(fit, sample), {0: fit})[0]
-    return outcome, _margins(outcome, scored)
+def fit_logistic_in_task(
+    fits: Mapping[int, Fit], samples: Mapping[int, Sample], block: CaseBlock
+) -> Iterator[tuple[int, Outcome, pa.RecordBatch | None]]:
+    """For fits on whole training samples: each one's number, its model and its scores of the block's cases."""
+    for number, outcome in _fit(CasesInTask(fits, samples), fits).items():
+        yield number, outcome, None if outcome.error else _score_rows(number, fits[number], outcome, block)
 
 
-def _margins(outcome: Outcome, features: np.ndarray) -> np.ndarray | None:
-    return None if outcome.error else features @ outcome.weights + outcome.intercept
+def _score_rows(number: int, fit: Fit, outcome: Outcome, block: CaseBlock) -> pa.RecordBatch:
+    features = fit.projection(block.features[fit.scored(block)])
+    return fit.score_rows(number, block, features @ outcome.weights + outcome.intercept)
