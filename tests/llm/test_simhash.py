@@ -80,7 +80,7 @@ def test_near_copies_go_and_other_texts_stay(spark):
 
 def test_edited_copies_form_the_components_of_all_pairs(spark):
     original = prose(1, 1500, vocabulary=5000)
-    texts = [" ".join([*original[: 25 * i], *prose(i, i % 4), *original[25 * i + i % 3 :]]) for i in range(60)]
+    texts = [" ".join([*original[: 25 * i], *prose(i, i), *original[25 * i + i % 3 :]]) for i in range(60)]
     prints = dict(enumerate(map(plain_simhash, texts)))
     roots = plain_roots(prints, near_pairs(prints, 2))
     assert 1 < len(set(roots.values())) < len(set(prints.values()))
