@@ -12,8 +12,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxcohort.llm.corpus import MIXTURE, read_corpus_table, read_labels, shard_documents
+from voxcohort.llm.corpus import MIXTURE, SCHEMAS, shard_documents
 from voxcohort.llm.decontamination import drop_contaminated
 from voxcohort.llm.mixing import mix
 from voxcohort.llm.sharding import write_shards
@@ -28,7 +29,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Repeated rows stay or go together. Unless both toxic and clean documents are labelled, none goes.
     """
-    return train_toxicity_model(docs, read_labels(spark, sf_dir, "toxic")).drop_toxic(docs)
+    labels = spark.read.schema(SCHEMAS["labels"]).parquet(f"{sf_dir}/labels.parquet")
+    model = train_toxicity_model(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return model.drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a benchmark item, even an edited one. Repeated rows stay or go together."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     go to a new folder under ``spark.checkpoint.dir``.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stored = StoredTable(spark, f"{output}/{name}")
         docs = stored.latest() if stored.commits() else stored.replace(stage(spark, docs, sf_dir))
