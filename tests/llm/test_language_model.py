@@ -10,8 +10,7 @@ import pytest
 
 from tests.llm.texts import ODD_ROWS, ascii_words, documents, prose
 from tests.support import assert_rows
-from voxcohort.llm.hidden_markov import Counts, HiddenMarkov
-from voxcohort.llm.language_model import train_language_model
+from voxcohort.llm.language_model import Counts, HiddenMarkov, train_language_model
 from voxcohort.llm.queries import language_model_scores
 
 

@@ -8,9 +8,15 @@ import xxhash
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, ascii_words, documents, prose
 from tests.support import assert_rows, table
-from voxcohort.llm.components import connected_components
 from voxcohort.llm.queries import simhash_components
-from voxcohort.llm.simhash import covering_masks, drop_near_duplicates, hamming_links, near_duplicates, simhash
+from voxcohort.llm.simhash import (
+    connected_components,
+    covering_masks,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicates,
+    simhash,
+)
 
 ALL_BITS = (1 << 64) - 1
 

@@ -8,9 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_ROWS, area_under_roc, documents, held_out_scores, labels, prose
-from voxcohort.llm.kneser_ney import WORD_BITS, bigram_codes
 from voxcohort.llm.queries import toxicity_scores
-from voxcohort.llm.toxicity import train_toxicity_model
+from voxcohort.llm.toxicity import WORD_BITS, bigram_codes, train_toxicity_model
 
 
 def text(seed, insult=None):

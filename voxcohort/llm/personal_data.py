@@ -129,7 +129,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     last_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start", "rank").rowsBetween(*so_far))
     next_start = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")).rowsBetween(*so_far))
     overlaps = ((last_end > F.col("start")) | (next_start < F.col("end"))).eqNullSafe(True)
-    kept = matches.withColumn("stays", is_seed | ~overlaps).where("stays")
+    kept = matches.withColumn("stays", is_seed | ~overlaps).where(F.col("stays"))
     return kept.select("key", "rank", "start", "end", "value", "patterns")
 
 

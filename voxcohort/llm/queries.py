@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.llm.corpus import (
-    MIXTURE,
-    URL_RULES,
-    held_out,
-    read_corpus_table,
-    read_labels,
-    shard_documents,
-    stored_size,
-)
+from voxcohort.llm.corpus import MIXTURE, SCHEMAS, URL_RULES, held_out, shard_documents, stored_size
 from voxcohort.llm.decontamination import mark_contaminated
 from voxcohort.llm.exact_dedup import mark_exact_duplicates
 from voxcohort.llm.language_model import train_language_model
@@ -29,15 +21,17 @@ from voxcohort.runtime import literal_table
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good. A third of the labels is held out, to judge the classifier by."""
-    docs = read_corpus_table(spark, folder, "documents")
-    model = train_quality_model(docs, read_labels(spark, folder, "quality").where(~held_out(3, 1)))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    labels = spark.read.schema(SCHEMAS["labels"]).parquet(f"{folder}/labels.parquet")
+    model = train_quality_model(docs, labels.where(~held_out(3, 1)).select("doc_id", F.col("quality").alias("label")))
     return _predictions(model.score(docs), 0.5)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic. A third of the labels is held out, to judge the classifier by."""
-    docs = read_corpus_table(spark, folder, "documents")
-    model = train_toxicity_model(docs, read_labels(spark, folder, "toxic").where(~held_out(3, 1)))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    labels = spark.read.schema(SCHEMAS["labels"]).parquet(f"{folder}/labels.parquet")
+    model = train_toxicity_model(docs, labels.where(~held_out(3, 1)).select("doc_id", F.col("toxic").alias("label")))
     return _predictions(model.score(docs), REJECT_FROM)
 
 
@@ -47,7 +41,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     The ``law`` of this layout is that shards have equal numbers of rows. It gives no ``grown_shard``, because adding
     a shard moves every cut.
     """
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
     measured = docs.withColumns({"size": stored_size(), "text_crc32": F.crc32(text_bytes())})
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = shard_documents(measured)
@@ -56,26 +50,29 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
-    plan = plan_mix(read_corpus_table(spark, folder, "documents"), MIXTURE)
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    plan = plan_mix(docs, MIXTURE)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def url_verdicts(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> DataFrame:
     """Whether each page is allowed by the site rules or, where none fits, absent from a list of blocked URLs."""
     rules = literal_table(spark, URL_RULES, "verdict string, host string, path string")
-    judged = judge_urls(read_corpus_table(spark, folder, "pages"), rules, listed)
+    pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{folder}/pages.parquet")
+    judged = judge_urls(pages, rules, listed)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays, the number of copies and the text's SHA-256."""
-    docs = read_corpus_table(spark, folder, "documents").withColumn("text_sha256", F.sha2(text_bytes(), 256))
-    return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    digested = docs.withColumn("text_sha256", F.sha2(text_bytes(), 256))
+    return mark_exact_duplicates(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a hidden Markov and a unigram model; a tenth is held out of both."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
     model = train_language_model(docs.where(~held_out(10, 0)))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     scores = model.score(docs)
@@ -84,7 +81,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how many word edits away the closest is."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.schema(SCHEMAS["benchmark"]).parquet(f"{folder}/benchmark.parquet")
     return mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "n_items", "distance")
 
 
@@ -97,7 +95,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return find_personal_data(read_corpus_table(spark, folder, "documents")).select(
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    return find_personal_data(docs).select(
         "doc_id",
         *map(count, SEED_FORMS),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != DISCOVERED)), 256).alias("base_sha256"),
@@ -108,7 +107,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates and theirs."""
-    components = near_duplicates(read_corpus_table(spark, folder, "documents"))
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    components = near_duplicates(docs)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -112,7 +112,7 @@ def _in_order(rows: DataFrame, positions: DataFrame, column: str) -> tuple[DataF
     sees the same rows. The column becomes a struct whose ``value`` is the position.
     """
     positions, tasks = materialize(positions), task_count(rows.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{task / tasks}D' for task in range(tasks))})")
+    shares = F.lit([task / tasks for task in range(tasks)])
     quantiles = positions.agg(F.percentile_approx(column, shares, max(10_000, 20 * tasks))).first()[0]
     borders = np.unique(np.array(quantiles or [], np.int64)[1:])
 

@@ -13,12 +13,11 @@ from itertools import cycle, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from voxcohort.functions.vectors import constant
-from voxcohort.llm.components import connected_components, local_roots
 from voxcohort.llm.tables import attach, join_skewed, row_key, unused_name
 from voxcohort.llm.text import stretches, text_bytes
 from voxcohort.runtime import Limit, largest_group, materialize
@@ -106,7 +105,8 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         masks = [mask for (mask,) in crowded.select("bucket.mask").distinct().collect()]
         if masks:
             sized = join_skewed(entries, crowded, "bucket", spread_by="fingerprint", how="left")
-            deferred = sized.where(F.col("count").isNotNull()).selectExpr("fingerprint", "bucket.mask AS fixed")
+            in_crowd = sized.where(F.col("count").isNotNull())
+            deferred = in_crowd.select("fingerprint", F.col("bucket.mask").alias("fixed"))
             entries, pending = sized.where(F.col("count").isNull()), materialize(deferred.distinct())
         buckets = entries.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
         shared = buckets.where(F.size("members") > 1).select("members")
@@ -132,6 +132,50 @@ def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch([distinct[roots != distinct], roots[roots != distinct]], ["high", "low"])
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links from a ``high`` to a ``low`` node: each ``node`` but a component's least, with that ``root``.
+
+    Large-star and small-star steps alternate (Kiveris et al. 2014), and their number grows with the logarithm of a
+    component's size. Each is stored, so none is ever repeated.
+    """
+    links = materialize(links.distinct())
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least node that each of ``count`` nodes reaches over the links that one task holds."""
+    roots = np.arange(count)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the low end of each link on to its own least neighbour. Low ends are the hubs, so this join is salted."""
+    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    moved = join_skewed(links, least, "low", spread_by="high", how="left")
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its lower neighbours to the least of them."""
+    least = links.withColumn("least", F.min("low").over(Window.partitionBy("high")))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return least.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+
+
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key``, ``fingerprint``, ``component_id`` and the least fingerprint of its component as ``root``."""
     if shingle_words < 1 or not 0 <= radius <= 6:

@@ -31,7 +31,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def broadcast_if_small(table: DataFrame) -> tuple[DataFrame, bool]:
     """Store a table and measure it. Returns it with the fitting join hint, and whether that is a broadcast."""
     stored = materialize(table)
-    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     small = size <= LOOKUP_BYTES.of(table)
     return stored.hint("broadcast" if small else "shuffle_hash"), small
 
