@@ -67,7 +67,7 @@ def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -
     """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
     copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
     if not oversampler.minorities:
-        return copies.selectExpr("*", "int(NULL) AS group", "bigint(NULL) AS serial")
+        return copies.withColumns({"group": F.lit(None).cast("int"), "serial": F.lit(None).cast("bigint")})
     groups = [{fit.minority for fit in hand.values()} for hand in hands]
     users = [[task for task, own in enumerate(groups) if group in own] for group in range(len(oversampler.minorities))]
     recipes = oversampler.recipes().withColumn("task", F.explode(constant(users, "array<array<int>>")[F.col("group")]))

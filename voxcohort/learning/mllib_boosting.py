@@ -43,7 +43,7 @@ def _fit(data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit)
     settings, as_vector = fit.model.classifier, array_to_vector(F.col("features")).alias("vector")
     projected = project(FeatureTable(data.members([fit.set_id]), data.names), fit.projection).rows
     members = materialize(projected.select("row_id", "label", "trained", as_vector))
-    training = members.where("trained").select("label", "vector")
+    training = members.where(F.col("trained")).select("label", "vector")
     if fit.minority is not None:
         training = training.union(synthetic.where(F.col("group") == fit.minority).select("label", as_vector))
     # A thousand jobs follow, so each of their tasks should have enough to do.

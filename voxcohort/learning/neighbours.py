@@ -47,10 +47,10 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, slac
     points = materialize(points)
     if not slack:
         undivided = _Cells(points.withColumn("cell", F.lit(0)), centres={})
-        queries = undivided.points.where("asks").withColumn("probe", F.lit(0))
+        queries = undivided.points.where(F.col("asks")).withColumn("probe", F.lit(0))
         return _nearest(undivided.search(queries, k), k).drop("probe")
     cells = _Cells.divide(points, sizes)
-    asking = cells.points.where("asks")
+    asking = cells.points.where(F.col("asks"))
     at_home = materialize(_nearest(cells.search(asking.withColumn("probe", F.lit(0)), k), k))
     reach = at_home.where(F.col("position") == k).select(*_POINT_KEY, F.col("distance").alias("reach"))
     searchers = asking.join(reach, _POINT_KEY, "left").fillna(np.inf, ["reach"])

@@ -87,7 +87,7 @@ def feature_statistics(data: TrainingSets, set_ids: Sequence[int], with_informat
     if per_task := columns_per_task(FeatureTable(data.cases, data.names), data.n_rows, len(set_ids)):
         return _statistics_by_columns(data, set_ids, with_information, per_task)
     by = ["set_id", "slot"]
-    values = FeatureTable(data.members(set_ids).where("trained"), data.names).long("set_id", "row_id", "label")
+    values = FeatureTable(data.members(set_ids).where(F.col("trained")), data.names).long("set_id", "row_id", "label")
     scaling = robust_scaling(values, by, data.n_rows)
     if not with_information:
         return scaling.select(*by, "center", "spread", F.lit(0.0).alias("mi"))

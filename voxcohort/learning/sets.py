@@ -130,7 +130,8 @@ class TrainingSets:
     @classmethod
     def unlabelled(cls, table: FeatureTable) -> TrainingSets:
         """A single set of all complete rows, for steps that need no target."""
-        cases = table.complete().rows.selectExpr("row_id", "features", "array(0Y) AS labels", "array(0L) AS places")
+        labels, places = F.array(F.lit(0).cast("tinyint")), F.array(F.lit(0).cast("bigint"))
+        cases = table.complete().rows.select("row_id", "features", labels.alias("labels"), places.alias("places"))
         stored = materialize(cases)
         n_rows = stored.count()
         return cls(stored, table.names, [TrainingSet("", ALL_CASES, (n_rows, 0), (0, 0))], n_rows)

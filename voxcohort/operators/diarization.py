@@ -43,13 +43,14 @@ def diarize(
     def speakers(usable: Ordered) -> DataFrame:
         points = (
             usable.scan(segment_no=row_number())
-            .rows.where("array_min(embedding) < 0 OR array_max(embedding) > 0")
+            .rows.where((F.array_min("embedding") < 0) | (F.array_max("embedding") > 0))
             .select(*SEGMENT_KEY, "segment_no", F.lit(1.0).alias("size"), unit_vector("embedding").alias("centroid"))
         )
         clustered = _cluster(points, linkage, stretch).drop("size", "centroid")
         by_cluster = Ordered.of(clustered, ["rec_id"], ["cluster", "segment_no"], usable.largest)
-        counted = by_cluster.scan(n=running_sum(F.expr("int(segment_no = cluster)")))
-        return counted.rows.selectExpr("rec_id", "segment_no", "start_s", "end_s", "int(n - 1) AS speaker")
+        counted = by_cluster.scan(n=running_sum((F.col("segment_no") == F.col("cluster")).cast("int")))
+        speaker = (F.col("n") - 1).cast("int").alias("speaker")
+        return counted.rows.select("rec_id", "segment_no", "start_s", "end_s", speaker)
 
     return along_segments(segments, has_vector(dimensions), speakers)
 

@@ -25,7 +25,7 @@ def timed_turns(turns: DataFrame) -> DataFrame:
     """The turns that last at least a millisecond, with ``start_ms`` and ``end_ms``. Works on streams."""
     return turns.select(
         *SPEAKER_KEY, to_ticks("start_s", 1000).alias("start_ms"), to_ticks("end_s", 1000).alias("end_ms")
-    ).where("0 <= start_ms AND start_ms < end_ms")
+    ).where((F.col("start_ms") >= 0) & (F.col("start_ms") < F.col("end_ms")))
 
 
 def merge_intervals(
@@ -80,12 +80,14 @@ def active_speakers(turns: DataFrame) -> DataFrame:
             .agg(F.min("slice_no").alias("first"), F.max("slice_no").alias("next"))
         )
         # A span joins the intervals that it covers, and tells the two around it where they end and begin.
-        members = explode_range(numbered, F.col("first") - 1, F.col("next"), "slice_no", largest).selectExpr(
+        slice_no, first, after = F.col("slice_no"), F.col("first"), F.col("next")
+        start, end = F.col("start_ms"), F.col("end_ms")
+        members = explode_range(numbered, first - 1, after, "slice_no", largest).select(
             "rec_id",
             "slice_no",
-            "CASE slice_no WHEN first THEN start_ms WHEN next THEN end_ms END AS begins",
-            "CASE slice_no + 1 WHEN first THEN start_ms WHEN next THEN end_ms END AS ends",
-            "CASE WHEN first <= slice_no AND slice_no < next THEN speaker END AS speaker",
+            F.when(slice_no == first, start).when(slice_no == after, end).alias("begins"),
+            F.when(slice_no + 1 == first, start).when(slice_no + 1 == after, end).alias("ends"),
+            F.when((first <= slice_no) & (slice_no < after), F.col("speaker")).alias("speaker"),
         )
         return (
             members.groupBy("rec_id", "slice_no")
@@ -95,7 +97,7 @@ def active_speakers(turns: DataFrame) -> DataFrame:
                 F.count("speaker").cast("int").alias("n_speakers"),
                 F.sort_array(F.collect_list("speaker")).alias("speakers"),
             )
-            .where("n_speakers > 0")
+            .where(F.col("n_speakers") > 0)
             .drop("slice_no")
         )
 
@@ -112,10 +114,10 @@ def exclusive_runs(turns: DataFrame, modes: Sequence[str] = (EXACT, BRIDGED)) ->
     def runs(distinct: DataFrame, largest: int) -> DataFrame:
         # In order of start, only the turn that reaches furthest can be alone before the next one starts.
         # A turn by another speaker contests the floor until the shorter of the two ends.
-        contest = F.expr(
-            "CASE WHEN NOT speaker <=> ahead.speaker THEN greatest(start_ms, least(end_ms, nvl(ahead.end_ms, 0))) END"
-        )
-        after_silence = F.expr("CASE WHEN start_ms > ahead.end_ms THEN start_ms END")
+        start, ahead_end = F.col("start_ms"), F.col("ahead.end_ms")
+        shorter_end = F.least("end_ms", F.coalesce(ahead_end, F.lit(0)))
+        contest = F.when(~F.col("speaker").eqNullSafe(F.col("ahead.speaker")), F.greatest(start, shorter_end))
+        after_silence = F.when(start > ahead_end, start)
         reach = F.struct("end_ms", "speaker")
         pieces = (
             Ordered.of(distinct, ["rec_id"], _TURN_ORDER, largest)
@@ -127,13 +129,14 @@ def exclusive_runs(turns: DataFrame, modes: Sequence[str] = (EXACT, BRIDGED)) ->
             .scan(contested_until=running_max(contest), alone_from=running_max(F.coalesce(contest, after_silence)))
             .rows.withColumn("leader", F.greatest("ahead", reach))
             .withColumn("alone_until", F.least("leader.end_ms", "next_ms"))
-            .where("alone_from < alone_until")
+            .where(F.col("alone_from") < F.col("alone_until"))
         )
+        bridged_until = F.coalesce("next_ms", F.col("leader.end_ms") - 1)
         readings = {
-            EXACT: "alone_from AS run, alone_until AS until_ms",
-            BRIDGED: "contested_until AS run, nvl(next_ms, leader.end_ms - 1) AS until_ms",
+            EXACT: (F.col("alone_from").alias("run"), F.col("alone_until").alias("until_ms")),
+            BRIDGED: (F.col("contested_until").alias("run"), bridged_until.alias("until_ms")),
         }
-        each_mode = F.inline(F.array(*[F.expr(f"struct('{mode}' AS mode, {readings[mode]})") for mode in modes]))
+        each_mode = F.inline(F.array(*[F.struct(F.lit(mode).alias("mode"), *readings[mode]) for mode in modes]))
         return (
             pieces.select("rec_id", "leader.speaker", _role("leader.speaker"), "alone_from", each_mode)
             .groupBy(*SPEAKER_KEY, "role", "mode", "run")

@@ -29,7 +29,7 @@ MAX_GAP_S = 20.0
 
 def along_segments(segments: DataFrame, keep: Column, compute: Callable[[Ordered], DataFrame]) -> DataFrame:
     """Apply ``compute`` to each recording's distinct segments that have a duration and meet ``keep``, in time order."""
-    has_duration = F.expr("0 <= start_s AND start_s < end_s") & is_finite("end_s")
+    has_duration = (F.col("start_s") >= 0) & (F.col("start_s") < F.col("end_s")) & is_finite("end_s")
 
     def in_time_order(part: DataFrame, largest: int) -> DataFrame:
         distinct = colocate(part.where(has_duration & keep), ["rec_id"], largest).dropDuplicates(SEGMENT_KEY)

@@ -89,4 +89,4 @@ def rank_features(data: TrainingSets, count: int = 100) -> DataFrame:
 def selected_features(ranking: DataFrame) -> DataFrame:
     """Per target, the names of the ``selected`` features in their original order, for ``FeatureTable.select``."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "feature")))["feature"]
-    return ranking.where("selected").groupBy("target").agg(in_order.alias("selected"))
+    return ranking.where(F.col("selected")).groupBy("target").agg(in_order.alias("selected"))

@@ -50,7 +50,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     while count := folders.count():
         spread = folders.repartition(min(count, task_count(spark)))
         levels.append(materialize(spread.mapInArrow(list_folders, "file_path string, size bigint, is_folder boolean")))
-        folders = levels[-1].where("is_folder").select("file_path")
+        folders = levels[-1].where(F.col("is_folder")).select("file_path")
     return reduce(DataFrame.unionByName, levels).where(F.col("size").isNotNull()).drop("is_folder")
 
 

@@ -38,7 +38,7 @@ class KeyedTable:
         rows = self._read(live)
         if near is not None and live:
             buckets = near.select(self._bucket()).distinct().toArrow().column(0).to_pylist()
-            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
+            rows = rows.where(F.col("bucket").isin(buckets))
         return (self._newest(rows) if len(live) > 1 else rows).drop("batch_id", "bucket")
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
