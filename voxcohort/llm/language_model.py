@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxcohort.llm.tables import most_frequent
@@ -32,12 +33,13 @@ LOOKUP_TOKENS = Limit("spark.voxcohort.llm.lookupTokens", 400_000)
 # What is added to every token's count, and to the unseen token's count of zero.
 SMOOTHING = 0.1
 
-_PORTION_BYTES = 3 << 20
+# Tokens and their state probabilities take many times the memory of their texts, so tasks get small batches.
+_BATCH_BYTES, _PORTION_BYTES = 3 << 20, 4 << 20
 # Longer tokens are never sent to the tasks, so that a bound on their number also bounds their bytes.
 _LONGEST_SENT_TOKEN = 64
 _PIECE_TOKENS = 1024
 # Tokens whose forward probabilities are held at once.
-_GROUP_TOKENS = 1 << 19
+_GROUP_TOKENS = 1 << 17
 # Imagined observations that keep every probability above zero.
 _PRIOR_STEPS, _PRIOR_TOKENS_PER_SYMBOL = 0.1, 0.1
 
@@ -193,9 +195,10 @@ class LanguageModel:
         """
         frequent = _frequent_tokens(self.vocabulary, LOOKUP_TOKENS.of(docs))
         sent = max(frequent, self.symbols, key=len)
-        texts = materialize(
-            _score_symbols(docs, self.chain, sent).withColumn("row", F.monotonically_increasing_id())
-        )
+        with _small_batches(docs.sparkSession):
+            texts = materialize(
+                _score_symbols(docs, self.chain, sent).withColumn("row", F.monotonically_increasing_id())
+            )
         # Frequent tokens never get here, and a token that is hot only in these texts is left to the skew join.
         looked_up = (
             texts.select("row", F.explode("others").alias("token"))
@@ -227,7 +230,8 @@ def train_language_model(
     """
     texts = docs.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
-    vocabulary = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+    with _small_batches(docs.sparkSession):
+        vocabulary = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     distinct, total = (value or 0 for value in vocabulary.agg(F.count("*"), F.sum("count")).first())
     # Tokens that occur once stay with the last symbol, and so show each state how often to expect new ones.
     own = _frequent_tokens(vocabulary.where(F.col("count") > 1), symbols)
@@ -239,6 +243,18 @@ def train_language_model(
     return LanguageModel(chain, own, vocabulary, distinct, total)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the Arrow batches of the jobs that run in this block, and then restore the session's own setting."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _log_unseen(tokens: int, distinct: int) -> float:
     """The unseen token's log10 probability. A seen one's is higher by its gain, ``log10(1 + count / SMOOTHING)``."""
     return math.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
@@ -265,8 +281,10 @@ def _places(tokens: pa.Array, listed: pa.Array) -> np.ndarray:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in portions(batch["text"], 4 * _PORTION_BYTES):
+        for rows in portions(batch["text"], _PORTION_BYTES):
             yield pa.record_batch(pc.value_counts(_tokenize(batch["text"][rows])[0]).flatten(), ["token", "count"])
+    # A worker outlives its task, and would otherwise keep this memory from the executor's later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def _expected_counts(texts: DataFrame, chain: HiddenMarkov, own: pa.Array) -> Counts:
@@ -284,11 +302,13 @@ def _expected_counts(texts: DataFrame, chain: HiddenMarkov, own: pa.Array) -> Co
             for rows in portions(batch["text"], _PORTION_BYTES):
                 tokens, lengths = _tokenize(batch["text"][rows])
                 chain.add_expected_counts(_places(tokens, own), lengths, as_counts(matrix))
+        pa.default_memory_pool().release_unused()
         met = np.flatnonzero(matrix.any(axis=1))
         yield pa.record_batch([met, *matrix[met].T], ["row", *names])
 
     partial = texts.mapInArrow(expect, ", ".join(["row bigint", *[f"{name} double" for name in names]]))
-    row, *sums = partial.groupBy("row").sum(*names).toArrow().columns
+    with _small_batches(texts.sparkSession):
+        row, *sums = partial.groupBy("row").sum(*names).toArrow().columns
     summed = np.zeros(shape)
     summed[row.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
     return as_counts(summed)
@@ -301,7 +321,7 @@ def _score_symbols(docs: DataFrame, chain: HiddenMarkov, sent: pa.Table) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(batch["text"], 2 * _PORTION_BYTES):
+            for rows in portions(batch["text"], _PORTION_BYTES):
                 tokens, lengths = _tokenize(batch["text"][rows])
                 places, starts = _places(tokens, listed), np.cumsum(lengths) - lengths
                 rare, missing, gain = places >= last_symbol, places == len(listed), gains[places]
@@ -317,6 +337,7 @@ def _score_symbols(docs: DataFrame, chain: HiddenMarkov, sent: pa.Table) -> Data
                     "others": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_missing)), tokens.filter(missing)),
                 }
                 yield pa.record_batch(columns)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(
         score,
