@@ -101,3 +101,13 @@ def test_empty_tables(spark, no_docs):
 def test_report_predicts_held_out_texts_better_than_unigrams(spark, study_folder):
     rows = language_model_scores(spark, study_folder).where("held_out").collect()
     assert sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows) > 0.15
+
+
+def test_the_sessions_batch_size_is_left_as_it_was(spark, odd_docs):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "40m")
+    try:
+        train_language_model(odd_docs, passes=1).score(odd_docs)
+        assert spark.conf.get(setting) == "40m"
+    finally:
+        spark.conf.unset(setting)
