@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, limits, read_wav, recordings, table, voice, wav_bytes
 from voxcohort import commands
@@ -191,7 +192,7 @@ def test_study_table_takes_the_best_route_and_reports_each_stage(spark, tmp_path
     own_segments = [(rec_id, *own) for rec_id in (1, 2) for own in ((0, 1, INTERVIEWER), (1, 1.03125, PATIENT))]
     inputs = table(spark, SCHEMAS["speaker_turns"], *own_turns), table(spark, SCHEMAS["voice_segments"], *own_segments)
     answers = {"T1": table(spark, "subject_id bigint, score double", (1, 7), (2, 8), (2, 9))}
-    build_study_tables(recordings(spark, files).where("rec_id = 1"), *inputs, answers, str(tmp_path))
+    build_study_tables(recordings(spark, files).where(F.col("rec_id") == 1), *inputs, answers, str(tmp_path))
     first_file = tmp_path / "denoised" / "T1_IB-00001_1.wav"
     stamp = first_file.stat().st_mtime_ns
     build_study_tables(recordings(spark, files), *inputs, answers, str(tmp_path))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, mono, read_wav, stored_rows, tuples
 from voxcohort.queries import corpus_jobs, signals, speakers, streams
@@ -48,12 +49,12 @@ def isolated(spark, study_folder, catalogue):
                 pieces[tuple(key)].append(samples[start * rate // 1000 : end * rate // 1000])
         return {key: np.vstack(own) for key, own in pieces.items()}
 
-    interviewees = speakers.speaker_roles(spark, study_folder).where("role = 'adolescent'")
+    interviewees = speakers.speaker_roles(spark, study_folder).where(F.col("role") == "adolescent")
     runs = speakers.exclusive_runs(spark, study_folder).join(interviewees, ["rec_id", "speaker"])
     spans = speakers.merge_patient_segments(spark, study_folder)
     return (
-        sliced(runs.where("mode = 'bridged'").select("rec_id", "speaker", "start_ms", "end_ms")),
-        sliced(spans.selectExpr("rec_id", "bigint(start_s * 1000)", "bigint(end_s * 1000)")),
+        sliced(runs.where(F.col("mode") == "bridged").select("rec_id", "speaker", "start_ms", "end_ms")),
+        sliced(spans.select("rec_id", *[(F.col(name) * 1000).cast("bigint") for name in ("start_s", "end_s")])),
     )
 
 
@@ -63,7 +64,7 @@ def test_amplitude_audit(spark, study_folder, catalogue):
         (rec_id, "ok", rate, x.shape[1], len(x), len(x) / rate, x.min() / 32767, x.max() / 32767, x.mean() / 32767)
         for rec_id, (rate, x) in sounds.items()
     ]
-    assert_rows(signals.amplitude_audit(spark, study_folder).where("status = 'ok'"), expected, tolerance=1e-12)
+    assert_rows(signals.amplitude_audit(spark, study_folder).where(F.col("status") == "ok"), expected, tolerance=1e-12)
 
 
 def test_denoising_report(spark, study_folder, catalogue, lines):
@@ -79,7 +80,7 @@ def test_denoising_report(spark, study_folder, catalogue, lines):
         taken.add(name)
     report = corpus_jobs.denoise_corpus(spark, study_folder)
     assert_rows(report.drop("rms_out"), expected)
-    assert report.where("rms_out >= rms_in AND rms_out > 0").isEmpty()
+    assert report.where((F.col("rms_out") >= F.col("rms_in")) & (F.col("rms_out") > 0)).isEmpty()
 
 
 def test_both_isolation_routes(spark, study_folder, catalogue, lines, isolated):
@@ -131,4 +132,4 @@ def test_study_table(spark, study_folder, catalogue, isolated):
             expected.append((rec_id, route, kept, n_frames, *(matches[0] if len(matches) == 1 else (None, None))))
     report = corpus_jobs.recordings_to_study_table(spark, study_folder)
     assert_rows(report.drop("wave", "subject", "energy_mean"), expected)
-    assert report.where("(energy_mean IS NULL) != (n_frames = 0)").isEmpty()
+    assert report.where(F.col("energy_mean").isNull() != (F.col("n_frames") == 0)).isEmpty()

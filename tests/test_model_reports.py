@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, tuples
 from tests.test_models import newton
@@ -118,7 +119,7 @@ def test_unshuffled_areas_are_those_of_exact_fits_on_consecutive_blocks(report,
 
 @pytest.mark.parametrize("name", ["smote_oversample", "smote_oversample_approx"])
 def test_synthetic_cases_fill_the_deficit_between_near_neighbours(report, cases, name):
-    (features, labels), rows = cases(TARGET), report(name).where(f"target = '{TARGET}'").collect()
+    (features, labels), rows = cases(TARGET), report(name).where(F.col("target") == TARGET).collect()
     minority = pd.DataFrame(scaled(features.to_numpy()), features.index)[labels == 1]
     assert sorted(row.serial for row in rows) == list(range(1, len(labels) - 2 * len(minority) + 1))
     for row in rows:
@@ -136,12 +137,12 @@ def test_minority_neighbours_are_near_enough(report, cases):
 
 
 def test_undersampling_keeps_as_many_of_each_class_as_the_minority_has(report, cases):
-    kept = Counter(tuples(report("undersample_majority").where("kept").select("target", "label")))
+    kept = Counter(tuples(report("undersample_majority").where(F.col("kept")).select("target", "label")))
     assert kept == {(t, label): np.bincount(cases(t)[1]).min() for t in FOLLOWUP.clinical_targets for label in (0, 1)}
 
 
 def test_features_are_ranked_by_their_information(report, cases):
-    (features, labels), rows = cases(TARGET), report("select_k_best").where(f"target = '{TARGET}'").collect()
+    (features, labels), rows = cases(TARGET), report("select_k_best").where(F.col("target") == TARGET).collect()
     ranked = sorted(rows, key=lambda row: (-row.mi, row.feature))
     assert [(row.position, row.selected) for row in ranked] == [(i + 1, i < 100) for i in range(len(rows))]
     noise = 1e-9 * np.random.default_rng(0).normal(size=(10, len(labels)))

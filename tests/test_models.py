@@ -197,7 +197,7 @@ def test_boosted_scores_depend_neither_on_the_size_bounds_nor_on_the_other_fits(
 
     def scores(chosen):
         experiment = Experiment(cohort(spark, features, y=labels), ["y"], chosen, Design(folds=0))
-        return experiment.train([HOLDOUT]).scores.where("model = 'best 3'")
+        return experiment.train([HOLDOUT]).scores.where(F.col("model") == "best 3")
 
     among_others = tuples(scores(models))
     with limits(spark, BY_ROWS):
@@ -255,9 +255,11 @@ def test_the_winner_is_tested_and_explained_under_true_feature_names(spark, stud
     assert (tested.tp + tested.fn, tested.tp + tested.tn + tested.fp + tested.fn) == (tested.test_positives, 60)
     folds = spark.read.csv(f"{tmp_path}/test/cross_validation/*", header=True)
     assert folds.count() == 6
-    assert tested.threshold == float(folds.where("target = 'y' AND model = 'twin a'").first().threshold_mean)
+    winner_folds = folds.where((F.col("target") == "y") & (F.col("model") == "twin a")).first()
+    assert tested.threshold == float(winner_folds.threshold_mean)
     explained = experiments.explain_winners(subjects, ["y", "unlabelled"], models, f"{tmp_path}/explain")
-    assert_rows(explained.where("position <= 2").select("feature", "significant"), [("x02", True), ("x05", True)])
+    strongest = explained.where(F.col("position") <= 2)
+    assert_rows(strongest.select("feature", "significant"), [("x02", True), ("x05", True)])
 
 
 def test_the_search_keeps_the_fewest_features_that_carry_the_signal(spark, tmp_path):
@@ -291,6 +293,6 @@ def test_only_models_that_fit_the_cohort_are_applied(spark, cells):
 
 def test_the_full_holdout_grid_finds_the_signal_in_the_stored_cohort_and_repeats_exactly(spark, study_folder):
     report = model_searches.holdout_grid(spark, study_folder)
-    assert (report.count(), report.where("error IS NOT NULL").count()) == (99, 0)
+    assert (report.count(), report.where(F.col("error").isNotNull()).count()) == (99, 0)
     assert report.agg(F.avg("roc_auc")).first()[0] > 0.62
     assert_rows(model_searches.holdout_grid(spark, study_folder), tuples(report), tolerance=0)

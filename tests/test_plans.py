@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import limits, recordings, voice, wav_bytes
 from voxcohort.audio.frames import measure_frames
@@ -65,7 +66,7 @@ def test_a_corpus_of_many_files_is_analysed_without_a_shuffle(spark, tmp_path, p
 
 
 def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, plan_of):
-    rows, summary = spark.range(100), spark.range(10).selectExpr("id", "repeat('x', 100) AS text")
+    rows, summary = spark.range(100), spark.range(10).withColumn("text", F.lit("x" * 100))
     assert "BroadcastHashJoin" in plan_of(rows.join(lookup_table(summary), "id"))
     with limits(spark, {BROADCAST_BYTES: 1000}):
         assert "Broadcast" not in plan_of(rows.join(lookup_table(summary), "id"))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, cohort, limits, table, tuples
 from voxcohort.learning import splits
@@ -44,7 +45,7 @@ def test_holdout_has_exact_class_shares_with_halves_down(spark):
         (f"{n0}:{n1}", i, int(i >= n0)) for n0, n1 in ((40, 13), (6, 2), (2, 6), (1, 1), (4, 0)) for i in range(n0 + n1)
     ]
     split = splits.stratified_split(splits.shuffle_classes(table(spark, cases(spark).schema, *rows)))
-    held_out = Counter(tuples(split.where("split = 'test'").select("target", "label")))
+    held_out = Counter(tuples(split.where(F.col("split") == "test").select("target", "label")))
     expected = {"40:13": (8, 3), "6:2": (2, 0), "2:6": (1, 1), "1:1": (1, 0), "4:0": (1, 0)}
     assert {name: (held_out[name, 0], held_out[name, 1]) for name in expected} == expected
 
@@ -89,7 +90,7 @@ def test_folds_partition_the_training_cases_and_never_see_the_holdout(spark, stu
 
 def test_scaling_drops_constants_and_applies_to_other_rows(spark, tmp_path, either_way):
     features = np.column_stack([[1, 2, 4, 10, 11, 20, 99], [3] * 6 + [NAN], [0, 0, 0, 0, 0, 7, 0]])
-    last_row = transforms.scale_features(cohort(spark, features), str(tmp_path)).where("row_id >= 5")
+    last_row = transforms.scale_features(cohort(spark, features), str(tmp_path)).where(F.col("row_id") >= 5)
     assert_rows(last_row, [(5, "x00", 7, 8.25, 13 / 8.25), (5, "x02", 0, 1, 7)])
     others = transforms.apply_scaling(cohort(spark, [[7, 1, -2]]), read_parquet(spark, f"{tmp_path}/scaling"))
     assert_rows(others.select("feature", "scaled"), [("x00", 0), ("x02", -2)])
@@ -139,9 +140,9 @@ def test_ties_are_broken_without_regard_to_the_label(spark, either_way):
     assert_rows(ranking.select("feature", "mi"), [("x00", 0), ("x01", math.log(2))], tolerance=0.05)
 
 
-def neighbours_of(spark, groups, asks="true", **options):
+def neighbours_of(spark, groups, asks=True, **options):
     rows = [(group, i, vector.tolist()) for group, own in enumerate(groups) for i, vector in enumerate(own)]
-    points = table(spark, "group int, row_id bigint, vector array<double>", *rows).selectExpr("*", f"{asks} AS asks")
+    points = table(spark, "group int, row_id bigint, vector array<double>", *rows).withColumn("asks", F.lit(asks))
     found = nearest_neighbours(points, dict(enumerate(map(len, groups))), 3, **options).collect()
     assert len({(r.group, r.row_id, r.neighbour_row_id) for r in found if r.row_id != r.neighbour_row_id}) == len(found)
     for row in found:
@@ -163,7 +164,8 @@ def test_neighbours_are_exact_in_one_block_or_many(spark, cell_size):
     with limits(spark, {VECTORS_PER_CELL: cell_size}):
         for found, own in zip(neighbours_of(spark, groups), groups, strict=True):
             assert found == pytest.approx(exact_distances(own))
-        assert neighbours_of(spark, groups[:1], asks="row_id < 7") == [pytest.approx(exact_distances(groups[0])[:21])]
+        of_first_seven = neighbours_of(spark, groups[:1], asks=F.col("row_id") < 7)
+        assert of_first_seven == [pytest.approx(exact_distances(groups[0])[:21])]
 
 
 @pytest.mark.parametrize("dimensions", [40, 120])

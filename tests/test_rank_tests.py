@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, cohort, table
 from voxcohort.operators.rank_tests import compare_classes, control_false_discoveries, mann_whitney
@@ -66,7 +67,7 @@ def test_every_testable_pair_equals_brute_force(spark, either_way, study):
 def test_screening_finds_the_planted_feature_and_reports_its_share(spark, study, tmp_path):
     features, targets = study
     findings = screening.report_screening(cohort(spark, features, **targets), ["even"], str(tmp_path), top=2)
-    assert_rows(findings.where("significant").select("position", "feature"), [(1, "x00")])
+    assert_rows(findings.where(F.col("significant")).select("position", "feature"), [(1, "x00")])
     share = read_results(spark, f"{tmp_path}/significant_share", screening.significant_share(findings).schema)
     assert_rows(share, [(2, 1, 50)])
 

@@ -3,6 +3,8 @@
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, table
 from voxcohort.operators.sheets import column_audit
 from voxcohort.plans import preparation
@@ -87,7 +89,7 @@ def test_baseline_table_keeps_leading_and_prefixed_columns_and_drops_sparse_line
     shown = stored.select("subject_id", "n_missing", "ysr_93_98_ad", "ysr_sad_binary", "baseline_f 0", "baseline_f 1")
     assert_rows(shown, [(1, 0, 0, 0, 1.5, 1.5), (2, 500, 1, 1, 1.5, None)])
     prevalence = read_parquet(spark, f"{tmp_path}/out/prevalence")
-    assert_rows(prevalence.where("positives > 0").select("target", "share"), [("ysr_93_98_ad", 0.5)])
+    assert_rows(prevalence.where(F.col("positives") > 0).select("target", "share"), [("ysr_93_98_ad", 0.5)])
 
 
 def test_cells_keep_their_position_and_damaged_workbooks_give_none(spark):

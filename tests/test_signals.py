@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import (
     NAN,
@@ -187,7 +188,7 @@ def test_articulation_report_counts_the_transitions_of_the_pitch_track(spark, st
     for (rec_id, number), now in voiced.items():
         if now != voiced.get((rec_id, number - 1), now):
             changes[rec_id, "onset_bark_3" if now else "offset_bark_3"] += 1
-    report = signals.articulation_features(spark, study_folder).where("measure LIKE '%bark_3'")
+    report = signals.articulation_features(spark, study_folder).where(F.col("measure").like("%bark_3"))
     assert_rows(report.select("rec_id", "measure", "n"), [(*key, count) for key, count in changes.items()])
 
 
@@ -243,7 +244,7 @@ def test_speech_is_the_runs_of_loud_frames(audio):
 
 def test_speech_detection_takes_the_callers_scorer(blocks):
     high_pitch = measures.Measure(("high",), lambda frames: [1.0 * (measures.PITCH.compute(frames)[1] > 190)])
-    ((start, end),) = tuples(detect_speech(blocks.where("rec_id = 1"), high_pitch).select("start_s", "end_s"))
+    ((start, end),) = tuples(detect_speech(blocks.where(F.col("rec_id") == 1), high_pitch).select("start_s", "end_s"))
     assert (start, end) == pytest.approx((1.1, 1.3), abs=0.03)
 
 
@@ -257,7 +258,7 @@ def test_a_network_scores_the_frames_of_the_resampled_signal_against_an_absolute
     scores = speech_probabilities(audio, lambda: network)
     frames = [(rec_id, *own) for rec_id, whole in resampled.items() for own in enumerate(frames_of(whole, 16000))]
     assert_rows(scores.drop("rate"), [(*key, 0.02 + np.std(frame)) for *key, frame in frames], tolerance=1e-6)
-    runs = speech_runs(scores.where("rec_id IN (1, 3)"), threshold=0.05).select("rec_id", "start_s", "end_s")
+    runs = speech_runs(scores.where(F.col("rec_id").isin(1, 3)), threshold=0.05).select("rec_id", "start_s", "end_s")
     assert_rows(runs, [(1, 0.275, 0.825), (1, 1.075, 1.325)])
 
 
@@ -281,7 +282,7 @@ def test_noise_profile_pools_all_windows(audio):
 
 def test_denoising_spares_speech_and_leaves_no_trace_of_tiles(audio):
     cleaned = materialize(denoise(audio))
-    after, before = joined(cleaned.where("rec_id = 1")).astype(float), TALK.astype(float)
+    after, before = joined(cleaned.where(F.col("rec_id") == 1)).astype(float), TALK.astype(float)
     taper, padded = np.hanning(1025)[:-1], np.pad(before, (768, 1024))
     levels = np.log(np.abs(np.fft.rfft([before[i : i + 1024] * taper for i in range(0, len(before) - 1023, 256)])))
     gate, whole = np.exp(levels.mean(axis=0) + 0.2 * levels.std(axis=0)), np.zeros(len(padded))
@@ -294,9 +295,9 @@ def test_denoising_spares_speech_and_leaves_no_trace_of_tiles(audio):
         return (after[part] ** 2).sum() / (before[part] ** 2).sum()
 
     assert share_kept(slice(0, 1300)) < 0.7 < 0.95 < share_kept(slice(3000, 6000))
-    assert cleaned.groupBy("rec_id").sum().where("`sum(energy_out)` > `sum(energy_in)`").isEmpty()
-    assert not joined(cleaned.where("rec_id = 3")).any()
-    assert len(joined(cleaned.where("rec_id = 5"))) == len(SIGNALS[5][1])
+    assert cleaned.groupBy("rec_id").sum().where(F.col("sum(energy_out)") > F.col("sum(energy_in)")).isEmpty()
+    assert not joined(cleaned.where(F.col("rec_id") == 3)).any()
+    assert len(joined(cleaned.where(F.col("rec_id") == 5))) == len(SIGNALS[5][1])
 
 
 def test_resampling_keeps_low_tones_in_time_and_removes_high_ones(spark, either_way):
@@ -325,7 +326,8 @@ def test_clips_are_cut_whole_and_padded_to_a_second(spark, either_way):
     clips = clips_of_segments(recordings(spark, CORPUS), segments, ["rec_id", "clip_no"])
     assert_rows(clips.select("rec_id", "clip_no").distinct(), [(1, number) for number in (1, 2, 3, 4)])
     for number, cut in enumerate([TALK[800:10800], TALK[7200:8800], TALK[10400:], TALK[:0]], 1):
-        assert np.array_equal(joined(clips.where(f"clip_no = {number}")), np.pad(cut, (0, max(0, 8000 - len(cut)))))
+        clip = joined(clips.where(F.col("clip_no") == number))
+        assert np.array_equal(clip, np.pad(cut, (0, max(0, 8000 - len(cut)))))
 
 
 def test_block_and_clip_reports_of_the_stored_recordings(spark, study_folder):

@@ -135,7 +135,8 @@ def test_a_missing_chunk_or_a_wrong_key_is_never_complete(package):
     _, manifest, chunks, _ = package
 
     def complete(stored, key):
-        return sorted(tuples(verify_package(manifest, stored, key, 10).where("status = 'complete'").select("rel_name")))
+        verified = verify_package(manifest, stored, key, 10)
+        return sorted(tuples(verified.where(F.col("status") == "complete").select("rel_name")))
 
     assert complete(chunks.where(F.col("chunk_no") != 300), KEY) == [("_exact",), ("twin",)]
     assert complete(chunks, KEY[::-1]) == []

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows, table
 from voxcohort.operators import summaries
@@ -68,7 +69,7 @@ def test_iqr_rule_keeps_values_on_its_limits(spark, either_way):
 
 def test_cap_applies_only_where_a_kept_value_exceeds_it(spark):
     rows = grouped(spark, at=[1, 5, 10], above=[1, 5, 10, 11])
-    kept = summaries.trim_by_quantiles(rows, BY, low=0.0, high=1.0, cap=10).where("kept").select("name", "value")
+    kept = summaries.trim_by_quantiles(rows, BY, low=0.0, high=1.0, cap=10).where(F.col("kept")).select("name", "value")
     assert_rows(kept, [("at", 1), ("at", 5), ("at", 10), ("above", 1), ("above", 5)])
 
 

@@ -62,6 +62,6 @@ def with_count_below(rows: DataFrame, name: str, ascending: str, length: int, va
     """
     rows = rows.withColumn(name, F.lit(0))
     for stride in (1 << bit for bit in reversed(range(length.bit_length()))):
-        step = f"if(get({ascending}, {name} + {stride - 1}) < {value}, {stride}, 0)"
-        rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
+        is_below = F.get(ascending, F.col(name) + (stride - 1)) < F.col(value)
+        rows = rows.withColumn(name, F.col(name) + F.when(is_below, stride).otherwise(0))
     return rows

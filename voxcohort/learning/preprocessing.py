@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.functions.vectors import constant
 from voxcohort.learning.information import mutual_information, mutual_information_of_columns, noise_keys, untie
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_lists, to_matrix
@@ -118,8 +119,11 @@ def _statistics_by_columns(
             parts.append(pa.table({"set_id": np.full_like(slots, set_id), **found}).filter(least < greatest))
         return pa.concat_tables(parts).combine_chunks()
 
-    in_training = ", ".join(f"if(places[{i}] = {ABSENT}, {ABSENT}Y, labels[{i}])" for i in set_ids)
-    labels = F.expr(f"CAST(array({in_training}) AS array<tinyint>) AS labels")
+    in_training = F.transform(
+        constant([int(set_id) for set_id in set_ids], "array<int>"),
+        lambda set_id: F.when(F.col("places")[set_id] == ABSENT, ABSENT).otherwise(F.col("labels")[set_id]),
+    )
+    labels = in_training.cast("array<tinyint>").alias("labels")
     cases = data.cases.where(F.lit(bool(set_ids))).select("features", labels, *noise_keys(data.seed))
     schema = "set_id int, slot int, center double, spread double, mi double"
     return map_columns(FeatureTable(cases, data.names), per_task, describe, schema)

@@ -6,7 +6,7 @@ thousand features. So tables are wide only where they are read and written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,8 @@ class FeatureTable:
         """Pack the numeric columns ``names``; values that aren't finite become null."""
         packed = set(names)
         others = [quoted(name) for name in wide.columns if name not in packed]
-        features = F.transform(_double_array(map(quoted, names)), finite)
-        return cls(wide.withColumn("features", features).selectExpr(*others, "features"), list(names))
+        features = F.transform(F.array(*[wide[quoted(name)] for name in names]).cast("array<double>"), finite)
+        return cls(wide.withColumn("features", features).select(*others, "features"), list(names))
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> FeatureTable:
         """Apply a DataFrame operator that leaves the ``features`` column as it is."""
@@ -47,7 +47,8 @@ class FeatureTable:
     def values(self, names: Sequence[str]) -> Column:
         """Some of the features as an array, in the order of ``names``."""
         slot_of = {name: slot for slot, name in enumerate(self.names)}
-        return _double_array(f"features[{slot_of[name]}]" for name in names)
+        features = F.col("features")
+        return F.array(*[features[slot_of[name]] for name in names]).cast("array<double>")
 
     def select(self, names: Sequence[str]) -> FeatureTable:
         """Keep only the features ``names``, in that order."""
@@ -68,13 +69,9 @@ class FeatureTable:
         """The other columns, then one column per feature."""
         others = [name for name in self.rows.columns if name != "features"]
         names = distinct_names([prefix + name for name in self.names], taken=others)
-        unpacked = [f"features[{slot}] AS {quoted(name)}" for slot, name in enumerate(names)]
-        return self.rows.selectExpr(*map(quoted, others), *unpacked)
-
-
-def _double_array(values: Iterable[str]) -> Column:
-    """As SQL text, a long array takes one call into the JVM and not several for each element."""
-    return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+        features = F.col("features")
+        unpacked = [features[slot] for slot in range(len(names))]
+        return self.rows.select(*map(quoted, others), *unpacked).toDF(*others, *names)
 
 
 def count_present(features: str = "features") -> Column:
@@ -84,7 +81,7 @@ def count_present(features: str = "features") -> Column:
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """One row per row and column, for columns of one type. Its plan stays small however many they are."""
-    values = F.expr(f"array({', '.join(map(quoted, columns))})")
+    values = F.array(*map(quoted, columns))
     return rows.select(*keep, F.posexplode(values).alias("_slot", value)).select(
         *keep, constant(list(columns), "array<string>")[F.col("_slot")].alias(name), value
     )

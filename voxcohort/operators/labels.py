@@ -17,26 +17,22 @@ from voxcohort.study import BASELINE, CUTOFFS, FOLLOWUP, SCALES
 
 def combine_flags(rows: DataFrame, flags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one label per entry: 1 if any of its flag columns equals 1, else 0, even if all are missing."""
-    return rows.withColumns(
-        {label: F.expr(f"if(1 IN ({', '.join(map(quoted, columns))}), 1, 0)") for label, columns in flags.items()}
-    )
+    raised = {label: F.lit(1).isin([F.col(quoted(name)) for name in names]) for label, names in flags.items()}
+    return rows.withColumns({label: F.when(any_flag, 1).otherwise(0) for label, any_flag in raised.items()})
 
 
 def merge_borderline(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Recode three-level flags in place: normal is 0, borderline and clinical are 1, other codes null."""
-    return rows.withColumns(
-        {flag: F.expr(f"CASE {quoted(flag)} WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 1 END") for flag in flags}
-    )
+    codes = {flag: F.col(quoted(flag)) for flag in flags}
+    return rows.withColumns({flag: F.when(code == 0, 0).when(code.isin(1, 2), 1) for flag, code in codes.items()})
 
 
 def median_split(rows: DataFrame, scores: Sequence[str], keep_nulls: bool = False) -> DataFrame:
     """Add ``<score>_binary``: 1 strictly above the median, else 0. A missing score gives 0 unless kept null."""
     labels = {}
     for score, (median,) in column_quantiles(rows, scores, [0.5]).items():
-        value, missing = quoted(score), "NULL" if keep_nulls else "0"
-        labels[f"{score}_binary"] = F.expr(
-            f"if(abs({value}) < double('inf'), int({value} > {median or 0}d), {missing})"
-        )
+        above = (finite(quoted(score)) > float(median or 0)).cast("int")
+        labels[f"{score}_binary"] = above if keep_nulls else F.coalesce(above, F.lit(0))
     return rows.withColumns(labels)
 
 
@@ -79,12 +75,16 @@ def label_rows(rows: DataFrame, targets: Sequence[str], keep: Sequence[str] = ()
 
 def label_prevalence(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per target, even for an empty table, with its class counts and the share of positives."""
-    counts = ", ".join(
-        f"struct(count_if({label} = 1) positives, count_if({label} = 0) negatives, count_if({label} IS NULL) missing)"
-        for label in map(quoted, targets)
-    )
+    counts = [
+        F.struct(
+            F.count_if(label == 1).alias("positives"),
+            F.count_if(label == 0).alias("negatives"),
+            F.count_if(label.isNull()).alias("missing"),
+        )
+        for label in [F.col(quoted(target)) for target in targets]
+    ]
     return (
-        rows.agg(F.expr(f"array({counts}) AS counts"))
+        rows.agg(F.array(*counts).alias("counts"))
         .select(F.posexplode("counts").alias("slot", "counts"))
         .select(constant(list(targets), "array<string>")[F.col("slot")].alias("target"), "counts.*")
         .withColumn("non_null", F.col("positives") + F.col("negatives"))

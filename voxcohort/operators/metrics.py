@@ -131,7 +131,13 @@ def score_steps(scores: DataFrame, by: Sequence[str], largest: int | None = None
 def curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves, from point 0, where nothing is positive."""
     step = F.struct("point", F.col("score").alias("threshold"), "tp", "fp", "precision")
-    origin = F.expr("struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp, 1d AS precision)")
+    origin = F.struct(
+        F.lit(0).cast("bigint").alias("point"),
+        F.lit(None).cast("double").alias("threshold"),
+        F.lit(0).cast("bigint").alias("tp"),
+        F.lit(0).cast("bigint").alias("fp"),
+        F.lit(1.0).alias("precision"),
+    )
     points = F.when(F.col("point") == 1, F.array(origin, step)).otherwise(F.array(step))
     return (
         score_steps(scores, by)
@@ -240,7 +246,7 @@ def bounded_roc_auc(scores: DataFrame, by: Sequence[str], cuts: int = 255) -> Da
     rows = usable_scores(scores)
     score, positive = F.col("score"), F.col("label") == 1
     fractions = [(i + 1) / (cuts + 1) for i in range(cuts)]
-    sketch = F.percentile_approx(F.when(positive, score), F.expr(f"array({'d, '.join(map(repr, fractions))}d)"))
+    sketch = F.percentile_approx(F.when(positive, score), fractions)
     with_cuts = rows.join(lookup_table(rows.groupBy(*by).agg(sketch.alias("_cuts"))), list(by))
     buckets = (
         with_count_below(with_cuts, "_below", "_cuts", cuts, "score")

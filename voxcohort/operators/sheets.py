@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.functions.names import quoted
 from voxcohort.functions.numeric import is_null_token, whole_number
 from voxcohort.functions.vectors import values_by_name
 from voxcohort.operators.features import FeatureTable, count_present
@@ -44,13 +43,13 @@ def subject_table(sheet_rows: DataFrame, questionnaire: Mapping[str, str], featu
         (F.size("numbers") - count_present("numbers")).alias("n_missing"),
         values_by_name(F.map_from_arrays("names", "numbers"), [*questionnaire, *features]).alias("aligned"),
     )
-    rows = aligned.selectExpr(
-        "xxhash64(file, row_no) AS row_id",
+    rows = aligned.select(
+        F.xxhash64("file", "row_no").alias("row_id"),
         "file",
         "row_no",
         "n_missing",
-        *[f"aligned[{slot}] AS {quoted(name)}" for slot, name in enumerate(names)],
-        f"slice(aligned, {len(names) + 1}, {len(features)}) AS features",
+        *[F.col("aligned")[slot].alias(name) for slot, name in enumerate(names)],
+        F.slice("aligned", len(names) + 1, len(features)).alias("features"),
     )
     return FeatureTable(rows.withColumn("subject_id", whole_number("subject_id")), list(features))
 

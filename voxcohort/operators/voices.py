@@ -60,7 +60,8 @@ class Voices:
 
     def centroids(self) -> DataFrame:
         """Per recording and role, ``n_segments`` and the ``centroid``: their mean direction, at length 1."""
-        total = F.expr(f"array({', '.join(f'sum(embedding[{i}] * shrink)' for i in range(self.dimensions))})")
+        embedding, shrink = F.col("embedding"), F.col("shrink")
+        total = F.array(*[F.sum(embedding[i] * shrink) for i in range(self.dimensions)])
         return (
             self._labelled(lambda own: own.rows)
             .groupBy("rec_id", "role")
@@ -113,7 +114,8 @@ class Voices:
         return along_segments(self.segments.select(*SEGMENT_KEY, "embedding"), has_vector(self.dimensions), label)
 
     def _patient(self, labelled: Ordered) -> Ordered:
-        totals = {f"total_{i}": whole_group(F.sum, F.expr(f"embedding[{i}] * shrink")) for i in range(self.dimensions)}
+        embedding, shrink = F.col("embedding"), F.col("shrink")
+        totals = {f"total_{i}": whole_group(F.sum, embedding[i] * shrink) for i in range(self.dimensions)}
         lengths = F.col("length") * norm("total", self.dimensions)
         return (
             labelled.where(F.col("role") == PATIENT)

@@ -64,8 +64,8 @@ class _Route:
 
     find_cuts: Callable[[DataFrame], DataFrame]
     output_name: Column
-    summary: Sequence[str]
-    """SQL aggregates that describe a file's cuts."""
+    summary: Sequence[Column]
+    """Aggregates that describe a file's cuts."""
     summary_schema: str
     nothing_found: str
 
@@ -75,7 +75,12 @@ def isolate_by_turns(worklists: DataFrame, recordings: DataFrame, turns: DataFra
     route = _Route(
         find_cuts=partial(cuts_from_turns, turns),
         output_name=file_name("%s_separated_IB-%s_adolescent_%s_%s.wav", "wave", "subject", *SPEAKER_KEY),
-        summary=("max(speaker) speaker", "max(subject) subject", "count(*) n_runs", "sum(end_ms - start_ms) kept_ms"),
+        summary=(
+            F.max("speaker").alias("speaker"),
+            F.max("subject").alias("subject"),
+            F.count("*").alias("n_runs"),
+            F.sum(F.col("end_ms") - F.col("start_ms")).alias("kept_ms"),
+        ),
         summary_schema="speaker string, subject string, n_runs bigint, kept_ms bigint",
         nothing_found="no interviewee turns",
     )
@@ -90,7 +95,7 @@ def isolate_by_embedding(
     route = _Route(
         find_cuts=partial(cuts_from_voices, segments, dimensions=dimensions),
         output_name=voice_file_name(),
-        summary=("sum(n_segments) n_segments", "count(*) n_spans"),
+        summary=(F.sum("n_segments").alias("n_segments"), F.count("*").alias("n_spans")),
         summary_schema="n_segments bigint, n_spans bigint",
         nothing_found="no consistent interviewee segments",
     )
@@ -106,7 +111,7 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
         found = route.find_cuts(described.where(F.col("rate").isNotNull()))
         cuts = materialize(found.withColumn("output_name", route.output_name))
         digests = write_cuts(batch, cuts, f"{folder}/audio")
-        files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*map(F.expr, route.summary))
+        files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*route.summary)
         written.write(files.join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")
         rejected = rejected.union(uncut.select("rec_id", "file_path", problem))
