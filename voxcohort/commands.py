@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voxcohort.audio.embedding import spectrum_model
 from voxcohort.audio.networks import onnx_model
 from voxcohort.audio.speech import SPEECH_PROBABILITY
-from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT
+from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT, subject_of
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, Model
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.learning.sets import Design
@@ -42,7 +42,7 @@ from voxcohort.sources.csv_exports import read_exports
 from voxcohort.sources.files import absolute, list_files, read_files
 from voxcohort.sources.results import save_results
 from voxcohort.sources.store import publish, read_parquet
-from voxcohort.sources.tables import read_subject_table, read_table, read_wave, stream_table
+from voxcohort.sources.tables import SCHEMAS, read_subject_table, read_wave, stream_table
 from voxcohort.sources.wav import read_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
 from voxcohort.sources.worklists import read_worklists
@@ -178,9 +178,12 @@ def extract_features(spark: SparkSession, audio: str, wave: str, output: str) ->
 
 def build_study_tables(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Run the whole audio side on a folder of study tables, from recordings to one study table per wave."""
-    inputs = [read_table(spark, tables, name) for name in ("recordings", "speaker_turns", "voice_segments")]
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{tables}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    turns = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{tables}/speaker_turns.parquet")
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{tables}/voice_segments.parquet")
     questionnaires = {wave.name: read_wave(spark, tables, wave).rows.drop("features") for wave in (BASELINE, FOLLOWUP)}
-    return study_tables.build_study_tables(*inputs, questionnaires, output).rows.drop("features")
+    return study_tables.build_study_tables(recordings, turns, segments, questionnaires, output).rows.drop("features")
 
 
 def manifest(spark: SparkSession, folder: str, output: str, max_files: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxcohort.audio.networks import Loader, onnx_model
 from voxcohort.operators import labels
 from voxcohort.operators.features import FeatureTable, count_present
-from voxcohort.sources.tables import read_table, read_wave
+from voxcohort.sources.tables import SCHEMAS, read_wave
 from voxcohort.study import BASELINE, FOLLOWUP
 
 
@@ -39,7 +39,8 @@ def change_report(changes: FeatureTable) -> DataFrame:
 
 def stored_network(spark: SparkSession, folder: str, name: str) -> Loader:
     """The study's ``speaker`` or ``voice_activity`` network."""
-    row = read_table(spark, folder, "audio_models").where(F.col("model_name") == name).first()
+    networks = spark.read.schema(SCHEMAS["audio_models"]).parquet(f"{folder}/audio_models.parquet")
+    row = networks.where(F.col("model_name") == name).first()
     if row is None:
         raise ValueError(f"audio_models has no network named {name}")
     return onnx_model(bytes(row.onnx_bytes))

@@ -7,6 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxcohort.functions.names import subject_of
 from voxcohort.functions.numeric import finite
 from voxcohort.operators import blobs
 from voxcohort.plans import denoising, extraction, isolation, listening
@@ -14,48 +15,64 @@ from voxcohort.plans.study_tables import attach_questionnaire, build_study_table
 from voxcohort.plans.transfer import package_files
 from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
-from voxcohort.sources.tables import read_table, read_wave
+from voxcohort.sources.tables import SCHEMAS, read_wave
 from voxcohort.study import BASELINE, FOLLOWUP
 
 
-def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
-
-
 def denoise_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write a denoised mono file for the recordings that the worklists name, and report on every line."""
-    inputs = _tables(spark, folder, "worklists", "recordings")
-    return denoising.denoise_corpus(*inputs, scratch_folder(spark, "denoised"))
+    worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    output = scratch_folder(spark, "denoised")
+    return denoising.denoise_corpus(worklists, recordings, output)
 
 
 def isolate_by_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Write each interviewee's speech without overlap, using diarized turns, and describe each file."""
-    inputs = _tables(spark, folder, "worklists", "recordings", "speaker_turns")
-    return isolation.isolate_by_turns(*inputs, scratch_folder(spark, "isolated")).drop("output_name")
+    worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    output = scratch_folder(spark, "isolated")
+    return isolation.isolate_by_turns(worklists, recordings, diarized, output).drop("output_name")
 
 
 def isolate_by_embedding(spark: SparkSession, folder: str) -> DataFrame:
     """Write the interviewee's speech, found by voice similarity, and describe each file."""
-    inputs = _tables(spark, folder, "worklists", "recordings", "voice_segments")
-    return isolation.isolate_by_embedding(*inputs, scratch_folder(spark, "isolated")).drop("output_name")
+    worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    output = scratch_folder(spark, "isolated")
+    return isolation.isolate_by_embedding(worklists, recordings, segments, output).drop("output_name")
 
 
 def isolate_from_audio(spark: SparkSession, folder: str) -> DataFrame:
     """Write the interviewee's speech, found by the study's two networks, and report on each readable recording."""
+    worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
     listener = listening.Listener(*[stored_network(spark, folder, name) for name in ("voice_activity", "speaker")])
-    inputs = _tables(spark, folder, "worklists", "recordings")
-    return listening.isolate_from_audio(*inputs, listener, scratch_folder(spark, "isolated")).drop("output_name")
+    output = scratch_folder(spark, "isolated")
+    return listening.isolate_from_audio(worklists, recordings, listener, output).drop("output_name")
 
 
 def pending_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The listed paths that still have to be separated, which are also written as a new worklist."""
-    inputs = _tables(spark, folder, "worklists", "recordings", "speaker_turns")
-    return isolation.write_pending_worklist(*inputs, scratch_folder(spark, "pending"))
+    worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    output = scratch_folder(spark, "pending")
+    return isolation.write_pending_worklist(worklists, recordings, diarized, output)
 
 
 def extract_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide acoustic feature tables, and show each recording's status and a few of its features."""
-    table = extraction.extract_features(read_table(spark, folder, "recordings"), scratch_folder(spark, "features"))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    table = extraction.extract_features(recordings, scratch_folder(spark, "features"))
     shown = ("zcr_mean", "energy_std", "energy_entropy_min", "spectral_centroid_mean", "mfcc_1_max")
     return table.rows.select(
         "rec_id",
@@ -70,9 +87,15 @@ def extract_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def recordings_to_study_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole audio side, and show each recording's route, its mean energy and its screening score."""
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
     questionnaires = {wave: read_wave(spark, folder, wave).rows.drop("features") for wave in (BASELINE, FOLLOWUP)}
     table = build_study_tables(
-        *_tables(spark, folder, "recordings", "speaker_turns", "voice_segments"),
+        recordings,
+        diarized,
+        segments,
         {wave.name: rows for wave, rows in questionnaires.items()},
         scratch_folder(spark, "study"),
     )
@@ -88,13 +111,15 @@ def recordings_to_study_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as a list for transfer: names relative to the common root, sizes and a check for empty files."""
-    files = read_table(spark, folder, "recordings").withColumn("size", F.length("wav_bytes").cast("bigint"))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    files = recordings.withColumn("size", F.length("wav_bytes").cast("bigint"))
     return blobs.file_manifest(files).select("rec_id", "root", "rel_name", "size", "sendable")
 
 
 def chunk_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed-size chunks of every file, each with the digest by which it can be verified."""
-    return blobs.split_into_chunks(read_table(spark, folder, "recordings"), "wav_bytes").select(
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    return blobs.split_into_chunks(recordings, "wav_bytes").select(
         "rec_id",
         "chunk_no",
         "byte_offset",
@@ -106,6 +131,8 @@ def chunk_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a transfer under a throwaway key: encrypt the corpus and confirm that every file can be restored."""
-    files = read_table(spark, folder, "recordings").withColumnRenamed("wav_bytes", "content")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    files = recordings.withColumnRenamed("wav_bytes", "content")
     manifest = package_files(files, secrets.token_bytes(blobs.KEY_BYTES), scratch_folder(spark, "transfer"))
     return manifest.select("rec_id", "size", "status", "n_chunks", "stored_bytes", "restored_sha256")

@@ -6,53 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxcohort.operators import metrics
 from voxcohort.operators.ranking import MODEL_KEY
-from voxcohort.sources.tables import read_table
+from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS
 
 _FOLD_KEY = [*MODEL_KEY, "fold"]
 
 
-def _scores(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "model_scores")
-
-
 def point_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion counts and the usual classification metrics at a threshold of 0.5."""
-    return metrics.with_point_metrics(metrics.confusion(_scores(spark, folder), _FOLD_KEY))
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    return metrics.with_point_metrics(metrics.confusion(scores, _FOLD_KEY))
 
 
 def class_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support per class, with their plain and weighted means."""
-    return metrics.class_report(metrics.confusion(_scores(spark, folder), _FOLD_KEY), _FOLD_KEY)
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    return metrics.class_report(metrics.confusion(scores, _FOLD_KEY), _FOLD_KEY)
 
 
 def score_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The full ROC and precision-recall curves."""
-    return metrics.curves(_scores(spark, folder), _FOLD_KEY)
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    return metrics.curves(scores, _FOLD_KEY)
 
 
 def curve_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ROC AUC, average precision and trapezoid precision-recall area."""
-    evaluated = metrics.evaluate(_scores(spark, folder), _FOLD_KEY)
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    evaluated = metrics.evaluate(scores, _FOLD_KEY)
     return evaluated.select(*_FOLD_KEY, "n_positives", "n_negatives", "roc_auc", "pr_auc", "pr_trapezoid")
 
 
 def tune_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The threshold with the best F1 under floors on precision and recall, and under a floor on recall alone."""
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
     rules = {"both_floors": metrics.BOTH_FLOORS, "recall_floor": metrics.RECALL_FLOOR}
-    return metrics.tune_thresholds(_scores(spark, folder), _FOLD_KEY, rules)
+    return metrics.tune_thresholds(scores, _FOLD_KEY, rules)
 
 
 def precision_at_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Precision at 70% recall in each of the three readings that the study uses."""
-    return metrics.evaluate(_scores(spark, folder), _FOLD_KEY).select(*_FOLD_KEY, "best", "at_threshold", "at_lowest")
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    return metrics.evaluate(scores, _FOLD_KEY).select(*_FOLD_KEY, "best", "at_threshold", "at_lowest")
 
 
 def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One cross-validation row per target and model, with the threshold tuned in each fold."""
-    summary = metrics.fold_summary(metrics.evaluate(_scores(spark, folder), _FOLD_KEY), MODEL_KEY)
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    summary = metrics.fold_summary(metrics.evaluate(scores, _FOLD_KEY), MODEL_KEY)
     return summary.drop("accuracy_mean", "precision_mean", "recall_mean")
 
 
 def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's ROC AUC over all folds, with guaranteed bounds and without sorting the predictions."""
-    return metrics.bounded_roc_auc(_scores(spark, folder), MODEL_KEY)
+    scores = spark.read.schema(SCHEMAS["model_scores"]).parquet(f"{folder}/model_scores.parquet")
+    scores = scores.withColumnsRenamed(MODEL_COLUMNS)
+    return metrics.bounded_roc_auc(scores, MODEL_KEY)

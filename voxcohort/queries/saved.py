@@ -13,63 +13,75 @@ from voxcohort.queries._inputs import labelled_followup
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.results import save_results
 from voxcohort.sources.store import publish
-from voxcohort.sources.tables import read_table, read_wave
+from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS, read_wave
 from voxcohort.study import FOLLOWUP
 
 _RESULT_KEY = ["run_id", *ranking.MODEL_KEY]
 _METRICS = ("f1_mean", "roc_auc", "pr_auc", "f1", "precision_at_recall")
 
 
-def _results(spark: SparkSession, folder: str, *metrics: str) -> DataFrame:
-    results = read_table(spark, folder, "model_results")
-    return results.select(*_RESULT_KEY, *[finite(name).alias(name) for name in metrics])
-
-
-def _top_features(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.top_coefficients(read_table(spark, folder, "saved_models")).drop("coefficient")
-
-
 def results_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct saved results, written as CSV and loaded again with their types. An empty error is none."""
-    results = read_table(spark, folder, "model_results").dropDuplicates(_RESULT_KEY)
+    results = spark.read.schema(SCHEMAS["model_results"]).parquet(f"{folder}/model_results.parquet")
+    results = results.withColumnsRenamed(MODEL_COLUMNS)
+    results = results.dropDuplicates(_RESULT_KEY)
     error_text = F.nullif("error_text", F.lit(""))
     return save_results(results.withColumn("error_text", error_text), scratch_folder(spark, "results"))
 
 
 def best_models(spark: SparkSession, folder: str) -> DataFrame:
     """The winning model of each run and target under each of the three criteria."""
-    return ranking.best_models(_results(spark, folder, *_METRICS), ["run_id", "target"])
+    results = spark.read.schema(SCHEMAS["model_results"]).parquet(f"{folder}/model_results.parquet")
+    results = results.withColumnsRenamed(MODEL_COLUMNS)
+    measured = results.select(*_RESULT_KEY, *[finite(name).alias(name) for name in _METRICS])
+    return ranking.best_models(measured, ["run_id", "target"])
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All results of each target across runs, ranked by ROC AUC with failed fits last."""
-    ranked = ranking.leaderboard(_results(spark, folder, "roc_auc", "f1"), ["target"], "roc_auc", ["run_id", "model"])
+    results = spark.read.schema(SCHEMAS["model_results"]).parquet(f"{folder}/model_results.parquet")
+    results = results.withColumnsRenamed(MODEL_COLUMNS)
+    measured = results.select(*_RESULT_KEY, finite("roc_auc").alias("roc_auc"), finite("f1").alias("f1"))
+    ranked = ranking.leaderboard(measured, ["target"], "roc_auc", ["run_id", "model"])
     family = F.when(F.col("target").contains("_binary"), "median").otherwise("clinical")
     return ranked.select(*_RESULT_KEY, family.alias("family"), "position", "roc_auc", "f1")
 
 
 def top_features_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored model's three strongest features and their coefficients in one row."""
-    return ranking.top_coefficients_wide(read_table(spark, folder, "saved_models"))
+    terms = spark.read.schema(SCHEMAS["saved_models"]).parquet(f"{folder}/saved_models.parquet")
+    terms = terms.withColumnsRenamed(MODEL_COLUMNS)
+    return ranking.top_coefficients_wide(terms)
 
 
 def confirm_top_features(spark: SparkSession, folder: str) -> DataFrame:
     """Uncorrected rank tests of each stored model's top features, with and without outliers."""
-    return confirm_features(_top_features(spark, folder), labelled_followup(spark, folder), FOLLOWUP.targets)
+    terms = spark.read.schema(SCHEMAS["saved_models"]).parquet(f"{folder}/saved_models.parquet")
+    terms = terms.withColumnsRenamed(MODEL_COLUMNS)
+    top_features = ranking.top_coefficients(terms).drop("coefficient")
+    return confirm_features(top_features, labelled_followup(spark, folder), FOLLOWUP.targets)
 
 
 def top_feature_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers behind the box plots of each target's top features, per class."""
-    return feature_boxes(_top_features(spark, folder), labelled_followup(spark, folder), FOLLOWUP.targets)
+    terms = spark.read.schema(SCHEMAS["saved_models"]).parquet(f"{folder}/saved_models.parquet")
+    terms = terms.withColumnsRenamed(MODEL_COLUMNS)
+    top_features = ranking.top_coefficients(terms).drop("coefficient")
+    return feature_boxes(top_features, labelled_followup(spark, folder), FOLLOWUP.targets)
 
 
 def annotate_results(spark: SparkSession, folder: str) -> DataFrame:
     """The saved results with their stored model's top features and the significance of those."""
-    return ranking.annotate_results(_results(spark, folder, "f1").distinct(), confirm_top_features(spark, folder))
+    results = spark.read.schema(SCHEMAS["model_results"]).parquet(f"{folder}/model_results.parquet")
+    results = results.withColumnsRenamed(MODEL_COLUMNS)
+    measured = results.select(*_RESULT_KEY, finite("f1").alias("f1")).distinct()
+    return ranking.annotate_results(measured, confirm_top_features(spark, folder))
 
 
 def score_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """The whole follow-up cohort's scores under every stored model; models that don't apply are reported."""
-    terms, table = read_table(spark, folder, "saved_models"), read_wave(spark, folder, FOLLOWUP)
+    terms = spark.read.schema(SCHEMAS["saved_models"]).parquet(f"{folder}/saved_models.parquet")
+    terms = terms.withColumnsRenamed(MODEL_COLUMNS)
+    table = read_wave(spark, folder, FOLLOWUP)
     publish(scratch_folder(spark, "scoring"), inapplicable_models=inapplicable_models(terms, table))
     return score_cohort(terms, table)

@@ -13,7 +13,7 @@ from voxcohort.queries._inputs import change_report
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources import workbooks
 from voxcohort.sources.csv_exports import export_rows
-from voxcohort.sources.tables import read_table
+from voxcohort.sources.tables import SCHEMAS
 from voxcohort.study import BASELINE, FOLLOWUP, Wave
 
 
@@ -29,14 +29,15 @@ def _row_summary(wave: Wave) -> list[Column]:
 
 def prepare_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the baseline exports into a clean, labelled subject table, and sum up each line that is kept."""
-    table = preparation.prepare_baseline(read_table(spark, folder, "baseline_csv"), scratch_folder(spark, "baseline"))
+    lines = spark.read.schema(SCHEMAS["baseline_csv"]).parquet(f"{folder}/baseline_csv.parquet")
+    table = preparation.prepare_baseline(lines, scratch_folder(spark, "baseline"))
     line = [F.col("file").alias("file_name"), F.col("row_no").alias("line_no")]
     return table.rows.select(*line, "subject_id", "n_missing", *_row_summary(BASELINE))
 
 
 def prepare_followup(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the follow-up workbooks into a clean, labelled subject table, and sum up each of its rows."""
-    delivered = read_table(spark, folder, "followup_workbooks")
+    delivered = spark.read.schema(SCHEMAS["followup_workbooks"]).parquet(f"{folder}/followup_workbooks.parquet")
     return preparation.prepare_followup(delivered, scratch_folder(spark, "followup")).rows.select(
         F.col("file").alias("file_path"),
         "row_no",
@@ -48,18 +49,22 @@ def prepare_followup(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_cohort_from_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled change table, straight from the delivered files of both waves."""
-    delivered = [read_table(spark, folder, name) for name in ("baseline_csv", "followup_workbooks")]
-    return change_report(preparation.prepare_changes_from_sheets(*delivered, scratch_folder(spark, "changes")))
+    lines = spark.read.schema(SCHEMAS["baseline_csv"]).parquet(f"{folder}/baseline_csv.parquet")
+    delivered = spark.read.schema(SCHEMAS["followup_workbooks"]).parquet(f"{folder}/followup_workbooks.parquet")
+    return change_report(preparation.prepare_changes_from_sheets(lines, delivered, scratch_folder(spark, "changes")))
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty data cell on the first sheet of each workbook."""
-    return workbooks.workbook_cells(workbooks.open_workbooks(read_table(spark, folder, "followup_workbooks")))
+    delivered = spark.read.schema(SCHEMAS["followup_workbooks"]).parquet(f"{folder}/followup_workbooks.parquet")
+    return workbooks.workbook_cells(workbooks.open_workbooks(delivered))
 
 
 def sheet_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivered column, how many cells numeric coercion keeps and how many it loses."""
-    opened = workbooks.open_workbooks(read_table(spark, folder, "followup_workbooks"))
-    exports = column_audit(export_rows(read_table(spark, folder, "baseline_csv")))
+    delivered = spark.read.schema(SCHEMAS["followup_workbooks"]).parquet(f"{folder}/followup_workbooks.parquet")
+    lines = spark.read.schema(SCHEMAS["baseline_csv"]).parquet(f"{folder}/baseline_csv.parquet")
+    opened = workbooks.open_workbooks(delivered)
+    exports = column_audit(export_rows(lines))
     sheets = column_audit(workbooks.workbook_rows(opened))
     return exports.select(F.lit("csv").alias("source"), "*").union(sheets.select(F.lit("xlsx"), "*"))

@@ -14,35 +14,39 @@ from voxcohort.audio.embedding import embed_clips
 from voxcohort.audio.measures import CHROMA, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, Measure
 from voxcohort.audio.resample import resample
 from voxcohort.audio.splice import Finish
+from voxcohort.functions.names import subject_of
 from voxcohort.functions.numeric import quotient
 from voxcohort.plans import corpus
 from voxcohort.plans.speakers import clips_of_segments, find_speakers
 from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
-from voxcohort.sources.tables import read_table
-
-
-def _audio(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "recordings").select("rec_id", "wav_bytes")
+from voxcohort.sources.tables import SCHEMAS
 
 
 def _frames(spark: SparkSession, folder: str, *measures: Measure) -> DataFrame:
-    return frames.measure_frames(_audio(spark, folder), measures).wide().drop("rate")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    return frames.measure_frames(recordings.select("rec_id", "wav_bytes"), measures).wide().drop("rate")
 
 
 def _clips(spark: SparkSession, folder: str, finish: Finish, *keys: str) -> DataFrame:
-    inputs = [read_table(spark, folder, name) for name in ("recordings", "voice_segments")]
-    return clips_of_segments(*inputs, ["rec_id", "clip_no", *keys], finish)
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return clips_of_segments(recordings, segments, ["rec_id", "clip_no", *keys], finish)
 
 
 def amplitude_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording's damage, if any, and its format and amplitude range."""
-    return corpus.amplitude_audit(read_table(spark, folder, "recordings")).drop("file_path")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    return corpus.amplitude_audit(recordings).drop("file_path")
 
 
 def decode_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corpus as one-second mono blocks and describe each block."""
-    blocks = corpus.store_blocks(read_table(spark, folder, "recordings"), scratch_folder(spark, "blocks"))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
+    blocks = corpus.store_blocks(recordings, scratch_folder(spark, "blocks"))
     return with_levels(blocks).select(
         "rec_id",
         quotient("start_instant", F.col("rate")).alias("block_no"),
@@ -59,13 +63,15 @@ def decode_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording as 16 kHz mono samples, in blocks of one second."""
-    blocks = resample(_audio(spark, folder))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    blocks = resample(recordings.select("rec_id", "wav_bytes"))
     return blocks.select("rec_id", "block_no", "source_rate", F.size("samples").alias("n_samples"), "samples")
 
 
 def noise_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each recording's stationary noise gate per frequency."""
-    return denoise.noise_profile(_audio(spark, folder))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    return denoise.noise_profile(recordings.select("rec_id", "wav_bytes"))
 
 
 def frame_time_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +102,14 @@ def track_pitch(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_speech(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals of every recording whose energy marks them as speech."""
-    return speech.detect_speech(_audio(spark, folder))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    return speech.detect_speech(recordings.select("rec_id", "wav_bytes"))
 
 
 def articulation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of Bark-band energies and cepstra at voicing onsets and offsets, and of two formants."""
-    return articulation_summary(_audio(spark, folder))
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    return articulation_summary(recordings.select("rec_id", "wav_bytes"))
 
 
 def segment_clips(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,5 +131,7 @@ def embed_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def diarize_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Speaker turns found from the audio alone, by detecting speech, embedding it and clustering the vectors."""
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    recordings = recordings.withColumn("subject", subject_of("file_path"))
     networks = [stored_network(spark, folder, name) for name in ("voice_activity", "speaker")]
-    return find_speakers(read_table(spark, folder, "recordings"), scratch_folder(spark, "speakers"), *networks)
+    return find_speakers(recordings, scratch_folder(spark, "speakers"), *networks)

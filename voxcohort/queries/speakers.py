@@ -8,54 +8,59 @@ from pyspark.sql import functions as F
 from voxcohort.operators import turns
 from voxcohort.operators.diarization import diarize
 from voxcohort.operators.voices import Voices
-from voxcohort.sources.tables import read_table
-
-
-def _voices(spark: SparkSession, folder: str) -> Voices:
-    return Voices(read_table(spark, folder, "voice_segments"))
+from voxcohort.sources.tables import SCHEMAS
 
 
 def speaker_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The interviewer and the interviewees of every diarized recording, and how long each talks."""
-    return turns.speaker_roles(read_table(spark, folder, "speaker_turns"))
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    return turns.speaker_roles(diarized)
 
 
 def active_speakers(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline of who speaks when, which shows overlapped speech."""
-    return turns.active_speakers(read_table(spark, folder, "speaker_turns"))
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    return turns.active_speakers(diarized)
 
 
 def exclusive_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which one speaker holds the floor, both ``exact`` and ``bridged`` across silence."""
-    return turns.exclusive_runs(read_table(spark, folder, "speaker_turns")).drop("role")
+    diarized = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{folder}/speaker_turns.parquet")
+    return turns.exclusive_runs(diarized).drop("role")
 
 
 def roles_by_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Speech segments labelled as interviewer or patient by their likeness to the recording's first voice."""
-    return _voices(spark, folder).roles()
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return Voices(segments).roles()
 
 
 def voice_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The average voice of each role in each recording, one row per dimension."""
-    components = _voices(spark, folder).centroids().select("*", F.posexplode("centroid").alias("index", "component"))
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    components = Voices(segments).centroids().select("*", F.posexplode("centroid").alias("index", "component"))
     return components.select("rec_id", "role", (F.col("index") + 1).alias("dimension"), "n_segments", "component")
 
 
 def centroid_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Which patient segments sound like the recording's average patient voice."""
-    return _voices(spark, folder).consistency()
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return Voices(segments).consistency()
 
 
 def merge_patient_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The patient's consistent segments, merged into spans across gaps of up to 20 seconds."""
-    return _voices(spark, folder).patient_spans()
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return Voices(segments).patient_spans()
 
 
 def diarize_segments(spark: SparkSession, folder: str) -> DataFrame:
     """A speaker for every segment, found by clustering the voice vectors of its recording."""
-    return diarize(read_table(spark, folder, "voice_segments"))
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return diarize(segments)
 
 
 def diarize_segments_approx(spark: SparkSession, folder: str) -> DataFrame:
     """As ``diarize_segments``, for recordings too long for one task: 500 segments at a time are clustered first."""
-    return diarize(read_table(spark, folder, "voice_segments"), stretch=500)
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return diarize(segments, stretch=500)

@@ -13,7 +13,7 @@ from voxcohort.operators.skew import hot_groups_apart
 from voxcohort.operators.summaries import functionals
 from voxcohort.plans.extraction import append_track_functionals, merge_tracks_with_questionnaires
 from voxcohort.runtime import materialize, scratch_folder
-from voxcohort.sources.tables import read_table, read_wave
+from voxcohort.sources.tables import SCHEMAS, read_wave
 from voxcohort.study import BASELINE
 
 
@@ -27,35 +27,37 @@ def _summarise(readings: DataFrame, names: Sequence[str], measures: Callable[...
 
 def phonation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of pitch change, jitter, shimmer, perturbation and energy over each file's voiced frames."""
-    readings = read_table(spark, folder, "frame_tracks")
+    readings = spark.read.schema(SCHEMAS["frame_tracks"]).parquet(f"{folder}/frame_tracks.parquet")
     return _summarise(readings, ["f0", "amplitude", "energy_db"], tracks.phonation_measures)
 
 
 def prosody_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each file's pitch and energy contours and of its voiced, unvoiced and paused stretches."""
+    readings = spark.read.schema(SCHEMAS["frame_tracks"]).parquet(f"{folder}/frame_tracks.parquet")
 
     def measures(frames: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
         return tracks.prosody_measures(materialize(frames), by, largest)
 
-    return _summarise(read_table(spark, folder, "frame_tracks"), ["f0", "energy_db"], measures)
+    return _summarise(readings, ["f0", "energy_db"], measures)
 
 
 def voicing_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The onsets and offsets of voicing, where articulation is measured, with their energy step and formants."""
-    frames = tracks.frames_from_tracks(read_table(spark, folder, "frame_tracks"), ["f0", "energy_db", "f1", "f2"])
+    readings = spark.read.schema(SCHEMAS["frame_tracks"]).parquet(f"{folder}/frame_tracks.parquet")
+    frames = tracks.frames_from_tracks(readings, ["f0", "energy_db", "f1", "f2"])
     return tracks.voicing_transitions(frames, ["file_name"])
 
 
 def append_frame_functionals(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with six statistics for every track of every file."""
-    return append_track_functionals(read_table(spark, folder, "frame_tracks"), scratch_folder(spark, "functionals"))
+    readings = spark.read.schema(SCHEMAS["frame_tracks"]).parquet(f"{folder}/frame_tracks.parquet")
+    return append_track_functionals(readings, scratch_folder(spark, "functionals"))
 
 
 def merge_features_with_questionnaires(spark: SparkSession, folder: str) -> DataFrame:
     """Every baseline questionnaire row with the main features of its subject's recording."""
+    readings = spark.read.schema(SCHEMAS["frame_tracks"]).parquet(f"{folder}/frame_tracks.parquet")
     questionnaires = read_wave(spark, folder, BASELINE).rows.drop("features")
-    merged = merge_tracks_with_questionnaires(
-        read_table(spark, folder, "frame_tracks"), questionnaires, scratch_folder(spark, "merged")
-    )
+    merged = merge_tracks_with_questionnaires(readings, questionnaires, scratch_folder(spark, "merged"))
     means = [F.col(f"baseline_{track}_mean").alias(f"{track}_mean") for track in ("f0", "energy_db", "zcr")]
     return merged.select("row_id", "subject_id", "n_files", "file_name", *means, finite("pq16_sum").alias("pq16_sum"))

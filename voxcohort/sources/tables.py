@@ -33,28 +33,23 @@ SCHEMAS = {
     "audio_models": "model_name string, onnx_bytes binary",
 }
 
+# What the operators call the stored columns of the three model tables.
+MODEL_COLUMNS = {"target_name": "target", "model_name": "model", "truth": "label"}
+
 _WAVE_TABLES = {BASELINE: "baseline_wave", FOLLOWUP: "followup_wave"}
 TABLES = (*SCHEMAS, *_WAVE_TABLES.values())
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with the column names that the operators use."""
-    return _for_operators(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"), name)
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """As ``read_table``, but as a stream of the table's files, present and future."""
+    """A stream of the present and future files of a table in ``SCHEMAS``, with the columns that the operators use."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream needs a folder or a pattern. This pattern matches the table as one file or as a folder of parts.
-    return _for_operators(reader.parquet(f"{folder}/{name}[.]parquet"), name)
-
-
-def _for_operators(rows: DataFrame, name: str) -> DataFrame:
+    rows = reader.parquet(f"{folder}/{name}[.]parquet")
     if name == "recordings":
         return rows.withColumn("subject", subject_of("file_path"))
-    return rows.withColumnsRenamed({"target_name": "target", "model_name": "model", "truth": "label"})
+    return rows.withColumnsRenamed(MODEL_COLUMNS)
 
 
 def read_subject_table(spark: SparkSession, path: str, wave: Wave) -> FeatureTable:
