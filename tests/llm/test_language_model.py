@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, ascii_words, documents, prose
 from tests.support import assert_rows
@@ -86,7 +87,7 @@ def test_training_over_partitions_equals_baum_welch_in_one_place_and_gains_likel
 
 
 def test_odd_rows_score_as_token_by_token(odd_docs, any_size):
-    model = train_language_model(odd_docs.where("not doc_id <=> 6"), states=2, symbols=3, passes=1)
+    model = train_language_model(odd_docs.where(~F.col("doc_id").eqNullSafe(6)), states=2, symbols=3, passes=1)
     training = [text for doc_id, text, *_ in ODD_ROWS if doc_id != 6]
     expected = [(doc_id, *plain_scores(model, training, text)) for doc_id, text, *_ in ODD_ROWS]
     assert_rows(model.score(odd_docs), expected)
@@ -99,7 +100,7 @@ def test_empty_tables(spark, no_docs):
 
 
 def test_report_predicts_held_out_texts_better_than_unigrams(spark, study_folder):
-    rows = language_model_scores(spark, study_folder).where("held_out").collect()
+    rows = language_model_scores(spark, study_folder).where(F.col("held_out")).collect()
     assert sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows) > 0.15
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, area_under_roc, documents, held_out_scores, labels, prose
 from tests.support import table
@@ -50,7 +51,7 @@ def test_shards_learn_word_order_whatever_the_partitioning(spark):
     docs, known = documents(spark, texts), labels(spark, [i % 2 for i in range(300)])
     model, again = (train_quality_model(rows, known, examples_per_shard=80) for rows in (docs, docs.repartition(7)))
     assert again.weights == pytest.approx(model.weights, abs=1e-9)
-    assert all((row.score > 0.5) == row.doc_id % 2 for row in model.score(docs).where("doc_id >= 300").collect())
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in model.score(docs).where(F.col("doc_id") >= 300).collect())
 
 
 def test_sample_is_bounded_and_ignores_unusable_labels(spark):

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, area_under_roc, documents, held_out_scores, labels, prose
 from voxcohort.llm.queries import toxicity_scores
@@ -32,7 +33,7 @@ def trained(spark):
 
 def test_words_and_phrases_are_caught_in_unlabelled_texts(trained):
     docs, model = trained
-    kept = {row.doc_id for row in model.drop_toxic(docs).where("doc_id >= 700").collect()}
+    kept = {row.doc_id for row in model.drop_toxic(docs).where(F.col("doc_id") >= 700).collect()}
     assert kept == {i for i in range(700, 1000) if not is_toxic(i)}
 
 
@@ -44,7 +45,7 @@ def test_a_new_form_of_an_insult_is_caught_by_its_stem(spark):
 
 def test_both_models_are_distributions_after_any_word(trained):
     docs, model = trained
-    texts = pa.array([row.text.encode() for row in docs.where("doc_id < 700").collect()])
+    texts = pa.array([row.text.encode() for row in docs.where(F.col("doc_id") < 700).collect()])
     seen, unseen = np.unique(bigram_codes(texts)[0] >> WORD_BITS), 12345
     for context in [*seen[:4], unseen]:
         total = sum(model.models.probabilities(np.array([context << WORD_BITS | word])) for word in [*seen, unseen])

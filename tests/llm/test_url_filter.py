@@ -53,12 +53,13 @@ def test_exactly_the_listed_urls_are_blocked_however_full_the_filter(spark, rule
     listed = [f"http://www.site.test/{i}/" for i in range(0, 900, 3)] + ["http://a.org/fr/1", "junk", None]
     urls = [f"https://site.test/{i}#top" for i in range(900)] + ["http://a.org/fr/1", "other junk"]
     judged = judge_urls(pages(spark, urls), rules, table(spark, "url string", *zip(listed)))
-    assert_rows(judged.where("verdict = 'block'").select("page_id", "rule"), [(i, None) for i in range(0, 900, 3)])
+    blocked = judged.where(F.col("verdict") == "block")
+    assert_rows(blocked.select("page_id", "rule"), [(i, None) for i in range(0, 900, 3)])
 
 
 def test_bloom_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(50_000).withColumn("name", F.col("id").cast("string"))
-    passed = BlockedBloom.of(keys.where("id < 5000"), "name", 5000).possible_hits(keys, "name")
+    passed = BlockedBloom.of(keys.where(F.col("id") < 5000), "name", 5000).possible_hits(keys, "name")
     listed, strangers = passed.agg(F.count_if(F.col("id") < 5000), F.count_if(F.col("id") >= 5000)).first()
     assert listed == 5000
     assert 0 < strangers < 0.005 * 45_000
