@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, ascii_words
-from tests.support import assert_rows, table
+from tests.support import assert_rows, limits, table
 from voxcohort.functions.numeric import uniform_draw
 from voxcohort.llm.mixing import Mixture, draw_key, mix, plan_mix, source_targets
 from voxcohort.llm.queries import source_mix
+from voxcohort.llm.tables import LOOKUP_BYTES
 
 SCHEMA = "doc_id bigint, text string, source string, liking double"
 
@@ -63,6 +64,31 @@ def test_words_come_near_the_target_whatever_the_lengths_and_partitioning(spark,
     assert_rows(plan_mix(docs.repartition(7), Mixture([2, 1, 1], total=1.2)), rows)
 
 
+def test_mix_takes_each_row_as_often_as_planned(spark, any_size):
+    likings = [None, math.nan, -1.0, 0.4, 7.0]
+    rows = [(i % 40 or None, "w " * (i % 7), [None, "a", "b"][i % 3], likings[i % 5]) for i in range(120)]
+    docs, mixture = table(spark, SCHEMA, *rows, *rows[:30]), Mixture([3, 1, 2], total=1.1, preference=F.col("liking"))
+    plan = plan_mix(docs, mixture).collect()
+    assert {row.copies for row in plan} == {0, 1, 2}
+    planned = Counter((row.doc_id, "w " * row.size, row.source) for row in plan for _ in range(row.copies))
+    assert Counter(row[:3] for row in mix(docs, mixture).collect()) == planned
+
+
+def test_texts_stay_in_place_when_only_the_sources_fit_a_broadcast(spark, capsys):
+    docs = table(spark, SCHEMA, *[(i, "two words", "ab"[i % 2], 0.0) for i in range(400)])
+    with limits(spark, {LOOKUP_BYTES: 2000}):
+        mixed = mix(docs, Mixture([1], total=1.5))
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert mixed.count() == 600
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    texts = ["a\vb\fc\rd", " a\u00a0b\u2003c\x1cd\x85e ", "\n"]
+    docs = table(spark, SCHEMA, *[(i, text, "only", 0.0) for i, text in enumerate(texts)])
+    assert_rows(plan_mix(docs, Mixture([1])).select("doc_id", "size"), [(0, 4), (1, 1), (2, 0)])
+
+
 def test_odd_rows(odd_docs, no_docs):
     mixture = Mixture({"a": 1, "b": 1}, total=3)
     copies = [0 if source is None else 2 for _, _, source, *_ in ODD_ROWS]

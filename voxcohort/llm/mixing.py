@@ -11,16 +11,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import uniform_draw
-from voxcohort.llm.tables import attach, in_tiles, join_skewed, row_key, unused_name
-from voxcohort.llm.text import whole_text
+from voxcohort.llm.tables import in_tiles, join_skewed, row_key
+from voxcohort.llm.text import stretches, text_bytes, whole_text
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.runtime import literal_table, materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # A text of this many words has a default preference of one half.
 _MIDDLING_WORDS = 100
 
@@ -52,17 +52,22 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     and adds no words, and a very long one is taken whole or not at all. A source without words gives no copies. Null
     ids are allowed, ties in the ranking go by id, other columns are ignored, and an empty table gives no rows.
     """
-    rows = _draw(docs, mixture).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
+    units = _units(_describe(docs, mixture))
+    drawn = _with_copies(units, _source_cuts(units, mixture), mixture.seed)
+    rows = drawn.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rows.select(F.col("key.id").alias("doc_id"), "source", "size", "source_size", "target", "copies", taken)
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mixed corpus: each row, with all its columns unchanged, as often as ``plan_mix`` takes it."""
-    copies = unused_name(docs, "copies")
-    drawn = _draw(docs, mixture).where(F.col("copies") > 0).select("key", F.col("copies").alias(copies))
-    taken = attach(docs, draw_key(), drawn, "inner")
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    """The mixed corpus: each row, with all its columns unchanged, as often as ``plan_mix`` takes it.
+
+    One pass finds where each source's ranking is cut. In a second, every row works out its own rank and compares it
+    with that cut. So the texts are shuffled only if the table of sources is too large to broadcast.
+    """
+    described = _describe(docs, mixture)
+    drawn = _with_copies(described, _source_cuts(_units(described), mixture), mixture.seed)
+    return drawn.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -102,43 +107,67 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
     return ranked.withColumn("weight", F.lit(values)[((F.col("rank") - 1) % len(values)).cast("int")])
 
 
-def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The ``copies`` of each distinct document, with its number of ``rows``. The texts are read once."""
-    size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
-    given = F.lit(None) if mixture.preference is None else F.nanvl(mixture.preference, F.lit(0.0))
-    fallback = F.col("size") / (F.col("size") + _MIDDLING_WORDS) if mixture.preference is None else F.lit(0.0)
-    # Sources are wrapped in a struct, which joins and groups the null source like the others.
-    units = materialize(
-        docs.select(draw_key(), F.struct("source"), size, given)
-        .toDF("key", "origin", "size", "given")
-        .groupBy("key", "origin", "size")
-        .agg(F.count("*").alias("rows"), F.max("given").alias("given"))
-        .withColumn("words", F.col("size") * F.col("rows"))
-        .withColumn("preference", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce("given", fallback))))
-        .drop("given")
+def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` as a struct, beside what its draw depends on: ``key``, ``origin``, ``size`` and ``preference``."""
+
+    @F.arrow_udf("bigint")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array([sum(len(part.split()) for part in stretches(text.as_py())) for text in texts], pa.int64())
+
+    described = docs.select(
+        F.struct("*").alias("row"),
+        draw_key().alias("key"),
+        # Sources are wrapped in a struct, which joins and groups the null source like the others.
+        F.struct("source").alias("origin"),
+        count_words(text_bytes()).alias("size"),
+        F.lit(mixture.preference).cast("double").alias("preference"),
     )
+    if mixture.preference is None:
+        return described.withColumn("preference", F.col("size") / (F.col("size") + _MIDDLING_WORDS))
+    given = F.coalesce(F.nanvl("preference", F.lit(0.0)), F.lit(0.0))
+    return described.withColumn("preference", F.greatest(F.lit(0.0), F.least(F.lit(1.0), given)))
+
+
+def _units(described: DataFrame) -> DataFrame:
+    """The distinct documents without their texts, each with its number of ``rows`` and their ``words``."""
+    units = described.groupBy("key", "origin", "size", "preference").agg(F.count("*").alias("rows"))
+    return materialize(units.withColumn("words", F.col("size") * F.col("rows")))
+
+
+def _source_cuts(units: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each source, its ``target`` and the ``last_rank`` that its sample takes, which is null if it takes none."""
     sources = units.groupBy("origin").agg(
         F.col("origin.source"),
         F.sum("words").alias("source_size"),
         F.try_divide(F.sum(F.col("words") * F.col("preference")), F.sum("words")).alias("usual_preference"),
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    certain, rest = F.floor(rate), rate % 1
-    # The tilt keeps every probability between 0 and 1, and the expected words exactly on target.
-    tilt = F.least(rest, 1 - rest) * F.coalesce(F.col("preference") - F.col("usual_preference"), F.lit(0.0))
-    chance, draw = F.col("chance"), uniform_draw(mixture.seed, "key")
-    ranked = (
-        join_skewed(units, source_targets(materialize(sources), mixture), "origin", spread_by="key")
-        .withColumn("chance", rest + tilt)
-        .withColumn("odds_ratio", F.coalesce(F.try_divide(draw * (1 - chance), (1 - draw) * chance), F.lit(math.inf)))
-    )
-    scanned = in_tiles(ranked, ["origin"], ["odds_ratio", "key"]).scan(
+    targets = source_targets(materialize(sources), mixture).withColumns({"certain": F.floor(rate), "rest": rate % 1})
+    ranked = _with_rank(join_skewed(units, targets, "origin", spread_by="key"), mixture.seed).drop("key")
+    scanned = in_tiles(ranked, ["origin"], ["rank"]).scan(
         rows_so_far=running_sum("rows"),
         words_so_far=running_sum("words"),
-        sample_size=whole_group(F.sum, chance * F.col("rows")),
+        sample_size=whole_group(F.sum, F.col("chance") * F.col("rows")),
     )
     in_sample = F.col("rows_so_far") - F.col("rows") / 2 <= F.col("sample_size")
-    excess = F.col("words_so_far") - F.col("words") / 2 - rest * F.col("source_size")
+    excess = F.col("words_so_far") - F.col("words") / 2 - F.col("rest") * F.col("source_size")
     slack = mixture.tolerance * F.col("target")
+    # Both running sums only rise, so the selected documents are exactly those up to the last of them.
     selected = (excess < -slack) | (in_sample & (excess < slack))
-    return scanned.rows.withColumn("copies", (certain + selected.cast("int")).cast("int"))
+    return scanned.rows.groupBy(*targets.columns).agg(F.max(F.when(selected, F.col("rank"))).alias("last_rank"))
+
+
+def _with_rank(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a document's ``chance`` of one more copy than the certain ones, and its ``rank`` in the Pareto order."""
+    rest, chance, draw = F.col("rest"), F.col("chance"), uniform_draw(seed, "key")
+    # The tilt keeps every probability between 0 and 1, and the expected words exactly on target.
+    tilt = F.least(rest, 1 - rest) * F.coalesce(F.col("preference") - F.col("usual_preference"), F.lit(0.0))
+    odds_ratio = F.coalesce(F.try_divide(draw * (1 - chance), (1 - draw) * chance), F.lit(math.inf))
+    return rows.withColumn("chance", rest + tilt).withColumn("rank", F.struct(odds_ratio.alias("odds_ratio"), "key"))
+
+
+def _with_copies(rows: DataFrame, cuts: DataFrame, seed: int) -> DataFrame:
+    """Add a document's ``copies``: the certain ones, and one more if it ranks within its source's cut."""
+    ranked = _with_rank(join_skewed(rows, cuts, "origin", spread_by="key"), seed)
+    sampled = F.when(F.col("rank") <= F.col("last_rank"), 1).otherwise(0)
+    return ranked.withColumn("copies", (F.col("certain") + sampled).cast("int"))
