@@ -9,6 +9,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_rows, stored_rows, table
 from voxcohort.llm.decontamination import benchmark_matches, drop_contaminated, edit_distances, mark_contaminated
 from voxcohort.llm.queries import benchmark_contamination
+from voxcohort.runtime import materialize
 
 
 def benchmark(spark, *items):
@@ -74,3 +75,12 @@ def test_report_flags_exactly_the_documents_that_quote_an_item(spark, study_fold
     expected = [(doc_id, any(item in text.casefold() for item in items)) for doc_id, text in corpus.items()]
     assert sum(quotes for _, quotes in expected) > 10
     assert_rows(benchmark_contamination(spark, study_folder).select("doc_id", "contaminated"), expected)
+
+
+def test_filter_drops_leaks_in_every_portion_of_a_batch_without_a_join(spark, capsys):
+    item = "which of these seven made up rivers runs north"
+    texts = ["x" * 800_000 + (f" {item}" if number % 3 == 1 else "") for number in range(8)]
+    kept = drop_contaminated(materialize(documents(spark, texts).coalesce(1)), benchmark(spark, (1, item)))
+    kept.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_rows(kept.select("doc_id"), [(0,), (2,), (3,), (5,), (6,)])

@@ -123,25 +123,44 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
-    """The rows that ``mark_contaminated`` finds clean, with all their columns unchanged."""
-    leaks = _matches(docs, benchmark, error_rate, min_words).select("key").distinct()
-    return attach(docs, row_key(), leaks, "left_anti")
+    """The rows that ``mark_contaminated`` finds clean, with all their columns unchanged.
+
+    The benchmark's first block is a plain filter, so usually the corpus is read once and never shuffled. The
+    documents that hold items of any further blocks are listed, and removed by a join.
+    """
+    indexes = _indexes(benchmark, error_rate, min_words)
+    first = next(indexes)
+    if further := [materialize(_search(docs, index)) for index in indexes]:
+        docs = attach(docs, row_key(), reduce(DataFrame.unionByName, further).select("key").distinct(), "left_anti")
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for rows in portions(texts):
+            for place, *_ in first.matches(Tokens.of(texts[rows])):
+                clean[rows.start + place] = False
+        return pa.array(clean)
+
+    return docs.where(is_clean(text_bytes()))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:
+    found = [materialize(_search(docs, index)) for index in _indexes(benchmark, error_rate, min_words)]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _indexes(benchmark: DataFrame, error_rate: float, min_words: int) -> Iterator[_Index]:
+    """The benchmark's blocks, fetched one at a time. An empty benchmark gives one empty block."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes().alias("text")).distinct()
     laid_out = Ordered.of(items, [], ["item_id", "text"]).scan(end=running_sum(F.length("text") + 8)).rows
-    blocks = materialize(laid_out.withColumn("block", F.floor(F.col("end") / BENCHMARK_BYTES.of(docs))))
-    texts, found = docs.select(row_key().alias("key"), text_bytes().alias("text")), []
+    blocks = materialize(laid_out.withColumn("block", F.floor(F.col("end") / BENCHMARK_BYTES.of(benchmark))))
     for (block,) in blocks.select("block").distinct().collect() or [(0,)]:
-        index = _Index.of(blocks.where(F.col("block") == block).toArrow(), error_rate, min_words)
-        found.append(materialize(_search(texts, index)))
-    return reduce(DataFrame.unionByName, found).distinct()
+        yield _Index.of(blocks.where(F.col("block") == block).toArrow(), error_rate, min_words)
 
 
-def _search(texts: DataFrame, index: _Index) -> DataFrame:
+def _search(docs: DataFrame, index: _Index) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["text"]):
@@ -149,5 +168,6 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
                     places, *columns = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
                     yield pa.record_batch([batch["key"][rows].take(places), *columns], ["key", *_MATCH_COLUMNS])
 
+    texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
     numbers = [F.lit(None).cast("bigint").alias(name) for name in _MATCH_COLUMNS]
     return texts.mapInArrow(search, texts.select("key", *numbers).schema)
