@@ -26,12 +26,12 @@ def dot(left: str, right: str, dimensions: int) -> Column:
 
     # Written out, the sum is compiled, whereas array lambdas are interpreted and ten times slower.
     # Adding halves keeps the expression shallow, which keeps planning quick.
-    def total(terms: range) -> str:
+    def total(terms: range) -> Column:
         if len(terms) == 1:
-            return f"double(get({left}, {terms[0]})) * get({right}, {terms[0]})"
-        return f"({total(terms[: len(terms) // 2])} + {total(terms[len(terms) // 2 :])})"
+            return F.get(left, terms[0]).cast("double") * F.get(right, terms[0])
+        return total(terms[: len(terms) // 2]) + total(terms[len(terms) // 2 :])
 
-    return F.expr(total(range(dimensions)))
+    return total(range(dimensions))
 
 
 def norm(vector: str, dimensions: int) -> Column:
