@@ -10,7 +10,7 @@ from tests.support import assert_rows, limits, read_wav, recordings, table, voic
 from voxcohort import commands
 from voxcohort.audio.acoustics import FEATURES
 from voxcohort.plans import extraction, isolation
-from voxcohort.plans.study_tables import build_study_tables
+from voxcohort.plans.extraction import build_study_tables
 from voxcohort.runtime import RECORDINGS_PER_COMMIT
 from voxcohort.sources.store import StoredTable, read_parquet
 from voxcohort.sources.tables import SCHEMAS

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, table, tuples
-from voxcohort.functions import names, numeric, special, vectors
+from voxcohort.functions import names, numeric, vectors
 
 X = "x"
 
@@ -97,16 +97,16 @@ def test_bisection_counts_the_smaller_entries(spark):
 
 def test_erfc_and_digamma(spark):
     points = [0.0, 0.5, 3.0, 25.0]
-    assert apply(spark, special.erfc(F.col(X)), "double", points) == pytest.approx(
+    assert apply(spark, numeric.erfc(F.col(X)), "double", points) == pytest.approx(
         list(map(math.erfc, points)), 1e-11, 0
     )
     harmonic = [sum(1 / i for i in range(1, n)) - np.euler_gamma for n in (1, 2, 3, 50)]
-    assert apply(spark, special.digamma(F.col(X)), "int", [1, 2, 3, 50]) == pytest.approx(harmonic, abs=1e-10)
+    assert apply(spark, numeric.digamma(F.col(X)), "int", [1, 2, 3, 50]) == pytest.approx(harmonic, abs=1e-10)
 
 
 def exact_p(spark, tests):
     rows = table(spark, "u bigint, m bigint, n bigint", *tests)
-    return [row[0] for row in rows.select(special.exact_rank_sum_p(*map(F.col, rows.columns))).collect()]
+    return [row[0] for row in rows.select(numeric.exact_rank_sum_p(*map(F.col, rows.columns))).collect()]
 
 
 def test_exact_rank_sum_p_equals_an_enumeration_of_all_rankings(spark):

@@ -11,7 +11,7 @@ from tests.support import NAN, assert_rows, cohort, table
 from voxcohort.operators.rank_tests import compare_classes, control_false_discoveries, mann_whitney
 from voxcohort.operators.ranking import annotate_results
 from voxcohort.plans import screening
-from voxcohort.sources.results import read_results
+from voxcohort.sources.store import read_results
 
 
 def brute_force(zeros, ones):

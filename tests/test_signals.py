@@ -27,13 +27,11 @@ from tests.support import (
 from voxcohort.audio import measures
 from voxcohort.audio.acoustics import acoustic_features, articulation_summary
 from voxcohort.audio.denoise import denoise, noise_profile
-from voxcohort.audio.embedding import embed_clips
-from voxcohort.audio.frames import changes_in, measure_frames
-from voxcohort.audio.networks import onnx_model
+from voxcohort.audio.frames import changes_in, detect_speech, measure_frames, speech_probabilities, speech_runs
+from voxcohort.audio.networks import embed_clips, onnx_model
 from voxcohort.audio.resample import resample
-from voxcohort.audio.speech import detect_speech, speech_probabilities, speech_runs
 from voxcohort.plans.corpus import amplitude_audit, store_blocks
-from voxcohort.plans.speakers import clips_of_segments
+from voxcohort.plans.isolation import clips_of_segments
 from voxcohort.queries import signals
 from voxcohort.runtime import INSTANTS_PER_TILE, ROWS_PER_TASK, materialize
 from voxcohort.sources.store import read_parquet

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, assert_rows, table, tuples
 from voxcohort import commands
 from voxcohort.operators.blobs import file_manifest
-from voxcohort.plans.transfer import verify_package
+from voxcohort.plans.corpus import verify_package
 from voxcohort.sources.files import list_files, read_lines
-from voxcohort.sources.results import save_results
-from voxcohort.sources.store import StoredTable, read_parquet
+from voxcohort.sources.store import StoredTable, read_parquet, save_results
 
 # A key made up for these tests.
 KEY = b"thirty-two bytes, only for tests"

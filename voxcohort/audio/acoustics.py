@@ -18,9 +18,15 @@ from voxcohort.audio.frames import FRAME_TILES, changes_in, measure_tile
 from voxcohort.audio.measures import BARK, CHROMA, FORMANTS, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, VOICING, Measure
 from voxcohort.audio.tiles import Tile, analyse_tiles
 from voxcohort.operators.features import FeatureTable
-from voxcohort.operators.moments import MOMENTS_TYPE, merge_moments, partial_moments
 from voxcohort.operators.skew import hot_groups_apart
-from voxcohort.operators.summaries import feature_names, functionals, statistics_as_features
+from voxcohort.operators.summaries import (
+    MOMENTS_TYPE,
+    feature_names,
+    functionals,
+    merge_moments,
+    partial_moments,
+    statistics_as_features,
+)
 from voxcohort.operators.tracks import PHONATION_MEASURES, PROSODY_MEASURES, phonation_measures, prosody_measures
 from voxcohort.runtime import materialize
 

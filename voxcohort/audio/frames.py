@@ -1,18 +1,28 @@
-"""Frame tables: one row for each 50 ms of a signal, every 25 ms."""
+"""Measuring recordings frame by frame, and finding the speech in those frames."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from voxcohort.audio.measures import Frames, Measure
+from voxcohort.audio.blocks import signal_keys
+from voxcohort.audio.measures import ENERGY, Frames, Measure
+from voxcohort.audio.networks import Loader, on_first_use
+from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
 from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
 from voxcohort.functions.numeric import ColumnOrName, quotient
 from voxcohort.matrices import to_lists
 from voxcohort.operators.features import FeatureTable
+from voxcohort.operators.ordered import Ordered, previous, running_sum, whole_group
+from voxcohort.operators.skew import colocate, hot_groups_apart
+from voxcohort.runtime import materialize
+
+# Frame tables: one row for each 50 ms of a signal, every 25 ms.
 
 # Flux compares a frame with the previous one, and a change in that or in a change reaches one frame
 # further back. Two steps are at most a frame's length, so that much context is enough on both sides.
@@ -65,3 +75,71 @@ def measure_frames(audio: DataFrame, measures: Sequence[Measure]) -> FeatureTabl
 
     rows = analyse_tiles(audio, FRAME_TILES, analyse, "rate int, frame_no bigint, features array<double>")
     return FeatureTable(rows, [name for measure in measures for name in measure.names])
+
+
+# Finding the intervals of speech from a score for each frame: its energy, or a voice-activity network's verdict.
+
+# The probability above which a network's frame counts as speech.
+SPEECH_PROBABILITY = 0.5
+SHARE_OF_MEAN = 0.1
+
+
+def detect_speech(audio: DataFrame, scorer: Measure = ENERGY, threshold: float | None = None) -> DataFrame:
+    """The ``speech_runs`` of the first number that ``scorer`` gives each frame."""
+    frames = measure_frames(audio, [scorer])
+    score = frames.value(scorer.names[0]).alias("score")
+    return speech_runs(materialize(frames.rows.select(*signal_keys(audio), "rate", "frame_no", score)), threshold)
+
+
+def speech_probabilities(audio: DataFrame, load_network: Loader) -> DataFrame:
+    """A stored table of the ``score`` of each whole frame of the signals at 16 kHz, with its ``frame_no``.
+
+    The network gets a tile at a time, so a frame's score must not depend on the samples of other frames.
+    """
+    network, length, step = on_first_use(load_network), frame_length(MODEL_RATE), frame_step(MODEL_RATE)
+    seconds = resampling_tiles(MODEL_RATE)
+
+    def score(tile: Tile) -> dict | None:
+        # The tile's last frame reaches into the next second.
+        samples = resample_tile(replace(tile, stop=min(tile.stop + tile.rate, tile.n_instants)), MODEL_RATE)
+        first, stop = (-(-instant * MODEL_RATE // (tile.rate * step)) for instant in (tile.start, tile.stop))
+        count = min(stop - first, (len(samples) - length) // step + 1)
+        if count <= 0:
+            return None
+        scores = network(samples[: (count - 1) * step + length])
+        return {"rate": pa.repeat(MODEL_RATE, count), "frame_no": first + np.arange(count), "score": scores}
+
+    tiling = replace(seconds, context=lambda rate: seconds.context(rate) + rate)
+    return materialize(analyse_tiles(audio, tiling, score, "rate int, frame_no bigint, score double"))
+
+
+def speech_runs(scores: DataFrame, threshold: float | None = None, share_of_mean: float = SHARE_OF_MEAN) -> DataFrame:
+    """The runs of frames that score above the ``threshold``, as numbered intervals of each signal.
+
+    Without a threshold, the bar is ``share_of_mean`` times the signal's mean score. That suits energy, whose scale
+    depends on the microphone, but would find speech in silence if the scores are probabilities.
+    """
+    keys, frame_no = scores.drop("rate", "frame_no", "score").columns, F.col("frame_no")
+
+    def speech_frames(part: DataFrame, largest: int) -> DataFrame:
+        frames, bar = Ordered.of(colocate(part, keys, largest), keys, [frame_no], largest, frame_no), threshold
+        if threshold is None:
+            frames = frames.scan(total=whole_group(F.sum, "score"), frames=whole_group(F.sum, F.lit(1)))
+            bar = F.col("total") / F.col("frames") * share_of_mean
+        return (
+            frames.where(F.col("score") > bar)
+            .scan(previous_no=previous(frame_no))
+            .scan(interval_no=running_sum(F.when(F.col("previous_no") == frame_no - 1, 0).otherwise(1)))
+            .rows
+        )
+
+    return (
+        hot_groups_apart(scores, keys, speech_frames)
+        .groupBy(*keys, "interval_no", "rate")
+        .agg(
+            F.count("*").alias("n_frames"),
+            (F.min(frame_no) * frame_step("rate") / F.col("rate")).alias("start_s"),
+            ((F.max(frame_no) * frame_step("rate") + frame_length("rate")) / F.col("rate")).alias("end_s"),
+        )
+        .drop("rate")
+    )

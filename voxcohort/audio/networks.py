@@ -1,13 +1,21 @@
-"""Trained networks that the caller supplies. They are passed as loaders, so that each task opens its own."""
+"""Loading the caller's trained networks, and embedding clips with them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
+from voxcohort.audio.tiles import Tile, analyse_tiles
+from voxcohort.matrices import to_lists
+from voxcohort.operators.voices import DIMENSIONS
 from voxcohort.sources.files import locate
 
+# Trained networks that the caller supplies. They are passed as loaders, so that each task opens its own.
+
 Network = Callable[[np.ndarray], np.ndarray]
 """Maps mono float32 samples at 16 kHz to numbers: a speaker vector, or each frame's probability of speech."""
 
@@ -42,3 +50,43 @@ def on_first_use(load: Loader) -> Network:
         return np.asarray(loaded[0](samples.astype(np.float32)), np.float64).ravel()
 
     return apply
+
+
+# One speaker vector per clip, from a model that the caller supplies.
+
+# One step is longer than any WAV file, so a signal is a single tile.
+_WHOLE_CLIPS = replace(resampling_tiles(MODEL_RATE), step=lambda _rate: 1 << 40)
+
+
+def spectrum_model() -> Network:
+    """A model without weights: the shape of the clip's long-term spectrum from 60 Hz to 4 kHz.
+
+    It tells voices of different pitch and timbre apart, but is no match for a trained network.
+    """
+    width = 1024
+    corners = np.geomspace(60 + 100, 4000 + 100, DIMENSIONS + 2) - 100
+    frequencies = np.fft.rfftfreq(width, 1 / MODEL_RATE)
+    bands = np.array([np.interp(frequencies, corners[band : band + 3], [0, 1, 0]) for band in range(DIMENSIONS)])
+
+    def embed(samples: np.ndarray) -> np.ndarray:
+        windows = np.lib.stride_tricks.sliding_window_view(samples, width)[:: width // 2] * np.hanning(width)
+        loudness = np.sqrt(bands @ (np.abs(np.fft.rfft(windows)) ** 2).mean(axis=0))
+        shape = loudness - loudness.mean()
+        return shape / (np.linalg.norm(shape) or 1.0)
+
+    return embed
+
+
+def embed_clips(clips: DataFrame, load_network: Loader = spectrum_model) -> DataFrame:
+    """One ``embedding`` per signal in a block table. The clips are spread over all tasks, which each load the network.
+
+    A speaker network pools over its input, so it gets each clip whole, at 16 kHz and padded to at least a second.
+    """
+    network = on_first_use(load_network)
+
+    def embed(clip: Tile) -> dict:
+        samples = resample_tile(clip, MODEL_RATE)
+        vector = network(np.pad(samples, (0, max(0, MODEL_RATE - len(samples)))))
+        return {"embedding": to_lists(vector.astype(np.float32)[None])}
+
+    return analyse_tiles(clips, _WHOLE_CLIPS, embed, "embedding array<float>")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from voxcohort.audio.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA, block_length, cut_pcm
 from voxcohort.functions.numeric import quotient
-from voxcohort.operators.in_place import join_in_place
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
+from voxcohort.operators.skew import join_in_place
 from voxcohort.operators.voices import SEGMENT_KEY, along_segments
 from voxcohort.runtime import lookup_table, materialize
 from voxcohort.sources.wav import block_columns, read_samples

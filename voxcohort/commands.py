@@ -10,9 +10,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.audio.embedding import spectrum_model
-from voxcohort.audio.networks import onnx_model
-from voxcohort.audio.speech import SPEECH_PROBABILITY
+from voxcohort.audio.frames import SPEECH_PROBABILITY
+from voxcohort.audio.networks import onnx_model, spectrum_model
 from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT, subject_of
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, Model
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
@@ -24,29 +23,15 @@ from voxcohort.operators.labels import with_baseline_labels, with_followup_label
 from voxcohort.operators.metrics import BOTH_FLOORS, LIKELIER_CLASS
 from voxcohort.operators.voices import DIMENSIONS
 from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
-from voxcohort.plans import (
-    corpus,
-    denoising,
-    experiments,
-    extraction,
-    isolation,
-    listening,
-    preparation,
-    screening,
-    speakers,
-    study_tables,
-    transfer,
-)
+from voxcohort.plans import corpus, experiments, extraction, isolation, preparation, screening
 from voxcohort.queries import all_reports
 from voxcohort.sources.csv_exports import read_exports
-from voxcohort.sources.files import absolute, list_files, read_files
-from voxcohort.sources.results import save_results
-from voxcohort.sources.store import publish, read_parquet
+from voxcohort.sources.files import absolute, list_files, read_files, read_worklists
+from voxcohort.sources.store import publish, read_parquet, save_results
 from voxcohort.sources.tables import SCHEMAS, read_subject_table, read_wave, stream_table
 from voxcohort.sources.wav import read_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
-from voxcohort.sources.worklists import read_worklists
-from voxcohort.streaming import intake, running_totals, sessions
+from voxcohort.streaming import jobs
 from voxcohort.study import BASELINE, FOLLOWUP, SEED
 
 WaveName = Literal["baseline", "T1"]
@@ -86,7 +71,7 @@ def decode(spark: SparkSession, audio: str, output: str) -> DataFrame:
 
 def denoise(spark: SparkSession, worklists: Sequence[str], audio: str, wave: str, output: str) -> DataFrame:
     """Write a denoised mono file for each recording that the worklists name."""
-    return denoising.denoise_corpus(*_listed_audio(spark, worklists, audio, wave), output)
+    return corpus.denoise_corpus(*_listed_audio(spark, worklists, audio, wave), output)
 
 
 def find_speakers(
@@ -102,7 +87,7 @@ def find_speakers(
     speech = onnx_model(absolute(spark, speech_model)) if speech_model else None
     speaker = onnx_model(absolute(spark, speaker_model)) if speaker_model else spectrum_model
     recordings = read_recordings(spark, audio, wave="")
-    return speakers.find_speakers(recordings, output, speech, speaker, threshold, dimensions)
+    return isolation.find_speakers(recordings, output, speech, speaker, threshold, dimensions)
 
 
 def isolate_by_turns(
@@ -150,8 +135,8 @@ def isolate_from_audio(
 ) -> DataFrame:
     """Cut the interviewee's speech out of the listed recordings, with nothing but two ONNX networks to go by."""
     networks = [onnx_model(absolute(spark, path)) for path in (speech_model, speaker_model)]
-    listener = listening.Listener(*networks, threshold, dimensions)
-    return listening.isolate_from_audio(*_listed_audio(spark, worklists, audio, wave, denoised), listener, output)
+    listener = isolation.Listener(*networks, threshold, dimensions)
+    return isolation.isolate_from_audio(*_listed_audio(spark, worklists, audio, wave, denoised), listener, output)
 
 
 def list_pending(
@@ -183,7 +168,7 @@ def build_study_tables(spark: SparkSession, tables: str, output: str) -> DataFra
     turns = spark.read.schema(SCHEMAS["speaker_turns"]).parquet(f"{tables}/speaker_turns.parquet")
     segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{tables}/voice_segments.parquet")
     questionnaires = {wave.name: read_wave(spark, tables, wave).rows.drop("features") for wave in (BASELINE, FOLLOWUP)}
-    return study_tables.build_study_tables(recordings, turns, segments, questionnaires, output).rows.drop("features")
+    return extraction.build_study_tables(recordings, turns, segments, questionnaires, output).rows.drop("features")
 
 
 def manifest(spark: SparkSession, folder: str, output: str, max_files: int | None = None) -> DataFrame:
@@ -201,7 +186,7 @@ def package(
 ) -> DataFrame:
     """Encrypt the files below a folder in chunks, under the 32 bytes in a local key file."""
     files = read_files(spark, folder, hidden=True).withColumn("rec_id", F.xxhash64("file_path"))
-    return transfer.package_files(files, Path(key_file).read_bytes(), output, chunk_bytes, max_files)
+    return corpus.package_files(files, Path(key_file).read_bytes(), output, chunk_bytes, max_files)
 
 
 def prepare_baseline(spark: SparkSession, exports: Sequence[str], output: str) -> DataFrame:
@@ -384,10 +369,10 @@ def stream(
 ) -> DataFrame:
     """Keep a table current from the files that arrive in a study table; without an interval, until caught up."""
     start, read = {
-        "recordings": (intake.take_in_recordings, lambda: intake.intake_report(spark, output)),
-        "frame_tracks": (running_totals.track_functionals, running_totals.functionals_table(spark, output).read),
-        "speaker_turns": (sessions.track_sessions, sessions.session_table(spark, output).read),
-        "model_scores": (running_totals.track_confusion, running_totals.confusion_table(spark, output).read),
+        "recordings": (jobs.take_in_recordings, lambda: jobs.intake_report(spark, output)),
+        "frame_tracks": (jobs.track_functionals, jobs.functionals_table(spark, output).read),
+        "speaker_turns": (jobs.track_sessions, jobs.session_table(spark, output).read),
+        "model_scores": (jobs.track_confusion, jobs.confusion_table(spark, output).read),
     }[source]
     start(stream_table(spark, tables, source, files_per_batch), output, interval).awaitTermination()
     return read()

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from voxcohort.functions.special import digamma
+from voxcohort.functions.numeric import digamma
 from voxcohort.operators.ordered import Ordered, running_sum, whole_group
 
 NEIGHBOURS = 3

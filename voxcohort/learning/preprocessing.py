@@ -15,8 +15,7 @@ from voxcohort.functions.vectors import constant
 from voxcohort.learning.information import mutual_information, mutual_information_of_columns, noise_keys, untie
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets, sum_by_key
 from voxcohort.matrices import group_rows, to_lists, to_matrix
-from voxcohort.operators.columns import columns_per_task, map_columns
-from voxcohort.operators.features import FeatureTable
+from voxcohort.operators.features import FeatureTable, columns_per_task, map_columns
 from voxcohort.operators.quantiles import QUARTILES, quantiles
 from voxcohort.runtime import CELLS_PER_TASK, lookup_table
 

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.boosting import fit_trees_on_shards
-from voxcohort.learning.by_model import fit_by_model
+from voxcohort.learning.boosting import fit_trees_on_shards, fit_trees_with_mllib
 from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
-from voxcohort.learning.logistic import fit_logistic_in_cluster
-from voxcohort.learning.mllib_boosting import fit_trees_with_mllib
+from voxcohort.learning.logistic import fit_by_model, fit_logistic_in_cluster
 from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_components, fit_profiles
 from voxcohort.learning.sets import TrainingSets

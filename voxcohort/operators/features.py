@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voxcohort.functions.names import distinct_names, quoted
 from voxcohort.functions.numeric import finite
 from voxcohort.functions.vectors import constant
+from voxcohort.matrices import to_matrix
+from voxcohort.runtime import CELLS_PER_TASK, task_count
 
 
 @dataclass(frozen=True)
@@ -85,3 +90,41 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
     return rows.select(*keep, F.posexplode(values).alias("_slot", value)).select(
         *keep, constant(list(columns), "array<string>")[F.col("_slot")].alias(name), value
     )
+
+
+# Statistics that sort each feature once and then serve many labellings of its rows.
+#
+# A cohort's table is wide and short: a thousand features, dozens of targets, and columns that fit a task up to millions
+# of subjects. Ranking such columns as matrices is hundreds of times cheaper than a window per target. Callers check
+# ``columns_per_task`` and leave longer columns to Spark SQL.
+
+
+def columns_per_task(table: FeatureTable, n_rows: int, n_labels: int) -> int:
+    """How many whole feature columns a task may hold beside the rows' one-byte labels; possibly none."""
+    return max(0, CELLS_PER_TASK.of(table.rows) // max(n_rows, 1) - n_labels // 8 - 1)
+
+
+def map_columns(
+    table: FeatureTable,
+    at_most: int,
+    analyse: Callable[[np.ndarray, np.ndarray, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Share the features out between tasks, ``at_most`` to each, and call ``analyse(slots, columns, rows)``.
+
+    ``columns`` has one feature in each row, with NaN for missing values. ``rows`` holds the table's other columns.
+    """
+    width = max(1, min(at_most, -(-len(table.names) // task_count(table.rows.sparkSession))))
+    shares = max(1, -(-len(table.names) // width))
+
+    def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        columns = np.ascontiguousarray(to_matrix(rows["features"]).T)
+        return analyse(key[0].as_py() * width + np.arange(len(columns), dtype=np.int32), columns, rows)
+
+    return (
+        table.rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .withColumn("features", F.slice("features", F.col("share") * width + 1, width))
+        .repartitionById(shares, "share")
+        .groupBy("share")
+        .applyInArrow(run, schema)
+    )

@@ -1,4 +1,4 @@
-"""Keeping hot groups from slowing down the others."""
+"""Work on rows that don't spread well: hot groups, and rows that are too heavy to shuffle."""
 
 from __future__ import annotations
 
@@ -9,7 +9,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.runtime import ROWS_PER_TASK, task_count
+from voxcohort.functions.numeric import quotient
+from voxcohort.operators.ordered import Ordered, running_sum
+from voxcohort.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, task_count
+
+# Keeping hot groups from slowing down the others.
 
 # With more hot groups than this, large groups are the rule and all groups are treated as such.
 _MAX_HOT_GROUPS = 20
@@ -43,3 +47,27 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, longe
         return rows.withColumn(name, F.explode_outer(F.sequence(first, last)))
     pieces = rows.withColumn(name, F.explode_outer(F.sequence(first, last, F.lit(stride)))).hint("rebalance")
     return pieces.withColumn(name, F.explode_outer(F.sequence(name, F.least(F.col(name) + stride - 1, last))))
+
+
+# Joining a table to rows that are too heavy to shuffle, such as whole recordings.
+
+
+def join_in_place(heavy: DataFrame, side: DataFrame, key: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``finish`` to the inner join of ``heavy`` with ``side``, which has one row per numeric ``key``.
+
+    ``side`` is measured and broadcast. If it is too large for that, it is cut into key ranges that aren't, and
+    they are finished and stored in turn. Each range is pushed into the scan of ``heavy``.
+    """
+    stored, limit = materialize(side), BROADCAST_BYTES.of(side)
+    sizes = stored.select(key, F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    total, count, *everything = sizes.agg(F.sum("bytes"), F.count("*"), F.min(key), F.max(key)).first()
+
+    def within(low: int | None, high: int | None) -> DataFrame:
+        in_range = F.col(key).between(low, high)
+        return finish(heavy.where(in_range).join(F.broadcast(stored.where(in_range)), key))
+
+    if (total or 0) <= limit:
+        return within(*everything)
+    laid_out = Ordered.of(sizes, [], [key], count).scan(end=running_sum("bytes")).rows
+    ranges = laid_out.groupBy(quotient("end", limit)).agg(F.min(key), F.max(key)).collect()
+    return reduce(DataFrame.unionByName, [materialize(within(low, high)) for _, low, high in ranges])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import finite, is_finite
@@ -154,3 +156,53 @@ def box_stats(rows: DataFrame, by: Sequence[str], largest: int | None = None) ->
         F.greatest(F.max(inside), F.col("q3")).alias("whisker_high"),
         F.count_if(~F.col("kept")).alias("n_outliers"),
     )
+
+
+# The ``STATISTICS`` from central moments that tasks compute for parts of a group (Pébay, 2008).
+
+MOMENTS_TYPE = (
+    "array<struct<slot: bigint, n: bigint, mean: double, m2: double, m3: double, m4: double, min: double, max: double>>"
+)
+
+
+def partial_moments(matrix: np.ndarray) -> pa.ListArray:
+    """One cell of ``MOMENTS_TYPE`` that sums up the finite values in each column that has any."""
+    (slots,) = np.isfinite(matrix).any(axis=0).nonzero()
+    values = matrix.take(slots, axis=1)
+    finite = np.isfinite(values)
+    mean = values.mean(axis=0, where=finite)
+    first = np.where(finite, values - mean, 0)
+    second = first * first
+    fields = {
+        "slot": slots,
+        "n": finite.sum(axis=0),
+        "mean": mean,
+        "m2": second.sum(axis=0),
+        "m3": (second * first).sum(axis=0),
+        "m4": (second * second).sum(axis=0),
+        "min": values.min(axis=0, where=finite, initial=np.inf),
+        "max": values.max(axis=0, where=finite, initial=-np.inf),
+    }
+    return pa.ListArray.from_arrays([0, len(slots)], pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, what ``summaries.functionals`` would give for all the values behind its parts' moments."""
+    n, shift, m2, m3, m4 = map(F.col, ("n", "shift", "m2", "m3", "m4"))
+    group, total, varies = Window.partitionBy(*by), F.sum(n), F.min("min") < F.max("max")
+    variance = F.sum(m2 + n * shift**2) / total
+    third = F.sum(m3 + 3 * shift * m2 + n * shift**3) / total
+    fourth = F.sum(m4 + 4 * shift * m3 + 6 * shift**2 * m2 + n * shift**4) / total
+    return (
+        parts.withColumn("shift", F.col("mean") - F.sum(n * F.col("mean")).over(group) / total.over(group))
+        .groupBy(*by)
+        .agg(
+            total.alias("n"),
+            (F.sum(n * F.col("mean")) / total).alias("mean"),
+            F.when(varies, F.sqrt(variance)).otherwise(0.0).alias("std"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+            F.when(varies, F.try_divide(third, variance**1.5)).alias("skew"),
+            F.when(varies, F.try_divide(fourth, variance**2) - 3).alias("kurtosis"),
+        )
+    )

@@ -1,7 +1,9 @@
-"""Checking a corpus of recordings and storing it as blocks."""
+"""Jobs over a whole corpus of recordings: checking, decoding, denoising and packing it for transfer."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from voxcohort.audio.blocks import FULL_SCALE, mono_samples
-from voxcohort.sources.store import publish
-from voxcohort.sources.wav import decode, describe, read_samples
+from voxcohort.audio.denoise import denoise_files
+from voxcohort.functions.names import file_name, subject_of
+from voxcohort.operators.blobs import (
+    CHUNK_BYTES,
+    chunk_count,
+    decrypt_chunks,
+    digest_chunks,
+    encrypt_chunks,
+    file_manifest,
+    split_into_chunks,
+    with_encryption_parameters,
+)
+from voxcohort.operators.skew import join_in_place
+from voxcohort.runtime import largest_group, lookup_table, use_all_cores
+from voxcohort.sources.files import listed_recordings, worklist_entries
+from voxcohort.sources.store import StoredTable, publish
+from voxcohort.sources.wav import decode, describe, read_samples, write_wavs
+
+# Checking a corpus of recordings and storing it as blocks.
 
 _AUDITED = pa.struct(
     {"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()}
@@ -62,3 +81,114 @@ def store_blocks(recordings: DataFrame, folder: str) -> DataFrame:
     statuses = describe(recordings).select("rec_id", "file_path", file_status().alias("status"))
     stored = publish(folder, blocks=decode(recordings), rejected=statuses.where(F.col("status") != "ok"))
     return stored["blocks"].withColumn("samples", mono_samples())
+
+
+# Denoising the recordings that worklists name.
+
+_LINE_KEY = ["list_name", "line_no"]
+
+
+def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) -> DataFrame:
+    """Write ``<wave>_<subject>_denoised.wav`` files to ``folder`` and report on every line that isn't blank.
+
+    A line is ``skipped`` if it has no subject, ``failed`` if its file is absent, unreadable or empty,
+    ``replaced`` if a later line has the same output name, and otherwise ``written``. Only written
+    lines are denoised, and they report the root mean square before and after.
+    """
+    line = F.struct(*_LINE_KEY)
+    lines = _match_lines(worklists, recordings)
+    winners = lookup_table(
+        lines.where(F.col("output_name").isNotNull())
+        .groupBy("output_name")
+        .agg(F.max(line).alias("last_line"), F.max_by("rec_id", line).alias("rec_id"))
+    )
+    names = winners.groupBy("rec_id").agg(F.collect_list("output_name").alias("names"))
+    energies = join_in_place(recordings, names, "rec_id", partial(_write_denoised, folder))
+    written = winners.join(energies, "output_name").select("last_line.*", "energy_in", "energy_out")
+    levels = [F.sqrt(F.col(f"energy_{side}") / F.col("n_instants")).alias(f"rms_{side}") for side in ("in", "out")]
+    status = (
+        F.when(F.col("subject").isNull(), "skipped")
+        .when(F.col("output_name").isNull(), "failed")
+        .when(F.col("energy_in").isNull(), "replaced")
+        .otherwise("written")
+    )
+    return lines.join(written, _LINE_KEY, "left").select(
+        *_LINE_KEY, "subject", status.alias("status"), "output_name", "rate", "n_instants", *levels
+    )
+
+
+def _write_denoised(folder: str, named: DataFrame) -> DataFrame:
+    in_place, spread = denoise_files(named.select(F.explode("names").alias("output_name"), "wav_bytes"))
+    write = partial(write_wavs, folder=folder, totals=["energy_in", "energy_out"])
+    written = write(in_place, in_order=True)
+    return written if spread is None else written.unionByName(write(spread))
+
+
+def _match_lines(worklists: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Each line with its subject and, if it can be denoised, its recording and output name."""
+    usable = (
+        listed_recordings(describe(recordings), worklists)
+        .where(F.col("n_instants") > 0)
+        .groupBy("file_path")
+        .agg(F.min(F.struct("rec_id", "wave", "rate", "n_instants")).alias("source"))
+    )
+    output_name = F.when(F.col("rec_id").isNotNull(), file_name("%s_%s_denoised.wav", "wave", "subject"))
+    return (
+        worklist_entries(worklists)
+        .join(lookup_table(usable), "file_path", "left")
+        .withColumn("subject", subject_of("name"))
+        .withColumn("source", F.when(F.col("subject").isNotNull(), F.col("source")))
+        .select(*_LINE_KEY, "subject", "source.*")
+        .withColumn("output_name", output_name)
+    )
+
+
+# Packing a corpus into encrypted chunks for transfer, and proving that it can be restored.
+
+_INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": False}
+
+
+def package_files(
+    files: DataFrame, key: bytes, folder: str, chunk_bytes: int = CHUNK_BYTES, max_files: int | None = None
+) -> DataFrame:
+    """Store the encrypted ``chunks`` and the ``manifest`` of files with ``rec_id``, ``file_path`` and ``content``.
+
+    Returns the manifest. Each run draws new nonce prefixes and fixes them before it encrypts. A
+    retried task reuses a prefix only for a file with the same digest, so no nonce serves two
+    different chunks. The key is stored nowhere.
+    """
+    files = files.withColumns({"size": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    listing = file_manifest(files.select("rec_id", "file_path", "size", "sha256"), max_files)
+    parameters = _draw_parameters(listing.select("rec_id", "rel_name", "size", "sha256"), chunk_bytes)
+    keyed = use_all_cores(files.select("rec_id", "sha256", "content")).join(parameters, ["rec_id", "sha256"])
+    sealed = encrypt_chunks(split_into_chunks(keyed, "content", chunk_bytes), key)
+    store = StoredTable(files.sparkSession, f"{folder}/chunks")
+    chunks = store.replace(sealed.select("rec_id", "chunk_no", "sealed"), **_INCOMPRESSIBLE)
+    return publish(folder, manifest=verify_package(parameters, chunks, key, chunk_bytes))["manifest"]
+
+
+def _draw_parameters(listing: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Fix the encryption parameters, drawing again in the rare case that two files get the same prefix."""
+    while True:
+        parameters = lookup_table(with_encryption_parameters(listing, chunk_bytes))
+        if largest_group(parameters, ["nonce_prefix"]) <= 1:
+            return parameters
+
+
+def verify_package(manifest: DataFrame, chunks: DataFrame, key: bytes, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Decrypt the stored chunks and give each file of the manifest a ``status``.
+
+    A file is ``complete`` only if all its chunks decrypt and together have its digest. An empty file
+    is ``rejected``, and any other is ``incomplete``.
+    """
+    opened = decrypt_chunks(chunks.join(lookup_table(manifest.select("rec_id", "associated_data")), "rec_id"), key)
+    restored = digest_chunks(opened).withColumnRenamed("sha256", "restored_sha256")
+    all_chunks = F.col("n_chunks") == chunk_count(F.col("size"), chunk_bytes)
+    whole = all_chunks & (F.col("restored_sha256") == F.col("sha256"))
+    status = F.when(F.col("size") == 0, "rejected").when(whole, "complete").otherwise("incomplete")
+    return (
+        manifest.select("rec_id", "rel_name", "size", "sha256", "nonce_prefix", "associated_data")
+        .join(restored, "rec_id", "left")
+        .fillna(0, ["n_chunks", "stored_bytes"])
+        .withColumn("status", status)
+    )

@@ -34,8 +34,7 @@ from voxcohort.operators.metrics import (
 from voxcohort.operators.ranking import MODEL_KEY, annotate_results, best_models, top_coefficients
 from voxcohort.plans.screening import confirm_features
 from voxcohort.runtime import literal_table
-from voxcohort.sources.results import save_results
-from voxcohort.sources.store import publish
+from voxcohort.sources.store import publish, save_results
 
 MIN_CLASS_SIZE = 5
 _SIZES = ("n_train", "n_test", "test_positives")

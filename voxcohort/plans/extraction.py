@@ -1,7 +1,8 @@
-"""Feature tables from recordings and from stored frame tracks. Every job here can be stopped and run again."""
+"""Jobs that turn recordings and frame tracks into the study's feature tables."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import quote
 
@@ -9,14 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.acoustics import FEATURES, acoustic_features
-from voxcohort.functions.names import ISOLATED_SUBJECT, subject_of
+from voxcohort.audio.blocks import BLOCK_COLUMNS
+from voxcohort.audio.denoise import denoise
+from voxcohort.audio.splice import splice
+from voxcohort.functions.names import ISOLATED_SUBJECT, file_name, subject_of
 from voxcohort.operators.features import FeatureTable
 from voxcohort.operators.summaries import functionals, statistics_as_features
 from voxcohort.operators.tracks import TRACKS, finite_readings
+from voxcohort.operators.waves import single_row_subjects
+from voxcohort.plans.isolation import cuts_from_turns, cuts_from_voices
 from voxcohort.runtime import collect_at_most, lookup_table, materialize, run_together
 from voxcohort.sources.store import StoredTable, publish
+from voxcohort.sources.wav import describe, write_wavs
 from voxcohort.study import BASELINE
 
+# Feature tables from recordings and from stored frame tracks. Every job here can be stopped and run again.
+
 MAX_WAVES = 100
 
 
@@ -98,3 +107,99 @@ def merge_tracks_with_questionnaires(tracks: DataFrame, questionnaires: DataFram
         *questionnaires.columns, F.coalesce("n_files", F.lit(0)).alias("n_files"), "file_name", "features"
     )
     return publish(folder, merged=FeatureTable(merged, per_file.names).wide(BASELINE.feature_prefix))["merged"]
+
+
+# The whole audio side in one job: denoise, isolate the interviewee, extract features, attach the questionnaire.
+
+_FINISHED = (
+    "rec_id bigint, wave string, subject string, route string, n_instants bigint, n_frames bigint, "
+    "features array<double>"
+)
+
+
+def build_study_tables(
+    recordings: DataFrame, turns: DataFrame, segments: DataFrame, questionnaires: Mapping[str, DataFrame], folder: str
+) -> FeatureTable:
+    """Process the recordings that aren't finished yet and store one study table per wave.
+
+    ``questionnaires`` maps a wave's name to its rows, without features. Besides the ``study`` tables,
+    ``folder`` keeps the ``denoised`` and the ``isolated`` audio and the ``rejected`` files with the
+    stage that rejected them. Returns every finished recording with its ``route`` and features.
+    """
+    spark = recordings.sparkSession
+    ledger = StoredTable(spark, f"{folder}/finished")
+    for batch in ledger.pending_batches(recordings, recordings.where(F.col("subject").isNotNull())):
+        ledger.write(_process(batch, turns, segments, folder))
+    finished = ledger.appended(_FINISHED)
+
+    def write_wave(wave: str) -> None:
+        rows = attach_questionnaire(finished, questionnaires[wave]) if wave in questionnaires else finished
+        wave_table(finished, f"{folder}/study", wave).write(wide_for_wave(rows, wave))
+
+    stage = (
+        F.when(F.col("subject").isNull(), "naming")
+        .when(F.col("route").isNull(), "decoding")
+        .when(F.col("route") == "none", "isolation")
+        .when(F.col("n_frames") == 0, "extraction")
+    )
+    rejected = (
+        recordings.join(finished.select("rec_id", "route", "n_frames"), "rec_id", "left")
+        .select("rec_id", "file_path", stage.alias("stage"))
+        .where(F.col("stage").isNotNull())
+    )
+    writes = [partial(write_wave, wave) for wave in waves_in(finished)]
+    run_together(spark, [*writes, partial(publish, folder, rejected=rejected)])
+    return FeatureTable(finished, FEATURES)
+
+
+def attach_questionnaire(rows: DataFrame, questionnaire: DataFrame) -> DataFrame:
+    """Add the questionnaire of each row's ``subject``; it is null unless the subject has exactly one."""
+    numbered = rows.withColumn("subject_id", F.col("subject").try_cast("bigint"))
+    return numbered.join(lookup_table(single_row_subjects(questionnaire)), "subject_id", "left")
+
+
+def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: str) -> DataFrame:
+    """Write the audio of a batch of recordings and return their rows for the table of finished ones."""
+    spark = batch.sparkSession
+    output_name = file_name("%s_IB-%s_%s.wav", "wave", "subject", "rec_id")
+    named = batch.select("rec_id", "wave", "subject", output_name.alias("output_name"), "wav_bytes")
+    # The cuts are made in the denoised audio, which is mono.
+    formats = lookup_table(describe(named).where(F.col("n_instants") > 0).withColumn("channels", F.lit(1)))
+    denoised, cuts = run_together(
+        spark,
+        [
+            lambda: materialize(denoise(named.select("rec_id", "output_name", "wav_bytes"))),
+            lambda: _choose_route(formats, turns, segments),
+        ],
+    )
+    isolated = materialize(splice(denoised, cuts, ["rec_id", "output_name"]))
+    features, _, _ = run_together(
+        spark,
+        [
+            lambda: acoustic_features(isolated.select("rec_id", *BLOCK_COLUMNS)),
+            lambda: write_wavs(denoised, f"{folder}/denoised"),
+            lambda: write_wavs(isolated, f"{folder}/isolated"),
+        ],
+    )
+    return (
+        formats.select("rec_id", "wave", "subject")
+        .join(cuts.select("rec_id", "route", "n_instants").distinct(), "rec_id", "left")
+        .join(features.rows, "rec_id", "left")
+        .fillna({"route": "none", "n_instants": 0, "n_frames": 0})
+    )
+
+
+def _choose_route(formats: DataFrame, turns: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each recording's cuts: those of the interviewee with most audio by turns, or else those found by voice."""
+    by_turns, by_voice = run_together(
+        formats.sparkSession,
+        [
+            lambda: materialize(cuts_from_turns(turns, formats).withColumn("route", F.lit("turns"))),
+            lambda: materialize(cuts_from_voices(segments, formats).withColumn("route", F.lit("embedding"))),
+        ],
+    )
+    preference = F.struct(F.col("route") != "turns", -F.col("n_instants"), "speaker")
+    candidates = by_turns.unionByName(by_voice, allowMissingColumns=True).where(F.col("n_instants") > 0)
+    # There is one preferred candidate per recording of the batch, whose size is bounded.
+    preferred = F.broadcast(candidates.groupBy("rec_id").agg(F.min(preference).alias("preference")))
+    return candidates.withColumn("preference", preference).join(preferred, ["rec_id", "preference"], "left_semi")

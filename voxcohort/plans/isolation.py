@@ -1,8 +1,4 @@
-"""Cutting the interviewee's speech out of recordings, by diarized turns or, failing that, by voice likeness.
-
-Both jobs keep three things in their output folder: the WAV files in ``audio``, a table of what was
-``written``, which lets a restart skip it, and a table of the ``rejected`` recordings.
-"""
+"""Jobs that find who speaks when, and cut the interviewee's speech out of the recordings."""
 
 from __future__ import annotations
 
@@ -13,15 +9,63 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.splice import plan_cuts, splice_files
+from voxcohort.audio.frames import SPEECH_PROBABILITY, detect_speech, speech_probabilities, speech_runs
+from voxcohort.audio.networks import Loader, embed_clips, spectrum_model
+from voxcohort.audio.splice import Finish, plan_clips, plan_cuts, splice_files
 from voxcohort.functions.names import RECORDING_SUBJECT, file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
+from voxcohort.operators.diarization import Linkage, diarize
 from voxcohort.operators.turns import BRIDGED, INTERVIEWEE, SPEAKER_KEY, exclusive_runs
-from voxcohort.operators.voices import DIMENSIONS, Voices
+from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, Voices
 from voxcohort.runtime import literal_table, lookup_table, materialize
+from voxcohort.sources.files import listed_recordings, worklist_entries, write_worklist
 from voxcohort.sources.store import StoredTable, publish
 from voxcohort.sources.wav import describe, write_wavs
-from voxcohort.sources.worklists import listed_recordings, worklist_entries, write_worklist
+
+# Segments, voice vectors and turns straight from the audio, for a corpus that no diarizer has seen.
+
+
+def clips_of_segments(
+    recordings: DataFrame, segments: DataFrame, keys: Sequence[str], finish: Finish = lambda blocks: blocks
+) -> DataFrame:
+    """The blocks of one padded clip per segment of a readable recording, with these columns of ``plan_clips``."""
+    formats = describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
+    return splice_files(recordings, plan_clips(segments, formats), keys, finish)
+
+
+def find_speakers(
+    recordings: DataFrame,
+    folder: str,
+    speech_network: Loader | None = None,
+    speaker_network: Loader = spectrum_model,
+    threshold: float = SPEECH_PROBABILITY,
+    dimensions: int = DIMENSIONS,
+    linkage: Linkage = Linkage(),
+) -> DataFrame:
+    """Detect speech, embed each interval and cluster the vectors. Returns the turns.
+
+    Stores ``segments`` and ``turns``, the inputs of two isolation routes. Speech is where a voice-activity
+    network scores above the ``threshold``, or without one where the energy is high. Pass both networks for
+    results of study quality; the speaker network must have ``dimensions`` outputs.
+    """
+    audio = recordings.select("rec_id", "wav_bytes")
+    if speech_network:
+        intervals = speech_runs(speech_probabilities(audio, speech_network), threshold)
+    else:
+        intervals = detect_speech(audio)
+    embed = partial(embed_clips, load_network=speaker_network)
+    embedded = clips_of_segments(recordings, materialize(intervals), SEGMENT_KEY, embed)
+    segments = publish(folder, segments=embedded)["segments"]
+    turns = diarize(segments, linkage, dimensions).select(
+        *SEGMENT_KEY, F.format_string("SPEAKER_%02d", "speaker").alias("speaker")
+    )
+    return publish(folder, turns=turns)["turns"]
+
+
+# Cutting the interviewee's speech out of recordings, by diarized turns or, failing that, by voice likeness.
+#
+# Both jobs keep three things in their output folder: the WAV files in ``audio``, a table of what was ``written``, which
+# lets a restart skip it, and a table of the ``rejected`` recordings.
 
 
 def cuts_from_turns(turns: DataFrame, formats: DataFrame) -> DataFrame:
@@ -151,3 +195,75 @@ def write_pending_worklist(
     paths = materialize(pending_paths(worklists, recordings, turns, subject_pattern))
     write_worklist(paths.where(F.col("state") == "pending"), folder)
     return paths.drop("folder", "name")
+
+
+# Isolating the interviewee from the audio alone, with a voice-activity and a speaker network.
+#
+# The output folder holds the WAV files in ``audio``, a table of the ``finished`` recordings, which lets a restart skip
+# them, and a table of the listed paths that were ``rejected``.
+
+_FINISHED = (
+    "rec_id bigint, status string, n_frames bigint, n_segments bigint, speech_ms bigint, n_kept bigint, "
+    "span_starts_ms array<bigint>, span_ends_ms array<bigint>, n_instants bigint, pcm_sha256 string, output_name string"
+)
+
+
+@dataclass(frozen=True)
+class Listener:
+    """The two networks, the probability above which a frame is speech, and the length of a speaker vector."""
+
+    speech_network: Loader
+    speaker_network: Loader
+    threshold: float = SPEECH_PROBABILITY
+    dimensions: int = DIMENSIONS
+
+
+def isolate_from_audio(worklists: DataFrame, recordings: DataFrame, listener: Listener, folder: str) -> DataFrame:
+    """Detect speech in each listed recording, embed it, find the interviewee's voice and write it out.
+
+    Returns every readable recording with what was found in it, and a ``status``: ``no_speech``, ``no_interviewee``
+    or ``written``. A file that is absent or unreadable is only reported.
+    """
+    ledger = StoredTable(recordings.sparkSession, f"{folder}/finished")
+    listed = listed_recordings(recordings, worklists)
+    for batch in ledger.pending_batches(recordings, listed):
+        ledger.write(_listen(batch, listener, f"{folder}/audio"))
+    finished, paths = ledger.appended(_FINISHED), worklist_entries(worklists).select("file_path").distinct()
+    absent = paths.join(recordings, "file_path", "left_anti").withColumn("problem", F.lit("absent"))
+    unreadable = listed.join(finished, "rec_id", "left_anti").select("file_path", F.lit("unreadable"))
+    publish(folder, rejected=absent.union(unreadable))
+    return finished
+
+
+def _listen(batch: DataFrame, listener: Listener, audio_folder: str) -> DataFrame:
+    """Write the audio of a batch of recordings and return their rows for the table of finished ones."""
+    described = describe(batch.select("rec_id", "wave", "subject", "wav_bytes"))
+    formats = lookup_table(described.where(F.col("rate").isNotNull()))
+    scores = speech_probabilities(batch.select("rec_id", "wav_bytes"), listener.speech_network)
+    segments = materialize(speech_runs(scores, listener.threshold))
+    embed = partial(embed_clips, load_network=listener.speaker_network)
+    vectors = materialize(splice_files(batch, plan_clips(segments, formats), SEGMENT_KEY, embed))
+    found = cuts_from_voices(vectors, formats, listener.dimensions, _frame_ms)
+    cuts = materialize(found.withColumn("output_name", voice_file_name()))
+
+    heard = segments.groupBy("rec_id").agg(
+        F.count("*").alias("n_segments"), F.sum(_frame_ms("end_s") - _frame_ms("start_s")).alias("speech_ms")
+    )
+    spans = F.sort_array(F.collect_list(F.struct("span_no", "start_ms", "end_ms"))).alias("spans")
+    files = cuts.groupBy("rec_id", "output_name", "n_instants").agg(F.sum("n_segments").alias("n_kept"), spans)
+    status = F.when(F.col("n_segments") == 0, "no_speech").when(F.col("n_kept") == 0, "no_interviewee")
+    edges = {f"span_{edge}s_ms": F.coalesce(f"spans.{edge}_ms", F.array()) for edge in ("start", "end")}
+    return (
+        formats.select("rec_id")
+        .join(scores.groupBy("rec_id").agg(F.count("*").alias("n_frames")), "rec_id", "left")
+        .join(heard, "rec_id", "left")
+        .join(files.join(write_cuts(batch, cuts, audio_folder), "output_name"), "rec_id", "left")
+        .fillna(0, ["n_frames", "n_segments", "speech_ms", "n_kept"])
+        .withColumns({"status": status.otherwise("written"), **edges})
+        .drop("spans")
+    )
+
+
+def _frame_ms(seconds: str) -> Column:
+    """The time of a frame's edge, which is a whole number of milliseconds that truncation could miss by one."""
+    return F.round(F.col(seconds) * 1000).cast("bigint")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from voxcohort.functions.names import subject_of
 from voxcohort.functions.numeric import finite
 from voxcohort.operators import blobs
-from voxcohort.plans import denoising, extraction, isolation, listening
-from voxcohort.plans.study_tables import attach_questionnaire, build_study_tables
-from voxcohort.plans.transfer import package_files
+from voxcohort.plans import corpus, extraction, isolation
+from voxcohort.plans.corpus import package_files
+from voxcohort.plans.extraction import attach_questionnaire, build_study_tables
 from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import SCHEMAS, read_wave
@@ -25,7 +25,7 @@ def denoise_corpus(spark: SparkSession, folder: str) -> DataFrame:
     recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
     recordings = recordings.withColumn("subject", subject_of("file_path"))
     output = scratch_folder(spark, "denoised")
-    return denoising.denoise_corpus(worklists, recordings, output)
+    return corpus.denoise_corpus(worklists, recordings, output)
 
 
 def isolate_by_turns(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +53,9 @@ def isolate_from_audio(spark: SparkSession, folder: str) -> DataFrame:
     worklists = spark.read.schema(SCHEMAS["worklists"]).parquet(f"{folder}/worklists.parquet")
     recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
     recordings = recordings.withColumn("subject", subject_of("file_path"))
-    listener = listening.Listener(*[stored_network(spark, folder, name) for name in ("voice_activity", "speaker")])
+    listener = isolation.Listener(*[stored_network(spark, folder, name) for name in ("voice_activity", "speaker")])
     output = scratch_folder(spark, "isolated")
-    return listening.isolate_from_audio(worklists, recordings, listener, output).drop("output_name")
+    return isolation.isolate_from_audio(worklists, recordings, listener, output).drop("output_name")
 
 
 def pending_worklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,7 @@ from voxcohort.operators import ranking
 from voxcohort.plans.screening import confirm_features, feature_boxes
 from voxcohort.queries._inputs import labelled_followup
 from voxcohort.runtime import scratch_folder
-from voxcohort.sources.results import save_results
-from voxcohort.sources.store import publish
+from voxcohort.sources.store import publish, save_results
 from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS, read_wave
 from voxcohort.study import FOLLOWUP
 

@@ -7,17 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.audio import denoise, frames, speech
+from voxcohort.audio import denoise, frames
 from voxcohort.audio.acoustics import articulation_summary
 from voxcohort.audio.blocks import with_levels
-from voxcohort.audio.embedding import embed_clips
 from voxcohort.audio.measures import CHROMA, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, Measure
+from voxcohort.audio.networks import embed_clips
 from voxcohort.audio.resample import resample
 from voxcohort.audio.splice import Finish
 from voxcohort.functions.names import subject_of
 from voxcohort.functions.numeric import quotient
 from voxcohort.plans import corpus
-from voxcohort.plans.speakers import clips_of_segments, find_speakers
+from voxcohort.plans.isolation import clips_of_segments, find_speakers
 from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import SCHEMAS
@@ -103,7 +103,7 @@ def track_pitch(spark: SparkSession, folder: str) -> DataFrame:
 def detect_speech(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals of every recording whose energy marks them as speech."""
     recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
-    return speech.detect_speech(recordings.select("rec_id", "wav_bytes"))
+    return frames.detect_speech(recordings.select("rec_id", "wav_bytes"))
 
 
 def articulation_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import stream_table
-from voxcohort.streaming.intake import intake_report, take_in_recordings
-from voxcohort.streaming.running_totals import confusion_table, functionals_table, track_confusion, track_functionals
-from voxcohort.streaming.sessions import session_table, track_sessions
+from voxcohort.streaming.jobs import (
+    confusion_table,
+    functionals_table,
+    intake_report,
+    session_table,
+    take_in_recordings,
+    track_confusion,
+    track_functionals,
+    track_sessions,
+)
 
 
 def stream_recording_intake(spark: SparkSession, folder: str) -> DataFrame:

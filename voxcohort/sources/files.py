@@ -11,8 +11,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxcohort.functions.names import strip
 from voxcohort.operators.ordered import Ordered, row_number
 from voxcohort.runtime import hadoop_path, literal_table, materialize, task_count
+from voxcohort.sources.store import StoredTable
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -98,3 +100,36 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     numbered = Ordered.of(lines, ["file_path"], ["split", "arrival"]).scan(line_no=row_number())
     return numbered.rows.select("file_path", "line_no", "line_text")
+
+
+# Worklists: text files that name the recordings to process, one on each line.
+
+
+def read_worklists(spark: SparkSession, paths: str | list[str], audio_folder: str) -> DataFrame:
+    """The lines of worklist files whose names are relative to ``audio_folder``."""
+    return read_lines(spark, paths).select(
+        F.col("file_path").alias("list_name"),
+        "line_no",
+        F.lit(absolute(spark, audio_folder)).alias("folder"),
+        "line_text",
+    )
+
+
+def worklist_entries(worklists: DataFrame) -> DataFrame:
+    """The lines that aren't blank, with the trimmed ``name`` on each and the ``file_path`` that it stands for."""
+    return (
+        worklists.withColumn("name", strip("line_text"))
+        .where(F.col("name") != "")
+        .select("list_name", "line_no", "folder", "name", F.concat_ws("/", "folder", "name").alias("file_path"))
+    )
+
+
+def listed_recordings(recordings: DataFrame, worklists: DataFrame) -> DataFrame:
+    """The recordings that any line names, each of them once."""
+    return recordings.join(worklist_entries(worklists).select("file_path").distinct(), "file_path", "left_semi")
+
+
+def write_worklist(entries: DataFrame, folder: str) -> str:
+    """Write the ``name`` column as text, in one subfolder per audio ``folder``, and return the path."""
+    table = StoredTable(entries.sparkSession, folder)
+    return table.write(entries.select("folder", "name"), "text", partition_by=["folder"])
