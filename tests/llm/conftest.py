@@ -4,11 +4,11 @@ import pytest
 
 from tests.llm.texts import ODD_ROWS, ODD_SCHEMA
 from tests.support import limits, stored_rows, table
+from voxcohort.llm.bloom import BLOOM_BLOCKS
 from voxcohort.llm.decontamination import BENCHMARK_BYTES
 from voxcohort.llm.language_model import LOOKUP_TOKENS
 from voxcohort.llm.simhash import BUCKET_SIZE
 from voxcohort.llm.tables import LOOKUP_BYTES
-from voxcohort.llm.url_filter import BLOOM_BLOCKS
 from voxcohort.runtime import ROWS_PER_TASK
 
 LOW_LIMITS = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table
 from voxcohort.llm.corpus import URL_RULES
-from voxcohort.llm.url_filter import BlockedBloom, canonical_url, judge_urls
+from voxcohort.llm.bloom import BlockedBloom
+from voxcohort.llm.url_filter import canonical_url, judge_urls
 
 RULE_SCHEMA = "verdict string, host string, path string"
 RESULT = ("url", "host", "path", "rule", "verdict")

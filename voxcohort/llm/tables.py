@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.llm.bloom import BlockedBloom
 from voxcohort.operators.ordered import Ordered
 from voxcohort.runtime import Limit, materialize, task_count
 
@@ -39,12 +40,19 @@ def broadcast_if_small(table: DataFrame) -> tuple[DataFrame, bool]:
 def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
     """Join ``results``, which has one row per ``key``, back to the caller's rows.
 
-    Its other columns replace those of the same names. The rows are shuffled only if it is too large to broadcast.
+    Its other columns replace those of the same names. If it is too large to broadcast, a Bloom filter of its keys is
+    broadcast instead, and only the rows that may have a result are shuffled.
     """
     name = unused_name(rows, "key")
-    lookup, _ = broadcast_if_small(results.withColumnRenamed("key", name))
+    lookup, small = broadcast_if_small(results.withColumnRenamed("key", name))
     keyed = rows.withColumn(name, key).drop(*[column for column in lookup.columns if column != name])
-    return keyed.join(lookup, name, how).drop(name)
+    if small:
+        return keyed.join(lookup, name, how).drop(name)
+    bloom = BlockedBloom.of(lookup, name, lookup.count())
+    joined = bloom.possible_hits(keyed, name).join(lookup, name, how)
+    if how != "inner":
+        joined = joined.unionByName(bloom.certain_misses(keyed, name), allowMissingColumns=True)
+    return joined.drop(name)
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:

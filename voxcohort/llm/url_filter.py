@@ -7,28 +7,20 @@ shuffled to an exact hash join, which removes the false positives.
 
 from __future__ import annotations
 
-import math
 import string
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcohort.llm.bloom import BlockedBloom
 from voxcohort.llm.tables import attach, join_skewed, row_key
-from voxcohort.runtime import Limit, materialize
-
-# Blocks of 64 bytes in a Bloom filter. Longer lists get fewer bits per key, which lets more keys on to the join.
-BLOOM_BLOCKS = Limit("spark.voxcohort.llm.bloomBlocks", 1 << 19)
+from voxcohort.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that tell where a visitor came from, and not which page is meant.
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid|ref)(=|$)"
-_WORDS_PER_BLOCK = 8
-_BITS_PER_KEY = 16
 
 
 def url_host(url: Column) -> Column:
@@ -53,27 +45,6 @@ def canonical_url(url: Column) -> Column:
     return F.concat_ws("?", F.concat(host, path), F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")))
 
 
-@dataclass(frozen=True)
-class BlockedBloom:
-    """A Bloom filter as a table of its non-empty blocks. A key sets one bit in each of the eight words of one block."""
-
-    table: DataFrame
-    blocks: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, count: int) -> BlockedBloom:
-        """Build the filter of a column that has about ``count`` distinct values."""
-        blocks = min(max(math.ceil(count * _BITS_PER_KEY / (64 * _WORDS_PER_BLOCK)), 1), BLOOM_BLOCKS.of(rows))
-        words = F.array(*[F.bit_or(bit) for bit in _bits(key)])
-        return cls(materialize(rows.groupBy(_block(key, blocks)).agg(words.alias("bloom_words"))), blocks)
-
-    def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
-        """All rows whose key is in the filter, and a few others. The filter is broadcast, so nothing is shuffled."""
-        probed = rows.select("*", _block(key, self.blocks)).join(F.broadcast(self.table), "bloom_block")
-        found = [F.col("bloom_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key))]
-        return probed.where(reduce(and_, found)).select(rows.columns)
-
-
 def judge_urls(
     pages: DataFrame, rules: DataFrame, listed: DataFrame | None = None, identifier: str = "page_id"
 ) -> DataFrame:
@@ -104,16 +75,6 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(blocks)).alias("bloom_block")
-
-
-def _bits(key: str) -> list[Column]:
-    """The key's bit in each word of its block, each chosen by six bits of one hash."""
-    places = [F.shiftright(F.xxhash64(key), 6 * word).bitwiseAND(63) for word in range(_WORDS_PER_BLOCK)]
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")) for place in places]
-
-
 def _occurrences(text: Column, sign: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(sign)))
 
