@@ -17,10 +17,13 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 MIXTURE = Mixture(weights=(3, 1, 2), total=1.5, max_copies=2)
 SHARDS = 24
+# The files of the two tokenizers that are aligned.
+BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The verdict, host and path of each site rule.
 URL_RULES = (
     (BLOCK, "net", "/"),
