@@ -14,6 +14,7 @@ from voxcohort.llm.corpus import SCHEMAS, equivalent_sql
         (queries.exact_duplicates, "exact_duplicates"),
         (queries.url_verdicts, "url_verdicts"),
         (queries.source_mix, "source_sizes"),
+        (queries.repeated_passages, "repeated_passages"),
     ],
 )
 def test_report_equals_its_sql(spark, study_folder, report, name):

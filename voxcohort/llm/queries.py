@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.llm.corpus import MIXTURE, SCHEMAS, URL_RULES, held_out, shard_documents, stored_size
+from voxcohort.llm.corpus import (
+    BYTE_LEVEL_FILE,
+    MIXTURE,
+    SCHEMAS,
+    SENTENCE_PIECE_FILE,
+    URL_RULES,
+    held_out,
+    shard_documents,
+    stored_size,
+)
 from voxcohort.llm.decontamination import mark_contaminated
 from voxcohort.llm.exact_dedup import mark_exact_duplicates
 from voxcohort.llm.language_model import train_language_model
@@ -13,7 +25,10 @@ from voxcohort.llm.mixing import plan_mix
 from voxcohort.llm.personal_data import DISCOVERED, SEED_FORMS, find_personal_data
 from voxcohort.llm.quality import train_quality_model
 from voxcohort.llm.simhash import near_duplicates
+from voxcohort.llm.substring_dedup import remove_repeats
 from voxcohort.llm.text import text_bytes
+from voxcohort.llm.token_alignment import align_tokenizers
+from voxcohort.llm.tokenizer_files import byte_level_bpe, sentence_piece
 from voxcohort.llm.toxicity import REJECT_FROM, train_toxicity_model
 from voxcohort.llm.url_filter import judge_urls
 from voxcohort.runtime import literal_table
@@ -112,6 +127,25 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows that an earlier one has, and the digest of the rest."""
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    cleaned = remove_repeats(docs, min_words=13, keep_spacing=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(text_bytes(), 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of its groups.
+
+    ``tokenizers`` is the folder with both files, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
+    a, b = byte_level_bpe(files / BYTE_LEVEL_FILE), sentence_piece(files / SENTENCE_PIECE_FILE)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("alignment", 256)).otherwise("")
+    return align_tokenizers(docs, a, b).summary().withColumn("groups_sha256", digest).drop("alignment")
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(3, 1), "score", predicted)
