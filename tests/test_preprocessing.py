@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import NAN, assert_rows, cohort, limits, table, tuples
 from voxcohort.learning import splits
 from voxcohort.learning.neighbours import nearest_neighbours
+from voxcohort.learning.preprocessing import feature_statistics
 from voxcohort.learning.sets import ABSENT, HOLDOUT, CaseBlock, Design, TrainingSets
 from voxcohort.learning.smote import Oversampler
 from voxcohort.plans import transforms
-from voxcohort.runtime import ROWS_PER_TASK, VECTORS_PER_CELL
+from voxcohort.runtime import CELLS_PER_TASK, ROWS_PER_TASK, VECTORS_PER_CELL
 from voxcohort.sources.store import read_parquet
 
 CLASS_SIZES = {"usual": (40, 13), "half": (15, 5), "on_the_half": (5, 5), "mostly_one": (3, 9), "one_class": (4, 0)}
@@ -133,6 +134,21 @@ def test_mutual_information_equals_its_definition(spark, study, either_way):
     assert "x04" in selected and selected == sorted(selected) and len(selected) == 2
 
 
+@pytest.mark.parametrize("tile_rows", [7, 1000])
+def test_one_sort_in_tiles_gives_every_set_the_statistics_of_whole_columns(spark, tile_rows):
+    draw = np.random.default_rng(5)
+    normal = draw.normal(size=(150, 3))
+    features = np.column_stack([normal[:, 0], normal[:, 1].round(), np.maximum(normal[:, 2], 1) - 1, np.ones(150)])
+    rare = [1, 1, 1, *[0] * 100, *[None] * 47]
+    subjects = cohort(spark, features, y=(normal.sum(axis=1) > 1).astype(int), rare=rare)
+    data = TrainingSets.draw(subjects, ["y", "rare"], Design(test_share=0, folds=3))
+    set_ids = [7, 0, 1, 2, 4, 5]
+    expected = tuples(feature_statistics(data, set_ids, with_information=True))
+    with limits(spark, {CELLS_PER_TASK: 1, ROWS_PER_TASK: tile_rows}):
+        assert_rows(feature_statistics(data, set_ids, with_information=True), expected)
+    assert len(expected) == 18 and max(row[-1] for row in expected) > 0.1
+
+
 def test_ties_are_broken_without_regard_to_the_label(spark, either_way):
     labels = (np.arange(600) >= 300).astype(int)
     features = np.column_stack([np.arange(600) % 3, 1e9 + labels])

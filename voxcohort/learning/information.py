@@ -1,87 +1,61 @@
 """Mutual information between a numeric feature and a label, from nearest neighbours (Ross, 2014).
 
 For each case, take the distance to its k-th nearest classmate and count the cases of the other
-class that are closer. The fewer there are, the more the feature says about the label. The estimate
-exists twice: in Spark SQL for any number of cases, and in NumPy for columns that fit a task.
+class that are closer. The fewer there are, the more the feature says about the label. Columns that
+fit a task are measured here, and longer ones in ``tiled_statistics``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxcohort.functions.numeric import digamma
-from voxcohort.operators.ordered import Ordered, running_sum, whole_group
-
 NEIGHBOURS = 3
 _MODULUS = 2**31 - 1
 
 
 def noise_keys(seed: int) -> list[Column]:
-    """Two columns from which ``untie`` derives a case's noise in every feature, whatever its label."""
+    """Two columns from which ``noise_key`` derives a case's noise in every feature, whatever its label."""
     return [
         F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "row_id"), _MODULUS).alias(name) for name in ("shift", "stride")
     ]
 
 
-def untie(centred, magnitude, shift, stride, slot, n_cases: int):
-    """Add noise that is negligible next to ``magnitude`` but separates equal values. Takes columns or arrays."""
-    noise = (shift + stride * slot) % _MODULUS / _MODULUS - 0.5
+def noise_key(shift, stride, slot):
+    """A case's random whole number for one feature. Takes columns or arrays."""
+    return (shift + stride * slot) % _MODULUS
+
+
+def untie(centred: np.ndarray, magnitude: np.ndarray, keys: np.ndarray, n_cases: int) -> np.ndarray:
+    """Add noise that is negligible next to ``magnitude`` but orders equal values by their ``keys``."""
     # More cases need more room, or they would tie again at the limit of double precision.
-    return centred + noise * magnitude * max(1e-9, n_cases * 1e-13)
-
-
-def mutual_information(values: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
-    """``mi`` per group of ``row_id``, ``label`` and untied ``value``. Both classes need two cases or more."""
-    value, label = F.col("value"), F.col("label")
-    classes = Ordered.of(values, [*by, "label"], ["value", "row_id"], largest)
-    k = F.least(F.col("class_size") - 1, F.lit(NEIGHBOURS)).cast("int")
-
-    def radius(window: WindowSpec) -> dict[str, Column]:
-        steps = [step for step in range(-NEIGHBOURS, NEIGHBOURS + 1) if step]
-        distances = [F.coalesce(F.abs(F.lag(value, step).over(window) - value), F.lit(np.inf)) for step in steps]
-        return {"radius": F.get(F.sort_array(F.array(*distances)), k - 1)}
-
-    def mark(lane: Column, at: Column, sign: int) -> Column:
-        return F.struct(lane.alias("lane"), at.alias("at"), F.lit(sign).alias("sign"))
-
-    # Both ends of a case's radius are sorted in among the other class. The cases between them are
-    # then the difference of two running counts, and no pairs of cases are ever formed.
-    reach = F.col("radius")
-    marks = F.array(mark(1 - label, value + reach, 1), mark(label, value, 0), mark(1 - label, value - reach, -1))
-    with_radius = classes.nearby(NEIGHBOURS, radius, class_size=whole_group(F.sum, F.lit(1)))
-    lanes = with_radius.select(*by, "row_id", "class_size", F.inline(marks))
-    counted = Ordered.of(lanes, [*by, "lane"], ["at", -F.col("sign"), "row_id"], largest and 2 * largest).scan(
-        passed=running_sum((F.col("sign") == 0).cast("int"))
-    )
-    intruders = F.greatest(F.sum(F.col("sign") * F.col("passed")), F.lit(0))
-    term = digamma(k) - digamma(F.col("class_size")) - digamma(k + F.col("intruders"))
-    return (
-        counted.rows.groupBy(*by, "row_id", "class_size")
-        .agg(intruders.alias("intruders"))
-        .groupBy(*by)
-        .agg(F.greatest(digamma(F.count("*")) + F.avg(term), F.lit(0.0)).alias("mi"))
-    )
+    return centred + (keys / _MODULUS - 0.5) * magnitude * max(1e-9, n_cases * 1e-13)
+
+
+def digammas_to(last: int) -> np.ndarray:
+    """The digamma function of the whole numbers from 0, where it is undefined, to ``last``."""
+    return np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, last))]) - np.euler_gamma
+
+
+def neighbour_radii(own: np.ndarray, class_size: int) -> np.ndarray:
+    """For rows of one class's sorted values, each value's distance to its k-th nearest in the row."""
+    size, k = own.shape[1], min(NEIGHBOURS, class_size - 1)
+    beyond = np.full((len(own), k), np.inf)
+    padded = np.hstack([-beyond, own, beyond])
+    # The k nearest classmates form one of the k + 1 windows of k + 1 sorted values around a case.
+    reaches = [np.maximum(own - padded[:, i : i + size], padded[:, i + k : i + k + size] - own) for i in range(k + 1)]
+    return np.minimum.reduce(reaches)
 
 
 def mutual_information_of_columns(columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The same estimate for each row of a matrix that has one untied feature in each row."""
-    digammas = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, len(labels)))]) - np.euler_gamma
+    """The estimate for each row of a matrix that has one untied feature in each row."""
+    digammas = digammas_to(len(labels))
     classes = [np.sort(columns[:, labels == label]) for label in (0, 1)]
     totals = np.zeros(len(columns))
     for own, other in (classes, classes[::-1]):
         size = own.shape[1]
-        k = min(NEIGHBOURS, size - 1)
-        beyond = np.full((len(own), k), np.inf)
-        padded = np.hstack([-beyond, own, beyond])
-        # The k nearest classmates form one of the k + 1 windows of k + 1 sorted values around a case.
-        reaches = [
-            np.maximum(own - padded[:, i : i + size], padded[:, i + k : i + k + size] - own) for i in range(k + 1)
-        ]
-        radii = np.minimum.reduce(reaches)
+        k, radii = min(NEIGHBOURS, size - 1), neighbour_radii(own, size)
         ends = zip(other, own - radii, own + radii, strict=True)
         intruders = np.array(
             [values.searchsorted(high) - values.searchsorted(low, "right") for values, low, high in ends]

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.information import mutual_information, mutual_information_of_columns, noise_keys, untie
+from voxcohort.learning.information import mutual_information_of_columns, noise_key, noise_keys, untie
 from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets, sum_by_key
+from voxcohort.learning.tiled_statistics import statistics_by_tiles
 from voxcohort.matrices import group_rows, to_lists, to_matrix
 from voxcohort.operators.features import FeatureTable, columns_per_task, map_columns
 from voxcohort.operators.quantiles import QUARTILES, quantiles
-from voxcohort.runtime import CELLS_PER_TASK, lookup_table
+from voxcohort.runtime import CELLS_PER_TASK
 
 # A component with less than this share of the largest variance is numerical noise.
 _NEGLIGIBLE_VARIANCE = 1e-10
@@ -37,6 +38,11 @@ class Projection:
         scaled = (features.take(self.slots, axis=1) - self.center) / self.spread
         return scaled if self.axes is None else scaled @ self.axes
 
+    @property
+    def width(self) -> int:
+        """The number of resulting columns."""
+        return len(self.slots) if self.axes is None else self.axes.shape[1]
+
     def terms(self, names: Sequence[str]) -> list[str]:
         """The names of the resulting columns, given those of all features."""
         if self.axes is None:
@@ -82,27 +88,23 @@ def feature_statistics(data: TrainingSets, set_ids: Sequence[int], with_informat
     """``center``, ``spread`` and ``mi`` for each ``set_id`` and each ``slot`` that varies in its training cases.
 
     As long as a few whole columns fit a task, the features are shared out between the tasks, and
-    each serves all sets from one copy of its columns. Longer columns are ranked by Spark itself.
+    each serves all sets from one copy of its columns. Longer columns are sorted by Spark, also only once.
     """
-    if per_task := columns_per_task(FeatureTable(data.cases, data.names), data.n_rows, len(set_ids)):
-        return _statistics_by_columns(data, set_ids, with_information, per_task)
-    by = ["set_id", "slot"]
-    values = FeatureTable(data.members(set_ids).where(F.col("trained")), data.names).long("set_id", "row_id", "label")
-    scaling = robust_scaling(values, by, data.n_rows)
-    if not with_information:
-        return scaling.select(*by, "center", "spread", F.lit(0.0).alias("mi"))
-    centred = F.col("value") - F.col("center")
-    value = untie(centred, F.abs(centred) + F.col("extent"), *noise_keys(data.seed), F.col("slot"), data.n_rows)
-    scaling = lookup_table(scaling)
-    untied = values.join(scaling, by).select(*by, "row_id", "label", value.alias("value"))
-    return mutual_information(untied, by, data.n_rows).join(scaling, by).select(*by, "center", "spread", "mi")
+    in_training = F.transform(
+        constant([int(set_id) for set_id in set_ids], "array<int>"),
+        lambda set_id: F.when(F.col("places")[set_id] == ABSENT, ABSENT).otherwise(F.col("labels")[set_id]),
+    )
+    labels = in_training.cast("array<tinyint>").alias("labels")
+    cases = data.cases.where(F.lit(bool(set_ids))).select("features", labels, *noise_keys(data.seed))
+    table = FeatureTable(cases, data.names)
+    if per_task := columns_per_task(table, data.n_rows, len(set_ids)):
+        return _statistics_by_columns(table, set_ids, data.n_rows, with_information, per_task)
+    return statistics_by_tiles(cases, set_ids, data.n_rows, with_information)
 
 
 def _statistics_by_columns(
-    data: TrainingSets, set_ids: Sequence[int], with_information: bool, per_task: int
+    table: FeatureTable, set_ids: Sequence[int], n_rows: int, with_information: bool, per_task: int
 ) -> DataFrame:
-    n_rows = data.n_rows
-
     def describe(slots: np.ndarray, columns: np.ndarray, rows: pa.Table) -> pa.Table:
         keys, parts = np.array([rows["shift"], rows["stride"]]), []
         for set_id, labels in zip(set_ids, to_matrix(rows["labels"]).T, strict=True):
@@ -112,20 +114,14 @@ def _statistics_by_columns(
             information = np.zeros(len(slots))
             if with_information:
                 centred, extent = values - center[:, None], np.where(q3 > q1, q3 - q1, greatest - least)
-                untied = untie(centred, np.abs(centred) + extent[:, None], *keys[:, trained], slots[:, None], n_rows)
+                noise = noise_key(*keys[:, trained], slots[:, None])
+                untied = untie(centred, np.abs(centred) + extent[:, None], noise, n_rows)
                 information = mutual_information_of_columns(untied, labels[trained])
             found = {"slot": slots, "center": center, "spread": np.where(q3 > q1, q3 - q1, 1.0), "mi": information}
             parts.append(pa.table({"set_id": np.full_like(slots, set_id), **found}).filter(least < greatest))
         return pa.concat_tables(parts).combine_chunks()
 
-    in_training = F.transform(
-        constant([int(set_id) for set_id in set_ids], "array<int>"),
-        lambda set_id: F.when(F.col("places")[set_id] == ABSENT, ABSENT).otherwise(F.col("labels")[set_id]),
-    )
-    labels = in_training.cast("array<tinyint>").alias("labels")
-    cases = data.cases.where(F.lit(bool(set_ids))).select("features", labels, *noise_keys(data.seed))
-    schema = "set_id int, slot int, center double, spread double, mi double"
-    return map_columns(FeatureTable(cases, data.names), per_task, describe, schema)
+    return map_columns(table, per_task, describe, "set_id int, slot int, center double, spread double, mi double")
 
 
 def fit_profiles(data: TrainingSets, set_ids: Sequence[int], with_information: bool = False) -> dict[int, Profile]:
@@ -161,7 +157,7 @@ def fit_components(data: TrainingSets, scalings: Mapping[int, Projection], count
         (data.cases, partial(cross_products, set_ids[i : i + per_pass])) for i in range(0, len(set_ids), per_pass)
     ]
     fitted = {}
-    for set_id, flat in (sum_by_key(*passes, finish=decompose) if passes else {}).items():
+    for set_id, flat in (sum_by_key(*passes, keys=len(set_ids), finish=decompose) if passes else {}).items():
         scaling = scalings[set_id]
         packed = flat.reshape(len(scaling.slots) + 1, -1)
         center = scaling.center + packed[1:, 0] * scaling.spread

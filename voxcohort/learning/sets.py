@@ -211,11 +211,11 @@ Summand = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
 def sum_by_key(
-    *passes: tuple[DataFrame, Summand], finish: Callable[[int, np.ndarray], np.ndarray] | None = None
+    *passes: tuple[DataFrame, Summand], keys: int, finish: Callable[[int, np.ndarray], np.ndarray] | None = None
 ) -> Mapping[int, np.ndarray]:
     """Add up the keyed arrays that a function derives from each batch of a table, and collect the flat totals.
 
-    Every task adds up its own batches first. The totals are model parameters, whose size doesn't
+    Every task adds up its own batches first. The ``keys`` totals are model parameters, whose size doesn't
     depend on the rows; ``finish`` may condense each one further while it is still on an executor.
     """
     schema = "key int, total array<double>"
@@ -237,5 +237,5 @@ def sum_by_key(
     spark = passes[0][0].sparkSession
     most_tasks = _SUBTOTALS_PER_CORE * spark.sparkContext.defaultParallelism
     partial = [rows.coalesce(most_tasks).mapInArrow(accumulate(summand, None), schema) for rows, summand in passes]
-    by_key = reduce(DataFrame.union, partial).repartition(spark.sparkContext.defaultParallelism, "key")
+    by_key = reduce(DataFrame.union, partial).repartitionById(min(keys, spark.sparkContext.defaultParallelism), "key")
     return dict(subtotals(by_key.mapInArrow(accumulate(subtotals, finish), schema).toArrow()))
