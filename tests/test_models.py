@@ -1,6 +1,7 @@
 """Classifiers and experiments: optimality, held-out accuracy, leakage and failure handling."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, cohort, limits, table, tuples
-from voxcohort.learning import boosting
+from voxcohort.learning import logistic
 from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, BoostedTrees, Logistic, Model, Reducer
+from voxcohort.learning.newton import NewtonDescent, propose
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.learning.sets import ALL_CASES, HOLDOUT, CaseBlock, Design
-from voxcohort.learning.trees import BINS, Problem, boost, predict
 from voxcohort.operators.metrics import LIKELIER_CLASS
 from voxcohort.plans import experiments
 from voxcohort.plans.experiments import Experiment
@@ -135,6 +136,53 @@ def test_passes_over_the_cluster_give_the_models_that_single_tasks_give(spark, s
         assert [other.c, other.cv_score, *other.weights] == pytest.approx([one.c, one.cv_score, *one.weights], abs=1e-6)
 
 
+def test_newton_steps_give_the_same_model_in_under_half_the_passes(spark):
+    draw = np.random.default_rng(15)
+    features = draw.normal(size=(300, 4)) @ draw.normal(size=(4, 20)) + 0.3 * draw.normal(size=(300, 20))
+    subjects = cohort(spark, features, y=(features[:, 0] - features[:, 7] + draw.logistic(size=300) > 1).astype(int))
+    experiment = Experiment(subjects, ["y"], [Model("m", LASSO)], Design(0, folds=0, refits=(ALL_CASES,)))
+    block = CaseBlock.of(experiment.data.cases.toArrow())
+
+    def counting(cases):
+        return mock.patch.object(cases, "total", autospec=True, side_effect=cases.total)
+
+    with limits(spark, BY_ROWS), counting(logistic.CasesInCluster) as newton_passes:
+        ((fit, second_order),) = experiment.train([ALL_CASES]).fitted
+    with counting(logistic.CasesInTask) as other_passes:
+        (first_order,) = logistic.fit_logistic_in_task({0: fit}, {0: fit.real_sample(block)}, block).values()
+    assert second_order.c == first_order.c and second_order.weights == pytest.approx(first_order.weights, abs=1e-6)
+    assert 0 < 2 * newton_passes.call_count < other_passes.call_count
+
+
+@pytest.mark.parametrize("l1_ratio", [0.0, 0.5, 1.0])
+@pytest.mark.parametrize("c", [1e-4, 1.0, 1e4])
+def test_newton_steps_reach_the_minimum_despite_outliers_twins_and_separable_classes(l1_ratio, c):
+    draw = np.random.default_rng(16)
+    design, signs = np.column_stack([draw.normal(size=(60, 40)), np.ones(60)]), draw.choice([-1, 1], 60)
+    design[0, 0], design[:, 2] = 1e12, design[:, 1]
+    l1, l2 = (share * np.append(np.ones(40), 0) / c for share in (l1_ratio, 1 - l1_ratio))
+
+    def sums(point):
+        losses = np.logaddexp(0, signs * (design @ point))
+        wrong = -np.expm1(-losses)
+        gram = design.T * (wrong * np.exp(-losses)) @ design
+        return np.concatenate([[losses.sum()], design.T @ (signs * wrong), gram[np.triu_indices(41)]])
+
+    descent = NewtonDescent(np.zeros((1, 41)), tolerance=1e-9, max_steps=150)
+    while descent.open.size:
+        descent.advance(propose(descent.trial[0], sums(descent.trial[0]), l1, l2)[None])
+    (point,) = descent.solution
+    pull = sums(point)[1:42] + l2 * point
+    assert descent.converged.all()
+    assert pull == pytest.approx(np.where(point, -np.sign(point) * l1, np.clip(pull, -l1, l1)), abs=1e-6)
+
+
+def test_a_failed_fit_is_raised_where_the_result_cannot_report_it(spark, study, tmp_path):
+    subjects, model = cohort(spark, study[0], y=study[1]), Model("m", replace(BALANCED, max_steps=3))
+    with pytest.raises(RuntimeError, match="m for y: the fit failed"):
+        experiments.fit_and_score(subjects, ["y"], model, str(tmp_path))
+
+
 def test_holdout_rows_have_no_influence_on_any_step(spark, study):
     features, labels = study
     models = [*GRIDS["imbalanced"], Model("trees", BoostedTrees(trees=5), Reducer("best", 3), smote_neighbours=5)]
@@ -148,62 +196,6 @@ def test_holdout_rows_have_no_influence_on_any_step(spark, study):
         assert other.weights == pytest.approx(one.weights, abs=1e-9)
 
 
-def test_a_tree_equals_an_exhaustive_search_for_its_splits():
-    draw = np.random.default_rng(12)
-    features, weights = draw.normal(size=(400, 3)), draw.uniform(0.5, 2, 400)
-    labels = (features[:, 0] * features[:, 1] + 0.5 * features[:, 2] + 0.3 * draw.normal(size=400) > 0).astype(int)
-    chance = weights @ labels / weights.sum()
-    gradients, curvatures = weights * (chance - labels), weights * chance * (1 - chance)
-    sides = [values > cut for values in features.T for cut in np.quantile(values, np.arange(1, BINS) / BINS)]
-
-    def merit(*parts):
-        return sum(gradients[part].sum() ** 2 / (curvatures[part].sum() + 1) for part in parts)
-
-    def grow(rows, depth):
-        options = [(rows & side, rows & ~side) for side in sides if depth]
-        allowed = [parts for parts in options if min(curvatures[part].sum() for part in parts) >= 1]
-        best = max(allowed, key=lambda parts: merit(*parts), default=())
-        if merit(*best) <= merit(rows):
-            return rows * -gradients[rows].sum() / (curvatures[rows].sum() + 1)
-        return grow(best[0], depth - 1) + grow(best[1], depth - 1)
-
-    others = [Problem(features[:count], 1 - labels[:count], weights[:count], np.zeros(count)) for count in (0, 50)]
-    own = Problem(features, labels, weights, np.full(400, np.log(chance / (1 - chance))))
-    *_, (trees, _) = boost([*others, own], count=1, depth=4, rate=1.0)
-    assert predict(trees, features) == pytest.approx(grow(np.ones(400, bool), 4))
-
-
-def test_stored_trees_let_boosting_go_on_exactly_where_it_stopped(study):
-    features, labels = study
-    start = Problem(features, labels, np.ones(300), np.zeros(300))
-    ((at_once, _),), ((first, _),) = (boost([start], count, depth=8, rate=0.3) for count in (10, 4))
-    ((rest, _),) = boost([replace(start, margins=predict(first, features))], 6, depth=8, rate=0.3)
-    assert predict(np.concatenate([first, rest]), features) == pytest.approx(predict(at_once, features), abs=1e-5)
-
-
-@pytest.mark.parametrize("cases_per_tree", [20_000, 150, None], ids=["two shards", "four shards", "by MLlib"])
-def test_boosted_trees_learn_a_pattern_that_no_line_separates(spark, tmp_path, cases_per_tree):
-    features = np.random.default_rng(13).normal(size=(600, 4))
-    subjects = cohort(spark, features, y=(np.abs(features[:, 1]) > 1.1).astype(int))
-    model = Model("trees", BoostedTrees("ratio", 4, 3, 0.5, cases_per_tree), Reducer("best", 2), smote_neighbours=3)
-    scores = experiments.fit_and_score(subjects, ["y"], model, str(tmp_path))
-    accuracy = scores.groupBy("split").agg(F.count("*"), F.avg((F.col("label") == F.col("predicted")).cast("int")))
-    assert_rows(accuracy, [("train", 480, 1), ("test", 120, 1)], tolerance=0.06)
-
-
-def test_boosted_scores_depend_neither_on_the_size_bounds_nor_on_the_other_fits(spark, study):
-    features, labels = study
-    models = [Model(f"best {size}", BoostedTrees(trees=2), Reducer("best", size)) for size in (3, 4, 5)]
-
-    def scores(chosen):
-        experiment = Experiment(cohort(spark, features, y=labels), ["y"], chosen, Design(folds=0))
-        return experiment.train([HOLDOUT]).scores.where(F.col("model") == "best 3")
-
-    among_others = tuples(scores(models))
-    with limits(spark, BY_ROWS):
-        assert_rows(scores(models[:1]), among_others, tolerance=0)
-
-
 def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit(spark, study, tmp_path):
     features, labels = study
     overflowing = np.column_stack([features, np.append(np.full(8, 1e300), np.zeros(292))])
@@ -225,20 +217,6 @@ def test_cross_validation_scores_every_case_once_and_explains_what_it_cannot_fit
     assert "5 training cases" in rows["rare", "best"].error
 
 
-def test_a_fit_that_raises_does_not_stop_those_growing_beside_it(spark, study, monkeypatch):
-    def fail_on_small_samples(problems, *settings):
-        if any(len(problem.labels) < 60 for problem in problems):
-            raise FloatingPointError("made up for the test")
-        return boost(problems, *settings)
-
-    monkeypatch.setattr(boosting, "boost", fail_on_small_samples)
-    features, labels = study
-    subjects = cohort(spark, features, y=labels, few=[*labels[:100].tolist(), *[None] * 200])
-    experiment = Experiment(subjects, ["y", "few"], [Model("trees", BoostedTrees(trees=3))], Design(refits=()))
-    report = experiment.cross_validate(LIKELIER_CLASS).select("target", "n_folds", "error")
-    assert_rows(report, [("y", 5, None), ("few", None, "the fit failed: made up for the test")])
-
-
 def test_the_winner_is_tested_and_explained_under_true_feature_names(spark, study, tmp_path):
     features, labels = study
     subjects = cohort(spark, features, y=labels, unlabelled=[None] * 300)

@@ -1,234 +1,240 @@
-"""Stochastic gradient boosting (Friedman, 2002) of many models at once, over cases that are dealt into shards.
+"""Gradient boosting of many models at once, with every tree grown on all of its model's training cases.
 
-A search fits hundreds of models of 300 trees each, and a Spark job for every level of every tree would make a
-million jobs. Here each tree learns from one random shard of the cases. In a pass, every model visits one shard and
-grows its next trees there, on the errors that all its earlier trees leave; different models are at different
-shards. The trees are stored after each pass. A last pass takes the finished models to all shards for scoring.
+The cases are binned once and then stay in place. For each level of the next trees, one Spark pass sums the gradient
+histograms of all models, the task that receives a model's total picks its cuts, and only those cuts are collected.
 
-Shards and visits follow from the row ids and the sets alone, so the models don't depend on the cluster.
+A pass costs a Spark job, and 300 trees of depth 6 take 1,800 of them. So a cohort that has been counted and fits one
+task is spread by model instead; see ``by_model``. The sums are exact, and both ways give the very same trees.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from voxcohort.functions.vectors import constant
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
-from voxcohort.learning.preprocessing import project
-from voxcohort.learning.sets import CaseBlock, TrainingSets
-from voxcohort.learning.trees import BINS, Problem, boost, predict, tree_type
-from voxcohort.matrices import group_rows, to_matrix
-from voxcohort.operators.features import FeatureTable
-from voxcohort.runtime import literal_table, materialize, run_together
-
-_GROWN = "fit int, stage int, trees binary, gains array<double>, error string"
-# Passes at least, so that no shard has a model to itself for long.
-_FEWEST_PASSES = 6
-_FITS_PER_TASK = 40
-# Values of the fits that grow side by side: small fits share their overhead, but large ones would spill the cache.
-_VALUES_AT_ONCE = 200_000
+
+from voxcohort.learning.fits import Fit, Outcome, Sample, samples_in, score_in_cluster
+from voxcohort.learning.sets import CaseBlock, TrainingSets, sum_by_key
+from voxcohort.learning.trees import (
+    BINS,
+    LEAF_PENALTY,
+    MIN_CURVATURE,
+    NO_CUT,
+    BinnedRows,
+    Forest,
+    bin_edges,
+    choose_cuts,
+    slopes,
+    to_bins,
+)
+from voxcohort.matrices import to_lists, to_matrix
+from voxcohort.runtime import materialize, task_count
+
+_LEAST_GAIN = 1e-6
+_BLOCK_SCHEMA = "model int, bins binary, labels binary, margins binary"
+# Every pass applies the trees that are newer than the stored log odds, which are stored again after this many.
+_TREES_PER_STORE = 10
 
 
 @dataclass(frozen=True)
-class _Visit:
-    """What one task works on: some fits at one shard."""
+class _Trees:
+    """One tree of each model: each level's cuts, and the leaves. Model m starts at node m."""
+
+    levels: Sequence[np.ndarray]
+    leaves: np.ndarray
+
+
+class Cases(Protocol):
+    """The binned training cases of several models with their log odds so far, wherever they are held."""
+
+    def best_cuts(self, levels: Sequence[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+        """What ``choose_cuts`` makes of the whole histograms of some ascending ``nodes`` just below ``levels``."""
+
+    def add(self, trees: _Trees) -> None:
+        """Add a finished tree of each model to the log odds."""
+
+
+def boost(cases: Cases, fits: Mapping[int, Fit], edges: Sequence[np.ndarray]) -> dict[int, Outcome]:
+    """Second-order boosting of fits that have the same classifier. Their weights are the features' shares of the gain."""
+    settings, count = next(iter(fits.values())).model.classifier, len(fits)
+    cuts = np.empty((count, settings.trees, (1 << settings.depth) - 1), np.int32)
+    leaves, gains = np.empty((count, settings.trees, 1 << settings.depth)), np.zeros((count, max(map(len, edges))))
+    for tree in range(settings.trees):
+        levels, sums = _grow(cases, settings.depth, gains)
+        grown = _Trees(levels, -settings.rate * sums[:, 0] / (sums[:, 1] + LEAF_PENALTY))
+        cases.add(grown)
+        cuts[:, tree] = np.hstack([level.reshape(count, -1) for level in levels])
+        leaves[:, tree] = grown.leaves.reshape(count, -1)
+    outcomes = {}
+    for model, (number, fit) in enumerate(fits.items()):
+        forest = Forest(cuts[model] // BINS, edges[model].take(cuts[model]), leaves[model])
+        own = gains[model, : fit.width]
+        outcomes[number] = Outcome((own / (own.sum() or 1)).tolist(), fit.prior_log_odds, forest=forest)
+    return outcomes
 
-    shard: int
-    fits: Mapping[int, Fit]
 
+def _grow(cases: Cases, depth: int, gains: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Grow one tree per model and add to its ``gains``. Returns each level's cuts and each leaf's summed slopes."""
+    nodes, levels, sums = np.arange(len(gains)), [], np.zeros((len(gains), 2))
+    for level in range(depth):
+        found = cases.best_cuts(levels, nodes) if len(nodes) else np.zeros((0, 6))
+        sums[nodes] = found[:, 4:]
+        parents, found = nodes[found[:, 1] > _LEAST_GAIN], found[found[:, 1] > _LEAST_GAIN]
+        cuts, left = np.full(len(sums), NO_CUT), sums.copy()
+        cuts[parents], left[parents] = found[:, 0], found[:, 2:4]
+        np.add.at(gains, (parents >> level, cuts[parents] // BINS), found[:, 1])
+        levels.append(cuts)
+        sums, children = np.hstack([left, sums - left]).reshape(-1, 2), (2 * parents[:, None] + [0, 1]).ravel()
+        nodes = children[sums[children, 1] >= 2 * MIN_CURVATURE]
+    return levels, sums
+
+
+def fit_trees_in_cluster(
+    data: TrainingSets, added: DataFrame | None, fits: Mapping[int, Fit]
+) -> tuple[dict[int, Outcome], DataFrame]:
+    """Fit on training sets of any size; returns the models and their scores."""
+    models = dict(enumerate(fits.values()))
+    edges = _edges_in_cluster(data, models)
 
-@dataclass(frozen=True)
-class _Shard:
-    """A visit's inputs inside its task: the shard's cases, its synthetic cases by group and the trees by fit."""
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for model, sample in (entry for batch in batches for entry in samples_in(batch, models)):
+            if len(sample.labels):
+                margins = np.full(len(sample.labels), models[model].prior_log_odds)
+                yield _Block(model, to_bins(sample.features, edges[model]), sample.labels, margins).row()
 
-    cases: CaseBlock
-    synthetic: Mapping[int, pa.Table]
-    grown: Mapping[int, pa.Table]
+    blocks = data.cases.mapInArrow(binned, _BLOCK_SCHEMA)
+    if added is not None:
+        blocks = blocks.union(added.mapInArrow(binned, _BLOCK_SCHEMA))
+    # Each model's blocks go to its own share of the tasks, so a task sends few histograms, each of many rows.
+    tasks = task_count(blocks.sparkSession)
+    task = F.floor((F.col("model") * tasks + F.pmod(F.xxhash64("bins"), F.lit(tasks))) / len(models)).cast("int")
+    outcomes = boost(CasesInCluster(materialize(blocks.repartitionById(tasks, task)), models), fits, edges)
+    return outcomes, score_in_cluster(data, fits, outcomes)
 
-    @classmethod
-    def of(cls, cases: pa.Table, others: pa.Table) -> _Shard:
-        def by(key: str, order: str) -> dict[int, pa.Table]:
-            rows = others.filter(pc.field(key).is_valid()).sort_by(order)
-            return {value: rows.take(places) for value, places in group_rows(rows[key])}
 
-        return cls(CaseBlock.of(cases.sort_by("row_id")), by("group", "serial"), by("fit", "stage"))
+def _edge_cases(fit: Fit, block: CaseBlock) -> np.ndarray:
+    """The projected cases of a block that place the fit's bins: an equal random share of each class."""
+    sizes, places = np.array(fit.training.trained), block.places[:, fit.set_id]
+    quotas = sizes * fit.model.classifier.edge_cases / sizes.sum()
+    return fit.projection(block.features[block.trained(fit.set_id) & (places < quotas[block.labels[:, fit.set_id]])])
 
-    def margins(self, number: int, fit: Fit, features: np.ndarray) -> np.ndarray:
-        """The log odds under all the trees that the fit has so far."""
-        stored = b"".join(self.grown[number]["trees"].to_pylist()) if number in self.grown else b""
-        return fit.prior_log_odds + predict(np.frombuffer(stored, tree_type(fit.model.classifier.depth)), features)
 
-    def problem(self, number: int, fit: Fit) -> Problem:
-        sample = fit.real_sample(self.cases)
-        if own := self.synthetic.get(fit.minority):
-            sample = sample.extended(fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy()))
-        margins = self.margins(number, fit, sample.features)
-        return Problem(sample.features, sample.labels, fit.class_weights[sample.labels], margins)
+def _edges_in_cluster(data: TrainingSets, models: Mapping[int, Fit]) -> list[np.ndarray]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(CaseBlock.of, batches):
+            for model, fit in models.items():
+                drawn = _edge_cases(fit, block)
+                yield pa.record_batch({"model": np.full(len(drawn), model), "values": to_lists(drawn)})
 
+    def place(drawn: pa.Table) -> pa.Table:
+        edges = bin_edges(to_matrix(drawn["values"]))
+        return pa.table({"model": drawn["model"][:1], "values": to_lists(edges.reshape(1, -1))})
 
-def fit_trees_on_shards(
-    data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
-) -> tuple[dict[int, Outcome], DataFrame]:
-    """Boost fits that have the same classifier. Returns their importances or errors, and the scores."""
-    spark, settings = data.cases.sparkSession, next(iter(fits.values())).model.classifier
-    shards = max(2, math.ceil(data.n_rows / settings.cases_per_tree))
-    passes = min(settings.trees, shards * math.ceil(_FEWEST_PASSES / shards))
-    cases = data.cases.withColumn("shard", F.pmod(F.xxhash64(F.lit(data.seed), "row_id"), F.lit(shards)))
-    no_synthetic = literal_table(spark, [], "group int, serial bigint, features array<double>, shard bigint")
-    if synthetic is not None:
-        synthetic = synthetic.select("group", "serial", "features", (F.col("serial") % shards).alias("shard"))
-    grown, cores = literal_table(spark, [], _GROWN), spark.sparkContext.defaultParallelism
-    for stage in range(passes):
-        count = (stage + 1) * settings.trees // passes - stage * settings.trees // passes
-        visits = _deal([((fit.set_id + stage) % shards, number) for number, fit in fits.items()], fits, cores)
-        inputs = cases, no_synthetic if synthetic is None else synthetic, grown
-        grown = grown.union(materialize(_visit(visits, *inputs, partial(_grow, stage, count), _GROWN)))
-    outcomes = _outcomes(grown, fits)
-    everywhere = itertools.product(range(shards), [number for number in fits if not outcomes[number].error])
-    visits = _deal(list(everywhere), fits, cores)
-    return outcomes, materialize(_visit(visits, cases, no_synthetic, grown, _score, SCORE_SCHEMA))
-
-
-def _deal(wanted: Sequence[tuple[int, int]], fits: Mapping[int, Fit], cores: int) -> list[_Visit]:
-    """Group pairs of a shard and a fit into enough visits for all cores, each with narrow and wide fits."""
-    by_shard: dict[int, list[int]] = {}
-    for shard, number in sorted(wanted, key=lambda pair: fits[pair[1]].width):
-        by_shard.setdefault(shard, []).append(number)
-    visits = []
-    for shard, numbers in by_shard.items():
-        wave = math.ceil(cores / len(by_shard))
-        hands = min(len(numbers), wave * math.ceil(len(numbers) / (wave * _FITS_PER_TASK)))
-        visits += [_Visit(shard, {number: fits[number] for number in numbers[hand::hands]}) for hand in range(hands)]
-    return visits
-
-
-def _visit(
-    visits: Sequence[_Visit], cases: DataFrame, synthetic: DataFrame, grown: DataFrame, work: Callable, schema: str
-) -> DataFrame:
-    """Bring each visit's cases, synthetic cases and trees together in a task, which yields the batches of ``work``."""
-    fields = StructType.fromDDL(schema)
-    arrow_fields = to_arrow_schema(fields)
-
-    def send(rows: DataFrame, key: Column, wanted: Callable[[_Visit], set[str]]) -> DataFrame:
-        routes: dict[str, list[int]] = {}
-        for task, visit in enumerate(visits):
-            for name in wanted(visit):
-                routes.setdefault(name, []).append(task)
-        return rows.withColumn("task", F.explode(constant(routes, "map<string,array<int>>")[key.cast("string")]))
-
-    def run(key: tuple[pa.Scalar], own_cases: pa.Table, others: pa.Table) -> pa.Table:
-        batches = work(visits[key[0].as_py()].fits, _Shard.of(own_cases, others)) if own_cases.num_rows else []
-        return pa.Table.from_batches([batch.cast(arrow_fields) for batch in batches], arrow_fields)
-
-    def minorities(visit: _Visit) -> set[str]:
-        return {f"{fit.minority}/{visit.shard}" for fit in visit.fits.values()}
-
-    trees = send(grown.select("fit", "stage", "trees"), F.col("fit"), lambda visit: set(map(str, visit.fits)))
-    # Empty arrays and not nulls, because Spark's Arrow writer takes quadratic time over a run of null arrays.
-    others = send(synthetic, F.concat_ws("/", "group", "shard"), minorities).unionByName(
-        trees.withColumn("features", F.array()), allowMissingColumns=True
-    )
-    sides = send(cases, F.col("shard"), lambda visit: {str(visit.shard)}), others
-    left, right = (side.repartitionById(max(len(visits), 1), "task").groupBy("task") for side in sides)
-    return left.cogroup(right).applyInArrow(run, fields)
-
-
-def _grow(stage: int, count: int, fits: Mapping[int, Fit], shard: _Shard) -> Iterator[pa.RecordBatch]:
-    """The next ``count`` trees of each fit. If a batch of fits fails, they are repeated one by one."""
-
-    def attempt(numbers: Sequence[int]) -> list[tuple]:
-        settings = fits[numbers[0]].model.classifier
-        try:
-            problems = [shard.problem(number, fits[number]) for number in numbers]
-            results = boost(problems, count, settings.depth, settings.rate)
-            return [(trees.tobytes(), gains, None) for trees, gains in results]
-        except (ArithmeticError, ValueError) as error:
-            if len(numbers) == 1:
-                return [(b"", np.zeros(fits[numbers[0]].width), f"the fit failed: {error}")]
-            return [result for number in numbers for result in attempt([number])]
-
-    for width, alike in itertools.groupby(fits, lambda number: fits[number].width):
-        numbers, at_once = list(alike), max(1, _VALUES_AT_ONCE // (width * (len(shard.cases.row_ids) + 300)))
-        for batch in (numbers[start : start + at_once] for start in range(0, len(numbers), at_once)):
-            trees, gains, errors = zip(*attempt(batch), strict=True)
-            columns = {"fit": batch, "stage": [stage] * len(batch), "trees": trees, "gains": gains, "error": errors}
-            yield pa.record_batch(columns)
-
-
-def _score(fits: Mapping[int, Fit], shard: _Shard) -> Iterator[pa.RecordBatch]:
-    for number, fit in fits.items():
-        features = fit.projection(shard.cases.features[fit.scored(shard.cases)])
-        yield fit.score_rows(number, shard.cases, shard.margins(number, fit, features))
-
-
-def _outcomes(grown: DataFrame, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
-    """Each feature's share of a fit's gain over all passes, or the error that one of them met."""
-    in_order = F.sort_array(F.collect_list(F.struct("stage", "gains")))["gains"]
-    zeros = F.array_repeat(F.lit(0.0), F.size(in_order[0]))
-    total = F.aggregate(in_order, zeros, lambda sums, gains: F.zip_with(sums, gains, lambda one, other: one + other))
-    outcomes = dict.fromkeys(fits, Outcome(error="the fit failed: it met no cases"))
-    for number, gains, error in grown.groupBy("fit").agg(total, F.min("error")).collect():
-        outcomes[number] = Outcome(error=error) if error else Outcome(np.divide(gains, sum(gains) or 1.0).tolist())
-    return outcomes
-
+    schema = "model bigint, values array<double>"
+    placed = data.cases.mapInArrow(draw, schema).groupBy("model").applyInArrow(place, schema).toArrow()
+    return [np.array(edges, float).reshape(-1, BINS) for edges in placed.sort_by("model")["values"].to_pylist()]
 
-# Gradient-boosted trees that each learn from all cases. MLlib runs a job per level, which suits a single model.
 
-_CASES_PER_TASK = 10_000
+@dataclass(frozen=True)
+class _Block:
+    """Some training cases of one model, stored as one row."""
 
+    model: int
+    bins: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
 
-def fit_trees_with_mllib(
-    data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
-) -> tuple[dict[int, Outcome], DataFrame]:
-    """Fit several models at a time. Returns their importances or errors, and the scores."""
-    spark = data.cases.sparkSession
-
-    def attempt(number: int) -> tuple[Outcome, DataFrame]:
-        try:
-            return _fit(data, synthetic, number, fits[number])
-        except (Py4JJavaError, PySparkException) as error:
-            reason = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-            return Outcome(error=f"the fit failed: {reason}"), literal_table(spark, [], SCORE_SCHEMA)
-
-    outcomes, scores = zip(*run_together(spark, [partial(attempt, number) for number in fits]), strict=True)
-    return dict(zip(fits, outcomes, strict=True)), reduce(DataFrame.union, scores)
-
-
-def _fit(data: TrainingSets, synthetic: DataFrame | None, number: int, fit: Fit) -> tuple[Outcome, DataFrame]:
-    settings, as_vector = fit.model.classifier, array_to_vector(F.col("features")).alias("vector")
-    projected = project(FeatureTable(data.members([fit.set_id]), data.names), fit.projection).rows
-    members = materialize(projected.select("row_id", "label", "trained", as_vector))
-    training = members.where(F.col("trained")).select("label", "vector")
-    if fit.minority is not None:
-        training = training.union(synthetic.where(F.col("group") == fit.minority).select("label", as_vector))
-    # A thousand jobs follow, so each of their tasks should have enough to do.
-    training = training.coalesce(max(2, data.n_rows // _CASES_PER_TASK))
-    model = GBTClassifier(
-        featuresCol="vector",
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.rate,
-        maxBins=BINS,
-        seed=data.seed,
-    ).fit(training.withColumn("weight", F.lit(fit.class_weights.tolist())[F.col("label")]))
-    scored = model.transform(members.where(F.lit(fit.score_trained) | ~F.col("trained")))
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    scores = materialize(scored.select(F.lit(number).alias("fit"), "row_id", "label", "trained", score))
-    return Outcome(model.featureImportances.toArray().tolist()), scores
+    @classmethod
+    def all_in(cls, batch: pa.RecordBatch, newer: Sequence[_Trees]) -> Iterator[tuple[_Block, BinnedRows]]:
+        """The blocks of a batch, with the ``newer`` trees added to their log odds."""
+        for row in (batch.slice(place, 1).to_pylist()[0] for place in range(len(batch))):
+            labels, margins = np.frombuffer(row["labels"], np.int8), np.frombuffer(row["margins"]).copy()
+            rows = BinnedRows(np.frombuffer(row["bins"], np.uint8).reshape(len(labels), -1))
+            for trees in newer:
+                margins += trees.leaves.take(rows.descend(np.full(len(labels), row["model"]), *trees.levels))
+            yield cls(row["model"], rows.bins, labels, margins), rows
+
+    def row(self) -> pa.RecordBatch:
+        packed = {name: [getattr(self, name).tobytes()] for name in ("bins", "labels", "margins")}
+        return pa.record_batch({"model": pa.array([self.model], pa.int32()), **packed})
+
+
+class CasesInCluster:
+    """Stored blocks of binned cases. Every request is one Spark pass that serves all models."""
+
+    def __init__(self, blocks: DataFrame, models: Mapping[int, Fit]):
+        self._blocks, self._newer = blocks, []
+        self._weights, self._widths = zip(*[(fit.class_weights, fit.width) for fit in models.values()], strict=True)
+
+    def best_cuts(self, levels: Sequence[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+        newer, weights, widths = self._newer, self._weights, self._widths
+
+        def histograms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for block, rows in _Block.all_in(batch, newer):
+                if len(own := nodes[nodes >> len(levels) == block.model]):
+                    node = rows.descend(np.full(len(block.labels), block.model), *levels)
+                    row_slopes = slopes(block.margins, block.labels, weights[block.model][block.labels])
+                    yield block.model, rows.histograms(row_slopes, node, own).view(float)
+
+        def choose(model: int, total: np.ndarray) -> np.ndarray:
+            return choose_cuts(total.view(complex).reshape(-1, BINS, widths[model]))
+
+        chosen = sum_by_key((self._blocks, histograms), finish=choose, keys=len(widths))
+        return np.concatenate([chosen[model] for model in sorted(chosen)]).reshape(len(nodes), -1)
+
+    def add(self, trees: _Trees) -> None:
+        newer = self._newer = [*self._newer, trees]
+
+        def refresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (block.row() for batch in batches for block, _ in _Block.all_in(batch, newer))
+
+        if len(newer) == _TREES_PER_STORE:
+            self._blocks, self._newer = materialize(self._blocks.mapInArrow(refresh, _BLOCK_SCHEMA)), []
+
+
+def fit_trees_in_task(fits: Mapping[int, Fit], samples: Mapping[int, Sample], block: CaseBlock) -> dict[int, Outcome]:
+    """Fit models on equally many features, given their whole training samples and the whole cohort."""
+    edges = [bin_edges(_edge_cases(fit, block)) for fit in fits.values()]
+    return boost(CasesInTask(list(fits.values()), list(samples.values()), edges), fits, edges)
+
+
+class CasesInTask:
+    """The stacked samples of a few models. Of two siblings only the smaller is summed, and taken from their parent."""
+
+    def __init__(self, fits: Sequence[Fit], samples: Sequence[Sample], edges: Sequence[np.ndarray]):
+        self._rows = BinnedRows(np.vstack(list(map(to_bins, [sample.features for sample in samples], edges))))
+        self._roots = np.repeat(np.arange(len(fits)), [len(sample.labels) for sample in samples])
+        self._labels = np.concatenate([sample.labels for sample in samples])
+        self._weights = np.array([fit.class_weights for fit in fits])[self._roots, self._labels]
+        self._margins = np.array([fit.prior_log_odds for fit in fits])[self._roots]
+
+    def best_cuts(self, levels: Sequence[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+        if levels:
+            self._node = self._rows.descend(self._node, levels[-1])
+            sums = self._from_parents(nodes)
+        else:
+            self._node, self._slopes = self._roots, slopes(self._margins, self._labels, self._weights)
+            sums = self._rows.histograms(self._slopes, self._node, nodes)
+        self._level, self._parents, self._parent_sums = len(levels), nodes, sums
+        return choose_cuts(sums)
+
+    def add(self, trees: _Trees) -> None:
+        self._margins += trees.leaves.take(self._rows.descend(self._node, *trees.levels[self._level :]))
+
+    def _from_parents(self, nodes: np.ndarray) -> np.ndarray:
+        parents, family = np.unique(nodes >> 1, return_inverse=True)
+        sizes = np.bincount(self._node, minlength=2 * parents[-1] + 2)
+        smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
+        counted = self._rows.histograms(self._slopes, self._node, smaller)
+        sums, parent = np.empty((len(nodes), *counted.shape[1:]), complex), self._parents.searchsorted(nodes >> 1)
+        for own, sibling, above, is_smaller in zip(sums, family, parent, smaller[family] == nodes, strict=True):
+            if is_smaller:
+                own[:] = counted[sibling]
+            else:
+                np.subtract(self._parent_sums[above], counted[sibling], out=own)
+        return sums

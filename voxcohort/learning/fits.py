@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from voxcohort.learning.models import Model, weights_of_classes
 from voxcohort.learning.preprocessing import Projection
-from voxcohort.learning.sets import CaseBlock, TrainingSet
+from voxcohort.learning.sets import CaseBlock, TrainingSet, TrainingSets
+from voxcohort.learning.trees import TREES_TYPE, Forest
+from voxcohort.matrices import group_rows, to_matrix
 
 SCORE_SCHEMA = "fit int, row_id bigint, label int, trained boolean, score double"
+OUTCOME_TYPE = (
+    f"struct<weights array<double>, intercept double, c double, cv_score double, error string, trees {TREES_TYPE}>"
+)
 
 
 @dataclass(frozen=True)
@@ -43,14 +50,16 @@ class Fit:
     training: TrainingSet
     model: Model
     projection: Projection
-    minority: int | None
-    """The group of its synthetic cases, if it is oversampled."""
     score_trained: bool = False
+    group: int | None = None
+    """Which of the added cases are its own, if it is oversampled or has a sampler."""
+    sampled: tuple[int, int] | None = None
+    """The class sizes of its sampler's cases, which take the place of the real ones."""
 
     @property
     def class_sizes(self) -> tuple[int, int]:
         """The training cases of classes 0 and 1, which are equally many after oversampling."""
-        return self.training.trained if self.minority is None else (max(self.training.trained),) * 2
+        return self.training.trained if self.group is None else self.sampled or (max(self.training.trained),) * 2
 
     @property
     def class_weights(self) -> np.ndarray:
@@ -66,7 +75,7 @@ class Fit:
     @property
     def width(self) -> int:
         """The number of columns that the classifier gets."""
-        return len(self.projection.slots if self.projection.axes is None else self.projection.variances)
+        return self.projection.width
 
     def real_sample(self, block: CaseBlock) -> Sample:
         """The training cases within a block."""
@@ -75,18 +84,19 @@ class Fit:
             self.projection(block.features[own]), block.labels[own, self.set_id], block.places[own, self.set_id]
         )
 
-    def synthetic_sample(self, projected: np.ndarray, serials: np.ndarray) -> Sample:
-        """Synthetic cases, which take the places after the real minority."""
-        labels = np.full(len(serials), self.training.minority_label, np.int8)
-        return Sample(projected, labels, min(self.training.trained) + serials - 1)
+    def added_sample(self, rows: pa.RecordBatch | pa.Table, projected: np.ndarray) -> Sample:
+        """Added cases, given their ``label`` and ``serial``. Synthetic ones take the places after the real minority."""
+        first_place = 0 if self.sampled else min(self.training.trained) - 1
+        return Sample(projected, rows["label"].to_numpy().astype(np.int8), first_place + rows["serial"].to_numpy())
 
     def scored(self, block: CaseBlock) -> np.ndarray:
         """Which cases of a block get a score."""
         return block.members(self.set_id) & (self.score_trained | ~block.trained(self.set_id))
 
-    def score_rows(self, number: int, block: CaseBlock, margins: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``SCORE_SCHEMA`` from the log odds of the ``scored`` cases."""
+    def score_rows(self, number: int, block: CaseBlock, outcome: Outcome) -> pa.RecordBatch:
+        """Rows of ``SCORE_SCHEMA`` for the ``scored`` cases."""
         own = self.scored(block)
+        margins = outcome.margins(self.projection(block.features[own]))
         return pa.record_batch(
             {
                 "fit": np.full(len(margins), number, np.int32),
@@ -100,10 +110,49 @@ class Fit:
 
 @dataclass(frozen=True)
 class Outcome:
-    """A fitted model's coefficients, or each feature's share of the trees' gain; or why the fit failed."""
+    """A fitted model's coefficients, or its forest with each feature's share of the gain; or why the fit failed."""
 
     weights: list[float] | None = None
     intercept: float | None = None
     c: float | None = None
     cv_score: float | None = None
     error: str | None = None
+    forest: Forest | None = None
+
+    @classmethod
+    def from_record(cls, trees: list | None, **fields: object) -> Outcome:
+        """Read the fields of an ``OUTCOME_TYPE`` cell."""
+        return cls(**fields, forest=Forest.from_records(trees) if trees else None)
+
+    def record(self, with_trees: bool) -> dict:
+        """The outcome as a cell of ``OUTCOME_TYPE``."""
+        fields = {name: value for name, value in vars(self).items() if name != "forest"}
+        return {**fields, "trees": self.forest.records() if self.forest and with_trees else None}
+
+    def margins(self, projected: np.ndarray) -> np.ndarray:
+        """The log odds of class 1 for each row."""
+        return self.intercept + (self.forest.margins(projected) if self.forest else projected @ self.weights)
+
+
+def samples_in(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[int, Sample]]:
+    """Each fit's share of a batch of either stored or added cases."""
+    if "serial" not in batch.schema.names:
+        block = CaseBlock.of(batch)
+        yield from ((number, fit.real_sample(block)) for number, fit in fits.items() if not fit.sampled)
+        return
+    groups = {group: batch.take(rows) for group, rows in group_rows(batch["group"])}
+    for number, fit in fits.items():
+        if own := groups.get(fit.group):
+            yield number, fit.added_sample(own, to_matrix(own["features"]))
+
+
+def score_in_cluster(data: TrainingSets, fits: Mapping[int, Fit], outcomes: Mapping[int, Outcome]) -> DataFrame:
+    """The scores of all fits that succeeded, from one pass over the stored cases."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(CaseBlock.of, batches):
+            for number, fit in fits.items():
+                if not outcomes[number].error:
+                    yield fit.score_rows(number, block, outcomes[number])
+
+    return data.cases.mapInArrow(score, SCORE_SCHEMA)

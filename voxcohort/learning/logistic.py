@@ -3,32 +3,28 @@
 Choosing the penalty by inner cross-validation for every target, fold and model takes about ten
 thousand regressions. MLlib would scan the data for each of them in turn. Here all of them descend
 together, so the whole grid costs about as many passes as one regression does.
+
+Where a pass is a Spark job and the regressions' Gram matrices fit a task, they take Newton steps, which need a tenth
+of the passes. Otherwise they take the cheaper quasi-Newton steps. Both end only at the minimum.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from voxcohort.functions.vectors import constant
 from voxcohort.learning.descent import Descent
-from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome, Sample
+from voxcohort.learning.fits import Fit, Outcome, Sample, samples_in, score_in_cluster
+from voxcohort.learning.newton import NewtonDescent, propose
 from voxcohort.learning.sets import CaseBlock, TrainingSets, sum_by_key
-from voxcohort.learning.smote import Oversampler, blend
-from voxcohort.matrices import group_rows, to_matrix
 from voxcohort.operators.metrics import evaluate
-from voxcohort.runtime import materialize
 
 # What one sample of cases contributes to a logistic regression. These sums add up over any split of the cases.
 
@@ -61,14 +57,18 @@ def _lesser_odds(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.minimum(np.abs(margins), _CERTAIN[margins.dtype]))
 
 
-def curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
-    """Per candidate, the second derivative of its loss in each coefficient."""
+def _curvature_weights(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate and case, the second derivative of the loss in the case's log odds."""
     trained_on = sample.places % fit.model.classifier.inner_folds != candidates.left_out[:, None]
     features = sample.features_as(candidates.coefficients.dtype)
     odds = _lesser_odds(candidates.margins(features))
-    variances = odds / (1 + odds) ** 2
-    weights = fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * variances
-    return np.column_stack([weights @ features**2, weights.sum(axis=1)])
+    return fit.class_weights.astype(features.dtype)[sample.labels] * trained_on * (odds / (1 + odds) ** 2)
+
+
+def curvature(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, the second derivative of its loss in each coefficient."""
+    weights = _curvature_weights(fit, sample, candidates)
+    return np.column_stack([weights @ sample.features_as(weights.dtype) ** 2, weights.sum(axis=1)])
 
 
 def loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
@@ -92,6 +92,16 @@ def loss_and_gradient(fit: Fit, sample: Sample, candidates: Candidates) -> np.nd
     return sums
 
 
+def loss_gradient_and_gram(fit: Fit, sample: Sample, candidates: Candidates) -> np.ndarray:
+    """Per candidate, its ``loss_and_gradient`` followed by the upper triangle of the loss's second derivatives."""
+    design = np.column_stack([sample.features, np.ones(len(sample.labels))])
+    upper, grams = np.triu_indices(design.shape[1]), []
+    for weights in _curvature_weights(fit, sample, candidates):
+        weighted = design[weights > 0] * np.sqrt(weights[weights > 0])[:, None]
+        grams.append((weighted.T @ weighted)[upper])
+    return np.hstack([loss_and_gradient(fit, sample, candidates), grams])
+
+
 # The steepest slope that a minimum may have, as a share of the objective: for an inner fold, and for a final fit.
 _FOLD_TOLERANCE, _FINAL_TOLERANCE = 1e-5, 1e-9
 # Sums of squared features up to which no sum overflows in double precision, and single precision is a good start.
@@ -99,6 +109,8 @@ _LARGEST_SQUARES, _TAME_SQUARES = 1e200, 1e12
 _SINGLE_PRECISION_STEPS = 200
 # Coefficients that descend together in passes over the cluster; the state of each takes about 250 bytes.
 _COEFFICIENTS_AT_ONCE = 1_000_000
+# Entries of all the Gram matrices that a task sums in one pass.
+_GRAM_ENTRIES = 16_000_000
 
 
 class Cases(Protocol):
@@ -107,6 +119,9 @@ class Cases(Protocol):
     def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
         """Per requested fit, the flat sum of ``summand(fit, sample, request)`` over all its samples."""
 
+    def minimise(self, problems: _ByFit, tolerance: float, tame: Iterable[int]) -> _ByFit:
+        """Take the problems to their minima. The features of the ``tame`` fits are small enough for single precision."""
+
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         """Each candidate's criterion on the fold that it left out; NaN where that is undefined."""
 
@@ -125,6 +140,9 @@ class _Problems:
         return cls(np.repeat(sorted(strengths), len(folds)), Candidates(start, np.tile(folds, len(strengths))))
 
 
+_ByFit = Mapping[int, _Problems]
+
+
 def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases.
 
@@ -141,13 +159,10 @@ def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
             chosen[number] = classifier.strengths[0], None
         else:
             inner[number] = _Problems.of(fit, classifier.strengths, range(classifier.inner_folds))
-    # Single precision covers most of the way at half the cost; the minimum is always confirmed in double.
-    tame = {number: problems for number, problems in inner.items() if squares[number] < _TAME_SQUARES}
-    inner |= _descend(cases, fits, tame, np.float32, _FOLD_TOLERANCE)
-    inner = _descend(cases, fits, inner, np.float64, _FOLD_TOLERANCE)
+    inner = cases.minimise(inner, _FOLD_TOLERANCE, [number for number in inner if squares[number] < _TAME_SQUARES])
     chosen |= _choose_strengths(cases, {number: problems for number, problems in inner.items() if problems.converged})
     finals = {number: _Problems.of(fits[number], [c], [NO_FOLD]) for number, (c, _) in chosen.items()}
-    for number, final in _descend(cases, fits, finals, np.float64, _FINAL_TOLERANCE).items():
+    for number, final in cases.minimise(finals, _FINAL_TOLERANCE, ()).items():
         if final.converged:
             *weights, intercept = final.reached.coefficients[0].tolist()
             outcomes[number] = Outcome(weights, intercept, *chosen[number])
@@ -165,6 +180,41 @@ def _choose_strengths(cases: Cases, solved: Mapping[int, _Problems]) -> dict[int
     return chosen
 
 
+def _quasi_newton(
+    cases: Cases, fits: Mapping[int, Fit], problems: _ByFit, tolerance: float, tame: Iterable[int]
+) -> _ByFit:
+    """Single precision covers most of the way at half the cost; the minimum is always confirmed in double."""
+    begun = _descend(cases, fits, {number: problems[number] for number in tame}, np.float32, tolerance)
+    return _descend(cases, fits, {**problems, **begun}, np.float64, tolerance)
+
+
+def _newton(cases: CasesInCluster, problems: _ByFit, tolerance: float) -> _ByFit:
+    """Each pass sums the Gram matrices of all open problems, and the tasks that receive them work out the steps."""
+    classifiers = {number: cases.fits[number].model.classifier for number in problems}
+    descents = {
+        number: NewtonDescent(own.reached.coefficients, tolerance, classifiers[number].max_steps)
+        for number, own in problems.items()
+    }
+    while unfinished := {number: own.open for number, own in descents.items() if own.open.size}:
+        trials = {n: Candidates(descents[n].trial, problems[n].reached.left_out[own]) for n, own in unfinished.items()}
+        penalties = {n: (problems[n].strengths[own], classifiers[n].l1_ratio) for n, own in unfinished.items()}
+        for number, steps in cases.total(trials, loss_gradient_and_gram, partial(_steps, trials, penalties)).items():
+            descents[number].advance(steps.reshape(len(unfinished[number]), -1))
+    return {
+        n: _Problems(own.strengths, Candidates(descents[n].solution, own.reached.left_out), descents[n].converged.all())
+        for n, own in problems.items()
+    }
+
+
+def _steps(
+    trials: Mapping[int, Candidates], penalties: Mapping[int, tuple[np.ndarray, float]], number: int, total: np.ndarray
+) -> np.ndarray:
+    points, (strengths, l1_ratio) = trials[number].coefficients, penalties[number]
+    penalised = np.append(np.ones(points.shape[1] - 1), 0)
+    each = zip(points, total.reshape(len(points), -1), penalised / strengths[:, None], strict=True)
+    return np.array([propose(point, sums, l1_ratio * size, (1 - l1_ratio) * size) for point, sums, size in each])
+
+
 def _descend(
     cases: Cases, fits: Mapping[int, Fit], problems: Mapping[int, _Problems], precision: type, tolerance: float
 ) -> dict[int, _Problems]:
@@ -208,25 +258,33 @@ def _descend(
 
 @dataclass(frozen=True)
 class CasesInCluster:
-    """The stored cases and the synthetic ones. Every request is one Spark pass that serves all fits."""
+    """The stored cases and the added ones. Every request is one Spark pass that serves all fits."""
 
     tables: Sequence[DataFrame]
     fits: Mapping[int, Fit]
     n_rows: int
 
-    def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
+    def total(
+        self, requests: Mapping[int, Candidates | None], summand: Callable, finish: Callable | None = None
+    ) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in requests}
 
         def summands(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            return ((n, summand(fits[n], sample, requests[n])) for n, sample in _samples(batch, fits))
+            return ((n, summand(fits[n], sample, requests[n])) for n, sample in samples_in(batch, fits))
 
-        return sum_by_key(*[(rows, summands) for rows in self.tables])
+        return sum_by_key(*[(rows, summands) for rows in self.tables], keys=len(fits), finish=finish)
+
+    def minimise(self, problems: _ByFit, tolerance: float, tame: Iterable[int]) -> _ByFit:
+        entries = sum(own.reached.coefficients.size * (self.fits[n].width + 2) // 2 for n, own in problems.items())
+        if entries <= _GRAM_ENTRIES:
+            return _newton(self, problems, tolerance)
+        return _quasi_newton(self, self.fits, problems, tolerance, tame)
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         fits = {number: self.fits[number] for number in candidates}
 
         def left_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, sample in (entry for batch in batches for entry in _samples(batch, fits)):
+            for number, sample in (entry for batch in batches for entry in samples_in(batch, fits)):
                 folds = sample.places % fits[number].model.classifier.inner_folds
                 candidate, case = np.nonzero(folds == candidates[number].left_out[:, None])
                 score = candidates[number].margins(sample.features)[candidate, case]
@@ -242,18 +300,6 @@ class CasesInCluster:
         return criteria
 
 
-def _samples(batch: pa.RecordBatch, fits: Mapping[int, Fit]) -> Iterator[tuple[int, Sample]]:
-    """Each fit's share of a batch of either stored or synthetic cases."""
-    if "serial" not in batch.schema.names:
-        block = CaseBlock.of(batch)
-        yield from ((number, fit.real_sample(block)) for number, fit in fits.items())
-        return
-    groups = {group: batch.take(rows) for group, rows in group_rows(batch["group"])}
-    for number, fit in fits.items():
-        if own := groups.get(fit.minority):
-            yield number, fit.synthetic_sample(to_matrix(own["features"]), own["serial"].to_numpy())
-
-
 def _in_batches(fits: Mapping[int, Fit]) -> Iterable[dict[int, Fit]]:
     batches, coefficients = {}, 0
     for number, fit in fits.items():
@@ -263,10 +309,10 @@ def _in_batches(fits: Mapping[int, Fit]) -> Iterable[dict[int, Fit]]:
 
 
 def fit_logistic_in_cluster(
-    data: TrainingSets, synthetic: DataFrame | None, fits: Mapping[int, Fit]
+    data: TrainingSets, added: DataFrame | None, fits: Mapping[int, Fit]
 ) -> tuple[dict[int, Outcome], DataFrame]:
     """Fit on training sets of any size; returns the models and their scores."""
-    tables = [rows.persist() for rows in (data.cases, synthetic) if rows is not None]
+    tables = [rows.persist() for rows in (data.cases, added) if rows is not None]
     cases, outcomes = CasesInCluster(tables, fits, data.n_rows), {}
     try:
         for batch in _in_batches(fits):
@@ -274,14 +320,7 @@ def fit_logistic_in_cluster(
     finally:
         for rows in tables:
             rows.unpersist()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(CaseBlock.of, batches):
-            for number, fit in fits.items():
-                if not outcomes[number].error:
-                    yield _score_rows(number, fit, outcomes[number], block)
-
-    return outcomes, data.cases.mapInArrow(score, SCORE_SCHEMA)
+    return outcomes, score_in_cluster(data, fits, outcomes)
 
 
 @dataclass(frozen=True)
@@ -294,6 +333,9 @@ class CasesInTask:
     def total(self, requests: Mapping[int, Candidates | None], summand: Callable) -> Mapping[int, np.ndarray]:
         return {n: summand(self.fits[n], self.samples[n], request).ravel() for n, request in requests.items()}
 
+    def minimise(self, problems: _ByFit, tolerance: float, tame: Iterable[int]) -> _ByFit:
+        return _quasi_newton(self, self.fits, problems, tolerance, tame)
+
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         criteria = {}
         for number, own in candidates.items():
@@ -316,82 +358,6 @@ def _area(criterion: str, margins: np.ndarray, labels: np.ndarray) -> float:
     return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
 
 
-def fit_logistic_in_task(
-    fits: Mapping[int, Fit], samples: Mapping[int, Sample], block: CaseBlock
-) -> Iterator[tuple[int, Outcome, pa.RecordBatch | None]]:
-    """For fits on whole training samples: each one's number, its model and its scores of the block's cases."""
-    for number, outcome in _fit(CasesInTask(fits, samples), fits).items():
-        yield number, outcome, None if outcome.error else _score_rows(number, fits[number], outcome, block)
-
-
-def _score_rows(number: int, fit: Fit, outcome: Outcome, block: CaseBlock) -> pa.RecordBatch:
-    features = fit.projection(block.features[fit.scored(block)])
-    return fit.score_rows(number, block, features @ outcome.weights + outcome.intercept)
-
-
-# Spreading a logistic grid by model, for a cohort whose cases have been counted and fit one task.
-#
-# Such a cohort gives hundreds of fits of a fraction of a second each. Passes over its rows would spend nearly all their
-# time on scheduling, so each task fits some of the models instead.
-
-_OUTCOME_SCHEMA = "weights array<double>, intercept double, c double, cv_score double, error string"
-# Small fits share the overhead of each step, but large ones would spill the cache.
-_VALUES_AT_ONCE, _MOST_AT_ONCE = 400_000, 8
-
-
-def fit_by_model(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dict[int, Outcome], DataFrame]:
-    """Deal the fits out to tasks, each of which gets a copy of the cases and its own oversampling recipes."""
-    tasks = min(len(fits), oversampler.data.cases.sparkSession.sparkContext.defaultParallelism)
-    # Dealing in order of model gives every task an equal mix of cheap and costly fits.
-    by_model = sorted(fits, key=lambda number: (fits[number].model.name, fits[number].width))
-    hands = [{number: fits[number] for number in by_model[task::tasks]} for task in range(tasks)]
-    schema = StructType.fromDDL(f"number int, outcome struct<{_OUTCOME_SCHEMA}>, scores array<struct<{SCORE_SCHEMA}>>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_hand(key: tuple[pa.Scalar], inputs: pa.Table) -> pa.Table:
-        hand, results = hands[key[0].as_py()], []
-        block = CaseBlock.of(inputs.filter(inputs["serial"].is_null()).sort_by("row_id"))
-        all_recipes = inputs.filter(inputs["serial"].is_valid()).sort_by("serial")
-        recipes = {group: all_recipes.take(rows) for group, rows in group_rows(all_recipes["group"])}
-        for batch in _batches(hand, block.features.size):
-            samples = {number: _sample(fit, block, recipes) for number, fit in batch.items()}
-            for number, outcome, rows in fit_logistic_in_task(batch, samples, block):
-                scores = [[]] if rows is None else pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
-                results.append(pa.table([[number], [vars(outcome)], scores], schema=arrow_schema))
-        return pa.concat_tables(results)
-
-    inputs = _task_inputs(oversampler, hands).repartitionById(tasks, "task")
-    fitted = materialize(inputs.groupBy("task").applyInArrow(fit_hand, schema))
-    outcomes = {number: Outcome(*outcome) for number, outcome in fitted.select("number", "outcome").collect()}
-    return outcomes, fitted.select(F.inline("scores"))
-
-
-def _batches(hand: Mapping[int, Fit], values: int) -> Iterator[dict[int, Fit]]:
-    """Fits of one model that descend together, given the number of feature values in the cohort."""
-    at_once = min(max(_VALUES_AT_ONCE // max(values, 1), 1), _MOST_AT_ONCE)
-    for _, alike in itertools.groupby(hand.items(), lambda entry: entry[1].model):
-        while batch := dict(itertools.islice(alike, at_once)):
-            yield batch
-
-
-def _task_inputs(oversampler: Oversampler, hands: Sequence[Mapping[int, Fit]]) -> DataFrame:
-    """For each ``task``, the cases and the recipes of its fits' synthetic cases; only recipes have a ``serial``."""
-    copies = oversampler.data.cases.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(hands) - 1))))
-    if not oversampler.minorities:
-        return copies.withColumns({"group": F.lit(None).cast("int"), "serial": F.lit(None).cast("bigint")})
-    groups = [{fit.minority for fit in hand.values()} for hand in hands]
-    users = [[task for task, own in enumerate(groups) if group in own] for group in range(len(oversampler.minorities))]
-    recipes = oversampler.recipes().withColumn("task", F.explode(constant(users, "array<array<int>>")[F.col("group")]))
-    # Empty arrays and not nulls, because Spark's Arrow writer takes quadratic time over a run of null arrays.
-    padded = recipes.withColumns(dict.fromkeys(("features", "labels", "places"), F.array()))
-    return copies.unionByName(padded, allowMissingColumns=True)
-
-
-def _sample(fit: Fit, block: CaseBlock, recipes: Mapping[int, pa.Table]) -> Sample:
-    sample = fit.real_sample(block)
-    if fit.minority is not None:
-        own = recipes[fit.minority]
-        parents, neighbours = (block.row_ids.searchsorted(own[f"{side}_row_id"]) for side in ("parent", "neighbour"))
-        blended = blend(block.features[parents], block.features[neighbours], own["fraction"].to_numpy())
-        sample = sample.extended(fit.synthetic_sample(fit.projection(blended), own["serial"].to_numpy()))
-    return sample
+def fit_logistic_in_task(fits: Mapping[int, Fit], samples: Mapping[int, Sample], _block: CaseBlock) -> dict[int, Outcome]:
+    """Fit models, given their whole training samples."""
+    return _fit(CasesInTask(fits, samples), fits)

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.sql import Column, DataFrame
+
 from voxcohort.learning.splits import IMBALANCE_GATE
 
 Weighting = Literal["none", "balanced", "ratio", "gated"]
 
+FeatureScorer = Callable[[DataFrame], DataFrame]
+"""Gets a row for each training case and feature: ``set_id``, ``target``, ``row_id``, ``label``, ``feature`` and its
+scaled ``value``. Returns a ``rating`` for each ``set_id`` and ``feature``; higher is better."""
+
+Sampler = Callable[[DataFrame], DataFrame]
+"""Gets a row for each training case: ``set_id``, ``target``, ``row_id``, ``label``, the reduced ``features``, its random
+``place`` in its class from 0, ``class_rows`` and ``other_class_rows``. Returns the ``set_id``, ``label`` and ``features``
+of the cases to fit on instead, which it may drop, repeat or invent."""
+
+Metric = Column | Callable[[DataFrame, Sequence[str]], DataFrame]
+"""An aggregate over ``label`` and ``score``; or a function of the scores and their group columns, which returns a
+``value`` for each group."""
+
 # The inverse penalty strengths that a cross-validated logistic regression chooses from.
 STRENGTH_GRID = tuple(10 ** (-4 + 8 * i / 9) for i in range(10))
 
@@ -29,6 +44,12 @@ class Reducer:
 
     kind: Literal["all", "best", "components"] = "all"
     size: int = 0
+    scorer: FeatureScorer | None = None
+    """What makes a feature one of the ``best``; by default its mutual information with the label."""
+
+    def __post_init__(self) -> None:
+        if self.scorer and self.kind != "best":
+            raise ValueError("only a reducer that keeps the best features has a scorer")
 
 
 @dataclass(frozen=True)
@@ -48,28 +69,39 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees under log loss.
-
-    Each tree learns from a random half of the cases, or from about ``cases_per_tree`` if that is less. So a model
-    sees every case of a cohort of up to ``trees`` times that many, and a random sample of a larger one; all cases are
-    scored. With ``None``, every tree learns from all cases, which takes a Spark job for each of its levels.
-    """
+    """Gradient-boosted trees under log loss. Every tree learns from all training cases."""
 
     weighting: Weighting = "none"
     trees: int = 300
     depth: int = 6
     rate: float = 0.05
-    cases_per_tree: int | None = 20_000
+    engine: Literal["histograms", "mllib"] = "histograms"
+    """With ``histograms``, all models of a grid share each pass. MLlib runs its own passes for each model."""
+    edge_cases: int = 20_000
+    """The edges of the histograms' bins are quantiles of at most about this many random training cases."""
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.depth <= 12:
+            raise ValueError("there must be trees, and their depth must lie between 1 and 12")
 
 
 @dataclass(frozen=True)
 class Model:
-    """Drop constant features, scale, reduce, oversample if ``smote_neighbours`` is set, then classify."""
+    """Drop constant features, scale, reduce, resample if ``smote_neighbours`` or a ``sampler`` is set, then classify."""
 
     name: str
     classifier: Logistic | BoostedTrees
     reducer: Reducer = Reducer()
     smote_neighbours: int = 0
+    sampler: Sampler | None = None
+
+    def __post_init__(self) -> None:
+        if self.sampler and self.smote_neighbours:
+            raise ValueError("a model has either a sampler or the built-in oversampling")
+
+    def without_own_steps(self) -> Model:
+        """The part that tasks need. A caller's steps build plans, and may hold things that can't travel."""
+        return replace(self, reducer=replace(self.reducer, scorer=None), sampler=None)
 
 
 BALANCED = Logistic("balanced")
@@ -105,6 +137,4 @@ GRIDS: Mapping[str, Sequence[Model]] = {
     "undersampled": model_grid(Model("{} - Balanced (undersampled)", BALANCED), Model("{} - L1 (undersampled)", LASSO)),
 }
 
-QUICK_TREES = Model(
-    "Boosted", BoostedTrees("ratio", trees=200, depth=4, rate=0.1, cases_per_tree=None), REDUCERS["KBest"]
-)
+QUICK_TREES = Model("Boosted", BoostedTrees("ratio", trees=200, depth=4, rate=0.1, engine="mllib"), REDUCERS["KBest"])

@@ -1,24 +1,26 @@
 """Fitting a grid of models on many training sets.
 
-Scaling, selection, components and oversampling are Spark jobs over all sets at once. Boosted trees
-always work on partitioned rows. Logistic regressions are spread by model while the cases fit one task,
-and by rows beyond that; both ways run the same solver and give the same models.
+Scaling, selection, components and resampling are Spark jobs over all sets at once. Classifiers are
+spread by model while the cases fit one task, and by rows beyond that; both ways give the same models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.boosting import fit_trees_on_shards, fit_trees_with_mllib
+from voxcohort.learning.boosting import fit_trees_in_cluster, fit_trees_in_task
+from voxcohort.learning.by_model import fit_by_model
 from voxcohort.learning.fits import SCORE_SCHEMA, Fit, Outcome
-from voxcohort.learning.logistic import fit_by_model, fit_logistic_in_cluster
-from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer
+from voxcohort.learning.logistic import fit_logistic_in_cluster, fit_logistic_in_task
+from voxcohort.learning.mllib_trees import fit_trees_with_mllib
+from voxcohort.learning.models import BoostedTrees, Logistic, Model, Reducer, Sampler
+from voxcohort.learning.own_steps import rate_features, resample
 from voxcohort.learning.preprocessing import NO_FEATURES, Projection, fit_components, fit_profiles
 from voxcohort.learning.sets import TrainingSets
 from voxcohort.learning.smote import Minority, Oversampler
@@ -47,6 +49,11 @@ class Trained:
         """The fits that succeeded."""
         return [(fit, outcome) for fit, outcome in self.results if not outcome.error]
 
+    def raise_errors(self) -> None:
+        """For callers whose results have no place to report a failed fit."""
+        if self.errors:
+            raise RuntimeError("; ".join(f"{model} for {target}: {why}" for (target, model), why in self.errors.items()))
+
     def terms(self) -> DataFrame:
         """The linear models, one row per term with its scaling, in the form that ``scoring`` applies.
 
@@ -71,8 +78,10 @@ class Trainer:
     ):
         reducers = set(reducers)
         self.data, self.smote_slack = data, smote_slack
-        self._profiles = fit_profiles(data, set_ids, any(reducer.kind == "best" for reducer in reducers))
+        scorers = {reducer.scorer for reducer in reducers if reducer.kind == "best"}
+        self._profiles = fit_profiles(data, set_ids, with_information=None in scorers)
         scalings = {set_id: profile.scaling for set_id, profile in self._profiles.items()}
+        self._rated = {own: rate_features(data, scalings, own) if own else self._profiles for own in scorers}
         self._components = {
             reducer: fit_components(data, scalings, reducer.size)
             for reducer in reducers
@@ -81,57 +90,92 @@ class Trainer:
 
     def train(self, requests: Iterable[tuple[int, Model]], score_trained: bool = False) -> Trained:
         """Fit each model on its set and score the cases held out from it. A failed fit doesn't stop the others."""
-        feasible, errors = [], {}
-        for set_id, model in requests:
-            if set_id not in self._profiles and isinstance(model.classifier, BoostedTrees):
-                errors[self.data.sets[set_id].target, model.name] = "no feature varies in the training cases"
-            else:
-                feasible.append((set_id, model))
-        fits, oversampler = self._plan(feasible, score_trained)
-        outcomes, scores = _run(oversampler, dict(enumerate(fits)))
+        requests = list(requests)
+        fits = [
+            Fit(set_id, self.data.sets[set_id], model.without_own_steps(), self._reduced(set_id, model), score_trained)
+            for set_id, model in requests
+        ]
+        fits, oversampler = self._oversample(fits, [model for _, model in requests])
+        fits, sampled = self._sample(fits, [model for _, model in requests], len(oversampler.minorities))
+        outcomes = {number: Outcome(error=why) for number, fit in enumerate(fits) if (why := _obstacle(fit))}
+        fitted, scores = _run(oversampler, sampled, {n: fit for n, fit in enumerate(fits) if n not in outcomes})
+        outcomes |= fitted
         results = [(fit, outcomes[number]) for number, fit in enumerate(fits)]
-        errors |= {(fit.training.target, fit.model.name): outcome.error for fit, outcome in results if outcome.error}
+        errors = {(fit.training.target, fit.model.name): outcome.error for fit, outcome in results if outcome.error}
         return Trained(self.data, results, errors, _with_names(scores, fits))
 
-    def _plan(self, requests: Sequence[tuple[int, Model]], score_trained: bool) -> tuple[list[Fit], Oversampler]:
-        """The fits, and the minorities to oversample. Models that differ only in their classifier share one."""
-        fits, minorities, groups = [], [], {}
-        for set_id, model in requests:
-            training, projection = self.data.sets[set_id], self._projection(set_id, model.reducer)
-            key = set_id, model.reducer, model.smote_neighbours
-            if model.smote_neighbours and 2 <= min(training.trained) < max(training.trained) and key not in groups:
-                groups[key] = len(minorities)
-                minorities.append(Minority(set_id, projection, model.smote_neighbours))
-            fits.append(Fit(set_id, training, model, projection, groups.get(key), score_trained))
-        return fits, Oversampler(self.data, minorities, self.smote_slack)
-
-    def _projection(self, set_id: int, reducer: Reducer) -> Projection:
+    def _reduced(self, set_id: int, model: Model) -> Projection:
+        reducer = model.reducer
         if set_id not in self._profiles:
             return NO_FEATURES
-        if reducer.kind == "components":
-            return self._components[reducer][set_id]
-        profile = self._profiles[set_id]
-        return profile.best(reducer.size, self.data.names) if reducer.kind == "best" else profile.scaling
+        if reducer.kind == "best":
+            return self._rated[reducer.scorer][set_id].best(reducer.size, self.data.names)
+        return self._components[reducer][set_id] if reducer.kind == "components" else self._profiles[set_id].scaling
+
+    def _oversample(self, fits: Sequence[Fit], models: Sequence[Model]) -> tuple[list[Fit], Oversampler]:
+        """Give the fits that oversample their groups. Models that differ only in their classifier share one."""
+        grouped, minorities, groups = [], [], {}
+        for fit, model in zip(fits, models, strict=True):
+            key, sizes = (fit.set_id, model.reducer, model.smote_neighbours), fit.training.trained
+            if model.smote_neighbours and 2 <= min(sizes) < max(sizes) and key not in groups:
+                groups[key] = len(minorities)
+                minorities.append(Minority(fit.set_id, fit.projection, model.smote_neighbours))
+            grouped.append(replace(fit, group=groups.get(key)))
+        return grouped, Oversampler(self.data, minorities, self.smote_slack)
+
+    def _sample(self, fits: Sequence[Fit], models: Sequence[Model], first: int) -> tuple[list[Fit], DataFrame | None]:
+        """Run each sampler once per reducer, on all its sets. Their cases form the groups from ``first`` on."""
+        users: dict[tuple[Reducer, Sampler], list[int]] = {}
+        for number, model in enumerate(models):
+            if model.sampler:
+                users.setdefault((model.reducer, model.sampler), []).append(number)
+        grouped, tables = list(fits), []
+        for (_, sampler), numbers in users.items():
+            cases, sizes = resample(self.data, {fits[n].set_id: fits[n].projection for n in numbers}, sampler)
+            tables.append(cases.withColumn("group", first + F.col("set_id")).drop("set_id"))
+            for number, set_id in ((number, fits[number].set_id) for number in numbers):
+                grouped[number] = replace(fits[number], group=first + set_id, sampled=sizes[set_id])
+            first += len(self.data.sets)
+        return grouped, reduce(DataFrame.unionByName, tables) if tables else None
+
+
+def _obstacle(fit: Fit) -> str | None:
+    if fit.sampled and not min(fit.sampled):
+        return "the sampler left a class without cases"
+    if isinstance(fit.model.classifier, BoostedTrees) and not fit.width:
+        return "no feature varies in the training cases"
+    return None
+
+
+def _run(
+    oversampler: Oversampler, sampled: DataFrame | None, fits: Mapping[int, Fit]
+) -> tuple[dict[int, Outcome], DataFrame]:
+    """Fit all logistic regressions together, and the boosted trees of each setting together."""
 
+    @cache
+    def added() -> DataFrame | None:
+        if not oversampler.minorities:
+            return sampled
+        synthetic = materialize(oversampler.synthetic_cases().select("group", "serial", "label", "features"))
+        return synthetic if sampled is None else synthetic.unionByName(sampled)
 
-def _run(oversampler: Oversampler, fits: Mapping[int, Fit]) -> tuple[dict[int, Outcome], DataFrame]:
-    """Fit all logistic regressions together, and the boosted trees of each setting together."""
-    data, synthetic = oversampler.data, cache(lambda: materialize(oversampler.synthetic_cases()))
-    fits_a_task = data.n_rows * (len(data.names) + len(data.sets)) <= CELLS_PER_TASK.of(data.cases)
+    data = oversampler.data
+    most_cases = max([data.n_rows, *[sum(fit.sampled) for fit in fits.values() if fit.sampled]])
+    fits_a_task = most_cases * (len(data.names) + len(data.sets)) <= CELLS_PER_TASK.of(data.cases)
     families: dict[BoostedTrees | None, dict[int, Fit]] = {}
     for number, fit in fits.items():
         classifier = fit.model.classifier
         families.setdefault(None if isinstance(classifier, Logistic) else classifier, {})[number] = fit
     outcomes, scores = {}, [literal_table(data.cases.sparkSession, [], SCORE_SCHEMA)]
     for trees, own in families.items():
-        if trees is None and fits_a_task:
-            own_outcomes, own_scores = fit_by_model(oversampler, own)
+        if trees and trees.engine == "mllib":
+            fitted = fit_trees_with_mllib(data, added(), own)
+        elif fits_a_task:
+            fitted = fit_by_model(oversampler, sampled, own, fit_trees_in_task if trees else fit_logistic_in_task)
         else:
-            booster = fit_trees_on_shards if trees and trees.cases_per_tree else fit_trees_with_mllib
-            fitter = booster if trees else fit_logistic_in_cluster
-            own_outcomes, own_scores = fitter(data, synthetic() if oversampler.minorities else None, own)
-        outcomes |= own_outcomes
-        scores.append(own_scores)
+            fitted = (fit_trees_in_cluster if trees else fit_logistic_in_cluster)(data, added(), own)
+        outcomes |= fitted[0]
+        scores.append(fitted[1])
     return outcomes, reduce(DataFrame.unionByName, scores)
 
 

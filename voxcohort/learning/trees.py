@@ -1,7 +1,7 @@
-"""Growing and applying histogram trees under log loss, on the rows of one shard; see ``boosting``.
+"""The arithmetic of histogram boosting under log loss: what rows add to a histogram, and what its total decides.
 
-Several models on equally many features grow side by side. Their rows are stacked, model m starts
-at node m, and the children of node n are nodes 2n and 2n + 1 of the next level.
+Gradients are rounded to a binary grid, on which their sums are exact. So a histogram, and with it every tree, is
+the same however the rows are split between tasks and in whatever order Spark adds the parts.
 """
 
 from __future__ import annotations
@@ -12,148 +12,119 @@ from dataclasses import dataclass
 import numpy as np
 
 BINS = 32
+# A cut is ``feature * BINS + bin`` and sends the rows in higher bins right. This one sends every row left.
+NO_CUT = BINS - 1
 # The L2 penalty on a leaf's value, and the least total curvature that a leaf may have.
-_LEAF_PENALTY, _MIN_CURVATURE = 1.0, 1.0
-# The last bin of the first feature is a cut that sends every row left.
-_NO_CUT = BINS - 1
+LEAF_PENALTY, MIN_CURVATURE = 1.0, 1.0
+TREES_TYPE = "array<struct<feature: array<int>, threshold: array<double>, leaf: array<double>>>"
+
+# Sums on this grid are exact in double precision up to a total weight of eight billion.
+_GRID = 2.0**20
 # Few enough to stay in the processor's cache.
 _CODES_AT_ONCE = 32_768
-# Multiplying interleaved gradient and curvature bins by these gives the running sums of each.
-_RUNNING_SUMS = np.stack([np.kron(np.tri(BINS).T, unit[:, None]) for unit in np.eye(2)]).astype(np.float32)
 
 
 @dataclass(frozen=True)
-class Problem:
-    """The weighted training cases of one model, with the log odds that its earlier trees give them."""
-
-    features: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    margins: np.ndarray
-
-
-class _Rows:
-    """Stacked rows, with each value as one code for both its feature and its bin between quantiles."""
-
-    def __init__(self, matrices: Sequence[np.ndarray]):
-        self.edges = np.array(list(map(_upper_edges, matrices)))
-        pairs = zip(self.edges, matrices, strict=True)
-        bins = [np.column_stack(list(map(np.searchsorted, own, matrix.T))) for own, matrix in pairs]
-        width = self.edges.shape[1]
-        self.codes = (np.vstack(bins) + BINS * np.arange(width)).astype(np.min_scalar_type(BINS * width))
-        self.model = np.repeat(np.arange(len(matrices)), list(map(len, matrices)))
-        self._starts = np.arange(0, self.codes.size, width)
-
-    def descend(self, node: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Each row's node on the next level: it goes right where its code exceeds its node's cut."""
-        return 2 * node + (self.codes.take(self._starts + (cuts // BINS).take(node)) > cuts.take(node))
-
-
-def tree_type(depth: int) -> np.dtype:
-    """A whole tree as one record. Its forks come level by level; a row goes right if it exceeds the threshold."""
-    forks, leaves = ((1 << depth) - 1,), (1 << depth,)
-    return np.dtype([("feature", np.int32, forks), ("threshold", np.float32, forks), ("value", np.float32, leaves)])
-
-
-def boost(problems: Sequence[Problem], count: int, depth: int, rate: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per problem, its next ``count`` trees by second-order boosting, and each feature's total gain in them."""
-    rows = _Rows([own.features.astype(np.float32) for own in problems])
-    labels, weights, margins = np.hstack([(own.labels, own.weights, own.margins) for own in problems])
-    trees, gains = np.zeros((len(problems), count), tree_type(depth)), np.zeros(rows.edges.shape[:2])
-    cuts = np.full(trees["feature"].shape, _NO_CUT)
-    for tree in range(count):
-        chances = (1 + np.tanh(margins / 2)) / 2
-        gradients, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
-        levels, leaf = _grow(rows, (gradients + 1j * curvatures).astype(np.complex64), depth, gains)
-        leaf = leaf << depth - len(levels)
-        totals = [np.bincount(leaf, values, len(problems) << depth) for values in (gradients, curvatures)]
-        steps = (-rate * totals[0] / (totals[1] + _LEAF_PENALTY)).astype(np.float32)
-        margins += steps.take(leaf)
-        trees["value"][:, tree] = steps.reshape(len(problems), -1)
-        cuts[:, tree, : (1 << len(levels)) - 1] = np.hstack([level.reshape(len(problems), -1) for level in levels])
-    trees["feature"], trees["threshold"] = cuts // BINS, list(map(np.take, rows.edges, cuts))
-    return list(zip(trees, gains, strict=True))
-
-
-def predict(trees: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the leaves that it reaches."""
-    values, (count, forks) = features.astype(np.float32).ravel(), trees["feature"].shape
-    feature, threshold, leaves = (trees[name].ravel() for name in ("feature", "threshold", "value"))
-    starts, total = np.arange(len(features)) * features.shape[1], np.zeros(len(features))
-    at_once = max(1, _CODES_AT_ONCE // max(2 * len(features), 1))
-    for first in range(0, count, at_once):
-        tree = np.arange(first, min(first + at_once, count))[:, None]
-        node = roots = tree * forks
-        for _ in range(forks.bit_length()):
-            node = 2 * node + (1 - roots) + (values.take(starts + feature.take(node)) > threshold.take(node))
-        total += leaves.take(node + (tree - forks)).sum(axis=0, dtype=float)
-    return total
-
-
-def _upper_edges(matrix: np.ndarray) -> np.ndarray:
-    """For each feature, the greatest value of each bin. The last bin is open."""
-    edges = np.full((matrix.shape[1], BINS), np.inf, np.float32)
-    if len(matrix):
-        edges[:, :-1] = np.sort(matrix.T)[:, np.arange(1, BINS) * (len(matrix) - 1) // BINS]
-    return edges
-
-
-def _left_sums(codes: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes and every cut, the gradient and the curvature of the rows that would go left."""
-    width = codes.shape[1] * BINS
-    bins = np.zeros(count * width, np.complex64)
-    at_once = max(1, _CODES_AT_ONCE // codes.shape[1])
-    for start in range(0, len(codes), at_once):
-        part = slice(start, start + at_once)
-        places = (width * nodes[part]).repeat(codes.shape[1])
-        places += codes[part].ravel()
-        np.add.at(bins, places, slopes[part].repeat(codes.shape[1]))
-    return (bins.view(np.float32).reshape(-1, 2 * BINS) @ _RUNNING_SUMS).reshape(2, count, width)
-
-
-def _grow(rows: _Rows, slopes: np.ndarray, depth: int, gains: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Grow one tree per model and add to its features' ``gains``. Returns each level's cuts and each row's leaf.
-
-    ``slopes`` holds a row's gradient and curvature as one complex number, so that one pass adds up both.
-    """
-    node, growing, levels = rows.model, np.arange(len(gains)), []
-    left = _left_sums(rows.codes, slopes, node, len(gains))
-    for level in range(depth):
-        whole = left[:, :, _NO_CUT]
-        right = whole[:, :, None] - left
-        merit = left[0] ** 2 / (left[1] + _LEAF_PENALTY) + right[0] ** 2 / (right[1] + _LEAF_PENALTY)
-        merit *= np.minimum(left[1], right[1]) >= _MIN_CURVATURE
-        best = merit.argmax(axis=1)
-        gain = merit[np.arange(len(best)), best] - whole[0] ** 2 / (whole[1] + _LEAF_PENALTY)
-        split = (gain > 1e-6).nonzero()[0]
-        parents, best = growing[split], best[split]
-        levels.append(np.full(len(gains) << level, _NO_CUT))
-        levels[-1][parents] = best
-        np.add.at(gains, (parents >> level, best // BINS), gain[split].astype(float))
-        node = rows.descend(node, levels[-1])
-        can_split = np.array([left[1, split, best], right[1, split, best]]) >= 2 * _MIN_CURVATURE
-        if level == depth - 1 or not can_split.any():
-            break
-        fertile = can_split.any(axis=0)
-        growing, left = _child_sums(rows, slopes, node, parents[fertile], left.take(split[fertile], axis=1))
-    return levels, node
-
-
-def _child_sums(
-    rows: _Rows, slopes: np.ndarray, node: np.ndarray, parents: np.ndarray, parent_sums: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The children that are heavy enough to split, with their ``_left_sums``.
-
-    Only the child with fewer rows is counted; its sibling is the parent minus that.
-    """
-    sizes = np.bincount(node, minlength=2 * parents.max() + 2)
-    smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
-    places = np.full(len(sizes), -1)
-    places[smaller] = np.arange(len(parents))
-    places = places.take(node)
-    own = (places >= 0).nonzero()[0]
-    counted = _left_sums(rows.codes.take(own, axis=0), slopes.take(own), places.take(own), len(parents))
-    parent_sums -= counted
-    children, sums = np.concatenate([smaller, smaller ^ 1]), np.concatenate([counted, parent_sums], axis=1)
-    heavy = sums[1, :, _NO_CUT] >= 2 * _MIN_CURVATURE
-    return (children, sums) if heavy.all() else (children[heavy], sums.take(heavy.nonzero()[0], axis=1))
+class Forest:
+    """Complete trees, one in each row. Forks come level by level, and a case goes right if it exceeds the threshold."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+
+    @classmethod
+    def from_records(cls, trees: Sequence) -> Forest:
+        """Read a cell of ``TREES_TYPE``."""
+        return cls(*[np.array([tree[name] for tree in trees]) for name in ("feature", "threshold", "leaf")])
+
+    def records(self) -> list[dict]:
+        """The trees as a cell of ``TREES_TYPE``."""
+        return [dict(zip(vars(self), tree, strict=True)) for tree in zip(*vars(self).values(), strict=True)]
+
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the leaves that it reaches, added in the order of the trees."""
+        values, (count, forks) = features.ravel(), self.feature.shape
+        starts, total = np.arange(len(features)) * features.shape[1], np.zeros(len(features))
+        at_once = max(1, _CODES_AT_ONCE // max(2 * len(features), 1))
+        for first in range(0, count, at_once):
+            tree = np.arange(first, min(first + at_once, count))[:, None]
+            node = roots = tree * forks
+            for _ in range(forks.bit_length()):
+                goes_right = values.take(starts + self.feature.take(node)) > self.threshold.take(node)
+                node = 2 * node + (1 - roots) + goes_right
+            for reached in self.leaf.take(node + (tree - forks)):
+                total += reached
+        return total
+
+
+def bin_edges(features: np.ndarray) -> np.ndarray:
+    """For each feature, the upper edges of equally full bins, midway between two values. The last bin is open."""
+    ordered, ranks = np.sort(features.T), np.arange(1, BINS) * (len(features) - 1) // BINS
+    between = ordered[:, ranks] / 2 + ordered[:, np.minimum(ranks + 1, len(features) - 1)] / 2
+    return np.column_stack([between, np.full(len(between), np.inf)])
+
+
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each value's bin, in one byte."""
+    return np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8)
+
+
+def slopes(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's gradient and curvature as one complex number, so that a single pass adds up both."""
+    chances = (1 + np.tanh(margins / 2)) / 2
+    scaled = _GRID * weights
+    return (np.rint(scaled * (chances - labels)) + 1j * np.rint(scaled * chances * (1 - chances))) * (1 / _GRID)
+
+
+class BinnedRows:
+    """Rows of bins, on their way down a tree. The children of node n are nodes 2n and 2n + 1 of the next level."""
+
+    def __init__(self, bins: np.ndarray):
+        self.bins, self.width = bins, bins.shape[1]
+        cell = np.min_scalar_type(BINS * self.width)
+        self._cells = bins.astype(cell) * self.width + np.arange(self.width, dtype=cell)
+        self._starts = np.arange(0, bins.size, self.width)
+
+    def descend(self, node: np.ndarray, *levels: np.ndarray) -> np.ndarray:
+        """Each row's node after the cuts of some further levels."""
+        for cuts in levels:
+            node = 2 * node + (self.bins.take(self._starts + (cuts // BINS).take(node)) > (cuts % BINS).take(node))
+        return node
+
+    def histograms(self, row_slopes: np.ndarray, node: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """For each wanted node, bin and feature, the summed slopes of the node's rows in that bin or a lower one."""
+        size, places = BINS * self.width, np.full(max(node.max(), wanted.max()) + 1, -1)
+        places[wanted] = size * np.arange(len(wanted))
+        places, sums = places.take(node), np.zeros((len(wanted), BINS, self.width), complex)
+        own, at_once = (places >= 0).nonzero()[0], max(1, _CODES_AT_ONCE // self.width)
+        for rows in (own[start : start + at_once] for start in range(0, len(own), at_once)):
+            cells = places.take(rows).repeat(self.width)
+            cells += self._cells.take(rows, axis=0).ravel()
+            np.add.at(sums.reshape(-1), cells, row_slopes.take(rows).repeat(self.width))
+        for upper in range(1, BINS):
+            sums[:, upper] += sums[:, upper - 1]
+        return sums
+
+
+def choose_cuts(histograms: np.ndarray) -> np.ndarray:
+    """One row for each node: its best cut, the gain, and the gradient and curvature of its left part and of all."""
+    count, _, width = histograms.shape
+    left, at_once = histograms.reshape(count, -1), max(1, _CODES_AT_ONCE // (2 * BINS * width))
+    best = np.concatenate([_merits(left[start : start + at_once]).argmax(axis=1) for start in range(0, count, at_once)])
+    chosen, whole = left[np.arange(count), best], left[:, -1]
+    gain = sum(side.real**2 / (side.imag + LEAF_PENALTY) for side in (chosen, whole - chosen))
+    gain -= whole.real**2 / (whole.imag + LEAF_PENALTY)
+    gain *= np.minimum(chosen.imag, whole.imag - chosen.imag) >= MIN_CURVATURE
+    return np.column_stack([best % width * BINS + best // width, gain, chosen.real, chosen.imag, whole.real, whole.imag])
+
+
+def _merits(left: np.ndarray) -> np.ndarray:
+    """What each cut is worth; nothing if it leaves a side too light. Single precision is enough to compare them."""
+    total, heavy = 0, True
+    for side in (left, left[:, -1:] - left):
+        gradient, curvature = side.real.astype(np.float32), side.imag.astype(np.float32)
+        heavy &= curvature >= MIN_CURVATURE
+        curvature += LEAF_PENALTY
+        gradient *= gradient
+        total += np.divide(gradient, curvature, out=gradient)
+    return np.multiply(total, heavy, out=total)

@@ -10,14 +10,16 @@ though, a tuned threshold is tuned on the scores that it is then judged on, whic
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from voxcohort.functions.names import quoted
 from voxcohort.functions.vectors import constant
-from voxcohort.learning.models import BoostedTrees, Model, Reducer, Weighting
+from voxcohort.learning.models import BoostedTrees, Metric, Model, Reducer, Weighting
+from voxcohort.learning.own_steps import with_metrics
 from voxcohort.learning.sets import ALL_CASES, HOLDOUT, Design, TrainingSets
 from voxcohort.learning.training import Trained, Trainer
 from voxcohort.operators.features import FeatureTable
@@ -38,6 +40,8 @@ from voxcohort.sources.store import publish, save_results
 
 MIN_CLASS_SIZE = 5
 _SIZES = ("n_train", "n_test", "test_positives")
+_FOLD_KEY = [*MODEL_KEY, "fold"]
+_OVER_FOLDS = {"mean": F.avg, "std": F.stddev_pop}
 
 
 class Experiment:
@@ -64,20 +68,39 @@ class Experiment:
         in_fold = first.scored if self.design.folds else (0, 0)
         return first.trained[0] + in_fold[0], first.trained[1] + in_fold[1]
 
+    def shortage(self, target: str) -> str | None:
+        """Why a target can't be trained on, if it can't."""
+        n0, n1 = self.class_sizes(target)
+        needs = f"needs {self.min_class_size} training cases per class, has {n0} and {n1}"
+        return None if target in self.trainable else needs
+
     def train(
-        self, parts: Sequence[int], chosen: Mapping[str, Model] | None = None, score_trained: bool = False
+        self, parts: Sequence[int], chosen: Iterable[tuple[str, Model]] | None = None, score_trained: bool = False
     ) -> Trained:
-        """Fit on the given folds or refits: all models for all targets, or only each target's ``chosen`` one."""
-        pairs = [(t, model) for t in self.trainable for model in self.models] if chosen is None else chosen.items()
+        """Fit on the given folds or refits: all models for all targets, or only the ``chosen`` pairs of them."""
+        pairs = [(t, model) for t in self.trainable for model in self.models] if chosen is None else chosen
         requests = [(self._set_ids[target, part], model) for target, model in pairs for part in parts]
         return self._trainer.train(requests, score_trained)
 
-    def cross_validate(self, threshold: Threshold, summarise: Callable[..., DataFrame] = fold_summary) -> DataFrame:
-        """One row per target and model with ``n_train``, ``n_positives``, the folds' summary and any ``error``."""
+    def cross_validate(
+        self,
+        threshold: Threshold,
+        summarise: Callable[..., DataFrame] = fold_summary,
+        metrics: Mapping[str, Metric] | None = None,
+    ) -> DataFrame:
+        """One row per target and model with ``n_train``, ``n_positives``, the folds' summary and any ``error``.
+
+        Each of the caller's ``metrics`` adds its mean and standard deviation over the folds.
+        """
         trained = self.train(range(self.design.folds))
-        folds = evaluate(trained.scores, [*MODEL_KEY, "fold"], threshold, self.data.n_rows)
+        folds = evaluate(trained.scores, _FOLD_KEY, threshold, self.data.n_rows)
+        summary = summarise(folds, MODEL_KEY)
+        if metrics:
+            own = with_metrics(trained.scores.select(_FOLD_KEY).distinct(), trained.scores, _FOLD_KEY, metrics)
+            spread = {f"{name}_{kind}": of(quoted(name)) for name in metrics for kind, of in _OVER_FOLDS.items()}
+            summary = with_metrics(summary, own, MODEL_KEY, spread)
         pairs = [(target, model.name) for target in self.targets for model in self.models]
-        return self._report(pairs, trained, summarise(folds, MODEL_KEY)).drop("n_test", "test_positives")
+        return self._report(pairs, trained, summary).drop("n_test", "test_positives")
 
     def holdout_report(
         self, pairs: Sequence[tuple[str, str | None]], trained: Trained, threshold: Threshold
@@ -91,10 +114,8 @@ class Experiment:
         for target, name in pairs:
             n0, n1 = self.class_sizes(target)
             holdout = self.data.sets[self._set_ids[target, HOLDOUT]].scored if HOLDOUT in self.design.parts else (0, 0)
-            if target not in self.trainable:
-                error = f"needs {self.min_class_size} training cases per class, has {n0} and {n1}"
-            else:
-                error = "no model could be fitted" if name is None else trained.errors.get((target, name))
+            failure = "no model could be fitted" if name is None else trained.errors.get((target, name))
+            error = self.shortage(target) or failure
             rows.append((target, name, n0 + n1, n1, sum(holdout), holdout[1], error, error is None))
         schema = (
             "target string, model string, n_train bigint, n_positives bigint, n_test bigint, test_positives bigint, "
@@ -117,10 +138,39 @@ def cross_validate(
     folder: str,
     threshold: Threshold = BOTH_FLOORS,
     design: Design = Design(),
+    metrics: Mapping[str, Metric] | None = None,
 ) -> DataFrame:
-    """Cross-validate all models on the same folds of each target, leaving the design's holdout untouched."""
+    """Cross-validate all models on the same folds of each target, leaving the design's holdout untouched.
+
+    Models may have the caller's own scorer and sampler, and named ``metrics`` are reported beside the usual ones.
+    """
     experiment = Experiment(table, targets, models, replace(design, refits=()))
-    return _save(experiment.cross_validate(threshold), folder, "cross_validation")
+    return _save(experiment.cross_validate(threshold, metrics=metrics), folder, "cross_validation")
+
+
+def report_folds(
+    table: FeatureTable,
+    targets: Sequence[str],
+    models: Sequence[Model],
+    metrics: Mapping[str, Metric],
+    folder: str,
+    design: Design = Design(),
+) -> DataFrame:
+    """Cross-validate as ``cross_validate`` does, but show what each step did in each fold.
+
+    A row has the columns that the reducer ``selected``, the cases after resampling (``n_fitted``), the fold's own
+    (``n_scored``), the named ``metrics`` and any ``error``. A target with too few cases of a class has no folds.
+    """
+    trained = Experiment(table, targets, models, replace(design, refits=())).train(range(design.folds))
+    rows = [
+        (fit.training.target, fit.model.name, fit.training.fold)
+        + (sum(fit.class_sizes), sum(fit.training.scored), fit.projection.terms(table.names), outcome.error)
+        for fit, outcome in trained.results
+    ]
+    sizes = "n_fitted bigint, n_scored bigint"
+    schema = f"target string, model string, fold int, {sizes}, selected array<string>, error string"
+    folds = literal_table(table.rows.sparkSession, rows, schema)
+    return _save(with_metrics(folds, trained.scores, _FOLD_KEY, metrics), folder, "folds")
 
 
 def rank_by_cross_validation(
@@ -212,7 +262,7 @@ def _test_winners(experiment: Experiment, folder: str, tune_on_folds: bool) -> t
     winners = _choose_winners(experiment, BOTH_FLOORS, folder)
     by_name = {model.name: model for model in experiment.models}
     chosen = {target: by_name[row.model] for target, row in winners.items()}
-    trained = experiment.train([HOLDOUT], chosen)
+    trained = experiment.train([HOLDOUT], chosen.items())
     details = []
     for fit, outcome in trained.fitted:
         named = 3 if fit.projection.axes is None else 0
@@ -265,7 +315,7 @@ def explain_winners(
     """
     experiment = Experiment(table, targets, models, replace(design, refits=(HOLDOUT, ALL_CASES)))
     report, chosen = _test_winners(experiment, folder, tune_on_folds=False)
-    on_features = {target: model for target, model in chosen.items() if model.reducer.kind != "components"}
+    on_features = [(target, model) for target, model in chosen.items() if model.reducer.kind != "components"]
     strongest = top_coefficients(experiment.train([ALL_CASES], on_features).terms())
     confirmed = _save(confirm_features(strongest, table, targets), folder, "top_features")
     _save(annotate_results(report.drop("top_features", "top_coefficients"), confirmed), folder, "holdout")
@@ -313,7 +363,7 @@ def search_feature_count(
     winners = _choose_winners(experiment, search.fold_threshold, folder)
     refit_trees = replace(search.trees, weighting=search.refit_weighting)
     refits = {model.name: replace(model, classifier=refit_trees) for model in models}
-    trained = experiment.train([HOLDOUT], {target: refits[row.model] for target, row in winners.items()})
+    trained = experiment.train([HOLDOUT], [(target, refits[row.model]) for target, row in winners.items()])
     details = []
     for fit, outcome in trained.fitted:
         selected = fit.projection.terms(table.names)
@@ -360,11 +410,15 @@ def fit_final_models(
 def fit_and_score(
     table: FeatureTable, targets: Sequence[str], model: Model, folder: str, design: Design = Design()
 ) -> DataFrame:
-    """Fit one model per target, save its holdout metrics, and return the scores of training and test cases."""
+    """Fit one model per target, save its holdout metrics, and return the scores of training and test cases.
+
+    A target whose training cases lack a class has no scores. A fit that fails is raised.
+    """
     experiment = Experiment(table, targets, [model], replace(design, folds=0), min_class_size=1)
     trained = experiment.train([HOLDOUT], score_trained=True)
     report = experiment.holdout_report([(target, model.name) for target in targets], trained, LIKELIER_CLASS)
     _save(report.select(*MODEL_KEY, *_SIZES, "roc_auc", "pr_auc", *COUNTS, "error"), folder, "holdout")
+    trained.raise_errors()
     return trained.scores.select(
         "target",
         "row_id",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voxcohort.learning.models import GRIDS, BoostedTrees, Model, Reducer
+from voxcohort.functions.numeric import quotient
+from voxcohort.learning.models import GRIDS, BoostedTrees, Logistic, Model, Reducer
 from voxcohort.learning.sets import Design
 from voxcohort.operators.metrics import COUNTS, LIKELIER_CLASS, RECALL_FLOOR
 from voxcohort.operators.ranking import MODEL_KEY
@@ -79,6 +81,28 @@ def clinical_auc_unshuffled(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.areas_by_fold(table, FOLLOWUP.clinical_targets, GRIDS["lasso"], _output(spark), design)
 
 
+def _absolute_correlation(values: DataFrame) -> DataFrame:
+    spreads = F.stddev_pop("value") * F.stddev_pop("label")
+    rating = F.abs(F.try_divide(F.covar_pop("value", "label"), spreads))
+    return values.groupBy("set_id", "feature").agg(rating.alias("rating"))
+
+
+def _repeat_smaller_class(cases: DataFrame) -> DataFrame:
+    copies = F.greatest(quotient(F.col("other_class_rows"), F.col("class_rows")), F.lit(1))
+    return cases.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+
+
+def cross_validate_own_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unshuffled fold of a pipeline made of a caller's steps: correlation, repetition and the Brier score."""
+    model = Model("Own steps", Logistic(), Reducer("best", 100, _absolute_correlation), sampler=_repeat_smaller_class)
+    metrics = {"brier": F.avg((F.col("label") - F.col("score")) ** 2)}
+    table, design = flagged_followup(spark, folder), Design(test_share=0, shuffle=False)
+    folds = experiments.report_folds(table, FOLLOWUP.clinical_targets, [model], metrics, _output(spark), design)
+    if failed := folds.where(F.col("error").isNotNull()).first():
+        raise RuntimeError(f"fold {failed.fold} of {failed.target}: {failed.error}")
+    return folds.select("target", "fold", "n_fitted", "n_scored", "selected", "brier")
+
+
 def holdout_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Nine logistic models per clinical target, all compared on one holdout."""
     table = flagged_followup(spark, folder)
