@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import voice, wav_bytes
+from tests.support import table, tuples, voice, wav_bytes
 from voxcohort import commands
 from voxcohort.cli import build_parser, main
+from voxcohort.sources.store import write_results
 
 
 def test_options_follow_the_commands_signature():
@@ -43,6 +44,19 @@ def test_fitted_models_score_the_cohort(spark, study_folder, tmp_path):
     assert scores.count() >= terms.first().n_cases > 0
 
 
+def test_a_grids_winner_is_stored_from_its_saved_folds_and_scores_the_other_wave(spark, study_folder, tmp_path):
+    baseline, followup = (f"{study_folder}/{wave}_wave.parquet" for wave in ("baseline", "followup"))
+    saved = [("ysr_sip_binary", "PCA", 0.7), ("ysr_sip_binary", "KBest", 0.6), ("ysr_sip_binary", "No FS", None)]
+    write_results(table(spark, "target string, model string, f1_mean double", *saved), f"{tmp_path}/folds")
+    line = f"publish-winners --results {tmp_path}/folds --csv --grid even --table {baseline} --wave baseline"
+    main([*line.split(), "--output", f"{tmp_path}/winners"], spark)
+    scores = commands.score(spark, f"{tmp_path}/winners/models", baseline, "baseline", f"{tmp_path}/own")
+    assert tuples(scores.select("target", "model").distinct()) == [("ysr_sip_binary", "PCA")]
+
+    commands.store_models(spark, baseline, "baseline", f"{tmp_path}/both", ["ysr_sip_binary"], "even", ["PCA"], followup)
+    assert commands.score(spark, f"{tmp_path}/both/models", followup, "T1", f"{tmp_path}/next").count() > 300
+
+
 def test_an_unknown_report_is_refused_with_the_known_names(spark, study_folder):
     with pytest.raises(ValueError, match="screen_features"):
         commands.report(spark, "no_such_report", study_folder)

@@ -13,7 +13,7 @@ from tests.test_preprocessing import exact_distances, information_by_definition,
 from tests.test_speakers import cluster_naively
 from voxcohort.operators.diarization import Linkage
 from voxcohort.queries import all_reports
-from voxcohort.study import FOLLOWUP
+from voxcohort.study import BASELINE, FOLLOWUP
 
 TARGET = "t1_ysr_93_98_ip"
 
@@ -101,17 +101,74 @@ def test_cross_validated_change_study_adds_up_and_marks_one_best_model_per_targe
     assert sorted(rows.index[rows["best"]]) == sorted(rows.groupby("target")["pr_auc_mean"].idxmax())
 
 
+def unshuffled_folds(features, labels):
+    """For each fold, which cases it scores and all features as its training cases scale them."""
+    folds, dealt = np.zeros(len(labels), int), iter(np.arange(len(labels)) % 5)
+    for label in (labels[0], 1 - labels[0]):
+        folds[labels == label] = sorted(next(dealt) for _ in range((labels == label).sum()))
+    return [(folds == fold, scaled_like(features[folds != fold], features)) for fold in range(5)]
+
+
+def scaled_like(training, features):
+    return (features - training.median()) / (training.quantile(0.75) - training.quantile(0.25)).replace(0, 1)
+
+
+def test_own_steps_equal_the_same_steps_in_numpy(report, cases):
+    rows, (features, labels) = report("cross_validate_own_steps").toPandas().set_index(["target", "fold"]), cases(TARGET)
+    assert len(rows) == 55
+    for fold, (out, points) in enumerate(unshuffled_folds(features, labels)):
+        training = points[~out].loc[:, features[~out].nunique() > 1]
+        best = training.corrwith(pd.Series(labels[~out], training.index)).abs().nlargest(100).index
+        selected, sizes = [name for name in features if name in best], np.bincount(labels[~out])
+        copies = (sizes.max() // sizes)[labels[~out]]
+        intercept, *weights = newton(training[selected].to_numpy(), labels[~out], copies)
+        brier = np.mean((labels[out] - 1 / (1 + np.exp(-intercept - points[out][selected] @ weights))) ** 2)
+        found = rows.loc[TARGET, fold]
+        assert (found["n_fitted"], found["n_scored"], list(found["selected"])) == (copies.sum(), out.sum(), selected)
+        assert found["brier"] == pytest.approx(brier, abs=1e-6)
+
+
+def test_the_next_wave_gets_the_scores_of_exact_fits_on_the_baseline(report, cases, study_folder):
+    scores = report("score_next_wave").toPandas().set_index(["target", "model", "row_id"]).sort_index()["score"]
+    wave, followup = pd.read_parquet(f"{study_folder}/baseline_wave.parquet"), cases()[0].rename(columns=lambda n: n[3:])
+    wave = wave[np.isfinite(wave[BASELINE.features(wave.columns)]).all(axis=1)]
+    training = wave.rename(columns=lambda name: name.removeprefix("baseline_") if "baseline_" in name else "")
+    training = training[followup.columns.intersection(training.columns)]
+    labels = ((wave["ysr_93_ip"] == 1) | (wave["ysr_98_ip"] == 1)).to_numpy(int)
+    before, after = (scaled_like(training, own[training.columns]).to_numpy() for own in (training, followup))
+    axes = np.linalg.svd(before - before.mean(axis=0), full_matrices=False)[2][:50].T
+    assert len(scores) == 44 * len(followup)
+    for name, rotation in (("No FS - Balanced", np.eye(len(axes))), ("PCA - Balanced", axes)):
+        intercept, *weights = balanced_fit(before @ rotation, labels)
+        expected = np.exp(-np.logaddexp(0, -intercept - after @ rotation @ weights))
+        assert scores["ysr_93_98_ip", name].tolist() == pytest.approx(expected, abs=1e-4)
+    for name in scores.index.unique("model"):
+        known = {target[3:]: cases(target) for target in FOLLOWUP.clinical_targets}
+        assert np.mean([area(scores[own, name][rows.index], flags) for own, (rows, flags) in known.items()]) > 0.65
+
+
+def test_the_second_opinion_marks_the_rows_on_which_two_good_models_differ(report, cases):
+    rows, (features, labels) = report("internalising_second_opinion").toPandas().set_index("row_id"), cases(TARGET)
+    assert sorted(rows.index) == cases()[0].index.tolist()
+    assert rows["disagree"].tolist() == rows.eval("(components_score > 0.5) != (trees_score > 0.5)").tolist()
+    assert min(area(rows[name][features.index], labels) for name in ("components_score", "trees_score")) > 0.65
+
+
+def test_published_winners_are_the_best_saved_results_and_score_every_complete_row(report, cases, study_folder):
+    rows, saved = report("publish_winners").toPandas(), pd.read_parquet(f"{study_folder}/model_results.parquet")
+    ranked = saved[np.isfinite(saved["f1_mean"])].sort_values(["f1_mean", "run_id", "model_name"], ascending=[0, 1, 1])
+    winners = ranked.drop_duplicates("target_name")[["target_name", "run_id", "model_name"]]
+    sizes = rows.groupby(["target", "run_id", "model"]).size()
+    assert sizes.to_dict() == dict.fromkeys(winners.itertuples(index=False, name=None), len(cases()[0]))
+    assert np.mean([area(own["score"], own["label"]) for _, own in rows.dropna().groupby("target")]) > 0.75
+
+
 def test_unshuffled_areas_are_those_of_exact_fits_on_consecutive_blocks(report, cases):
     rows = report("clinical_auc_unshuffled").toPandas().set_index(["target", "model"])
     assert len(rows) == 99 and rows["roc_auc_mean"].mean(skipna=False) > 0.68
     (features, labels), found = cases(TARGET), rows.loc[TARGET, "No FS - Balanced"]
-    folds, dealt = np.zeros(len(labels), int), iter(np.arange(len(labels)) % 5)
-    for label in (labels[0], 1 - labels[0]):
-        folds[labels == label] = sorted(next(dealt) for _ in range((labels == label).sum()))
-    for fold in range(5):
-        out, training = folds == fold, features[folds != fold]
-        spread = (training.quantile(0.75) - training.quantile(0.25)).replace(0, 1)
-        points = ((features - training.median()) / spread).to_numpy()
+    for fold, (out, scaled_features) in enumerate(unshuffled_folds(features, labels)):
+        points = scaled_features.to_numpy()
         margins = points[out] @ balanced_fit(points[~out], labels[~out])[1:]
         assert (found["fold_cases"][fold], found["fold_positives"][fold]) == (out.sum(), labels[out].sum())
         assert found["fold_auc"][fold] == pytest.approx(area(margins, labels[out]))

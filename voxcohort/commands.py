@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voxcohort.audio.frames import SPEECH_PROBABILITY
 from voxcohort.audio.networks import onnx_model, spectrum_model
 from voxcohort.functions.names import DENOISED_SUBJECT, RECORDING_SUBJECT, subject_of
-from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, Model
+from voxcohort.learning.models import BALANCED, ELASTIC_NET, GRIDS, LASSO, REDUCERS, Model
 from voxcohort.learning.scoring import inapplicable_models, score_cohort
 from voxcohort.learning.sets import Design
 from voxcohort.learning.splits import TEST_SHARE
@@ -23,16 +23,16 @@ from voxcohort.operators.labels import with_baseline_labels, with_followup_label
 from voxcohort.operators.metrics import BOTH_FLOORS, LIKELIER_CLASS
 from voxcohort.operators.voices import DIMENSIONS
 from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
-from voxcohort.plans import corpus, experiments, extraction, isolation, preparation, screening
+from voxcohort.plans import corpus, experiments, extraction, isolation, preparation, publishing, screening
 from voxcohort.queries import all_reports
 from voxcohort.sources.csv_exports import read_exports
 from voxcohort.sources.files import absolute, list_files, read_files, read_worklists
-from voxcohort.sources.store import publish, read_parquet, save_results
-from voxcohort.sources.tables import SCHEMAS, read_subject_table, read_wave, stream_table
+from voxcohort.sources.store import publish, read_parquet, read_result_texts, save_results
+from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS, read_subject_table, read_wave, stream_table
 from voxcohort.sources.wav import read_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
 from voxcohort.streaming import jobs
-from voxcohort.study import BASELINE, FOLLOWUP, SEED
+from voxcohort.study import BASELINE, FOLLOWUP, SEED, Wave
 
 WaveName = Literal["baseline", "T1"]
 GridName = Literal["imbalanced", "even", "lasso", "lasso_smote", "undersampled"]
@@ -51,6 +51,10 @@ def _by_recording(spark: SparkSession, table: str, audio: str, catalogue: str |
     return with_file_ids(rows, read_parquet(spark, catalogue), audio) if catalogue else rows
 
 
+def _wave(name: WaveName) -> Wave:
+    return BASELINE if name == BASELINE.name else FOLLOWUP
+
+
 def _cohort(spark: SparkSession, table: str, wave: WaveName, targets: Sequence[str]) -> tuple[FeatureTable, list[str]]:
     """A labelled subject table and its targets, where ``clinical`` and ``median`` each stand for eleven."""
     own, add_labels = (BASELINE, with_baseline_labels) if wave == BASELINE.name else (FOLLOWUP, with_followup_labels)
@@ -351,12 +355,61 @@ def fit(
     )
 
 
+def store_models(
+    spark: SparkSession,
+    table: str,
+    wave: WaveName,
+    output: str,
+    targets: Sequence[str] = ("clinical",),
+    grid: GridName = "imbalanced",
+    models: Sequence[str] = (),
+    shared_with: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit a grid's models, or the named ones of those and Boosted, on all cases and store them whole for scoring.
+
+    Given the other wave's table to share them with, only the features that both waves have are used.
+    """
+    known = {own.name: own for own in [*GRIDS[grid], replace(publishing.SEARCHED_TREES, reducer=REDUCERS["KBest"])]}
+    if unknown := set(models) - set(known):
+        raise ValueError(f"no model is named {', '.join(sorted(unknown))}; choose from {', '.join(known)}")
+    cohort, names = _cohort(spark, table, wave, targets)
+    cohort = cohort.without_prefix(_wave(wave).feature_prefix)
+    if shared_with:
+        other = FOLLOWUP if wave == BASELINE.name else BASELINE
+        theirs = set(read_subject_table(spark, shared_with, other).without_prefix(other.feature_prefix).names)
+        cohort = cohort.select([name for name in cohort.names if name in theirs])
+    chosen = [known[name] for name in models] or GRIDS[grid]
+    return publishing.store_models(cohort, names, chosen, output, Design(seed=seed)).report
+
+
+def publish_winners(
+    spark: SparkSession,
+    results: str,
+    table: str,
+    wave: WaveName,
+    output: str,
+    targets: Sequence[str] = ("clinical", "median"),
+    grid: Literal["study", GridName] = "study",
+    csv: bool = False,
+    seed: int = SEED,
+) -> DataFrame:
+    """Refit and store each target's winner, from a Parquet table of saved results or a grid's cross-validation CSV."""
+    cohort, names = _cohort(spark, table, wave, targets)
+    saved = read_result_texts(spark, results) if csv else read_parquet(spark, results).withColumnsRenamed(MODEL_COLUMNS)
+    usual = publishing.study_models(_wave(wave))
+    known = {name: usual.get(name, []) if grid == "study" else GRIDS[grid] for name in names}
+    shared_names = cohort.without_prefix(_wave(wave).feature_prefix)
+    return publishing.publish_winners(saved, shared_names, known, output, Design(seed=seed)).report
+
+
 def score(spark: SparkSession, models: str, table: str, wave: WaveName, output: str) -> DataFrame:
-    """Apply stored logistic models to a subject table, and report those that don't apply."""
-    terms = read_parquet(spark, models)
-    cohort = read_subject_table(spark, table, BASELINE if wave == BASELINE.name else FOLLOWUP)
-    stored = publish(output, scores=score_cohort(terms, cohort), inapplicable_models=inapplicable_models(terms, cohort))
-    return stored["scores"]
+    """Apply stored pipelines or logistic terms to a subject table, and report what can't be scored."""
+    stored, cohort = read_parquet(spark, models), read_subject_table(spark, table, _wave(wave))
+    if "term" not in stored.columns:
+        return publishing.score_table(stored, cohort.without_prefix(_wave(wave).feature_prefix), output)
+    tables = {"scores": score_cohort(stored, cohort), "inapplicable_models": inapplicable_models(stored, cohort)}
+    return publish(output, **tables)["scores"]
 
 
 def stream(
@@ -412,6 +465,8 @@ COMMANDS = (
     boosted_search,
     change_study,
     fit,
+    store_models,
+    publish_winners,
     score,
     stream,
     report,

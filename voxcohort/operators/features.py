@@ -59,6 +59,10 @@ class FeatureTable:
         """Keep only the features ``names``, in that order."""
         return FeatureTable(self.rows.withColumn("features", self.values(names)), list(names))
 
+    def without_prefix(self, prefix: str) -> FeatureTable:
+        """The same table under feature names that every wave shares."""
+        return replace(self, names=[name.removeprefix(prefix) for name in self.names])
+
     def long(self, *keep: str) -> DataFrame:
         """One row per row and feature: the columns ``keep``, the feature's ``slot`` and its ``value``."""
         # A plain explode makes Spark add a filter for empty arrays, which builds each array a second time.

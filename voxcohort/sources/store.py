@@ -161,6 +161,11 @@ def read_results(spark: SparkSession, folder: str, schema: StructType | str) ->
     return rows.csv(StoredTable(spark, folder).latest_path()).withColumns(parsed)
 
 
+def read_result_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same results for a reader who doesn't know their columns: named by the header, and all of them text."""
+    return spark.read.options(multiLine=True, **_DIALECT).csv(StoredTable(spark, folder).latest_path())
+
+
 def save_results(results: DataFrame, folder: str) -> DataFrame:
     """Write ``results`` and return them as read back, so that they are computed only once."""
     write_results(results, folder)
