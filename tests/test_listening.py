@@ -8,11 +8,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, mono, read_wav, stored_rows, tuples, voice, wav_bytes
+from tests.support import assert_rows, mono, read_wav, recordings, stored_rows, tuples, voice, wav_bytes
 from voxcohort import commands
-from voxcohort.audio.networks import on_first_use, onnx_model
+from voxcohort.audio.networks import BatchNetwork, embed_clips, equal_lengths, on_first_use, onnx_model
 from voxcohort.queries import corpus_jobs, signals
 from voxcohort.sources.store import read_parquet
+from voxcohort.sources.wav import decode
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +34,14 @@ def at_16_khz(signal, rate):
     return resampled[: math.ceil(len(signal) * 16000 / rate)]
 
 
+def clip_vector(networks, resampled, start_s, end_s):
+    """The number of samples in a segment of the 16 kHz signal, and its vector."""
+    cut = resampled[int(start_s * 16000) : int(end_s * 16000)]
+    return len(cut), networks["speaker"](np.pad(cut, (0, max(0, 16000 - len(cut)))))
+
+
 def direction(networks, signal, rate, start_s, end_s):
-    cut = signal[int(start_s * rate) : int(end_s * rate)]
-    vector = networks["speaker"](at_16_khz(np.pad(cut, (0, max(0, rate - len(cut)))), rate))
+    _, vector = clip_vector(networks, at_16_khz(signal, rate), start_s, end_s)
     return vector / (np.linalg.norm(vector) or 1)
 
 
@@ -87,13 +93,39 @@ def test_bad_and_absent_files_are_reported_and_the_threshold_counts(spark, tmp_p
 
 def test_each_segment_gets_the_vector_of_its_whole_clip(spark, study_folder, networks):
     audio = {row["rec_id"]: read_wav(row["wav_bytes"]) for row in stored_rows(study_folder, "recordings")}
-    rows, distances = signals.embed_segments(spark, study_folder).collect(), []
+    resampled = {rec_id: at_16_khz(mono(wav[1]), wav[0]) for rec_id, wav in audio.items() if wav}
+    rows = signals.embed_segments(spark, study_folder).collect()
     for row in rows:
-        (rate, samples), vector = audio[row.rec_id], np.array(row.embedding)
-        expected = direction(networks, mono(samples), rate, row.start_s, row.end_s)
-        distances.append(np.linalg.norm(vector / (np.linalg.norm(vector) or 1) - expected))
+        n_cut, expected = clip_vector(networks, resampled[row.rec_id], row.start_s, row.end_s)
+        assert row.n_cut == n_cut
+        assert np.linalg.norm(row.embedding - expected) <= 0.001 + 0.01 * np.linalg.norm(expected)
     assert len(rows) == signals.segment_clips(spark, study_folder).count()
-    assert np.quantile(distances, 0.95) < 0.02
+
+
+def test_batches_give_the_vectors_of_single_clips_in_fewer_calls(spark, models):
+    seconds = [0.3, 0.7, 1.5, 1.5, 2.0] * 12
+    clips = decode(recordings(spark, {str(i): wav_bytes(voice(own, 100 + i)) for i, own in enumerate(seconds)}))
+    load = onnx_model(models["speaker"])
+
+    def with_batch_size():
+        network = load()
+        return BatchNetwork(lambda signals: np.insert(network.many(signals), 0, len(signals), axis=1))
+
+    single = dict(tuples(embed_clips(clips, lambda: load().__call__)))
+    batched = dict(tuples(embed_clips(clips, with_batch_size)))
+    assert len(batched) == 60 and sum(1 / size for size, *_ in batched.values()) <= 12.01
+    for rec_id, (_, *vector) in batched.items():
+        assert vector == pytest.approx(single[rec_id], abs=1e-5)
+
+
+def test_waiting_clips_and_batches_are_bounded_and_none_is_lost():
+    lengths, taken, given = [*range(3, 11)] * 30 + [25, 1] + list(range(100, 200)), [], []
+    for limit in (10, 400):
+        clips = (taken.append(length) or ({}, np.zeros(length)) for length in lengths)
+        for batch in equal_lengths(clips, limit):
+            given += (own := [len(samples) for _, samples in batch])
+            assert len(set(own)) == 1 and (sum(own) <= limit or len(own) == 1) and sum(taken) - sum(given) <= 32 * limit
+    assert sorted(given) == sorted(lengths * 2)
 
 
 def test_speakers_found_in_the_audio_agree_with_the_stored_turns(spark, study_folder, models):

@@ -10,6 +10,7 @@ from voxcohort.audio.frames import measure_frames
 from voxcohort.audio.measures import MFCC
 from voxcohort.queries import all_reports
 from voxcohort.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Limit, lookup_table
+from voxcohort.sources.store import StoredTable
 
 REPORTS = all_reports()
 
@@ -72,21 +73,36 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, plan_of):
         assert "Broadcast" not in plan_of(rows.join(lookup_table(summary), "id"))
 
 
-@pytest.mark.parametrize("name", ["denoise_corpus", "isolate_by_turns", "isolate_by_embedding", "segment_clips"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "denoise_corpus",
+        "isolate_by_turns",
+        "isolate_by_embedding",
+        "segment_clips",
+        "recordings_to_study_table",
+        "package_transfer",
+    ],
+)
 def test_audio_is_never_shuffled_even_if_no_lookup_table_may_be_broadcast_whole(
     spark, study_folder, plan_of, monkeypatch, name
 ):
-    plans, checkpoint = [], type(spark.range(0)).checkpoint
+    plans, checkpoint, write = [], type(spark.range(0)).checkpoint, StoredTable.write
 
     def explain_and_store(rows):
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
+    def explain_and_write(stored, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return write(stored, rows, *arguments, **options)
+
+    monkeypatch.setattr(StoredTable, "write", explain_and_write)
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", explain_and_store)
     with limits(spark, {Limit("spark.sql.autoBroadcastJoinThreshold", 0): -1, BROADCAST_BYTES: 1500}):
         last = plan_of(REPORTS[name](spark, study_folder))
     everything = "".join([*plans, last])
     exchanged = re.findall(r"\) Exchange\nInput.*", everything)
-    assert exchanged and not re.search(r"\b(wav_bytes|pcm)#", "".join(exchanged))
+    assert exchanged and not re.search(r"\b(wav_bytes|pcm|piece|content|chunk|sealed)#", "".join(exchanged))
     for filters in re.findall(r"(?:turns|segments)\.parquet\]\nPushedFilters: (.*)", everything):
         assert name == "segment_clips" or "LessThanOrEqual(rec_id" in filters

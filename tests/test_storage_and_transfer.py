@@ -4,16 +4,24 @@ import base64
 import datetime
 import hashlib
 import json
+import os
+from contextlib import nullcontext
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, table, tuples
+from tests.support import INF, NAN, assert_rows, limits, table, tuples
 from voxcohort import commands
 from voxcohort.operators.blobs import file_manifest
 from voxcohort.plans.corpus import verify_package
-from voxcohort.sources.files import list_files, read_lines
-from voxcohort.sources.store import StoredTable, read_parquet, save_results
+from voxcohort.runtime import hadoop_path
+from voxcohort.sources import listing, manifests, store
+from voxcohort.sources.files import read_lines
+from voxcohort.sources.listing import LISTING_PAGE, list_files, name_pages
+from voxcohort.sources.store import PARTS_PER_MERGE, StoredTable, read_parquet, save_results
 
 # A key made up for these tests.
 KEY = b"thirty-two bytes, only for tests"
@@ -33,6 +41,39 @@ def test_an_unfinished_commit_is_ignored_and_left_alone(spark, tmp_path):
     assert interrupted.exists()
 
 
+def test_a_restart_reads_a_manifest_and_a_few_parts_however_many_commits_there_are(spark, tmp_path):
+    stored, calls = StoredTable(spark, str(tmp_path)), mock.Mock(side_effect=hadoop_path)
+    for number in range(1, 301):
+        (commit := tmp_path / f"commit-{number:08d}").mkdir()
+        pq.write_table(pa.table({"id": [-number]}), commit / "rows.parquet")
+        (commit / "_SUCCESS").touch()
+    with limits(spark, {PARTS_PER_MERGE: 3}):
+        for number in range(14):
+            stored.append(spark.range(number, number + 1, numPartitions=1))
+    with mock.patch.object(manifests, "hadoop_path", calls), mock.patch.object(store, "hadoop_path", None):
+        parts = stored.parts()
+    assert [os.path.basename(path)[:15] for path in parts] == [
+        *["merged-00000307", "merged-00000310", "merged-00000313"],
+        "commit-00000314",
+    ]
+    assert calls.call_count <= 10
+    assert_rows(stored.appended("id bigint"), [(number,) for number in range(-300, 14)])
+
+
+def test_a_stop_during_a_merge_loses_and_repeats_nothing(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    with limits(spark, {PARTS_PER_MERGE: 2}):
+        stored.append(spark.range(2))
+        with mock.patch.object(manifests.Manifest, "publish", side_effect=OSError), pytest.raises(OSError):
+            stored.append(spark.range(2, 3))
+        assert_rows(stored.missing(spark.range(4), ["id"]), [(3,)])
+        stored.append(spark.range(3, 4).withColumn("note", F.lit("new column")))
+    assert len(stored.parts()) == 1 and len(stored.commits()) == 3
+    assert_rows(stored.appended("id bigint, note string"), [(0, None), (1, None), (2, None), (3, "new column")])
+    with pytest.raises(RuntimeError, match="another writer"):
+        manifests.Manifest(version=1).publish(spark, str(tmp_path))
+
+
 def test_results_come_back_unchanged_and_replace_earlier_ones(spark, tmp_path):
     # Made-up texts that trip up CSV dialects.
     texts = [
@@ -95,6 +136,27 @@ def test_listing_includes_empty_and_hidden_files_and_honours_the_limit(spark, tm
         file_manifest(files, 2)
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "as if remote"])
+def test_a_flat_folder_is_listed_whole_in_small_pages(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(listing, "is_mounted", lambda _path: mounted)
+    (tmp_path / "below" / "empty").mkdir(parents=True)
+    sizes = {tmp_path / folder / f"{number} é.wav": number for number in range(23) for folder in ("", "below")}
+    for path, size in sizes.items():
+        path.write_bytes(bytes(size))
+    with limits(spark, {LISTING_PAGE: 7}):
+        assert_rows(list_files(spark, str(tmp_path)), [(str(path), size) for path, size in sizes.items()])
+        assert list_files(spark, f"{tmp_path}/below/empty").isEmpty()
+
+
+def test_a_folder_is_read_no_further_than_the_page_in_hand(tmp_path):
+    for number in range(10):
+        (tmp_path / str(number)).touch()
+    unread = iter(list(os.scandir(tmp_path)))
+    with mock.patch.object(os, "scandir", return_value=nullcontext(unread)):
+        assert len(next(name_pages(str(tmp_path), 4))) == 4
+    assert len(list(unread)) == 6
+
+
 @pytest.fixture(scope="module")
 def package(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("package")
@@ -138,4 +200,5 @@ def test_a_missing_chunk_or_a_wrong_key_is_never_complete(package):
         return sorted(tuples(verified.where(F.col("status") == "complete").select("rel_name")))
 
     assert complete(chunks.where(F.col("chunk_no") != 300), KEY) == [("_exact",), ("twin",)]
+    assert complete(chunks.repartition(3, "chunk_no"), KEY) == [("_exact",), ("long",), ("twin",)]
     assert complete(chunks, KEY[::-1]) == []

@@ -36,6 +36,7 @@ _SPECTRUM = (BARK, MFCC, changes_in(MFCC), changes_in(changes_in(MFCC)))
 _FORMANT_TRACKS = (FORMANTS, changes_in(FORMANTS), changes_in(changes_in(FORMANTS)))
 _ARTICULATION = (*_SPECTRUM, *_FORMANT_TRACKS, changes_in(VOICING))
 _CONTOURS_TYPE = "array<struct<frame_no: bigint, f0: double, amplitude: double, energy: double>>"
+TILE_SUMMARY = f"moments {MOMENTS_TYPE}, contours {_CONTOURS_TYPE}"
 
 SHORT_TERM_MEASURES = tuple(name for measure in _SHORT_TERM for name in measure.names)
 _WHILE_VOICED = tuple(name for measure in _FORMANT_TRACKS for name in measure.names)
@@ -70,8 +71,12 @@ def acoustic_features(audio: DataFrame) -> FeatureTable:
     The audio is analysed once. A tile leaves only mergeable moments of its frames, and the three contours
     along which phonation and prosody are measured.
     """
-    keys, schema = signal_keys(audio), f"moments {MOMENTS_TYPE}, contours {_CONTOURS_TYPE}"
-    tiles = materialize(analyse_tiles(audio, FRAME_TILES, _summarise_tile, schema))
+    return features_of_summaries(analyse_tiles(audio, FRAME_TILES, summarise_tile, TILE_SUMMARY), signal_keys(audio))
+
+
+def features_of_summaries(summaries: DataFrame, keys: Sequence[str]) -> FeatureTable:
+    """The ``acoustic_features`` of signals whose tiles have been summarised."""
+    tiles = materialize(summaries)
     contours = tiles.select(*keys, F.inline_outer("contours")).withColumn("energy_db", 10 * F.log10("energy"))
 
     def along_contours(part: DataFrame, largest: int) -> DataFrame:
@@ -99,7 +104,8 @@ def _articulation(frames: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([*[frames[name] for name in _WHILE_VOICED], *at_transitions])
 
 
-def _summarise_tile(tile: Tile) -> dict | None:
+def summarise_tile(tile: Tile) -> dict | None:
+    """The row of ``TILE_SUMMARY`` for one of the ``FRAME_TILES``, if a frame starts in it."""
     if not (frames := _by_name(tile, [*_SHORT_TERM, *_ARTICULATION, PITCH])):
         return None
     values = np.column_stack([_articulation(frames), *[frames[name] for name in SHORT_TERM_MEASURES]])

@@ -20,8 +20,8 @@ FULL_SCALE = 32768
 
 
 def signal_keys(audio: DataFrame) -> list[str]:
-    """The columns that say which signal a block, or a whole file in ``wav_bytes``, belongs to."""
-    return [name for name in audio.columns if name not in (*BLOCK_COLUMNS, "wav_bytes")]
+    """The columns that say which signal a block, or a whole file, belongs to."""
+    return [name for name in audio.columns if name not in (*BLOCK_COLUMNS, "wav_bytes", "wav_file")]
 
 
 def block_length() -> Column:

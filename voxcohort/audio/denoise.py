@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ _FLOOR_DB = -100.0
 _GATE_SLACK_DB = 1e-6
 _TAPER = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(WINDOW) / WINDOW)
 _OVERLAP = WINDOW - HOP
-_TILING = Tiling(step=lambda _rate: HOP, context=lambda _rate: _OVERLAP)
+GATE_TILES = Tiling(step=lambda _rate: HOP, context=lambda _rate: _OVERLAP)
 _MOMENTS = "rate int, n_instants bigint, windows bigint, means array<double>, variances array<double>"
 _CLEANED = f"{BLOCK_SCHEMA}, energy_in double, energy_out double"
 
@@ -71,14 +72,14 @@ def _pool(moments: DataFrame, keys: list[str], deviations: float) -> DataFrame:
 
 def noise_profile(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
     """Per signal of at least one window and frequency ``bin``: the level's mean and spread, and the gate."""
-    moments = analyse_tiles(audio, _TILING, _level_moments, _MOMENTS).where(F.col("n_instants") >= WINDOW)
+    moments = analyse_tiles(audio, GATE_TILES, _level_moments, _MOMENTS).where(F.col("n_instants") >= WINDOW)
     return _pool(moments, signal_keys(audio), deviations).drop("rate", "n_instants")
 
 
 def denoise(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
     """Mono blocks without the time-frequency cells below the gate, each with ``energy_in`` and ``energy_out``."""
     if "wav_bytes" not in audio.columns:
-        return _denoise_blocks(audio, deviations)
+        return _denoise_spread(audio, deviations)
     in_place, spread = denoise_files(audio, deviations)
     return in_place if spread is None else in_place.unionByName(spread)
 
@@ -88,23 +89,24 @@ def denoise_files(files: DataFrame, deviations: float = GATE_DEVIATIONS) -> tupl
 
     Such a task finds the file's gate and applies it, so the audio is read once and never shuffled.
     """
+    whole, long = split_long(files)
+    spread = None if long is None or long.isEmpty() else _denoise_spread(long, deviations)
+    return analyse_files(whole, GATE_TILES, partial(denoise_tiles, deviations=deviations), _CLEANED), spread
 
-    def clean(tiles: list[Tile]) -> Iterator[dict]:
-        windows, means, variances = map(np.array, zip(*filter(None, map(_levels, tiles)), strict=True))
-        mean = np.average(means, axis=0, weights=windows)
-        gate = mean + deviations * np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=windows))
-        return (_apply_gate(tile, gate) for tile in tiles)
 
-    whole, long = split_long(files)
-    spread = None if long is None or long.isEmpty() else _denoise_blocks(long, deviations)
-    return analyse_files(whole, _TILING, clean, _CLEANED), spread
+def denoise_tiles(tiles: list[Tile], deviations: float = GATE_DEVIATIONS) -> Iterator[dict]:
+    """The denoised block of each of one signal's ``GATE_TILES``."""
+    windows, means, variances = map(np.array, zip(*filter(None, map(_levels, tiles)), strict=True))
+    mean = np.average(means, axis=0, weights=windows)
+    gate = mean + deviations * np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=windows))
+    return (_apply_gate(tile, gate) for tile in tiles)
 
 
-def _denoise_blocks(blocks: DataFrame, deviations: float) -> DataFrame:
+def _denoise_spread(audio: DataFrame, deviations: float) -> DataFrame:
     """For signals that are spread over tasks: a first pass finds each one's gate, and a second applies it."""
-    keys = signal_keys(blocks)
+    keys = signal_keys(audio)
     gates = (
-        _pool(analyse_tiles(blocks, _TILING, _level_moments, _MOMENTS), keys, deviations)
+        _pool(analyse_tiles(audio, GATE_TILES, _level_moments, _MOMENTS), keys, deviations)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("bin", "gate_db")))["gate_db"].alias("gate"))
     )
@@ -112,7 +114,7 @@ def _denoise_blocks(blocks: DataFrame, deviations: float) -> DataFrame:
     def clean(tile: Tile, gate: pa.ListScalar) -> dict:
         return _apply_gate(tile, gate.values.to_numpy())
 
-    return analyse_tiles(blocks.join(lookup_table(gates), keys), _TILING, clean, _CLEANED, extra=["gate"])
+    return analyse_tiles(audio.join(lookup_table(gates), keys), GATE_TILES, clean, _CLEANED, extra=["gate"])
 
 
 def _apply_gate(tile: Tile, gate: np.ndarray) -> dict:

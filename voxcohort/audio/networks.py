@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voxcohort.audio.resample import MODEL_RATE, resample_tile, resampling_tiles
-from voxcohort.audio.tiles import Tile, analyse_tiles
-from voxcohort.matrices import to_lists
+from voxcohort.audio.resample import MODEL_RATE, filter_reach, resample_span, resample_tile
+from voxcohort.audio.splice import plan_clips, splice_files
+from voxcohort.audio.tiles import Tile, map_signals
+from voxcohort.functions.numeric import quotient
 from voxcohort.operators.voices import DIMENSIONS
-from voxcohort.sources.files import locate
+from voxcohort.runtime import Limit
+from voxcohort.sources.paths import locate
 
 # Trained networks that the caller supplies. They are passed as loaders, so that each task opens its own.
 
@@ -22,8 +25,21 @@ Network = Callable[[np.ndarray], np.ndarray]
 Loader = Callable[[], Network]
 
 
+@dataclass(frozen=True)
+class BatchNetwork:
+    """A ``Network`` that can also take ``many`` equally long signals as the rows of a matrix, and answers row by row."""
+
+    many: Callable[[np.ndarray], np.ndarray]
+
+    def __call__(self, samples: np.ndarray) -> np.ndarray:
+        return self.many(samples[None])
+
+
 def onnx_model(source: str | bytes) -> Loader:
-    """A loader for an ONNX network that takes a batch of waveforms, given as its bytes or a path on shared storage."""
+    """A loader for an ONNX network that takes a batch of waveforms, given as its bytes or a path on shared storage.
+
+    It gets more than one at a time only if its input and output both declare a batch axis of any size.
+    """
 
     def load() -> Network:
         import onnxruntime
@@ -35,7 +51,10 @@ def onnx_model(source: str | bytes) -> Loader:
             with file_system.open_input_stream(located) as stream:
                 content = stream.read()
         session = onnxruntime.InferenceSession(content, options)
-        return lambda samples: session.run(None, {session.get_inputs()[0].name: samples[None]})[0]
+        ends = session.get_inputs()[0], session.get_outputs()[0]
+        network = BatchNetwork(lambda signals: session.run(None, {ends[0].name: signals})[0])
+        takes_any_batch = all(len(end.shape) > 1 and not isinstance(end.shape[0], int) for end in ends)
+        return network if takes_any_batch else network.__call__
 
     return load
 
@@ -54,8 +73,10 @@ def on_first_use(load: Loader) -> Network:
 
 # One speaker vector per clip, from a model that the caller supplies.
 
-# One step is longer than any WAV file, so a signal is a single tile.
-_WHOLE_CLIPS = replace(resampling_tiles(MODEL_RATE), step=lambda _rate: 1 << 40)
+# Samples that a network gets in one call, unless a single clip has more.
+BATCH_SAMPLES = Limit("spark.voxcohort.batchSamples", 32 * MODEL_RATE)
+# Clips wait for others of their length until a task holds this many batches' worth of samples.
+_BATCHES_WAITING = 32
 
 
 def spectrum_model() -> Network:
@@ -77,16 +98,74 @@ def spectrum_model() -> Network:
     return embed
 
 
-def embed_clips(clips: DataFrame, load_network: Loader = spectrum_model) -> DataFrame:
-    """One ``embedding`` per signal in a block table. The clips are spread over all tasks, which each load the network.
+def embed_segments(
+    recordings: DataFrame, segments: DataFrame, formats: DataFrame, load_network: Loader = spectrum_model
+) -> DataFrame:
+    """One ``embedding`` per distinct segment of the recordings that ``formats`` describes, numbered as ``clip_no``.
 
-    A speaker network pools over its input, so it gets each clip whole, at 16 kHz and padded to at least a second.
+    A clip is the segment's ``n_cut`` samples of the whole recording at 16 kHz. Only what the resampling filter needs
+    for them is cut out, so silence between the segments is neither moved nor converted.
     """
-    network = on_first_use(load_network)
-
-    def embed(clip: Tile) -> dict:
-        samples = resample_tile(clip, MODEL_RATE)
-        vector = network(np.pad(samples, (0, max(0, MODEL_RATE - len(samples)))))
-        return {"embedding": to_lists(vector.astype(np.float32)[None])}
+    rate, first, source_instants = F.col("source_rate"), F.col("first_sample"), F.col("source_instants")
+    as_resampled = formats.withColumnsRenamed({"rate": "source_rate", "n_instants": "source_instants"}).withColumns(
+        {"rate": F.lit(MODEL_RATE), "n_instants": quotient(source_instants * MODEL_RATE + rate - 1, rate)}
+    )
+    reach = filter_reach(rate, MODEL_RATE)
+    in_source = {
+        "cut_from": F.greatest(quotient(first * rate, MODEL_RATE) - reach, F.lit(0)),
+        "cut_to": F.least(quotient(F.col("cut_to") * rate, MODEL_RATE) + reach, source_instants),
+    }
+    cuts = plan_clips(segments, as_resampled).withColumnRenamed("cut_from", "first_sample").withColumns(in_source)
+    # An instant of silence stands in for a recording that has none, so that its clips are still embedded.
+    cuts = cuts.withColumn("n_instants", F.greatest(F.col("cut_to") - F.col("cut_from"), F.lit(1)))
+
+    def clip_samples(keys: dict, cut: Tile) -> np.ndarray:
+        in_recording = replace(cut, origin=keys["cut_from"], n_instants=keys["cut_from"] + cut.n_instants)
+        return resample_span(in_recording, MODEL_RATE, keys["first_sample"], keys["first_sample"] + keys["n_cut"])
+
+    keys = ["rec_id", "clip_no", "start_s", "end_s", "n_cut", "first_sample", "cut_from"]
+    embedded = splice_files(recordings, cuts, keys, lambda clips: embed_clips(clips, load_network, clip_samples))
+    return embedded.drop("first_sample", "cut_from")
+
+
+def embed_clips(
+    clips: DataFrame,
+    load_network: Loader = spectrum_model,
+    samples_of: Callable[[dict, Tile], np.ndarray] = lambda _keys, clip: resample_tile(clip, MODEL_RATE),
+) -> DataFrame:
+    """One ``embedding`` per signal in a block table. The clips are spread over all tasks, which each load the network.
 
-    return analyse_tiles(clips, _WHOLE_CLIPS, embed, "embedding array<float>")
+    A speaker network pools over its input, so it gets each clip whole, at 16 kHz and padded to at least a second. More
+    padding would change the vector, so a ``BatchNetwork`` gets only clips of exactly the same length together.
+    """
+    limit = BATCH_SAMPLES.of(clips)
+
+    def padded(keys: dict, clip: Tile) -> tuple[dict, np.ndarray]:
+        samples = samples_of(keys, clip).astype(np.float32)
+        return keys, np.pad(samples, (0, max(0, MODEL_RATE - len(samples))))
+
+    def embed(signals: Iterator[tuple[dict, Tile]]) -> Iterator[list[dict]]:
+        network = None
+        for batch in equal_lengths((padded(*signal) for signal in signals), limit):
+            network, matrix = network or load_network(), np.array([samples for _, samples in batch])
+            vectors = network.many(matrix) if isinstance(network, BatchNetwork) else map(network, matrix)
+            answered = zip(batch, vectors, strict=True)
+            yield [{**keys, "embedding": np.ravel(vector).astype(np.float32)} for (keys, _), vector in answered]
+
+    return map_signals(clips, embed, "embedding array<float>")
+
+
+def equal_lengths(clips: Iterable[tuple[dict, np.ndarray]], limit: int) -> Iterator[list[tuple[dict, np.ndarray]]]:
+    """Batches of equally long clips with at most ``limit`` samples. If too many clips wait, the fullest batch goes."""
+    waiting: dict[int, list] = {}
+    held = 0
+    for clip in clips:
+        length = len(clip[1])
+        waiting.setdefault(length, []).append(clip)
+        held += length
+        is_full = (len(waiting[length]) + 1) * length > limit
+        if is_full or held > _BATCHES_WAITING * limit:
+            due = length if is_full else max(waiting, key=lambda own: own * len(waiting[own]))
+            held -= due * len(waiting[due])
+            yield waiting.pop(due)
+    yield from waiting.values()

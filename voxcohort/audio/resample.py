@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
 from voxcohort.functions.numeric import quotient
@@ -16,27 +16,40 @@ MODEL_RATE = 16_000
 _ZERO_CROSSINGS, _KAISER_BETA = 16, 8.0
 
 
+def filter_reach(source: Column | int, rate: int) -> Column | int:
+    """A bound on the instants at the ``source`` rate, on either side of a sample at ``rate``, that it depends on."""
+    return _ZERO_CROSSINGS * (quotient(source, rate) + 2)
+
+
 def resampling_tiles(rate: int) -> Tiling:
     """Tiles of whole seconds, with the context that ``resample_tile`` needs to convert them to ``rate``."""
-    return Tiling(step=lambda source: source, context=lambda source: _ZERO_CROSSINGS * (quotient(source, rate) + 2))
+    return Tiling(step=lambda source: source, context=lambda source: filter_reach(source, rate))
 
 
 def resample_tile(tile: Tile, rate: int) -> np.ndarray:
     """The tile's own stretch of the signal at ``rate``, without delay."""
+    return resample_span(tile, rate, *[-(-instant * rate // tile.rate) for instant in (tile.start, tile.stop)])
+
+
+def resample_span(tile: Tile, rate: int, start: int, stop: int) -> np.ndarray:
+    """The samples from ``start`` up to ``stop`` of the whole signal at ``rate``, from a tile that has them in reach."""
+    if start == stop:
+        return np.zeros(0)
     if tile.rate == rate:
-        return tile.samples(tile.start, tile.stop)
+        return tile.samples(start, stop)
     common = math.gcd(tile.rate, rate)
     up, down, cutoff = rate // common, tile.rate // common, min(1.0, rate / tile.rate)
-    reach = math.ceil(_ZERO_CROSSINGS / cutoff)
-    signal = tile.samples(tile.start - reach, tile.stop + reach)
+    reach, origin = math.ceil(_ZERO_CROSSINGS / cutoff), start * down // up
+    signal = tile.samples(origin - reach, (stop - 1) * down // up + 1 + reach)
     windows = np.lib.stride_tricks.sliding_window_view(signal, 2 * reach + 1)
-    result = np.empty(-(-(tile.stop - tile.start) * up // down))
+    result = np.empty(stop - start)
     # Every up-th output sample lies at the same fraction between two inputs, and so shares its filter.
-    firsts, remainders = np.divmod(np.arange(min(up, len(result))) * down, up)
+    firsts, remainders = np.divmod(np.arange(start, min(start + up, stop)) * down - origin * up, up)
     distances = np.arange(-reach, reach + 1) - remainders[:, None] / up
     taper = np.interp(distances, np.linspace(-reach, reach, 513), np.kaiser(513, _KAISER_BETA), left=0)
     for phase, weights in enumerate(cutoff * np.sinc(cutoff * distances) * taper):
-        result[phase::up] = np.einsum("ij,j->i", windows[firsts[phase] :: down], weights)
+        own = result[phase::up]
+        own[:] = np.einsum("ij,j->i", windows[firsts[phase] :: down][: len(own)], weights)
     return result
 
 

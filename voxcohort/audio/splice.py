@@ -41,6 +41,12 @@ def plan_cuts(spans: DataFrame, formats: DataFrame, by: Sequence[str], order: st
     return placed.rows.withColumn("paste_at", F.col("paste_at") - length)
 
 
+def cut_list() -> Column:
+    """The aggregate that lists a signal's cuts in order, each as its ``paste_at``, ``cut_from`` and ``cut_to``."""
+    stretch = F.when(F.col("cut_from") < F.col("cut_to"), F.array("paste_at", "cut_from", "cut_to"))
+    return F.sort_array(F.collect_list(stretch))
+
+
 def splice_files(files: DataFrame, cuts: DataFrame, keys: Sequence[str], finish: Finish) -> DataFrame:
     """``finish`` the signals that ``cuts`` describes, which are identified by its columns ``keys``.
 
@@ -48,10 +54,9 @@ def splice_files(files: DataFrame, cuts: DataFrame, keys: Sequence[str], finish:
     a signal's blocks come out together and in order. Zeros follow the cuts up to ``n_instants``; a signal
     without instants gets one empty block.
     """
-    stretch = F.when(F.col("cut_from") < F.col("cut_to"), F.array("paste_at", "cut_from", "cut_to"))
     lists = (
         cuts.groupBy("rec_id", F.struct(*keys).alias("keys"), "n_instants")
-        .agg(F.sort_array(F.collect_list(stretch)).alias("cuts"))
+        .agg(cut_list().alias("cuts"))
         .groupBy("rec_id")
         .agg(F.collect_list(F.struct("keys", "n_instants", "cuts")).alias("signals"))
     )

@@ -1,13 +1,13 @@
 """Analysing signals tile by tile, so that memory stays bounded and a long recording can use many tasks.
 
 The *audio* that these functions take is either a block table (see ``blocks``) or a table of key
-columns and whole files in ``wav_bytes``.
+columns and whole files, in ``wav_bytes`` or located by ``wav_file`` (see ``sources.wav_ranges``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,7 @@ from voxcohort.audio.blocks import block_length, cut_pcm, signal_keys, to_mono
 from voxcohort.functions.numeric import quotient
 from voxcohort.runtime import INSTANTS_PER_TILE, has_many_files, task_count, use_all_cores
 from voxcohort.sources.wav import decode, read_samples
+from voxcohort.sources.wav_ranges import plan_ranges, read_instants
 
 # A file of more tiles than this would hold up a scan that has only a few tasks per core.
 _TILES_IN_PLACE = 32
@@ -41,6 +42,10 @@ class Tiling:
         return (quotient(limit - 1, self.step(rate)) + 1) * self.step(rate)
 
 
+# One step is longer than any WAV file, so a signal is a single tile.
+_WHOLE_SIGNALS = Tiling(step=lambda _rate: 1 << 40, context=lambda _rate: 0)
+
+
 @dataclass(frozen=True)
 class Tile:
     """The instants from ``start`` up to ``stop`` of one signal."""
@@ -60,6 +65,12 @@ class Tile:
         mono = to_mono(self.pcm[(first - self.origin) * step : (last - self.origin) * step], self.channels)
         return mono if (first, last) == (start, stop) else np.pad(mono, (first - start, stop - last))
 
+    def split(self, tiling: Tiling, limit: int) -> list[Tile]:
+        """This stretch in tiles of about ``limit`` instants, which share its samples."""
+        span = tiling.span(self.rate, limit)
+        starts = range(self.start, self.stop, span)
+        return [replace(self, start=start, stop=min(start + span, self.stop)) for start in starts]
+
 
 Analysis = Callable[..., dict | None]
 """Maps a ``Tile`` to equally long result columns, or to ``None`` if it gives no rows."""
@@ -70,15 +81,18 @@ def analyse_tiles(
 ) -> DataFrame:
     """The signal's keys and the columns of ``schema`` that ``analyse`` derives from each tile.
 
-    A block table's values in the columns ``extra`` are no keys, but further arguments of ``analyse``.
+    The columns ``extra`` of blocks or located files are no keys, but further arguments of ``analyse``.
     Files are analysed where they are read, without a shuffle. Only in a corpus of few files, where
     one long recording could keep a single task busy after all others are done, are long ones spread.
+    Located files need no such choice: every task reads its own ranges, with their context.
     """
     keys = [name for name in signal_keys(audio) if name not in extra]
 
     def of_assembled(batch: pa.RecordBatch, row: int) -> list[dict | None]:
         return [analyse(_assembled_tile(batch, row), *[batch[name][row] for name in extra])]
 
+    if "wav_file" in audio.columns:
+        return _analyse_ranges(audio, keys, extra, tiling, analyse, schema)
     if "wav_bytes" not in audio.columns:
         return _with_keys(_regroup(audio, keys, extra, tiling), keys, of_assembled, schema)
     whole, long = split_long(audio)
@@ -95,16 +109,62 @@ def split_long(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def analyse_files(
-    files: DataFrame, tiling: Tiling, analyse: Callable[[list[Tile]], Iterable[dict | None]], schema: str
+    files: DataFrame,
+    tiling: Tiling,
+    analyse: Callable[..., Iterable[dict | None]],
+    schema: str,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """As ``analyse_tiles``, but ``analyse`` gets all the tiles of a readable file, in the task that reads it."""
     limit = INSTANTS_PER_TILE.of(files)
 
     def of_file(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
-        tiles = list(_tiles_of_file(tiling, limit, batch, row))
-        return analyse(tiles) if tiles else []
+        rate, channels, n_instants, pcm = read_samples(batch["wav_bytes"][row]) or (0, 0, 0, None)
+        if not n_instants:
+            return []
+        whole = Tile(rate, channels, n_instants, 0, n_instants, 0, pcm)
+        return analyse(whole.split(tiling, limit), *[batch[name][row].as_py() for name in extra])
+
+    return _with_keys(files, [name for name in signal_keys(files) if name not in extra], of_file, schema)
+
+
+def map_signals(
+    blocks: DataFrame, process: Callable[[Iterator[tuple[dict, Tile]]], Iterable[list[dict]]], schema: str
+) -> DataFrame:
+    """Spread short signals over all tasks, whole, for work that spans several of them.
+
+    ``process`` gets a task's signals, each with its keys, and yields lists of rows with the keys and ``schema``.
+    """
+    keys = signal_keys(blocks)
+    output = StructType([*blocks.select(keys).schema, *StructType.fromDDL(schema)]).toNullable()
+    arrow_output = to_arrow_schema(output)
 
-    return _with_keys(files, signal_keys(files), of_file, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signals = (
+            (own, _assembled_tile(batch, row))
+            for batch in batches
+            for row, own in enumerate(batch.select(keys).to_pylist())
+        )
+        return (pa.RecordBatch.from_pylist(rows, arrow_output) for rows in process(signals))
+
+    return _regroup(blocks, keys, (), _WHOLE_SIGNALS).mapInArrow(run, output)
+
+
+def _analyse_ranges(
+    files: DataFrame, keys: Sequence[str], extra: Sequence[str], tiling: Tiling, analyse: Analysis, schema: str
+) -> DataFrame:
+    limit = INSTANTS_PER_TILE.of(files)
+
+    def of_range(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
+        file, start, stop = (batch[name][row].as_py() for name in ("wav_file", "range_start", "range_stop"))
+        context = tiling.context(file["rate"])
+        origin = max(start - context, 0)
+        pcm = read_instants(file, origin, min(stop + context, file["n_instants"]))
+        tiles = Tile(*[file[name] for name in _FORMAT], start, stop, origin, pcm).split(tiling, limit)
+        return (analyse(tile, *[batch[name][row] for name in extra]) for tile in tiles)
+
+    ranges = plan_ranges(files, F.lit(tiling.span(F.col("wav_file.rate"), limit)))
+    return _with_keys(ranges, keys, of_range, schema)
 
 
 def _with_keys(
@@ -122,14 +182,6 @@ def _with_keys(
     return rows.mapInArrow(run, output)
 
 
-def _tiles_of_file(tiling: Tiling, limit: int, batch: pa.RecordBatch, row: int) -> Iterator[Tile]:
-    if wav := read_samples(batch["wav_bytes"][row]):
-        rate, channels, n_instants, pcm = wav
-        span = tiling.span(rate, limit)
-        for start in range(0, n_instants, span):
-            yield Tile(rate, channels, n_instants, start, min(start + span, n_instants), 0, pcm)
-
-
 def _regroup(blocks: DataFrame, keys: Sequence[str], extra: Sequence[str], tiling: Tiling) -> DataFrame:
     """Shuffle blocks into one row per signal and ``tile`` number, whose ``pieces`` include the tile's context."""
     context, span, tile, start = tiling.context(F.col("rate")), F.col("span"), F.col("tile"), F.col("start_instant")

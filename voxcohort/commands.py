@@ -26,10 +26,12 @@ from voxcohort.operators.waves import CHANGE_TARGETS, change_cases
 from voxcohort.plans import corpus, experiments, extraction, isolation, preparation, publishing, screening
 from voxcohort.queries import all_reports
 from voxcohort.sources.csv_exports import read_exports
-from voxcohort.sources.files import absolute, list_files, read_files, read_worklists
+from voxcohort.sources.files import read_files, read_worklists
+from voxcohort.sources.listing import list_files
+from voxcohort.sources.paths import absolute
 from voxcohort.sources.store import publish, read_parquet, read_result_texts, save_results
 from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS, read_subject_table, read_wave, stream_table
-from voxcohort.sources.wav import read_recordings, with_file_ids
+from voxcohort.sources.wav import locate_recordings, read_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
 from voxcohort.streaming import jobs
 from voxcohort.study import BASELINE, FOLLOWUP, SEED, Wave
@@ -70,7 +72,7 @@ def audit(spark: SparkSession, audio: str, output: str) -> DataFrame:
 
 def decode(spark: SparkSession, audio: str, output: str) -> DataFrame:
     """Store the recordings in a folder as a table of one-second blocks of mono samples."""
-    return corpus.store_blocks(read_recordings(spark, audio, wave=""), output)
+    return corpus.store_blocks(locate_recordings(spark, audio, wave=""), output)
 
 
 def denoise(spark: SparkSession, worklists: Sequence[str], audio: str, wave: str, output: str) -> DataFrame:
@@ -161,7 +163,7 @@ def list_pending(
 def extract_features(spark: SparkSession, audio: str, wave: str, output: str) -> DataFrame:
     """Append an acoustic feature row for each new *.wav file in a folder."""
     # The folders of several waves may share an output, and a file name.
-    recordings = read_recordings(spark, audio, wave, ".wav").withColumn("rec_id", F.xxhash64("wave", "rec_id"))
+    recordings = locate_recordings(spark, audio, wave, ".wav").withColumn("rec_id", F.xxhash64("wave", "rec_id"))
     return extraction.extract_features(recordings, output).rows.drop("features")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import quotient
-from voxcohort.runtime import literal_table, task_count
+from voxcohort.runtime import literal_table
 
 CHUNK_BYTES = 16_384
 KEY_BYTES, NONCE_PREFIX_BYTES = 32, 8
@@ -104,24 +104,21 @@ def _hidden(rows: DataFrame, key: bytes) -> Column:
     return literal_table(rows.sparkSession, [(key,)], "key binary").scalar()
 
 
-def digest_chunks(decrypted: DataFrame) -> DataFrame:
-    """Per ``rec_id``: its ``stored_bytes``, the ``n_chunks`` that decrypted and the ``sha256`` of those in order.
+def digest_runs(decrypted: DataFrame) -> DataFrame:
+    """For each run of consecutive chunks of a ``rec_id``, as they lie in a partition: its digest and sizes.
 
-    A digest can't be computed in parts, so a file's chunks stream through one task, one at a time.
+    These are its ``stored_bytes``, the ``n_chunks`` that decrypted and the ``sha256`` of those.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for rec_id, own in itertools.groupby(rows, lambda row: row["rec_id"]):
+        rows = enumerate(row for batch in batches for row in batch.to_pylist())
+        runs = itertools.groupby(rows, lambda placed: (placed[1]["rec_id"], placed[1]["chunk_no"] - placed[0]))
+        for (rec_id, _), own in runs:
             running, totals = hashlib.sha256(), Counter()
-            for row in own:
+            for _, row in own:
                 running.update(row["chunk"] or b"")
                 totals.update(stored_bytes=row["size"], n_chunks=int(row["chunk"] is not None))
             yield pa.RecordBatch.from_pylist([{"rec_id": rec_id, **totals, "sha256": running.hexdigest()}])
 
-    return (
-        decrypted.select("rec_id", "chunk_no", "chunk", F.length("sealed").alias("size"))
-        .repartition(task_count(decrypted.sparkSession), "rec_id")
-        .sortWithinPartitions("rec_id", "chunk_no")
-        .mapInArrow(digest, "rec_id bigint, stored_bytes bigint, n_chunks bigint, sha256 string")
-    )
+    chunks = decrypted.select("rec_id", "chunk_no", "chunk", F.length("sealed").alias("size"))
+    return chunks.mapInArrow(digest, "rec_id bigint, stored_bytes bigint, n_chunks bigint, sha256 string")

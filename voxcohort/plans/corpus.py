@@ -10,21 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from voxcohort.audio.blocks import FULL_SCALE, mono_samples
+from voxcohort.audio.blocks import FULL_SCALE, mono_samples, with_levels
 from voxcohort.audio.denoise import denoise_files
 from voxcohort.functions.names import file_name, subject_of
+from voxcohort.functions.numeric import quotient
 from voxcohort.operators.blobs import (
     CHUNK_BYTES,
     chunk_count,
     decrypt_chunks,
-    digest_chunks,
+    digest_runs,
     encrypt_chunks,
     file_manifest,
     split_into_chunks,
     with_encryption_parameters,
 )
 from voxcohort.operators.skew import join_in_place
-from voxcohort.runtime import largest_group, lookup_table, use_all_cores
+from voxcohort.runtime import largest_group, lookup_table, materialize, task_count
 from voxcohort.sources.files import listed_recordings, worklist_entries
 from voxcohort.sources.store import StoredTable, publish
 from voxcohort.sources.wav import decode, describe, read_samples, write_wavs
@@ -83,6 +84,22 @@ def store_blocks(recordings: DataFrame, folder: str) -> DataFrame:
     return stored["blocks"].withColumn("samples", mono_samples())
 
 
+def describe_blocks(blocks: DataFrame) -> DataFrame:
+    """The place, format and levels of each one-second block."""
+    return with_levels(blocks).select(
+        "rec_id",
+        quotient("start_instant", F.col("rate")).alias("block_no"),
+        "rate",
+        "channels",
+        "start_instant",
+        F.col("length").cast("int").alias("n_instants"),
+        "first_sample",
+        "last_sample",
+        "peak",
+        F.sqrt(F.col("energy") / F.col("length")).alias("rms"),
+    )
+
+
 # Denoising the recordings that worklists name.
 
 _LINE_KEY = ["list_name", "line_no"]
@@ -160,17 +177,20 @@ def package_files(
     files = files.withColumns({"size": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
     listing = file_manifest(files.select("rec_id", "file_path", "size", "sha256"), max_files)
     parameters = _draw_parameters(listing.select("rec_id", "rel_name", "size", "sha256"), chunk_bytes)
-    keyed = use_all_cores(files.select("rec_id", "sha256", "content")).join(parameters, ["rec_id", "sha256"])
-    sealed = encrypt_chunks(split_into_chunks(keyed, "content", chunk_bytes), key)
-    store = StoredTable(files.sparkSession, f"{folder}/chunks")
-    chunks = store.replace(sealed.select("rec_id", "chunk_no", "sealed"), **_INCOMPRESSIBLE)
+
+    def seal(keyed: DataFrame) -> DataFrame:
+        chunked = split_into_chunks(keyed.where(F.sha2("content", 256) == F.col("sha256")), "content", chunk_bytes)
+        return encrypt_chunks(chunked, key).select("rec_id", "chunk_no", "sealed")
+
+    sealed = join_in_place(files.select("rec_id", "content"), parameters.drop("rel_name", "size"), "rec_id", seal)
+    chunks = StoredTable(files.sparkSession, f"{folder}/chunks").replace(sealed, **_INCOMPRESSIBLE)
     return publish(folder, manifest=verify_package(parameters, chunks, key, chunk_bytes))["manifest"]
 
 
 def _draw_parameters(listing: DataFrame, chunk_bytes: int) -> DataFrame:
     """Fix the encryption parameters, drawing again in the rare case that two files get the same prefix."""
     while True:
-        parameters = lookup_table(with_encryption_parameters(listing, chunk_bytes))
+        parameters = materialize(with_encryption_parameters(listing, chunk_bytes))
         if largest_group(parameters, ["nonce_prefix"]) <= 1:
             return parameters
 
@@ -181,8 +201,7 @@ def verify_package(manifest: DataFrame, chunks: DataFrame, key: bytes, chunk_byt
     A file is ``complete`` only if all its chunks decrypt and together have its digest. An empty file
     is ``rejected``, and any other is ``incomplete``.
     """
-    opened = decrypt_chunks(chunks.join(lookup_table(manifest.select("rec_id", "associated_data")), "rec_id"), key)
-    restored = digest_chunks(opened).withColumnRenamed("sha256", "restored_sha256")
+    restored = _restore(manifest.select("rec_id", "associated_data"), chunks, key)
     all_chunks = F.col("n_chunks") == chunk_count(F.col("size"), chunk_bytes)
     whole = all_chunks & (F.col("restored_sha256") == F.col("sha256"))
     status = F.when(F.col("size") == 0, "rejected").when(whole, "complete").otherwise("incomplete")
@@ -192,3 +211,29 @@ def verify_package(manifest: DataFrame, chunks: DataFrame, key: bytes, chunk_byt
         .fillna(0, ["n_chunks", "stored_bytes"])
         .withColumn("status", status)
     )
+
+
+def _restore(files: DataFrame, chunks: DataFrame, key: bytes) -> DataFrame:
+    """Each file's ``stored_bytes``, the ``n_chunks`` that decrypt, and their digest if no chunk between is absent.
+
+    A digest can't be computed in parts. A file's chunks are stored together, so they are hashed where they are read,
+    and only those of the few files that straddle two splits are brought together by a shuffle.
+    """
+
+    def in_place(own: DataFrame) -> DataFrame:
+        return digest_runs(decrypt_chunks(own, key))
+
+    def gathered(own: DataFrame) -> DataFrame:
+        by_file = own.repartition(task_count(own.sparkSession), "rec_id")
+        return in_place(by_file.sortWithinPartitions("rec_id", "chunk_no"))
+
+    def per_file(runs: DataFrame) -> DataFrame:
+        digest = F.when(F.count("*") == 1, F.max("sha256")).alias("restored_sha256")
+        return runs.groupBy("rec_id").agg(*[F.sum(name).alias(name) for name in ("stored_bytes", "n_chunks")], digest)
+
+    found = materialize(per_file(join_in_place(chunks, files, "rec_id", in_place)))
+    is_whole = F.col("restored_sha256").isNotNull()
+    if found.where(~is_whole).isEmpty():
+        return found
+    scattered = files.join(found.where(~is_whole), "rec_id", "left_semi")
+    return found.where(is_whole).unionByName(per_file(join_in_place(chunks, scattered, "rec_id", gathered)))

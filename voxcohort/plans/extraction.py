@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.audio.acoustics import FEATURES, acoustic_features
-from voxcohort.audio.blocks import BLOCK_COLUMNS
-from voxcohort.audio.denoise import denoise
-from voxcohort.audio.splice import splice
+from voxcohort.audio.acoustics import FEATURES, TILE_SUMMARY, acoustic_features, features_of_summaries, summarise_tile
+from voxcohort.audio.denoise import GATE_TILES, denoise, denoise_tiles
+from voxcohort.audio.frames import FRAME_TILES
+from voxcohort.audio.splice import cut_list, splice
+from voxcohort.audio.tiles import Tile, analyse_files, analyse_tiles, split_long
 from voxcohort.functions.names import ISOLATED_SUBJECT, file_name, subject_of
 from voxcohort.operators.features import FeatureTable
+from voxcohort.operators.skew import join_in_place
 from voxcohort.operators.summaries import functionals, statistics_as_features
 from voxcohort.operators.tracks import TRACKS, finite_readings
 from voxcohort.operators.waves import single_row_subjects
 from voxcohort.plans.isolation import cuts_from_turns, cuts_from_voices
-from voxcohort.runtime import collect_at_most, lookup_table, materialize, run_together
+from voxcohort.runtime import INSTANTS_PER_TILE, collect_at_most, lookup_table, materialize, run_together
+from voxcohort.sources.paths import absolute
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import describe, write_wavs
+from voxcohort.sources.wav import audio_column, describe, new_file, wav_header, write_wavs
 from voxcohort.study import BASELINE
 
 # Feature tables from recordings and from stored frame tracks. Every job here can be stopped and run again.
@@ -55,7 +58,7 @@ def extract_features(recordings: DataFrame, folder: str) -> FeatureTable:
     catalogue = recordings.where(F.col("file_path").endswith(".wav")).select("rec_id", "file_path", "wave", "subject")
     finished = StoredTable(spark, f"{folder}/extracted")
     for batch in finished.pending_batches(recordings, catalogue.where(F.col("subject").isNotNull())):
-        finished.write(acoustic_features(batch.select("rec_id", "wav_bytes")).rows)
+        finished.append(acoustic_features(batch.select("rec_id", audio_column(batch))).rows)
     status = F.when(F.col("subject").isNull(), "skipped").when(F.col("n_frames").isNull(), "failed").otherwise("ok")
     extracted = finished.appended("rec_id bigint, n_frames bigint, features array<double>")
     report = catalogue.join(extracted, "rec_id", "left").withColumn("status", status)
@@ -63,8 +66,8 @@ def extract_features(recordings: DataFrame, folder: str) -> FeatureTable:
     def append_new(wave: str) -> None:
         table = wave_table(report, f"{folder}/features", wave)
         new = table.missing(catalogue.where(F.col("wave") == wave), ["rec_id"]).join(extracted, "rec_id")
-        if not table.commits() or not new.isEmpty():
-            table.write(wide_for_wave(new, wave))
+        if not table.parts() or not new.isEmpty():
+            table.append(wide_for_wave(new, wave))
 
     rejected = report.where(F.col("status") != "ok").select(*catalogue.columns, "status")
     appends = [partial(append_new, wave) for wave in waves_in(catalogue)]
@@ -86,7 +89,7 @@ def append_track_functionals(tracks: DataFrame, folder: str) -> DataFrame:
     summary = functionals(finite_readings(table.missing(tracks, ["file_name"])), ["file_name", "track"])
     new = summary.join(files.dropna(), "file_name").select("file_name", "track", "subject", *summary.columns[2:])
     malformed = files.where(F.col("subject").isNull()).select("file_name")
-    run_together(tracks.sparkSession, [partial(table.write, new), partial(publish, folder, malformed_names=malformed)])
+    run_together(tracks.sparkSession, [partial(table.append, new), partial(publish, folder, malformed_names=malformed)])
     return table.appended(new.schema)
 
 
@@ -129,7 +132,7 @@ def build_study_tables(
     spark = recordings.sparkSession
     ledger = StoredTable(spark, f"{folder}/finished")
     for batch in ledger.pending_batches(recordings, recordings.where(F.col("subject").isNotNull())):
-        ledger.write(_process(batch, turns, segments, folder))
+        ledger.append(_process(batch, turns, segments, folder))
     finished = ledger.appended(_FINISHED)
 
     def write_wave(wave: str) -> None:
@@ -160,27 +163,17 @@ def attach_questionnaire(rows: DataFrame, questionnaire: DataFrame) -> DataFrame
 
 def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: str) -> DataFrame:
     """Write the audio of a batch of recordings and return their rows for the table of finished ones."""
-    spark = batch.sparkSession
     output_name = file_name("%s_IB-%s_%s.wav", "wave", "subject", "rec_id")
     named = batch.select("rec_id", "wave", "subject", output_name.alias("output_name"), "wav_bytes")
     # The cuts are made in the denoised audio, which is mono.
     formats = lookup_table(describe(named).where(F.col("n_instants") > 0).withColumn("channels", F.lit(1)))
-    denoised, cuts = run_together(
-        spark,
-        [
-            lambda: materialize(denoise(named.select("rec_id", "output_name", "wav_bytes"))),
-            lambda: _choose_route(formats, turns, segments),
-        ],
-    )
-    isolated = materialize(splice(denoised, cuts, ["rec_id", "output_name"]))
-    features, _, _ = run_together(
-        spark,
-        [
-            lambda: acoustic_features(isolated.select("rec_id", *BLOCK_COLUMNS)),
-            lambda: write_wavs(denoised, f"{folder}/denoised"),
-            lambda: write_wavs(isolated, f"{folder}/isolated"),
-        ],
-    )
+    cuts = materialize(_choose_route(formats, turns, segments))
+    whole, long = split_long(named.select("rec_id", "output_name", "wav_bytes"))
+    cut_lists = formats.select("rec_id").join(cuts, "rec_id", "left").groupBy("rec_id").agg(cut_list().alias("cuts"))
+    summaries = join_in_place(whole, cut_lists, "rec_id", partial(_summarise_in_place, folder))
+    if long is not None and not long.isEmpty():
+        summaries = summaries.unionByName(_summarise_spread(folder, long, cuts))
+    features = features_of_summaries(summaries, ["rec_id"])
     return (
         formats.select("rec_id", "wave", "subject")
         .join(cuts.select("rec_id", "route", "n_instants").distinct(), "rec_id", "left")
@@ -189,6 +182,35 @@ def _process(batch: DataFrame, turns: DataFrame, segments: DataFrame, folder: st
     )
 
 
+def _summarise_in_place(folder: str, files: DataFrame) -> DataFrame:
+    """Denoise, cut, write and summarise each file in the task that reads it, so that its audio never moves."""
+    target, limit = absolute(files.sparkSession, folder), INSTANTS_PER_TILE.of(files)
+
+    def process(tiles: list[Tile], name: str, cuts: list[list[int]]) -> Iterator[dict | None]:
+        def keep(kind: str, pcm: bytes) -> Tile:
+            rate, length = tiles[0].rate, len(pcm) // 2
+            if pcm:
+                with new_file(f"{target}/{kind}", name) as stream:
+                    stream.write(wav_header(rate, 1, length))
+                    stream.write(pcm)
+            return Tile(rate, 1, length, 0, length, 0, memoryview(pcm))
+
+        denoised = keep("denoised", b"".join(block["pcm"][0] for block in denoise_tiles(tiles)))
+        isolated = keep("isolated", b"".join(denoised.pcm[2 * start : 2 * stop] for _, start, stop in cuts))
+        return map(summarise_tile, isolated.split(FRAME_TILES, limit))
+
+    return analyse_files(files, GATE_TILES, process, TILE_SUMMARY, extra=["output_name", "cuts"])
+
+
+def _summarise_spread(folder: str, blocks: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The same for the few recordings that are so long that they are better shared between tasks."""
+    denoised = materialize(denoise(blocks))
+    isolated = materialize(splice(denoised, cuts, ["rec_id", "output_name"]))
+    kinds = {"denoised": denoised, "isolated": isolated}
+    run_together(blocks.sparkSession, [partial(write_wavs, kinds[kind], f"{folder}/{kind}") for kind in kinds])
+    return analyse_tiles(isolated.drop("output_name"), FRAME_TILES, summarise_tile, TILE_SUMMARY)
+
+
 def _choose_route(formats: DataFrame, turns: DataFrame, segments: DataFrame) -> DataFrame:
     """Each recording's cuts: those of the interviewee with most audio by turns, or else those found by voice."""
     by_turns, by_voice = run_together(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.audio.frames import SPEECH_PROBABILITY, detect_speech, speech_probabilities, speech_runs
-from voxcohort.audio.networks import Loader, embed_clips, spectrum_model
+from voxcohort.audio.networks import Loader, embed_segments, spectrum_model
 from voxcohort.audio.splice import Finish, plan_clips, plan_cuts, splice_files
 from voxcohort.functions.names import RECORDING_SUBJECT, file_name, subject_of
 from voxcohort.functions.numeric import to_ticks
@@ -25,12 +25,16 @@ from voxcohort.sources.wav import describe, write_wavs
 # Segments, voice vectors and turns straight from the audio, for a corpus that no diarizer has seen.
 
 
+def readable_formats(recordings: DataFrame) -> DataFrame:
+    """The ``rec_id`` and format of every readable recording."""
+    return describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
+
+
 def clips_of_segments(
     recordings: DataFrame, segments: DataFrame, keys: Sequence[str], finish: Finish = lambda blocks: blocks
 ) -> DataFrame:
     """The blocks of one padded clip per segment of a readable recording, with these columns of ``plan_clips``."""
-    formats = describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
-    return splice_files(recordings, plan_clips(segments, formats), keys, finish)
+    return splice_files(recordings, plan_clips(segments, readable_formats(recordings)), keys, finish)
 
 
 def find_speakers(
@@ -53,9 +57,8 @@ def find_speakers(
         intervals = speech_runs(speech_probabilities(audio, speech_network), threshold)
     else:
         intervals = detect_speech(audio)
-    embed = partial(embed_clips, load_network=speaker_network)
-    embedded = clips_of_segments(recordings, materialize(intervals), SEGMENT_KEY, embed)
-    segments = publish(folder, segments=embedded)["segments"]
+    embedded = embed_segments(recordings, materialize(intervals), readable_formats(recordings), speaker_network)
+    segments = publish(folder, segments=embedded.select(*SEGMENT_KEY, "embedding"))["segments"]
     turns = diarize(segments, linkage, dimensions).select(
         *SEGMENT_KEY, F.format_string("SPEAKER_%02d", "speaker").alias("speaker")
     )
@@ -156,7 +159,7 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
         cuts = materialize(found.withColumn("output_name", route.output_name))
         digests = write_cuts(batch, cuts, f"{folder}/audio")
         files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*route.summary)
-        written.write(files.join(digests, "output_name"))
+        written.append(files.join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")
         rejected = rejected.union(uncut.select("rec_id", "file_path", problem))
     publish(folder, rejected=rejected)
@@ -227,7 +230,7 @@ def isolate_from_audio(worklists: DataFrame, recordings: DataFrame, listener: Li
     ledger = StoredTable(recordings.sparkSession, f"{folder}/finished")
     listed = listed_recordings(recordings, worklists)
     for batch in ledger.pending_batches(recordings, listed):
-        ledger.write(_listen(batch, listener, f"{folder}/audio"))
+        ledger.append(_listen(batch, listener, f"{folder}/audio"))
     finished, paths = ledger.appended(_FINISHED), worklist_entries(worklists).select("file_path").distinct()
     absent = paths.join(recordings, "file_path", "left_anti").withColumn("problem", F.lit("absent"))
     unreadable = listed.join(finished, "rec_id", "left_anti").select("file_path", F.lit("unreadable"))
@@ -241,8 +244,8 @@ def _listen(batch: DataFrame, listener: Listener, audio_folder: str) -> DataFram
     formats = lookup_table(described.where(F.col("rate").isNotNull()))
     scores = speech_probabilities(batch.select("rec_id", "wav_bytes"), listener.speech_network)
     segments = materialize(speech_runs(scores, listener.threshold))
-    embed = partial(embed_clips, load_network=listener.speaker_network)
-    vectors = materialize(splice_files(batch, plan_clips(segments, formats), SEGMENT_KEY, embed))
+    embedded = embed_segments(batch, segments, formats, listener.speaker_network)
+    vectors = materialize(embedded.select(*SEGMENT_KEY, "embedding"))
     found = cuts_from_voices(vectors, formats, listener.dimensions, _frame_ms)
     cuts = materialize(found.withColumn("output_name", voice_file_name()))
 

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.audio import denoise, frames
+from voxcohort.audio import denoise, frames, networks
 from voxcohort.audio.acoustics import articulation_summary
 from voxcohort.audio.blocks import with_levels
 from voxcohort.audio.measures import CHROMA, MFCC, PITCH, SPECTRAL_SHAPE, TIME_DOMAIN, Measure
-from voxcohort.audio.networks import embed_clips
 from voxcohort.audio.resample import resample
-from voxcohort.audio.splice import Finish
 from voxcohort.functions.names import subject_of
-from voxcohort.functions.numeric import quotient
 from voxcohort.plans import corpus
-from voxcohort.plans.isolation import clips_of_segments, find_speakers
+from voxcohort.plans.isolation import clips_of_segments, find_speakers, readable_formats
 from voxcohort.queries._inputs import stored_network
 from voxcohort.runtime import scratch_folder
 from voxcohort.sources.tables import SCHEMAS
@@ -28,13 +23,6 @@ def _frames(spark: SparkSession, folder: str, *measures: Measure) -> DataFrame:
     return frames.measure_frames(recordings.select("rec_id", "wav_bytes"), measures).wide().drop("rate")
 
 
-def _clips(spark: SparkSession, folder: str, finish: Finish, *keys: str) -> DataFrame:
-    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
-    recordings = recordings.withColumn("subject", subject_of("file_path"))
-    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
-    return clips_of_segments(recordings, segments, ["rec_id", "clip_no", *keys], finish)
-
-
 def amplitude_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every recording's damage, if any, and its format and amplitude range."""
     recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
@@ -46,19 +34,7 @@ def decode_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corpus as one-second mono blocks and describe each block."""
     recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
     recordings = recordings.withColumn("subject", subject_of("file_path"))
-    blocks = corpus.store_blocks(recordings, scratch_folder(spark, "blocks"))
-    return with_levels(blocks).select(
-        "rec_id",
-        quotient("start_instant", F.col("rate")).alias("block_no"),
-        "rate",
-        "channels",
-        "start_instant",
-        F.col("length").cast("int").alias("n_instants"),
-        "first_sample",
-        "last_sample",
-        "peak",
-        F.sqrt(F.col("energy") / F.col("length")).alias("rms"),
-    )
+    return corpus.describe_blocks(corpus.store_blocks(recordings, scratch_folder(spark, "blocks")))
 
 
 def resample_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,13 +96,17 @@ def segment_clips(spark: SparkSession, folder: str) -> DataFrame:
         by_clip = with_levels(clips).groupBy("rec_id", "clip_no", "rate", "n_cut", "n_instants")
         return by_clip.agg(F.sqrt(F.sum("energy") / F.col("n_instants")).alias("rms"), first_sample)
 
-    return _clips(spark, folder, measure, "n_cut")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    return clips_of_segments(recordings, segments, ["rec_id", "clip_no", "n_cut"], measure)
 
 
 def embed_segments(spark: SparkSession, folder: str) -> DataFrame:
     """One speaker vector per speech segment, from the study's speaker network."""
-    embed = partial(embed_clips, load_network=stored_network(spark, folder, "speaker"))
-    return _clips(spark, folder, embed, "start_s", "end_s")
+    recordings = spark.read.schema(SCHEMAS["recordings"]).parquet(f"{folder}/recordings.parquet")
+    segments = spark.read.schema(SCHEMAS["voice_segments"]).parquet(f"{folder}/voice_segments.parquet")
+    speaker = stored_network(spark, folder, "speaker")
+    return networks.embed_segments(recordings, segments, readable_formats(recordings), speaker)
 
 
 def diarize_recordings(spark: SparkSession, folder: str) -> DataFrame:

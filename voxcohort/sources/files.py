@@ -1,61 +1,20 @@
-"""Listing, reading and writing plain files on any file system that the executors share."""
+"""Reading and writing plain files on any file system that the executors share."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxcohort.functions.names import strip
 from voxcohort.operators.ordered import Ordered, row_number
-from voxcohort.runtime import hadoop_path, literal_table, materialize, task_count
+from voxcohort.sources.listing import list_files
+from voxcohort.sources.paths import absolute, locate
 from voxcohort.sources.store import StoredTable
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """``path`` in a form that means the same in every task. Only local paths are without a scheme."""
-    file_system, located = hadoop_path(spark, path)
-    return file_system.makeQualified(located).toString().removeprefix("file:")
-
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an ``absolute`` path and the path within it, for use inside tasks."""
-    remote = re.fullmatch(r"(\w+://[^/]*)(/.*)?", path, re.DOTALL)
-    if not remote:
-        return fs.LocalFileSystem(), path
-    file_system, bucket = fs.FileSystem.from_uri(remote[1].replace("s3a://", "s3://"))
-    return file_system, bucket.rstrip("/") + (remote[2] or "")
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``size`` of every file below ``root``, listed by the executors one level at a time.
-
-    Spark's file sources pass over empty and hidden files, and those are what an audit must find.
-    """
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-            file_system, path = locate(folder)
-            if entries := file_system.get_file_info(fs.FileSelector(path)):
-                paths = [f"{folder.rstrip('/')}/{entry.base_name}" for entry in entries]
-                sizes = pa.array([entry.size for entry in entries], pa.int64())
-                folders = [entry.type == fs.FileType.Directory for entry in entries]
-                yield pa.record_batch({"file_path": paths, "size": sizes, "is_folder": folders})
-
-    folders = literal_table(spark, [(absolute(spark, root),)], "file_path string")
-    levels = []
-    while count := folders.count():
-        spread = folders.repartition(min(count, task_count(spark)))
-        levels.append(materialize(spread.mapInArrow(list_folders, "file_path string, size bigint, is_folder boolean")))
-        folders = levels[-1].where(F.col("is_folder")).select("file_path")
-    return reduce(DataFrame.unionByName, levels).where(F.col("size").isNotNull()).drop("is_folder")
-
-
 def scanned_path() -> Column:
     """The ``absolute`` path of the file that a row was read from. Filters on it skip whole files."""
     uri = F.regexp_replace("_metadata.file_path", r"\Afile:(//)?", "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,21 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringTy
 
 from voxcohort.functions.names import quoted
 from voxcohort.functions.numeric import finite
-from voxcohort.runtime import RECORDINGS_PER_COMMIT, hadoop_path, literal_table, materialize, run_together
+from voxcohort.runtime import RECORDINGS_PER_COMMIT, Limit, hadoop_path, literal_table, materialize, run_together
+from voxcohort.sources.manifests import Manifest, exists
+
+# Commits of a growing table that are merged into one part, and parts of one age that are merged in turn.
+PARTS_PER_MERGE = Limit("spark.voxcohort.partsPerMerge", 16)
 
 _PREFIX = "commit-"
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of commits, with one writer at a time. A commit counts once Spark has marked it as finished.
 
-    A table that each run replaces is read with ``latest``; one that runs add to, with ``appended``.
+    A table that each run replaces is read with ``latest``; one that runs ``append`` to, with ``appended``.
     """
 
     spark: SparkSession
@@ -38,11 +43,36 @@ class StoredTable:
     ) -> str:
         """Store ``rows`` as the next commit and return its path. A ``suffix`` such as ``-full`` marks its name."""
         numbers = [int(name.split("-")[1]) for name in self._commit_names()]
-        path = f"{self.folder}/{_PREFIX}{max(numbers, default=0) + 1:08d}{suffix}"
-        writer = rows.write.format(file_format).partitionBy(*partition_by).options(**options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        path = self._commit_path(max(numbers, default=0) + 1) + suffix
+        rows.write.format(file_format).partitionBy(*partition_by).options(**options, **_MARK_FINISHED).save(path)
         return path
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next commit, and compact the table if enough commits have gathered.
+
+        Parts are merged only with others of their age, so after n commits a row has been rewritten about log(n) times
+        and the table consists of about as many parts. A merge counts once its manifest is there; until then, and
+        after a stop in between, its sources do.
+        """
+        manifest, commits, last = self._state()
+        rows.write.options(**_MARK_FINISHED).parquet(self._commit_path(last + 1))
+        sources, at_once = [*commits, self._commit_path(last + 1)], max(PARTS_PER_MERGE.of(rows), 2)
+        if len(sources) < at_once:
+            return
+        parts, merges = list(manifest.parts), 1
+        while len(alike := [name for name, own in parts if own == merges]) >= at_once - 1:
+            sources += [f"{self.folder}/{name}" for name in alike]
+            parts, merges = parts[: -len(alike)], merges + 1
+        name = f"merged-{last + 1:08d}-{uuid.uuid4().hex}"
+        merged = self.spark.read.option("mergeSchema", True).parquet(*sources)
+        merged.hint("rebalance").write.parquet(f"{self.folder}/{name}")
+        Manifest(manifest.version + 1, last + 1, (*parts, (name, merges))).publish(self.spark, self.folder)
+
+    def parts(self) -> list[str]:
+        """The few folders that hold all appended rows, each once. Finding them lists no folder."""
+        manifest, commits, _ = self._state()
+        return [*[f"{self.folder}/{name}" for name, _ in manifest.parts], *commits]
+
     def commits(self) -> list[str]:
         """The paths of the finished commits, oldest first."""
         return list(self.newest_first())[::-1]
@@ -50,7 +80,7 @@ class StoredTable:
     def newest_first(self) -> Iterator[str]:
         """The paths of the finished commits, each checked only when it is asked for."""
         paths = (f"{self.folder}/{name}" for name in reversed(self._commit_names()))
-        return (path for path in paths if self._exists(f"{path}/_SUCCESS"))
+        return (path for path in paths if self._is_finished(path))
 
     def latest_path(self) -> str:
         """The path of the newest finished commit."""
@@ -69,8 +99,8 @@ class StoredTable:
 
     def appended(self, schema: StructType | str) -> DataFrame:
         """The rows of all finished commits; none if there is no commit yet."""
-        commits = self.commits()
-        return self.spark.read.schema(schema).parquet(*commits) if commits else literal_table(self.spark, [], schema)
+        parts = self.parts()
+        return self.spark.read.schema(schema).parquet(*parts) if parts else literal_table(self.spark, [], schema)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose key hasn't been appended yet: the work that is left after a stop."""
@@ -86,12 +116,21 @@ class StoredTable:
         for in_range in _key_ranges(pending, "rec_id", -(-pending.count() // RECORDINGS_PER_COMMIT.of(pending))):
             yield recordings.where(in_range).join(F.broadcast(pending.where(in_range)), "rec_id", "left_semi")
 
-    def _exists(self, path: str) -> bool:
-        file_system, located = hadoop_path(self.spark, path)
-        return file_system.exists(located)
+    def _state(self) -> tuple[Manifest, list[str], int]:
+        """The manifest, the finished commits that came after it, and the last number that any write has taken."""
+        manifest = Manifest.newest(self.spark, self.folder)
+        later = map(self._commit_path, count(manifest.through + 1))
+        begun = list(takewhile(lambda path: exists(self.spark, path), later))
+        return manifest, list(filter(self._is_finished, begun)), manifest.through + len(begun)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/{_PREFIX}{number:08d}"
+
+    def _is_finished(self, commit: str) -> bool:
+        return exists(self.spark, f"{commit}/_SUCCESS")
 
     def _commit_names(self) -> list[str]:
-        if not self._exists(self.folder):
+        if not exists(self.spark, self.folder):
             return []
         file_system, located = hadoop_path(self.spark, self.folder)
         names = [entry.getPath().getName() for entry in file_system.listStatus(located)]
@@ -107,8 +146,7 @@ def publish(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The latest commit of a stored table, or the plain Parquet files at ``path`` if it isn't one."""
-    table = StoredTable(spark, path)
-    return table.latest() if table.commits() else spark.read.parquet(path)
+    return spark.read.parquet(next(StoredTable(spark, path).newest_first(), path))
 
 
 def _key_ranges(rows: DataFrame, key: str, ranges: int) -> list[Column]:

@@ -8,34 +8,66 @@ import posixpath
 import struct
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from voxcohort.audio.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA
 from voxcohort.functions.names import RECORDING_SUBJECT, subject_of
 from voxcohort.runtime import materialize, task_count
-from voxcohort.sources.files import absolute, locate, read_files
+from voxcohort.sources.files import read_files
+from voxcohort.sources.listing import list_files
+from voxcohort.sources.paths import absolute, locate
+from voxcohort.sources.wav_ranges import opened, plan_ranges, read_instants
 
 _MIN_RATE = 1000
 _PCM, _EXTENSIBLE = 1, 0xFFFE
 _BYTES_PER_BATCH = 1 << 24
+# Enough for nearly every header, so that one request reads it.
+_HEAD_BYTES = 512
+_FORMAT = pa.struct({"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()})
+_HEADER = pa.struct([*_FORMAT, ("samples_at", pa.int64())])
 
 
 def read_recordings(
     spark: SparkSession, folder: str, wave: str, suffix: str = "", subject_pattern: str = RECORDING_SUBJECT
 ) -> DataFrame:
     """The files below ``folder`` as a recordings table. Their ``rec_id`` survives a move of the folder."""
-    return read_files(spark, folder, suffix).select(
-        _file_id(spark, folder).alias("rec_id"),
-        "file_path",
-        F.lit(wave).alias("wave"),
-        subject_of("file_path", subject_pattern).alias("subject"),
-        F.col("content").alias("wav_bytes"),
-    )
+    about = _identity(spark, folder, wave, subject_pattern)
+    return read_files(spark, folder, suffix).select(*about, F.col("content").alias("wav_bytes"))
+
+
+def locate_recordings(
+    spark: SparkSession, folder: str, wave: str, suffix: str = "", subject_pattern: str = RECORDING_SUBJECT
+) -> DataFrame:
+    """As ``read_recordings``, but with a ``wav_file`` in place of the bytes; see ``wav_ranges``.
+
+    Only the headers are read, so a file may be larger than a row can be.
+    """
+
+    @F.arrow_udf(from_arrow_type(_HEADER))
+    def header(paths: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(map(read_header, paths.to_pylist(), sizes.to_pylist()), _HEADER)
+
+    files = list_files(spark, folder).where(F.col("file_path").endswith(suffix))
+    located = F.struct(F.col("file_path").alias("path"), "size", "header.*").alias("wav_file")
+    described = files.withColumn("header", header("file_path", "size"))
+    return materialize(described.select(*_identity(spark, folder, wave, subject_pattern), located))
+
+
+def audio_column(recordings: DataFrame) -> str:
+    """Which of ``wav_bytes`` and ``wav_file`` a table of recordings has."""
+    return "wav_file" if "wav_file" in recordings.columns else "wav_bytes"
+
+
+def _identity(spark: SparkSession, folder: str, wave: str, subject_pattern: str) -> list[Column]:
+    subject = subject_of("file_path", subject_pattern).alias("subject")
+    return [_file_id(spark, folder).alias("rec_id"), F.col("file_path"), F.lit(wave).alias("wave"), subject]
 
 
 def with_file_ids(rows: DataFrame, catalogue: DataFrame, folder: str) -> DataFrame:
@@ -58,20 +90,39 @@ def parse_wav(head: memoryview, size: int) -> tuple[int, int, int, int] | None:
 
     ``head`` is the file of ``size`` bytes, or as much of its start as holds the format and the data chunk's header.
     """
-    if head[:4] != b"RIFF" or head[8:12] != b"WAVE":
+    return _parse(lambda offset, length: bytes(head[offset : offset + length]), size)
+
+
+def read_header(path: str, size: int) -> tuple[int, int, int, int] | None:
+    """``parse_wav`` for a file on shared storage. Other chunks are skipped and the samples aren't read."""
+    if not size:
+        return None
+    with opened(path) as file:
+        head = file.read_at(min(size, _HEAD_BYTES), 0)
+
+        def read(offset: int, length: int) -> bytes:
+            length = min(length, size - offset)
+            return head[offset : offset + length] if offset + length <= len(head) else file.read_at(length, offset)
+
+        return _parse(read, size)
+
+
+def _parse(read: Callable[[int, int], bytes], size: int) -> tuple[int, int, int, int] | None:
+    start = read(0, 12)
+    if start[:4] != b"RIFF" or start[8:] != b"WAVE":
         return None
     chunks, offset = {}, 12
-    while offset + 8 <= len(head) and len(chunks) < 2:
-        name, length = struct.unpack_from("<4sI", head, offset)
+    while len(chunks) < 2 and offset + 8 <= size and len(header := read(offset, 8)) == 8:
+        name, length = struct.unpack("<4sI", header)
         if name in (b"fmt ", b"data") and offset + 8 + length <= size:
             chunks.setdefault(name, (offset + 8, length))
         offset += 8 + length + length % 2
     if len(chunks) < 2 or chunks[b"fmt "][1] < 16:
         return None
-    (format_at, _), (samples_at, sample_bytes) = chunks[b"fmt "], chunks[b"data"]
-    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", head, format_at)
+    audio_format, (samples_at, sample_bytes) = read(chunks[b"fmt "][0], 26), chunks[b"data"]
+    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", audio_format)
     if encoding == _EXTENSIBLE:
-        encoding = int.from_bytes(head[format_at + 24 : format_at + 26], "little")
+        encoding = int.from_bytes(audio_format[24:], "little")
     if encoding != _PCM or bits != 16 or channels < 1 or not _MIN_RATE <= rate < 2**31:
         return None
     return rate, channels, sample_bytes // (2 * channels), samples_at
@@ -91,14 +142,13 @@ def read_samples(cell: pa.Scalar) -> tuple[int, int, int, memoryview] | None:
 
 
 def describe(recordings: DataFrame) -> DataFrame:
-    """Replace ``wav_bytes`` by its ``size`` and by ``rate``, ``channels`` and ``n_instants``, null if unreadable."""
-    described = pa.struct({"rate": pa.int32(), "channels": pa.int32(), "n_instants": pa.int64()})
+    """Replace the audio by its ``size`` and by ``rate``, ``channels`` and ``n_instants``, null if unreadable."""
+    if "wav_file" in recordings.columns:
+        return recordings.select("*", "wav_file.size", *[f"wav_file.{name}" for name in _FORMAT.names]).drop("wav_file")
 
-    @F.arrow_udf("rate int, channels int, n_instants bigint")
+    @F.arrow_udf(from_arrow_type(_FORMAT))
     def audio_format(heads: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array(
-            [wav and wav[:3] for wav in map(parse_wav, map(_bytes_of, heads), sizes.to_pylist())], described
-        )
+        return pa.array([wav and wav[:3] for wav in map(parse_wav, map(_bytes_of, heads), sizes.to_pylist())], _FORMAT)
 
     # Most files have the plain 44-byte header, and then only that needs to reach Python.
     plain = (F.substring("wav_bytes", 13, 8) == b"fmt \x10\0\0\0") & (F.substring("wav_bytes", 37, 4) == b"data")
@@ -117,17 +167,30 @@ def decode(recordings: DataFrame, keys: Sequence[str] = ("rec_id",)) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, wav in enumerate(map(read_samples, batch["wav_bytes"])):
-                for blocks in block_columns(*wav) if wav else ():
+            for row in range(len(batch)):
+                for blocks in _blocks_of(batch, row):
                     owner = [pa.repeat(batch[key][row], len(blocks[0])) for key in keys]
                     yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
 
-    files = recordings.select(*keys, "wav_bytes")
+    files = recordings.select(*keys, audio_column(recordings))
+    if "wav_file" in files.columns:
+        files = plan_ranges(files, F.col("wav_file.rate"))
     return files.mapInArrow(cut, f"{files.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}")
 
 
-def block_columns(rate: int, channels: int, n_instants: int, samples: bytes | memoryview) -> Iterator[list]:
-    """The ``BLOCK_COLUMNS`` of one file, in batches of bounded size and without copying its samples."""
+def _blocks_of(batch: pa.RecordBatch, row: int) -> Iterator[list]:
+    """The blocks of a row that holds either a whole file or a range of one."""
+    if "wav_file" in batch.schema.names:
+        file, start, stop = (batch[name][row].as_py() for name in ("wav_file", "range_start", "range_stop"))
+        yield from block_columns(*[file[name] for name in _FORMAT.names], read_instants(file, start, stop), start)
+    elif wav := read_samples(batch["wav_bytes"][row]):
+        yield from block_columns(*wav)
+
+
+def block_columns(
+    rate: int, channels: int, n_instants: int, samples: bytes | memoryview, origin: int = 0
+) -> Iterator[list]:
+    """The ``BLOCK_COLUMNS`` of a signal's samples from instant ``origin`` on, in bounded batches and without a copy."""
     step = 2 * channels
     block_bytes = rate * step
     batch_bytes = block_bytes * max(1, _BYTES_PER_BATCH // block_bytes)
@@ -139,7 +202,7 @@ def block_columns(rate: int, channels: int, n_instants: int, samples: bytes | me
             np.full(len(starts), rate, np.int32),
             np.full(len(starts), channels, np.int32),
             np.full(len(starts), n_instants),
-            (first + starts) // step,
+            origin + (first + starts) // step,
             pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(piece)]),
         ]
 
@@ -152,6 +215,17 @@ def wav_header(rate: int, channels: int, n_instants: int) -> bytes:
     return riff + audio_format + struct.pack("<4sI", b"data", n_instants * step)
 
 
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file in an ``absolute`` folder, which gets its name only when it is whole."""
+    file_system, root = locate(folder)
+    file_system.create_dir(root)
+    partial = posixpath.join(root, f".{uuid.uuid4().hex}.partial")
+    with file_system.open_output_stream(partial, compression=None) as stream:
+        yield stream
+    file_system.move(partial, posixpath.join(root, name))
+
+
 def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = (), in_order: bool = False) -> DataFrame:
     """Write one WAV file per ``output_name``. Returns the names, each with the ``pcm_sha256`` of its samples.
 
@@ -164,19 +238,16 @@ def write_wavs(blocks: DataFrame, folder: str, totals: Sequence[str] = (), in_or
     target = absolute(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = locate(target)
-        file_system.create_dir(root)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, own in itertools.groupby(rows, lambda row: row["output_name"]):
-            partial, digest, sums = posixpath.join(root, f".{uuid.uuid4().hex}.partial"), hashlib.sha256(), Counter()
-            with file_system.open_output_stream(partial, compression=None) as stream:
+            digest, sums = hashlib.sha256(), Counter()
+            with new_file(target, name) as stream:
                 for place, block in enumerate(own):
                     if place == 0:
                         stream.write(wav_header(block["rate"], block["channels"], block["n_instants"]))
                     stream.write(block["pcm"])
                     digest.update(block["pcm"])
                     sums.update({column: block[column] for column in totals})
-            file_system.move(partial, posixpath.join(root, name))
             yield pa.RecordBatch.from_pylist([{"output_name": name, "pcm_sha256": digest.hexdigest(), **sums}])
 
     blocks = blocks.select("output_name", *BLOCK_COLUMNS, *totals)
