@@ -42,10 +42,19 @@ def test_sample_is_the_fixed_number_of_documents_with_the_least_odds_ratio(spark
     draws = dict(docs.select("doc_id", uniform_draw(42, draw_key())).collect())
     chances = {i: 0.3 + 0.3 * (i % 5 / 4 - 0.5) for i in draws}
     ranked = sorted(draws, key=lambda i: draws[i] / (1 - draws[i]) / (chances[i] / (1 - chances[i])))
-    plan = plan_mix(docs, Mixture([1], total=1.3, preference=F.col("liking"), tolerance=math.inf))
+    plan = plan_mix(docs, Mixture([1], total=1.3, preference=F.col("liking")))
     assert_rows(plan.select("doc_id", "copies"), [(i, 1 + (place < 60)) for place, i in enumerate(ranked)])
 
 
+def test_each_stratums_sample_size_is_the_same_whatever_is_drawn(spark):
+    lengths = [2] * 50 + [8, 9, 10, 11] * 5 + [70, 90] * 5 + [5000]
+    docs = table(spark, SCHEMA, *[(i, "w " * length, "only", 0.5) for i, length in enumerate(lengths)])
+    plans = [plan_mix(docs, Mixture([1], 0.4, preference=F.col("liking"), seed=seed)).collect() for seed in (1, 2)]
+    for plan in plans:
+        assert Counter((row.size**2).bit_length() for row in plan if row.copies) == {3: 20, 7: 8, 13: 4}
+    assert set(plans[0]) != set(plans[1])
+
+
 def test_documents_are_taken_as_often_as_their_probabilities_say(spark):
     docs = table(spark, SCHEMA, *[(i, "word", "only", [None, 1.0][i % 2]) for i in range(8000)])
     taken = Counter(row.liking for row in mix(docs, Mixture([1], total=0.5, preference=F.col("liking"))).collect())

@@ -3,6 +3,9 @@
 If a source's target is 1.4 times its size, each of its documents is certain to be taken once, and a sample of them
 once more. For that sample, documents are ranked by the odds of a uniform draw over the odds of their inclusion
 probability, and as many are taken from the top as the probabilities sum to.
+
+A fixed number of documents isn't a fixed number of words. So a source's sample is stratified by length: each stratum
+has its own ranking and its own share of the sample's size, which is settled before anything is drawn.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import uniform_draw
@@ -37,11 +40,6 @@ class Mixture:
     """How often a document may be taken. What a source can't supply goes to the others, by weight."""
     preference: Column | None = None
     """From 0 to 1, null as 0: how much to favour a document in its source. By default, full texts over fragments."""
-    tolerance: float = 0.01
-    """If a sample's words miss the target by more than this share, the cut moves along the ranking until they don't.
-
-    That happens in small sources only, where a few long documents matter.
-    """
     seed: int = 42
 
 
@@ -53,7 +51,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     ids are allowed, ties in the ranking go by id, other columns are ignored, and an empty table gives no rows.
     """
     units = _units(_describe(docs, mixture))
-    drawn = _with_copies(units, _source_cuts(units, mixture), mixture.seed)
+    drawn = _with_copies(units, _cuts(units, mixture), mixture.seed)
     rows = drawn.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rows.select(F.col("key.id").alias("doc_id"), "source", "size", "source_size", "target", "copies", taken)
@@ -62,11 +60,11 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: each row, with all its columns unchanged, as often as ``plan_mix`` takes it.
 
-    One pass finds where each source's ranking is cut. In a second, every row works out its own rank and compares it
-    with that cut. So the texts are shuffled only if the table of sources is too large to broadcast.
+    One pass finds where each stratum's ranking is cut. In a second, every row works out its own rank and compares it
+    with that cut. So the texts are shuffled only if the table of strata is too large to broadcast.
     """
     described = _describe(docs, mixture)
-    drawn = _with_copies(described, _source_cuts(_units(described), mixture), mixture.seed)
+    drawn = _with_copies(described, _cuts(_units(described), mixture), mixture.seed)
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
@@ -108,7 +106,7 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
 
 
 def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each ``row`` as a struct, beside what its draw depends on: ``key``, ``origin``, ``size`` and ``preference``."""
+    """Each ``row`` as a struct, beside what its draw depends on: ``key``, ``stratum``, ``size`` and ``preference``."""
 
     @F.arrow_udf("bigint")
     def count_words(texts: pa.Array) -> pa.Array:
@@ -117,11 +115,13 @@ def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
     described = docs.select(
         F.struct("*").alias("row"),
         draw_key().alias("key"),
-        # Sources are wrapped in a struct, which joins and groups the null source like the others.
-        F.struct("source").alias("origin"),
+        "source",
         count_words(text_bytes()).alias("size"),
         F.lit(mixture.preference).cast("double").alias("preference"),
     )
+    # Two strata for each doubling of the length. As part of a struct, the null source joins like the others.
+    length_class = F.length(F.bin(F.col("size") * F.col("size"))).alias("length_class")
+    described = described.withColumn("stratum", F.struct("source", length_class)).drop("source")
     if mixture.preference is None:
         return described.withColumn("preference", F.col("size") / (F.col("size") + _MIDDLING_WORDS))
     given = F.coalesce(F.nanvl("preference", F.lit(0.0)), F.lit(0.0))
@@ -130,44 +130,55 @@ def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _units(described: DataFrame) -> DataFrame:
     """The distinct documents without their texts, each with its number of ``rows`` and their ``words``."""
-    units = described.groupBy("key", "origin", "size", "preference").agg(F.count("*").alias("rows"))
+    units = described.groupBy("key", "stratum", "size", "preference").agg(F.count("*").alias("rows"))
     return materialize(units.withColumn("words", F.col("size") * F.col("rows")))
 
 
-def _source_cuts(units: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each source, its ``target`` and the ``last_rank`` that its sample takes, which is null if it takes none."""
-    sources = units.groupBy("origin").agg(
+def _strata(units: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``stratum`` with its ``sample_size``, and its source's ``target`` and rate of ``certain`` copies and ``rest``."""
+    weighted = {f"liked_{name}": F.sum(F.col(name) * F.col("preference")) for name in ("rows", "words")}
+    totals = {"rows": F.sum("rows"), "words": F.sum("words"), **weighted}
+    strata = materialize(units.groupBy("stratum").agg(*[total.alias(name) for name, total in totals.items()]))
+    strata = strata.withColumn("origin", F.struct("stratum.source"))
+    sources = strata.groupBy("origin").agg(
         F.col("origin.source"),
         F.sum("words").alias("source_size"),
-        F.try_divide(F.sum(F.col("words") * F.col("preference")), F.sum("words")).alias("usual_preference"),
+        F.try_divide(F.sum("liked_words"), F.sum("words")).alias("usual_preference"),
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = source_targets(materialize(sources), mixture).withColumns({"certain": F.floor(rate), "rest": rate % 1})
-    ranked = _with_rank(join_skewed(units, targets, "origin", spread_by="key"), mixture.seed).drop("key")
-    scanned = in_tiles(ranked, ["origin"], ["rank"]).scan(
-        rows_so_far=running_sum("rows"),
-        words_so_far=running_sum("words"),
-        sample_size=whole_group(F.sum, F.col("chance") * F.col("rows")),
-    )
+    targets = source_targets(sources, mixture).withColumns({"certain": F.floor(rate), "rest": rate % 1})
+    # Rounding the running sum keeps the source's total, and lets shorter texts make up for longer ones.
+    longest_first = Window.partitionBy("origin").orderBy(F.desc("stratum"))
+    expected = F.col("rows") * _chance(F.col("liked_rows") / F.col("rows"))
+    rounded = strata.join(targets, "origin").withColumn("so_far", F.round(F.sum(expected).over(longest_first)))
+    size = F.col("so_far") - F.lag("so_far", 1, 0).over(longest_first)
+    return rounded.select("stratum", *targets.drop("origin").columns, size.alias("sample_size"))
+
+
+def _cuts(units: DataFrame, mixture: Mixture) -> DataFrame:
+    """The ``_strata``, each with the ``last_rank`` that its sample takes, which is null if it takes none."""
+    strata = _strata(units, mixture)
+    ranked = _with_rank(join_skewed(units, strata, "stratum", spread_by="key"), mixture.seed).drop("key")
+    scanned = in_tiles(ranked, ["stratum"], ["rank"]).scan(rows_so_far=running_sum("rows"))
     in_sample = F.col("rows_so_far") - F.col("rows") / 2 <= F.col("sample_size")
-    excess = F.col("words_so_far") - F.col("words") / 2 - F.col("rest") * F.col("source_size")
-    slack = mixture.tolerance * F.col("target")
-    # Both running sums only rise, so the selected documents are exactly those up to the last of them.
-    selected = (excess < -slack) | (in_sample & (excess < slack))
-    return scanned.rows.groupBy(*targets.columns).agg(F.max(F.when(selected, F.col("rank"))).alias("last_rank"))
+    return scanned.rows.groupBy(*strata.columns).agg(F.max(F.when(in_sample, F.col("rank"))).alias("last_rank"))
+
+
+def _chance(preference: Column) -> Column:
+    """The chance of one more copy than the certain ones. It stays within 0 and 1, and the expected words on target."""
+    rest = F.col("rest")
+    return rest + F.least(rest, 1 - rest) * F.coalesce(preference - F.col("usual_preference"), F.lit(0.0))
 
 
 def _with_rank(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a document's ``chance`` of one more copy than the certain ones, and its ``rank`` in the Pareto order."""
-    rest, chance, draw = F.col("rest"), F.col("chance"), uniform_draw(seed, "key")
-    # The tilt keeps every probability between 0 and 1, and the expected words exactly on target.
-    tilt = F.least(rest, 1 - rest) * F.coalesce(F.col("preference") - F.col("usual_preference"), F.lit(0.0))
+    """Add a document's ``rank`` in the Pareto order."""
+    chance, draw = _chance(F.col("preference")), uniform_draw(seed, "key")
     odds_ratio = F.coalesce(F.try_divide(draw * (1 - chance), (1 - draw) * chance), F.lit(math.inf))
-    return rows.withColumn("chance", rest + tilt).withColumn("rank", F.struct(odds_ratio.alias("odds_ratio"), "key"))
+    return rows.withColumn("rank", F.struct(odds_ratio.alias("odds_ratio"), "key"))
 
 
 def _with_copies(rows: DataFrame, cuts: DataFrame, seed: int) -> DataFrame:
-    """Add a document's ``copies``: the certain ones, and one more if it ranks within its source's cut."""
-    ranked = _with_rank(join_skewed(rows, cuts, "origin", spread_by="key"), seed)
+    """Add a document's ``copies``: the certain ones, and one more if it ranks within its stratum's cut."""
+    ranked = _with_rank(join_skewed(rows, cuts, "stratum", spread_by="key"), seed)
     sampled = F.when(F.col("rank") <= F.col("last_rank"), 1).otherwise(0)
     return ranked.withColumn("copies", (F.col("certain") + sampled).cast("int"))
