@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_rows, stored_rows, table
+from voxcohort.llm import decontamination
 from voxcohort.llm.decontamination import benchmark_matches, drop_contaminated, edit_distances, mark_contaminated
 from voxcohort.llm.queries import benchmark_contamination
 from voxcohort.runtime import materialize
@@ -32,9 +35,10 @@ def test_bit_parallel_distances_equal_the_table_of_all_prefixes(pattern, text):
     assert list(edit_distances(pattern, text)) == plain_distances(pattern, text)
 
 
-def test_pieces_find_every_passage_within_the_budget(spark, any_size):
+@pytest.mark.parametrize("opening", ["", "uvwxyzu"], ids=["distinct items", "a shared opening"])
+def test_pieces_find_every_passage_within_the_budget(spark, any_size, opening):
     draw = random.Random(7)
-    items = [draw.choices("abcdef", k=length) for length in (5, 8, 10, 14, 20, 31, 70)]
+    items = [[*opening, *draw.choices("abcdef", k=length)] for length in (5, 8, 10, 14, 20, 31, 70)]
 
     def edited(words):
         changed = [new for word in words for new in draw.choices([[word], [], ["x"], [word, "y"]], [12, 1, 1, 1])[0]]
@@ -59,9 +63,28 @@ def test_match_ignores_case_and_punctuation_and_is_located(spark):
     assert_rows(benchmark_matches(documents(spark, texts), benchmark(spark, (9, item))), [(0, 9, 10, 1, 1, 11)])
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = benchmark(spark, (1, "Canary7f3a"), (2, "four word canary string"), (3, "下列哪一项是光合作用的主要产物？"))
+    texts = ["a CANARY7F3A here", "the four word canary string", "four word string", "题目：下列哪个项是光合作用的主要产物呢"]
+    found = benchmark_matches(documents(spark, texts), items).select("doc_id", "item_id", "distance")
+    assert_rows(found, [(0, 1, 0), (1, 2, 0), (3, 3, 1)])
+
+
+@pytest.mark.parametrize(("phrase_words", "most_hits"), [(5, 0), (9, 0), (40, 300 * 100 * 10)])
+def test_a_phrase_that_hundreds_of_items_share_never_reaches_the_edit_distance(phrase_words, most_hits):
+    phrase = " ".join(f"phrase{place}" for place in range(phrase_words))
+    items = [phrase + "".join(f" own{item}x{place}" for place in range(20)) for item in range(300)]
+    index = decontamination._Index.of(pa.table({"item_id": range(300), "text": [own.encode() for own in items]}), 0.2)
+    clean = decontamination._words(pa.array([f"{'filler ' * 90} {phrase} {'filler ' * 90}".encode()] * 100))
+    lots = list(index.hits(clean))
+    assert sum(map(len, lots)) <= most_hits and all(index.plausible(clean, hits).empty for hits in lots)
+    leak = decontamination._words(pa.array([items[7].replace("own7x3 ", "").encode()]))
+    assert [(item, distance) for _, item, _, distance, *_ in index.matches(leak)] == [(7, 1)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     tail = " ".join(LONG_TEXT.split()[-12:])
-    items = benchmark(spark, (1, None), (2, ""), (3, "one"), (None, tail), *[(5, "two three four five six")] * 2)
+    items = benchmark(spark, (1, None), (2, ""), (3, " ?! "), (None, tail), *[(5, "two three four five six")] * 2)
     leaks = {4, 5, -7}
     expected = [(row[0], True, 1, 0) if row[0] in leaks else (row[0], False, 0, None) for row in ODD_ROWS]
     assert_rows(mark_contaminated(odd_docs, items).select("doc_id", "contaminated", "n_items", "distance"), expected)

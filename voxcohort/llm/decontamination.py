@@ -2,12 +2,17 @@
 
 An item that may be ``k`` word edits away is cut into ``k + 1`` pieces. One of them must survive the edits, so only
 the surroundings of exact piece hits can hold a match. Those are checked with the bit-parallel edit distance of
-Myers (1999). Words are runs of letters and digits, compared without regard to case.
+Myers (1999). Words are runs of letters and digits, compared without regard to case. In scripts that are written
+without spaces, each character is a word.
+
+Benchmarks repeat phrases such as "which of the following is", and every hit of such a piece would have to be checked
+for all its items. So the cuts are placed to make the pieces rare, and a count of shared words, which no true match
+can fail, comes before the edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -27,6 +32,14 @@ from voxcohort.runtime import Limit, materialize
 BENCHMARK_BYTES = Limit("spark.voxcohort.llm.benchmarkBytes", 16 << 20)
 
 _MATCH_COLUMNS = ("item_id", "item_words", "distance", "start_word", "end_word")
+# Items that may share a piece before their cuts are moved, and the most words that a piece then gets.
+_SHARED_PIECE, _LONGEST_PIECE = 3, 12
+# Placing an item's cuts takes quadratic time, so items of more words keep their even ones.
+_LONGEST_RECUT = 2000
+# A piece of one word is taken to be hit as often as one that 50 items share, and each further word makes it rarer.
+_HITS_OF_ONE_WORD, _RARER_PER_WORD = 50.0, 20.0
+# Words around hits that are counted at once.
+_WORDS_AT_ONCE = 1 << 20
 
 
 def edit_distances(pattern: list[int], text: list[int]) -> Iterator[int]:
@@ -45,34 +58,85 @@ def edit_distances(pattern: list[int], text: list[int]) -> Iterator[int]:
         yield distance
 
 
+def _words(texts: pa.Array) -> Tokens:
+    return Tokens.of(texts, split_unspaced=True)
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges laid end to end, each element's range and its own number."""
+    owner = np.repeat(np.arange(len(starts)), lengths)
+    return owner, np.arange(len(owner)) + (starts - np.cumsum(lengths) + lengths)[owner]
+
+
+def _piece_table(items: Tokens, cuts: dict[int, Sequence[int]]) -> pd.DataFrame:
+    """The ``item``, ``offset``, ``length`` and ``hash`` of the pieces between each item's cuts."""
+    rows = [(item, start, stop - start) for item, own in cuts.items() for start, stop in pairwise(own)]
+    pieces = pd.DataFrame(rows, columns=["item", "offset", "length"], dtype=np.int64)
+    places, hashes = (items.starts[pieces["item"]] + pieces["offset"]).to_numpy(), np.zeros(len(pieces), np.uint64)
+    for length, own in pieces.groupby("length").indices.items():
+        hashes[own] = gram_hashes(items.hashes, length)[places[own]]
+    return pieces.assign(hash=hashes)
+
+
+def _place_cuts(items: Tokens, budgets: np.ndarray) -> pd.DataFrame:
+    """Even pieces, except in the items for which that makes a shared one. Any cuts find the same matches."""
+    counts = {item: int(budgets[item]) + 1 for item in np.flatnonzero(items.lengths).tolist()}
+    cuts = {item: np.arange(count + 1) * items.lengths[item] // count for item, count in counts.items()}
+    even = _piece_table(items, cuts)
+    crowded = even["item"][even.groupby("hash")["item"].transform("size") > _SHARED_PIECE].unique()
+    if not len(crowded):
+        return even
+    hits = []
+    for length in range(1, _LONGEST_PIECE + 1):
+        _, gram, shared = np.unique(gram_hashes(items.hashes, length), return_inverse=True, return_counts=True)
+        expected = shared[gram] - 1 + _HITS_OF_ONE_WORD * _RARER_PER_WORD ** (1 - length)
+        hits.append(np.pad(expected.astype(np.float32), (0, len(items.hashes) - len(gram))))
+    movable = items.lengths <= np.minimum((budgets + 1) * _LONGEST_PIECE, _LONGEST_RECUT)
+    for item in crowded[movable[crowded]].tolist():
+        own = slice(items.starts[item], items.starts[item] + items.lengths[item])
+        cuts[item] = _rarest_cuts(np.array([of_length[own] for of_length in hits]), counts[item])
+    return _piece_table(items, cuts)
+
+
+def _rarest_cuts(hits: np.ndarray, count: int) -> list[int]:
+    """The cuts into ``count`` pieces with the fewest hits, given those of the piece of each length from each word."""
+    longest, words = hits.shape
+    lengths = np.arange(1, longest + 1)[:, None]
+    starts = np.arange(words + 1) - lengths
+    by_end = np.where(starts >= 0, hits[lengths - 1, np.maximum(starts, 0)], np.inf)
+    fewest, last_lengths, cuts = np.append(0, np.full(words, np.inf)), [], [words]
+    for _ in range(count):
+        totals = fewest[np.maximum(starts, 0)] + by_end
+        fewest = totals.min(axis=0)
+        last_lengths.append(totals.argmin(axis=0) + 1)
+    for chosen in reversed(last_lengths):
+        cuts.append(cuts[-1] - int(chosen[cuts[-1]]))
+    return cuts[::-1]
+
+
 @dataclass(frozen=True)
 class _Index:
-    """A block of benchmark items with their error budgets, and their pieces in a table per piece length."""
+    """A block of benchmark items with their error budgets, and their pieces in a sorted table per piece length."""
 
     ids: list[int | None]
     items: Tokens
     budgets: np.ndarray
     pieces: dict[int, pd.DataFrame]
+    vocabulary: pd.Index
+    """Every item's distinct words, each as its hash plus the item's number."""
 
     @classmethod
-    def of(cls, block: pa.Table, error_rate: float, min_words: int) -> _Index:
-        items = Tokens.of(block["text"].combine_chunks())
+    def of(cls, block: pa.Table, error_rate: float) -> _Index:
+        items = _words(block["text"].combine_chunks())
         budgets = (items.lengths * error_rate).astype(np.int64)
-        cuts = [
-            (item, start, stop - start)
-            for item, (length, budget) in enumerate(zip(items.lengths.tolist(), budgets.tolist(), strict=True))
-            if length >= max(min_words, 1)
-            for start, stop in pairwise(length * cut // (budget + 1) for cut in range(budget + 2))
-        ]
-        pieces = {
-            length: part.assign(hash=gram_hashes(items.hashes, length)[items.starts[part["item"]] + part["offset"]])
-            for length, part in pd.DataFrame(cuts, columns=["item", "offset", "length"]).groupby("length")
-        }
-        return cls(block["item_id"].to_pylist(), items, budgets, pieces)
+        pieces = dict(list(_place_cuts(items, budgets).sort_values("hash").groupby("length")))
+        vocabulary = pd.Index(np.unique(items.hashes + items.owners.astype(np.uint64)))
+        return cls(block["item_id"].to_pylist(), items, budgets, pieces, vocabulary)
 
     def matches(self, texts: Tokens) -> Iterator[tuple]:
         """The text's place and the ``_MATCH_COLUMNS`` of the first best passage, for each item that a text holds."""
-        for (text, item), hits in self._hits(texts).groupby(["text", "item"]) if self.pieces else []:
+        suspects = [self.plausible(texts, hits) for hits in self.hits(texts)]
+        for (text, item), hits in pd.concat(suspects).groupby(["text", "item"]) if suspects else []:
             words, pattern, budget = texts[text], self.items[item].tolist(), int(self.budgets[item])
             starts = np.unique(hits["start"])
             # Hits whose surroundings overlap are checked in one sweep, so no word is visited twice for an item.
@@ -88,47 +152,61 @@ class _Index:
                 length = list(edit_distances(pattern[::-1], backwards)).index(distance) + 1
                 yield text, self.ids[item], len(pattern), distance, end - length, end
 
-    def _hits(self, texts: Tokens) -> pd.DataFrame:
-        """Exact hits of pieces, each with the word of the ``text`` at which its unedited ``item`` would ``start``."""
-        found = []
+    def hits(self, texts: Tokens) -> Iterator[pd.DataFrame]:
+        """Exact hits of pieces in bounded lots: the word of the ``text`` at which the unedited ``item`` would ``start``."""
         for length, pieces in self.pieces.items():
-            grams = pd.Series(gram_hashes(texts.hashes, length), name="hash")
-            found.append(grams[grams.isin(pieces["hash"])].reset_index().merge(pieces, on="hash"))
-        hits = pd.concat(found)
-        text = np.searchsorted(texts.starts, hits["index"], side="right") - 1
-        return hits.assign(text=text, start=hits["index"] - texts.starts[text] - hits["offset"])
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
+            hashes, item, offset = (pieces[name].to_numpy() for name in ("hash", "item", "offset"))
+            grams = gram_hashes(texts.hashes, length)
+            places = np.flatnonzero(pd.Series(grams).isin(hashes))
+            first, stop = hashes.searchsorted(grams[places]), hashes.searchsorted(grams[places], "right")
+            words = np.append(0, np.cumsum(self.items.lengths[item]))
+            lots = np.flatnonzero(np.diff(np.cumsum(words[stop] - words[first]) // _WORDS_AT_ONCE, prepend=-1))
+            for lot in (slice(*ends) for ends in pairwise([*lots, len(places)])):
+                hit, piece = _spans(first[lot], (stop - first)[lot])
+                place = places[lot][hit]
+                text = texts.starts.searchsorted(place, "right") - 1
+                start = place - texts.starts[text] - offset[piece]
+                yield pd.DataFrame({"text": text, "item": item[piece], "start": start})
+
+    def plausible(self, texts: Tokens, hits: pd.DataFrame) -> pd.DataFrame:
+        """The hits around which so many words belong to the item that the rest could be edits."""
+        text, item, start = (hits[name].to_numpy() for name in hits)
+        length, budget = self.items.lengths[item], self.budgets[item]
+        low, high = np.maximum(start - budget, 0), np.minimum(start + length + budget, texts.lengths[text])
+        hit, place = _spans(texts.starts[text] + low, high - low)
+        shared = self.vocabulary.get_indexer(texts.hashes[place] + item[hit].astype(np.uint64)) >= 0
+        return hits[np.bincount(hit[shared], minlength=len(hits)) >= length - budget]
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     A passage matches if its word edit ``distance`` from the item is at most ``error_rate`` times ``item_words``.
-    ``start_word`` and ``end_word`` (exclusive) locate the closest one, the first in a tie. Items with fewer than
-    ``min_words`` words, such as null and empty ones, occur anywhere by chance and match nothing. Repeated rows
-    of either table count once.
+    ``start_word`` and ``end_word`` (exclusive) locate the closest one, the first in a tie. Every item counts, however
+    short; only one without any word, such as a null one, matches nothing. Repeated rows of either table count once.
     """
-    return _matches(docs, benchmark, error_rate, min_words).select(F.col("key.id").alias("doc_id"), *_MATCH_COLUMNS)
+    return _matches(docs, benchmark, error_rate).select(F.col("key.id").alias("doc_id"), *_MATCH_COLUMNS)
 
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
+def mark_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """Add to every row whether it is ``contaminated``, by how many items (``n_items``) and their least ``distance``.
 
     Texts are searched to their end, as in ``benchmark_matches``; null and empty ones are clean. Repeated rows and
     rows without an id are judged by their text. Columns of those names are replaced, and an empty table stays empty.
     """
-    found = _matches(docs, benchmark, error_rate, min_words).groupBy("key")
+    found = _matches(docs, benchmark, error_rate).groupBy("key")
     marked = attach(docs, row_key(), found.agg(F.count("*").alias("n_items"), F.min("distance").alias("distance")))
     count = F.coalesce("n_items", F.lit(0))
     return marked.withColumns({"contaminated": count > 0, "n_items": count})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """The rows that ``mark_contaminated`` finds clean, with all their columns unchanged.
 
     The benchmark's first block is a plain filter, so usually the corpus is read once and never shuffled. The
     documents that hold items of any further blocks are listed, and removed by a join.
     """
-    indexes = _indexes(benchmark, error_rate, min_words)
+    indexes = _indexes(benchmark, error_rate)
     first = next(indexes)
     if further := [materialize(_search(docs, index)) for index in indexes]:
         docs = attach(docs, row_key(), reduce(DataFrame.unionByName, further).select("key").distinct(), "left_anti")
@@ -137,19 +215,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     def is_clean(texts: pa.Array) -> pa.Array:
         clean = np.ones(len(texts), bool)
         for rows in portions(texts):
-            for place, *_ in first.matches(Tokens.of(texts[rows])):
+            for place, *_ in first.matches(_words(texts[rows])):
                 clean[rows.start + place] = False
         return pa.array(clean)
 
     return docs.where(is_clean(text_bytes()))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:
-    found = [materialize(_search(docs, index)) for index in _indexes(benchmark, error_rate, min_words)]
+def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float) -> DataFrame:
+    found = [materialize(_search(docs, index)) for index in _indexes(benchmark, error_rate)]
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def _indexes(benchmark: DataFrame, error_rate: float, min_words: int) -> Iterator[_Index]:
+def _indexes(benchmark: DataFrame, error_rate: float) -> Iterator[_Index]:
     """The benchmark's blocks, fetched one at a time. An empty benchmark gives one empty block."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -157,14 +235,14 @@ def _indexes(benchmark: DataFrame, error_rate: float, min_words: int) -> Iterato
     laid_out = Ordered.of(items, [], ["item_id", "text"]).scan(end=running_sum(F.length("text") + 8)).rows
     blocks = materialize(laid_out.withColumn("block", F.floor(F.col("end") / BENCHMARK_BYTES.of(benchmark))))
     for (block,) in blocks.select("block").distinct().collect() or [(0,)]:
-        yield _Index.of(blocks.where(F.col("block") == block).toArrow(), error_rate, min_words)
+        yield _Index.of(blocks.where(F.col("block") == block).toArrow(), error_rate)
 
 
 def _search(docs: DataFrame, index: _Index) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["text"]):
-                if found := list(index.matches(Tokens.of(batch["text"][rows]))):
+                if found := list(index.matches(_words(batch["text"][rows]))):
                     places, *columns = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
                     yield pa.record_batch([batch["key"][rows].take(places), *columns], ["key", *_MATCH_COLUMNS])
 

@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE, _MARK, _LETTER = 0, 1, 2
+_SPACE, _MARK, _LETTER, _WHOLE_WORD = 0, 1, 2, 3
+# The code points of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
 _STRETCH_BYTES = 1 << 16
 _STEM_CHARACTERS = 5
 _REST_OF_WORD = re.compile(rb"\S*")
@@ -56,17 +58,18 @@ class Tokens:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, marks: bool = False, stem_bits: int = 0) -> Tokens:
+    def of(cls, texts: pa.Array, marks: bool = False, stem_bits: int = 0, split_unspaced: bool = False) -> Tokens:
         """Split UTF-8 texts into case-folded runs of letters and digits, and with ``marks`` of other signs too.
 
-        The highest ``stem_bits`` of a hash depend on the token's first five characters only.
+        The highest ``stem_bits`` of a hash depend on the token's first five characters only. With ``split_unspaced``,
+        each letter of a script that is written without spaces is a token.
         """
         joined = b"".join(text.replace(b"\n", b" ") + b"\n" for text in texts.to_pylist())
         hashes, ends, count = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0
         for stretch in stretches(joined):
             folded = stretch.decode(errors="replace").casefold()
             characters = np.frombuffer(folded.encode("utf-32-le"), np.uint32)
-            places, found = _hash_runs(characters, _MARK if marks else _LETTER, stem_bits)
+            places, found = _hash_runs(characters, _MARK if marks else _LETTER, stem_bits, split_unspaced)
             hashes.append(found)
             ends.append(count + np.searchsorted(places, np.flatnonzero(characters == ord("\n"))))
             count += len(found)
@@ -94,12 +97,16 @@ def gram_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _hash_runs(characters: np.ndarray, least_kind: int, stem_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _hash_runs(
+    characters: np.ndarray, least_kind: int, stem_bits: int, split_unspaced: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the hashes of the runs of like characters: sums of scrambled pairs of place and character."""
     alphabet = np.arange(characters.max() + 1, dtype=np.uint32).view("U1")
     kinds = np.select([np.strings.isspace(alphabet), np.strings.isalnum(alphabet)], [_SPACE, _LETTER], _MARK)
+    for script in (kinds[first : last + 1] for first, last in _UNSPACED if split_unspaced):
+        script[script == _LETTER] = _WHOLE_WORD
     kind = kinds.astype(np.int8).take(characters)
-    starts = np.append(0, np.flatnonzero(kind[1:] != kind[:-1]) + 1)
+    starts = np.append(0, np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _WHOLE_WORD)) + 1)
     # Each character's place in its run, in the upper half of a number: a count that drops to zero at every start.
     steps = np.full(len(characters), 1 << 32)
     steps[starts] = (1 - np.diff(starts, prepend=-1)) << 32
