@@ -10,11 +10,13 @@ columns through, whatever their names. An empty table stays empty.
 from __future__ import annotations
 
 import argparse
+import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcohort.llm.corpus import MIXTURE, SCHEMAS, shard_documents
+from voxcohort.llm.corpus import MIXTURE, SCHEMAS, SHARDS, shard_documents
 from voxcohort.llm.decontamination import drop_contaminated
 from voxcohort.llm.mixing import mix
 from voxcohort.llm.sharding import write_shards
@@ -76,17 +78,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet under ``output``.
 
-    A second run with the same ``output`` goes on after the last stage that finished. Without one, the results
-    go to a new folder under ``spark.checkpoint.dir``.
+    A second run with the same ``output`` reuses a stage's result only if the input files, the settings and the stages
+    up to that one are unchanged. Without an ``output``, the results go to a new folder under ``spark.checkpoint.dir``.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{sf_dir}/documents.parquet")
+    lineage = hashlib.sha256(repr((_input_files(spark, sf_dir), MIXTURE, SHARDS)).encode())
     for name, stage in STAGES:
-        stored = StoredTable(spark, f"{output}/{name}")
-        docs = stored.latest() if stored.commits() else stored.replace(stage(spark, docs, sf_dir))
+        lineage.update(inspect.getsource(stage).encode())
+        stored, mark = StoredTable(spark, f"{output}/{name}"), f"-{lineage.hexdigest()[:16]}"
+        is_current = next(stored.newest_first(), "").endswith(mark)
+        docs = stored.latest() if is_current else stored.replace(stage(spark, docs, sf_dir), suffix=mark)
     return docs
 
 
+def _input_files(spark: SparkSession, sf_dir: str) -> tuple[int, int]:
+    """The number of input files, and a checksum of their names, sizes and times. Their content isn't read."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def main() -> None:
     """Run the pipeline from the command line, and write a folder of files for each shard."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
