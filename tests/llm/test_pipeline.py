@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.test_sharding import assert_even_runs_of_the_curve
-from tests.llm.texts import ODD_ROWS, ascii_words
+from tests.llm.texts import ODD_ROWS, ascii_words, documents
 from tests.support import stored_rows
 from voxcohort.llm.simhash import near_duplicates
 from voxcohort.sources.store import StoredTable
@@ -66,6 +66,25 @@ def test_a_second_run_repeats_no_stage(spark, study_folder, output, stages):
     assert all(len(StoredTable(spark, f"{output}/{name}").commits()) == 1 for name in stages)
 
 
+def test_new_documents_or_another_stage_are_never_answered_from_old_results(spark, study_folder, tmp_path, monkeypatch):
+    def run(stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+        return ids(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    def keep_all(_spark, docs, _folder):
+        return docs
+
+    def keep_none(_spark, docs, _folder):
+        return docs.limit(0)
+
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{study_folder}/{name}.parquet")
+    for count in (1, 2):
+        documents(spark, ["text"] * count).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+        assert run(keep_all) == set(range(count))
+    assert run(keep_none) == set()
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stage_takes_odd_rows_and_an_empty_table(spark, study_folder, odd_docs, no_docs, stage):
     rows = stage(spark, odd_docs.withColumn("lang", odd_docs.source), study_folder).collect()
