@@ -16,6 +16,7 @@ from voxcohort.llm.suffix_trees import SUBTREE_BYTES, crowded_prefixes, deep_lea
 from voxcohort.llm.tables import LOOKUP_BYTES
 from voxcohort.llm.window_sieve import SIEVE_BYTES, suspect_passages
 from voxcohort.llm.words import Words
+from voxcohort.runtime import ROWS_PER_TASK
 
 
 def brute_force(rows, length):
@@ -59,7 +60,7 @@ def test_equals_brute_force(spark, length):
 
 def test_small_groups_and_shuffled_joins_change_nothing(spark):
     texts = patchwork()
-    with limits(spark, {SIEVE_BYTES: 2000, SUBTREE_BYTES: 5000, LOOKUP_BYTES: 0}):
+    with limits(spark, {SIEVE_BYTES: 2000, SUBTREE_BYTES: 5000, LOOKUP_BYTES: 0, ROWS_PER_TASK: 200}):
         assert removed(documents(spark, texts).repartition(5), 5) == brute_force(enumerate(texts), 5)
 
 

@@ -16,9 +16,11 @@ from voxcohort.llm.tables import attach, join_skewed, row_key, unused_name
 from voxcohort.llm.text import portions, text_bytes
 from voxcohort.llm.window_sieve import suspect_passages
 from voxcohort.llm.words import Words
-from voxcohort.runtime import materialize
+from voxcohort.runtime import ROWS_PER_TASK, materialize, task_count
 
 _SPAN_TYPE = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
+# A passage is hot if the occurrences of this many like it would fill a task.
+_HOT_PASSAGES_PER_TASK = 200
 
 
 def mark_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -32,57 +34,80 @@ def mark_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     mark each other, so repeated rows get the same result. A row without an id is neither marked nor a source.
     A ``repeats`` column is replaced, and an empty table stays empty.
     """
+    marked = attach(docs, row_key(), _repeats_by_row(docs, min_words))
+    return marked.withColumn("repeats", F.coalesce("repeats", F.array().cast(_SPAN_TYPE)))
+
+
+def remove_repeats(docs: DataFrame, min_words: int = 13, keep_spacing: bool = True) -> DataFrame:
+    """Cut the ``repeats`` of ``mark_repeats`` out of each ``text``, and add its former ``n_words`` and ``n_removed``.
+
+    Repeats are judged on the input, so the first document with a passage keeps it, and words that a cut brings together
+    aren't searched again. No row goes, even if its text is now empty; a null text becomes empty. A word is removed
+    with the white space after it. Without ``keep_spacing``, the remaining words are joined by single spaces.
+    """
+
+    @F.arrow_udf("text binary, n_words bigint, n_removed bigint")
+    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[rows], cuts[rows], keep_spacing) for rows in portions(texts)])
+
+    name = unused_name(docs, "cut")
+    marked = attach(docs, row_key(), _repeats_by_row(docs, min_words).select("key", _cut_points().alias(name)))
+    results = {"text": F.col(name).text.cast("string"), **{own: F.col(name)[own] for own in ("n_words", "n_removed")}}
+    return marked.withColumn(name, cut(text_bytes(), name)).withColumns(results).drop(name)
+
+
+def _repeats_by_row(docs: DataFrame, min_words: int) -> DataFrame:
+    """The sorted ``repeats`` of each ``key`` that has any."""
     if min_words < 1:
         raise ValueError("a repeat must have at least one word")
-    digest = F.unhex(F.sha2("passage", 256)).alias("digest")
+    holder, digest = F.col("key.id").cast("bigint"), F.unhex(F.sha2("passage", 256)).alias("digest")
     occurrences = materialize(suspect_passages(docs, min_words))
-    holder = F.col("key.id").cast("bigint")
+    is_hot = (F.count("*") > ROWS_PER_TASK.of(docs) // _HOT_PASSAGES_PER_TASK).alias("hot")
     passages = materialize(
         occurrences.groupBy("passage", "n_words")
-        .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+        .agg(F.min(holder).alias("first"), F.max(holder).alias("last"), is_hot)
         .withColumn("number", F.monotonically_increasing_id())
     )
-    repeats = maximal_repeats(passages, min_words).join(passages.select("number", digest).hint("merge"), "number")
+    named = passages.select("number", digest, "hot")
+    repeats = maximal_repeats(passages, min_words).join(named.hint("merge"), "number")
     placed = occurrences.select("key", F.col("start").alias("shift"), digest)
     span = F.struct(*[(F.col("shift") + F.col(side)).alias(side) for side in ("start", "end")], "source_id")
-    spans = (
-        join_skewed(placed, repeats.drop("number"), "digest", spread_by="key")
+    return (
+        _carry_back(repeats, placed, named.where(F.col("hot")).drop("number"))
         .where(F.col("source_id") < holder)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(span)).alias("repeats"))
     )
-    return attach(docs, row_key(), spans).withColumn("repeats", F.coalesce("repeats", F.array().cast(_SPAN_TYPE)))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, keep_spacing: bool = True) -> DataFrame:
-    """Cut the ``repeats`` of ``mark_repeats`` out of each ``text``, and add its former ``n_words`` and ``n_removed``.
+def _carry_back(repeats: DataFrame, occurrences: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join each passage's repeats to all its occurrences. Only the few ``hot`` passages pay for being salted."""
+    salts = F.when(F.col("hot"), task_count(repeats.sparkSession)).otherwise(1)
+    marked = join_skewed(occurrences, hot, "digest", spread_by="key", how="left")
+    salted = marked.withColumn("salt", F.pmod(F.hash("key"), salts)).drop("hot")
+    copies = repeats.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), ["digest", "salt"])
 
-    Repeats are judged on the input, so the first document with a passage keeps it, and words that a cut brings together
-    aren't searched again. No row goes, even if its text is now empty; a null text becomes empty. A word is removed
-    with the white space after it. Without ``keep_spacing``, the remaining words are joined by single spaces.
-    """
 
-    @F.arrow_udf("text binary, n_words bigint, n_removed bigint")
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(texts[rows], repeats[rows], keep_spacing) for rows in portions(texts)])
+def _cut_points() -> Column:
+    """The starts and ends, in turn, of what a row's ``repeats`` cover together. Their ends rise with their starts."""
 
-    marked = mark_repeats(docs, min_words)
-    name = unused_name(marked, "cut")
-    results = {"text": F.col(name).text.cast("string"), **{own: F.col(name)[own] for own in ("n_words", "n_removed")}}
-    return marked.withColumn(name, cut(text_bytes(), "repeats")).withColumns(results).drop(name)
+    def uncovered_edges(span: Column, place: Column) -> Column:
+        opens = F.coalesce(F.get("repeats", place - 1).end < span.start, F.lit(True))
+        closes = F.coalesce(span.end < F.get("repeats", place + 1).start, F.lit(True))
+        return F.array(F.when(opens, span.start), F.when(closes, span.end))
+
+    return F.array_compact(F.flatten(F.transform("repeats", uncovered_edges)))
 
 
-def _cut(texts: pa.Array, repeats: pa.Array, keep_spacing: bool) -> pa.StructArray:
+def _cut(texts: pa.Array, cuts: pa.Array, keep_spacing: bool) -> pa.StructArray:
     words, kept_texts, removed = Words.of(texts, keep_spacing), [], []
-    for row, spans in enumerate(repeats.to_pylist()):
+    for row, points in enumerate(cuts.to_pylist()):
         first, end = words.firsts[row : row + 2].tolist()
-        kept, reached = [], first
-        for span in spans:
-            kept.append((reached, max(reached, first + span["start"])))
-            reached = max(reached, first + span["end"])
-        kept.append((reached, end))
-        untouched = keep_spacing and not spans
-        kept_texts.append(texts[row].as_py() if untouched else b"".join(words.between(*own) for own in kept).rstrip())
-        removed.append(end - first - sum(stop - start for start, stop in kept))
+        edges = [first, *[first + point for point in points or ()], end]
+        untouched = keep_spacing and not points
+        kept = texts[row].as_py() if untouched else b"".join(map(words.between, edges[::2], edges[1::2])).rstrip()
+        kept_texts.append(kept)
+        removed.append(sum(edges[2::2]) - sum(edges[1:-1:2]))
     columns = [pa.array(kept_texts, pa.binary()), np.diff(words.firsts), pa.array(removed, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
