@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import ODD_ROWS, documents
 from tests.support import assert_rows, table
 from voxcohort.llm.personal_data import KINDS, Bootstrap, find_personal_data
@@ -69,6 +72,39 @@ def test_patterns_discover_identifiers_which_induce_further_patterns(spark, any_
     assert discovered(find_personal_data(docs, bootstrap=Bootstrap(iterations=2))) == {*handles, "quiet_fox77"}
 
 
+def test_a_context_that_is_only_as_good_as_the_base_rate_discovers_nothing(spark):
+    values = [f"user{i}@mail.test" if i % 5 else f"part_{i:04d}" for i in range(300)]
+    docs = documents(spark, [f"{['of the', 'so .', 'and ,'][i % 3]} {value}" for i, value in enumerate(values)])
+    assert discovered(find_personal_data(docs)) == set()
+
+
+def test_a_common_word_vouches_for_nothing_however_many_seeds_follow_it(spark):
+    texts = [*[f"the user{i}@mail.test" for i in range(20)], "the part_0001", *[f"see figure_{i}" for i in range(20)]]
+    once = Bootstrap(iterations=1)
+    assert discovered(find_personal_data(documents(spark, texts), bootstrap=once)) == {"part_0001"}
+    assert discovered(find_personal_data(documents(spark, [*texts, "The cat " * 70]), bootstrap=once)) == set()
+
+
+def test_iterations_equal_a_plain_walk_over_the_graph(spark):
+    draw = random.Random(4)
+    values = [f"user{i}@mail.test" for i in range(40)] + [f"handle_{i}" for i in range(160)]
+    graph = {cue: set(draw.sample(values[4 * i : 4 * i + 32], 24)) for i, cue in enumerate(string.ascii_lowercase)}
+    everything = set().union(*graph.values())
+    known, found_by_iteration = {value: 1.0 for value in everything if "@" in value}, []
+    for _ in range(3):
+        before = dict(known)
+        for own in graph.values():
+            share, elsewhere = (len(side & set(before)) / (len(side) + 1) for side in (own, everything - own))
+            if share >= 0.6 and share > elsewhere:
+                confidence = sum(before.get(value, 0) for value in own) / (len(own) + 1)
+                known |= {value: max(known.get(value, 0), confidence) for value in own}
+        found_by_iteration.append(len(known))
+    docs = documents(spark, [f"{cue} {value}" for cue, own in graph.items() for value in own])
+    spans = find_personal_data(docs, bootstrap=Bootstrap(min_confidence=0.6)).select(F.inline("spans"))
+    assert_rows(spans.select("value", "confidence").distinct(), known.items())
+    assert found_by_iteration[0] < found_by_iteration[-1] < len(everything)
+
+
 def test_own_seeds_lead_to_their_kind(spark):
     numbers = [f"KD-{i:05d}" for i in range(10)]
     docs = documents(spark, [*[f"customer number {number}." for number in numbers], "part number KD-99999."])

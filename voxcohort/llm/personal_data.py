@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxcohort.llm.bloom import BlockedBloom
 from voxcohort.llm.tables import attach, join_skewed, row_key
 from voxcohort.runtime import materialize
 
@@ -34,6 +35,7 @@ _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 # Each digit's contribution to a Luhn sum when it is doubled.
 _DOUBLED = "0246813579"
 _CONTEXT_CHARACTERS = 60
+_CONTEXT_TOKENS = (("before", -2), ("before", -1), ("after", 1))
 _SPAN_TYPE = "array<struct<start: bigint, end: bigint, kind: string, value: string, confidence: double>>"
 
 
@@ -45,7 +47,12 @@ class Bootstrap:
     min_support: int = 3
     """The known values that a pattern must surround."""
     min_confidence: float = 0.7
-    """The least mean confidence of a pattern's distinct values, where one more is counted as unknown."""
+    """The least share of known ones among a pattern's distinct values. It must also exceed that among all others."""
+    min_selectivity: float = 0.25
+    """The least share of all occurrences of a pattern's context that have a seed or candidate in the gap.
+
+    A common word stands before many seeds by chance, but before far more ordinary words.
+    """
 
 
 def find_personal_data(
@@ -66,8 +73,10 @@ def find_personal_data(
     known = mentions.where(is_seed).select("value")
     if seeds is not None:
         known = known.unionByName(seeds.select("value"))
-    graph = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    confidences = _propagate(graph, known.distinct().withColumn("confidence", F.lit(1.0)), bootstrap)
+    confidences = known.distinct().withColumn("confidence", F.lit(1.0))
+    if bootstrap.iterations:
+        values = materialize(mentions.select("value").distinct())
+        confidences = _propagate(_selective_graph(docs, mentions, bootstrap), values, confidences, bootstrap)
     found = join_skewed(mentions.drop("patterns"), confidences, "value", spread_by="key")
     span = F.struct("start", "end", F.lit(list(KINDS))[F.col("rank")].alias("kind"), "value", "confidence")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span.alias("span"))))["span"]
@@ -75,22 +84,23 @@ def find_personal_data(
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPAN_TYPE)))
 
 
-def _propagate(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _propagate(graph: DataFrame, values: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``confidence`` of each ``value`` that is a seed or was discovered; no iteration lowers it."""
     for _ in range(bootstrap.iterations):
         known = materialize(known)
+        count, total = values.join(known, "value", "left").agg(F.count("*"), F.count("confidence")).first()
+        # On either side, one more value is counted as unknown.
+        support, size = F.col("support"), F.col("size")
+        share, elsewhere = support / (size + 1), (total - support) / (count - size + 1)
         patterns = (
             join_skewed(graph, known, "value", spread_by="pattern", how="left")
             .groupBy("pattern")
-            .agg(F.count("confidence").alias("support"), (F.sum("confidence") / (F.count("*") + 1)).alias("precision"))
-            .where((F.col("support") >= bootstrap.min_support) & (F.col("precision") >= bootstrap.min_confidence))
-        )
-        # A value is taken to be wrong only if all its patterns are.
-        vouched = (
-            join_skewed(graph, patterns, "pattern", spread_by="value")
-            .groupBy("value")
-            .agg((1 - F.product(1 - F.col("precision"))).alias("confidence"))
+            .agg(F.count("confidence").alias("support"), F.count("*").alias("size"), F.sum("confidence").alias("sum"))
+            .where((support >= bootstrap.min_support) & (share >= bootstrap.min_confidence) & (share > elsewhere))
+            .select("pattern", (F.col("sum") / (size + 1)).alias("confidence"))
         )
+        # A mention's patterns are nested, so they aren't independent witnesses, and only the best one counts.
+        vouched = join_skewed(graph, patterns, "pattern", spread_by="value").drop("pattern")
         known = known.unionByName(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))
     return known
 
@@ -133,16 +143,38 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return kept.select("key", "rank", "start", "end", "value", "patterns")
 
 
-def _patterns() -> Column:
-    """A mention's patterns: the token before it, the two before it, and one on each side."""
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), 0)
 
-    def token(context: str, place: int) -> Column:
-        tokens = F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), 0)
-        return F.try_element_at(tokens, F.lit(place))
 
-    second, first, following = token("before", -2), token("before", -1), token("after", 1)
+def _patterns_of(second: Column, first: Column, following: Column) -> list[Column]:
+    """The patterns around a gap: the token before it, the two before it, and one on each side."""
     short = F.concat(first, F.lit(" _"))
-    return F.array_compact(F.array(short, F.concat(second, F.lit(" "), short), F.concat(short, F.lit(" "), following)))
+    return [short, F.concat(second, F.lit(" "), short), F.concat(short, F.lit(" "), following)]
+
+
+def _patterns() -> Column:
+    """A mention's patterns."""
+    around = [F.try_element_at(_tokens(side), F.lit(place)) for side, place in _CONTEXT_TOKENS]
+    return F.array_compact(F.array(*_patterns_of(*around)))
+
+
+def _selective_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The distinct pairs of ``pattern`` and ``value``, for the patterns whose contexts are selective in the corpus."""
+    edges = materialize(mentions.withColumn("pattern", F.explode("patterns")).groupBy("pattern", "value").count())
+    used = edges.groupBy("pattern").agg(F.count("*").alias("size"), F.sum("count").alias("mentions"))
+    wanted = materialize(used.where(F.col("size") >= bootstrap.min_support))
+    # Padded, so that every token has a place before it and two after it, and then the gap is tried after each.
+    none = F.lit(None).cast("string")
+    padded = docs.select(F.explode(F.array(F.concat(F.array(none), _tokens("text"), F.array(none, none)))).alias("all"))
+    shifted = [F.slice("all", first, F.size("all") - 3) for first in (1, 2, 4)]
+    gaps = padded.select(F.inline_outer(F.arrays_zip(*shifted))).toDF("second", "first", "following")
+    contexts = gaps.select(F.explode_outer(F.array(*_patterns_of(*map(F.col, gaps.columns)))).alias("pattern"))
+    possible = BlockedBloom.of(wanted, "pattern", wanted.count()).possible_hits(contexts, "pattern")
+    seen = possible.groupBy("pattern").count()
+    selective = F.col("mentions") >= bootstrap.min_selectivity * F.coalesce("count", F.lit(0))
+    kept = wanted.join(seen, "pattern", "left").where(selective).select("pattern")
+    return materialize(join_skewed(edges.drop("count"), kept, "pattern", spread_by="value"))
 
 
 def _passes_check() -> Column:
