@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, area_under_roc, documents, held_out_scores, labels, prose
+from tests.support import limits
 from voxcohort.llm.queries import toxicity_scores
-from voxcohort.llm.toxicity import WORD_BITS, bigram_codes, train_toxicity_model
+from voxcohort.llm.toxicity import MODEL_EXPRESSIONS, WORD_BITS, bigram_codes, train_toxicity_model
 
 
 def text(seed, insult=None):
@@ -76,6 +77,14 @@ def test_copies_of_a_toxic_text_dont_taint_its_other_words(spark):
     assert [row.doc_id for row in model.drop_toxic(documents(spark, [text(-1), copies[0]])).collect()] == [0]
 
 
+def test_a_score_on_the_threshold_goes_and_an_oversized_model_is_refused(spark, trained):
+    docs, model = trained
+    first = docs.where(F.col("doc_id") == 1)
+    assert model.drop_toxic(first, model.score(first).first().score).isEmpty()
+    with limits(spark, {MODEL_EXPRESSIONS: 10}), pytest.raises(ValueError, match="lower max_examples"):
+        train_toxicity_model(docs, labels(spark, [0, 1] * 50))
+
+
 def test_odd_rows_are_all_scored_and_kept_unchanged(spark, trained, odd_docs, no_docs):
     rows = train_toxicity_model(odd_docs, labels(spark, [1, 0, 0, None, 1, 1, 1, 0, 0])).score(odd_docs).collect()
     assert len(rows) == len(ODD_ROWS)

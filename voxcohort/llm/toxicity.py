@@ -26,10 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.llm.examples import labelled_examples, sigmoid
-from voxcohort.llm.tables import most_frequent, unused_name
+from voxcohort.llm.tables import unused_name
 from voxcohort.llm.text import Tokens, portions, text_bytes
-from voxcohort.runtime import materialize
+from voxcohort.runtime import Limit, materialize
 
+# Words and bigrams that the models may list, at about 24 bytes each. It refuses a sample, and never changes a score.
+MODEL_EXPRESSIONS = Limit("spark.voxcohort.llm.modelExpressions", 8_000_000)
 # The score from which a document counts as toxic.
 REJECT_FROM = 0.7
 
@@ -174,22 +176,21 @@ def train_toxicity_model(
     discount: float = 0.75,
     max_examples: int = 20_000,
     min_types: int = 3,
-    table_size: int = 1_000_000,
     seed: int = 42,
 ) -> ToxicityModel:
     """Fit both models to ``labels`` (``doc_id``, ``label``; 1 is toxic), on a sample of at most ``max_examples``.
 
     Spark counts every n-gram of the sample. The models list the bigrams, words and stems that occur in at least
-    ``min_types`` ways, up to the ``table_size`` most frequent of each; the counts of all others go to the shared
-    backoff. Unless both classes have examples, every score is 0.5.
+    ``min_types`` ways, all of them; rarer expressions are smoothed through the shared backoff. A sample whose tables
+    would be too large to send to the tasks is refused. Unless both classes have examples, every score is 0.5.
     """
     examples = materialize(labelled_examples(docs, labels, max_examples, seed)[0])
-    models = ClassModels.from_counts(_count_expressions(examples, min_types, table_size), discount)
+    models = ClassModels.from_counts(_count_expressions(examples, min_types), discount)
     contrasts, truths = examples.select(_contrast(models, F.col("text")), "label").toArrow().columns
     return ToxicityModel(models, *_calibrate(contrasts.to_numpy(), truths.to_numpy()))
 
 
-def _count_expressions(examples: DataFrame, min_types: int, table_size: int) -> ClassCounts:
+def _count_expressions(examples: DataFrame, min_types: int) -> ClassCounts:
     trigrams = (
         examples.mapInArrow(_count_trigrams, "code bigint, before int, count bigint, marked bigint")
         .repartition("code")
@@ -204,7 +205,9 @@ def _count_expressions(examples: DataFrame, min_types: int, table_size: int) ->
     )
     words, bigrams = stored.where(F.col("is_word")), stored.where(~F.col("is_word"))
     stems = _generalise(words, F.shiftright("code", FORM_BITS))
-    listed = [most_frequent(rows.where(varied), table_size).toArrow() for rows in (stems, words, bigrams)]
+    if (size := stored.where(varied).count()) > MODEL_EXPRESSIONS.of(stored):
+        raise ValueError(f"the sample has {size} expressions; lower max_examples or raise {MODEL_EXPRESSIONS.key}")
+    listed = [rows.where(varied).toArrow() for rows in (stems, words, bigrams)]
     totals = words.agg(F.count("*"), F.sum("types"), F.sum("marked")).first()
     return ClassCounts(*listed, *[total or 0 for total in totals])
 
