@@ -153,7 +153,7 @@ class _Index:
                 yield text, self.ids[item], len(pattern), distance, end - length, end
 
     def hits(self, texts: Tokens) -> Iterator[pd.DataFrame]:
-        """Exact hits of pieces in bounded lots: the word of the ``text`` at which the unedited ``item`` would ``start``."""
+        """Exact hits of pieces in bounded lots: where in a ``text`` the unedited ``item`` would ``start``."""
         for length, pieces in self.pieces.items():
             hashes, item, offset = (pieces[name].to_numpy() for name in ("hash", "item", "offset"))
             grams = gram_hashes(texts.hashes, length)

@@ -135,7 +135,7 @@ def _units(described: DataFrame) -> DataFrame:
 
 
 def _strata(units: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each ``stratum`` with its ``sample_size``, and its source's ``target`` and rate of ``certain`` copies and ``rest``."""
+    """Each ``stratum`` with its ``sample_size``, and its source's ``target``, ``certain`` copies and ``rest``."""
     weighted = {f"liked_{name}": F.sum(F.col(name) * F.col("preference")) for name in ("rows", "words")}
     totals = {"rows": F.sum("rows"), "words": F.sum("words"), **weighted}
     strata = materialize(units.groupBy("stratum").agg(*[total.alias(name) for name, total in totals.items()]))
