@@ -53,7 +53,8 @@ def test_a_grids_winner_is_stored_from_its_saved_folds_and_scores_the_other_wave
     scores = commands.score(spark, f"{tmp_path}/winners/models", baseline, "baseline", f"{tmp_path}/own")
     assert tuples(scores.select("target", "model").distinct()) == [("ysr_sip_binary", "PCA")]
 
-    commands.store_models(spark, baseline, "baseline", f"{tmp_path}/both", ["ysr_sip_binary"], "even", ["PCA"], followup)
+    chosen = {"targets": ["ysr_sip_binary"], "grid": "even", "models": ["PCA"]}
+    commands.store_models(spark, baseline, "baseline", f"{tmp_path}/both", shared_with=followup, **chosen)
     assert commands.score(spark, f"{tmp_path}/both/models", followup, "T1", f"{tmp_path}/next").count() > 300
 
 

@@ -114,7 +114,8 @@ def scaled_like(training, features):
 
 
 def test_own_steps_equal_the_same_steps_in_numpy(report, cases):
-    rows, (features, labels) = report("cross_validate_own_steps").toPandas().set_index(["target", "fold"]), cases(TARGET)
+    rows = report("cross_validate_own_steps").toPandas().set_index(["target", "fold"])
+    features, labels = cases(TARGET)
     assert len(rows) == 55
     for fold, (out, points) in enumerate(unshuffled_folds(features, labels)):
         training = points[~out].loc[:, features[~out].nunique() > 1]
@@ -130,7 +131,8 @@ def test_own_steps_equal_the_same_steps_in_numpy(report, cases):
 
 def test_the_next_wave_gets_the_scores_of_exact_fits_on_the_baseline(report, cases, study_folder):
     scores = report("score_next_wave").toPandas().set_index(["target", "model", "row_id"]).sort_index()["score"]
-    wave, followup = pd.read_parquet(f"{study_folder}/baseline_wave.parquet"), cases()[0].rename(columns=lambda n: n[3:])
+    followup = cases()[0].rename(columns=lambda name: name.removeprefix("t1_"))
+    wave = pd.read_parquet(f"{study_folder}/baseline_wave.parquet")
     wave = wave[np.isfinite(wave[BASELINE.features(wave.columns)]).all(axis=1)]
     training = wave.rename(columns=lambda name: name.removeprefix("baseline_") if "baseline_" in name else "")
     training = training[followup.columns.intersection(training.columns)]

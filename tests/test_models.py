@@ -117,7 +117,9 @@ def test_a_fit_that_doesnt_converge_says_so_and_keeps_its_rows(spark, study, tmp
     assert inapplicable_models(terms, subjects).count() == 1
 
 
-def test_passes_over_the_cluster_give_the_models_that_single_tasks_give(spark, study):
+@pytest.mark.parametrize("gram_entries", [10**6, 0], ids=["Newton", "quasi-Newton"])
+def test_passes_over_the_cluster_give_the_models_that_single_tasks_give(spark, study, monkeypatch, gram_entries):
+    monkeypatch.setattr(logistic, "_GRAM_ENTRIES", gram_entries)
     features, labels = study
     models = [
         Model("oversampled", Logistic(), Reducer("components", 4), smote_neighbours=3),

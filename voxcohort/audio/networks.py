@@ -27,7 +27,7 @@ Loader = Callable[[], Network]
 
 @dataclass(frozen=True)
 class BatchNetwork:
-    """A ``Network`` that can also take ``many`` equally long signals as the rows of a matrix, and answers row by row."""
+    """A ``Network`` that can also take ``many`` equally long signals as a matrix, and answers row by row."""
 
     many: Callable[[np.ndarray], np.ndarray]
 

@@ -60,7 +60,7 @@ class Cases(Protocol):
 
 
 def boost(cases: Cases, fits: Mapping[int, Fit], edges: Sequence[np.ndarray]) -> dict[int, Outcome]:
-    """Second-order boosting of fits that have the same classifier. Their weights are the features' shares of the gain."""
+    """Second-order boosting of fits with the same classifier. Their weights are the features' shares of the gain."""
     settings, count = next(iter(fits.values())).model.classifier, len(fits)
     cuts = np.empty((count, settings.trees, (1 << settings.depth) - 1), np.int32)
     leaves, gains = np.empty((count, settings.trees, 1 << settings.depth)), np.zeros((count, max(map(len, edges))))

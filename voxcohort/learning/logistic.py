@@ -120,7 +120,7 @@ class Cases(Protocol):
         """Per requested fit, the flat sum of ``summand(fit, sample, request)`` over all its samples."""
 
     def minimise(self, problems: _ByFit, tolerance: float, tame: Iterable[int]) -> _ByFit:
-        """Take the problems to their minima. The features of the ``tame`` fits are small enough for single precision."""
+        """Take the problems to their minima. The ``tame`` fits have features small enough for single precision."""
 
     def validate(self, candidates: Mapping[int, Candidates]) -> Mapping[int, np.ndarray]:
         """Each candidate's criterion on the fold that it left out; NaN where that is undefined."""
@@ -358,6 +358,8 @@ def _area(criterion: str, margins: np.ndarray, labels: np.ndarray) -> float:
     return 1 - beaten_by.mean() / negatives.size if positives.size and negatives.size else np.nan
 
 
-def fit_logistic_in_task(fits: Mapping[int, Fit], samples: Mapping[int, Sample], _block: CaseBlock) -> dict[int, Outcome]:
+def fit_logistic_in_task(
+    fits: Mapping[int, Fit], samples: Mapping[int, Sample], _block: CaseBlock
+) -> dict[int, Outcome]:
     """Fit models, given their whole training samples."""
     return _fit(CasesInTask(fits, samples), fits)

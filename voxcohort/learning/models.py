@@ -17,9 +17,9 @@ FeatureScorer = Callable[[DataFrame], DataFrame]
 scaled ``value``. Returns a ``rating`` for each ``set_id`` and ``feature``; higher is better."""
 
 Sampler = Callable[[DataFrame], DataFrame]
-"""Gets a row for each training case: ``set_id``, ``target``, ``row_id``, ``label``, the reduced ``features``, its random
-``place`` in its class from 0, ``class_rows`` and ``other_class_rows``. Returns the ``set_id``, ``label`` and ``features``
-of the cases to fit on instead, which it may drop, repeat or invent."""
+"""Gets a row for each training case: ``set_id``, ``target``, ``row_id``, ``label``, the reduced ``features``, its
+random ``place`` in its class from 0, ``class_rows`` and ``other_class_rows``. Returns the ``set_id``, ``label`` and
+``features`` of the cases to fit on instead, which it may drop, repeat or invent."""
 
 Metric = Column | Callable[[DataFrame, Sequence[str]], DataFrame]
 """An aggregate over ``label`` and ``score``; or a function of the scores and their group columns, which returns a
@@ -87,7 +87,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Model:
-    """Drop constant features, scale, reduce, resample if ``smote_neighbours`` or a ``sampler`` is set, then classify."""
+    """Drop constant features, scale, reduce, resample by any ``smote_neighbours`` or ``sampler``, then classify."""
 
     name: str
     classifier: Logistic | BoostedTrees

@@ -183,9 +183,8 @@ def _move_to_means(points: DataFrame, centres: Mapping[int, np.ndarray]) -> dict
             home = _remoteness(matrix, centres[group]).argmin(axis=1)
             yield group, (home == np.arange(len(centres[group]))[:, None]) @ np.insert(matrix, 0, 1, axis=1)
 
-    totals = {
-        group: flat.reshape(len(centres[group]), -1) for group, flat in sum_by_key((points, sums_per_cell)).items()
-    }
+    sums = sum_by_key((points, sums_per_cell), keys=len(centres))
+    totals = {group: flat.reshape(len(centres[group]), -1) for group, flat in sums.items()}
     filled = {group: total[total[:, 0] > 0] for group, total in totals.items()}
     return {group: total[:, 1:] / total[:, :1] for group, total in filled.items()}
 

@@ -72,7 +72,8 @@ def resample(
     by_content = F.pmod(F.xxhash64("features"), F.lit(1 << 31))
     serial = F.coalesce("place", by_content) if "place" in drawn.columns else by_content
     types = {"set_id": "int", "label": "int", "features": "array<double>"}
-    stored = materialize(drawn.select(*[F.col(name).cast(kind) for name, kind in types.items()], serial.alias("serial")))
+    columns = [F.col(name).cast(kind) for name, kind in types.items()]
+    stored = materialize(drawn.select(*columns, serial.cast("bigint").alias("serial")))
     widths = constant({set_id: own.width for set_id, own in projections.items()}, "map<string,int>")
     whole = (F.size("features") == widths[F.col("set_id").cast("string")]) & F.forall("features", is_finite)
     sound = (whole & F.col("label").isin(0, 1)).eqNullSafe(True)

@@ -237,5 +237,6 @@ def sum_by_key(
     spark = passes[0][0].sparkSession
     most_tasks = _SUBTOTALS_PER_CORE * spark.sparkContext.defaultParallelism
     partial = [rows.coalesce(most_tasks).mapInArrow(accumulate(summand, None), schema) for rows, summand in passes]
-    by_key = reduce(DataFrame.union, partial).repartitionById(min(keys, spark.sparkContext.defaultParallelism), "key")
+    receivers = max(1, min(keys, spark.sparkContext.defaultParallelism))
+    by_key = reduce(DataFrame.union, partial).repartitionById(receivers, "key")
     return dict(subtotals(by_key.mapInArrow(accumulate(subtotals, finish), schema).toArrow()))

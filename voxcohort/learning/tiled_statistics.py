@@ -197,7 +197,7 @@ def _information(tiles: DataFrame, runs: DataFrame, scaling: DataFrame, n_rows:
 def _intruders(
     run: dict, values: np.ndarray, noise: np.ndarray, labels: np.ndarray, n_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks of a run's cases and its halo's, and how many of the tile's other class lie within each one's radius."""
+    """The ranks of a run's and its halo's cases, and how many of the tile's other class lie within each radius."""
 
     def untied(raw: np.ndarray, keys: np.ndarray) -> np.ndarray:
         centred = raw - run["center"]

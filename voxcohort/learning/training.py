@@ -51,8 +51,8 @@ class Trained:
 
     def raise_errors(self) -> None:
         """For callers whose results have no place to report a failed fit."""
-        if self.errors:
-            raise RuntimeError("; ".join(f"{model} for {target}: {why}" for (target, model), why in self.errors.items()))
+        if reasons := [f"{model} for {target}: {why}" for (target, model), why in self.errors.items()]:
+            raise RuntimeError("; ".join(reasons))
 
     def terms(self) -> DataFrame:
         """The linear models, one row per term with its scaling, in the form that ``scoring`` applies.

@@ -115,7 +115,8 @@ def choose_cuts(histograms: np.ndarray) -> np.ndarray:
     gain = sum(side.real**2 / (side.imag + LEAF_PENALTY) for side in (chosen, whole - chosen))
     gain -= whole.real**2 / (whole.imag + LEAF_PENALTY)
     gain *= np.minimum(chosen.imag, whole.imag - chosen.imag) >= MIN_CURVATURE
-    return np.column_stack([best % width * BINS + best // width, gain, chosen.real, chosen.imag, whole.real, whole.imag])
+    cuts = best % width * BINS + best // width
+    return np.column_stack([cuts, gain, chosen.real, chosen.imag, whole.real, whole.imag])
 
 
 def _merits(left: np.ndarray) -> np.ndarray:
