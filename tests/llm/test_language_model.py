@@ -3,20 +3,17 @@
 import itertools
 import math
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, ascii_words, documents, prose
-from tests.support import assert_rows
-from voxcohort.llm.language_model import Counts, HiddenMarkov, train_language_model
+from tests.support import limits, tuples
+from voxcohort.llm.hidden_markov import Counts, HiddenMarkov
+from voxcohort.llm.language_model import LOOKUP_TOKENS, first_preferences, train_language_model
 from voxcohort.llm.queries import language_model_scores
-
-
-def no_counts(chain):
-    return Counts(np.zeros_like(chain.start), np.zeros_like(chain.transition), np.zeros_like(chain.emission))
+from voxcohort.llm.token_blocks import BLOCK_BYTES, SHARD_TOKENS
 
 
 def over_all_paths(chain, symbols, counts):
@@ -31,19 +28,49 @@ def over_all_paths(chain, symbols, counts):
     return weights.sum()
 
 
-def plain_scores(model, training, text):
-    """The four result columns, token by token."""
-    seen = Counter(token for one in training for token in [*ascii_words(one), ""])
-    own = {token: place for place, token in enumerate(model.symbols["token"].to_pylist())}
-    rare = sum(count + 0.1 for token, count in seen.items() if token not in own) + 0.1
-    tokens, state, score = [*ascii_words(text), ""], model.chain.start, 0.0
-    for token in tokens:
-        state = state * model.chain.emission[own.get(token, -1)] * (1 if token in own else (seen[token] + 0.1) / rare)
-        score += math.log10(state.sum())
-        state = state / state.sum() @ model.chain.transition
-    everything = seen.total() + 0.1 * (len(seen) + 1)
-    base = sum(math.log10((seen[token] + 0.1) / everything) for token in tokens)
-    return len(tokens), sum(token in seen for token in tokens), base, score
+class PlainModel:
+    """Baum-Welch in one place, on one matrix with a row for each repeated token and a last row for the others."""
+
+    def __init__(self, training, states, passes, seed=42):
+        texts = [[*ascii_words(text), ""] for text in training]
+        self.seen = Counter(itertools.chain(*texts))
+        self.own = {token: row for row, token in enumerate(token for token in self.seen if self.seen[token] > 1)}
+        preferences = first_preferences([token.encode() for token in self.own], states, seed)
+        weights = [self.seen[token] * preferences[row] for token, row in self.own.items()]
+        weights = np.array([*weights, np.full(states, len(self.seen) - len(self.own) + 0.1)])
+        lasting = 0.98 * np.eye(states) + 0.02 / states
+        self.chain = HiddenMarkov(np.full(states, 1 / states), lasting, weights / weights.sum(axis=0))
+        symbols = np.array([self.own.get(token, len(self.own)) for token in itertools.chain(*texts)])
+        for _ in range(passes):
+            counts = self.chain.expected_counts(symbols, np.array(list(map(len, texts))))
+            start, steps, weights = (part + 0.1 for part in vars(counts).values())
+            self.chain = HiddenMarkov(start / start.sum(), steps / steps.sum(1)[:, None], weights / weights.sum(0))
+
+    def scores(self, text):
+        """The four result columns, token by token."""
+        tokens, state, score = [*ascii_words(text), ""], self.chain.start, 0.0
+        pool = 1.1 * (len(self.seen) - len(self.own)) + 0.1
+        for token in tokens:
+            share = 1 if token in self.own else (self.seen[token] + 0.1) / pool
+            state = state * self.chain.emission[self.own.get(token, -1)] * share
+            score += math.log10(state.sum())
+            state = state / state.sum() @ self.chain.transition
+        everything = self.seen.total() + 0.1 * (len(self.seen) + 1)
+        base = sum(math.log10((self.seen[token] + 0.1) / everything) for token in tokens)
+        return len(tokens), sum(token in self.seen for token in tokens), base, score
+
+
+def assert_scores(scored, expected):
+    """The two models are trained apart, and Spark's stores its weights in single precision."""
+
+    def in_order(rows):
+        return np.array(sorted((-1 if doc_id is None else doc_id, *rest) for doc_id, *rest in rows))
+
+    assert in_order(scored) == pytest.approx(in_order(expected), rel=1e-5)
+
+
+def two_languages(count):
+    return [" ".join(word + "xy"[i % 2] for word in prose(i, 30, vocabulary=150)) for i in range(count)]
 
 
 @pytest.mark.parametrize("piece_tokens", [1, 2, 3, 1024])
@@ -52,50 +79,58 @@ def test_recursions_equal_a_sum_over_all_paths_wherever_texts_are_cut(piece_toke
     start, transition, emission = (random.dirichlet(np.ones(size), count) for size, count in [(3, 1), (3, 3), (5, 3)])
     chain = HiddenMarkov(start[0], transition, emission.T, piece_tokens)
     texts = [random.integers(5, size=length) for length in (7, 1, 4, 6, 2)]
-    expected, found = no_counts(chain), no_counts(chain)
+    expected = Counts(np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3)))
     probabilities = [over_all_paths(chain, symbols, expected) for symbols in texts]
     batch = np.concatenate(texts), np.array([len(symbols) for symbols in texts])
-    chain.add_expected_counts(*batch, found)
+    found = chain.expected_counts(*batch)
     assert chain.log_likelihoods(*batch) == pytest.approx(np.log(probabilities))
     for name, values in vars(expected).items():
         assert getattr(found, name) == pytest.approx(values)
 
 
 def test_a_very_long_text_neither_underflows_nor_loses_a_count():
-    chain = HiddenMarkov.initial(np.full(5000, 1 / 5000), 4, seed=1)
-    symbols, counts = np.random.default_rng(0).integers(5000, size=700_000), no_counts(chain)
-    lengths = np.array([len(symbols)])
-    chain.add_expected_counts(symbols, lengths, counts)
+    random = np.random.default_rng(0)
+    parts = np.full(4, 0.25), 0.98 * np.eye(4) + 0.005, random.dirichlet(np.ones(5000), 4).T.copy()
+    symbols, lengths = random.integers(5000, size=700_000), np.array([700_000])
+    chain, recut = HiddenMarkov(*parts), HiddenMarkov(*parts, piece_tokens=3001)
+    counts = chain.expected_counts(symbols, lengths)
     assert [part.sum() for part in vars(counts).values()] == pytest.approx([1, 699_999, 700_000])
-    recut = replace(chain, piece_tokens=3001)
     assert chain.log_likelihoods(symbols, lengths) == pytest.approx(recut.log_likelihoods(symbols, lengths), rel=1e-12)
 
 
-def test_training_over_partitions_equals_baum_welch_in_one_place_and_gains_likelihood(spark):
-    texts = [" ".join(word + "xy"[i % 2] for word in prose(i, 30, vocabulary=8)) for i in range(40)]
-    model = train_language_model(documents(spark, texts).repartition(5), states=3, passes=3, seed=5)
-    tokens = model.symbols["token"].to_pylist()
-    batch = np.array([tokens.index(token) for text in texts for token in [*text.split(), ""]]), np.full(40, 31)
-    shares = np.append(np.bincount(batch[0]), 1) / (40 * 31 + 1)
-    chains = [HiddenMarkov.initial(shares, 3, seed=5)]
-    for _ in range(3):
-        chains[-1].add_expected_counts(*batch, counts := no_counts(chains[-1]))
-        chains.append(HiddenMarkov.from_counts(counts, shares))
-    assert model.chain.emission == pytest.approx(chains[-1].emission)
-    assert model.chain.transition == pytest.approx(chains[-1].transition)
-    assert np.diff([chain.log_likelihoods(*batch).sum() for chain in chains]).min() > 0
+@pytest.mark.parametrize(
+    "bounds", [{}, {LOOKUP_TOKENS: 0}, {LOOKUP_TOKENS: 40, BLOCK_BYTES: 600, SHARD_TOKENS: 150}], ids=len
+)
+def test_training_equals_baum_welch_in_one_place_whatever_the_bounds(spark, bounds):
+    texts = two_languages(100)
+    plain = PlainModel(texts[:40], states=3, passes=3, seed=5)
+    assert 40 < len(plain.own) < len(plain.seen)
+    with limits(spark, bounds):
+        model = train_language_model(documents(spark, texts[:40]).repartition(5), states=3, passes=3, seed=5)
+        scored = tuples(model.score(documents(spark, texts)))
+    assert_scores(scored, [(i, *plain.scores(text)) for i, text in enumerate(texts)])
+    assert model.transition == pytest.approx(plain.chain.transition, rel=1e-4)
+    assert (model.distinct, model.train_tokens) == (len(plain.seen), plain.seen.total())
+
+
+def test_each_pass_gains_likelihood():
+    texts = two_languages(40)
+    models = [PlainModel(texts, 3, passes) for passes in range(4)]
+    assert np.diff([sum(model.scores(text)[-1] for text in texts) for model in models]).min() > 0
 
 
 def test_odd_rows_score_as_token_by_token(odd_docs, any_size):
-    model = train_language_model(odd_docs.where(~F.col("doc_id").eqNullSafe(6)), states=2, symbols=3, passes=1)
-    training = [text for doc_id, text, *_ in ODD_ROWS if doc_id != 6]
-    expected = [(doc_id, *plain_scores(model, training, text)) for doc_id, text, *_ in ODD_ROWS]
-    assert_rows(model.score(odd_docs), expected)
+    model = train_language_model(odd_docs.where(~F.col("doc_id").eqNullSafe(6)), states=2, passes=1)
+    plain = PlainModel([text for doc_id, text, *_ in ODD_ROWS if doc_id != 6], states=2, passes=1)
+    scored = tuples(model.score(odd_docs))
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text, *_ in ODD_ROWS]
+    assert_scores(scored, expected)
+    assert Counter(row[:3] for row in scored) == Counter(row[:3] for row in expected)
 
 
 def test_empty_tables(spark, no_docs):
     model = train_language_model(no_docs, passes=1)
-    assert_rows(model.score(documents(spark, ["two words"])), [(0, 3, 0, 0.0, 0.0)])
+    assert_scores(tuples(model.score(documents(spark, ["two words"]))), [(0, 3, 0, 0.0, 0.0)])
     assert model.score(no_docs).collect() == []
 
 
@@ -104,11 +139,7 @@ def test_report_predicts_held_out_texts_better_than_unigrams(spark, study_folder
     assert sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows) > 0.15
 
 
-def test_the_sessions_batch_size_is_left_as_it_was(spark, odd_docs):
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, "40m")
-    try:
-        train_language_model(odd_docs, passes=1).score(odd_docs)
-        assert spark.conf.get(setting) == "40m"
-    finally:
-        spark.conf.unset(setting)
+def test_no_session_setting_is_changed_even_for_a_while(spark, monkeypatch):
+    docs = documents(spark, ["one two", None])
+    monkeypatch.setattr(type(spark.conf), "set", lambda _conf, key, _value: pytest.fail(f"{key} was set"))
+    assert train_language_model(docs, passes=1).score(docs).count() == 2

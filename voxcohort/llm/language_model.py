@@ -1,346 +1,293 @@
 """Scoring texts with a hidden Markov language model that is trained on the whole corpus.
 
-Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token. States emit
-symbols. Each frequent token is a symbol of its own. All others share the last symbol, whose probability they
-divide by their smoothed corpus counts, with one share left for tokens that were never seen. So the vocabulary is
-complete and grows with the corpus, while the part of the model that travels to the tasks is bounded.
-
-Training and scoring use the scaled forward and backward recursions (Rabiner 1989).
-All texts of a batch advance together, one token at a time. So that a long text doesn't go on alone, it is cut
-into pieces. The product of each piece's step matrices gives the state distributions at the cuts exactly, and
-from there the pieces advance together like texts of their own.
+Every token that occurs more than once has its own probability in each state. Tokens that occur once are pooled with
+the unseen token, and so show each state how often to expect new words; they divide the pool by their smoothed counts.
+
+The emissions grow with the corpus, so they are a table, cut into shards. In each Baum-Welch pass the shards send every
+block of texts the weights of its tokens, and the blocks send back expected counts, which the shards add up. The
+blocks stay in place. Only the weights of a bounded number of frequent tokens go to all tasks alike, which saves
+shuffling them and changes no score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxcohort.llm.tables import most_frequent
-from voxcohort.llm.text import portions, whole_text
+from voxcohort.llm.hidden_markov import HiddenMarkov
+from voxcohort.llm.packets import compress, pack, unpack
+from voxcohort.llm.token_blocks import (
+    count_tokens,
+    shard_count,
+    token_blocks,
+    token_hashes,
+    token_lists,
+    unpack_numbers,
+    unpack_tokens,
+)
+from voxcohort.llm.words import scramble
 from voxcohort.runtime import Limit, materialize
 
-# Tokens whose counts are sent to the scoring tasks; the counts of the others are joined.
+# Tokens whose weights are sent to all tasks; the weights of the others are joined.
 LOOKUP_TOKENS = Limit("spark.voxcohort.llm.lookupTokens", 400_000)
-# What is added to every token's count, and to the unseen token's count of zero.
+# Imagined observations of every token, first state and step, which keep all probabilities above zero.
 SMOOTHING = 0.1
 
-# Tokens and their state probabilities take many times the memory of their texts, so tasks get small batches.
-_BATCH_BYTES, _PORTION_BYTES = 3 << 20, 4 << 20
-# Longer tokens are never sent to the tasks, so that a bound on their number also bounds their bytes.
-_LONGEST_SENT_TOKEN = 64
-_PIECE_TOKENS = 1024
-# Tokens whose forward probabilities are held at once.
-_GROUP_TOKENS = 1 << 17
-# Imagined observations that keep every probability above zero.
-_PRIOR_STEPS, _PRIOR_TOKENS_PER_SYMBOL = 0.1, 0.1
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Expected numbers of first states, of steps from state to state, and of symbols by state."""
-
-    start: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Pieces:
-    """Consecutive parts of the texts, as ranges of their concatenated symbols."""
-
-    symbols: np.ndarray
-    text: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-
-    @classmethod
-    def cut(cls, symbols: np.ndarray, lengths: np.ndarray, size: int) -> _Pieces:
-        counts = -(-lengths // size)
-        text = np.repeat(np.arange(len(lengths)), counts)
-        offset = (np.arange(len(text)) - (np.cumsum(counts) - counts)[text]) * size
-        start = (np.cumsum(lengths) - lengths)[text] + offset
-        return cls(symbols, text, start, np.minimum(lengths[text] - offset, size))
-
-    @property
-    def continued(self) -> np.ndarray:
-        """Whether another piece of the same text follows."""
-        return np.append(self.text[1:] == self.text[:-1], False)
-
-    def groups(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """Bounded groups of the chosen pieces, longest first, with the symbols of those still running at each step."""
-        chosen = chosen[np.argsort(-self.length[chosen], kind="stable")]
-        borders = np.flatnonzero(np.diff(np.cumsum(self.length[chosen]) // _GROUP_TOKENS)) + 1
-        for group in np.split(chosen, borders) if len(chosen) else []:
-            start, length = self.start[group], self.length[group]
-            running = np.searchsorted(-length, -np.arange(length[0])).tolist()
-            yield group, [self.symbols[start[:count] + step] for step, count in enumerate(running)]
+# A block's expected counts travel as whole multiples of this, so that the many that are next to zero cost nothing.
+_COUNT_UNIT = 2.0**-20
+_FIRST_PERSISTENCE = 0.98
+_POOLED = -1
+# A shard's tokens come by falling count, and those that aren't pooled have a row of ``weights``. Its ``sums`` are a
+# matrix with a column for each state: the total of those weights, the pool's count, first states, and then steps.
+_SHARD_SCHEMA = (
+    "shard int, tokens binary, counts binary, n_tokens bigint, n_distinct bigint, n_pooled bigint, "
+    "weights binary, sums array<double>"
+)
+_ANSWER_SCHEMA = "block bigint, shard int, places binary, counts binary, weights binary"
+_EXPECTED_SCHEMA = "shard int, places binary, expected binary, sums array<double>"
+_SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
-class HiddenMarkov:
-    """Probabilities of the first state, of the next state by row, and of each symbol in a column per state."""
+class _Block:
+    """A block's texts with the part of a model that they need: a chain whose symbols are the block's own tokens."""
 
-    start: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
-    piece_tokens: int = _PIECE_TOKENS
-
-    @classmethod
-    def initial(cls, shares: np.ndarray, states: int, seed: int) -> HiddenMarkov:
-        """Lasting states that each favour random symbols; from these, a few passes find languages and styles."""
-        emission = shares[:, None] * np.random.default_rng(seed).lognormal(size=(len(shares), states))
-        transition = 0.98 * np.eye(states) + 0.02 / states
-        return cls(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
-
-    @classmethod
-    def from_counts(cls, counts: Counts, shares: np.ndarray) -> HiddenMarkov:
-        """The Baum-Welch update. Emissions are smoothed towards ``shares``, the symbols' overall frequencies."""
-        start, transition = counts.start + _PRIOR_STEPS, counts.transition + _PRIOR_STEPS
-        emission = counts.emission + _PRIOR_TOKENS_PER_SYMBOL * len(shares) * shares[:, None]
-        return cls(start / start.sum(), transition / transition.sum(axis=1)[:, None], emission / emission.sum(axis=0))
-
-    def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log of each text's probability, summed over all state paths. No text may be empty."""
-        pieces = _Pieces.cut(symbols, lengths, self.piece_tokens)
-        entering, _ = self._at_cuts(pieces)
-        logs = np.zeros(len(pieces.text))
-        for group, steps in pieces.groups(np.arange(len(logs))):
-            total = np.zeros(len(group))
-            for _, _, scale in self._forward(entering[group], steps):
-                total[: len(scale)] += np.log(scale)
-            logs[group] = total
-        return np.bincount(pieces.text, logs)
-
-    def add_expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: Counts) -> None:
-        """Add what the forward-backward algorithm expects of these texts to ``counts``."""
-        pieces = _Pieces.cut(symbols, lengths, self.piece_tokens)
-        entering, leaving = self._at_cuts(pieces)
-        last, first = ~pieces.continued, ~np.roll(pieces.continued, 1)
-        for group, steps in pieces.groups(np.arange(len(last))):
-            predicted, ahead, ends_text = entering[group], leaving[group], last[group]
-            forward = list(self._forward(predicted, steps))
-            ahead /= (predicted * ahead).sum(axis=1, keepdims=True)
-            pairs, ended = np.zeros_like(self.transition), 0
-            for state, emitted, scale in reversed(forward):
-                running = len(scale)
-                # No step follows a text's last token, so the one counted for it is taken back.
-                pairs += state.T @ ahead[:running]
-                if running > ended:
-                    pairs -= (ends_text[ended:running] @ state[ended:])[:, None]
-                backward, ended = ahead[:running] @ self.transition.T, running
-                state *= backward
-                np.multiply(backward, emitted / scale[:, None], out=ahead[:running])
-            counts.start[:] += first[group] @ forward[0][0]
-            counts.transition[:] += pairs * self.transition
-            seen, posteriors = np.concatenate(steps), np.concatenate([state.T for state, _, _ in forward], axis=1)
-            counts.emission[:] += np.column_stack([np.bincount(seen, row, len(self.emission)) for row in posteriors])
-
-    def _forward(self, predicted: np.ndarray, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each step's state distributions, emission probabilities and scales; advances ``predicted`` in place."""
-        ones = np.ones(len(self.start))
-        for symbols in steps:
-            emitted = self.emission.take(symbols, axis=0)
-            state = predicted[: len(symbols)] * emitted
-            scale = state @ ones
-            state /= scale[:, None]
-            np.matmul(state, self.transition, out=predicted[: len(symbols)])
-            yield state, emitted, scale
-
-    def _at_cuts(self, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """Per piece: its first state's distribution given all before, and how well each next state fits the rest."""
-        states, cuts = len(self.start), np.flatnonzero(pieces.continued)
-        products = {}
-        for group, steps in pieces.groups(np.union1d(cuts, cuts + 1)):
-            product = np.tile(np.eye(states)[:, :, None], len(group))
-            for symbols in steps:
-                running = product[:, :, : len(symbols)]
-                emitted = np.ascontiguousarray(self.emission.take(symbols, axis=0).T) / running[0].sum(axis=0)
-                np.matmul(self.transition.T, running * emitted, out=running)
-            products.update(zip(group.tolist(), product.transpose(2, 0, 1), strict=True))
-        entering, leaving = np.tile(self.start, (len(pieces.text), 1)), np.ones((len(pieces.text), states))
-        for piece in cuts.tolist():
-            reached = entering[piece] @ products[piece]
-            entering[piece + 1] = reached / reached.sum()
-        for piece in reversed(cuts.tolist()):
-            fit = products[piece + 1] @ leaving[piece + 1]
-            leaving[piece] = fit / fit.sum()
-        return entering, leaving
+    number: int
+    doc_ids: pa.Array
+    codes: np.ndarray
+    lengths: np.ndarray
+    chain: HiddenMarkov
+    counts: np.ndarray
+    """How often each symbol occurred in training."""
+    places: dict[int, np.ndarray]
+    """For each shard in turn, where it keeps its run of the symbols."""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``vocabulary`` is the stored table of all ``distinct`` training tokens and their counts."""
+    """A fitted model. ``vocabulary`` stores the shards of all ``distinct`` training tokens and their emissions."""
 
-    chain: HiddenMarkov
-    symbols: pa.Table
     vocabulary: DataFrame
+    shards: int
+    start: np.ndarray
+    transition: np.ndarray
+    totals: np.ndarray
+    """What each state's weights add up to."""
+    pooled: np.ndarray
+    """A pooled token's weights for each unit of its smoothed count."""
     distinct: int
     train_tokens: int
 
+    @classmethod
+    def of(cls, vocabulary: DataFrame, shards: int, states: int) -> LanguageModel:
+        """Store the shards and derive the rest from their sums. Before any step is counted, states tend to last."""
+        stored = materialize(vocabulary)
+        # Spark would keep the shuffle files of every pass until its driver happens to collect garbage.
+        vocabulary.rdd.cleanShuffleDependencies()
+        sizes = "n_tokens", "n_distinct", "n_pooled"
+        cells = stored.select(F.posexplode("sums").alias("cell", "value"), *sizes)
+        summed = sorted(cells.groupBy("cell").sum("value", *sizes).collect())
+        tokens, distinct, n_pooled = summed[0][2:] if summed else (0, 0, 0)
+        sums = np.reshape([row[1] for row in summed], (-1, states)) if summed else np.zeros((3 + states, states))
+        pool, start, steps = sums[1] + SMOOTHING, sums[2] + SMOOTHING, sums[3:] + SMOOTHING
+        if not sums[2].any():
+            steps = _FIRST_PERSISTENCE * np.eye(states) + (1 - _FIRST_PERSISTENCE) / states
+        chain = start / start.sum(), steps / steps.sum(axis=1, keepdims=True)
+        return cls(stored, shards, *chain, sums[0] + pool, pool / _smoothed(n_pooled, n_pooled), distinct, tokens)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, even a repeated one or one without an id; other columns are ignored.
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a smoothed unigram
         model, to compare it with. ``n_tokens`` counts its tokens and ``n_known`` those seen in training. A null
-        or empty text consists of its end token, and no text is too long. An empty table gives no rows.
+        or empty text consists of its end token, and a long one is scored whole. An empty table gives no rows.
         """
-        frequent = _frequent_tokens(self.vocabulary, LOOKUP_TOKENS.of(docs))
-        sent = max(frequent, self.symbols, key=len)
-        with _small_batches(docs.sparkSession):
-            texts = materialize(
-                _score_symbols(docs, self.chain, sent).withColumn("row", F.monotonically_increasing_id())
-            )
-        # Frequent tokens never get here, and a token that is hot only in these texts is left to the skew join.
-        looked_up = (
-            texts.select("row", F.explode("others").alias("token"))
-            .join(self.vocabulary.hint("shuffle_hash"), "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("found_gain"))
-        )
-        found_gain = F.coalesce("found_gain", F.lit(0.0))
-        rare_tokens = self.train_tokens - (pc.sum(self.symbols["count"]).as_py() or 0)
-        unseen = _log_unseen(self.train_tokens, self.distinct)
-        unseen_if_rare = _log_unseen(rare_tokens, self.distinct - len(self.symbols))
-        return texts.join(looked_up, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_sent") + F.coalesce("found", F.lit(0))).alias("n_known"),
-            (F.col("gain") + found_gain + F.col("n_tokens") * unseen).alias("base_score"),
-            (F.col("chain_score") + F.col("rare_gain") + found_gain + F.col("n_rare") * unseen_if_rare).alias("score"),
-        )
-
-
-def train_language_model(
-    docs: DataFrame, states: int = 8, symbols: int = 20_000, passes: int = 4, seed: int = 42
-) -> LanguageModel:
+        blocks = token_blocks(docs)
+        texts, lists = _placed(blocks, self.shards, shard_count(blocks))
+        scores = partial(_scores, _smoothed(self.train_tokens, self.distinct))
+        return _for_each_block(self, texts, lists, scores, _SCORE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Token lists by ``shard``. Where a corpus asks more of a shard than fits a task, each ``copy`` serves a part."""
+
+    rows: DataFrame
+    copies: int
+
+
+def train_language_model(docs: DataFrame, states: int = 8, passes: int = 4, seed: int = 42) -> LanguageModel:
     """Count every token of ``docs``, then run ``passes`` of Baum-Welch over all of its texts.
 
-    Up to ``symbols`` of the most frequent tokens get emission probabilities of their own. In a pass, each task sums
-    the expected counts of its partition, and Spark sums those by symbol. Repeated rows count as often as they occur.
-    Without training texts, every token is the unseen one and has probability 1.
+    Beyond rounding, the model depends neither on the partitioning nor on any size limit. Repeated rows count as often
+    as they occur. Without training texts, every token is the unseen one and has probability 1.
     """
-    texts = docs.select(whole_text().alias("text"))
-    partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
-    with _small_batches(docs.sparkSession):
-        vocabulary = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    distinct, total = (value or 0 for value in vocabulary.agg(F.count("*"), F.sum("count")).first())
-    # Tokens that occur once stay with the last symbol, and so show each state how often to expect new ones.
-    own = _frequent_tokens(vocabulary.where(F.col("count") > 1), symbols)
-    counts = own["count"].to_numpy()
-    shares = np.append(counts, total - counts.sum() + 1) / (total + 1)
-    chain = HiddenMarkov.initial(shares, states, seed)
-    for _ in range(passes):
-        chain = HiddenMarkov.from_counts(_expected_counts(texts, chain, own["token"].combine_chunks()), shares)
-    return LanguageModel(chain, own, vocabulary, distinct, total)
-
-
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Bound the Arrow batches of the jobs that run in this block, and then restore the session's own setting."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, _BATCH_BYTES)
+    blocks = token_blocks(docs)
+    shards = shard_count(blocks)
+    texts, lists = _placed(blocks, shards, shards)
+    # Caching keeps their partitioning for all passes. What a lost executor held is rebuilt from the stored blocks.
+    cached = [rows.persist(StorageLevel.DISK_ONLY) for rows in (texts, lists.rows)]
+
+    def first_guess(asked: pa.Table) -> pa.Table:
+        return _first_shard(asked, states, seed)
+
+    def update(shard: pa.Table, expected: pa.Table) -> pa.Table:
+        return _updated_shard(shard, expected, states)
+
     try:
-        yield
+        counted = lists.rows.groupBy("shard", "copy").applyInArrow(first_guess, _SHARD_SCHEMA)
+        model = LanguageModel.of(counted, shards, states)
+        for _ in range(passes):
+            expected = _for_each_block(model, texts, lists, _expectations, _EXPECTED_SCHEMA)
+            sides = model.vocabulary.drop("weights", "sums"), expected
+            by_shard, received = (rows.repartition(shards, "shard").groupBy("shard") for rows in sides)
+            model = LanguageModel.of(by_shard.cogroup(received).applyInArrow(update, _SHARD_SCHEMA), shards, states)
+        return model
     finally:
-        spark.conf.set(setting, usual)
-
-
-def _log_unseen(tokens: int, distinct: int) -> float:
-    """The unseen token's log10 probability. A seen one's is higher by its gain, ``log10(1 + count / SMOOTHING)``."""
-    return math.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
-
-
-def _frequent_tokens(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The most frequent tokens in a fixed order, so that a shorter list is the beginning of a longer one."""
-    short = vocabulary.where(F.octet_length("token") <= _LONGEST_SENT_TOKEN)
-    return most_frequent(short, limit).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-
-
-def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens in order, and their number in each text. The end token is the empty string, which no word is."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), space, nothing))
-    tokens = pc.ascii_split_whitespace(ended)
-    return tokens.flatten(), pc.list_value_length(tokens).to_numpy().astype(np.int64)
-
-
-def _places(tokens: pa.Array, listed: pa.Array) -> np.ndarray:
-    """Each token's place in the list; one past its end for a token that isn't there."""
-    return pc.index_in(tokens, value_set=listed).fill_null(len(listed)).to_numpy()
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in portions(batch["text"], _PORTION_BYTES):
-            yield pa.record_batch(pc.value_counts(_tokenize(batch["text"][rows])[0]).flatten(), ["token", "count"])
-    # A worker outlives its task, and would otherwise keep this memory from the executor's later stages.
-    pa.default_memory_pool().release_unused()
-
-
-def _expected_counts(texts: DataFrame, chain: HiddenMarkov, own: pa.Array) -> Counts:
-    """One expectation step. The counts form one matrix: a row of first states, then transitions, then emissions."""
-    states = len(chain.start)
-    names = [f"state_{state}" for state in range(states)]
-    shape = (1 + states + len(chain.emission), states)
-
-    def as_counts(matrix: np.ndarray) -> Counts:
-        return Counts(matrix[0], matrix[1 : 1 + states], matrix[1 + states :])
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros(shape)
-        for batch in batches:
-            for rows in portions(batch["text"], _PORTION_BYTES):
-                tokens, lengths = _tokenize(batch["text"][rows])
-                chain.add_expected_counts(_places(tokens, own), lengths, as_counts(matrix))
-        pa.default_memory_pool().release_unused()
-        met = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch([met, *matrix[met].T], ["row", *names])
-
-    partial = texts.mapInArrow(expect, ", ".join(["row bigint", *[f"{name} double" for name in names]]))
-    with _small_batches(texts.sparkSession):
-        row, *sums = partial.groupBy("row").sum(*names).toArrow().columns
-    summed = np.zeros(shape)
-    summed[row.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return as_counts(summed)
-
-
-def _score_symbols(docs: DataFrame, chain: HiddenMarkov, sent: pa.Table) -> DataFrame:
-    """What a task can tell of each text from the ``sent`` tokens alone, and the ``others`` that it must look up."""
-    listed, last_symbol = sent["token"].combine_chunks(), len(chain.emission) - 1
-    gains = np.append(np.log10(1 + sent["count"].to_numpy() / SMOOTHING), 0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"], _PORTION_BYTES):
-                tokens, lengths = _tokenize(batch["text"][rows])
-                places, starts = _places(tokens, listed), np.cumsum(lengths) - lengths
-                rare, missing, gain = places >= last_symbol, places == len(listed), gains[places]
-                n_missing = np.add.reduceat(missing, starts, dtype=np.int64)
-                columns = {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_tokens": lengths,
-                    "n_sent": lengths - n_missing,
-                    "n_rare": np.add.reduceat(rare, starts, dtype=np.int64),
-                    "gain": np.add.reduceat(gain, starts),
-                    "rare_gain": np.add.reduceat(gain * rare, starts),
-                    "chain_score": chain.log_likelihoods(np.minimum(places, last_symbol), lengths) / math.log(10),
-                    "others": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_missing)), tokens.filter(missing)),
-                }
-                yield pa.record_batch(columns)
-        pa.default_memory_pool().release_unused()
-
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(
-        score,
-        "doc_id bigint, n_tokens bigint, n_sent bigint, n_rare bigint, "
-        "gain double, rare_gain double, chain_score double, others array<string>",
-    )
+        for rows in cached:
+            rows.unpersist()
+
+
+def first_preferences(tokens: list[bytes], states: int, seed: int) -> np.ndarray:
+    """How much each state favours each token before training: log-normal draws that the token and the seed fix."""
+    keys = scramble(np.arange(2 * states) + 2 * states * seed).reshape(2, 1, states)
+    bits = scramble((token_hashes(tokens)[:, None] ^ keys).view(np.int64))
+    radius, angle = ((bits >> 12) + 0.5) / 2.0**52
+    return np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
+
+
+def _smoothed(tokens: int, distinct: int) -> float:
+    """The sum of the smoothed counts of some tokens and the unseen one."""
+    return tokens + SMOOTHING * (distinct + 1)
+
+
+def _placed(blocks: DataFrame, shards: int, tasks: int) -> tuple[DataFrame, _Lists]:
+    """The blocks' texts partitioned by block, and their token lists by the copy of a shard that answers them."""
+    copies = math.ceil(tasks / shards)
+    lists = token_lists(blocks, shards).withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+    texts = blocks.select("block", "doc_ids", "lengths", "codes").repartition(tasks, "block")
+    return texts, _Lists(lists.repartition(tasks, "shard", "copy"), copies)
+
+
+def _for_each_block(
+    model: LanguageModel, texts: DataFrame, lists: _Lists, work: Callable[[_Block], pa.Table], schema: str
+) -> DataFrame:
+    """Look the blocks' tokens up in the shards, and bring the answers to the blocks for ``work``."""
+    start, transition, totals, pooled = model.start, model.transition, model.totals, model.pooled
+    states, n_sent = len(start), LOOKUP_TOKENS.of(texts) // model.shards
+    heads = model.vocabulary.select("shard", F.substring("weights", 1, 4 * states * n_sent).alias("weights"))
+    sent = {shard: bytes(weights) for shard, weights in heads.where(F.length("weights") > 0).collect()}
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return _answers(asked, shard, states, n_sent)
+
+    def visit(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        counts = np.concatenate(list(map(unpack_numbers, answers["counts"])))
+        emission, places, first = np.outer(counts + SMOOTHING, pooled), {}, 0
+        for answered in answers.to_pylist():
+            own = places[answered["shard"]] = unpack(answered["places"], np.int32)[:, 0]
+            rows, frequent = emission[first : first + len(own)], (own != _POOLED) & (own < n_sent)
+            rows[frequent] = _weights(sent.get(answered["shard"], b""), states)[own[frequent]]
+            rows[own >= n_sent] = _weights(answered["weights"], states)
+            first += len(own)
+        emission /= totals
+        codes, lengths = unpack_numbers(block["codes"][0], np.int32), unpack_numbers(block["lengths"][0])
+        number, chain = block["block"][0].as_py(), HiddenMarkov(start, transition, emission)
+        return work(_Block(number, block["doc_ids"][0].values, codes, lengths, chain, counts, places))
+
+    copy = F.explode(F.sequence(F.lit(0), F.lit(lists.copies - 1))).alias("copy")
+    shards = model.vocabulary.select("shard", copy, "tokens", "counts", "weights").groupBy("shard", "copy")
+    looked_up = lists.rows.groupBy("shard", "copy").cogroup(shards).applyInArrow(answer, _ANSWER_SCHEMA)
+    return texts.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(visit, schema)
+
+
+def _weights(stored: bytes, states: int) -> np.ndarray:
+    return np.frombuffer(stored, np.float32).reshape(-1, states)
+
+
+def _answers(asked: pa.Table, shard: pa.Table, states: int, n_sent: int) -> pa.Table:
+    """For each list, its tokens' places and counts in a shard, which may be absent, and the weights not yet sent."""
+    tokens, counts, weights = pa.array([], pa.binary()), np.zeros(1, np.int64), _weights(b"", states)
+    if len(shard):
+        tokens, counts = unpack_tokens(shard["tokens"][0]), np.append(unpack_numbers(shard["counts"][0]), 0)
+        weights = _weights(shard["weights"][0].as_py(), states)
+    lists = list(map(unpack_tokens, asked["tokens"]))
+    found = pc.index_in(pa.chunked_array(lists, pa.binary()), value_set=tokens).fill_null(len(tokens)).to_numpy()
+    columns = {"places": [], "counts": [], "weights": []}
+    for own in np.split(found, np.cumsum(list(map(len, lists)), dtype=np.int64))[:-1]:
+        places = np.where(own < len(weights), own, _POOLED).astype(np.int32)
+        columns["places"].append(pack(places))
+        columns["counts"].append(pack(counts[own]))
+        columns["weights"].append(weights[places[places >= n_sent]].tobytes())
+    packed = {name: pa.array(cells, pa.binary()) for name, cells in columns.items()}
+    return pa.table({"block": asked["block"], "shard": asked["shard"], **packed})
+
+
+def _first_shard(lists: pa.Table, states: int, seed: int) -> pa.Table:
+    tokens, counts = count_tokens(lists)
+    n_own, sums = int((counts > 1).sum()), np.zeros((2 + states, states))
+    sums[0] = len(tokens) - n_own
+    columns = {
+        "shard": lists["shard"][:1],
+        "tokens": [compress(b" ".join(tokens))],
+        "counts": [pack(counts)],
+        "n_tokens": [counts.sum()],
+        "n_distinct": [len(tokens)],
+        "n_pooled": [len(tokens) - n_own],
+    }
+    weights = counts[:n_own, None] * first_preferences(tokens[:n_own], states, seed)
+    return _with_weights(pa.table(columns), weights, sums)
+
+
+def _expectations(block: _Block) -> pa.Table:
+    """The expectation step: each shard's part of the emission counts. One of them also takes the other counts."""
+    counts = block.chain.expected_counts(block.codes, block.lengths)
+    runs = np.split(counts.emission, np.cumsum([len(places) for places in block.places.values()])[:-1])
+    columns, pool = {"places": [], "expected": []}, 0
+    for places, run in zip(block.places.values(), runs, strict=True):
+        order = places.argsort()
+        pooled, own = np.split(order, [np.count_nonzero(places == _POOLED)])
+        pool += run[pooled].sum(axis=0)
+        columns["places"].append(pack(np.diff(places[own], prepend=0).astype(np.int32)))
+        columns["expected"].append(pack(np.rint(run[own] / _COUNT_UNIT).astype(np.int64)))
+    sums = [None] * len(runs)
+    carrier = np.random.default_rng(block.number).integers(len(runs))
+    sums[carrier] = np.vstack([pool, counts.start, counts.transition]).ravel()
+    return pa.table({"shard": pa.array(list(block.places), pa.int32()), **columns, "sums": sums})
+
+
+def _updated_shard(shard: pa.Table, expected: pa.Table, states: int) -> pa.Table:
+    """The maximisation step for one shard: its weights are the smoothed sums of the blocks' expected counts."""
+    counts = np.zeros((shard["n_distinct"][0].as_py() - shard["n_pooled"][0].as_py(), states))
+    for places, part in zip(expected["places"], expected["expected"], strict=True):
+        counts[np.cumsum(unpack_numbers(places, np.int32))] += unpack(part.as_py(), np.int64, states)
+    sums = pc.list_flatten(expected["sums"]).to_numpy().reshape(-1, 2 + states, states).sum(axis=0)
+    return _with_weights(shard, counts * _COUNT_UNIT + SMOOTHING, sums)
+
+
+def _with_weights(shard: pa.Table, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
+    stored = weights.astype(np.float32)
+    all_sums = np.vstack([stored.sum(axis=0, dtype=float), sums]).ravel()
+    return shard.append_column("weights", pa.array([stored.tobytes()])).append_column("sums", pa.array([all_sums]))
+
+
+def _scores(all_counts: float, block: _Block) -> pa.Table:
+    starts, unigram = np.cumsum(block.lengths) - block.lengths, np.log10((block.counts + SMOOTHING) / all_counts)
+    columns = {
+        "doc_id": block.doc_ids,
+        "n_tokens": block.lengths,
+        "n_known": np.add.reduceat((block.counts > 0)[block.codes], starts, dtype=np.int64),
+        "base_score": np.add.reduceat(unigram[block.codes], starts),
+        "score": block.chain.log_likelihoods(block.codes, block.lengths) / math.log(10),
+    }
+    return pa.table(columns)
