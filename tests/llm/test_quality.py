@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, area_under_roc, documents, held_out_scores, labels, prose
-from tests.support import table
+from tests.support import assert_rows, table
 from voxcohort.llm.examples import labelled_examples
 from voxcohort.llm.quality import Ftrl, HashedGrams, train_quality_model
 from voxcohort.llm.queries import quality_scores
@@ -45,6 +45,47 @@ def test_update_follows_the_published_rule():
     assert learner.weights(state) == pytest.approx([weight(i) for i in range(8)])
 
 
+def plain_weight(z, n):
+    return 0.0 if abs(z) <= 0.05 else -(z - math.copysign(0.05, z)) / (0.1 + math.sqrt(n) + 0.01)
+
+
+def plain_score(state, vector):
+    return 1 / (1 + math.exp(-sum(plain_weight(*state.get(i, (0, 0))) * value for i, value in vector.items())))
+
+
+def plain_pass(start, shards):
+    """Each shard learns from ``start``, one example and feature at a time; then their changes are averaged."""
+    changed = defaultdict(list)
+    for examples in shards:
+        state = dict(start)
+        for vector, label in examples:
+            error = plain_score(state, vector) - label
+            for i, value in vector.items():
+                (z, n), gradient = state.get(i, (0, 0)), error * value
+                grown = n + gradient**2
+                state[i] = z + gradient - (math.sqrt(grown) - math.sqrt(n)) * plain_weight(z, n), grown
+        for i, learned in state.items() - start.items():
+            changed[i].append(learned)
+    return start | {i: tuple(np.mean(learned, axis=0)) for i, learned in changed.items()}
+
+
+def test_a_trained_model_scores_like_a_plain_learner_on_dictionaries(spark):
+    texts = [" ".join([*prose(i, i % 20), *["buy now !!!"] * (i % 3 == 0)]) for i in range(120)]
+    docs, known = documents(spark, texts), labels(spark, [int(i % 3 > 0) for i in range(90)])
+
+    def vector(text):
+        ((_, features, values),) = HashedGrams().vectors(pa.array([bytes(text)]))
+        return dict(zip(features.tolist(), values.tolist(), strict=True))
+
+    drawn = labelled_examples(docs, known, 90, seed=42)[0].withColumn("hash", F.hash("draw")).collect()
+    shards = [[(vector(row.text), row.label) for row in sorted(drawn) if row.hash % 3 == shard] for shard in range(3)]
+    state = {}
+    for _ in range(4):
+        state = plain_pass(state, shards)
+    scored = train_quality_model(docs, known, examples_per_shard=30).score(docs).select("doc_id", "score")
+    assert_rows(scored, [(i, plain_score(state, vector(text.encode()))) for i, text in enumerate(texts)], 1e-6)
+
+
 def test_shards_learn_word_order_whatever_the_partitioning(spark):
     news = ["man bites dog", "dog bites man"]
     texts = [" ".join([*prose(i, 12), news[i % 2], *prose(-i, 5)]) for i in range(400)]

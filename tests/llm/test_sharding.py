@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS
-from tests.support import limits, table
+from tests.support import assert_rows, limits, table
 from voxcohort.llm.queries import shard_layout
 from voxcohort.llm.sharding import hilbert_index, hilbert_shards, write_shards
 from voxcohort.runtime import ROWS_PER_TASK
@@ -53,6 +54,41 @@ def test_a_hot_cell_is_shared_out_and_the_layout_ignores_partitioning(spark):
     assert {(row.doc_id, row.shard, row.slot) for row in again} == {(row.doc_id, row.shard, row.slot) for row in rows}
 
 
+def plain_curve(bits):
+    """The cells of a square in curve order: four copies of the smaller curve, of which the outer two are turned."""
+    if not bits:
+        return [(0, 0)]
+    smaller, half = plain_curve(bits - 1), 1 << bits - 1
+    return [
+        *[(y, x) for x, y in smaller],
+        *[(x, half + y) for x, y in smaller],
+        *[(half + x, half + y) for x, y in smaller],
+        *[(2 * half - 1 - y, half - 1 - x) for x, y in smaller],
+    ]
+
+
+def test_the_layout_equals_one_sort_along_a_recursively_drawn_curve(spark):
+    draw, curve = random.Random(1), plain_curve(3)
+    points = [(i, draw.choice([None, *"aaaabcdéz"]), draw.choice([None, 7, draw.randrange(50)])) for i in range(203)]
+
+    def cell(point, axis):
+        if point[axis] is None:
+            return 0
+        return 8 * sum(other[axis] is None or other[axis] < point[axis] for other in points) // len(points)
+
+    def position(point):
+        tie_break = xxhash.xxh64_intdigest(point[0].to_bytes(8, "little"), seed=42)
+        return curve.index((cell(point, 1), cell(point, 2))), tie_break
+
+    expected, filled = [], Counter()
+    for rank, point in enumerate(sorted(points, key=position)):
+        shard = rank * 9 // len(points)
+        expected.append((point[0], position(point)[0], shard, filled[shard]))
+        filled[shard] += 1
+    sharded = hilbert_shards(table(spark, "doc_id bigint, x string, y int", *points), ["x", "y"], 9, bits=3)
+    assert_rows(sharded.select("doc_id", "curve_index", "shard", "slot"), expected)
+
+
 @pytest.mark.parametrize("shards", [5, 40])
 def test_odd_rows(odd_docs, shards):
     rows = hilbert_shards(odd_docs, ["source", F.length("text"), "doc_id"], shards).collect()
