@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
 
 from pyspark.sql import functions as F
 
@@ -111,6 +112,15 @@ def test_cells_keep_their_position_and_damaged_workbooks_give_none(spark):
     assert_rows(workbooks.damaged_workbooks(opened).select("file_path"), [("cut",), ("empty",), ("late",)])
 
 
+def test_a_long_sheet_streams_yet_gives_no_row_if_its_end_is_damaged():
+    sheet = sheet_rows(["id"], *[[number] for number in range(5000)])
+    batches = workbooks.sheet_or_problem("long", workbook(sheet))
+    assert isinstance(batches, Iterator)
+    assert [row["cells"][0]["number"] for batch in batches for row in batch.to_pylist()] == list(range(5000))
+    (damaged,) = workbooks.sheet_or_problem("late", workbook(sheet + "<row>"))
+    assert damaged["row_no"].to_pylist() == [None] and "ParseError" in damaged["problem"][0].as_py()
+
+
 def test_followup_table_aligns_workbooks_by_name(spark, tmp_path):
     one = sheet_rows(
         ["subject_id", "helper", "T1_YSR_sad", "T1_YSR_93_98_ad", "t1_a", "t1_b", "t1_a"],

@@ -6,8 +6,9 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ _SHEET_ROW = pa.schema(
         "problem": pa.string(),
     }
 )
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _BATCHES_HELD = 256, 8
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -53,10 +54,7 @@ def open_workbooks(workbooks: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["xlsx_bytes"], strict=True):
-                try:
-                    yield from list(_sheet_batches(path, content.as_py()))
-                except _DAMAGE as error:
-                    yield pa.RecordBatch.from_pylist([{"file_path": path, "problem": repr(error)}], _SHEET_ROW)
+                yield from sheet_or_problem(path, content.as_py())
 
     files = use_all_cores(workbooks.select("file_path", "xlsx_bytes"))
     return files.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW)).withColumn(
@@ -68,6 +66,20 @@ def open_workbooks(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def sheet_or_problem(path: str, content: bytes) -> Iterable[pa.RecordBatch]:
+    """All rows of one workbook, or only its problem, wherever in the sheet the damage lies.
+
+    A long sheet isn't held meanwhile: it is parsed to its end once to check it, and again as its rows are taken.
+    """
+    try:
+        batches = _sheet_batches(path, content)
+        held = list(islice(batches, _BATCHES_HELD))
+        further = sum(1 for _ in batches)
+    except _DAMAGE as error:
+        return [pa.RecordBatch.from_pylist([{"file_path": path, "problem": repr(error)}], _SHEET_ROW)]
+    return _sheet_batches(path, content) if further else held
+
+
 def damaged_workbooks(opened: DataFrame) -> DataFrame:
     """``file_path`` and ``problem`` of the workbooks that didn't open."""
     return opened.where(F.col("problem").isNotNull()).select("file_path", "problem")
