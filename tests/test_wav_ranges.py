@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, limits, tuples, voice, wav_bytes
-from voxcohort.audio.denoise import denoise, noise_profile
+from tests.support import assert_rows, limits, table, tuples, voice, wav_bytes
+from voxcohort.audio.denoise import denoise, denoise_files, noise_profile
 from voxcohort.audio.frames import changes_in, measure_frames
 from voxcohort.audio.measures import SPECTRAL_SHAPE
 from voxcohort.audio.resample import resample
+from voxcohort.audio.splice import splice_files
+from voxcohort.plans.corpus import amplitude_audit
 from voxcohort.runtime import INSTANTS_PER_TILE
-from voxcohort.sources import wav
+from voxcohort.sources import wav, wav_ranges
 from voxcohort.sources.wav import decode, describe, locate_recordings, read_header, read_recordings, wav_header
-from voxcohort.sources.wav_ranges import RANGE_BYTES, plan_ranges, read_instants
+from voxcohort.sources.wav_ranges import RANGE_BYTES, plan_ranges, read_cuts, read_instants
 
 SMALL_RANGES = {RANGE_BYTES: 20_000, INSTANTS_PER_TILE: 3000}
 
@@ -37,6 +39,8 @@ def both_ways(spark, tmp_path_factory):
         "no samples.wav": wav_bytes([]),
         "tiny.wav": b"RIFF",
         "empty.wav": b"",
+        "short.wav": wav_bytes(voice(3)),
+        ".unfinished.partial": wav_bytes(voice(1)),
     }
     for name, content in files.items():
         (folder / name).write_bytes(content)
@@ -69,6 +73,42 @@ def test_an_analysis_sees_its_context_across_the_borders_of_ranges(spark, both_w
         assert_rows(analysis(located), tuples(analysis(whole)))
 
 
+def test_an_audit_of_ranges_equals_that_of_whole_files(spark, both_ways):
+    with limits(spark, SMALL_RANGES):
+        assert_rows(amplitude_audit(both_ways[0]), tuples(amplitude_audit(both_ways[1])))
+
+
+def test_only_outsized_files_are_denoised_by_several_tasks(spark, both_ways):
+    located, whole = (own.drop("rec_id", "wave", "subject") for own in both_ways)
+    with limits(spark, SMALL_RANGES):
+        in_place, spread = map(tuples, denoise_files(located))
+        assert_rows(denoise(whole), in_place + spread)
+    assert {row[0].rpartition("/")[2] for row in in_place} == {"short.wav"}
+
+
+def test_cuts_read_from_a_file_equal_those_of_its_bytes(spark, both_ways):
+    stretches = [("joined", 30_000, 0, 20_000, 45_000), ("joined", 30_000, 25_000, 7, 1007), ("empty", 0, 0, 5, 5)]
+    cuts = table(spark, "name string, n_instants int, paste_at int, cut_from int, cut_to int", *stretches)
+    ids = [row.rec_id for row in describe(both_ways[0]).where(F.col("n_instants") > 45_000).collect()]
+    cuts = cuts.withColumn("rec_id", F.explode(F.lit(ids)))
+    with limits(spark, SMALL_RANGES):
+        located, whole = (tuples(splice_files(own, cuts, ["rec_id", "name"], lambda rows: rows)) for own in both_ways)
+    assert len(ids) == 2 and sorted(located) == sorted(whole)
+
+
+def test_only_the_cuts_are_read_and_in_bounded_pieces():
+    samples, stream = np.arange(30_000, dtype="<i2"), mock.Mock()
+    content = wav_bytes(samples, 1000)
+    stream.size.return_value = len(content)
+    stream.read_at.side_effect = lambda length, offset: content[offset : offset + length]
+    file = {"path": "any", "size": len(content), "rate": 1000, "channels": 1, "samples_at": 44}
+    with mock.patch.object(wav_ranges, "opened", return_value=nullcontext(stream)):
+        origins, pieces = zip(*read_cuts(file, [(20_000, 24_500), (3, 103)], 8100, limit=5000), strict=True)
+    assert origins == (0, 2000, 4000, 6000, 8000)
+    assert b"".join(pieces) == samples[20_000:24_500].tobytes() + samples[3:103].tobytes() + bytes(2 * 3500)
+    assert sum(call.args[0] for call in stream.read_at.call_args_list) == 2 * 4600
+
+
 def test_only_the_header_is_read():
     content, file = with_notes(wav_bytes(voice(5)), 100_001), mock.Mock()
     file.read_at.side_effect = lambda length, offset: content[offset : offset + length]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -87,15 +87,16 @@ def denoise(audio: DataFrame, deviations: float = GATE_DEVIATIONS) -> DataFrame:
 def denoise_files(files: DataFrame, deviations: float = GATE_DEVIATIONS) -> tuple[DataFrame, DataFrame | None]:
     """``denoise`` in two parts: the blocks that come in order from the task that reads their file, and any others.
 
-    Such a task finds the file's gate and applies it, so the audio is read once and never shuffled.
+    Such a task finds the file's gate and applies it, so the audio is never shuffled. It reads a located file twice,
+    and holds only one range of it.
     """
     whole, long = split_long(files)
     spread = None if long is None or long.isEmpty() else _denoise_spread(long, deviations)
     return analyse_files(whole, GATE_TILES, partial(denoise_tiles, deviations=deviations), _CLEANED), spread
 
 
-def denoise_tiles(tiles: list[Tile], deviations: float = GATE_DEVIATIONS) -> Iterator[dict]:
-    """The denoised block of each of one signal's ``GATE_TILES``."""
+def denoise_tiles(tiles: Iterable[Tile], deviations: float = GATE_DEVIATIONS) -> Iterator[dict]:
+    """The denoised block of each of one signal's ``GATE_TILES``, which are gone through twice."""
     windows, means, variances = map(np.array, zip(*filter(None, map(_levels, tiles)), strict=True))
     mean = np.average(means, axis=0, weights=windows)
     gate = mean + deviations * np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=windows))

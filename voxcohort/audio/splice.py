@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ from voxcohort.functions.numeric import quotient
 from voxcohort.operators.ordered import Ordered, row_number, running_sum, whole_group
 from voxcohort.operators.skew import join_in_place
 from voxcohort.operators.voices import SEGMENT_KEY, along_segments
-from voxcohort.runtime import lookup_table, materialize
+from voxcohort.runtime import lookup_table, materialize, task_count
 from voxcohort.sources.wav import block_columns, read_samples
+from voxcohort.sources.wav_ranges import RANGE_BYTES, read_cuts
 
 Finish = Callable[[DataFrame], DataFrame]
 """What becomes of the blocks of whole signals, such as writing or embedding them."""
@@ -52,14 +53,14 @@ def splice_files(files: DataFrame, cuts: DataFrame, keys: Sequence[str], finish:
 
     The cut lists go to the files, and the task that reads a file slices it. So no audio is shuffled, and
     a signal's blocks come out together and in order. Zeros follow the cuts up to ``n_instants``; a signal
-    without instants gets one empty block.
+    without instants gets one empty block. Of a located file only the cuts are read, and its signals are
+    shared out among all tasks.
     """
-    lists = (
-        cuts.groupBy("rec_id", F.struct(*keys).alias("keys"), "n_instants")
-        .agg(cut_list().alias("cuts"))
-        .groupBy("rec_id")
-        .agg(F.collect_list(F.struct("keys", "n_instants", "cuts")).alias("signals"))
-    )
+    planned = cuts.groupBy("rec_id", F.struct(*keys).alias("keys"), "n_instants").agg(cut_list().alias("cuts"))
+    schema = f"{cuts.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}"
+    if "wav_file" in files.columns:
+        return finish(_read_signals(planned.join(files.select("rec_id", "wav_file"), "rec_id"), schema))
+    lists = planned.groupBy("rec_id").agg(F.collect_list(F.struct("keys", "n_instants", "cuts")).alias("signals"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content, signals in (row for batch in batches for row in zip(*batch.columns, strict=True)):
@@ -67,17 +68,37 @@ def splice_files(files: DataFrame, cuts: DataFrame, keys: Sequence[str], finish:
             for signal in signals:
                 length, step = signal["n_instants"].as_py(), 2 * channels
                 pcm = b"".join(samples[start * step : stop * step] for _, start, stop in signal["cuts"].as_py())
-                padded, empty = pcm.ljust(length * step, b"\0"), [*np.int32([[rate], [channels]]), [0], [0], [b""]]
-                for blocks in block_columns(rate, channels, length, padded) if length else [empty]:
-                    owner = [pa.repeat(signal["keys"][key], len(blocks[0])) for key in keys]
-                    yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
+                padded = pcm.ljust(length * step, b"\0")
+                yield from _signal_blocks(signal["keys"], rate, channels, length, [(0, padded)])
 
-    schema = f"{cuts.select(*keys).schema.toNullable().toDDL()}, {BLOCK_SCHEMA}"
     return join_in_place(
         files, lists, "rec_id", lambda listed: finish(listed.select("wav_bytes", "signals").mapInArrow(cut, schema))
     )
 
 
+def _read_signals(planned: DataFrame, schema: str) -> DataFrame:
+    limit = RANGE_BYTES.of(planned)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, *cells in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            file, length, cuts = (cell.as_py() for cell in cells)
+            pieces = read_cuts(file, [(start, stop) for _, start, stop in cuts], length, limit)
+            yield from _signal_blocks(keys, file["rate"], file["channels"], length, pieces)
+
+    signals = planned.select("keys", "wav_file", "n_instants", "cuts")
+    return signals.repartition(task_count(planned.sparkSession), "keys").mapInArrow(read, schema)
+
+
+def _signal_blocks(
+    keys: pa.StructScalar, rate: int, channels: int, length: int, pieces: Iterable[tuple[int, bytes]]
+) -> Iterator[pa.RecordBatch]:
+    """The blocks of one signal, from pieces of its samples that each come with their first instant."""
+    parts = (part for origin, pcm in pieces for part in block_columns(rate, channels, length, pcm, origin))
+    for blocks in parts if length else [[*np.int32([[rate], [channels]]), [0], [0], [b""]]]:
+        owner = [pa.repeat(value, len(blocks[0])) for value in keys.values()]
+        yield pa.record_batch([*owner, *blocks], [*keys, *BLOCK_COLUMNS])
+
+
 def splice(blocks: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``splice_files``, for audio that is already a block table, and without padding.
 

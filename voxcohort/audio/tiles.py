@@ -21,7 +21,7 @@ from voxcohort.audio.blocks import block_length, cut_pcm, signal_keys, to_mono
 from voxcohort.functions.numeric import quotient
 from voxcohort.runtime import INSTANTS_PER_TILE, has_many_files, task_count, use_all_cores
 from voxcohort.sources.wav import decode, read_samples
-from voxcohort.sources.wav_ranges import plan_ranges, read_instants
+from voxcohort.sources.wav_ranges import RANGE_BYTES, plan_ranges, read_instants, split_outsized
 
 # A file of more tiles than this would hold up a scan that has only a few tasks per core.
 _TILES_IN_PLACE = 32
@@ -72,6 +72,23 @@ class Tile:
         return [replace(self, start=start, stop=min(start + span, self.stop)) for start in starts]
 
 
+@dataclass(frozen=True)
+class _StoredTiles:
+    """All tiles of a located file. Each time they are gone through, they are read a range at a time."""
+
+    file: dict
+    tiling: Tiling
+    limit: int
+    range_bytes: int
+
+    def __iter__(self) -> Iterator[Tile]:
+        rate, channels, n_instants = (self.file[name] for name in _FORMAT)
+        span = self.tiling.span(rate, self.limit)
+        stride = span * max(1, self.range_bytes // (2 * channels * span))
+        for start in range(0, n_instants, stride):
+            yield from _read_tiles(self.file, start, min(start + stride, n_instants), self.tiling, self.limit)
+
+
 Analysis = Callable[..., dict | None]
 """Maps a ``Tile`` to equally long result columns, or to ``None`` if it gives no rows."""
 
@@ -101,7 +118,12 @@ def analyse_tiles(
 
 
 def split_long(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The files to analyse where they are read, and the blocks of any that could hold up a scan of few files."""
+    """The files to analyse where they are read, and the audio of any that could hold up the others.
+
+    The sizes of located files are known beforehand. Files held in rows are only checked in a scan of few files.
+    """
+    if "wav_file" in files.columns:
+        return split_outsized(files)
     if has_many_files(files):
         return files, None
     is_long = F.length("wav_bytes") > 2 * INSTANTS_PER_TILE.of(files) * _TILES_IN_PLACE
@@ -116,14 +138,18 @@ def analyse_files(
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """As ``analyse_tiles``, but ``analyse`` gets all the tiles of a readable file, in the task that reads it."""
-    limit = INSTANTS_PER_TILE.of(files)
+    limit, range_bytes = INSTANTS_PER_TILE.of(files), RANGE_BYTES.of(files)
 
-    def of_file(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
+    def tiles_of(batch: pa.RecordBatch, row: int) -> Iterable[Tile] | None:
+        if "wav_file" in batch.schema.names:
+            file = batch["wav_file"][row].as_py()
+            return _StoredTiles(file, tiling, limit, range_bytes) if file["n_instants"] else None
         rate, channels, n_instants, pcm = read_samples(batch["wav_bytes"][row]) or (0, 0, 0, None)
-        if not n_instants:
-            return []
-        whole = Tile(rate, channels, n_instants, 0, n_instants, 0, pcm)
-        return analyse(whole.split(tiling, limit), *[batch[name][row].as_py() for name in extra])
+        return Tile(rate, channels, n_instants, 0, n_instants, 0, pcm).split(tiling, limit) if n_instants else None
+
+    def of_file(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
+        tiles = tiles_of(batch, row)
+        return [] if tiles is None else analyse(tiles, *[batch[name][row].as_py() for name in extra])
 
     return _with_keys(files, [name for name in signal_keys(files) if name not in extra], of_file, schema)
 
@@ -157,16 +183,20 @@ def _analyse_ranges(
 
     def of_range(batch: pa.RecordBatch, row: int) -> Iterable[dict | None]:
         file, start, stop = (batch[name][row].as_py() for name in ("wav_file", "range_start", "range_stop"))
-        context = tiling.context(file["rate"])
-        origin = max(start - context, 0)
-        pcm = read_instants(file, origin, min(stop + context, file["n_instants"]))
-        tiles = Tile(*[file[name] for name in _FORMAT], start, stop, origin, pcm).split(tiling, limit)
+        tiles = _read_tiles(file, start, stop, tiling, limit)
         return (analyse(tile, *[batch[name][row] for name in extra]) for tile in tiles)
 
     ranges = plan_ranges(files, F.lit(tiling.span(F.col("wav_file.rate"), limit)))
     return _with_keys(ranges, keys, of_range, schema)
 
 
+def _read_tiles(file: dict, start: int, stop: int, tiling: Tiling, limit: int) -> list[Tile]:
+    context = tiling.context(file["rate"])
+    origin = max(start - context, 0)
+    pcm = read_instants(file, origin, min(stop + context, file["n_instants"]))
+    return Tile(*[file[name] for name in _FORMAT], start, stop, origin, pcm).split(tiling, limit)
+
+
 def _with_keys(
     rows: DataFrame, keys: Sequence[str], results: Callable[[pa.RecordBatch, int], Iterable[dict | None]], schema: str
 ) -> DataFrame:

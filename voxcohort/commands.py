@@ -31,7 +31,7 @@ from voxcohort.sources.listing import list_files
 from voxcohort.sources.paths import absolute
 from voxcohort.sources.store import publish, read_parquet, read_result_texts, save_results
 from voxcohort.sources.tables import MODEL_COLUMNS, SCHEMAS, read_subject_table, read_wave, stream_table
-from voxcohort.sources.wav import locate_recordings, read_recordings, with_file_ids
+from voxcohort.sources.wav import locate_recordings, with_file_ids
 from voxcohort.sources.workbooks import read_workbooks
 from voxcohort.streaming import jobs
 from voxcohort.study import BASELINE, FOLLOWUP, SEED, Wave
@@ -44,7 +44,7 @@ def _listed_audio(
     spark: SparkSession, worklists: Sequence[str], audio: str, wave: str, denoised: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     pattern = DENOISED_SUBJECT if denoised else RECORDING_SUBJECT
-    return read_worklists(spark, list(worklists), audio), read_recordings(spark, audio, wave, subject_pattern=pattern)
+    return read_worklists(spark, list(worklists), audio), locate_recordings(spark, audio, wave, subject_pattern=pattern)
 
 
 def _by_recording(spark: SparkSession, table: str, audio: str, catalogue: str | None) -> DataFrame:
@@ -67,7 +67,7 @@ def _cohort(spark: SparkSession, table: str, wave: WaveName, targets: Sequence[s
 
 def audit(spark: SparkSession, audio: str, output: str) -> DataFrame:
     """Check every file in a folder for damage and save its format and amplitude range as CSV."""
-    return save_results(corpus.amplitude_audit(read_recordings(spark, audio, wave="")), output)
+    return save_results(corpus.amplitude_audit(locate_recordings(spark, audio, wave="")), output)
 
 
 def decode(spark: SparkSession, audio: str, output: str) -> DataFrame:
@@ -92,7 +92,7 @@ def find_speakers(
     """Find the speech segments and speaker turns of the recordings in a folder, optionally with ONNX networks."""
     speech = onnx_model(absolute(spark, speech_model)) if speech_model else None
     speaker = onnx_model(absolute(spark, speaker_model)) if speaker_model else spectrum_model
-    recordings = read_recordings(spark, audio, wave="")
+    recordings = locate_recordings(spark, audio, wave="")
     return isolation.find_speakers(recordings, output, speech, speaker, threshold, dimensions)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from voxcohort.audio.blocks import FULL_SCALE, mono_samples, with_levels
 from voxcohort.audio.denoise import denoise_files
+from voxcohort.audio.tiles import Tile, Tiling, analyse_tiles
 from voxcohort.functions.names import file_name, subject_of
 from voxcohort.functions.numeric import quotient
 from voxcohort.operators.blobs import (
@@ -28,7 +29,7 @@ from voxcohort.operators.skew import join_in_place
 from voxcohort.runtime import largest_group, lookup_table, materialize, task_count
 from voxcohort.sources.files import listed_recordings, worklist_entries
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import decode, describe, read_samples, write_wavs
+from voxcohort.sources.wav import audio_column, decode, describe, read_samples, write_wavs
 
 # Checking a corpus of recordings and storing it as blocks.
 
@@ -51,8 +52,14 @@ def file_status() -> Column:
 def amplitude_audit(recordings: DataFrame) -> DataFrame:
     """Each recording's status, format and the range of its raw samples, as shares of the greatest 16-bit value.
 
-    Finding extremes is quicker than reading the file, so this is a single scan without tiles or a shuffle.
+    Finding extremes is quicker than reading the file, so files held in rows take a single scan without a shuffle.
+    Located files are read in ranges, whose extremes and sums are combined.
     """
+    reported = ["rec_id", "file_path", file_status().alias("status"), *_AUDITED.names]
+    if "wav_file" in recordings.columns:
+        levels = _amplitudes(recordings.select("rec_id", "wav_file"))
+        described = describe(recordings).withColumn("seconds", F.col("n_instants") / F.col("rate"))
+        return described.join(levels, "rec_id", "left").select(reported)
 
     def inspect(cell: pa.Scalar) -> tuple | None:
         if not (wav := read_samples(cell)):
@@ -69,10 +76,23 @@ def amplitude_audit(recordings: DataFrame) -> DataFrame:
     return (
         recordings.withColumns({"size": F.length("wav_bytes"), "found": inspected("wav_bytes")})
         .select("*", "found.*")
-        .select("rec_id", "file_path", file_status().alias("status"), *[field.name for field in _AUDITED])
+        .select(reported)
     )
 
 
+def _amplitudes(audio: DataFrame) -> DataFrame:
+    def measure(tile: Tile) -> dict:
+        samples = np.frombuffer(tile.pcm, "<i2").reshape(-1, tile.channels)
+        own = samples[tile.start - tile.origin : tile.stop - tile.origin]
+        return {"low": [int(own.min())], "high": [int(own.max())], "total": [own.sum(dtype=np.int64)], "n": [own.size]}
+
+    anywhere = Tiling(step=lambda rate: rate, context=lambda _rate: 0)
+    tiles = analyse_tiles(audio, anywhere, measure, "low bigint, high bigint, total bigint, n bigint")
+    levels = {"min": F.min("low"), "max": F.max("high"), "mean": F.sum("total") / F.sum("n")}
+    shares = [(level / (FULL_SCALE - 1)).alias(f"{name}_amplitude") for name, level in levels.items()]
+    return tiles.groupBy("rec_id").agg(*shares)
+
+
 def store_blocks(recordings: DataFrame, folder: str) -> DataFrame:
     """Store the one-second ``blocks`` of all recordings and the ``rejected`` files that gave none.
 
@@ -135,7 +155,7 @@ def denoise_corpus(worklists: DataFrame, recordings: DataFrame, folder: str) ->
 
 
 def _write_denoised(folder: str, named: DataFrame) -> DataFrame:
-    in_place, spread = denoise_files(named.select(F.explode("names").alias("output_name"), "wav_bytes"))
+    in_place, spread = denoise_files(named.select(F.explode("names").alias("output_name"), audio_column(named)))
     write = partial(write_wavs, folder=folder, totals=["energy_in", "energy_out"])
     written = write(in_place, in_order=True)
     return written if spread is None else written.unionByName(write(spread))

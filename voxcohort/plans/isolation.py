@@ -20,14 +20,14 @@ from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, Voices
 from voxcohort.runtime import literal_table, lookup_table, materialize
 from voxcohort.sources.files import listed_recordings, worklist_entries, write_worklist
 from voxcohort.sources.store import StoredTable, publish
-from voxcohort.sources.wav import describe, write_wavs
+from voxcohort.sources.wav import audio_column, describe, write_wavs
 
 # Segments, voice vectors and turns straight from the audio, for a corpus that no diarizer has seen.
 
 
 def readable_formats(recordings: DataFrame) -> DataFrame:
     """The ``rec_id`` and format of every readable recording."""
-    return describe(recordings.select("rec_id", "wav_bytes")).where(F.col("rate").isNotNull())
+    return describe(recordings.select("rec_id", audio_column(recordings))).where(F.col("rate").isNotNull())
 
 
 def clips_of_segments(
@@ -52,7 +52,7 @@ def find_speakers(
     network scores above the ``threshold``, or without one where the energy is high. Pass both networks for
     results of study quality; the speaker network must have ``dimensions`` outputs.
     """
-    audio = recordings.select("rec_id", "wav_bytes")
+    audio = recordings.select("rec_id", audio_column(recordings))
     if speech_network:
         intervals = speech_runs(speech_probabilities(audio, speech_network), threshold)
     else:
@@ -154,7 +154,7 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
     problem = F.when(F.col("rate").isNull(), "unreadable").otherwise(route.nothing_found)
     rejected = literal_table(recordings.sparkSession, [], "rec_id bigint, file_path string, problem string")
     for batch in written.pending_batches(recordings, wanted):
-        described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", "wav_bytes")))
+        described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", audio_column(batch))))
         found = route.find_cuts(described.where(F.col("rate").isNotNull()))
         cuts = materialize(found.withColumn("output_name", route.output_name))
         digests = write_cuts(batch, cuts, f"{folder}/audio")
@@ -240,9 +240,9 @@ def isolate_from_audio(worklists: DataFrame, recordings: DataFrame, listener: Li
 
 def _listen(batch: DataFrame, listener: Listener, audio_folder: str) -> DataFrame:
     """Write the audio of a batch of recordings and return their rows for the table of finished ones."""
-    described = describe(batch.select("rec_id", "wave", "subject", "wav_bytes"))
+    described = describe(batch.select("rec_id", "wave", "subject", audio_column(batch)))
     formats = lookup_table(described.where(F.col("rate").isNotNull()))
-    scores = speech_probabilities(batch.select("rec_id", "wav_bytes"), listener.speech_network)
+    scores = speech_probabilities(batch.select("rec_id", audio_column(batch)), listener.speech_network)
     segments = materialize(speech_runs(scores, listener.threshold))
     embedded = embed_segments(batch, segments, formats, listener.speaker_network)
     vectors = materialize(embedded.select(*SEGMENT_KEY, "embedding"))

@@ -21,6 +21,11 @@ def scanned_path() -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def hidden_below(root: str) -> Column:
+    """Whether a ``file_path`` has a name or folder below an ``absolute`` root that starts with a dot or underscore."""
+    return F.substr("file_path", F.lit(len(root) + 1)).rlike(r"/[._]")
+
+
 def read_files(spark: SparkSession, folder: str, suffix: str = "", hidden: bool = False) -> DataFrame:
     """``file_path`` and ``content`` of the files below ``folder`` that end in ``suffix``.
 
@@ -35,7 +40,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "", hidden: bool
                 yield pa.record_batch({"file_path": [path], "content": [stream.read()]})
 
     root = absolute(spark, folder)
-    is_hidden = F.substr("file_path", F.lit(len(root) + 1)).rlike(r"/[._]")
+    is_hidden = hidden_below(root)
     ordinary = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")

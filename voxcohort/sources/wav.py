@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from voxcohort.audio.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA
 from voxcohort.functions.names import RECORDING_SUBJECT, subject_of
 from voxcohort.runtime import materialize, task_count
-from voxcohort.sources.files import read_files
+from voxcohort.sources.files import hidden_below, read_files
 from voxcohort.sources.listing import list_files
 from voxcohort.sources.paths import absolute, locate
 from voxcohort.sources.wav_ranges import opened, plan_ranges, read_instants
@@ -54,7 +54,8 @@ def locate_recordings(
     def header(paths: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.array(map(read_header, paths.to_pylist(), sizes.to_pylist()), _HEADER)
 
-    files = list_files(spark, folder).where(F.col("file_path").endswith(suffix))
+    wanted = F.col("file_path").endswith(suffix) & ~hidden_below(absolute(spark, folder))
+    files = list_files(spark, folder).where(wanted)
     located = F.struct(F.col("file_path").alias("path"), "size", "header.*").alias("wav_file")
     described = files.withColumn("header", header("file_path", "size"))
     return materialize(described.select(*_identity(spark, folder, wave, subject_pattern), located))

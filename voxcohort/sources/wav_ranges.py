@@ -7,7 +7,7 @@ shuffled, and no task holds more of a file than one range.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -49,8 +49,43 @@ def plan_ranges(files: DataFrame, unit: Column) -> DataFrame:
 
 def read_instants(file: dict, start: int, stop: int) -> memoryview:
     """The sample bytes of a ``wav_file`` from instant ``start`` up to ``stop``."""
+    with opened(file["path"]) as stream:
+        return memoryview(_read(stream, file, start, stop))
+
+
+def read_cuts(file: dict, cuts: Iterable[tuple[int, int]], n_instants: int, limit: int) -> Iterator[tuple[int, bytes]]:
+    """The instants of some ``cuts`` run together, and then silence up to ``n_instants``. Nothing else is read.
+
+    They come in pieces of whole seconds and about ``limit`` bytes, each with its first instant in the new signal.
+    """
     step = 2 * file["channels"]
+    stride = file["rate"] * max(1, limit // (step * file["rate"]))
+    origin, held = 0, bytearray()
     with opened(file["path"]) as stream:
-        if stream.size() != file["size"]:
-            raise OSError(f"{file['path']} has changed since its header was read")
-        return memoryview(stream.read_at((stop - start) * step, file["samples_at"] + start * step))
+        for start, stop in cuts:
+            while start < stop:
+                reached = min(stop, start + stride - len(held) // step)
+                held += _read(stream, file, start, reached)
+                start = reached
+                if len(held) == stride * step:
+                    yield origin, bytes(held)
+                    origin, held = origin + stride, bytearray()
+    for first in range(origin, n_instants, stride):
+        yield first, bytes(held).ljust(min(stride, n_instants - first) * step, b"\0")
+        held.clear()
+
+
+def split_outsized(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary files, dealt to the tasks, and those that exceed both a range and one core's share of all bytes."""
+    spark, limit, size = files.sparkSession, RANGE_BYTES.of(files), F.col("wav_file.size")
+    count, total = (value or 0 for value in files.agg(F.count("*"), F.sum(size)).first())
+    outsized = size > max(limit, total // spark.sparkContext.defaultParallelism)
+    tasks = max(task_count(spark), min(count, total // limit))
+    return files.where(~outsized).repartition(tasks, "wav_file.path"), files.where(outsized)
+
+
+def _read(stream: pa.NativeFile, file: dict, start: int, stop: int) -> bytes:
+    if stream.size() != file["size"]:
+        raise OSError(f"{file['path']} has changed since its header was read")
+    step = 2 * file["channels"]
+    return stream.read_at((stop - start) * step, file["samples_at"] + start * step)
