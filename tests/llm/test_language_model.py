@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_ROWS, ascii_words, documents, prose
 from tests.support import limits, tuples
 from voxcohort.llm.hidden_markov import Counts, HiddenMarkov
-from voxcohort.llm.language_model import LOOKUP_TOKENS, first_preferences, train_language_model
+from voxcohort.llm.language_model import LOOKUP_TOKENS, first_preferences, train_and_score, train_language_model
 from voxcohort.llm.queries import language_model_scores
 from voxcohort.llm.token_blocks import BLOCK_BYTES, SHARD_TOKENS
 
@@ -128,10 +128,18 @@ def test_odd_rows_score_as_token_by_token(odd_docs, any_size):
     assert Counter(row[:3] for row in scored) == Counter(row[:3] for row in expected)
 
 
+def test_training_and_scoring_together_lose_no_row_whose_condition_is_null(odd_docs):
+    model, scored = train_and_score(odd_docs, F.col("doc_id") != 6, states=2, passes=1)
+    plain = PlainModel([text for doc_id, text, *_ in ODD_ROWS if doc_id not in (6, None)], states=2, passes=1)
+    assert_scores(tuples(scored), [(doc_id, *plain.scores(text)) for doc_id, text, *_ in ODD_ROWS])
+    assert model.train_tokens == plain.seen.total()
+
+
 def test_empty_tables(spark, no_docs):
     model = train_language_model(no_docs, passes=1)
     assert_scores(tuples(model.score(documents(spark, ["two words"]))), [(0, 3, 0, 0.0, 0.0)])
     assert model.score(no_docs).collect() == []
+    assert train_and_score(no_docs, F.lit(True), passes=1)[1].collect() == []
 
 
 def test_report_predicts_held_out_texts_better_than_unigrams(spark, study_folder):

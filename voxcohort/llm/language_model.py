@@ -12,7 +12,8 @@ shuffling them and changes no score.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxcohort.llm.hidden_markov import HiddenMarkov
@@ -112,7 +113,9 @@ class LanguageModel:
         or empty text consists of its end token, and a long one is scored whole. An empty table gives no rows.
         """
         blocks = token_blocks(docs)
-        texts, lists = _placed(blocks, self.shards, shard_count(blocks))
+        return self._score_placed(*_placed(blocks, self.shards, shard_count(blocks)))
+
+    def _score_placed(self, texts: DataFrame, lists: _Lists) -> DataFrame:
         scores = partial(_scores, _smoothed(self.train_tokens, self.distinct))
         return _for_each_block(self, texts, lists, scores, _SCORE_SCHEMA)
 
@@ -131,30 +134,55 @@ def train_language_model(docs: DataFrame, states: int = 8, passes: int = 4, seed
     Beyond rounding, the model depends neither on the partitioning nor on any size limit. Repeated rows count as often
     as they occur. Without training texts, every token is the unseen one and has probability 1.
     """
+    with _kept_in_place(docs) as (texts, lists, shards):
+        return _baum_welch(texts, lists, shards, states, passes, seed)
+
+
+def train_and_score(
+    docs: DataFrame, trains: Column, states: int = 8, passes: int = 4, seed: int = 42
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of the rows for which ``trains`` is true, and its scores of all rows, also where ``trains`` is null.
+
+    The results are those of ``train_language_model`` followed by ``score``. But the training texts are scored where
+    the passes left them, so no text is split or shuffled twice.
+    """
+    trains = F.coalesce(trains, F.lit(False))
+    with _kept_in_place(docs.where(trains)) as (texts, lists, shards):
+        model = _baum_welch(texts, lists, shards, states, passes, seed)
+        of_training = materialize(model._score_placed(texts, lists))
+    return model, of_training.union(model.score(docs.where(~trains)))
+
+
+@contextmanager
+def _kept_in_place(docs: DataFrame) -> Iterator[tuple[DataFrame, _Lists, int]]:
+    """The placed blocks of some training texts, and the number of shards that their vocabulary needs."""
     blocks = token_blocks(docs)
     shards = shard_count(blocks)
     texts, lists = _placed(blocks, shards, shards)
     # Caching keeps their partitioning for all passes. What a lost executor held is rebuilt from the stored blocks.
     cached = [rows.persist(StorageLevel.DISK_ONLY) for rows in (texts, lists.rows)]
+    try:
+        yield texts, lists, shards
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
 
+def _baum_welch(texts: DataFrame, lists: _Lists, shards: int, states: int, passes: int, seed: int) -> LanguageModel:
     def first_guess(asked: pa.Table) -> pa.Table:
         return _first_shard(asked, states, seed)
 
     def update(shard: pa.Table, expected: pa.Table) -> pa.Table:
         return _updated_shard(shard, expected, states)
 
-    try:
-        counted = lists.rows.groupBy("shard", "copy").applyInArrow(first_guess, _SHARD_SCHEMA)
-        model = LanguageModel.of(counted, shards, states)
-        for _ in range(passes):
-            expected = _for_each_block(model, texts, lists, _expectations, _EXPECTED_SCHEMA)
-            sides = model.vocabulary.drop("weights", "sums"), expected
-            by_shard, received = (rows.repartition(shards, "shard").groupBy("shard") for rows in sides)
-            model = LanguageModel.of(by_shard.cogroup(received).applyInArrow(update, _SHARD_SCHEMA), shards, states)
-        return model
-    finally:
-        for rows in cached:
-            rows.unpersist()
+    counted = lists.rows.groupBy("shard", "copy").applyInArrow(first_guess, _SHARD_SCHEMA)
+    model = LanguageModel.of(counted, shards, states)
+    for _ in range(passes):
+        expected = _for_each_block(model, texts, lists, _expectations, _EXPECTED_SCHEMA)
+        sides = model.vocabulary.drop("weights", "sums"), expected
+        by_shard, received = (rows.repartition(shards, "shard").groupBy("shard") for rows in sides)
+        model = LanguageModel.of(by_shard.cogroup(received).applyInArrow(update, _SHARD_SCHEMA), shards, states)
+    return model
 
 
 def first_preferences(tokens: list[bytes], states: int, seed: int) -> np.ndarray:

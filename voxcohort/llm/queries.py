@@ -20,7 +20,7 @@ from voxcohort.llm.corpus import (
 )
 from voxcohort.llm.decontamination import mark_contaminated
 from voxcohort.llm.exact_dedup import mark_exact_duplicates
-from voxcohort.llm.language_model import train_language_model
+from voxcohort.llm.language_model import train_and_score
 from voxcohort.llm.mixing import plan_mix
 from voxcohort.llm.personal_data import DISCOVERED, SEED_FORMS, find_personal_data
 from voxcohort.llm.quality import train_quality_model
@@ -88,9 +88,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a hidden Markov and a unigram model; a tenth is held out of both."""
     docs = spark.read.schema(SCHEMAS["documents"]).parquet(f"{folder}/documents.parquet")
-    model = train_language_model(docs.where(~held_out(10, 0)))
+    model, scores = train_and_score(docs, ~held_out(10, 0))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    scores = model.score(docs)
     return scores.select("doc_id", held_out(10, 0), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
