@@ -13,7 +13,7 @@ from voxcohort.learning import splits
 from voxcohort.learning.neighbours import nearest_neighbours
 from voxcohort.learning.preprocessing import feature_statistics
 from voxcohort.learning.sets import ABSENT, HOLDOUT, CaseBlock, Design, TrainingSets
-from voxcohort.learning.smote import Oversampler
+from voxcohort.learning.smote import NEIGHBOUR_RECALL, Oversampler
 from voxcohort.plans import transforms
 from voxcohort.runtime import CELLS_PER_TASK, ROWS_PER_TASK, VECTORS_PER_CELL
 from voxcohort.sources.store import read_parquet
@@ -193,6 +193,26 @@ def test_approximate_neighbours_stay_within_their_slack(spark, dimensions):
     assert 1.001 < sum(found) / exact_distances(vectors).sum() <= 1.05
 
 
+def recall_of(found, vectors):
+    return np.mean(np.reshape(found, (-1, 3)) <= exact_distances(vectors).reshape(-1, 3)[:, -1:] + 1e-9)
+
+
+def test_approximate_neighbours_reach_a_recall_that_the_slack_alone_misses(spark):
+    draw = np.random.default_rng(11)
+    groups = [draw.normal(size=(1500, 120)), draw.normal(size=(1500, 6)), draw.integers(3, size=(900, 5)).astype(float)]
+    with limits(spark, {VECTORS_PER_CELL: 100}):
+        (by_distance,) = neighbours_of(spark, groups[:1], slack=0.05)
+        found = neighbours_of(spark, groups, slack=0.05, recall=NEIGHBOUR_RECALL)
+    wide, narrow, tied = map(recall_of, found, groups)
+    assert recall_of(by_distance, groups[0]) < 0.9 <= min(wide, narrow, tied)
+    assert narrow < 1
+
+
+def test_a_recall_above_one_is_refused(spark):
+    with pytest.raises(ValueError, match="recall"):
+        neighbours_of(spark, [np.eye(2)], slack=0.05, recall=90)
+
+
 def test_synthetic_cases_lie_between_near_minority_cases_and_balance_the_classes(spark, study):
     features, labels = study
     zeros = {"two_zeros": 2, "single_one": 59, "nearly_even": 26}

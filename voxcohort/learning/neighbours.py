@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcohort.functions.numeric import uniform_draw
@@ -29,15 +29,22 @@ _POINT_KEY = ["group", "row_id"]
 _QUERIES_AT_ONCE = 256
 _LLOYD_PASSES = 3
 _AUDITED_POINTS = 400
+# Distances that differ by less than this share are tied; blocks round them differently.
+_TIED = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, sizes: Mapping[int, int], k: int, slack: float = 0.0, recall: float = 0.0
+) -> DataFrame:
     """Up to ``k`` rows per point that ``asks``, with ``position``, ``neighbour_row_id`` and the true ``distance``.
 
     ``points`` has an integer ``group``, a ``row_id``, a ``vector`` and that flag; ``sizes`` counts each group.
     The search is exact unless there is ``slack``: the share by which a group's total distance may
-    exceed the exact one. Then an exact search for a sample shows how few cells a point needs to visit.
+    exceed the exact one. Then an exact search for a sample shows how few cells a point needs to visit
+    to stay within it, and to find at least the share ``recall`` of its true neighbours or others tied with them.
     """
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must be between 0 and 1")
     if max(sizes.values(), default=0) <= VECTORS_PER_CELL.of(points):
         groups = points.withColumn("probe", F.lit(0)).repartitionById(task_count(points.sparkSession), "group")
         found = groups.groupBy("group").applyInArrow(
@@ -54,7 +61,7 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, slac
     at_home = materialize(_nearest(cells.search(asking.withColumn("probe", F.lit(0)), k), k))
     reach = at_home.where(F.col("position") == k).select(*_POINT_KEY, F.col("distance").alias("reach"))
     searchers = asking.join(reach, _POINT_KEY, "left").fillna(np.inf, ["reach"])
-    probes = _probes_needed(cells, searchers, at_home, k, slack) if slack else {}
+    probes = _probes_needed(cells, searchers, at_home, k, slack, recall)
     return _nearest(at_home.unionByName(cells.search(cells.visits(searchers, probes), k)), k).drop("probe")
 
 
@@ -68,21 +75,30 @@ def _sampled(expected: Mapping[int, float], sizes: Mapping[int, int], seed: int)
     return uniform_draw(seed, *_POINT_KEY) < constant(shares, "array<double>")[F.col("group")]
 
 
-def _probes_needed(cells: _Cells, searchers: DataFrame, at_home: DataFrame, k: int, slack: float) -> dict[int, int]:
-    """Per group, the fewest other cells to visit that keep an audited sample within half the slack."""
+def _probes_needed(
+    cells: _Cells, searchers: DataFrame, at_home: DataFrame, k: int, slack: float, recall: float
+) -> dict[int, int]:
+    """Per group, the fewest other cells to visit with which an audited sample uses half the slack and misses allowed.
+
+    The other halves are the margin for sampling error. Visiting every cell within reach is exact, so it always does.
+    """
     sizes = dict(searchers.groupBy("group").count().collect())
     audited = _sampled(dict.fromkeys(sizes, _AUDITED_POINTS), sizes, SEED + 1)
     found = at_home.where(audited).unionByName(cells.search(cells.visits(searchers.where(audited), {}), k))
     most = max(map(len, cells.centres.values()))
-    options = F.lit([0, *[1 << bit for bit in range(most.bit_length() + 1)]])
-    within = found.withColumn("probes", F.explode(options)).where(F.col("probe") <= F.col("probes"))
-    totals = _nearest(within, k, "probes").groupBy("group", "probes").agg(F.count("*"), F.sum("distance"))
+    options = [0, *[1 << bit for bit in range(most.bit_length() + 1)]]
+    within = found.withColumn("probes", F.explode(F.lit(options))).where(F.col("probe") <= F.col("probes"))
+    furthest = F.max(F.when(F.col("probes") == options[-1], F.col("distance"))).over(Window.partitionBy(*_POINT_KEY))
+    judged = _nearest(within, k, "probes").withColumn("hit", F.col("distance") <= (1 + _TIED) * furthest)
+    totals = judged.groupBy("group", "probes").agg(F.count("*"), F.sum("distance"), F.count_if("hit"))
     outcomes = sorted(map(tuple, totals.collect()))
-    exact = {group: (count, distance) for group, _, count, distance in outcomes}
+    exact = {group: (count, distance) for group, _, count, distance, _ in outcomes}
     return {
         group: probes
-        for group, probes, count, distance in reversed(outcomes)
-        if count == exact[group][0] and distance <= (1 + slack / 2) * exact[group][1]
+        for group, probes, count, distance, hits in reversed(outcomes)
+        if count == exact[group][0]
+        and distance <= (1 + slack / 2) * exact[group][1]
+        and (not recall or count - hits <= (1 - recall) / 2 * count)
     }
 
 

@@ -18,6 +18,9 @@ from voxcohort.learning.sets import ABSENT, CaseBlock, TrainingSets
 from voxcohort.matrices import group_rows, to_lists, to_matrix
 from voxcohort.runtime import lookup_table
 
+# The least share of the true neighbours that an approximate search must find, whatever its slack.
+NEIGHBOUR_RECALL = 0.9
+
 
 @dataclass(frozen=True)
 class Minority:
@@ -68,6 +71,7 @@ class Oversampler:
             {plan["group"]: plan["size"] for plan in self._plans()},
             max((minority.neighbours for minority in self.minorities), default=1),
             self.slack,
+            NEIGHBOUR_RECALL,
         )
 
     def recipes(self) -> DataFrame:
