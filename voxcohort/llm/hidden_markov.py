@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _PIECE_TOKENS = 1024
-# Tokens whose forward probabilities are held at once.
-_GROUP_TOKENS = 1 << 17
+# Tokens whose forward probabilities are held at once. With fewer, a step is too narrow to repay NumPy's cost per call.
+_GROUP_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
