@@ -4,7 +4,8 @@ The cases are binned once and then stay in place. For each level of the next tre
 histograms of all models, the task that receives a model's total picks its cuts, and only those cuts are collected.
 
 A pass costs a Spark job, and 300 trees of depth 6 take 1,800 of them. So a cohort that has been counted and fits one
-task is spread by model instead; see ``by_model``. The sums are exact, and both ways give the very same trees.
+task is spread by model instead; see ``by_model``. So are larger cohorts once they are binned, as long as each model's
+bins fit a task. The sums are exact, and all three ways give the very same trees.
 """
 
 from __future__ import annotations
@@ -34,12 +35,14 @@ from voxcohort.learning.trees import (
     to_bins,
 )
 from voxcohort.matrices import to_lists, to_matrix
-from voxcohort.runtime import materialize, task_count
+from voxcohort.runtime import CELLS_PER_TASK, materialize, task_count
 
 _LEAST_GAIN = 1e-6
 _BLOCK_SCHEMA = "model int, bins binary, labels binary, margins binary"
 # Every pass applies the trees that are newer than the stored log odds, which are stored again after this many.
 _TREES_PER_STORE = 10
+# Growing a model holds three bytes for each bin and this many numbers for each case, in the room of a few matrices.
+_NUMBERS_PER_CASE, _MATRICES_PER_TASK = 12, 3
 
 
 @dataclass(frozen=True)
@@ -109,13 +112,40 @@ def fit_trees_in_cluster(
                 yield _Block(model, to_bins(sample.features, edges[model]), sample.labels, margins).row()
 
     blocks = reduce(DataFrame.union, [rows.mapInArrow(binned, _BLOCK_SCHEMA) for rows in (data.cases, *added)])
-    # Each model's blocks go to its own share of the tasks, so a task sends few histograms, each of many rows.
-    tasks = task_count(blocks.sparkSession)
-    task = F.floor((F.col("model") * tasks + F.pmod(F.xxhash64("bins"), F.lit(tasks))) / len(models)).cast("int")
-    outcomes = boost(CasesInCluster(materialize(blocks.repartitionById(tasks, task)), models), fits, edges)
+    held = max(sum(fit.class_sizes) * (fit.width * 3 // 8 + _NUMBERS_PER_CASE) for fit in fits.values())
+    if held <= _MATRICES_PER_TASK * CELLS_PER_TASK.of(blocks):
+        outcomes = _boost_by_model(blocks, fits, edges)
+    else:
+        # Each model's blocks go to its own share of the tasks, so a task sends few histograms, each of many rows.
+        tasks = task_count(blocks.sparkSession)
+        task = F.floor((F.col("model") * tasks + F.pmod(F.xxhash64("bins"), F.lit(tasks))) / len(models)).cast("int")
+        outcomes = boost(CasesInCluster(materialize(blocks.repartitionById(tasks, task)), models), fits, edges)
     return outcomes, score_in_cluster(data, fits, outcomes)
 
 
+def _boost_by_model(blocks: DataFrame, fits: Mapping[int, Fit], edges: Sequence[np.ndarray]) -> dict[int, Outcome]:
+    """One task grows each model from its bins, which are a small part of the cohort's bytes."""
+    numbers = list(fits)
+
+    def grow(key: tuple[pa.Scalar], own: pa.Table) -> pa.Table:
+        model = key[0].as_py()
+        fit, labels = fits[numbers[model]], np.frombuffer(b"".join(own["labels"].to_pylist()), np.int8)
+        bins = np.frombuffer(b"".join(own["bins"].to_pylist()), np.uint8).reshape(len(labels), -1)
+        outcome = boost(CasesInTask([fit], [bins], [labels]), {model: fit}, [edges[model]])[model]
+        arrays = {name: to_lists(values.reshape(1, -1)) for name, values in vars(outcome.forest).items()}
+        return pa.table({"model": own["model"][:1], "weights": [outcome.weights], **arrays})
+
+    schema = "model int, weights array<double>, feature array<int>, threshold array<double>, leaf array<double>"
+    by_model = blocks.drop("margins").repartitionById(len(fits), "model").groupBy("model")
+    grown, outcomes = by_model.applyInArrow(grow, schema).toArrow(), {}
+    for row, model in enumerate(grown["model"].to_pylist()):
+        fit = fits[numbers[model]]
+        arrays = (grown[name][row].values.to_numpy(False) for name in ("feature", "threshold", "leaf"))
+        forest = Forest(*[values.reshape(fit.model.classifier.trees, -1) for values in arrays])
+        outcomes[numbers[model]] = Outcome(grown["weights"][row].as_py(), fit.prior_log_odds, forest=forest)
+    return outcomes
+
+
 def _edge_cases(fit: Fit, block: CaseBlock) -> np.ndarray:
     """The projected cases of a block that place the fit's bins: an equal random share of each class."""
     sizes, places = np.array(fit.training.trained), block.places[:, fit.set_id]
@@ -199,16 +229,17 @@ class CasesInCluster:
 def fit_trees_in_task(fits: Mapping[int, Fit], samples: Mapping[int, Sample], block: CaseBlock) -> dict[int, Outcome]:
     """Fit models on equally many features, given their whole training samples and the whole cohort."""
     edges = [bin_edges(_edge_cases(fit, block)) for fit in fits.values()]
-    return boost(CasesInTask(list(fits.values()), list(samples.values()), edges), fits, edges)
+    bins = [to_bins(sample.features, own) for sample, own in zip(samples.values(), edges, strict=True)]
+    return boost(CasesInTask(list(fits.values()), bins, [sample.labels for sample in samples.values()]), fits, edges)
 
 
 class CasesInTask:
     """The stacked samples of a few models. Of two siblings only the smaller is summed, and taken from their parent."""
 
-    def __init__(self, fits: Sequence[Fit], samples: Sequence[Sample], edges: Sequence[np.ndarray]):
-        self._rows = BinnedRows(np.vstack(list(map(to_bins, [sample.features for sample in samples], edges))))
-        self._roots = np.repeat(np.arange(len(fits)), [len(sample.labels) for sample in samples])
-        self._labels = np.concatenate([sample.labels for sample in samples])
+    def __init__(self, fits: Sequence[Fit], bins: Sequence[np.ndarray], labels: Sequence[np.ndarray]):
+        self._rows = BinnedRows(np.vstack(bins) if len(bins) > 1 else bins[0])
+        self._roots = np.repeat(np.arange(len(fits)), list(map(len, labels)))
+        self._labels = np.concatenate(labels)
         self._weights = np.array([fit.class_weights for fit in fits])[self._roots, self._labels]
         self._margins = np.array([fit.prior_log_odds for fit in fits])[self._roots]
 
