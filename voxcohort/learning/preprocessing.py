@@ -107,7 +107,7 @@ def _statistics_by_columns(
     table: FeatureTable, set_ids: Sequence[int], n_rows: int, with_information: bool, per_task: int
 ) -> DataFrame:
     def describe(slots: np.ndarray, columns: np.ndarray, rows: pa.Table) -> pa.Table:
-        keys, parts = np.array([rows["shift"], rows["stride"]]), []
+        noise, parts = noise_key(rows["shift"].to_numpy(), rows["stride"].to_numpy(), slots[:, None]), []
         for set_id, labels in zip(set_ids, to_matrix(rows["labels"]).T, strict=True):
             trained = labels != ABSENT
             values = columns.compress(trained, axis=1)
@@ -115,8 +115,7 @@ def _statistics_by_columns(
             information = np.zeros(len(slots))
             if with_information:
                 centred, extent = values - center[:, None], np.where(q3 > q1, q3 - q1, greatest - least)
-                noise = noise_key(*keys[:, trained], slots[:, None])
-                untied = untie(centred, np.abs(centred) + extent[:, None], noise, n_rows)
+                untied = untie(centred, np.abs(centred) + extent[:, None], noise.compress(trained, axis=1), n_rows)
                 information = mutual_information_of_columns(untied, labels[trained])
             found = {"slot": slots, "center": center, "spread": np.where(q3 > q1, q3 - q1, 1.0), "mi": information}
             parts.append(pa.table({"set_id": np.full_like(slots, set_id), **found}).filter(least < greatest))

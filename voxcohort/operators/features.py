@@ -6,7 +6,8 @@ thousand features. So tables are wide only where they are read and written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,9 +19,14 @@ from pyspark.sql.types import StructType
 from voxcohort.functions.names import distinct_names, quoted
 from voxcohort.functions.numeric import finite
 from voxcohort.functions.vectors import constant
-from voxcohort.matrices import to_matrix
+from voxcohort.matrices import from_bytes, to_bytes, to_matrix
 from voxcohort.runtime import CELLS_PER_TASK, task_count
 
+# In place of a feature's slot, the table's other columns.
+_OTHERS = -1
+# An analysis makes a dozen copies of the values that it is given.
+_VALUES_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -117,18 +123,39 @@ def map_columns(
     """Share the features out between tasks, ``at_most`` to each, and call ``analyse(slots, columns, rows)``.
 
     ``columns`` has one feature in each row, with NaN for missing values. ``rows`` holds the table's other columns.
+    A task gets its features one after another, and analyses only a few at a time, or just one if they are long.
     """
-    width = max(1, min(at_most, -(-len(table.names) // task_count(table.rows.sparkSession))))
-    shares = max(1, -(-len(table.names) // width))
-
-    def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        columns = np.ascontiguousarray(to_matrix(rows["features"]).T)
-        return analyse(key[0].as_py() * width + np.arange(len(columns), dtype=np.int32), columns, rows)
-
+    count = len(table.names)
+    width = max(1, min(at_most, -(-count // task_count(table.rows.sparkSession))))
+    shares = max(1, -(-count // width))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if count else ():
+            others, columns = to_bytes(batch.drop_columns("features")), to_matrix(batch["features"]).T
+            slots = np.arange(count, dtype=np.int32)
+            for share in range(shares):
+                own = slots[share * width : (share + 1) * width]
+                keys = [np.full(len(own) + 1, share, np.int32), np.insert(own, 0, _OTHERS)]
+                cells = [others, *[columns[slot].tobytes() for slot in own]]
+                yield pa.record_batch([*keys, cells], ["share", "slot", "cell"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (entry for batch in batches for entry in zip(batch["slot"].to_pylist(), batch["cell"], strict=True))
+        held: dict[int, np.ndarray] = {}
+        for slot, pieces in itertools.groupby(cells, lambda entry: entry[0]):
+            if slot == _OTHERS:
+                rows = pa.concat_tables(from_bytes(cell) for _, cell in pieces).combine_chunks()
+                continue
+            held[slot] = np.frombuffer(b"".join(cell.as_py() for _, cell in pieces))
+            if len(held) * len(rows) >= _VALUES_AT_ONCE or (slot + 1) % width == 0 or slot + 1 == count:
+                yield from analyse(np.array(list(held), np.int32), np.array(list(held.values())), rows).to_batches()
+                held = {}
+
+    # The pieces of every column are put in the same order, which lines them up with those of the other columns.
     return (
-        table.rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        .withColumn("features", F.slice("features", F.col("share") * width + 1, width))
+        table.rows.mapInArrow(cut, "share int, slot int, cell binary")
+        .withColumn("piece", F.monotonically_increasing_id())
         .repartitionById(shares, "share")
-        .groupBy("share")
-        .applyInArrow(run, schema)
+        .sortWithinPartitions("share", "slot", "piece")
+        .mapInArrow(run, schema)
     )
