@@ -27,7 +27,7 @@ def oversampler(subjects):
 
 
 def test_no_features_are_broadcast_to_make_synthetic_cases(oversampler, capsys):
-    oversampler.synthetic_cases().explain()
+    oversampler.tiles().explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "BroadcastExchange" not in plan
 

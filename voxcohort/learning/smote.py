@@ -152,7 +152,7 @@ class Oversampler:
                 for _, recipes, features in blended_cases(tiles, projections):
                     yield recipes.append_column("features", to_lists(features))
 
-        return self.tiles().mapInArrow(interpolate, f"{_RECIPE_SCHEMA}, features array<double>")
+        return materialize(self.tiles()).mapInArrow(interpolate, f"{_RECIPE_SCHEMA}, features array<double>")
 
     def _families(self) -> list[int]:
         """A number for each group, which it shares with those that draw on the same class of the same target."""
