@@ -55,7 +55,8 @@ def wave_changes(baseline: FeatureTable, followup: FeatureTable) -> FeatureTable
         )
         for table, wave, side in ((baseline, BASELINE, "before"), (followup, FOLLOWUP, "after"))
     )
-    changes = before.join(after, "subject_id").select(
+    # Spark takes an array for one number, and so would plan to broadcast a whole wave through the driver.
+    changes = before.join(after.hint("merge"), "subject_id").select(
         "subject_id",
         *[(F.col(f"after_{score}") - F.col(f"before_{score}")).alias(f"{score}_diff") for score in CHANGE_GROUPS],
         F.zip_with("after", "before", lambda later, earlier: later - earlier).alias("features"),
