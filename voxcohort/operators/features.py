@@ -59,8 +59,12 @@ class FeatureTable:
     def values(self, names: Sequence[str]) -> Column:
         """Some of the features as an array, in the order of ``names``."""
         slot_of = {name: slot for slot, name in enumerate(self.names)}
-        features = F.col("features")
-        return F.array(*[features[slot_of[name]] for name in names]).cast("array<double>")
+
+        def pick(features: Column) -> Column:
+            return F.array(*[features[slot_of[name]] for name in names]).cast("array<double>")
+
+        # A filter that Spark pushes down builds ``features`` again wherever it is named, so it is named only once.
+        return F.transform(F.array("features"), pick)[0]
 
     def select(self, names: Sequence[str]) -> FeatureTable:
         """Keep only the features ``names``, in that order."""
