@@ -67,8 +67,14 @@ def bin_edges(features: np.ndarray) -> np.ndarray:
 
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each value's bin, in one byte."""
-    return np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8)
+    """Each value's bin, in one byte. Counting the few edges below it is faster than searching them."""
+    bins, at_once = np.zeros(features.shape, np.uint8), max(1, _CODES_AT_ONCE // (8 * len(edges)))
+    tiled = np.tile(edges.T[:-1], at_once)
+    for start in range(0, len(features), at_once):
+        values, own = features[start : start + at_once].ravel(), bins[start : start + at_once].reshape(-1)
+        for edge in tiled[:, : len(values)]:
+            own += (values > edge).view(np.uint8)
+    return bins
 
 
 def slopes(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
