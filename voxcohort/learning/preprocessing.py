@@ -19,7 +19,7 @@ from voxcohort.learning.tiled_statistics import statistics_by_tiles
 from voxcohort.matrices import group_rows, to_lists, to_matrix
 from voxcohort.operators.features import FeatureTable, columns_per_task, labels_in_order, map_columns, pack_labels
 from voxcohort.operators.quantiles import QUARTILES, quantiles
-from voxcohort.runtime import CELLS_PER_TASK
+from voxcohort.runtime import CELLS_PER_TASK, materialize, short_batches
 
 # A component with less than this share of the largest variance is numerical noise.
 _NEGLIGIBLE_VARIANCE = 1e-10
@@ -128,7 +128,8 @@ def _statistics_by_columns(
         return pa.Table.from_struct_array(pa.array(found, _STATISTICS))
 
     narrow = table.transform(DataFrame.withColumns, {key: F.col(key).cast("int") for key in ("shift", "stride")})
-    return map_columns(narrow, per_task, describe, from_arrow_type(_STATISTICS), pack_labels)
+    with short_batches(table.rows.sparkSession):
+        return materialize(map_columns(narrow, per_task, describe, from_arrow_type(_STATISTICS), pack_labels))
 
 
 def _quartiles_and_ends(ordered: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 from urllib.parse import unquote
@@ -50,6 +51,7 @@ BROADCAST_BYTES = Limit("spark.voxcohort.broadcastBytes", 128 << 20)
 
 _FILES_PER_CORE = 16
 _SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+_BATCH_BYTES_KEY, _SHORT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def build_session(name: str = "voxcohort", master: str | None = None, **settings: str) -> SparkSession:
@@ -96,6 +98,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand their tasks a few megabytes at a time, unless the session has its own bound.
+
+    This is for heavy rows, such as audio. Each Python worker holds several batches, and Spark lets one grow to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_KEY, _SHORT_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_KEY)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Fix a per-group summary for joining back: broadcast if it proves small, else left to a shuffle."""
     stored = materialize(rows)
