@@ -175,14 +175,20 @@ class _Problems:
         start = np.zeros((len(strengths) * len(folds), fit.width + 1))
         return cls(np.repeat(sorted(strengths), len(folds)), Candidates(start, np.tile(folds, len(strengths))))
 
+    def refit(self, strength: float) -> _Problems:
+        """The regression on all cases at one of the strengths, starting between the points that its folds reached."""
+        start = self.reached.coefficients[self.strengths == strength].mean(axis=0, keepdims=True)
+        return _Problems(np.array([strength]), Candidates(start, np.array([NO_FOLD])))
+
 
 _ByFit = Mapping[int, _Problems]
 
 
-def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
+def _fit(cases: Cases, fits: Mapping[int, Fit], from_folds: bool = False) -> dict[int, Outcome]:
     """Choose each fit's penalty by inner cross-validation where it has a choice, then fit on all its cases.
 
-    A fit fails, and says so, unless every one of its regressions reaches its minimum.
+    A fit fails, and says so, unless every one of its regressions reaches its minimum. With ``from_folds``, the last
+    one starts where the inner folds ended, which saves passes.
     """
     squares = {number: total[0] for number, total in cases.total(dict.fromkeys(fits), squared_size).items()}
     outcomes, chosen, inner = {}, {}, {}
@@ -198,6 +204,8 @@ def _fit(cases: Cases, fits: Mapping[int, Fit]) -> dict[int, Outcome]:
     inner = cases.minimise(inner, _FOLD_TOLERANCE, [number for number in inner if squares[number] < _TAME_SQUARES])
     chosen |= _choose_strengths(cases, {number: problems for number, problems in inner.items() if problems.converged})
     finals = {number: _Problems.of(fits[number], [c], [NO_FOLD]) for number, (c, _) in chosen.items()}
+    if from_folds:
+        finals |= {number: inner[number].refit(c) for number, (c, _) in chosen.items() if number in inner}
     for number, final in cases.minimise(finals, _FINAL_TOLERANCE, ()).items():
         if final.converged:
             *weights, intercept = final.reached.coefficients[0].tolist()
@@ -416,7 +424,7 @@ def fit_logistic_in_cluster(
     cases, outcomes = CasesInCluster([data.cases.persist(), *added], fits, data.n_rows), {}
     try:
         for batch in _in_batches(fits):
-            outcomes |= _fit(cases, batch)
+            outcomes |= _fit(cases, batch, from_folds=True)
     finally:
         data.cases.unpersist()
     return outcomes, score_in_cluster(data, fits, outcomes)
