@@ -37,7 +37,11 @@ class Projection:
     variances: np.ndarray | None = None
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        scaled = np.subtract(features.take(self.slots, axis=1), self.center, dtype=float)
+        if np.array_equal(self.slots, np.arange(features.shape[1])):
+            scaled = np.array(features, float, order="C")
+        else:
+            scaled = features.take(self.slots, axis=1).astype(float, copy=False)
+        scaled -= self.center
         scaled /= self.spread
         return scaled if self.axes is None else scaled @ self.axes
 
