@@ -17,7 +17,7 @@ from voxcohort.functions.numeric import to_ticks
 from voxcohort.operators.diarization import Linkage, diarize
 from voxcohort.operators.turns import BRIDGED, INTERVIEWEE, SPEAKER_KEY, exclusive_runs
 from voxcohort.operators.voices import DIMENSIONS, SEGMENT_KEY, Voices
-from voxcohort.runtime import literal_table, lookup_table, materialize
+from voxcohort.runtime import literal_table, lookup_table, materialize, short_batches
 from voxcohort.sources.files import listed_recordings, worklist_entries, write_worklist
 from voxcohort.sources.store import StoredTable, publish
 from voxcohort.sources.wav import audio_column, describe, write_wavs
@@ -154,12 +154,14 @@ def _isolate(recordings: DataFrame, wanted: DataFrame, route: _Route, folder: st
     problem = F.when(F.col("rate").isNull(), "unreadable").otherwise(route.nothing_found)
     rejected = literal_table(recordings.sparkSession, [], "rec_id bigint, file_path string, problem string")
     for batch in written.pending_batches(recordings, wanted):
-        described = lookup_table(describe(batch.select("rec_id", "file_path", "wave", "subject", audio_column(batch))))
-        found = route.find_cuts(described.where(F.col("rate").isNotNull()))
-        cuts = materialize(found.withColumn("output_name", route.output_name))
-        digests = write_cuts(batch, cuts, f"{folder}/audio")
-        files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*route.summary)
-        written.append(files.join(digests, "output_name"))
+        with short_batches(batch.sparkSession):
+            audio = batch.select("rec_id", "file_path", "wave", "subject", audio_column(batch))
+            described = lookup_table(describe(audio))
+            found = route.find_cuts(described.where(F.col("rate").isNotNull()))
+            cuts = materialize(found.withColumn("output_name", route.output_name))
+            digests = write_cuts(batch, cuts, f"{folder}/audio")
+            files = cuts.groupBy("output_name", "rec_id", "n_instants").agg(*route.summary)
+            written.append(files.join(digests, "output_name"))
         uncut = described.join(cuts.select("rec_id").distinct(), "rec_id", "left_anti")
         rejected = rejected.union(uncut.select("rec_id", "file_path", problem))
     publish(folder, rejected=rejected)
@@ -230,7 +232,8 @@ def isolate_from_audio(worklists: DataFrame, recordings: DataFrame, listener: Li
     ledger = StoredTable(recordings.sparkSession, f"{folder}/finished")
     listed = listed_recordings(recordings, worklists)
     for batch in ledger.pending_batches(recordings, listed):
-        ledger.append(_listen(batch, listener, f"{folder}/audio"))
+        with short_batches(batch.sparkSession):
+            ledger.append(_listen(batch, listener, f"{folder}/audio"))
     finished, paths = ledger.appended(_FINISHED), worklist_entries(worklists).select("file_path").distinct()
     absent = paths.join(recordings, "file_path", "left_anti").withColumn("problem", F.lit("absent"))
     unreadable = listed.join(finished, "rec_id", "left_anti").select("file_path", F.lit("unreadable"))
