@@ -38,6 +38,8 @@ NO_FOLD = -1
 _MARGINS_AT_ONCE = 24_000
 # The cases of a class that estimate a Gram matrix. A case is far out at this many times the median squared length.
 _CASES_PER_COEFFICIENT, _LEAST_CASES, _FAR = 100, 2000, 10
+# From this many cases of each class per coefficient, the inner folds bend the loss alike and share a Gram matrix.
+_CASES_TO_SHARE = 20
 # Problems that estimated Gram matrices haven't solved in this many steps go on with exact ones.
 _ROUGH_STEPS = 12
 # Beyond these log odds the loss is negligible, and computing it would involve slow subnormal numbers.
@@ -120,6 +122,11 @@ def _strides(fit: Fit) -> np.ndarray:
     return np.maximum(np.array(fit.class_sizes) // (_CASES_PER_COEFFICIENT * (fit.width + 1) + _LEAST_CASES), 1)
 
 
+def _has_many_cases(fit: Fit) -> bool:
+    """Whether an estimate of the Gram matrix serves about as well as each inner fold's own."""
+    return _strides(fit).max() > 1 or min(fit.class_sizes) >= max(_CASES_TO_SHARE * (fit.width + 1), _LEAST_CASES)
+
+
 def loss_gradient_and_rough_gram(fit: Fit, sample: Sample, request: tuple[Candidates, np.ndarray]) -> np.ndarray:
     """All candidates' ``loss_and_gradient``, and then estimated Gram triangles for those at the given indices.
 
@@ -243,7 +250,7 @@ def _newton(cases: CasesInCluster, problems: _ByFit, tolerance: float) -> _ByFit
     while unfinished := {number: own.open for number, own in descents.items() if own.open.size}:
         trials = {n: Candidates(descents[n].trial, problems[n].reached.left_out[own]) for n, own in unfinished.items()}
         penalties = {n: (problems[n].strengths[own], classifiers[n].l1_ratio) for n, own in unfinished.items()}
-        rough = {n for n in trials if steps < _ROUGH_STEPS and _strides(cases.fits[n]).max() > 1}
+        rough = {n for n in trials if steps < _ROUGH_STEPS and _has_many_cases(cases.fits[n])}
         leaders = {n: np.unique(penalties[n][0], return_index=True)[1] for n in rough}
         passes, entries = {}, 0
         for n, own in trials.items():
@@ -347,7 +354,7 @@ class CasesInCluster:
 
     def minimise(self, problems: _ByFit, tolerance: float, tame: Iterable[int]) -> _ByFit:
         entries = [_gram_entries(self.fits[n], len(own.strengths)) for n, own in problems.items()]
-        many_cases = any(_strides(self.fits[n]).max() > 1 for n in problems)
+        many_cases = any(_has_many_cases(self.fits[n]) for n in problems)
         if (max(entries) if many_cases else sum(entries)) <= _GRAM_ENTRIES:
             return _newton(self, problems, tolerance)
         return _quasi_newton(self, self.fits, problems, tolerance, tame)
